@@ -1,0 +1,26 @@
+"""Calendar buckets. None of them depends on the session's time zone."""
+
+MINUTE = 60_000_000
+HOUR = 60 * MINUTE
+DAY = 24 * HOUR
+
+
+def month_of(date: str) -> str:
+    """The month of a date as ``yyyy-MM``, which sorts correctly as text."""
+    return f"substr(CAST({date} AS STRING), 1, 7)"
+
+
+def month_number(month: str) -> str:
+    """A ``yyyy-MM`` month as a count of months, so that neighbours differ by one."""
+    return f"(int(substr({month}, 1, 4)) * 12 + int(substr({month}, 6, 2)) - 1)"
+
+
+def month_start(number: str) -> str:
+    """The first day of the month with the given :func:`month_number`."""
+    return f"make_date(int(({number}) div 12), ({number}) % 12 + 1, 1)"
+
+
+def period_number(timestamp: str, micros: int) -> str:
+    """The number of whole periods of the given length between the epoch and a timestamp."""
+    since_epoch = f"unix_micros({timestamp})"
+    return f"(({since_epoch} - pmod({since_epoch}, {micros})) div {micros})"

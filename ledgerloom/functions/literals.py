@@ -1,0 +1,23 @@
+"""Python values as Spark SQL literals."""
+
+import re
+from collections.abc import Iterable
+
+_HARMLESS = re.compile(r"[A-Za-z0-9 #<>@&%*+,./:_|-]*")
+
+
+def text(value: str) -> str:
+    """A string literal. Unusual text is spelled in hex, so it can never end the literal."""
+    if _HARMLESS.fullmatch(value):
+        return f"'{value}'"
+    return f"CAST(X'{value.encode().hex()}' AS STRING)"
+
+
+def texts(values: Iterable[str]) -> str:
+    """Comma-separated string literals, for ``IN (...)`` and ``array(...)``."""
+    return ", ".join(text(value) for value in values)
+
+
+def identifier(name: str) -> str:
+    """A column name that may hold any character."""
+    return "`" + name.replace("`", "``") + "`"

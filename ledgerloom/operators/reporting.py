@@ -8,7 +8,12 @@ from ledgerloom.functions import display
 from ledgerloom.operators import outliers, spending
 from ledgerloom.operators.frames import stack
 
-# How each ranked or keyed report table appears in the list of figures: section, item, place, figure.
+PAGE_OUTLIERS = 20
+
+# All that a report needs of a ledger row, beside the columns that it is split by.
+LEDGER_COLUMNS = ("line_id", "date", "month", "narration", "amount", "category", "merchant")
+
+# How a report table appears in the list of figures: section, item, place and figure.
 _FIGURES = {
     "monthly_spend": ("monthly", "month || '|' || category", "NULL", "spend"),
     "category_totals": ("category", "category", "place", "spend"),
@@ -17,27 +22,35 @@ _FIGURES = {
 }
 
 
-def report_tables(
-    ledger: DataFrame,
-    by: Sequence[str] = (),
-    top_n: int = 10,
-    outlier_rows: int = 20,
-    threshold: float = outliers.DEFAULT_THRESHOLD,
-) -> dict[str, DataFrame]:
-    """The five tables of a report. Each reads the ledger, so pass a stored or materialized one."""
-    spend = spending.spend_rows(ledger)
-    scored = outliers.scored(spend, by, threshold)
-    return {
-        "summary": spending.summary(ledger, by),
-        "monthly_spend": spending.monthly_category_spend(spend, by),
-        "category_totals": spending.category_totals(spend, by),
-        "top_merchants": spending.top_merchants(spend, by, top_n),
-        "outliers": outliers.highest_outliers(scored, by, outlier_rows),
-    }
+class Report:
+    """A report for each group of ledger rows.
+
+    Every table reads the ledger again, so pass one that is stored or materialized.
+    """
+
+    def __init__(
+        self, ledger: DataFrame, by: Sequence[str] = (), top_n: int = 10,
+        outlier_rows: int = PAGE_OUTLIERS, threshold: float = outliers.DEFAULT_THRESHOLD,
+    ):
+        self._ledger, self._by = ledger, by
+        self._top_n, self._outlier_rows = top_n, outlier_rows
+        self.spend = spending.spend_rows(ledger)
+        self.scored_spend = outliers.scored(self.spend, by, threshold)
+
+    def tables(self) -> dict[str, DataFrame]:
+        """The five tables of the report."""
+        by = self._by
+        return {
+            "summary": spending.summary(self._ledger, by),
+            "monthly_spend": spending.monthly_category_spend(self.spend, by),
+            "category_totals": spending.category_totals(self.spend, by),
+            "top_merchants": spending.top_merchants(self.spend, by, self._top_n),
+            "outliers": outliers.highest_outliers(self.scored_spend, by, self._outlier_rows),
+        }
 
 
 def figures(tables: Mapping[str, DataFrame], by: Sequence[str] = ()) -> DataFrame:
-    """Some or all of the :func:`report_tables` as one row per figure."""
+    """Some or all of the tables of a :class:`Report` as one row per figure."""
     def section(name: str, table: DataFrame) -> DataFrame:
         if name == "summary":
             pairs = ", ".join(f"'{each}', double({each})" for each in spending.SUMMARY_MEASURES)

@@ -1,15 +1,16 @@
-"""Results that jobs keep: plain Parquet, published by writing one small commit file.
+"""Results that jobs keep: plain Parquet tables, published together by one small commit file.
 
-Overwriting Parquet in place deletes the old rows before the new ones are safe. Here each write goes
-to a new ``version=...`` folder and counts only once ``_commits/<n>.json`` names it. Readers thus
-see the state before a run or after it, never one in between, and a job's progress is recorded in
-the same step as its rows. Nothing is ever deleted. A folder takes one writer at a time.
+Overwriting Parquet in place deletes the old rows before the new ones are safe. Here every write
+goes to a new folder, ``<table>/version=<id>/``, and counts only once ``_commits/<n>.json`` names
+it. Readers see the state before a run or after it, never one in between, and a job's progress is
+recorded in the same step as its rows. Nothing is ever deleted. A store takes one writer at a time.
 """
 
 import json
 import uuid
 from bisect import bisect_left
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,157 +20,134 @@ from ledgerloom.functions.literals import identifier
 from ledgerloom.session import side_by_side
 from ledgerloom.sources.files import FileSystem
 
-# An appended partition is rewritten in one piece when it has grown to this many.
-_COMPACT_AT = 32
+# A partition that appends have scattered over this many folders is rewritten as one.
+COMPACT_AT = 32
 
 
-class _Versioned:
-    """A folder with numbered commits."""
+@dataclass(frozen=True)
+class Write:
+    """Rows for one table.
 
-    def __init__(self, spark: SparkSession, folder: str, as_of: int | None = None):
-        self.spark = spark
-        self.folder = str(folder).rstrip("/")
-        self._files = FileSystem(spark, self.folder)
-        self.commits = self._count_commits()
-        number = self.commits if as_of is None else as_of
-        self._state = json.loads(self._files.read_text(self._commit_path(number))) if number else {}
-
-    @property
-    def exists(self) -> bool:
-        return bool(self._state)
-
-    @property
-    def notes(self) -> dict:
-        """What the writers recorded with the rows, such as how far loading has come."""
-        return self._state.get("notes", {})
-
-    def _commit_path(self, number: int) -> str:
-        return f"{self.folder}/_commits/{number:010d}.json"
-
-    def _count_commits(self) -> int:
-        """Commits are numbered without gaps, so a search finds the last without listing all."""
-        def is_free(number: int) -> bool:
-            return not self._files.exists(self._commit_path(number))
-
-        free = 1
-        while not is_free(free):
-            free *= 2
-        return bisect_left(range(1, free), True, key=is_free)
-
-    def _new_version(self) -> str:
-        return f"version={self.commits + 1:010d}-{uuid.uuid4().hex[:8]}"
+    ``partition_by`` names a column of numbers or months. ``replacing`` lists the partitions whose
+    old rows go; ``None`` replaces the whole table.
+    """
 
-    def _commit(self, notes: Mapping, **state) -> None:
-        state["notes"] = {**self.notes, **notes}
-        self._files.create_text(self._commit_path(self.commits + 1), json.dumps(state))
-        self.commits, self._state = self.commits + 1, state
+    rows: DataFrame
+    partition_by: str | None = None
+    replacing: Sequence | None = None
 
-    def _committed(self, key: str):
-        if not self.exists:
-            raise FileNotFoundError(f"Nothing is stored in {self.folder}")
-        return self._state[key]
 
+def append(rows: DataFrame, partition_by: str | None = None) -> Write:
+    """Rows to add to a table."""
+    return Write(rows, partition_by, replacing=())
 
-class StoredTable(_Versioned):
-    """A table whose partitions can be replaced or extended without touching the others.
 
-    ``partition_by`` names a column of numbers or months. ``as_of`` opens the table as it was at an
-    earlier commit (0: before the first); the next write then builds on that state.
-    """
+class Store:
+    """The tables in one folder, as of the last commit when it was opened, or its own latest."""
 
-    def __init__(
-        self, spark: SparkSession, folder: str, partition_by: str | None = None,
-        as_of: int | None = None,
-    ):
-        super().__init__(spark, folder, as_of)
-        self.partition_by = self._state.get("partition_by", partition_by)
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self.folder = str(folder).rstrip("/")
+        self._files = FileSystem(spark, self.folder)
+        self.commits = self._count_commits()
+        self._state = {"tables": {}, "notes": {}}
+        if self.commits:
+            self._state = json.loads(self._files.read_text(self._commit_path(self.commits)))
 
-    @property
-    def partitions(self) -> list[str]:
-        """The values of the partition column that have rows, as text."""
-        return [name.partition("=")[2] for name in self._pieces]
+    def __contains__(self, table: str) -> bool:
+        return table in self._state["tables"]
 
     @property
-    def _pieces(self) -> dict[str, list[str]]:
-        """For each partition folder, the versions that hold its current rows."""
-        return self._state.get("pieces", {})
-
-    def paths(self, partitions: Iterable | None = None) -> list[str]:
-        """The Parquet folders that hold the current rows, for any other reader."""
-        wanted = self._pieces if partitions is None else self._names(partitions)
+    def notes(self) -> Mapping:
+        """What writers recorded with the rows, such as how far loading has come."""
+        return self._state["notes"]
+
+    def partitions(self, table: str) -> list[str]:
+        """The values of the table's partition column that have rows, as text."""
+        return sorted(self._pieces(table))
+
+    def paths(self, table: str, partitions: Iterable | None = None) -> list[str]:
+        """The Parquet folders that hold the table's current rows, for any other reader."""
+        pieces = self._pieces(table)
+        wanted = pieces if partitions is None else {str(value) for value in partitions}
         return [
-            f"{self.folder}/{version}/{name}".rstrip("/")
-            for name in sorted(wanted)
-            for version in self._pieces.get(name, ())
+            f"{self.folder}/{piece}" for value in sorted(wanted) for piece in pieces.get(value, ())
         ]
 
-    def read(self, partitions: Iterable | None = None, like: DataFrame | None = None) -> DataFrame:
-        """All rows, or those of some partitions. A table never written is an empty ``like``."""
-        if like is not None and not self.exists:
+    def read(
+        self, table: str, partitions: Iterable | None = None, like: DataFrame | None = None
+    ) -> DataFrame:
+        """A table, or some of its partitions. One never written reads as an empty ``like``."""
+        if table not in self:
+            if like is None:
+                raise FileNotFoundError(f"{self.folder} holds no table '{table}'")
             return like.limit(0)
-        schema = StructType.fromJson(self._committed("schema"))
-        paths = self.paths(partitions)
+        schema = StructType.fromJson(self._state["tables"][table]["schema"])
+        paths = self.paths(table, partitions)
         if not paths:
             return self.spark.createDataFrame([], schema).limit(0)
-        rows = self.spark.read.schema(schema).option("basePath", self.folder).parquet(*paths)
-        return rows.selectExpr(*map(identifier, schema.names))
-
-    def replace(self, rows: DataFrame, partitions: Iterable | None = None, **notes) -> None:
-        """Put the rows in place of the whole table, or of the given partitions."""
-        replaced = self._pieces if partitions is None else self._names(partitions)
-        kept = {name: held for name, held in self._pieces.items() if name not in replaced}
-        version = self._new_version()
-        for name in self._write(rows, f"{self.folder}/{version}"):
-            kept[name] = [*kept.get(name, ()), version]
-        self._commit(
-            notes, pieces=kept, partition_by=self.partition_by, schema=rows.schema.jsonValue()
+        reader = self.spark.read.schema(schema).option("basePath", f"{self.folder}/{table}")
+        return reader.parquet(*paths).selectExpr(*map(identifier, schema.names))
+
+    def commit(self, writes: Mapping[str, Write | DataFrame], **notes) -> "Store":
+        """Write the tables side by side and publish them all at once, with the notes.
+
+        A bare DataFrame replaces its table. Tables and notes that are not named stay as they are.
+        """
+        written = side_by_side(
+            self.spark, *(partial(self._write, table, write) for table, write in writes.items())
         )
+        state = {
+            "tables": {**self._state["tables"], **dict(zip(writes, written))},
+            "notes": {**self.notes, **notes},
+        }
+        self._files.create_text(self._commit_path(self.commits + 1), json.dumps(state))
+        self.commits, self._state = self.commits + 1, state
+        return self
 
-    def append(self, rows: DataFrame, **notes) -> None:
-        """Add rows to a partitioned table."""
-        scattered = [
-            value
-            for value, held in zip(self.partitions, self._pieces.values())
-            if len(held) >= _COMPACT_AT
-        ]
+    def new_version(self, name: str) -> str:
+        """An unused path within the store. Name it in a note to publish what is not a table."""
+        return f"{name}/version={self.commits + 1:010d}-{uuid.uuid4().hex[:8]}"
+
+    def _write(self, table: str, write: Write | DataFrame) -> dict:
+        if isinstance(write, DataFrame):
+            write = Write(write)
+        pieces = {} if write.replacing is None else dict(self._pieces(table))
+        for value in write.replacing or ():
+            pieces.pop(str(value), None)
+        rows = write.rows
+        scattered = [value for value, held in pieces.items() if len(held) >= COMPACT_AT]
         if scattered:
-            rows = rows.unionByName(self.read(scattered))
-        self.replace(rows, scattered, **notes)
+            rows = rows.unionByName(self.read(table, scattered))
+            pieces = {value: held for value, held in pieces.items() if value not in scattered}
 
-    def _names(self, partitions: Iterable) -> set[str]:
-        return {f"{self.partition_by}={value}" for value in partitions}
-
-    def _write(self, rows: DataFrame, path: str) -> list[str]:
-        if self.partition_by is None:
+        version = self.new_version(table)
+        path = f"{self.folder}/{version}"
+        if write.partition_by is None:
             rows.write.parquet(path)
-            return [""]
-        # Rebalancing gathers a small partition into one file and spreads a large one over many.
-        rows.hint("rebalance", self.partition_by).write.parquet(path, partitionBy=self.partition_by)
-        return [name for name in self._files.names(path) if "=" in name]
-
-
-class Bundle(_Versioned):
-    """Outputs that belong together, such as a report's tables, and are replaced as one."""
+            added = {"": version}
+        else:
+            # Rebalancing gathers a small partition in one file and spreads a large one over many.
+            rebalanced = rows.hint("rebalance", write.partition_by)
+            rebalanced.write.parquet(path, partitionBy=write.partition_by)
+            folders = [name for name in self._files.names(path) if "=" in name]
+            added = {name.partition("=")[2]: f"{version}/{name}" for name in folders}
+        for value, piece in added.items():
+            pieces[value] = [*pieces.get(value, ()), piece]
+        return {"schema": rows.schema.jsonValue(), "pieces": pieces}
+
+    def _pieces(self, table: str) -> Mapping[str, list[str]]:
+        return self._state["tables"].get(table, {}).get("pieces", {})
 
-    def begin(self) -> str:
-        """A fresh folder to write the next edition into; :meth:`finish` publishes it."""
-        return f"{self.folder}/{self._new_version()}"
-
-    def finish(self, edition: str, schemas: Mapping | None = None, **notes) -> None:
-        self._commit(notes, version=edition.rpartition("/")[2], schemas=schemas or {})
-
-    def publish(self, tables: Mapping[str, DataFrame], **notes) -> "Bundle":
-        """Write the tables as Parquet and make them the current edition."""
-        edition = self.begin()
-        writes = [partial(rows.write.parquet, f"{edition}/{name}") for name, rows in tables.items()]
-        side_by_side(self.spark, *writes)
-        schemas = {name: rows.schema.jsonValue() for name, rows in tables.items()}
-        self.finish(edition, schemas, **notes)
-        return self
+    def _commit_path(self, number: int) -> str:
+        return f"{self.folder}/_commits/{number:010d}.json"
 
-    def path(self, name: str) -> str:
-        return f"{self.folder}/{self._committed('version')}/{name}"
+    def _count_commits(self) -> int:
+        """Commits are numbered without gaps, so a search finds the last without listing all."""
+        def is_free(number: int) -> bool:
+            return not self._files.exists(self._commit_path(number))
 
-    def read(self, name: str) -> DataFrame:
-        schema = StructType.fromJson(self._committed("schemas")[name])
-        return self.spark.read.schema(schema).parquet(self.path(name))
+        free = 1
+        while not is_free(free):
+            free *= 2
+        return bisect_left(range(1, free), True, key=is_free)

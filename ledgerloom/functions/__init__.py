@@ -1 +1 @@
-"""Row-level expressions, as Spark SQL text for ``selectExpr``, ``where`` and ``expr``."""
+"""Column expressions. All of them are built from Spark's own functions and run in the JVM."""

@@ -1,6 +1,9 @@
 """Reading the text cells of a bank export as dates, money and clean text."""
 
-from ledgerloom.functions import literals
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from ledgerloom.functions.money import AMOUNT
 
 # Whole-cell spellings of "no value" that spreadsheets and data tools leave in exports.
 MISSING_TOKENS = (
@@ -14,58 +17,71 @@ WHITE_SPACE = "".join(map(chr, [
     0x205F, 0x3000,
 ]))
 
-_SLASHED_DATE = r"^[0-9]{1,2}/[0-9]{1,2}/(?!0000)[0-9]{4}\z"
+_DAY = "[0-3]?[0-9]"
+_MONTH = "(?:0?[1-9]|1[0-2])"
+_YEAR = "(?!0000)[0-9]{4}"
+
 _PLAIN_NUMBER = r"^-?[0-9]++\.?[0-9]*+\z"
 _ANY_NUMBER = r"(?U)^\s*+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\s*+\z"
+# Fifteen digits before the point; anything larger is a misplaced reference number.
+_CELL_AMOUNT = "decimal(17, 2)"
 
 
-def is_missing(cell: str) -> str:
+def is_missing(cell: Column) -> Column:
     """True for null and for a cell that is exactly a missing-value token."""
-    return f"({cell} IS NULL OR {cell} IN ({literals.texts(MISSING_TOKENS)}))"
+    return cell.isNull() | cell.isin(*MISSING_TOKENS)
+
 
+def stripped(text: Column) -> Column:
+    """The text without Unicode white space at either end.
 
-def stripped(value: str) -> str:
-    """The text without Unicode white space at either end."""
-    return f"btrim({value}, {literals.text(WHITE_SPACE)})"
+    Trimming by a list of characters is slow, so text with visible ASCII at both ends skips it.
+    """
+    encoded = text.cast("binary")
+    first, last = (F.substring(encoded, at, 1).between(b"!", b"~") for at in (1, -1))
+    return F.when(first & last, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
-def clean_text(cell: str) -> str:
+def clean_text(cell: Column) -> Column:
     """The stripped cell, or '' where it is missing."""
-    return f"coalesce(if({is_missing(cell)}, NULL, {stripped(cell)}), '')"
+    return F.when(is_missing(cell), "").otherwise(stripped(cell))
 
 
-def parse_date(cell: str, day_first: bool = True) -> str:
+def parse_date(cell: Column, day_first: bool = True) -> Column:
     """A real day written as ``5/3/2025`` or ``05/03/2025``, else null. Nothing is guessed."""
-    first = f"substring_index({cell}, '/', 1)"
-    second = f"substring_index(substring_index({cell}, '/', 2), '/', -1)"
-    year = f"substring_index({cell}, '/', -1)"
-    day, month = (first, second) if day_first else (second, first)
-    iso = f"concat_ws('-', {year}, {month}, {day})"
-    return f"if({cell} RLIKE r'{_SLASHED_DATE}', try_cast({iso} AS DATE), NULL)"
+    first = F.substring_index(cell, "/", 1)
+    second = F.substring_index(F.substring_index(cell, "/", 2), "/", -1)
+    year = F.substring_index(cell, "/", -1)
+    if day_first:
+        layout, iso = rf"^{_DAY}/{_MONTH}/{_YEAR}\z", F.concat_ws("-", year, second, first)
+    else:
+        layout, iso = rf"^{_MONTH}/{_DAY}/{_YEAR}\z", F.concat_ws("-", year, first, second)
+    return F.when(cell.rlike(layout), iso.try_cast("date"))
 
 
-def parse_money(cell: str) -> str:
+def parse_money(cell: Column) -> Column:
     """The cell as rupees with two decimals; null if it is blank, unreadable or 1e15 and above.
 
     Commas may stand anywhere, which covers Indian and Western digit grouping. Ordinary cells take
     the first branch. The second handles padding and exponents, and settles vanishingly small
     values first, because scaling ``1e-999999999`` to two places would stall the task.
     """
-    digits = f"replace({cell}, ',', '')"
-    number = stripped(digits)
-    return f"""CAST(CASE
-        WHEN {digits} RLIKE r'{_PLAIN_NUMBER}' THEN try_cast({digits} AS DECIMAL(17, 2))
-        WHEN {digits} RLIKE r'{_ANY_NUMBER}' THEN
-            if(abs(try_cast({number} AS DOUBLE)) < 1e-3, 0, try_cast({number} AS DECIMAL(17, 2)))
-    END AS DECIMAL(18, 2))"""
-
-
-def clean_money(cell: str) -> str:
+    digits = F.replace(cell, F.lit(","))
+    number = F.btrim(digits, F.lit(WHITE_SPACE))
+    unusual = F.when(F.abs(number.try_cast("double")) < 1e-3, "0").otherwise(number)
+    return (
+        F.when(digits.rlike(_PLAIN_NUMBER), digits)
+        .when(digits.rlike(_ANY_NUMBER), unusual)
+        .try_cast(_CELL_AMOUNT)
+        .cast(AMOUNT)
+    )
+
+
+def clean_money(cell: Column) -> Column:
     """Like :func:`parse_money`, with 0 in place of null."""
-    return f"coalesce({parse_money(cell)}, 0)"
+    return F.coalesce(parse_money(cell), F.lit(0))
 
 
-def is_unreadable_money(cell: str) -> str:
-    """True if the cell says something, yet cleaning can only turn it into 0."""
-    blank = stripped(f"replace({cell}, ',', '')") + " = ''"
-    return f"(NOT {is_missing(cell)} AND {parse_money(cell)} IS NULL AND NOT {blank})"
+def is_blank_money(cell: Column) -> Column:
+    """True if the cell claims no amount: it is missing, or only commas and white space."""
+    return is_missing(cell) | cell.rlike(r"(?U)^[\s,]*+\z")

@@ -1,44 +1,43 @@
 """Numbers as a report prints them. Halves go to the even digit and the locale plays no part."""
 
-from ledgerloom.functions.moments import SCORE_TOLERANCE
+from decimal import Decimal
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-def _nearest_whole(dividend: str, divisor: str) -> str:
-    """The whole number nearest to a non-negative quotient, or 0 if the divisor is 0.
+from ledgerloom.functions.scores import SCORE_TOLERANCE
 
-    It is worked out from the remainder, as a decimal division would itself cut digits off first.
-    """
-    rest = f"(({dividend}) % ({divisor}))"
-    floor_is_odd = f"({dividend}) % (2 * ({divisor})) >= ({divisor})"
-    goes_up = f"2 * {rest} > ({divisor}) OR (2 * {rest} = ({divisor}) AND {floor_is_odd})"
-    nearest = f"(({dividend}) - {rest}) / ({divisor}) + if({goes_up}, 1, 0)"
-    return f"CAST(if(({divisor}) = 0, 0, {nearest}) AS DECIMAL(32, 0))"
 
+def rupees(amount: Column) -> Column:
+    """A decimal as ``Rs -1,234,567.80``."""
+    return F.concat(F.lit("Rs "), F.format_number(F.bround(amount, 2), 2))
 
-def rupees(amount: str) -> str:
-    """``Rs -1,234,567.80``"""
-    return f"'Rs ' || format_number({amount}, 2)"
 
+def whole_rupees(amount: Column) -> Column:
+    """A decimal as ``1,234``."""
+    return F.format_number(F.bround(amount, 0), 0)
 
-def rupees_per(amount: str, count: str) -> str:
-    """A non-negative amount divided by a count, as :func:`rupees`."""
-    return rupees(f"{_nearest_whole(f'{amount} * 100', count)} * 0.01")
 
+def percentage(part: Column, whole: Column) -> Column:
+    """``12.2%``. A negative share keeps its sign however small; a whole of 0 gives ``0.0%``."""
+    tenths = F.when(whole > 0, _nearest_whole(F.abs(part) * 1000, whole)).otherwise(0)
+    sign = F.when((part < 0) & (whole > 0), "-").otherwise("")
+    return F.concat(sign, (tenths * Decimal("0.1")).cast("string"), F.lit("%"))
 
-def whole_rupees(amount: str) -> str:
-    """``1,234``"""
-    return f"format_number(bround({amount}, 0), 0)"
 
+def score(value: Column) -> Column:
+    """``-2.35``. A score that misses a halfway point only by floating-point error lies on it."""
+    nearest_half = F.rint(value * 200) / 200
+    settled = F.when(F.abs(value - nearest_half) <= SCORE_TOLERANCE, nearest_half).otherwise(value)
+    return F.bround(settled.cast("decimal(30, 12)"), 2).cast("string")
 
-def percentage(part: str, whole: str) -> str:
-    """``12.2%``. A negative share keeps its sign however small; a whole of 0 gives ``0.0%``."""
-    tenths = _nearest_whole(f"abs({part}) * 1000", whole)
-    return f"if({part} < 0 AND {whole} > 0, '-', '') || string({tenths} * 0.1) || '%'"
 
+def _nearest_whole(dividend: Column, divisor: Column) -> Column:
+    """The whole number nearest to a quotient of positive decimals.
 
-def score(value: str) -> str:
-    """``-2.35``. A score that misses a halfway point only by floating-point error lies on it."""
-    halves = f"rint({value} * 200)"
-    exact = f"""if(abs({value} - {halves} / 200) <= {SCORE_TOLERANCE},
-        CAST(bigint({halves}) * 0.005 AS DECIMAL(30, 12)), CAST({value} AS DECIMAL(30, 12)))"""
-    return f"string(bround({exact}, 2))"
+    It is worked out from the remainder, as a decimal division would itself cut digits off first.
+    """
+    rest = dividend % divisor
+    floor_is_odd = dividend % (divisor * 2) >= divisor
+    goes_up = (rest * 2 > divisor) | ((rest * 2 == divisor) & floor_is_odd)
+    return ((dividend - rest) / divisor + goes_up.cast("int")).cast("decimal(32, 0)")

@@ -1,65 +1,56 @@
-"""Mean and sample standard deviation of money, from sums that can be merged.
+"""Mean and sample standard deviation of money where ``stddev_samp`` cannot serve.
 
-The sums are decimals. Results therefore do not depend on how rows are partitioned, and a rent that
-differs by one paisa keeps its tiny deviation instead of losing it to cancellation. Only when the
-sum of squares overflows 38 digits does a floating-point copy of it take over.
+Spark's aggregate takes no weights, and its results cannot be merged across days. Sums of values
+and of squares can. They are kept as decimals, so a rent that differs by one paisa keeps its tiny
+deviation instead of losing it to cancellation. Only when the squares overflow 38 digits does a
+floating-point copy of their sum take over.
 """
 
-# How far a score may pass a threshold and still count as lying on it.
-SCORE_TOLERANCE = 1e-9
+from pyspark.sql import Column, WindowSpec
+from pyspark.sql import functions as F
 
-_MERGED_BY = {
-    "m_rows": "sum",
-    "m_total": "sum",
-    "m_squares": "try_sum",
-    "m_rough_squares": "sum",
-    "m_lowest": "min",
-    "m_highest": "max",
-}
 
-ROWS = "m_rows"
-LOWEST = "m_lowest"
-HIGHEST = "m_highest"
-MEAN = "double(m_total) / m_rows"
-STD = """CASE
-    WHEN m_rows < 2 THEN NULL
-    WHEN m_lowest = m_highest THEN 0D
-    ELSE sqrt(coalesce(
-        double(try_subtract(try_multiply(m_squares, m_rows), try_multiply(m_total, m_total))),
-        greatest(m_rough_squares * m_rows - pow(m_total, 2), 0D)
-    ) / m_rows / (m_rows - 1))
-END"""
-
-
-def of_values(value: str, times: str | None = None) -> list[str]:
+def of_values(value: Column, times: Column | None = None) -> list[Column]:
     """Aggregates for the moments of a value. ``times`` says how many rows each row stands for."""
-    square = f"{value} * {value}"
-    weight = f" * {times}" if times else ""
-    if times:
-        square = f"try_multiply({square}, {times})"
+    def weighted(term: Column) -> Column:
+        return term if times is None else F.try_multiply(term, times)
+
+    square = weighted(value * value)
     return [
-        f"sum({times}) AS m_rows" if times else "count(*) AS m_rows",
-        f"sum({value}{weight}) AS m_total",
-        f"if(bool_or({square} IS NULL), NULL, try_sum({square})) AS m_squares",
-        f"sum(pow({value}, 2){weight}) AS m_rough_squares",
-        f"min({value}) AS m_lowest",
-        f"max({value}) AS m_highest",
+        F.sum(weighted(F.lit(1))).alias("rows"),
+        F.min(value).alias("lowest"),
+        F.max(value).alias("highest"),
+        F.sum(weighted(value)).alias("total"),
+        F.when(F.count(square) == F.count("*"), F.try_sum(square)).alias("squares"),
+        F.sum(weighted(F.pow(value, 2))).alias("rough_squares"),
     ]
 
 
-def over_window(window: str) -> list[str]:
-    """Window expressions that merge the moments of the rows in a frame."""
-    merged = {name: f"{merge}({name}) OVER ({window})" for name, merge in _MERGED_BY.items()}
-    overflowed = f"bool_or(m_squares IS NULL) OVER ({window})"
-    merged["m_squares"] = f"if({overflowed}, NULL, {merged['m_squares']})"
-    return [f"{expression} AS {name}" for name, expression in merged.items()]
+def merged_over(frame: WindowSpec) -> list[Column]:
+    """Window expressions that merge the :func:`of_values` of the rows in a frame."""
+    none_overflowed = F.count("squares").over(frame) == F.count("*").over(frame)
+    return [
+        F.sum("rows").over(frame).alias("rows"),
+        F.min("lowest").over(frame).alias("lowest"),
+        F.max("highest").over(frame).alias("highest"),
+        F.sum("total").over(frame).alias("total"),
+        F.when(none_overflowed, F.try_sum("squares").over(frame)).alias("squares"),
+        F.sum("rough_squares").over(frame).alias("rough_squares"),
+    ]
 
 
-def z_score(value: str, mean: str, std: str) -> str:
-    """Standard deviations between a value and the mean; null if the values do not vary."""
-    return f"try_divide(double({value}) - {mean}, {std})"
+def mean() -> Column:
+    """The mean, in a row that holds moments."""
+    return F.col("total").cast("double") / F.col("rows")
 
 
-def is_beyond(score: str, threshold: float) -> str:
-    """True if the score passes the threshold on either side; false for a null score."""
-    return f"coalesce(abs({score}) > {float(threshold) + SCORE_TOLERANCE!r}D, false)"
+def std() -> Column:
+    """The sample standard deviation, in a row that holds moments; null for a single value."""
+    rows, total = F.col("rows"), F.col("total")
+    exact = F.try_subtract(F.try_multiply("squares", rows), F.try_multiply(total, total))
+    rough = F.greatest(F.col("rough_squares") * rows - F.pow(total, 2), F.lit(0.0))
+    return (
+        F.when(rows < 2, None)
+        .when(F.col("lowest") == F.col("highest"), 0.0)
+        .otherwise(F.sqrt(F.coalesce(exact.cast("double"), rough) / rows / (rows - 1)))
+    )

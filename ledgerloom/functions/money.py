@@ -1,17 +1,36 @@
-"""Sums of money. They are decimals, so they do not depend on the order of the rows."""
+"""Arithmetic on money. Sums are decimals, so they do not depend on the order of the rows."""
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-def as_total(value: str) -> str:
-    """A value in the type that all sums and differences of money share."""
-    return f"CAST({value} AS DECIMAL(28, 2))"
+AMOUNT = "decimal(18, 2)"
+TOTAL = "decimal(28, 2)"
 
+_BANDS_PER_DOUBLING = 32
 
-def total(value: str, where: str | None = None) -> str:
+
+def total(value: Column | str, where: Column | None = None) -> Column:
     """The exact sum of a value, optionally over some rows only; 0 if there are none."""
-    summed = f"if({where}, {value}, NULL)" if where else value
-    return as_total(f"coalesce(sum({summed}), 0)")
+    if isinstance(value, str):
+        value = F.col(value)
+    summed = value if where is None else F.when(where, value)
+    return F.coalesce(F.sum(summed), F.lit(0)).cast(TOTAL)
 
 
-def ratio(dividend: str, divisor: str) -> str:
+def ratio(dividend: Column, divisor: Column) -> Column:
     """A quotient as a double; null if the divisor is 0."""
-    return f"try_divide(double({dividend}), double({divisor}))"
+    return F.try_divide(dividend.cast("double"), divisor.cast("double"))
+
+
+def percent_of(part: Column, whole: Column) -> Column:
+    """A share in percent; 0 if the whole is 0."""
+    return F.coalesce(ratio(part, whole) * 100, F.lit(0.0))
+
+
+def band(size: Column) -> Column:
+    """A number shared by non-negative amounts within about 2%; it never falls as they rise.
+
+    All possible amounts fit in 3,000 bands, so bands cut a sort by amount into pieces without a
+    look at the data.
+    """
+    return F.floor(F.log2(size.cast("double") + 1) * _BANDS_PER_DOUBLING)

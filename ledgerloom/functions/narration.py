@@ -1,6 +1,7 @@
 """What a cleaned narration says: the merchant, the payment rail, its fields and its words."""
 
-from ledgerloom.functions.cells import stripped
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 # The merchant of narrations that name nobody.
 UNNAMED_MERCHANT = "Other"
@@ -8,7 +9,7 @@ UNNAMED_MERCHANT = "Other"
 # Cities that card terminals print after the shop's name.
 CARD_CITIES = ("NEW DELHI", "GURGAON", "NOIDA", "BENGALURU", "MUMBAI")
 
-# The payment rail that each narration prefix stands for.
+# The narration prefix of each payment rail.
 RAIL_PREFIXES = {
     "upi": "UPI-",
     "pos": "POS ",
@@ -19,76 +20,77 @@ RAIL_PREFIXES = {
     "cheque": "CHQ PAID",
     "interest": "INT.PD",
 }
+OTHER_RAIL = "other"
+RAILS = (*RAIL_PREFIXES, OTHER_RAIL)
 
 # The layout of a card purchase: POS, the masked card, the shop, the city.
-_CARD_PURCHASE = rf"(?U)^POS\s+\S+\s+([^\n]+?)\s+(?:{'|'.join(CARD_CITIES)})\z"
-_CASED = r"\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}"
+_CARD_PURCHASE = rf"(?Ud)^POS\s+\S+\s+(.+?)\s+(?:{'|'.join(CARD_CITIES)})\z"
+_UNCASED = r"[^\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}]"
 
 
-def title_case(name: str) -> str:
+def title_case(name: Column) -> Column:
     """Capitalize every run of cased letters: ``K.V.ZED'S 24X7`` becomes ``K.V.Zed'S 24X7``.
 
-    ``initcap`` starts a word only after a space, so it serves just the names made of plain words.
+    ``initcap`` starts a word only after a space. Unless the name is made of plain words, a space
+    is therefore put behind each uncased character and taken out again afterwards.
     """
-    runs = f"regexp_extract_all({name}, r'[{_CASED}]+|[^{_CASED}]+', 0)"
-    # The whole run is lowered before its tail is cut off: a Greek sigma's form needs the context.
-    capitalized = "upper(left(run, 1)) || substr(lower(run), 1 + length(lower(left(run, 1))))"
-    return f"""if({name} RLIKE r'^[A-Za-z ]*+\\z', initcap({name}),
-        array_join(transform({runs}, run -> {capitalized}), ''))"""
-
-
-def payee(narration: str) -> str:
-    """The counterparty as the bank printed it, stripped; null if the narration names none."""
-    second_field = f"substring_index(substring_index({narration}, '-', 2), '-', -1)"
-    return stripped(f"""CASE
-        WHEN {narration} RLIKE r'^(?:UPI-[^-]++-|ACH D-)' THEN {second_field}
-        WHEN startswith({narration}, 'POS')
-            THEN nullif(regexp_extract({narration}, r'{_CARD_PURCHASE}', 1), '')
-        WHEN startswith({narration}, 'CHQ PAID') AND contains({narration}, '-')
-            THEN substring_index({narration}, '-', -1)
-    END""")
-
-
-def merchant(narration: str, printed_payee: str) -> str:
-    """The name under which a transaction is reported, given its :func:`payee`. Never null."""
-    return f"""coalesce({title_case(printed_payee)}, CASE
-        WHEN startswith({narration}, 'NWD-') THEN 'ATM Withdrawal'
-        WHEN startswith({narration}, 'CHQ PAID') THEN 'Cheque Payment'
-        ELSE '{UNNAMED_MERCHANT}'
-    END)"""
-
-
-def is_named(merchant_name: str) -> str:
-    """True if the merchant identifies somebody, so that equal names mean the same payee."""
-    return f"{merchant_name} NOT IN ('{UNNAMED_MERCHANT}', '')"
+    spaced = F.regexp_replace(name, _UNCASED, "$0 ")
+    return F.when(name.rlike(r"^[A-Za-z ]*+\z"), F.initcap(name)).otherwise(
+        F.regexp_replace(F.initcap(spaced), f"({_UNCASED}) ", "$1")
+    )
+
+
+def printed_payee(narration: Column) -> Column:
+    """The counterparty as the bank printed it; null if the narration names none."""
+    second_field = F.substring_index(F.substring_index(narration, "-", 2), "-", -1)
+    last_field = F.substring_index(narration, "-", -1)
+    shop = F.get(F.regexp_extract_all(narration, F.lit(_CARD_PURCHASE)), 0)
+    return (
+        F.when(narration.rlike("^(?:UPI-[^-]++-|ACH D-)"), second_field)
+        .when(narration.startswith("POS"), shop)
+        .when(narration.startswith("CHQ PAID") & narration.contains("-"), last_field)
+    )
 
 
-def rail(narration: str) -> str:
-    """The payment rail, or 'other'."""
-    cases = " ".join(
-        f"WHEN startswith({narration}, '{prefix}') THEN '{name}'"
-        for name, prefix in RAIL_PREFIXES.items()
+def merchant(narration: Column, payee: Column) -> Column:
+    """The name under which a transaction is reported, given its stripped payee. Never null."""
+    return (
+        F.when(payee.isNotNull(), title_case(payee))
+        .when(narration.startswith("NWD-"), "ATM Withdrawal")
+        .when(narration.startswith("CHQ PAID"), "Cheque Payment")
+        .otherwise(UNNAMED_MERCHANT)
     )
-    return f"CASE {cases} ELSE 'other' END"
 
 
-def upi_fields(narration: str) -> str:
+def is_named(merchant_name: Column) -> Column:
+    """True if the merchant identifies somebody, so that equal names mean the same payee."""
+    return ~merchant_name.isin(UNNAMED_MERCHANT, "")
+
+
+def rail(narration: Column) -> Column:
+    """The payment rail, one of ``RAILS``."""
+    known = [F.when(narration.startswith(prefix), name) for name, prefix in RAIL_PREFIXES.items()]
+    return F.coalesce(*known, F.lit(OTHER_RAIL))
+
+
+def upi_fields(narration: Column) -> Column:
     """An array of address, bank code, payment number and remark, as far as they are present.
 
     Names may hold hyphens, so the fields are counted from the first one with an '@'. The array is
     null on other rails and without an address.
     """
-    from_address = f"regexp_extract({narration}, r'(?s)-([^-@]*+@.*)', 1)"
-    has_address = f"startswith({narration}, 'UPI-') AND contains({narration}, '@')"
-    return f"if({has_address}, split({from_address}, '-', 4), NULL)"
+    from_address = F.regexp_extract(narration, r"(?s)-([^-@]*+@.*)", 1)
+    has_address = narration.startswith("UPI-") & narration.contains("@")
+    return F.when(has_address, F.split(from_address, "-", 4))
 
 
-def masked_card(narration: str) -> str:
+def masked_card(narration: Column) -> Column:
     """The first masked card number of a card or cash narration, else null."""
-    return f"""if({rail(narration)} IN ('pos', 'ecom', 'atm'),
-        regexp_substr({narration}, '[0-9]{{6}}XXXXXX[0-9]{{4}}'), NULL)"""
+    numbers = F.regexp_extract_all(narration, F.lit("([0-9]{6}XXXXXX[0-9]{4})"))
+    return F.when(rail(narration).isin("pos", "ecom", "atm"), F.get(numbers, 0))
 
 
-def words(narration: str, shortest: int = 4) -> str:
+def words(narration: Column, shortest: int = 4) -> Column:
     """The distinct runs of at least ``shortest`` letters A to Z in the upper-cased narration."""
-    return f"array_distinct(regexp_extract_all(upper({narration}), '[A-Z]{{{shortest},}}+', 0))"
+    runs = F.regexp_extract_all(F.upper(narration), F.lit(f"[A-Z]{{{shortest},}}"), 0)
+    return F.array_distinct(runs)

@@ -1,11 +1,11 @@
 """Jobs over CSV exports: check them, load them, or analyse each on its own."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ledgerloom.jobs.notices import warn_of_dropped, warn_of_refused
 from ledgerloom.operators import cleaning, outliers, reporting, spending
 from ledgerloom.operators.categorize import RuleBook, ledger_rows
-from ledgerloom.operators.frames import aggregate
 from ledgerloom.session import materialize
 from ledgerloom.sources.exports import Exports
 from ledgerloom.sources.store import Store
@@ -20,12 +20,15 @@ def validate(exports: Exports, folder: str) -> Store:
 
 def load(exports: Exports, folder: str) -> Store:
     """Store the tidy ``transactions``, the ``refused_files`` and a ``quarantine`` of records."""
-    transactions = cleaning.tidy(exports.lines.drop("record_id"))
-    return _publish(exports, folder, {"transactions": transactions})
+    return _publish(exports, folder, {"transactions": cleaning.tidy(exports.lines.drop("line_id"))})
 
 
 def analyze(
-    exports: Exports, rules: RuleBook, folder: str, top_n: int = 10, report: bool = False,
+    exports: Exports,
+    rules: RuleBook,
+    folder: str,
+    top_n: int = 10,
+    report: bool = False,
     threshold: float = outliers.DEFAULT_THRESHOLD,
 ) -> Store:
     """Analyse each file alone and store ``summary``, ``top_merchants`` and ``outliers``.
@@ -34,36 +37,34 @@ def analyze(
     outliers has the report's length.
     """
     by = exports.keys
-    lines = exports.lines.withColumnRenamed("record_id", "line_id")
     ledger = materialize(
-        ledger_rows(cleaning.tidy(lines), rules).selectExpr(*by, *reporting.LEDGER_COLUMNS)
+        ledger_rows(cleaning.tidy(exports.lines), rules).select(*by, *reporting.LEDGER_COLUMNS)
     )
-    outlier_rows = reporting.PAGE_OUTLIERS if report else PREVIEW_OUTLIERS
-    contents = reporting.Report(ledger, by, top_n, outlier_rows, threshold)
-    tables = contents.tables()
-
-    flagged = aggregate(contents.scored_spend.where("is_outlier"), by, "count(*) AS flagged")
-    files = exports.files.where("status = 'ok'").join(flagged, by, "left")
-    tables["summary"] = spending.summary(
-        ledger, by, including=files.selectExpr(*by, "coalesce(flagged, 0) AS outlier_count")
+    contents = reporting.Report(ledger, by, threshold)
+    flagged = contents.scored_spend.where("is_outlier").groupBy(*by).count()
+    files = exports.accepted.join(flagged, by, "left").select(
+        *by, F.zeroifnull("count").alias("outlier_count")
     )
+    tables = {
+        "summary": spending.summary(ledger, by, including=files),
+        **contents.highlights(top_n, reporting.PAGE_OUTLIERS if report else PREVIEW_OUTLIERS),
+    }
     if report:
+        tables |= contents.category_tables()
         tables["summary_page"] = reporting.summary_page(tables["summary"], by)
         tables["outlier_page"] = reporting.outlier_page(tables["outliers"], by)
-    else:
-        del tables["monthly_spend"], tables["category_totals"]
     return _publish(exports, folder, tables)
 
 
 def overview(analysis: Store, key: str) -> DataFrame:
     """One row per file of an :func:`analyze` run: measures, top merchants and outlier count."""
-    names = aggregate(
-        analysis.read("top_merchants"),
-        [key],
-        "sort_array(collect_list(struct(place, merchant))).merchant AS names",
-    )
-    return analysis.read("summary").join(names, key, "left").selectExpr(
-        key, *spending.SUMMARY_MEASURES, "coalesce(names, array()) AS top_merchants", "outlier_count"
+    in_order = F.sort_array(F.collect_list(F.struct("place", "merchant")))["merchant"]
+    names = analysis.read("top_merchants").groupBy(key).agg(in_order.alias("names"))
+    return analysis.read("summary").join(names, key, "left").select(
+        key,
+        *spending.SUMMARY_MEASURES,
+        F.coalesce("names", F.array()).alias("top_merchants"),
+        "outlier_count",
     )
 
 

@@ -1,8 +1,11 @@
 """Extracts of the statement lines for use outside the ledger."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from ledgerloom.functions.cells import parse_date
 from ledgerloom.operators import cleaning
+from ledgerloom.operators.frames import with_computed
 from ledgerloom.operators.ordering import numbered_in_order
 from ledgerloom.sources.store import Store
 
@@ -12,7 +15,11 @@ def quarantine(lines: DataFrame, folder: str) -> Store:
     return Store(lines.sparkSession, folder).commit({"quarantine": cleaning.rejected(lines)})
 
 
-def export_by_date(transactions: DataFrame, folder: str) -> Store:
-    """Store the table ``transactions`` in files that, read in name order, follow ``row_no``."""
-    rows = numbered_in_order(transactions, ["date", "line_id"], "row_no")
-    return Store(transactions.sparkSession, folder).commit({"transactions": rows})
+def export_by_date(lines: DataFrame, folder: str) -> Store:
+    """Store the tidy table ``transactions`` in files that, read in name order, follow ``row_no``.
+
+    Sorting reads its input twice, so only the date is parsed before it and the other cells after.
+    """
+    dated = with_computed(lines, _day=parse_date(F.col("txn_date"))).where(F.isnotnull("_day"))
+    numbered = numbered_in_order(dated, ["_day", "line_id"], "row_no").drop("_day")
+    return Store(lines.sparkSession, folder).commit({"transactions": cleaning.tidy(numbered)})

@@ -1,20 +1,22 @@
 """The stored ledger: all statement lines, cleaned and categorized once, partitioned by month.
 
 Beside the effective ``category`` each row keeps its ``rule_category`` and its hand-chosen
-``label``, so that editing the rules never undoes a person's correction.
+``label``, so that neither new rules nor new lines undo a person's correction.
 """
 
 import logging
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from ledgerloom import __version__
 from ledgerloom.jobs.notices import warn_of_blank_keywords, warn_of_dropped
 from ledgerloom.operators import cleaning
-from ledgerloom.operators.categorize import RuleBook, latest_labels, ledger_rows
-from ledgerloom.operators.frames import aggregate, where_computed
-from ledgerloom.operators.lookups import Lookup
+from ledgerloom.operators.categorize import RuleBook, lacks_keyword, latest_labels, ledger_rows
+from ledgerloom.operators.lookups import Lookup, lookup
+from ledgerloom.schema import RAW_CELLS
 from ledgerloom.sources.store import Store, Write
-from ledgerloom.sources.tables import RAW_CELLS, InputTables
+from ledgerloom.sources.tables import InputTables
 
 log = logging.getLogger(__name__)
 
@@ -24,19 +26,25 @@ _LOGGED_MOVES = 20
 def build(tables: InputTables, rules: RuleBook, folder: str) -> Store:
     """Store the tables ``ledger`` and ``quarantine``, unless they already reflect this input."""
     store = Store(tables.spark, folder)
-    built_from = {"lines": tables.stamp("statement_lines"), "rules": rules.stamp()}
-    if all(store.notes.get(name) == stamp for name, stamp in built_from.items()):
+    origin = {"lines": tables.stamp("statement_lines"), "rules": rules.stamp(), "code": __version__}
+    if origin.items() <= store.notes.items():
         log.info("The ledger in %s is up to date", folder)
         return store
 
     tables.require("statement_lines", RAW_CELLS)
     lines = tables.lines().drop("landed_at")
-    rows = ledger_rows(cleaning.tidy(lines), rules).selectExpr(
-        "*", "category AS rule_category", "string(NULL) AS label"
-    )
-    store.commit(
-        {"ledger": Write(rows, "month"), "quarantine": cleaning.rejected(lines)}, **built_from
+    rows = ledger_rows(cleaning.tidy(lines), rules).withColumns(
+        {"rule_category": F.col("category"), "label": F.lit(None).cast("string")}
     )
+    if store.notes.get("has_labels"):
+        labeled = store.read("ledger").where(F.isnotnull("label"))
+        rows = _with_changes(rows, lookup(labeled.select("line_id", "label")), "label")
+    undated = cleaning.rejected(tables.read("statement_lines").drop("landed_at"))
+    try:
+        store.commit({"ledger": Write(rows, "month"), "quarantine": undated}, **origin)
+    except FileExistsError:
+        log.info("Another run has just changed %s", folder)
+        return build(tables, rules, folder)
     warn_of_dropped(store.read("quarantine"))
     return store
 
@@ -50,24 +58,33 @@ def recategorize(store: Store, rules: RuleBook) -> Store:
     """Apply other rules to the stored narrations, rewriting only the months that change.
 
     Also stores ``category_changes`` (the rows whose rule category moved), ``category_moves``
-    (their counts per old and new category) and ``blank_rules``.
+    (their counts per old and new category) and ``blank_rules`` (those without a keyword).
     """
-    blank = warn_of_blank_keywords(rules.table)
-    before = store.read("ledger").selectExpr(
-        "line_id", "account_id", "month", "amount", "narration", "rule_category AS old_category"
-    )
+    blank = rules.table.where(lacks_keyword())
+    warn_of_blank_keywords(blank)
     changes = Lookup(
-        where_computed(rules.categorize(before), "category != old_category").selectExpr(
-            "* EXCEPT (narration, category, rule_id)",
-            "category AS new_category",
-            "rule_id AS new_rule_id",
+        rules.categorize(store.read("ledger").drop("category"))
+        .where(F.col("category") != F.col("rule_category"))
+        .select(
+            "line_id",
+            "account_id",
+            "month",
+            "amount",
+            F.col("rule_category").alias("old_category"),
+            F.col("category").alias("new_category"),
+            F.col("rule_id").alias("new_rule_id"),
         ),
-        months="collect_set(month)",
+        months=F.collect_set("month"),
+    )
+    months = changes.measured["months"]
+    new_categories = changes.joinable.select("line_id", "new_category")
+    rows = _with_changes(store.read("ledger", months), new_categories, "rule_category")
+    moves = changes.rows.groupBy("old_category", "new_category").agg(
+        F.count("*").alias("transactions")
     )
-    moves = aggregate(changes.rows, ["old_category", "new_category"], "count(*) AS transactions")
     store.commit(
         {
-            "ledger": _amended(store, changes, "rule_category", "new_category"),
+            "ledger": Write(rows, "month", months),
             "category_changes": changes.rows,
             "category_moves": moves,
             "blank_rules": blank,
@@ -75,7 +92,7 @@ def recategorize(store: Store, rules: RuleBook) -> Store:
         rules=rules.stamp(),
     )
     if log.isEnabledFor(logging.INFO):
-        largest = store.read("category_moves").orderBy("transactions", ascending=False)
+        largest = store.read("category_moves").orderBy(F.desc("transactions"))
         for old, new, count in largest.take(_LOGGED_MOVES):
             log.info("%d row(s) moved from %s to %s", count, old, new)
     return store
@@ -86,23 +103,22 @@ def apply_corrections(store: Store, labels: DataFrame) -> Store:
     changes = Lookup(
         store.read("ledger")
         .join(latest_labels(labels).toDF("line_id", "new_label"), "line_id")
-        .where("NOT label <=> new_label")
+        .where(~F.equal_null("label", "new_label"))
         .select("line_id", "month", "new_label"),
-        months="collect_set(month)",
+        months=F.collect_set("month"),
     )
-    if changes.measured["months"]:
-        store.commit({"ledger": _amended(store, changes, "label", "new_label")})
+    months = changes.measured["months"]
+    if months:
+        rows = _with_changes(store.read("ledger", months), changes.joinable.drop("month"), "label")
+        store.commit({"ledger": Write(rows, "month", months)}, has_labels=True)
     return store
 
 
-def _amended(store: Store, changes: Lookup, column: str, new_value: str) -> Write:
-    """The changed months of the ledger, with one column replaced in the changed rows."""
-    months = list(changes.measured["months"])
-    stored = store.read("ledger", months)
-    rows = (
-        stored.join(changes.joinable.select("line_id", new_value), "line_id", "left")
-        .selectExpr(f"* EXCEPT ({column})", f"coalesce({new_value}, {column}) AS {column}")
-        .selectExpr("* EXCEPT (category)", "coalesce(label, rule_category) AS category")
-        .selectExpr(*stored.columns)
+def _with_changes(rows: DataFrame, changes: DataFrame, column: str) -> DataFrame:
+    """The rows with one column replaced where ``changes`` has a line id and a new value."""
+    return (
+        rows.join(changes.toDF("line_id", "new_value"), "line_id", "left")
+        .withColumn(column, F.coalesce("new_value", column))
+        .withColumn("category", F.coalesce("label", "rule_category"))
+        .drop("new_value")
     )
-    return Write(rows, "month", months)

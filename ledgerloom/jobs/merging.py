@@ -4,15 +4,17 @@ import logging
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from ledgerloom.functions.calendar import month_of
+from ledgerloom.functions.dates import month_of
 from ledgerloom.jobs.notices import warn_of_dropped, warn_of_refused
 from ledgerloom.operators import cleaning
 from ledgerloom.operators.categorize import RuleBook, ledger_rows
-from ledgerloom.operators.cleaning import TRANSACTION_KEY
-from ledgerloom.operators.frames import aggregate
-from ledgerloom.session import materialize_measuring, new_work_folder
-from ledgerloom.sources.exports import receive_uploads
+from ledgerloom.operators.frames import stack
+from ledgerloom.operators.lookups import Lookup
+from ledgerloom.schema import TRANSACTION_KEY
+from ledgerloom.session import new_work_folder
+from ledgerloom.sources.exports import Exports, receive_uploads
 from ledgerloom.sources.store import Store, Write, append
 
 log = logging.getLogger(__name__)
@@ -33,12 +35,12 @@ def start(lines: DataFrame, rules: RuleBook, folder: str) -> Store:
     store = Store(lines.sparkSession, folder)
     if _TABLE in store:
         return store
-    distinct = cleaning.distinct_transactions(cleaning.tidy(lines)).selectExpr(
+    distinct = cleaning.distinct_transactions(cleaning.tidy(lines)).select(
         *TRANSACTION_KEY,
-        f"{month_of('date')} AS month",
+        month_of(F.col("date")).alias("month"),
         "line_id",
-        "0L AS files",
-        "CAST(NULL AS STRUCT<uploaded_at TIMESTAMP, file_id BIGINT>) AS first_upload",
+        F.lit(0).cast("bigint").alias("files"),
+        F.lit(None).cast("struct<uploaded_at timestamp, file_id bigint>").alias("first_upload"),
     )
     return store.commit({_TABLE: Write(ledger_rows(distinct, rules), "month")})
 
@@ -53,50 +55,58 @@ def merge(store: Store, uploads: DataFrame, rules: RuleBook) -> MergeCounts:
     exports = receive_uploads(
         uploads.join(merged_before, "file_id", "left_anti"), new_work_folder(store.spark, "landing")
     )
-    sightings = cleaning.tidy(exports.lines).join(
-        exports.files.select("file_id", "uploaded_at"), "file_id"
-    )
-    incoming, arrived = materialize_measuring(
-        aggregate(
-            sightings,
-            _KEY,
-            "count(DISTINCT file_id) AS files",
-            "min(struct(uploaded_at, file_id)) AS first_upload",
-        ),
-        months="collect_set(month)",
-        transactions="count(*)",
-    )
-    months = list(arrived["months"])
+    incoming = Lookup(_sightings(exports), months=F.collect_set("month"), count=F.count("*"))
+    months = incoming.measured["months"]
     stored = store.read(_TABLE, months)
-    upserted = stored.alias("old").join(
-        ledger_rows(incoming, rules).alias("new"), _KEY, "full"
-    ).selectExpr(
-        *_KEY,
-        "line_id",
-        "coalesce(old.files, 0) + coalesce(new.files, 0) AS files",
-        "least(old.first_upload, new.first_upload) AS first_upload",
-        "coalesce(old.category, new.category) AS category",
-        "coalesce(old.merchant, new.merchant) AS merchant",
-    )
-    quarantine = cleaning.rejected(exports.lines)
-    store.commit({
-        _TABLE: Write(upserted, "month", months),
-        "merged_files": append(exports.files.select("file_id")),
-        "refused_files": append(exports.refused),
-        "quarantine": append(quarantine),
-    })
+    known = Lookup(stored.join(incoming.joinable, _KEY, "left_semi"), count=F.count("*"))
+    matched = known.measured["count"]
+    counts = MergeCounts(incoming.measured["count"] - matched, matched)
 
+    upserted = _upserted(ledger_rows(incoming.rows, rules), known.joinable)
+    untouched = stored.join(known.joinable, _KEY, "left_anti")
+    quarantine = cleaning.rejected(exports.lines)
+    store.commit(
+        {
+            _TABLE: Write(stack([untouched, upserted]), "month", months),
+            "merged_files": append(exports.files.select("file_id")),
+            "refused_files": append(exports.refused),
+            "quarantine": append(quarantine),
+        },
+        last_merge=counts._asdict(),
+    )
     warn_of_refused(exports.refused, "file_id")
     warn_of_dropped(quarantine)
-    inserted = store.read(_TABLE, months).count() - stored.count()
-    counts = MergeCounts(inserted, arrived["transactions"] - inserted)
     log.info("Inserted %d transaction(s) and matched %d", *counts)
     return counts
 
 
 def read(store: Store) -> DataFrame:
     """The transactions, with their stored line, how many files hold them and which did first."""
-    return store.read(_TABLE).selectExpr(
-        *TRANSACTION_KEY, "category", "merchant", "line_id", "files",
-        "first_upload.file_id AS first_file_id",
+    first_file = F.col("first_upload.file_id").alias("first_file_id")
+    return store.read(_TABLE).select(
+        *TRANSACTION_KEY, "category", "merchant", "line_id", "files", first_file
+    )
+
+
+def _sightings(exports: Exports) -> DataFrame:
+    """The uploads' distinct transactions, with how many files hold each and which came first."""
+    return (
+        cleaning.tidy(exports.lines)
+        .join(exports.files.select("file_id", "uploaded_at"), "file_id")
+        .groupBy(*_KEY)
+        .agg(
+            F.count_distinct("file_id").alias("files"),
+            F.min(F.struct("uploaded_at", "file_id")).alias("first_upload"),
+        )
+    )
+
+
+def _upserted(incoming: DataFrame, known: DataFrame) -> DataFrame:
+    return incoming.alias("new").join(known.alias("old"), _KEY, "left").select(
+        *_KEY,
+        "old.line_id",
+        (F.zeroifnull("old.files") + F.col("new.files")).alias("files"),
+        F.least("old.first_upload", "new.first_upload").alias("first_upload"),
+        F.coalesce("old.category", "new.category").alias("category"),
+        "new.merchant",
     )

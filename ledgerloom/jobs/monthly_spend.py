@@ -1,19 +1,19 @@
 """A stored table of monthly spend that each run brings up to date with the newly landed lines."""
 
-from datetime import UTC, datetime, timedelta
+from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from ledgerloom.functions.money import total
 from ledgerloom.operators import cleaning, spending
 from ledgerloom.operators.categorize import RuleBook
-from ledgerloom.operators.frames import aggregate, stack
+from ledgerloom.operators.frames import stack
+from ledgerloom.schema import PER_ACCOUNT
 from ledgerloom.session import materialize_measuring
 from ledgerloom.sources.store import Store, Write
 
 _TABLE = "monthly_spend"
-_KEY = ["account_id", "month", "category"]
-_EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
 
 def update(lines: DataFrame, rules: RuleBook, folder: str, before: datetime | None = None) -> Store:
@@ -26,44 +26,44 @@ def update(lines: DataFrame, rules: RuleBook, folder: str, before: datetime | No
     store = Store(lines.sparkSession, folder)
     run = store.notes.get("runs", 0) + 1
     if before is not None:
-        limit = (before - _EPOCH) // timedelta(microseconds=1)
-        lines = lines.where(f"landed_at < timestamp_micros({limit})")
-    if "loaded_up_to" in store.notes:
+        lines = lines.where(F.col("landed_at") < before)
+    if store.notes.get("loaded_up_to"):
         lines = lines.where(_is_after(*store.notes["loaded_up_to"]))
-    newest = lines.selectExpr("max(struct(unix_micros(landed_at), line_id))").first()[0]
+    newest = lines.agg(F.max(F.struct(F.unix_micros("landed_at"), "line_id"))).first()[0]
     if newest is None and _TABLE in store:
         return store.commit({}, runs=run)
 
     spend = spending.spend_rows(rules.categorize(cleaning.tidy(lines)))
     added, touched = materialize_measuring(
-        spending.monthly_category_spend(spend, ["account_id"]).selectExpr(
-            "*", f"{run} AS first_run", f"{run} AS last_run"
-        ),
-        months="collect_set(month)",
+        spending.monthly_category_spend(spend, PER_ACCOUNT), months=F.collect_set("month")
     )
-    months = list(touched["months"])
-    merged = aggregate(
-        stack([store.read(_TABLE, months, like=added), added]),
-        _KEY,
-        f"{total('spend')} AS spend",
-        "sum(transactions) AS transactions",
-        "min(first_run) AS first_run",
-        "max(last_run) AS last_run",
+    added = added.withColumns({"first_run": F.lit(run), "last_run": F.lit(run)})
+    merged = (
+        stack([store.read(_TABLE, touched["months"], like=added), added])
+        .groupBy("account_id", "month", "category")
+        .agg(
+            total("spend").alias("spend"),
+            F.sum("transactions").alias("transactions"),
+            F.min("first_run").alias("first_run"),
+            F.max("last_run").alias("last_run"),
+        )
+    )
+    return store.commit(
+        {_TABLE: Write(merged, "month", touched["months"])}, runs=run, loaded_up_to=newest
     )
-    progress = {} if newest is None else {"loaded_up_to": list(newest)}
-    return store.commit({_TABLE: Write(merged, "month", months)}, runs=run, **progress)
 
 
 def read(store: Store) -> DataFrame:
     """The table, with what the latest run did to each row: 'kept', 'inserted' or 'updated'."""
     latest = store.notes["runs"]
-    return store.read(_TABLE).selectExpr(
-        "* EXCEPT (first_run, last_run)",
-        f"""CASE WHEN last_run < {latest} THEN 'kept' WHEN first_run = {latest} THEN 'inserted'
-            ELSE 'updated' END AS last_change""",
+    last_change = (
+        F.when(F.col("last_run") < latest, "kept")
+        .when(F.col("first_run") == latest, "inserted")
+        .otherwise("updated")
     )
+    return store.read(_TABLE).withColumn("last_change", last_change).drop("first_run", "last_run")
 
 
-def _is_after(micros: int, line_id: int) -> str:
-    landed = f"timestamp_micros({micros})"
-    return f"landed_at >= {landed} AND (landed_at > {landed} OR line_id > {line_id})"
+def _is_after(micros: int, line_id: int) -> Column:
+    landed, last = F.col("landed_at"), F.timestamp_micros(F.lit(micros))
+    return (landed >= last) & ((landed > last) | (F.col("line_id") > line_id))

@@ -10,27 +10,23 @@ log = logging.getLogger(__name__)
 _EXAMPLES = 20
 
 
-def warn_of_dropped(dropped: DataFrame) -> int:
+def warn_of_dropped(dropped: DataFrame) -> None:
     """Warn with the number of lines that have no valid date, if there are any."""
     count = dropped.count()
     if count:
         log.warning("Dropped %d line(s) without a valid date", count)
-    return count
 
 
 def warn_of_refused(refused: DataFrame, key: str) -> None:
     """Name the files that could not be loaded, with the columns that they lack."""
-    examples = refused.orderBy(key).take(_EXAMPLES + 1)
-    for file in examples[:_EXAMPLES]:
-        why = f"it lacks {file.missing_columns}" if file.missing_columns else "it has no content"
-        log.warning("Refused file %s: %s", file[key], why)
+    examples = refused.select(key, "missing_columns").orderBy(key).take(_EXAMPLES + 1)
+    for file, missing in examples[:_EXAMPLES]:
+        log.warning("Refused file %s: it %s", file, f"lacks {missing}" if missing else "is missing")
     if len(examples) > _EXAMPLES:
-        log.warning("Refused %d files in all; see the table refused_files", refused.count())
+        log.warning("More files were refused; see the table refused_files")
 
 
-def warn_of_blank_keywords(rules: DataFrame) -> DataFrame:
-    """Name the rules whose keyword is null or empty, which can never match, and return them."""
-    blank = rules.where("coalesce(keyword, '') = ''")
+def warn_of_blank_keywords(blank: DataFrame) -> None:
+    """Name the rules whose keyword is null or empty."""
     for rule in blank.orderBy("rule_id").take(_EXAMPLES):
         log.warning("Rule %d (%s) has no keyword and is ignored", rule.rule_id, rule.category)
-    return blank

@@ -4,24 +4,28 @@ import logging
 import re
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from ledgerloom.functions.money import total
+from ledgerloom.functions.money import ratio, total
 from ledgerloom.jobs import ledger as stored_ledger
 from ledgerloom.operators import reporting, rule_audit, spending
-from ledgerloom.operators.frames import aggregate
+from ledgerloom.operators.frames import stack
 from ledgerloom.operators.ordering import top
+from ledgerloom.schema import PER_ACCOUNT
 from ledgerloom.session import materialize, materialize_measuring
 from ledgerloom.sources.store import Store
 
 log = logging.getLogger(__name__)
 
-REPORT_TABLES = ("summary", "monthly_spend", "category_totals", "top_merchants", "outliers")
+_REVIEWED_OUTLIERS = 15
+_REVIEWED_UNCATEGORIZED = 10
+_REVIEWED_MONTHS = 5
 
 
 def account_reports(ledger: DataFrame, folder: str, top_n: int = 10) -> Store:
     """Store the five report tables for every account, all from one pass over the ledger rows."""
-    rows = materialize(ledger.selectExpr("account_id", *reporting.LEDGER_COLUMNS))
-    tables = reporting.Report(rows, ["account_id"], top_n).tables()
+    rows = materialize(ledger.select("account_id", *reporting.LEDGER_COLUMNS))
+    tables = reporting.Report(rows, PER_ACCOUNT).tables(top_n)
     return Store(ledger.sparkSession, folder).commit(tables)
 
 
@@ -35,68 +39,63 @@ def checked_month(month: str) -> str:
 def month_report(ledger: Store, month: str, folder: str, top_n: int = 10) -> Store:
     """Store the report of one month, all accounts pooled. Only that month's files are read."""
     rows = stored_ledger.read(ledger, [checked_month(month)])
-    tables = reporting.Report(rows, top_n=top_n).tables()
-    return Store(ledger.spark, folder).commit(tables, month=month)
+    return Store(ledger.spark, folder).commit(reporting.Report(rows).tables(top_n), month=month)
 
 
 def explore(ledger: DataFrame, folder: str) -> Store:
     """Store an analyst's review of the whole ledger, and log its main findings.
 
-    Beside the five report tables there are ``categories``, ``earliest_uncategorized``,
-    ``latest_months``, ``scored_spend`` and ``net_savings``. The counts are in the store's notes.
+    Beside the five report tables there are ``categories``, ``findings`` (one row of counts),
+    ``earliest_uncategorized``, ``latest_months``, ``scored_spend`` and ``net_savings``.
     """
-    rows, counts = materialize_measuring(
-        ledger.selectExpr("account_id", *reporting.LEDGER_COLUMNS),
-        rows="count(*)",
-        uncategorized=f"count_if({rule_audit.IS_UNCATEGORIZED})",
-    )
-    report = reporting.Report(rows, outlier_rows=15)
-    flagged, found = materialize_measuring(
-        aggregate(report.scored_spend, ["category"], "count_if(is_outlier) AS flagged"),
-        outliers="coalesce(sum(flagged), 0)",
+    rows, measured = materialize_measuring(
+        ledger.select("account_id", *reporting.LEDGER_COLUMNS),
+        spend_months=F.collect_set(F.when(spending.is_spend(), F.col("month"))),
     )
+    latest = sorted(measured["spend_months"])[-_REVIEWED_MONTHS:]
+    report = reporting.Report(rows)
+    tables = report.tables(outlier_rows=_REVIEWED_OUTLIERS)
     categories = spending.category_counts(
-        rows,
-        f"count_if({spending.IS_SPEND}) AS spend_rows",
-        f"{total('-amount', where=spending.IS_SPEND)} AS total_spend",
-    )
-    tables = report.tables()
-    by_month = aggregate(
-        tables["monthly_spend"],
-        ["month"],
-        "map_from_entries(sort_array(collect_list(struct(category, spend)))) AS spend",
-    )
-    store = Store(ledger.sparkSession, folder).commit(
-        {
-            **tables,
-            "categories": categories.join(flagged, "category", "left").selectExpr(
-                "* EXCEPT (flagged)", "coalesce(flagged, 0) AS outliers"
-            ),
-            "earliest_uncategorized": top(rule_audit.uncategorized(rows), [], ["date", "line_id"], 10),
-            "latest_months": by_month.orderBy("month", ascending=False).limit(5),
-            "scored_spend": report.scored_spend.drop("narration", "amount"),
-            "net_savings": spending.monthly_net_savings(rows),
-        },
-        columns=len(ledger.columns),
-        uncategorized_share=counts["uncategorized"] / max(counts["rows"], 1),
-        **counts,
-        **found,
+        stack([report.scored_spend, rows.where(~spending.is_spend())]),
+        spend_rows=F.count("spend"),
+        total_spend=total("spend"),
+        outliers=F.count_if("is_outlier"),
     )
+    uncategorized = rule_audit.uncategorized(rows)
+    review = Store(ledger.sparkSession, folder).commit({
+        **tables,
+        "categories": categories,
+        "findings": _findings(categories, len(ledger.columns)),
+        "earliest_uncategorized": top(uncategorized, [], ["date", "line_id"], _REVIEWED_UNCATEGORIZED),
+        "latest_months": tables["monthly_spend"].where(F.col("month").isin(latest)),
+        "scored_spend": report.scored_spend.drop("narration", "amount"),
+        "net_savings": spending.monthly_net_savings(rows),
+    })
     if log.isEnabledFor(logging.INFO):
-        _log_findings(store)
-    return store
+        _log_findings(review)
+    return review
 
 
-def _log_findings(review: Store) -> None:
-    notes = review.notes
-    log.info("The ledger has %d rows and %d columns", notes["rows"], notes["columns"])
-    log.info(
-        "%d rows are uncategorized (%.1f%%); the earliest:",
-        notes["uncategorized"], 100 * notes["uncategorized_share"],
+def _findings(categories: DataFrame, columns: int) -> DataFrame:
+    rows = F.col("transactions")
+    counts = categories.agg(
+        F.sum(rows).alias("rows"),
+        F.lit(columns).alias("columns"),
+        F.sum(F.when(rule_audit.is_uncategorized(), rows)).alias("uncategorized"),
+        F.sum("outliers").alias("outliers"),
     )
-    for row in review.read("earliest_uncategorized").orderBy("place").collect():
+    share = ratio(F.col("uncategorized"), F.col("rows"))
+    return counts.withColumn("uncategorized_share", share).fillna(0)
+
+
+def _log_findings(review: Store) -> None:
+    found = review.read("findings").first()
+    log.info("The ledger has %d rows and %d columns", found.rows, found.columns)
+    log.info("%d rows are uncategorized (%.1f%%)", found.uncategorized, 100 * found.uncategorized_share)
+    for row in review.read("earliest_uncategorized").orderBy("place").take(_REVIEWED_UNCATEGORIZED):
         log.info("  %s %12s  %s", row.date, row.amount, row.narration)
-    for month, spend in review.read("latest_months").orderBy("month").collect():
-        sums = ", ".join(f"{category} {amount:,}" for category, amount in sorted(spend.items()))
-        log.info("Spend in %s: %s", month, sums)
-    log.info("%d spends are outliers", notes["outliers"])
+    sums = F.sort_array(F.collect_list(F.concat_ws(" ", "category", F.format_number("spend", 2))))
+    months = review.read("latest_months").groupBy("month").agg(F.array_join(sums, "; "))
+    for month, spend in months.orderBy("month").take(_REVIEWED_MONTHS):
+        log.info("Spend in %s: %s", month, spend)
+    log.info("%d spends are outliers", found.outliers)

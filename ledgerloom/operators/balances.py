@@ -1,13 +1,13 @@
 """Balances rebuilt from transactions, and checks that statements are whole."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from ledgerloom.functions.calendar import month_number, month_of, month_start
-from ledgerloom.functions.money import as_total, total
-from ledgerloom.operators.frames import aggregate
-from ledgerloom.operators.ordering import running, window
+from ledgerloom.functions.dates import month_of, months_apart
+from ledgerloom.functions.money import TOTAL, ratio, total
+from ledgerloom.operators.ordering import running
 
-LINES_PER_SLICE = 250_000
+LINES_PER_SLICE = 50_000
 
 
 def running_balance(distinct: DataFrame) -> DataFrame:
@@ -16,70 +16,73 @@ def running_balance(distinct: DataFrame) -> DataFrame:
     The opening balance is the one that the account's first transaction implies.
     """
     order = ["date", "statement_id", "line_no", "line_id"]
+    stated, amount = F.col("closing_balance"), F.col("amount")
     rows = running(
-        distinct.selectExpr("account_id", *order, "amount", "closing_balance"),
+        distinct.select("account_id", *order, amount, stated),
         ["account_id"],
         order,
         {
-            "seq": ("sum", "1"),
-            "moved": ("sum", "amount"),
-            "start": ("min", f"struct({', '.join(order)}, closing_balance - amount AS opening)"),
+            "seq": (F.sum, F.lit(1)),
+            "moved": (F.sum, amount),
+            "first": (F.min, F.struct(*order, (stated - amount).alias("opening"))),
         },
     )
-    return rows.selectExpr(
-        "line_id", "account_id", "seq", "date", "amount", "closing_balance",
-        f"{as_total('start.opening + moved')} AS balance",
-        f"{as_total('closing_balance - balance')} AS drift",
+    balance = F.col("first.opening") + F.col("moved")
+    return rows.select(
+        "line_id", "account_id", "seq", "date", amount, stated,
+        balance.cast(TOTAL).alias("balance"),
+        (stated - balance).cast(TOTAL).alias("drift"),
     )
 
 
 def balance_breaks(transactions: DataFrame, lines_per_slice: int = LINES_PER_SLICE) -> DataFrame:
     """Lines whose stated balance does not follow from the statement's previous line."""
     rows = running(
-        transactions.selectExpr("line_id", "statement_id", "line_no", "amount", "closing_balance"),
+        transactions.select("line_id", "statement_id", "line_no", "amount", "closing_balance"),
         ["statement_id"],
         ["line_no", "line_id"],
-        {"previous": ("max", "struct(line_no, line_id, closing_balance)")},
+        {"previous": (F.max, F.struct("line_no", "line_id", "closing_balance"))},
         include_own_row=False,
-        slice_by=f"line_no div {int(lines_per_slice)}",
+        slice_by=F.floor(F.col("line_no") / lines_per_slice),
     )
-    return rows.selectExpr(
+    expected = F.col("previous.closing_balance") + F.col("amount")
+    return rows.where(F.col("closing_balance") != expected).select(
         "line_id",
         "statement_id",
-        "previous.line_id AS previous_line_id",
+        F.col("previous.line_id").alias("previous_line_id"),
         "amount",
         "closing_balance",
-        f"{as_total('previous.closing_balance + amount')} AS expected_balance",
-        f"{as_total('closing_balance - expected_balance')} AS difference",
-    ).where("difference != 0")
+        expected.cast(TOTAL).alias("expected_balance"),
+        (F.col("closing_balance") - expected).cast(TOTAL).alias("difference"),
+    )
 
 
 def statement_reconciliation(transactions: DataFrame, statements: DataFrame) -> DataFrame:
     """Whether each cover sheet's opening balance plus its lines gives the last stated balance."""
-    sums = aggregate(
-        transactions,
-        ["statement_id"],
-        "count(*) AS lines",
-        f"{total('amount')} AS moved",
-        f"{as_total('min_by(closing_balance - amount, line_no)')} AS implied_opening",
-        "max_by(closing_balance, line_no) AS last_closing",
+    balance_before = (F.col("closing_balance") - F.col("amount")).cast(TOTAL)
+    sums = transactions.groupBy("statement_id").agg(
+        F.count("*").alias("transactions"),
+        total("amount").alias("net_amount"),
+        F.min_by(balance_before, "line_no").alias("implied_opening"),
+        F.max_by("closing_balance", "line_no").alias("last_closing"),
     )
-    sheets = statements.selectExpr("statement_id", "opening_balance", "true AS has_sheet")
-    return sums.join(sheets, "statement_id", "full").selectExpr(
-        "statement_id",
-        "coalesce(lines, 0) AS transactions",
-        "coalesce(moved, 0) AS net_amount",
-        "opening_balance",
-        "implied_opening",
-        "last_closing",
-        f"{as_total('last_closing - opening_balance - moved')} AS difference",
-        """CASE
-            WHEN has_sheet IS NULL THEN 'no_sheet'
-            WHEN lines IS NULL THEN 'no_lines'
-            WHEN opening_balance IS NULL THEN 'no_opening'
-            WHEN difference = 0 THEN 'balanced'
-            ELSE 'off'
-        END AS status""",
+    sheets = statements.select("statement_id", "opening_balance", F.lit(True).alias("has_sheet"))
+
+    difference = F.col("last_closing") - F.col("opening_balance") - F.col("net_amount")
+    status = (
+        F.when(F.isnull("has_sheet"), "no_sheet")
+        .when(F.col("transactions") == 0, "no_lines")
+        .when(F.isnull("opening_balance"), "no_opening")
+        .when(difference == 0, "balanced")
+        .otherwise("off")
+    )
+    return (
+        sums.join(sheets, "statement_id", "full")
+        .fillna(0, ["transactions", "net_amount"])
+        .select(
+            "statement_id", "transactions", "net_amount", "opening_balance", "implied_opening",
+            "last_closing", difference.cast(TOTAL).alias("difference"), status.alias("status"),
+        )
     )
 
 
@@ -89,49 +92,44 @@ def monthly_balances(distinct: DataFrame) -> DataFrame:
     A balance holds until the next day with a transaction. Such a stretch is cut at month ends and
     weighted by its length, so no row per calendar day is ever made.
     """
-    next_day = f"lead(date) OVER ({window(['account_id'], ['date'])})"
-    months = f"sequence({month_number(month_of('date'))}, {month_number(month_of('held_until'))})"
+    since, until, first_day = F.col("date"), F.col("held_until"), F.col("first_day")
+    next_day = F.lead(since).over(Window.partitionBy("account_id").orderBy(since))
+    last_of_day = F.max_by("closing_balance", F.struct("statement_id", "line_no", "line_id"))
     stretches = (
-        aggregate(
-            distinct,
-            ["account_id", "date"],
-            "max_by(closing_balance, struct(statement_id, line_no, line_id)) AS balance",
-        )
-        .selectExpr("*", f"coalesce(date_sub({next_day}, 1), date) AS held_until")
-        .selectExpr("*", f"explode({months}) AS number")
-        .selectExpr(
-            "*",
-            f"{month_start('number')} AS first_day",
-            "datediff(least(held_until, last_day(first_day)), greatest(date, first_day)) + 1 AS held",
-        )
+        distinct.groupBy("account_id", "date")
+        .agg(last_of_day.alias("balance"))
+        .withColumn("held_until", F.coalesce(F.date_sub(next_day, 1), since))
+        .withColumn("months_on", F.explode(F.sequence(F.lit(0), months_apart(until, since))))
+        .withColumn("first_day", F.add_months(F.trunc(since, "month"), "months_on"))
     )
-    return aggregate(
-        stretches,
-        ["account_id", f"{month_of('first_day')} AS month"],
-        "int(sum(held)) AS days",
-        "double(sum(balance * held)) / sum(held) AS average_balance",
-        "min(balance) AS lowest_balance",
-        "max_by(balance, date) AS end_balance",
+    held = F.datediff(F.least(until, F.last_day(first_day)), F.greatest(since, first_day)) + 1
+    return stretches.groupBy("account_id", month_of(first_day).alias("month")).agg(
+        F.sum(held).cast("int").alias("days"),
+        ratio(F.sum(F.col("balance") * held), F.sum(held)).alias("average_balance"),
+        F.min("balance").alias("lowest_balance"),
+        F.max_by("balance", since).alias("end_balance"),
     )
 
 
 def coverage_gaps(statements: DataFrame) -> DataFrame:
-    """The runs of days that lie between an account's statements and that none of them covers."""
-    periods = aggregate(
-        statements.where("period_start <= period_end"),
-        ["account_id", "period_start"],
-        "max(period_end) AS period_end",
-    )
-    earlier = window(
-        ["account_id"], ["period_start"], "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    """The runs of days that lie between an account's statements and that none of them covers.
+
+    Periods that start on one day are merged first, so a window holds one row per day at most.
+    """
+    start = F.col("period_start")
+    earlier = (
+        Window.partitionBy("account_id").orderBy(start).rowsBetween(Window.unboundedPreceding, -1)
     )
     return (
-        periods.selectExpr("*", f"max(period_end) OVER ({earlier}) AS covered_until")
-        .selectExpr(
+        statements.where(start <= F.col("period_end"))
+        .groupBy("account_id", start)
+        .agg(F.max("period_end").alias("period_end"))
+        .withColumn("gap_start", F.date_add(F.max("period_end").over(earlier), 1))
+        .where(F.col("gap_start") < start)
+        .select(
             "account_id",
-            "date_add(covered_until, 1) AS gap_start",
-            "date_sub(period_start, 1) AS gap_end",
-            "datediff(period_start, covered_until) - 1 AS missing_days",
+            "gap_start",
+            F.date_sub(start, 1).alias("gap_end"),
+            F.datediff(start, "gap_start").alias("missing_days"),
         )
-        .where("missing_days > 0")
     )

@@ -1,113 +1,77 @@
 """Ordered keyword rules: a transaction gets the category of the first rule that it matches.
 
 A rule matches if its keyword is a literal piece of the narration, case ignored. The smallest
-priority goes first, then the smallest rule id. The length of the list decides how it is searched:
-
-* a short list becomes one ``CASE`` expression in generated code;
-* a long one is broadcast as an Aho-Corasick automaton, whose cost per row does not grow with it;
-* one too large to broadcast stays a table and is joined on hashed pieces of the text.
+priority goes first, then the smallest rule id.
 """
 
 import hashlib
-from collections.abc import Iterator, Sequence
 
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.functions import literals
-from ledgerloom.operators.frames import aggregate, with_computed
-from ledgerloom.operators.lookups import lookup
+from ledgerloom.operators.frames import with_computed
+from ledgerloom.operators.lookups import Lookup
+from ledgerloom.operators.matching import (
+    AutomatonMatcher,
+    ExpressionMatcher,
+    JoinMatcher,
+    Rule,
+    as_rule,
+)
 from ledgerloom.operators.merchants import with_merchant
+from ledgerloom.operators.ordering import top
+from ledgerloom.schema import PER_ACCOUNT, UNCATEGORIZED
+from ledgerloom.session import materialize
 
-INCOME = "Income"
-CATCH_ALL = "Transfer"
-UNCATEGORIZED = "Uncategorized"
-
-INLINE_RULES = 200
+INLINE_RULES = 160
 BROADCAST_RULES = 100_000
 BROADCAST_CHARACTERS = 2_000_000
 RULES_PER_ACCOUNT_ROW = 500
 
-_WIDEST_ANCHOR = 32
-_RULE = "struct(priority, rule_id, category)"
-
-
-def usable(rules: DataFrame) -> DataFrame:
-    """The rules that can match, with upper-cased keywords."""
-    return rules.where("keyword != ''").selectExpr(
-        "* EXCEPT (keyword)", "upper(keyword) AS keyword"
-    )
-
 
 class RuleBook:
-    """A rule table (rule_id, priority, category, keyword), prepared for matching."""
+    """A rule table (rule_id, priority, category, keyword), prepared for matching.
+
+    The length of the list decides how it is searched: up to ``inline_up_to`` rules become Spark
+    expressions, up to ``broadcast_up_to`` are broadcast, and more stay a table that is joined.
+    """
 
     def __init__(
-        self, rules: DataFrame, inline_up_to: int = INLINE_RULES,
+        self,
+        rules: DataFrame,
+        inline_up_to: int = INLINE_RULES,
         broadcast_up_to: int = BROADCAST_RULES,
     ):
         self.table = rules
-        self._usable = usable(rules).selectExpr("priority", "rule_id", "category", "keyword")
-        held = sorted(self._usable.take(broadcast_up_to + 1))
+        self._usable = _usable(rules).select(*Rule._fields)
+        held = sorted(Rule(*row) for row in self._usable.take(broadcast_up_to + 1))
         characters = sum(len(rule.keyword) + len(rule.category) for rule in held)
         fits = len(held) <= broadcast_up_to and characters <= BROADCAST_CHARACTERS
         self._held = held if fits else None
         if not fits:
-            self._search = self._search_by_join
+            self._matcher = JoinMatcher(self._usable)
         elif len(held) > inline_up_to:
-            self._search = self._search_by_automaton
-            self._automaton = _automaton_udf(rules, held)
+            self._matcher = AutomatonMatcher(rules.sparkSession, held)
         else:
-            self._search = self._search_inline
+            self._matcher = ExpressionMatcher(held)
 
     def categorize(self, transactions: DataFrame) -> DataFrame:
         """Add ``category`` and the deciding ``rule_id``, which is null if no rule matches."""
-        return self._search(_with_text(transactions), all_matches=False).selectExpr(
-            "* EXCEPT (_text, _found)",
-            f"coalesce(_found.category, '{UNCATEGORIZED}') AS category",
-            "_found.rule_id",
-        )
+        return self._matcher.first(_with_text(transactions)).withColumns({
+            "category": F.coalesce("_winner.category", F.lit(UNCATEGORIZED)),
+            "rule_id": F.col("_winner.rule_id"),
+        }).drop("_text", "_winner")
 
     def with_matches(self, transactions: DataFrame) -> DataFrame:
-        """Add ``matched_rules``: the ids of all matching rules, comma-separated, winner first.
-
-        Few combinations occur, so grouping by this text shrinks the data before it is exploded.
-        """
-        return self._search(_with_text(transactions), all_matches=True).selectExpr(
-            "* EXCEPT (_text, _found)", "coalesce(_found.rule_ids, '') AS matched_rules"
-        )
+        """Add ``matched_rules``: the ids of all matching rules, the winner first."""
+        return self._matcher.every(_with_text(transactions)).drop("_text")
 
     def stamp(self) -> str:
         """A digest that changes whenever a usable rule does."""
-        if self._held is not None:
-            content = [tuple(rule) for rule in self._held]
-        else:
-            content = tuple(self._usable.selectExpr("count(*)", "bit_xor(xxhash64(*))").first())
-        return hashlib.sha256(repr(content).encode()).hexdigest()
-
-    def _search_inline(self, rows: DataFrame, all_matches: bool) -> DataFrame:
-        tests = [(f"contains(_text, {literals.text(rule.keyword)})", rule) for rule in self._held]
-        if all_matches:
-            ids = "".join(f", if({test}, '{rule.rule_id}', NULL)" for test, rule in tests)
-            return rows.selectExpr("*", f"struct(concat_ws(','{ids}) AS rule_ids) AS _found")
-        branches = "".join(f" WHEN {test} THEN {rank}" for rank, (test, _) in enumerate(tests))
-        ids = ", ".join(f"{rule.rule_id}L" for rule in self._held)
-        categories = literals.texts(rule.category for rule in self._held)
-        return rows.selectExpr("*", f"CASE WHEN false THEN 0{branches} END AS _rank").selectExpr(
-            "* EXCEPT (_rank)",
-            f"""struct(bigint(get(array({ids}), _rank)) AS rule_id,
-                string(get(array({categories}), _rank)) AS category) AS _found""",
-        )
-
-    def _search_by_automaton(self, rows: DataFrame, all_matches: bool) -> DataFrame:
-        return rows.withColumn("_found", self._automaton("_text"))
-
-    def _search_by_join(self, rows: DataFrame, all_matches: bool) -> DataFrame:
-        ids = f"CAST(sort_array(collect_list({_RULE})).rule_id AS ARRAY<STRING>)"
-        found = f"struct(array_join({ids}, ',') AS rule_ids)" if all_matches else f"min({_RULE})"
-        matches = _matches_by_join(rows, self._usable)
-        return rows.join(aggregate(matches, ["_text"], f"{found} AS _found"), "_text", "left")
+        content = self._held
+        if content is None:
+            content = self._usable.agg(F.count("*"), F.bit_xor(F.xxhash64(as_rule()))).collect()
+        return hashlib.sha256(repr([tuple(row) for row in content]).encode()).hexdigest()
 
 
 def ledger_rows(transactions: DataFrame, rules: RuleBook) -> DataFrame:
@@ -116,105 +80,63 @@ def ledger_rows(transactions: DataFrame, rules: RuleBook) -> DataFrame:
 
 
 def categorize_with_account_rules(
-    transactions: DataFrame, account_rules: DataFrame, shared: RuleBook,
+    transactions: DataFrame,
+    account_rules: DataFrame,
+    shared: RuleBook,
     rules_per_row: int = RULES_PER_ACCOUNT_ROW,
 ) -> DataFrame:
     """Try each account's own rules before the shared ones.
 
     Adds ``category``, ``source`` ('account', 'live' or 'none') and ``account_rule_id``. An
-    account's rules travel to its transactions as one sorted array. Accounts with more than
-    ``rules_per_row`` rules are matched by a join instead, with the same result.
+    account's first ``rules_per_row`` rules travel to its transactions as one sorted array. Where
+    there are more, the transactions that those leave unmatched meet the rest in a join.
     """
-    own = usable(account_rules).withColumnRenamed("account_rule_id", "rule_id")
-    prolific = own.groupBy("account_id").count().where(f"count > {int(rules_per_row)}")
-    listed = aggregate(
-        own.join(prolific, "account_id", "left_anti"),
-        ["account_id"],
-        f"sort_array(collect_list(struct({_RULE} AS rule, keyword))) AS _listed",
+    own = _usable(account_rules).withColumnRenamed("account_rule_id", "rule_id")
+    is_full = F.size("_listed") >= rules_per_row
+    listed = Lookup(
+        top(own, PER_ACCOUNT, ["priority", "rule_id"], rules_per_row)
+        .groupBy("account_id")
+        .agg(F.sort_array(F.collect_list(as_rule())).alias("_listed")),
+        full_lists=F.count_if(is_full),
     )
-    rows = _with_text(shared.categorize(transactions)).join(lookup(listed), "account_id", "left")
-    first = "get(filter(_listed, own -> contains(_text, own.keyword)), 0).rule"
-    if not prolific.isEmpty():
-        matches = _matches_by_join(
-            _with_text(transactions).join(prolific, "account_id", "left_semi"),
-            own.join(prolific, "account_id", "left_semi"),
-            scope=["account_id"],
-        )
-        best = aggregate(matches, ["account_id", "_text"], f"min({_RULE}) AS _joined")
-        rows = rows.join(best, ["account_id", "_text"], "left")
-        first = f"coalesce({first}, _joined)"
-    return rows.selectExpr("*", f"{first} AS _own").selectExpr(
+    matching = F.filter("_listed", lambda rule: F.col("_text").contains(rule["keyword"]))
+    rows = (
+        _with_text(shared.categorize(transactions).join(listed.joinable, "account_id", "left"))
+        .withColumns({"_own": F.get(matching, 0), "_has_more": is_full})
+        .drop("_listed")
+    )
+    if listed.measured["full_lists"]:
+        unsettled = F.col("_has_more") & F.isnull("_own")
+        rows = JoinMatcher(own, PER_ACCOUNT).first(materialize(rows), among=unsettled)
+        rows = rows.withColumn("_own", F.coalesce("_own", "_winner"))
+
+    source = F.when(F.isnotnull("_own"), "account").when(F.isnotnull("rule_id"), "live")
+    return rows.select(
         *transactions.columns,
-        "coalesce(_own.category, category) AS category",
-        """CASE WHEN _own IS NOT NULL THEN 'account' WHEN rule_id IS NOT NULL THEN 'live'
-            ELSE 'none' END AS source""",
-        "_own.rule_id AS account_rule_id",
+        F.coalesce("_own.category", "category").alias("category"),
+        source.otherwise("none").alias("source"),
+        F.col("_own.rule_id").alias("account_rule_id"),
     )
 
 
 def latest_labels(labels: DataFrame) -> DataFrame:
     """Each line's hand-chosen ``label``: the latest one, the first by name among simultaneous."""
-    return aggregate(
-        labels.where("category IS NOT NULL"),
-        ["line_id"],
-        "min(struct(-unix_micros(labeled_at), category)).category AS label",
+    latest_first = F.struct(-F.unix_micros("labeled_at"), "category")
+    return (
+        labels.where(F.isnotnull("category"))
+        .groupBy("line_id")
+        .agg(F.min(latest_first)["category"].alias("label"))
     )
 
 
-def _with_text(transactions: DataFrame) -> DataFrame:
-    return with_computed(transactions, "_text", "upper(narration)")
-
-
-def _automaton_udf(rules: DataFrame, ordered: Sequence):
-    """A UDF from upper-cased text to its winning rule and the ids of all its rules."""
-    import ahocorasick
-
-    automaton = ahocorasick.Automaton()
-    for rank, rule in enumerate(ordered):
-        if rule.keyword not in automaton:
-            automaton.add_word(rule.keyword, [])
-        automaton.get(rule.keyword).append(rank)
-    outcomes = [(rule.rule_id, rule.category) for rule in ordered]
-    shipped = rules.sparkSession.sparkContext.broadcast((automaton, outcomes))
-
-    @F.pandas_udf("rule_id bigint, category string, rule_ids string")
-    def search(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        keywords, by_rank = shipped.value
-
-        def found(text: str) -> tuple:
-            ranks = sorted({rank for _, ranks in keywords.iter(text or "") for rank in ranks})
-            if not ranks:
-                return None, None, ""
-            return *by_rank[ranks[0]], ",".join([str(by_rank[rank][0]) for rank in ranks])
-
-        for texts in batches:
-            yield pd.DataFrame(
-                map(found, texts), columns=["rule_id", "category", "rule_ids"], dtype=object
-            )
+def lacks_keyword() -> Column:
+    """True for a rule whose keyword is null or empty, which can never match."""
+    return F.isnull("keyword") | (F.col("keyword") == "")
 
-    return search
 
+def _usable(rules: DataFrame) -> DataFrame:
+    return rules.where(~lacks_keyword()).withColumn("keyword", F.upper("keyword"))
 
-def _matches_by_join(rows: DataFrame, rules: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """Every distinct ``_text`` with each rule that it matches, by equality joins alone.
 
-    A keyword is filed under its longest prefix whose length is a power of two, so a text is cut
-    into pieces of a few widths only, and few keywords share a prefix. Only hashes are shuffled for
-    the pieces; each candidate is then checked against the whole text and the whole keyword.
-    """
-    width = f"least({_WIDEST_ANCHOR}, shiftleft(1, length(bin(length(keyword))) - 1))"
-    widths = [row[0] for row in rules.selectExpr(width).distinct().collect()]
-    anchored = rules.selectExpr("*", f"xxhash64(substr(keyword, 1, {width})) AS _piece")
-    texts = rows.selectExpr(*scope, "_text", "xxhash64(_text) AS _text_hash").distinct()
-    pieces_by_width = ", ".join(
-        f"transform(sequence(1, length(_text)), at -> xxhash64(substr(_text, at, {each})))"
-        for each in widths
-    )
-    pieces = texts.selectExpr(
-        *scope, "_text_hash", f"explode(array_distinct(concat({pieces_by_width}))) AS _piece"
-    )
-    return (
-        pieces.join(anchored, [*scope, "_piece"])
-        .join(texts, [*scope, "_text_hash"])
-        .where("contains(_text, keyword)")
-    )
+def _with_text(transactions: DataFrame) -> DataFrame:
+    return with_computed(transactions, _text=F.coalesce(F.upper("narration"), F.lit("")))

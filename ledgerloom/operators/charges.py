@@ -1,59 +1,84 @@
 """Charges that were taken back or made twice."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from ledgerloom.functions.money import as_total
+from ledgerloom.functions.money import TOTAL, band
 from ledgerloom.functions.narration import is_named
-from ledgerloom.operators.frames import aggregate, stack, where_computed
+from ledgerloom.operators.cleaning import distinct_transactions
+from ledgerloom.operators.frames import stack
+from ledgerloom.operators.lookups import Lookup
 from ledgerloom.operators.merchants import with_merchant
 from ledgerloom.operators.ordering import running
 from ledgerloom.session import materialize
 
-_IS_REFUND = "(amount > 0 AND upper(narration) RLIKE 'REFUND|REVERSAL')"
+_SHOPPING_DAY = ["account_id", "merchant", "date"]
 
 
-def match_refunds(distinct: DataFrame, within_days: int = 6) -> DataFrame:
-    """Each refund with the purchase that it most likely reverses, if there is one.
+def match_refunds(transactions: DataFrame, within_days: int = 6) -> DataFrame:
+    """Each distinct refund with the purchase that it most likely reverses, if there is one.
 
     A candidate is a debit of the same account and merchant, at least as large, on the refund's day
     or up to ``within_days`` before. An equal amount wins, then the latest day, then the first line.
-
-    Refunds are never paired with all their candidates. Each day's amounts are walked from the
-    largest down, carrying the first line seen so far, and a refund reads off one row per day.
+    A repeated purchase never beats its first line, so only the refunds need deduplicating.
     """
-    day = ["account_id", "merchant", "date"]
-    rows = materialize(
-        with_merchant(where_computed(distinct, f"amount < 0 OR {_IS_REFUND}")).selectExpr(
-            "line_id", *day, "abs(amount) AS size", "amount > 0 AS is_refund"
+    amount = F.col("amount")
+    is_refund = (amount > 0) & F.upper("narration").rlike("REFUND|REVERSAL")
+    refunds = materialize(
+        with_merchant(distinct_transactions(transactions.where(is_refund))).select(
+            F.col("line_id").alias("refund_line_id"), *_SHOPPING_DAY, amount.alias("size")
         )
     )
-    refunds = rows.where("is_refund").withColumnRenamed("line_id", "refund_line_id")
-    wanted = (
-        refunds.where(is_named("merchant"))
-        .selectExpr("*", f"explode(sequence(0, {int(within_days)})) AS days_between")
-        .selectExpr("* EXCEPT (date)", "date_sub(date, days_between) AS date")
+    searches = (
+        refunds.where(is_named(F.col("merchant")))
+        .withColumn("days_between", F.explode(F.lit(list(range(within_days + 1)))))
+        .withColumn("date", F.date_sub("date", "days_between"))
+    )
+    purchases = with_merchant(transactions.where(amount < 0)).select(
+        "line_id", *_SHOPPING_DAY, (-amount).alias("size")
+    )
+
+    preference = F.struct(
+        F.col("best.size") != F.col("size"), "days_between", "best.line_id", "best.size"
+    )
+    choices = (
+        searches.join(_best_of_day(purchases, searches), [*_SHOPPING_DAY, "size"])
+        .groupBy("refund_line_id")
+        .agg(F.min(preference).alias("choice"))
+    )
+    return refunds.join(choices, "refund_line_id", "left").select(
+        "refund_line_id",
+        "account_id",
+        "merchant",
+        F.col("size").alias("refund_amount"),
+        F.col("choice.line_id").alias("purchase_line_id"),
+        F.col("choice.size").alias("purchase_amount"),
+        "choice.days_between",
     )
-    purchases = rows.where("NOT is_refund").join(wanted, day, "left_semi")
-    amounts = aggregate(stack([purchases, wanted]), [*day, "size"], "min(line_id) AS equal_line")
-    offers = running(
-        amounts,
-        day,
-        ["-size"],
-        {"earliest": ("min", "if(equal_line IS NULL, NULL, struct(equal_line AS line, size))")},
+
+
+def _best_of_day(purchases: DataFrame, searches: DataFrame) -> DataFrame:
+    """For each day and size searched: the day's first purchase of that size, or else of a larger.
+
+    Searches are never paired with all their candidates. Each day's sizes are walked from the
+    largest down, carrying the first line seen so far.
+    """
+    sought = Lookup(searches.select(*_SHOPPING_DAY, "size").distinct())
+    sizes = (
+        stack([purchases.join(sought.joinable, _SHOPPING_DAY, "left_semi"), sought.rows])
+        .groupBy(*_SHOPPING_DAY, "size")
+        .agg(F.min("line_id").alias("line_id"))
     )
-    choices = aggregate(
-        wanted.join(offers.where("earliest IS NOT NULL"), [*day, "size"]),
-        ["refund_line_id"],
-        """min(struct(
-            equal_line IS NULL,
-            days_between,
-            coalesce(equal_line, earliest.line) AS purchase_line_id,
-            if(equal_line IS NULL, earliest.size, size) AS purchase_amount
-        )) AS choice""",
+    own = F.when(F.isnotnull("line_id"), F.struct("line_id", "size"))
+    walked = running(
+        sizes,
+        _SHOPPING_DAY,
+        [-F.col("size")],
+        {"earliest": (F.min, own)},
+        slice_by=-band(F.col("size")),
     )
-    return refunds.join(choices, "refund_line_id", "left").selectExpr(
-        "refund_line_id", "account_id", "merchant", "size AS refund_amount",
-        "choice.purchase_line_id", "choice.purchase_amount", "choice.days_between",
+    return walked.where(F.isnotnull("earliest")).select(
+        *_SHOPPING_DAY, "size", F.coalesce(own, "earliest").alias("best")
     )
 
 
@@ -62,16 +87,12 @@ def double_charges(transactions: DataFrame) -> DataFrame:
 
     A line that an export merely repeats has the same number, so the input need not be deduplicated.
     """
-    debits = where_computed(
-        with_merchant(transactions), f"amount < 0 AND ref_no != '' AND {is_named('merchant')}"
-    )
+    debits = transactions.where((F.col("amount") < 0) & (F.col("ref_no") != ""))
     return (
-        aggregate(
-            debits,
-            ["account_id", "date", "merchant", "-amount AS spend"],
-            "count(DISTINCT ref_no) AS charges",
-            "min(line_id) AS first_line_id",
-        )
-        .where("charges > 1")
-        .selectExpr("*", f"{as_total('spend * (charges - 1)')} AS extra_spend")
+        with_merchant(debits)
+        .where(is_named(F.col("merchant")))
+        .groupBy("account_id", "date", "merchant", (-F.col("amount")).alias("spend"))
+        .agg(F.count_distinct("ref_no").alias("charges"), F.min("line_id").alias("first_line_id"))
+        .where(F.col("charges") > 1)
+        .withColumn("extra_spend", (F.col("spend") * (F.col("charges") - 1)).cast(TOTAL))
     )

@@ -1,18 +1,15 @@
 """From raw statement lines to typed transactions, and audits of what that changed."""
 
-from pyspark.sql import DataFrame
+from functools import cache
 
-from ledgerloom.functions import cells
-from ledgerloom.functions.calendar import month_of
-from ledgerloom.operators.frames import aggregate, with_computed
-from ledgerloom.sources.tables import RAW_CELLS, require_columns
-
-# Exports may repeat a transaction; lines that agree in these cleaned columns are the same one.
-TRANSACTION_KEY = ("account_id", "date", "narration", "ref_no", "amount", "closing_balance")
-
-LACKS_VALID_DATE = f"{cells.parse_date('txn_date')} IS NULL"
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-_MONEY_CELLS = ("withdrawal_amt", "deposit_amt", "closing_balance")
+from ledgerloom.functions import cells
+from ledgerloom.functions.dates import month_of
+from ledgerloom.functions.money import AMOUNT
+from ledgerloom.operators.frames import with_computed
+from ledgerloom.schema import RAW_CELLS, TRANSACTION_KEY, quoted, require_columns
 
 
 def tidy(lines: DataFrame, day_first: bool = True) -> DataFrame:
@@ -21,90 +18,125 @@ def tidy(lines: DataFrame, day_first: bool = True) -> DataFrame:
     Only a bad booking date drops a line. An unreadable amount counts as 0 and an unreadable value
     date as null. ``amount`` is positive for money in, and a zero amount is a credit.
     """
+    return read_cells(lines, day_first).where(F.isnotnull("date"))
+
+
+def read_cells(lines: DataFrame, day_first: bool = True) -> DataFrame:
+    """Like :func:`tidy`, but lines with a bad booking date stay, with a null ``date``."""
     require_columns(lines, RAW_CELLS, "The statement data")
-    passed_on = [name for name in lines.columns if name not in RAW_CELLS]
-    dated = with_computed(lines, "date", cells.parse_date("txn_date", day_first))
-    return dated.where("date IS NOT NULL").selectExpr(
-        *passed_on,
-        "date",
-        f"{month_of('date')} AS month",
-        f"{cells.clean_text('narration')} AS narration",
-        f"{cells.clean_text('ref_no')} AS ref_no",
-        f"{cells.clean_money('withdrawal_amt')} AS withdrawal",
-        f"{cells.clean_money('deposit_amt')} AS deposit",
-        "CAST(deposit - withdrawal AS DECIMAL(18, 2)) AS amount",
-        "if(amount < 0, 'debit', 'credit') AS direction",
-        f"{cells.clean_money('closing_balance')} AS closing_balance",
-        f"{cells.parse_date('value_dt', day_first)} AS value_date",
-    )
+    passed_on = [quoted(name) for name in lines.columns if name not in RAW_CELLS]
+    parsed = with_computed(lines, **_date_and_amounts(day_first))
+    return parsed.select(*passed_on, *_tidy_columns(day_first))
+
+
+@cache
+def lacks_valid_date() -> Column:
+    """True for the lines that :func:`tidy` drops."""
+    return cells.parse_date(F.col("txn_date")).isNull()
 
 
 def rejected(lines: DataFrame) -> DataFrame:
     """The lines that :func:`tidy` drops, unchanged, with a ``reason``."""
-    reason = f"if({cells.is_missing('txn_date')}, 'missing_date', 'bad_date') AS reason"
-    return lines.where(LACKS_VALID_DATE).selectExpr("*", reason)
+    reason = F.when(cells.is_missing(F.col("txn_date")), "missing_date").otherwise("bad_date")
+    return lines.where(lacks_valid_date()).withColumn("reason", reason)
 
 
 def distinct_transactions(transactions: DataFrame) -> DataFrame:
     """One row per transaction: its first line, with how many lines and statements hold it."""
-    return aggregate(
-        transactions,
-        TRANSACTION_KEY,
-        "min(line_id) AS line_id",
-        "min_by(statement_id, line_id) AS statement_id",
-        "min_by(line_no, line_id) AS line_no",
-        "count(*) AS copies",
-        "count(DISTINCT statement_id) AS statement_count",
-    ).selectExpr(
-        "line_id", "account_id", "statement_id", "line_no",
-        "* EXCEPT (line_id, account_id, statement_id, line_no)",
+    return (
+        transactions.groupBy(*TRANSACTION_KEY)
+        .agg(
+            F.min("line_id").alias("line_id"),
+            F.min_by("statement_id", "line_id").alias("statement_id"),
+            F.min_by("line_no", "line_id").alias("line_no"),
+            F.count("*").alias("copies"),
+            F.count_distinct("statement_id").alias("statement_count"),
+        )
+        .select(
+            "line_id", "account_id", "statement_id", "line_no", "date", "narration", "ref_no",
+            "amount", "closing_balance", "copies", "statement_count",
+        )
     )
 
 
 def cleaning_audit(lines: DataFrame) -> DataFrame:
     """Per statement, what cleaning dropped or silently changed, in one pass over the lines."""
-    coerced = " + ".join(f"int({cells.is_unreadable_money(cell)})" for cell in _MONEY_CELLS)
-    readings = f"""named_struct(
-        'withdrawal', {cells.clean_money('withdrawal_amt')},
-        'deposit', {cells.clean_money('deposit_amt')},
-        'no_value_date', {cells.parse_date('value_dt')} IS NULL,
-        'no_narration', {cells.clean_text('narration')} = '',
-        'coerced', {coerced})"""
-    return aggregate(
-        with_computed(lines, "kept", f"if({LACKS_VALID_DATE}, NULL, {readings})"),
-        ["statement_id"],
-        "count(*) AS raw_lines",
-        "count_if(kept IS NULL) AS dropped_lines",
-        "count_if(kept.deposit >= kept.withdrawal) AS credits",
-        "count_if(kept.deposit < kept.withdrawal) AS debits",
-        "count_if(kept.deposit = kept.withdrawal) AS zero_amounts",
-        "count_if(kept.deposit != 0 AND kept.withdrawal != 0) AS both_sides",
-        "count_if(kept.no_value_date) AS null_value_dates",
-        "count_if(kept.no_narration) AS empty_narrations",
-        "coalesce(sum(kept.coerced), 0) AS coerced_amounts",
+    money_cells = {"paid": "withdrawal_amt", "received": "deposit_amt", "stated": "closing_balance"}
+    readings = with_computed(
+        lines,
+        is_kept=~lacks_valid_date(),
+        **{name: cells.parse_money(F.col(cell)) for name, cell in money_cells.items()},
+    )
+
+    def kept_with(condition: Column) -> Column:
+        return F.count_if(F.col("is_kept") & condition)
+
+    paid, received = F.zeroifnull("paid"), F.zeroifnull("received")
+    coerced = sum(
+        kept_with(F.isnull(name) & ~cells.is_blank_money(F.col(cell)))
+        for name, cell in money_cells.items()
+    )
+    return readings.groupBy("statement_id").agg(
+        F.count("*").alias("raw_lines"),
+        F.count_if(~F.col("is_kept")).alias("dropped_lines"),
+        kept_with(received >= paid).alias("credits"),
+        kept_with(received < paid).alias("debits"),
+        kept_with(received == paid).alias("zero_amounts"),
+        kept_with((received != 0) & (paid != 0)).alias("both_sides"),
+        kept_with(cells.parse_date(F.col("value_dt")).isNull()).alias("null_value_dates"),
+        kept_with(cells.clean_text(F.col("narration")) == "").alias("empty_narrations"),
+        coerced.alias("coerced_amounts"),
     )
 
 
 def date_order_audit(lines: DataFrame) -> DataFrame:
     """Per statement, whether its dates can only be read day-first, month-first, or both ways."""
-    readings = lines.selectExpr(
-        "statement_id",
-        f"{cells.parse_date('txn_date')} AS day_first",
-        f"{cells.parse_date('txn_date', day_first=False)} AS month_first",
+    readings = with_computed(
+        lines,
+        day_first=cells.parse_date(F.col("txn_date")),
+        month_first=cells.parse_date(F.col("txn_date"), day_first=False),
     )
-    return aggregate(
-        readings,
-        ["statement_id"],
-        "count_if(day_first IS NOT NULL AND month_first IS NULL) AS day_first_only",
-        "count_if(day_first IS NULL AND month_first IS NOT NULL) AS month_first_only",
-        "count_if(day_first != month_first) AS ambiguous",
-        "count_if(day_first IS NULL AND month_first IS NULL) AS unreadable",
-    ).selectExpr(
-        "*",
-        """CASE
-            WHEN day_first_only > 0 AND month_first_only > 0 THEN 'mixed'
-            WHEN day_first_only > 0 THEN 'day_first'
-            WHEN month_first_only > 0 THEN 'month_first'
-            ELSE 'unknown'
-        END AS verdict""",
+    day_first, month_first = F.col("day_first"), F.col("month_first")
+    counts = readings.groupBy("statement_id").agg(
+        F.count_if(day_first.isNotNull() & month_first.isNull()).alias("day_first_only"),
+        F.count_if(day_first.isNull() & month_first.isNotNull()).alias("month_first_only"),
+        F.count_if(day_first != month_first).alias("ambiguous"),
+        F.count_if(day_first.isNull() & month_first.isNull()).alias("unreadable"),
+    )
+    some_day_first, some_month_first = F.col("day_first_only") > 0, F.col("month_first_only") > 0
+    return counts.withColumn(
+        "verdict",
+        F.when(some_day_first & some_month_first, "mixed")
+        .when(some_day_first, "day_first")
+        .when(some_month_first, "month_first")
+        .otherwise("unknown"),
+    )
+
+
+@cache
+def _date_and_amounts(day_first: bool) -> dict[str, Column]:
+    """The columns that later steps filter on."""
+    return {
+        "date": cells.parse_date(F.col("txn_date"), day_first),
+        "withdrawal": cells.clean_money(F.col("withdrawal_amt")),
+        "deposit": cells.clean_money(F.col("deposit_amt")),
+    }
+
+
+@cache
+def _tidy_columns(day_first: bool) -> tuple[Column, ...]:
+    """The ten columns. Those that a query does not use are neither read nor parsed."""
+    amount = (F.col("deposit") - F.col("withdrawal")).cast(AMOUNT)
+    is_debit = F.col("withdrawal") > F.col("deposit")
+    return (
+        F.col("date"),
+        month_of(F.col("date")).alias("month"),
+        cells.clean_text(F.col("narration")).alias("narration"),
+        cells.clean_text(F.col("ref_no")).alias("ref_no"),
+        F.col("withdrawal"),
+        F.col("deposit"),
+        amount.alias("amount"),
+        F.when(is_debit, "debit").otherwise("credit").alias("direction"),
+        cells.clean_money(F.col("closing_balance")).alias("closing_balance"),
+        cells.parse_date(F.col("value_dt"), day_first).alias("value_date"),
     )

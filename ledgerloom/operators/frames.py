@@ -1,32 +1,23 @@
-"""Shorthands for building DataFrames from SQL expressions."""
+"""Small helpers for building DataFrames."""
 
-import json
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from ledgerloom.functions import literals
 
+def with_computed(frame: DataFrame, **columns: Column) -> DataFrame:
+    """Add costly columns that are evaluated once per row, however later steps use them.
 
-def aggregate(frame: DataFrame, keys: Sequence[str], *measures: str) -> DataFrame:
-    """Group by the keys, which may be expressions, and compute ``... AS name`` measures."""
-    return frame.groupBy(*map(F.expr, keys)).agg(*map(F.expr, measures))
-
-
-def with_computed(frame: DataFrame, name: str, expression: str) -> DataFrame:
-    """Add a column that is evaluated once per row, however often later steps use it.
-
-    Spark copies a plain column's expression into each filter and branch that mentions it. The
-    output of a generator is never copied, and a one-element ``explode`` leaves the rows alone.
+    Spark copies a plain column's expression into each filter that mentions it. It never copies
+    the output of a generator, and inlining a single struct leaves the rows as they are. The step
+    also gets a generated method of its own, which keeps each small enough for the JVM to compile.
     """
-    return frame.selectExpr("*", f"explode(array({expression})) AS {name}")
-
-
-def where_computed(frame: DataFrame, condition: str) -> DataFrame:
-    """Filter on parsed columns without having Spark parse them a second time for the filter."""
-    return with_computed(frame, "_keep", condition).where("_keep").selectExpr("* EXCEPT (_keep)")
+    fields = F.struct(*(column.alias(name) for name, column in columns.items()))
+    return frame.select("*", F.inline(F.array(fields)))
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
@@ -34,7 +25,8 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
 
 
-def from_records(spark: SparkSession, records: Iterable[Mapping], columns: str) -> DataFrame:
-    """A handful of Python records as a DataFrame, without starting Python workers for them."""
-    as_json = literals.text(json.dumps(list(records)))
-    return spark.sql(f"SELECT inline(from_json({as_json}, 'array<struct<{columns}>>'))")
+def from_rows(spark: SparkSession, rows: Sequence[Sequence], columns: str) -> DataFrame:
+    """A handful of tuples as a DataFrame. Going through Arrow starts no Python workers."""
+    schema = StructType.fromDDL(columns)
+    table = pa.table({name: [row[at] for row in rows] for at, name in enumerate(schema.names)})
+    return spark.createDataFrame(table, schema)

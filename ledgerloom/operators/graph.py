@@ -1,15 +1,22 @@
 """Connected components by repeated contraction.
 
 The method is randomised contraction (Boegeholz, Brand and Todor, "In-database connected component
-analysis", ICDE 2020). In each pass every node moves to the neighbour with the smallest hash, itself
-included. That shrinks any graph by a constant factor on average, so even a long chain needs only
-logarithmically many passes. A pass is one aggregation and two joins: a node with a great many links
-is reduced on the map side, and its neighbours are never gathered in one place.
+analysis", ICDE 2020). In each pass every node draws a lot and moves to the lowest lot that it can
+see. That shrinks any graph by a constant factor on average, so even a long chain needs only
+logarithmically many passes.
+
+A node sees further than its neighbours here: as far as the links in one Arrow batch reach, which
+saves most of the passes. A node with a great many links is reduced batch by batch, so its
+neighbours are never gathered in one place.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from ledgerloom.operators.frames import aggregate
 from ledgerloom.operators.lookups import Lookup
 from ledgerloom.session import materialize, materialize_measuring
 
@@ -24,37 +31,57 @@ def components(links: DataFrame) -> DataFrame:
     edges, remaining = _simplified(links)
     while remaining:
         moves = Lookup(_moves(edges, seed=len(passes)))
-        passes.append(moves)
+        passes.append(moves.rows)
         edges, remaining = _simplified(
             edges.join(moves.joinable.toDF("a", "new_a"), "a")
             .join(moves.joinable.toDF("b", "new_b"), "b")
-            .selectExpr("new_a AS a", "new_b AS b")
+            .select(F.col("new_a").alias("a"), F.col("new_b").alias("b"))
         )
-    if not passes:
-        return edges.toDF("node", "component")
+    if len(passes) < 2:
+        return passes[0] if passes else edges.toDF("node", "component")
 
     # Follow the moves from the last, smallest pass back, so that the largest is joined only once.
-    settled = passes.pop().rows
-    for moves in reversed(passes):
-        settled = moves.rows.join(
-            settled.toDF("component", "onward"), "component", "left"
-        ).selectExpr("node", "coalesce(onward, component) AS component")
+    settled = passes.pop()
+    for moved in reversed(passes):
+        settled = moved.join(settled.toDF("component", "onward"), "component", "left").select(
+            "node", F.coalesce("onward", "component").alias("component")
+        )
     return materialize(settled)
 
 
 def _moves(edges: DataFrame, seed: int) -> DataFrame:
-    """For each node, the member of its neighbourhood with the smallest hash."""
-    def drawn(node: str) -> str:
-        return f"struct(xxhash64({seed}, {node}) AS lot, {node} AS node)"
+    """For each node, the node with the lowest lot among those that some batch connects it to."""
+    def lowest_in_reach(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            lots = np.concatenate([batch["lot_a"], batch["lot_b"]])
+            ends = pd.Series(lots, index=np.concatenate([batch["a"], batch["b"]]))
+            nodes = ends[~ends.index.duplicated()].sort_values()
+            a, b = nodes.index.get_indexer(batch["a"]), nodes.index.get_indexer(batch["b"])
+            lowest = np.arange(len(nodes))
+            while (lowest[a] != lowest[b]).any():
+                lower, higher = np.sort([lowest[a], lowest[b]], axis=0)
+                np.minimum.at(lowest, higher, lower)
+                while (lowest[lowest] != lowest).any():
+                    lowest = lowest[lowest]
+            yield pd.DataFrame(
+                {"node": nodes.index, "lot": nodes.values[lowest], "seen": nodes.index[lowest]}
+            )
 
-    both_ways = edges.selectExpr("inline(array(struct(a, b), struct(b AS a, a AS b)))")
-    return aggregate(
-        both_ways, ["a AS node"], f"min(least({drawn('a')}, {drawn('b')})).node AS component"
+    kind = dict(edges.dtypes)["a"]
+    return (
+        edges.withColumns({f"lot_{end}": F.xxhash64(F.lit(seed), end) for end in ("a", "b")})
+        .mapInPandas(lowest_in_reach, f"node {kind}, lot bigint, seen {kind}")
+        .groupBy("node")
+        .agg(F.min(F.struct("lot", "seen"))["seen"].alias("component"))
     )
 
 
 def _simplified(links: DataFrame) -> tuple[DataFrame, int]:
     """Each link between two different nodes once, and their number."""
-    edges = links.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
-    edges, measured = materialize_measuring(edges, links="count(*)")
+    edges = (
+        links.where(F.col("a") != F.col("b"))
+        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+        .distinct()
+    )
+    edges, measured = materialize_measuring(edges, links=F.count("*"))
     return edges, measured["links"]

@@ -1,40 +1,44 @@
 """Joining per-group figures back to the rows, when one group may hold a third of them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.literals import identifier
+from ledgerloom.schema import quoted
 from ledgerloom.session import materialize_measuring
 
 BROADCAST_SETTING = "spark.ledgerloom.broadcastBytes"
-_DEFAULT_BROADCAST_BYTES = 32 << 20
-_BYTES_PER_CELL = 16
+DEFAULT_BROADCAST_BYTES = 32 << 20
+
+_BYTES_PER_CELL = 12
+_VARIABLE_WIDTH = ("string", "binary", "array", "map", "struct")
 
 
 class Lookup:
-    """A table that is computed once and measured on the way.
+    """A table that is computed once, with its size and any further ``metrics`` measured on the way.
 
-    ``joinable`` is the side to join: broadcast if its measured size allows, so that the rows do not
-    move at all. A larger one is shuffled. Having been written out it then starts a stage of its
-    own, which is what lets adaptive execution split a hot key over many tasks; Spark cannot do that
-    for a join that sits directly on an aggregation.
+    ``joinable`` is the side to join: broadcast if its measured size allows, so that the other side
+    does not move at all. A larger one is shuffled. Having been written out it then starts a stage
+    of its own, which is what lets adaptive execution split a hot key over many tasks; Spark cannot
+    do that for a join that sits directly on an aggregation.
     """
 
-    def __init__(self, frame: DataFrame, **metrics: str):
-        variable = [
-            f"coalesce(octet_length(string({identifier(name)})), 0)"
-            for name, kind in frame.dtypes
-            if kind.startswith(("string", "binary", "array", "map", "struct"))
-        ]
-        row_bytes = " + ".join([f"{_BYTES_PER_CELL * len(frame.columns)}L", *variable])
+    def __init__(self, frame: DataFrame, **metrics: Column):
         self.rows, self.measured = materialize_measuring(
-            frame, size=f"coalesce(sum({row_bytes}), 0)", **metrics
+            frame, size=F.sum(_row_bytes(frame)), **metrics
         )
-        limit = int(frame.sparkSession.conf.get(BROADCAST_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
-        small = self.measured["size"] <= limit
-        self.joinable = F.broadcast(self.rows) if small else self.rows.hint("merge")
+        limit = int(frame.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+        is_small = (self.measured["size"] or 0) <= limit
+        self.joinable = self.rows.hint("broadcast" if is_small else "merge")
 
 
 def lookup(frame: DataFrame) -> DataFrame:
     """The frame as the small side of a join; see :class:`Lookup`."""
     return Lookup(frame).joinable
+
+
+def _row_bytes(frame: DataFrame) -> Column:
+    size = F.lit(_BYTES_PER_CELL * len(frame.columns))
+    for name, kind in frame.dtypes:
+        if kind.startswith(_VARIABLE_WIDTH):
+            size += F.coalesce(F.octet_length(F.col(quoted(name)).cast("string")), F.lit(0))
+    return size

@@ -1,31 +1,38 @@
 """Merchants and payment details from narrations, and the spellings that belong to one shop."""
 
-from pyspark.sql import DataFrame
+from functools import cache
 
-from ledgerloom.functions import narration
-from ledgerloom.operators.frames import aggregate
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from ledgerloom.functions import cells, narration
+from ledgerloom.operators.frames import with_computed
 from ledgerloom.operators.graph import components
 from ledgerloom.operators.lookups import lookup
 from ledgerloom.session import materialize
 
 
 def with_merchant(transactions: DataFrame) -> DataFrame:
-    """Add ``merchant``, read from the cleaned narration."""
-    return transactions.selectExpr("*", f"{narration.payee('narration')} AS _payee").selectExpr(
-        "* EXCEPT (_payee)", f"{narration.merchant('narration', '_payee')} AS merchant"
-    )
+    """Add ``merchant``, read from the cleaned narration. Filter first where that is possible."""
+    printed, stripped, merchant = _merchant_steps()
+    with_payee = transactions.withColumn("_payee", printed).withColumn("_payee", stripped)
+    return with_computed(with_payee, merchant=merchant).drop("_payee")
 
 
 def with_payment_fields(transactions: DataFrame) -> DataFrame:
     """Add ``rail``, ``address``, ``bank_code``, ``payment_ref``, ``remark`` and ``card``."""
-    return transactions.selectExpr("*", f"{narration.upi_fields('narration')} AS _upi").selectExpr(
-        "* EXCEPT (_upi)",
-        f"{narration.rail('narration')} AS rail",
-        "lower(get(_upi, 0)) AS address",
-        "get(_upi, 1) AS bank_code",
-        "get(_upi, 2) AS payment_ref",
-        "get(_upi, 3) AS remark",
-        f"{narration.masked_card('narration')} AS card",
+    text = F.col("narration")
+    return (
+        transactions.withColumn("_upi", narration.upi_fields(text))
+        .withColumns({
+            "rail": narration.rail(text),
+            "address": F.lower(F.get("_upi", 0)),
+            "bank_code": F.get("_upi", 1),
+            "payment_ref": F.get("_upi", 2),
+            "remark": F.get("_upi", 3),
+            "card": narration.masked_card(text),
+        })
+        .drop("_upi")
     )
 
 
@@ -37,39 +44,38 @@ def similar_names(transactions: DataFrame, shortest: int = 8) -> DataFrame:
     true pair, so no comparison is wasted, and a key holds at most one name per character that
     exists. Only hashes are shuffled, which keeps very long names cheap.
     """
-    counted = aggregate(with_merchant(transactions), ["merchant"], "count(*) AS transactions")
-    names = (
-        materialize(counted)
-        .where(f"length(merchant) >= {int(shortest)}")
-        .selectExpr("xxhash64(merchant) AS name_hash", "merchant", "transactions")
+    name = F.col("merchant")
+    names = materialize(
+        with_merchant(transactions)
+        .where(F.length(name) >= shortest)
+        .groupBy(name)
+        .agg(F.count("*").alias("transactions"))
     )
-    spots = (
-        names.selectExpr("*", "explode(sequence(0, 2 * length(merchant))) AS spot")
-        .selectExpr("*", "int(spot div 2) AS kept", "spot % 2 AS cut")
-        .selectExpr(
-            "xxhash64(kept, left(merchant, kept), substr(merchant, kept + cut + 1)) AS around",
-            "substr(merchant, kept + 1, cut) AS filling",
-            "name_hash",
-        )
+
+    kept, cut = F.shiftright("spot", 1), F.col("spot") % 2
+    around = F.xxhash64(kept, F.left(name, kept), F.substr(name, kept + cut + 1))
+    spots = names.withColumn("spot", F.explode(F.sequence(F.lit(0), F.length(name) * 2))).select(
+        around, F.substr(name, kept + 1, cut), F.xxhash64(name)
     )
     met = (
-        spots.toDF("around", "filling_x", "x")
-        .join(spots.toDF("around", "filling_y", "y").hint("merge"), "around")
-        .where("filling_x < filling_y")
-        .select("x", "y")
+        spots.toDF("around", "one_filling", "one_hash")
+        .join(spots.toDF("around", "other_filling", "other_hash").hint("merge"), "around")
+        .where(F.col("one_filling") < F.col("other_filling"))
+        .select("one_hash", "other_hash")
         .distinct()
     )
-    entry = "struct(merchant, transactions)"
+
+    by_hash = names.select(F.xxhash64(name), F.struct(name, "transactions"))
+    first, second = F.least("one", "other"), F.greatest("one", "other")
     return (
-        met.join(names.selectExpr("name_hash AS x", f"{entry} AS one"), "x")
-        .join(names.selectExpr("name_hash AS y", f"{entry} AS other"), "y")
-        .where("levenshtein(one.merchant, other.merchant, 1) = 1")
-        .selectExpr("least(one, other) AS a", "greatest(one, other) AS b")
-        .selectExpr(
-            "a.merchant AS merchant_a",
-            "b.merchant AS merchant_b",
-            "a.transactions AS transactions_a",
-            "b.transactions AS transactions_b",
+        met.join(by_hash.toDF("one_hash", "one"), "one_hash")
+        .join(by_hash.toDF("other_hash", "other"), "other_hash")
+        .where(F.levenshtein("one.merchant", "other.merchant", 1) == 1)
+        .select(
+            first["merchant"].alias("merchant_a"),
+            second["merchant"].alias("merchant_b"),
+            first["transactions"].alias("transactions_a"),
+            second["transactions"].alias("transactions_b"),
         )
     )
 
@@ -81,24 +87,33 @@ def alias_groups(transactions: DataFrame) -> DataFrame:
     of each of its addresses, which connects the same names as linking all of them to each other.
     """
     uses = materialize(
-        aggregate(
-            with_payment_fields(with_merchant(transactions)),
-            ["merchant", "address"],
-            "count(*) AS transactions",
-        )
-    ).where(narration.is_named("merchant"))
-    anchors = aggregate(uses.where("address IS NOT NULL"), ["address"], "min(merchant) AS b")
-    groups = components(uses.join(lookup(anchors), "address").selectExpr("merchant AS a", "b"))
-    names = (
-        aggregate(uses, ["merchant"], "sum(transactions) AS transactions")
-        .join(groups.toDF("merchant", "component"), "merchant", "left")
-        .selectExpr("merchant", "transactions", "coalesce(component, merchant) AS component")
+        with_payment_fields(with_merchant(transactions))
+        .where(narration.is_named(F.col("merchant")))
+        .groupBy("merchant", "address")
+        .count()
+    )
+    shared_addresses = (
+        uses.where(F.isnotnull("address"))
+        .groupBy("address")
+        .agg(F.min("merchant").alias("b"), F.count("*").alias("names"))
+        .where(F.col("names") > 1)
+    )
+    links = uses.join(lookup(shared_addresses), "address").select(F.col("merchant").alias("a"), "b")
+    names = materialize(
+        uses.groupBy("merchant")
+        .agg(F.sum("count").alias("transactions"))
+        .join(components(links).toDF("merchant", "component"), "merchant", "left")
+        .withColumn("component", F.coalesce("component", "merchant"))
     )
-    figures = aggregate(
-        names,
-        ["component"],
-        "min(struct(-transactions, merchant)).merchant AS canonical",
-        "count(*) AS group_size",
-        "sum(transactions) AS group_transactions",
+    groups = names.groupBy("component").agg(
+        F.min(F.struct(-F.col("transactions"), "merchant"))["merchant"].alias("canonical"),
+        F.count("*").alias("group_size"),
+        F.sum("transactions").alias("group_transactions"),
     )
-    return names.join(lookup(figures), "component").drop("component")
+    return names.join(lookup(groups), "component").drop("component")
+
+
+@cache
+def _merchant_steps() -> tuple[Column, Column, Column]:
+    text, payee = F.col("narration"), F.col("_payee")
+    return narration.printed_payee(text), cells.stripped(payee), narration.merchant(text, payee)

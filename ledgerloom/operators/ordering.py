@@ -1,154 +1,159 @@
-"""Running totals, ranks and medians for groups of any size.
+"""Ranks, running totals and medians for groups of any size.
 
 A plain window sends a whole group to one task, and one pooled account or one category can hold a
 third of all rows. The operators here cut the sort order into slices, work on each slice alone, and
-pass only one summary row per slice from one to the next.
+pass only one summary row from each slice to those after it.
 
-Order keys are SQL expressions in ascending order; negate a number to have it descend.
+An ``order`` is a list of columns that ascend; negate a number to have it descend.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.frames import aggregate, from_records, stack
-from ledgerloom.operators.lookups import lookup
+from ledgerloom.functions.money import band
+from ledgerloom.operators.frames import from_rows, stack
 from ledgerloom.session import materialize
 
+Order = Sequence[Column | str]
+
 # Spark numbers its output files with five digits; more of them would not sort by name.
 _MOST_ORDERED_FILES = 100_000
 # ``monotonically_increasing_id`` counts a partition's rows in this many low bits.
 _POSITION_BITS = 33
 
 
-def window(groups: Sequence[str], order: Sequence[str], frame: str = "") -> str:
-    """The text between the brackets of ``OVER (...)``."""
-    partition = f"PARTITION BY {', '.join(groups)} " if groups else ""
-    return f"{partition}ORDER BY {', '.join(order)} {frame}"
-
-
-def ranked(frame: DataFrame, groups: Sequence[str], order: Sequence[str]) -> DataFrame:
+def ranked(frame: DataFrame, groups: Sequence[str], order: Order) -> DataFrame:
     """Add ``place``, from 1. Only for groups known to be small, such as one row per category."""
     if groups:
-        return frame.selectExpr("*", f"row_number() OVER ({window(groups, order)}) AS place")
-    ordered = f"sort_array(collect_list(struct(struct({', '.join(order)}), struct(*) AS kept)))"
+        in_order = Window.partitionBy(*groups).orderBy(*order)
+        return frame.withColumn("place", F.row_number().over(in_order))
+    keyed = F.struct(F.struct(*order), F.struct("*").alias("row"))
     return (
-        frame.selectExpr(f"{ordered} AS ordered")
-        .selectExpr("posexplode(ordered.kept)")
-        .selectExpr("col.*", "pos + 1 AS place")
+        frame.agg(F.sort_array(F.collect_list(keyed))["row"].alias("rows"))
+        .select(F.posexplode("rows"))
+        .select("col.*", (F.col("pos") + 1).alias("place"))
     )
 
 
-def top(frame: DataFrame, groups: Sequence[str], order: Sequence[str], count: int) -> DataFrame:
+def top(frame: DataFrame, groups: Sequence[str], order: Order, count: int) -> DataFrame:
     """The first ``count`` rows of each group, with their ``place``.
 
     Spark keeps only each task's own best rows before it shuffles, so large groups do no harm.
     """
     if not groups:
-        frame = frame.orderBy(*map(F.expr, order)).limit(count)
-    return ranked(frame, groups, order).where(f"place <= {int(count)}")
+        frame = frame.orderBy(*order).limit(count)
+    return ranked(frame, groups, order).where(F.col("place") <= count)
 
 
 def running(
     frame: DataFrame,
     groups: Sequence[str],
-    order: Sequence[str],
-    totals: Mapping[str, tuple[str, str]],
+    order: Order,
+    totals: Mapping[str, tuple[Callable[[str], Column], Column]],
     *,
     include_own_row: bool = True,
-    slice_by: str | None = None,
+    slice_by: Column | None = None,
 ) -> DataFrame:
     """Add running aggregates over each group's rows in the given order.
 
-    ``totals`` maps a new column to ``(function, value)``, where the function is ``sum``, ``min``
-    or ``max``. The order must be unique within a group.
+    ``totals`` maps a new column to ``(function, value)``, where the function is ``F.sum``,
+    ``F.min`` or ``F.max``. The order must be unique within a group.
 
-    ``slice_by`` is an expression that never falls as the order rises and that bounds the rows per
-    slice. Without one, even slices are found by sampling, which reads the frame once more: pass a
-    frame that is materialized or that ends in an aggregation.
+    ``slice_by`` is a value that never falls as the order rises and that bounds the rows per slice.
+    Without one, even slices are found by sampling, which reads the frame once more: pass a frame
+    that is materialized or that ends in an aggregation.
     """
-    def totals_over(spec: str) -> list[str]:
-        return [f"{how}({name}) OVER ({spec}) AS {name}" for name, (how, _) in totals.items()]
+    def totals_over(rows: WindowSpec) -> dict[str, Column]:
+        return {name: merge(name).over(rows) for name, (merge, _) in totals.items()}
 
-    rows = frame.selectExpr("*", *(f"{value} AS {name}" for name, (_, value) in totals.items()))
+    valued = frame.withColumns({name: value for name, (_, value) in totals.items()})
     if slice_by is None:
-        ranged = rows.repartitionByRange(*map(F.expr, [*groups, *order]))
-        # Sampled borders differ from run to run; both readers below must see the same ones.
-        rows = materialize(ranged.selectExpr("*", "spark_partition_id() AS _slice"))
-    else:
-        rows = rows.selectExpr("*", f"{slice_by} AS _slice")
-
-    before = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    earlier_slices = window(groups, ["_slice"], before)
-    carried = (
-        aggregate(
-            rows,
-            [*groups, "_slice"],
-            *(f"{how}({name}) AS {name}" for name, (how, _) in totals.items()),
-        )
-        .selectExpr(
-            *groups,
-            "_slice",
-            *totals_over(earlier_slices),
-            f"count(*) OVER ({earlier_slices}) > 0 AS _carried",
-        )
-        .where("_carried")
+        valued, slice_by = valued.repartitionByRange(*groups, *order), F.spark_partition_id()
+    # Both readers below must see the same slices, and sampled borders differ from run to run.
+    sliced = materialize(valued.withColumn("_slice", slice_by))
+
+    start = Window.unboundedPreceding
+    earlier_slices = Window.partitionBy(*groups).orderBy("_slice").rowsBetween(start, -1)
+    carried_in = (
+        sliced.groupBy(*groups, "_slice")
+        .agg(*(merge(name).alias(name) for name, (merge, _) in totals.items()))
+        .withColumns({**totals_over(earlier_slices), "_carries": F.count("*").over(earlier_slices)})
+        .where(F.col("_carries") > 0)
     )
-    in_slice = window(
-        [*groups, "_slice"],
-        ["NOT _carried", *order],
-        "ROWS UNBOUNDED PRECEDING" if include_own_row else before,
+    within_slice = (
+        Window.partitionBy(*groups, "_slice")
+        .orderBy(F.asc_nulls_last("_carries"), *order)
+        .rowsBetween(start, 0 if include_own_row else -1)
     )
     return (
-        stack([rows.selectExpr("*", "false AS _carried"), carried])
-        .selectExpr(f"* EXCEPT (_slice, {', '.join(totals)})", *totals_over(in_slice))
-        .where("NOT _carried")
-        .drop("_carried")
+        stack([sliced, carried_in])
+        .withColumns(totals_over(within_slice))
+        .where(F.isnull("_carries"))
+        .drop("_slice", "_carries")
     )
 
 
-def numbered_in_order(frame: DataFrame, order: Sequence[str], name: str) -> DataFrame:
-    """Sort all rows and number them from 0. The result's partitions follow the same order."""
+def numbered_in_order(frame: DataFrame, order: Order, name: str, first: int = 0) -> DataFrame:
+    """Sort all rows and number them without gaps. The result's partitions follow the same order.
+
+    The frame is read twice, once of them to sample the borders of the partitions.
+    """
     spark = frame.sparkSession
-    keys = [F.expr(key) for key in order]
     slices = min(int(spark.conf.get("spark.sql.shuffle.partitions")), _MOST_ORDERED_FILES)
     rows = materialize(
-        frame.repartitionByRange(slices, *keys)
-        .sortWithinPartitions(*keys)
-        .selectExpr(
-            "*",
-            "spark_partition_id() AS _slice",
-            f"monotonically_increasing_id() % {1 << _POSITION_BITS} AS _position",
-        )
+        frame.repartitionByRange(slices, *order)
+        .sortWithinPartitions(*order)
+        .withColumns({
+            "_slice": F.spark_partition_id(),
+            name: F.monotonically_increasing_id() % (1 << _POSITION_BITS),
+        })
     )
-    starts, start = [], 0
-    for number, size in sorted(rows.groupBy("_slice").count().collect()):
-        starts.append({"_slice": number, "_start": start})
-        start += size
-    one_row_per_slice = from_records(spark, starts, "_slice int, _start bigint")
-    return rows.join(F.broadcast(one_row_per_slice), "_slice").selectExpr(
-        f"_start + _position AS {name}", "* EXCEPT (_slice, _start, _position)"
+    sizes = dict(sorted(rows.groupBy("_slice").count().collect()))
+    starts = list(zip(sizes, accumulate(sizes.values(), initial=first)))
+    one_row_per_slice = F.broadcast(from_rows(spark, starts, "_slice int, _start bigint"))
+    return (
+        rows.join(one_row_per_slice, "_slice")
+        .withColumn(name, F.col("_start") + F.col(name))
+        .drop("_slice", "_start")
     )
 
 
-def distribution(frame: DataFrame, groups: Sequence[str], value: str, times: str = "1") -> DataFrame:
-    """Each group's distinct values of a column, with how the group's rows lie around them.
+def distribution(counts: DataFrame, groups: Sequence[str], size: str) -> DataFrame:
+    """Say for each distinct amount how its group's rows lie around it.
 
-    ``rows_at`` counts the rows with the value, ``rows_below`` those with a smaller one and
-    ``rows_in_group`` all of them. ``times`` says how many rows each input row stands for.
+    ``counts`` has one row per group and non-negative amount ``size``, with the number of rows that
+    have this amount in ``rows_at``. Adds ``rows_below`` and ``rows_in_group``.
     """
-    counted = aggregate(frame, [*groups, value], f"sum({times}) AS rows_at")
-    placed = running(counted, groups, [value], {"rows_up_to": ("sum", "rows_at")})
-    sizes = lookup(aggregate(frame, groups, f"sum({times}) AS rows_in_group"))
-    return placed.join(sizes, list(groups)).selectExpr(
-        *groups, value, "rows_at", "rows_up_to - rows_at AS rows_below", "rows_in_group"
+    def rows_before(rows: WindowSpec) -> Column:
+        so_far = rows.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return F.sum("rows_at").over(so_far) - F.col("rows_at")
+
+    banded = counts.withColumn("_band", band(F.col(size)))
+    whole_group = Window.partitionBy(*groups)
+    bands = (
+        banded.groupBy(*groups, "_band")
+        .agg(F.sum("rows_at").alias("rows_at"))
+        .select(
+            *groups,
+            "_band",
+            rows_before(whole_group.orderBy("_band")).alias("rows_below"),
+            F.sum("rows_at").over(whole_group).alias("rows_in_group"),
+        )
+    )
+    within_band = Window.partitionBy(*groups, "_band").orderBy(size)
+    return (
+        banded.join(bands.hint("merge"), [*groups, "_band"])
+        .withColumn("rows_below", F.col("rows_below") + rows_before(within_band))
+        .drop("_band")
     )
 
 
-def medians(values: DataFrame, groups: Sequence[str], value: str, name: str) -> DataFrame:
-    """The exact median of each group in a :func:`distribution` of decimals."""
-    middle = values.where(
-        "2 * rows_below <= rows_in_group AND 2 * (rows_below + rows_at) >= rows_in_group"
-    )
-    return aggregate(middle, groups, f"(min({value}) + max({value})) * 0.5 AS {name}")
+def medians(amounts: DataFrame, groups: Sequence[str], size: str, name: str) -> DataFrame:
+    """The exact median of each group in a :func:`distribution`, as a decimal."""
+    below, everything = F.col("rows_below"), F.col("rows_in_group")
+    is_middle = (below * 2 <= everything) & ((below + F.col("rows_at")) * 2 >= everything)
+    median = ((F.min(size) + F.max(size)) / 2).cast("decimal(32, 4)")
+    return amounts.where(is_middle).groupBy(*groups).agg(median.alias(name))

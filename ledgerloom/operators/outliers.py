@@ -2,44 +2,52 @@
 
 Each method first reduces the spend rows to a yardstick per group and then joins it back. A window
 over the category would instead force all rows into as many tasks as there are categories.
+
+The spend rows are thus read more than once: pass a stored or materialized frame.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from ledgerloom.functions import moments
-from ledgerloom.functions.moments import is_beyond, z_score
-from ledgerloom.operators.frames import aggregate
+from ledgerloom.functions.money import ratio
+from ledgerloom.functions.scores import SCORE_TOLERANCE, is_beyond, z_score
 from ledgerloom.operators.lookups import Lookup, lookup
-from ledgerloom.operators.ordering import distribution, medians, running, top, window
+from ledgerloom.operators.ordering import distribution, medians, numbered_in_order, running, top
 from ledgerloom.session import materialize
 
 DEFAULT_THRESHOLD = 2.0
 
+# What a list of outliers shows of each, beside the columns that identify it.
 OUTLIER_COLUMNS = (
     "date", "narration", "category", "merchant", "spend", "cat_mean", "cat_std", "z_score", "place",
 )
 
-# Scores that agree to six decimals rank as equal, so that rounding noise cannot decide a place.
-_HIGHEST_FIRST = "-round(z_score, 6)"
 # The median absolute deviation of a normal distribution, in standard deviations.
 _MAD_PER_STD = 0.6745
 
 
 def category_stats(spend: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Count, mean and sample standard deviation of spend in each category."""
-    return aggregate(spend, [*by, "category"], *moments.of_values("spend")).selectExpr(
-        *by,
-        "category",
-        f"{moments.ROWS} AS transactions",
-        f"{moments.MEAN} AS cat_mean",
-        f"{moments.STD} AS cat_std",
+    """Count, mean and sample standard deviation of spend in each category.
+
+    The deviation is null for a single row. For equal spends it is exactly 0, where floating point
+    could leave a trace that would make outliers of them all.
+    """
+    rows = F.count("*")
+    all_equal = (rows > 1) & (F.min("spend") == F.max("spend"))
+    return spend.groupBy(*by, "category").agg(
+        rows.alias("transactions"),
+        ratio(F.sum("spend"), rows).alias("cat_mean"),
+        F.when(all_equal, 0.0).otherwise(F.stddev_samp("spend")).alias("cat_std"),
     )
 
 
 def scored(
-    spend: DataFrame, by: Sequence[str] = (), threshold: float = DEFAULT_THRESHOLD,
+    spend: DataFrame,
+    by: Sequence[str] = (),
+    threshold: float = DEFAULT_THRESHOLD,
     stats: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``cat_mean``, ``cat_std``, ``z_score`` and the two-sided flag ``is_outlier``.
@@ -49,25 +57,23 @@ def scored(
     """
     if stats is None:
         stats = lookup(category_stats(spend, by))
-    return spend.join(stats, [*by, "category"]).selectExpr(
-        "* EXCEPT (transactions)",
-        f"{z_score('spend', 'cat_mean', 'cat_std')} AS z_score",
-        f"{is_beyond('z_score', threshold)} AS is_outlier",
+    score = z_score(F.col("spend"), F.col("cat_mean"), F.col("cat_std"))
+    return spend.join(stats.drop("transactions"), [*by, "category"]).withColumns(
+        {"z_score": score, "is_outlier": is_beyond(score, threshold)}
     )
 
 
 def ranked_outliers(scored_spend: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """All flagged rows with their ``place``, highest score first."""
-    flagged = scored_spend.where("is_outlier").selectExpr("line_id", *by, *OUTLIER_COLUMNS[:-1])
-    return running(materialize(flagged), by, [_HIGHEST_FIRST, "line_id"], {"place": ("sum", "1")})
+    """All flagged rows of :func:`scored` with their ``place``, highest score first."""
+    flagged = scored_spend.where("is_outlier")
+    if not by:
+        return numbered_in_order(flagged, _highest_first(), "place", first=1)
+    return running(flagged, by, _highest_first(), {"place": (F.sum, F.lit(1))})
 
 
-def highest_outliers(
-    scored_spend: DataFrame, by: Sequence[str], count: int, row_id: str = "line_id"
-) -> DataFrame:
+def highest_outliers(scored_spend: DataFrame, by: Sequence[str], count: int) -> DataFrame:
     """The first ``count`` of :func:`ranked_outliers`, found without ranking the rest."""
-    highest = top(scored_spend.where("is_outlier"), by, [_HIGHEST_FIRST, row_id], count)
-    return highest.selectExpr(row_id, *by, *OUTLIER_COLUMNS)
+    return top(scored_spend.where("is_outlier"), by, _highest_first(), count)
 
 
 def trailing_outliers(
@@ -75,98 +81,126 @@ def trailing_outliers(
 ) -> DataFrame:
     """Spends that were unusual against the account's previous days in the category.
 
-    The sliding window runs over daily sums, of which it holds at most ``days``.
+    The sliding window runs over daily sums, of which it holds at most ``days``. Only the days whose
+    smallest or largest spend is unusual are joined back to the rows.
     """
-    series = ["account_id", "category"]
-    lookback = window(
-        series, ["unix_date(date)"], f"RANGE BETWEEN {int(days)} PRECEDING AND 1 PRECEDING"
-    )
-    baselines = (
-        aggregate(spend, [*series, "date"], *moments.of_values("spend"))
-        .selectExpr(*series, "date", *moments.over_window(lookback))
-        .where(f"{moments.ROWS} >= {int(fewest_rows)}")
-        .selectExpr(
-            *series,
-            "date",
-            f"{moments.ROWS} AS baseline_rows",
-            f"{moments.MEAN} AS baseline_mean",
-            f"{moments.STD} AS baseline_std",
+    def score(value: str) -> Column:
+        return z_score(F.col(value), F.col("baseline_mean"), F.col("baseline_std"))
+
+    day = ["account_id", "category", "date"]
+    series = Window.partitionBy("account_id", "category").orderBy(F.unix_date("date"))
+    unusual_days = (
+        spend.groupBy(*day)
+        .agg(*moments.of_values(F.col("spend")))
+        .select(
+            *day,
+            F.col("lowest").alias("day_lowest"),
+            F.col("highest").alias("day_highest"),
+            *moments.merged_over(series.rangeBetween(-days, -1)),
         )
+        .where(F.col("rows") >= fewest_rows)
+        .withColumns({"baseline_mean": moments.mean(), "baseline_std": moments.std()})
+        .where(is_beyond(score("day_lowest"), threshold) | is_beyond(score("day_highest"), threshold))
+        .select(*day, F.col("rows").alias("baseline_rows"), "baseline_mean", "baseline_std")
     )
     return (
-        spend.join(lookup(baselines), [*series, "date"])
-        .selectExpr(
+        spend.join(lookup(unusual_days), day)
+        .where(is_beyond(score("spend"), threshold))
+        .select(
             "line_id", "account_id", "date", "category", "spend",
-            "baseline_rows", "baseline_mean", "baseline_std",
-            f"{z_score('spend', 'baseline_mean', 'baseline_std')} AS z_score",
+            "baseline_rows", "baseline_mean", "baseline_std", score("spend").alias("z_score"),
         )
-        .where(is_beyond("z_score", threshold))
     )
 
 
 def robust_outliers(spend: DataFrame, threshold: float = 3.5) -> DataFrame:
     """Spends far from the category's exact median, in median absolute deviations."""
-    group = ["category"]
-    rows = materialize(spend.select("line_id", "category", "spend"))
-    centres = lookup(medians(distribution(rows, group, "spend"), group, "spend", "cat_median"))
-    centred = rows.join(centres, group).selectExpr("*", "abs(spend - cat_median) AS distance")
-    spreads = lookup(medians(distribution(centred, group, "distance"), group, "distance", "cat_mad"))
+    def median_of(counts: DataFrame, size: str, name: str) -> DataFrame:
+        return lookup(medians(distribution(counts, ["category"], size), ["category"], size, name))
+
+    offset = F.col("spend") - F.col("cat_median")
+    amounts = materialize(_amount_counts(spend))
+    centres = median_of(amounts, "spend", "cat_median")
+    distances = (
+        amounts.join(centres, "category")
+        .groupBy("category", F.abs(offset).alias("distance"))
+        .agg(F.sum("rows_at").alias("rows_at"))
+    )
+    spreads = median_of(distances, "distance", "cat_mad")
     return (
-        centred.join(spreads, group)
-        .selectExpr(
+        spend.join(centres, "category")
+        .join(spreads, "category")
+        .select(
             "line_id",
             "category",
             "spend",
-            "double(cat_median) AS cat_median",
-            "double(cat_mad) AS cat_mad",
-            f"try_divide({_MAD_PER_STD}D * (spend - cat_median), double(cat_mad)) AS robust_z",
+            F.col("cat_median").cast("double"),
+            F.col("cat_mad").cast("double"),
+            (ratio(offset, F.col("cat_mad")) * _MAD_PER_STD).alias("robust_z"),
         )
-        .where(is_beyond("robust_z", threshold))
+        .where(is_beyond(F.col("robust_z"), threshold))
     )
 
 
 def clipped_outliers(spend: DataFrame, threshold: float = 3.0, most_passes: int = 5) -> DataFrame:
     """Outliers that larger ones hide: remove the flagged spends, score the rest again, repeat.
 
-    Whether a row is still in depends only on its amount and the yardsticks so far. The passes
-    therefore run over each category's distinct amounts and hand on nothing but the yardsticks.
+    What a pass leaves of a category is a range of amounts. The passes therefore run over each
+    category's distinct amounts, and hand on only the range and the yardsticks so far.
     """
     if threshold < 1 or most_passes < 1:
         raise ValueError("Clipping needs a threshold of 1 or more and at least one pass")
 
-    def scores(amount: str) -> str:
-        return f"transform(yardsticks, y -> {z_score(amount, 'y.mean', 'y.std')})"
-
-    def removed_in(amount: str) -> str:
-        return f"array_position(transform({scores(amount)}, z -> {is_beyond('z', threshold)}), true)"
-
-    rows = materialize(spend.select("line_id", "category", "spend"))
-    amounts = materialize(aggregate(rows, ["category", "spend"], "count(*) AS times"))
-    remaining = amounts.selectExpr(
-        "*", "CAST(array() AS ARRAY<STRUCT<mean DOUBLE, std DOUBLE>>) AS yardsticks"
+    def survives(amount: str, a_pass: Column) -> Column:
+        return F.col(amount).cast("double").between(a_pass["low"], a_pass["high"])
+
+    last_pass = F.try_element_at("passes", F.lit(-1))
+    mean, std = F.col("mean"), F.col("std")
+    reach = F.when(std > 0, std * (threshold + SCORE_TOLERANCE)).otherwise(float("inf"))
+    next_pass = F.struct(
+        mean,
+        std,
+        F.greatest(last_pass["low"], mean - reach).alias("low"),
+        F.least(last_pass["high"], mean + reach).alias("high"),
     )
-    newest = f"struct({moments.MEAN} AS mean, {moments.STD} AS std)"
+    no_passes = F.array().cast("array<struct<mean double, std double, low double, high double>>")
+    sums = moments.of_values(F.col("spend"), times=F.col("rows_at"))
+    yardstick = {"mean": moments.mean(), "std": moments.std()}
+    loses_rows = ~survives("lowest", last_pass) | ~survives("highest", last_pass)
+
+    amounts = materialize(_amount_counts(spend))
+    remaining = amounts.withColumn("passes", no_passes)
     for _ in range(most_passes):
-        sums = aggregate(remaining, ["category", "yardsticks"], *moments.of_values("spend", "times"))
         history = Lookup(
-            sums.selectExpr(
-                "category",
-                f"array_append(yardsticks, {newest}) AS yardsticks",
-                f"{moments.LOWEST} AS lowest",
-                f"{moments.HIGHEST} AS highest",
-            ),
-            losing_rows=f"count_if({removed_in('lowest')} + {removed_in('highest')} > 0)",
+            remaining.groupBy("category", "passes")
+            .agg(*sums)
+            .withColumns(yardstick)
+            .withColumn("passes", F.array_append("passes", next_pass)),
+            shrinking=F.count_if(loses_rows),
         )
-        if not history.measured["losing_rows"]:
+        if not history.measured["shrinking"]:
             break
-        remaining = amounts.join(history.joinable, "category").where(f"{removed_in('spend')} = 0")
+        remaining = amounts.join(history.joinable, "category").where(survives("spend", last_pass))
 
+    passes_survived = F.size(F.filter("passes", lambda a_pass: survives("spend", a_pass)))
+    fatal = F.get("passes", passes_survived)
     return (
-        rows.join(history.joinable, "category")
-        .selectExpr("*", f"int({removed_in('spend')}) AS removed_in_round")
-        .where("removed_in_round > 0")
-        .selectExpr(
-            "line_id", "category", "spend", "removed_in_round",
-            f"get({scores('spend')}, removed_in_round - 1) AS z_score",
+        spend.join(history.joinable, "category")
+        .where(~survives("spend", last_pass))
+        .select(
+            "line_id",
+            "category",
+            "spend",
+            (passes_survived + 1).alias("removed_in_round"),
+            z_score(F.col("spend"), fatal["mean"], fatal["std"]).alias("z_score"),
         )
     )
+
+
+def _highest_first() -> list[Column | str]:
+    """Scores that agree to six decimals rank as equal, so rounding noise cannot decide a place."""
+    return [-F.round("z_score", 6), "line_id"]
+
+
+def _amount_counts(spend: DataFrame) -> DataFrame:
+    return spend.groupBy("category", "spend").agg(F.count("*").alias("rows_at"))

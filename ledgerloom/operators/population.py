@@ -1,31 +1,30 @@
 """Views across all accounts: payment rails, cities, and each account among its peers."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions import cells, narration
 from ledgerloom.functions.money import ratio, total
-from ledgerloom.operators.frames import aggregate
-from ledgerloom.operators.lookups import lookup
+from ledgerloom.operators.lookups import Lookup, lookup
 from ledgerloom.operators.ordering import distribution, medians
 from ledgerloom.operators.spending import monthly_category_spend
+from ledgerloom.schema import PER_ACCOUNT
 from ledgerloom.session import materialize
 
 
 def payment_rail_mix(transactions: DataFrame) -> DataFrame:
     """Per month and direction, the volume and share of each payment rail."""
-    sums = aggregate(
-        transactions,
-        ["month", f"{narration.rail('narration')} AS rail", "direction"],
-        "count(*) AS transactions",
-        "count(DISTINCT account_id) AS account_count",
-        f"{total('abs(amount)')} AS total",
-        "avg(datediff(value_date, date)) AS mean_value_lag",
+    rail = narration.rail(F.col("narration")).alias("rail")
+    sums = transactions.groupBy("month", rail, "direction").agg(
+        F.count("*").alias("transactions"),
+        F.count_distinct("account_id").alias("account_count"),
+        total(F.abs("amount")).alias("total"),
+        F.avg(F.datediff("value_date", "date")).alias("mean_value_lag"),
     )
-    return sums.selectExpr(
-        "* EXCEPT (mean_value_lag)",
-        f"{ratio('total', 'sum(total) OVER (PARTITION BY month, direction)')} AS share",
-        "mean_value_lag",
+    all_rails = F.sum("total").over(Window.partitionBy("month", "direction"))
+    return sums.select(
+        "month", "rail", "direction", "transactions", "account_count", "total",
+        ratio(F.col("total"), all_rails).alias("share"), "mean_value_lag",
     )
 
 
@@ -35,38 +34,38 @@ def spend_rollup(spend: DataFrame, accounts: DataFrame) -> DataFrame:
     The city is joined to monthly sums, not to transactions, so the rollup multiplies few rows.
     """
     levels = ["city", "category", "month"]
-    city = f"coalesce(nullif(upper({cells.stripped('city')}), ''), 'UNKNOWN')"
-    monthly = (
-        monthly_category_spend(spend, ["account_id"])
-        .join(accounts.select("account_id", "city"), "account_id", "left")
-        .selectExpr("* EXCEPT (city)", f"{city} AS city")
-    )
-    measures = [
-        f"{len(levels)} - bit_count(grouping_id()) AS level",
-        f"{total('spend')} AS spend",
-        "sum(transactions) AS transactions",
-        "count(DISTINCT account_id) AS account_count",
-    ]
-    return monthly.rollup(*levels).agg(*map(F.expr, measures)).selectExpr(
-        "level",
-        *(f"coalesce({name}, 'ALL') AS {name}" for name in levels),
-        "spend",
-        "transactions",
-        "account_count",
+    cities = accounts.select("account_id", F.upper(cells.stripped(F.col("city"))).alias("city"))
+    return (
+        monthly_category_spend(spend, PER_ACCOUNT)
+        .join(cities.where(F.col("city") != ""), "account_id", "left")
+        .fillna("UNKNOWN", "city")
+        .rollup(*levels)
+        .agg(
+            (len(levels) - F.bit_count(F.grouping_id())).alias("level"),
+            total("spend").alias("spend"),
+            F.sum("transactions").alias("transactions"),
+            F.count_distinct("account_id").alias("account_count"),
+        )
+        .fillna("ALL", levels)
+        .select("level", *levels, "spend", "transactions", "account_count")
     )
 
 
 def peer_spend_ranks(spend: DataFrame) -> DataFrame:
     """Each account's monthly category spend beside all others: exact share below and median."""
     peers = ["month", "category"]
-    monthly = materialize(monthly_category_spend(spend, ["account_id"]).drop("transactions"))
-    amounts = materialize(distribution(monthly, peers, "spend"))
-    middle = lookup(medians(amounts, peers, "spend", "peer_median"))
-    return monthly.join(amounts, [*peers, "spend"]).join(middle, peers).selectExpr(
-        "account_id",
-        *peers,
-        "spend",
-        "rows_in_group AS peers",
-        "rows_below / rows_in_group AS share_below",
-        "double(peer_median) AS peer_median",
+    monthly = materialize(monthly_category_spend(spend, PER_ACCOUNT).drop("transactions"))
+    counts = monthly.groupBy(*peers, "spend").agg(F.count("*").alias("rows_at"))
+    amounts = Lookup(distribution(counts, peers, "spend"))
+    return (
+        monthly.join(amounts.joinable, [*peers, "spend"])
+        .join(lookup(medians(amounts.rows, peers, "spend", "peer_median")), peers)
+        .select(
+            "account_id",
+            *peers,
+            "spend",
+            F.col("rows_in_group").alias("peers"),
+            (F.col("rows_below") / F.col("rows_in_group")).alias("share_below"),
+            F.col("peer_median").cast("double"),
+        )
     )

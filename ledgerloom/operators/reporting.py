@@ -2,7 +2,8 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from ledgerloom.functions import display
 from ledgerloom.operators import outliers, spending
@@ -10,17 +11,11 @@ from ledgerloom.operators.frames import stack
 
 PAGE_OUTLIERS = 20
 
+REPORT_TABLES = ("summary", "monthly_spend", "category_totals", "top_merchants", "outliers")
+
 # All that a report needs of a ledger row, beside the columns that it is split by.
 LEDGER_COLUMNS = ("line_id", "date", "month", "narration", "amount", "category", "merchant")
 
-# How a report table appears in the list of figures: section, item, place and figure.
-_FIGURES = {
-    "monthly_spend": ("monthly", "month || '|' || category", "NULL", "spend"),
-    "category_totals": ("category", "category", "place", "spend"),
-    "top_merchants": ("merchant", "merchant", "place", "total_spent"),
-    "outliers": ("outlier", "string(line_id)", "place", "z_score"),
-}
-
 
 class Report:
     """A report for each group of ledger rows.
@@ -29,66 +24,88 @@ class Report:
     """
 
     def __init__(
-        self, ledger: DataFrame, by: Sequence[str] = (), top_n: int = 10,
-        outlier_rows: int = PAGE_OUTLIERS, threshold: float = outliers.DEFAULT_THRESHOLD,
+        self,
+        ledger: DataFrame,
+        by: Sequence[str] = (),
+        threshold: float = outliers.DEFAULT_THRESHOLD,
     ):
         self._ledger, self._by = ledger, by
-        self._top_n, self._outlier_rows = top_n, outlier_rows
-        self.spend = spending.spend_rows(ledger)
-        self.scored_spend = outliers.scored(self.spend, by, threshold)
+        self._spend = spending.spend_rows(ledger)
+        self.scored_spend = outliers.scored(self._spend, by, threshold)
 
-    def tables(self) -> dict[str, DataFrame]:
-        """The five tables of the report."""
-        by = self._by
+    def tables(self, top_n: int = 10, outlier_rows: int = PAGE_OUTLIERS) -> dict[str, DataFrame]:
+        """The ``REPORT_TABLES``."""
         return {
-            "summary": spending.summary(self._ledger, by),
-            "monthly_spend": spending.monthly_category_spend(self.spend, by),
-            "category_totals": spending.category_totals(self.spend, by),
-            "top_merchants": spending.top_merchants(self.spend, by, self._top_n),
-            "outliers": outliers.highest_outliers(self.scored_spend, by, self._outlier_rows),
+            "summary": spending.summary(self._ledger, self._by),
+            **self.category_tables(),
+            **self.highlights(top_n, outlier_rows),
+        }
+
+    def category_tables(self) -> dict[str, DataFrame]:
+        """Spend by month and category, and by category alone."""
+        return {
+            "monthly_spend": spending.monthly_category_spend(self._spend, self._by),
+            "category_totals": spending.category_totals(self._spend, self._by),
+        }
+
+    def highlights(self, top_n: int, outlier_rows: int) -> dict[str, DataFrame]:
+        """The top merchants and the highest outliers."""
+        highest = outliers.highest_outliers(self.scored_spend, self._by, outlier_rows)
+        return {
+            "top_merchants": spending.top_merchants(self._spend, self._by, top_n),
+            "outliers": highest.select("line_id", *self._by, *outliers.OUTLIER_COLUMNS),
         }
 
 
 def figures(tables: Mapping[str, DataFrame], by: Sequence[str] = ()) -> DataFrame:
     """Some or all of the tables of a :class:`Report` as one row per figure."""
-    def section(name: str, table: DataFrame) -> DataFrame:
-        if name == "summary":
-            pairs = ", ".join(f"'{each}', double({each})" for each in spending.SUMMARY_MEASURES)
-            table = table.selectExpr(*by, f"explode(map({pairs}))")
-        title, item, place, figure = _FIGURES.get(name, (name, "key", "NULL", "value"))
-        return table.selectExpr(
-            *by,
-            f"'{title}' AS section",
-            f"{item} AS item",
-            f"int({place}) AS place",
-            f"double({figure}) AS figure",
+    def figure(section: str, item: Column, value: str, placed: bool = True) -> Column:
+        return F.struct(
+            F.lit(section).alias("section"),
+            item.cast("string").alias("item"),
+            (F.col("place") if placed else F.lit(None)).cast("int").alias("place"),
+            F.col(value).cast("double").alias("figure"),
         )
 
-    return stack(section(name, table) for name, table in tables.items())
+    month_and_category = F.concat_ws("|", "month", "category")
+    per_row = {
+        "summary": [
+            figure("summary", F.lit(name), name, placed=False) for name in spending.SUMMARY_MEASURES
+        ],
+        "monthly_spend": [figure("monthly", month_and_category, "spend", placed=False)],
+        "category_totals": [figure("category", F.col("category"), "spend")],
+        "top_merchants": [figure("merchant", F.col("merchant"), "total_spent")],
+        "outliers": [figure("outlier", F.col("line_id"), "z_score")],
+    }
+    return stack(
+        table.select(*by, F.inline(F.array(*per_row[name]))) for name, table in tables.items()
+    )
 
 
 def summary_page(summary: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The headline figures as they are printed."""
-    return summary.selectExpr(
+    income, spent, saved = F.col("total_income"), F.col("total_spend"), F.col("net_savings")
+    per_month = spent / F.greatest("months_covered", F.lit(1))
+    return summary.select(
         *by,
-        "string(months_covered) AS months_covered",
-        "string(transaction_count) AS transaction_count",
-        f"{display.rupees('total_income')} AS total_income",
-        f"{display.rupees('total_spend')} AS total_spend",
-        f"{display.rupees('net_savings')} AS net_savings",
-        f"{display.percentage('net_savings', 'total_income')} AS savings_rate",
-        f"{display.rupees_per('total_spend', 'months_covered')} AS avg_monthly_spend",
+        F.col("months_covered").cast("string"),
+        F.col("transaction_count").cast("string"),
+        display.rupees(income).alias("total_income"),
+        display.rupees(spent).alias("total_spend"),
+        display.rupees(saved).alias("net_savings"),
+        display.percentage(saved, income).alias("savings_rate"),
+        display.rupees(per_month).alias("avg_monthly_spend"),
     )
 
 
 def outlier_page(highest: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The highest outliers as they are printed."""
-    return highest.selectExpr(
+    return highest.select(
         *by,
-        "bigint(place) AS place",
-        "string(date) AS date_text",
+        F.col("place").cast("bigint"),
+        F.col("date").cast("string").alias("date_text"),
         "category",
         "merchant",
-        f"{display.whole_rupees('spend')} AS spend_text",
-        f"{display.score('z_score')} AS z_text",
+        display.whole_rupees(F.col("spend")).alias("spend_text"),
+        display.score(F.col("z_score")).alias("z_text"),
     )

@@ -1,28 +1,24 @@
-"""Tools for whoever maintains the keywords: coverage, dead rules, conflicts and new candidates."""
+"""How well the keyword rules work: coverage, dead rules, conflicts and accuracy."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.functions import literals, narration
-from ledgerloom.functions.money import ratio, total
-from ledgerloom.operators.categorize import CATCH_ALL, UNCATEGORIZED, RuleBook
-from ledgerloom.operators.frames import (
-    aggregate, from_records, stack, where_computed, with_computed,
-)
-from ledgerloom.operators.lookups import lookup
+from ledgerloom.functions.money import ratio
+from ledgerloom.operators.categorize import RuleBook
+from ledgerloom.operators.frames import from_rows, stack
 from ledgerloom.operators.ordering import top
-from ledgerloom.session import materialize, materialize_measuring
+from ledgerloom.schema import CATCH_ALL, UNCATEGORIZED
+from ledgerloom.session import materialize_measuring
 
-IS_UNCATEGORIZED = f"category = '{UNCATEGORIZED}'"
 
-# A row is open while no specific rule recognises it.
-_IS_OPEN = f"category IN ('{UNCATEGORIZED}', '{CATCH_ALL}')"
-_MATCHED_IDS = "CAST(split(nullif(matched_rules, ''), ',') AS ARRAY<BIGINT>)"
+def is_uncategorized() -> Column:
+    """True for a ledger row that no rule matches."""
+    return F.col("category") == UNCATEGORIZED
 
 
 def uncategorized(ledger: DataFrame) -> DataFrame:
     """The rows that no rule matches."""
-    return where_computed(ledger, IS_UNCATEGORIZED).selectExpr(
+    return ledger.where(is_uncategorized()).select(
         "line_id", "account_id", "date", "narration", "amount"
     )
 
@@ -30,148 +26,104 @@ def uncategorized(ledger: DataFrame) -> DataFrame:
 def coverage(ledger: DataFrame) -> DataFrame:
     """Rows left uncategorized or to the catch-all, per month and in one row 'ALL'."""
     counts = {
-        "transactions": "count(*)",
-        "uncategorized": f"count_if({IS_UNCATEGORIZED})",
-        "catch_all": f"count_if(category = '{CATCH_ALL}')",
+        "transactions": F.count("*"),
+        "uncategorized": F.count_if(is_uncategorized()),
+        "catch_all": F.count_if(F.col("category") == CATCH_ALL),
     }
-    monthly = aggregate(ledger, ["month"], *(f"{how} AS {name}" for name, how in counts.items()))
-    periods = stack([
-        monthly.selectExpr("explode(array(month, 'ALL')) AS month", *counts),
-        from_records(ledger.sparkSession, [{"month": "ALL"}], "month string"),
-    ])
-    return aggregate(
-        periods, ["month"], *(f"coalesce(sum({name}), 0) AS {name}" for name in counts)
-    ).selectExpr("*", f"{ratio('uncategorized', 'transactions')} AS uncategorized_share")
+    periods = (
+        ledger.groupBy("month")
+        .agg(*(count.alias(name) for name, count in counts.items()))
+        .withColumn("month", F.explode(F.array("month", F.lit("ALL"))))
+    )
+    even_if_empty = from_rows(ledger.sparkSession, [("ALL",)], "month string")
+    return (
+        stack([periods, even_if_empty])
+        .groupBy("month")
+        .agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counts))
+        .withColumn("uncategorized_share", ratio(F.col("uncategorized"), F.col("transactions")))
+    )
 
 
 def samples(ledger: DataFrame, per_category: int = 10, seed: int = 0) -> DataFrame:
     """A uniform sample of each category. It depends on the seed and the line ids alone."""
-    drawn = top(ledger, ["category"], [f"xxhash64({int(seed)}L, line_id)", "line_id"], per_category)
-    return drawn.selectExpr("line_id", "category", "date", "narration", "amount")
+    drawn = top(ledger, ["category"], [F.xxhash64(F.lit(seed), "line_id"), "line_id"], per_category)
+    return drawn.select("line_id", "category", "date", "narration", "amount")
 
 
 def rule_hits(transactions: DataFrame, rules: RuleBook) -> DataFrame:
-    """How often each rule matches and how often it decides: 'active', 'shadowed' or 'unused'."""
-    combinations = aggregate(rules.with_matches(transactions), ["matched_rules"], "count(*) AS times")
-    hits = aggregate(
-        combinations.selectExpr("times", f"posexplode({_MATCHED_IDS}) AS (beaten_by, rule_id)"),
-        ["rule_id"],
-        "sum(times) AS matched",
-        "sum(if(beaten_by = 0, times, 0)) AS won",
+    """How often each rule matches and how often it decides: 'active', 'shadowed' or 'unused'.
+
+    Few combinations of rules occur, so they are counted before they are taken apart.
+    """
+    hits = (
+        rules.with_matches(transactions)
+        .groupBy("matched_rules")
+        .count()
+        .select("count", F.posexplode("matched_rules").alias("beaten_by", "rule_id"))
+        .groupBy("rule_id")
+        .agg(
+            F.sum("count").alias("matches"),
+            F.sum(F.when(F.col("beaten_by") == 0, F.col("count"))).alias("wins"),
+        )
+    )
+    status = (
+        F.when(F.col("matches") == 0, "unused")
+        .when(F.col("wins") == 0, "shadowed")
+        .otherwise("active")
     )
-    return rules.table.join(hits, "rule_id", "left").selectExpr(
-        "rule_id",
-        "category",
-        "keyword",
-        "coalesce(matched, 0) AS matches",
-        "coalesce(won, 0) AS wins",
-        "CASE WHEN matches = 0 THEN 'unused' WHEN wins = 0 THEN 'shadowed' ELSE 'active' END"
-        " AS status",
+    return (
+        rules.table.join(hits, "rule_id", "left")
+        .fillna(0, ["matches", "wins"])
+        .select("rule_id", "category", "keyword", "matches", "wins", status.alias("status"))
     )
 
 
 def rule_conflicts(transactions: DataFrame, rules: RuleBook) -> DataFrame:
     """Pairs of categories that match the same rows, so that only the rules' order decides."""
-    contested = aggregate(
-        where_computed(rules.with_matches(transactions), "contains(matched_rules, ',')"),
-        ["matched_rules", "account_id"],
-        "count(*) AS times",
-        "min(line_id) AS line_id",
+    contested = (
+        rules.with_matches(transactions)
+        .where(F.size("matched_rules") > 1)
+        .groupBy("matched_rules", "account_id")
+        .agg(F.count("*").alias("count"), F.min("line_id").alias("line_id"))
     )
-    categories = lookup(rules.table.select("rule_id", "category"))
-    duels = (
-        contested.selectExpr(
-            "*", f"{_MATCHED_IDS}[0] AS winning_rule", f"explode({_MATCHED_IDS}) AS losing_rule"
+    categories = rules.table.select("rule_id", "category")
+    return (
+        contested.withColumns(
+            {"winning_rule": F.get("matched_rules", 0), "losing_rule": F.explode("matched_rules")}
         )
         .join(categories.toDF("winning_rule", "winner"), "winning_rule")
         .join(categories.toDF("losing_rule", "loser"), "losing_rule")
-        .where("winner != loser")
-        .selectExpr("winner", "loser", "account_id", "line_id", "times")
+        .where(F.col("winner") != F.col("loser"))
+        .drop("losing_rule")
         .distinct()
+        .groupBy("winner", "loser")
+        .agg(
+            F.sum("count").alias("transactions"),
+            F.count_distinct("account_id").alias("account_count"),
+            F.min("line_id").alias("first_line_id"),
+        )
     )
-    return aggregate(
-        duels,
-        ["winner", "loser"],
-        "sum(times) AS transactions",
-        "count(DISTINCT account_id) AS account_count",
-        "min(line_id) AS first_line_id",
-    )
 
 
-def accuracy(labeled: DataFrame, predicted: str) -> DataFrame:
-    """Precision and recall per category of the column ``predicted`` against ``label``."""
-    outcomes = aggregate(labeled, ["label", f"{predicted} AS guess"], "count(*) AS times")
-    roles = outcomes.selectExpr("*", "posexplode(array(label, guess)) AS (as_guess, category)")
+def accuracy(labeled: DataFrame, guess: str = "category") -> DataFrame:
+    """Precision and recall per category of the column ``guess`` against ``label``."""
+    def rows_with(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("count")).otherwise(0))
+
+    outcomes = labeled.groupBy("label", F.col(guess).alias("guess")).count()
+    as_label = F.col("role") == 0
     counts, overall = materialize_measuring(
-        aggregate(
-            roles,
-            ["category"],
-            "sum(times * (1 - as_guess)) AS labeled",
-            "sum(times * as_guess) AS predicted",
-            "sum(if(label = guess, times * as_guess, 0)) AS correct",
+        outcomes.select("*", F.posexplode(F.array("label", "guess")).alias("role", "category"))
+        .groupBy("category")
+        .agg(
+            rows_with(as_label).alias("labeled"),
+            rows_with(~as_label).alias("predicted"),
+            rows_with(as_label & (F.col("label") == F.col("guess"))).alias("correct"),
         ),
-        correct="coalesce(sum(correct), 0)",
-        labeled="coalesce(sum(labeled), 0)",
-    )
-    return counts.selectExpr(
-        "*",
-        f"{ratio('correct', 'predicted')} AS category_precision",
-        f"{ratio('correct', 'labeled')} AS category_recall",
-        f"{ratio(overall['correct'], overall['labeled'])} AS overall_accuracy",
-    )
-
-
-def keyword_candidates(ledger: DataFrame, fewest_rows: int = 5) -> DataFrame:
-    """Words that are common in open rows, with how often they occur anywhere."""
-    worded = _with_words(ledger).selectExpr("* EXCEPT (words)", "explode(words) AS word")
-    return aggregate(
-        worded,
-        ["word"],
-        "count_if(is_open) AS open_rows",
-        "count(*) AS all_rows",
-        "count(DISTINCT if(is_open, account_id, NULL)) AS account_count",
-        f"{total('-amount', where='is_open AND amount < 0')} AS open_spend",
-    ).where(f"open_rows >= {int(fewest_rows)}")
-
-
-def greedy_keyword_cover(ledger: DataFrame, picks: int = 10) -> DataFrame:
-    """New keywords, each resolving the most rows still open and touching no recognised row.
-
-    The ledger is read once. Rows with the same candidate words are merged into one weighted row,
-    and each pick is one aggregation over those.
-    """
-    word_sets, measured = materialize_measuring(
-        aggregate(
-            _with_words(ledger), ["is_open", "sort_array(words) AS words"], "count(*) AS times"
-        ).selectExpr("*", "monotonically_increasing_id() AS set_id"),
-        open_rows="coalesce(sum(if(is_open, times, 0)), 0)",
+        accuracy=ratio(F.sum("correct"), F.sum("labeled")),
     )
-    members = word_sets.selectExpr("is_open", "set_id", "times", "explode(words) AS word")
-    taken = lookup(members.where("NOT is_open").select("word").distinct())
-    free_words = aggregate(
-        members.where("is_open").join(taken, "word", "left_anti"),
-        ["set_id", "times"],
-        "sort_array(collect_list(word)) AS words",
-    )
-    uncovered = materialize(aggregate(free_words, ["words"], "sum(times) AS times"))
-
-    chosen, still_open = [], measured["open_rows"]
-    most_first = [F.desc("rows"), F.asc("word")]
-    for step in range(1, picks + 1):
-        gains = uncovered.selectExpr("times", "explode(words) AS word")
-        best = aggregate(gains, ["word"], "sum(times) AS rows").orderBy(most_first).first()
-        if best is None:
-            break
-        still_open -= best.rows
-        chosen.append(
-            {"step": step, "word": best.word, "newly_covered": best.rows, "still_open": still_open}
-        )
-        uncovered = uncovered.where(f"NOT array_contains(words, {literals.text(best.word)})")
-    return from_records(
-        ledger.sparkSession, chosen, "step int, word string, newly_covered bigint, still_open bigint"
-    )
-
-
-def _with_words(ledger: DataFrame) -> DataFrame:
-    flagged = with_computed(ledger, "is_open", _IS_OPEN)
-    return with_computed(flagged, "words", narration.words("narration"))
+    return counts.withColumns({
+        "category_precision": ratio(F.col("correct"), F.col("predicted")),
+        "category_recall": ratio(F.col("correct"), F.col("labeled")),
+        "overall_accuracy": F.lit(overall["accuracy"]).cast("double"),
+    })

@@ -1,65 +1,66 @@
 """Estimates from summaries of fixed size, which tasks build alone and Spark merges."""
 
 import math
+from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from ledgerloom.operators.frames import aggregate
+from ledgerloom.functions.money import AMOUNT
 
 QUANTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95, "p99": 0.99}
 
-# The tasks' summaries are merged in this many groups first, so that no task merges them all.
-_MERGE_GROUPS = 256
+# A KLL sketch of this size misplaces a value by less than 0.1% of the rows, with 99% confidence.
+_QUANTILE_SKETCH_SIZE = 4000
+# A theta sketch with 2^12 entries is exact up to that many; beyond, its standard error is 1.6%.
+_PAYER_SKETCH_BITS = 12
+# The tasks' summaries are merged in this many parts first, so that no task merges them all.
+_MERGE_PARTS = 256
 
 
-def spend_quantiles(spend: DataFrame, rank_error: float = 0.001) -> DataFrame:
-    """Quantiles of spend per category, for each month and for the month 'ALL'."""
-    levels = ", ".join(f"{level}D" for level in QUANTILES.values())
-    estimates = aggregate(
-        spend.selectExpr("category", "spend", "explode(array(month, 'ALL')) AS month"),
-        ["category", "month"],
-        "count(*) AS transactions",
-        "min(spend) AS lowest",
-        "max(spend) AS highest",
-        f"percentile_approx(spend, array({levels}), {math.ceil(1 / rank_error)}) AS estimates",
+def spend_quantiles(spend: DataFrame) -> DataFrame:
+    """Quantiles of spend per category, for each month and for the month 'ALL'.
+
+    The sketches hold whole paise, so every estimate is an amount that was really spent.
+    """
+    paise = (F.col("spend") * 100).cast("bigint")
+    sketches = (
+        spend.withColumn("part", _merge_part())
+        .groupBy("category", "month", "part")
+        .agg(F.kll_sketch_agg_bigint(paise, _QUANTILE_SKETCH_SIZE).alias("sketch"))
+        .withColumn("month", F.explode(F.array("month", F.lit("ALL"))))
+        .groupBy("category", "month")
+        .agg(F.kll_merge_agg_bigint("sketch", _QUANTILE_SKETCH_SIZE).alias("sketch"))
     )
-    # The summary holds doubles, which can miss a very large amount by some paise.
-    return estimates.selectExpr(
-        "category",
-        "month",
-        "transactions",
-        *(
-            f"least(greatest(estimates[{index}], lowest), highest) AS {name}"
-            for index, name in enumerate(QUANTILES)
-        ),
+    estimates = [
+        (F.kll_sketch_get_quantile_bigint("sketch", F.lit(level)).cast("decimal(20, 0)") / 100)
+        .cast(AMOUNT)
+        .alias(name)
+        for name, level in QUANTILES.items()
+    ]
+    return sketches.select(
+        "category", "month", F.kll_sketch_get_n_bigint("sketch").alias("transactions"), *estimates
     )
 
 
 def payer_sketches(spend: DataFrame) -> DataFrame:
-    """Per merchant and year, a theta sketch of the accounts that paid.
-
-    It is exact up to 4,096 accounts, has a standard error of 1.6% beyond, and does not depend on
-    the order or repetition of payments.
-    """
-    return aggregate(
-        spend,
-        ["merchant", "substr(month, 1, 4) AS year"],
-        "count(*) AS transactions",
-        "theta_sketch_agg(account_id, 12) AS payers",
+    """Per merchant and year, a sketch of the accounts that paid. Repeats do not change it."""
+    return spend.groupBy("merchant", F.substring("month", 1, 4).alias("year")).agg(
+        F.count("*").alias("transactions"),
+        F.theta_sketch_agg("account_id", _PAYER_SKETCH_BITS).alias("payers"),
     )
 
 
-def distinct_payers(sketches: DataFrame, periods: str = "array(year, 'ALL')") -> DataFrame:
-    """Estimates from :func:`payer_sketches`; ``periods`` names the periods that a year counts in.
+def payers_by_period(sketches: DataFrame) -> DataFrame:
+    """Each merchant's payers in every year of :func:`payer_sketches` and in the period 'ALL'."""
+    periods = sketches.withColumn("period", F.explode(F.array("year", F.lit("ALL"))))
+    return _estimated_payers(periods, "merchant", "period")
 
-    For any set of years, filter the sketches and pass a single period such as ``array('recent')``.
-    """
-    return aggregate(
-        sketches.selectExpr("*", f"explode({periods}) AS period"),
-        ["merchant", "period"],
-        "sum(transactions) AS transactions",
-        "theta_sketch_estimate(theta_union_agg(payers, 12)) AS payers",
-    )
+
+def payers_in_years(sketches: DataFrame, years: Iterable[int]) -> DataFrame:
+    """Each merchant's payers over any set of years of :func:`payer_sketches`."""
+    chosen = sketches.where(F.col("year").isin([f"{year:04d}" for year in years]))
+    return _estimated_payers(chosen, "merchant")
 
 
 def frequent_merchants(spend: DataFrame, share: float = 0.005, error: float = 0.001) -> DataFrame:
@@ -72,20 +73,35 @@ def frequent_merchants(spend: DataFrame, share: float = 0.005, error: float = 0.
         raise ValueError("The error must be positive and smaller than the share")
     most = math.ceil(1 / (share - error))
     tracked = max(math.ceil(7 / error), most)
-    partial = aggregate(
-        spend.selectExpr("merchant", f"spark_partition_id() % {_MERGE_GROUPS} AS part"),
-        ["part"],
-        "count(*) AS payments",
-        f"approx_top_k_accumulate(merchant, {tracked}) AS names",
-    )
+    everything = F.col("total_transactions")
     return (
-        partial.selectExpr(
-            "sum(payments) AS payments", f"approx_top_k_combine(names, {tracked}) AS names"
+        spend.withColumn("part", _merge_part())
+        .groupBy("part")
+        .agg(
+            F.count("*").alias("payments"),
+            F.expr(f"approx_top_k_accumulate(merchant, {tracked})").alias("names"),
+        )
+        .agg(
+            F.sum("payments").alias("total_transactions"),
+            F.expr(f"approx_top_k_combine(names, {tracked})").alias("names"),
         )
-        .where("payments > 0")
-        .selectExpr("payments", f"inline(approx_top_k_estimate(names, {most}))")
-        .where(f"count >= {share - error / 2!r}D * payments")
-        .selectExpr(
-            "item AS merchant", "count AS estimated_transactions", "payments AS total_transactions"
+        .where(everything > 0)
+        .select(everything, F.inline(F.expr(f"approx_top_k_estimate(names, {most})")))
+        .where(F.col("count") >= everything * (share - error / 2))
+        .select(
+            F.col("item").alias("merchant"),
+            F.col("count").alias("estimated_transactions"),
+            everything,
         )
     )
+
+
+def _estimated_payers(sketches: DataFrame, *keys: str) -> DataFrame:
+    return sketches.groupBy(*keys).agg(
+        F.sum("transactions").alias("transactions"),
+        F.theta_sketch_estimate(F.theta_union_agg("payers", _PAYER_SKETCH_BITS)).alias("payers"),
+    )
+
+
+def _merge_part() -> Column:
+    return F.spark_partition_id() % _MERGE_PARTS

@@ -6,30 +6,36 @@ pooled. Everything here is a sum or a count that Spark reduces before the shuffl
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from ledgerloom.functions import literals
-from ledgerloom.functions.money import as_total, ratio, total
-from ledgerloom.operators.categorize import INCOME
-from ledgerloom.operators.frames import aggregate, where_computed
+from ledgerloom.functions.money import TOTAL, percent_of, ratio, total
 from ledgerloom.operators.ordering import ranked, top
+from ledgerloom.schema import INCOME
 from ledgerloom.session import materialize_measuring
 
-# A debit can be categorized as income, such as a salary paid by cheque. It is not spending.
-IS_SPEND = f"(amount < 0 AND category != '{INCOME}')"
-
 # Debits in these categories build wealth instead of using it up.
 INVESTING_CATEGORIES = ("Investments", "Loan EMI")
 
 SUMMARY_MEASURES = (
-    "months_covered", "transaction_count", "total_income", "total_spend", "net_savings",
-    "savings_rate_pct", "avg_monthly_spend",
+    "months_covered",
+    "transaction_count",
+    "total_income",
+    "total_spend",
+    "net_savings",
+    "savings_rate_pct",
+    "avg_monthly_spend",
 )
 
 
+def is_spend() -> Column:
+    """True for a debit, unless it is categorized as income, such as a salary paid by cheque."""
+    return (F.col("amount") < 0) & (F.col("category") != INCOME)
+
+
 def spend_rows(ledger: DataFrame) -> DataFrame:
     """The ledger rows that count as spending, with a positive ``spend``. Refunds are not netted."""
-    return where_computed(ledger, IS_SPEND).selectExpr("*", "-amount AS spend")
+    return ledger.where(is_spend()).withColumn("spend", -F.col("amount"))
 
 
 def summary(
@@ -40,83 +46,92 @@ def summary(
     ``including`` lists groups that get a row of zeros if they have no transactions; its other
     columns are kept.
     """
-    sums = aggregate(
-        transactions,
-        by,
-        "count(DISTINCT month) AS _months",
-        "count(*) AS _rows",
-        f"{total('amount', where='amount > 0')} AS _in",
-        f"{total('-amount', where='amount < 0')} AS _out",
+    amount = F.col("amount")
+    sums = transactions.groupBy(*by).agg(
+        F.count_distinct("month").alias("months_covered"),
+        F.count("*").alias("transaction_count"),
+        total(amount, where=amount > 0).alias("total_income"),
+        total(-amount, where=amount < 0).alias("total_spend"),
     )
     if including is not None:
-        sums = including.join(sums, list(by), "full")
-    return sums.selectExpr(
-        *(by if including is None else including.columns),
-        "coalesce(_months, 0) AS months_covered",
-        "coalesce(_rows, 0) AS transaction_count",
-        "coalesce(_in, 0) AS total_income",
-        "coalesce(_out, 0) AS total_spend",
-        f"{as_total('total_income - total_spend')} AS net_savings",
-        f"coalesce({ratio('net_savings', 'total_income')} * 100, 0) AS savings_rate_pct",
-        f"coalesce({ratio('total_spend', 'months_covered')}, 0) AS avg_monthly_spend",
-    )
+        sums = including.join(sums, list(by), "full").fillna(0, SUMMARY_MEASURES[:4])
+
+    income, spent = F.col("total_income"), F.col("total_spend")
+    return sums.withColumns({
+        "net_savings": (income - spent).cast(TOTAL),
+        "savings_rate_pct": percent_of(income - spent, income),
+        "avg_monthly_spend": F.coalesce(ratio(spent, F.col("months_covered")), F.lit(0.0)),
+    })
 
 
 def monthly_category_spend(spend: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Spend and number of payments for each month and category that has any."""
-    return aggregate(
-        spend, [*by, "month", "category"], f"{total('spend')} AS spend", "count(*) AS transactions"
+    return spend.groupBy(*by, "month", "category").agg(
+        total("spend").alias("spend"), F.count("*").alias("transactions")
     )
 
 
-def monthly_pivot(spend: DataFrame, categories: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """One row per month, one snake-case column per given category, and the month's ``total``."""
-    columns = [
-        total("spend", where=f"category = {literals.text(category)}")
-        + f" AS {literals.identifier(category.lower().replace(' ', '_'))}"
-        for category in categories
-    ]
-    long_form = monthly_category_spend(spend, by)
-    return aggregate(long_form, [*by, "month"], *columns, f"{total('spend')} AS total")
+def monthly_pivot(
+    spend: DataFrame, categories: Sequence[str] | None = None, by: Sequence[str] = ()
+) -> DataFrame:
+    """One row per month with its ``total`` and one column per category; holes are 0.
+
+    Without a list of ``categories`` those that occur become columns, which costs one more pass.
+    """
+    month_total = F.sum("spend").over(Window.partitionBy(*by, "month")).cast(TOTAL)
+    return (
+        monthly_category_spend(spend, by)
+        .withColumn("total", month_total)
+        .groupBy(*by, "month", "total")
+        .pivot("category", None if categories is None else list(categories))
+        .agg(F.max("spend"))
+        .fillna(0)
+    )
 
 
 def category_totals(spend: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Categories ranked by their spend."""
-    sums = aggregate(spend, [*by, "category"], f"{total('spend')} AS spend")
-    return ranked(sums, by, ["-spend", "category"])
+    """Categories ranked by their spend; ties go by name."""
+    sums = spend.groupBy(*by, "category").agg(total("spend").alias("spend"))
+    return ranked(sums, by, [-F.col("spend"), "category"])
 
 
-def category_counts(ledger: DataFrame, *measures: str) -> DataFrame:
-    """Categories ranked by their number of rows, credits included, with their share of all."""
+def category_counts(ledger: DataFrame, **measures: Column) -> DataFrame:
+    """Categories ranked by their number of rows, credits included, with their share of all.
+
+    ``measures`` are further aggregates to compute in the same pass.
+    """
     counts, measured = materialize_measuring(
-        aggregate(ledger, ["category"], "count(*) AS transactions", *measures),
-        everything="coalesce(sum(transactions), 0)",
+        ledger.groupBy("category").agg(
+            F.count("*").alias("transactions"),
+            *(measure.alias(name) for name, measure in measures.items()),
+        ),
+        everything=F.sum("transactions"),
     )
-    return ranked(counts, [], ["-transactions", "category"]).selectExpr(
-        "category",
-        "transactions",
-        f"{ratio('transactions', measured['everything'])} AS share",
-        "place",
-        *counts.columns[2:],
+    share = ratio(F.col("transactions"), F.lit(measured["everything"]))
+    return ranked(counts, [], [-F.col("transactions"), "category"]).select(
+        "category", "transactions", share.alias("share"), "place", *measures
     )
 
 
 def top_merchants(spend: DataFrame, by: Sequence[str] = (), count: int = 10) -> DataFrame:
     """The merchants that receive the most money; ties go by name."""
-    sums = aggregate(
-        spend, [*by, "merchant"], f"{total('spend')} AS total_spent", "count(*) AS transactions"
+    sums = spend.groupBy(*by, "merchant").agg(
+        total("spend").alias("total_spent"), F.count("*").alias("transactions")
     )
-    return top(sums, by, ["-total_spent", "merchant"], count)
+    return top(sums, by, [-F.col("total_spent"), "merchant"], count)
 
 
 def monthly_cash_flow(ledger: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Money in, spend and their difference for every month with a transaction."""
-    return aggregate(
-        ledger,
-        [*by, "month"],
-        f"{total('amount', where='amount > 0')} AS income",
-        f"{total('-amount', where=IS_SPEND)} AS spend",
-    ).selectExpr("*", f"{as_total('income - spend')} AS net")
+    amount = F.col("amount")
+    return (
+        ledger.groupBy(*by, "month")
+        .agg(
+            total(amount, where=amount > 0).alias("income"),
+            total(-amount, where=is_spend()).alias("spend"),
+        )
+        .withColumn("net", (F.col("income") - F.col("spend")).cast(TOTAL))
+    )
 
 
 def monthly_net_savings(ledger: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -124,27 +139,24 @@ def monthly_net_savings(ledger: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
     A month without any credit most likely lacks a statement, so its income and net are unknown.
     """
-    return monthly_cash_flow(ledger, by).where("spend > 0").selectExpr(
-        *by,
-        "month",
-        "if(income > 0, income, NULL) AS income",
-        "spend",
-        "if(income > 0, net, NULL) AS net",
+    has_income = F.col("income") > 0
+    return (
+        monthly_cash_flow(ledger, by)
+        .where(F.col("spend") > 0)
+        .withColumns({name: F.when(has_income, F.col(name)) for name in ("income", "net")})
     )
 
 
 def saving_investing_consumption(ledger: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Each month's income split into what was consumed, invested and left over."""
-    invests = f"category IN ({literals.texts(INVESTING_CATEGORIES)})"
-    return aggregate(
-        ledger,
-        [*by, "month"],
-        f"{total('amount', where='amount > 0')} AS income",
-        f"{total('-amount', where=f'{IS_SPEND} AND NOT {invests}')} AS consumption",
-        f"{total('-amount', where=f'amount < 0 AND {invests}')} AS investing",
-        f"{total('-amount', where=f'amount < 0 AND NOT {IS_SPEND}')} AS income_debits",
-    ).selectExpr(
-        "*",
-        f"{as_total('income - consumption - investing - income_debits')} AS saved",
-        f"coalesce({ratio('saved + investing', 'income')} * 100, 0) AS true_savings_rate_pct",
+    amount = F.col("amount")
+    invests = F.col("category").isin(*INVESTING_CATEGORIES)
+    sums = ledger.groupBy(*by, "month").agg(
+        total(amount, where=amount > 0).alias("income"),
+        total(-amount, where=is_spend() & ~invests).alias("consumption"),
+        total(-amount, where=is_spend() & invests).alias("investing"),
+        total(-amount, where=(amount < 0) & ~is_spend()).alias("income_debits"),
+        total(amount).alias("saved"),
     )
+    put_aside = F.col("saved") + F.col("investing")
+    return sums.withColumn("true_savings_rate_pct", percent_of(put_aside, F.col("income")))

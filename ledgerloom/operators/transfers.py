@@ -7,22 +7,25 @@ one key, so only the operator whose result is the list of pairs ever forms them.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from ledgerloom.functions.calendar import month_of
+from ledgerloom.functions.dates import month_of
 from ledgerloom.functions.money import total
 from ledgerloom.operators.cleaning import distinct_transactions
-from ledgerloom.operators.frames import aggregate, where_computed
 from ledgerloom.operators.graph import components
 from ledgerloom.operators.lookups import Lookup, lookup
 from ledgerloom.operators.spending import summary
 from ledgerloom.session import materialize
 
-IS_LEG = r"(amount != 0 AND ref_no RLIKE r'^[0-9]{12}\z')"
-
 _PAYMENT = ["ref_no", "size", "paid_on"]
 
 
+def is_leg() -> Column:
+    """True for a tidy row that could be one side of a payment between accounts."""
+    return (F.col("amount") != 0) & F.col("ref_no").rlike(r"^[0-9]{12}\z")
+
+
 def pair_across_accounts(debits: DataFrame, credits: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Join debits (``from_account_id``) and credits (``to_account_id``) of different accounts.
 
@@ -32,66 +35,59 @@ def pair_across_accounts(debits: DataFrame, credits: DataFrame, keys: Sequence[s
     receivers = credits.select(*keys, "to_account_id").distinct()
     return (
         debits.join(receivers, list(keys))
-        .where("from_account_id != to_account_id")
+        .where(F.col("from_account_id") != F.col("to_account_id"))
         .join(credits, [*keys, "to_account_id"])
     )
 
 
 def match_transfers(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
     """Every fitting pair of legs; ``own_transfer`` says whether one holder has both accounts."""
-    legs = materialize(_legs(transactions))
-    pairs = pair_across_accounts(
-        legs.where("is_debit").selectExpr(
-            *_PAYMENT, "line_id AS debit_line_id", "account_id AS from_account_id"
-        ),
-        legs.where("NOT is_debit").selectExpr(
-            *_PAYMENT, "line_id AS credit_line_id", "account_id AS to_account_id"
-        ),
-        _PAYMENT,
+    legs = materialize(_distinct_legs(transactions))
+    debits = legs.where("is_debit").withColumnsRenamed(
+        {"line_id": "debit_line_id", "account_id": "from_account_id"}
+    )
+    credits = legs.where(~F.col("is_debit")).withColumnsRenamed(
+        {"line_id": "credit_line_id", "account_id": "to_account_id"}
     )
     holders = accounts.select("account_id", "holder_id")
     return (
-        pairs.join(holders.toDF("from_account_id", "payer"), "from_account_id", "left")
+        pair_across_accounts(debits, credits, _PAYMENT)
+        .join(holders.toDF("from_account_id", "payer"), "from_account_id", "left")
         .join(holders.toDF("to_account_id", "payee"), "to_account_id", "left")
-        .selectExpr(
-            "debit_line_id", "credit_line_id", "from_account_id", "to_account_id",
-            "paid_on AS date", "size AS amount", "coalesce(payer = payee, false) AS own_transfer",
+        .select(
+            "debit_line_id",
+            "credit_line_id",
+            "from_account_id",
+            "to_account_id",
+            F.col("paid_on").alias("date"),
+            F.col("size").alias("amount"),
+            F.coalesce(F.col("payer") == F.col("payee"), F.lit(False)).alias("own_transfer"),
         )
     )
 
 
 def holder_summary(distinct: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Each person's headline figures over all their accounts, without money moved between them.
-
-    A leg has a partner in another of the holder's accounts exactly if the lowest or the highest
-    account among its possible partners is not its own.
-    """
-    held = accounts.where("holder_id IS NOT NULL").select("account_id", "holder_id")
+    """Each person's headline figures over all their accounts, without money moved between them."""
+    held = accounts.where(F.isnotnull("holder_id")).select("account_id", "holder_id")
     rows = materialize(
-        distinct.join(held, "account_id").selectExpr(
-            "holder_id", "account_id", "date", f"{month_of('date')} AS month", "ref_no", "amount"
-        )
-    )
-    partner_days = "explode(array(date, date_add(date, if(amount < 0, 1, -1))))"
-    leg = ["holder_id", "ref_no", "amount", "date"]
-    partners = aggregate(
-        rows.where(IS_LEG).selectExpr(
-            "holder_id", "account_id", "ref_no", "-amount AS sought", f"{partner_days} AS day"
-        ),
-        ["holder_id", "ref_no", "sought AS amount", "day AS date"],
-        "min(account_id) AS lowest",
-        "max(account_id) AS highest",
+        distinct.join(held, "account_id").select("holder_id", "account_id", "date", "ref_no", "amount")
     )
-    marked = rows.join(lookup(partners), leg, "left").selectExpr(
-        "*", "coalesce(lowest != account_id OR highest != account_id, false) AS is_own"
+    # A leg has a partner in another account exactly if the lowest or the highest is not its own.
+    own = F.col("account_id")
+    is_own_transfer = F.coalesce((F.col("lowest") != own) | (F.col("highest") != own), F.lit(False))
+    marked = rows.join(
+        lookup(_partner_accounts(rows)), ["holder_id", "ref_no", "amount", "date"], "left"
     )
-    removed = aggregate(marked.where("is_own"), ["holder_id"], "count(*) AS removed")
+
+    removed = marked.where(is_own_transfer).groupBy("holder_id").count()
     holders = (
-        aggregate(held, ["holder_id"], "count(*) AS account_count")
-        .join(removed, "holder_id", "left")
-        .selectExpr("holder_id", "account_count", "coalesce(removed, 0) AS own_transfer_rows")
+        held.groupBy("holder_id")
+        .agg(F.count("*").alias("account_count"))
+        .join(removed.toDF("holder_id", "own_transfer_rows"), "holder_id", "left")
+        .fillna(0, "own_transfer_rows")
     )
-    return summary(marked.where("NOT is_own"), ["holder_id"], including=holders)
+    remaining = marked.where(~is_own_transfer).withColumn("month", month_of(F.col("date")))
+    return summary(remaining, ["holder_id"], including=holders)
 
 
 def transfer_groups(transactions: DataFrame) -> DataFrame:
@@ -101,40 +97,63 @@ def transfer_groups(transactions: DataFrame) -> DataFrame:
     to the lowest gives the same circles, and the number of pairs follows from the counts of legs.
     """
     parties = materialize(
-        aggregate(
-            _legs(transactions),
-            [*_PAYMENT, "account_id"],
-            "CAST(count_if(is_debit) AS DECIMAL(14, 0)) AS debits",
-            "CAST(count_if(NOT is_debit) AS DECIMAL(14, 0)) AS credits",
-        )
+        _distinct_legs(transactions)
+        .groupBy(*_PAYMENT, "account_id")
+        .agg(F.count_if("is_debit").alias("debits"), F.count_if(~F.col("is_debit")).alias("credits"))
     )
+    debits, credits = (F.col(legs).cast("decimal(14, 0)") for legs in ("debits", "credits"))
+    pairs = F.sum(debits) * F.sum("credits") - F.sum(debits * credits)
     payments = Lookup(
-        aggregate(
-            parties,
-            _PAYMENT,
-            "min(account_id) AS hub",
-            "sum(debits) * sum(credits) - sum(debits * credits) AS pairs",
-        ).where("pairs > 0")
+        parties.groupBy(*_PAYMENT)
+        .agg(F.min("account_id").alias("hub"), pairs.alias("pairs"))
+        .where(F.col("pairs") > 0)
     )
-    links = parties.join(payments.joinable, _PAYMENT).selectExpr("account_id AS a", "hub AS b")
-    members = components(links)
-    volumes = aggregate(payments.rows, ["hub AS node"], "sum(size * pairs) AS volume")
-    circles = aggregate(
-        members.join(volumes, "node", "left"),
-        ["component"],
-        "min(node) AS group_id",
-        "count(*) AS group_size",
-        f"{total('volume')} AS group_volume",
+
+    links = parties.join(payments.joinable, _PAYMENT).select("account_id", "hub").toDF("a", "b")
+    members = components(links).toDF("account_id", "component")
+    volumes = payments.rows.groupBy(F.col("hub").alias("account_id")).agg(
+        total(F.col("size") * F.col("pairs")).alias("volume")
     )
-    return members.join(lookup(circles), "component").selectExpr(
-        "node AS account_id", "group_id", "group_size", "group_volume"
+    circles = members.join(volumes, "account_id", "left").groupBy("component").agg(
+        F.min("account_id").alias("group_id"),
+        F.count("*").alias("group_size"),
+        total("volume").alias("group_volume"),
     )
+    return members.join(lookup(circles), "component").drop("component")
+
+
+def _distinct_legs(transactions: DataFrame) -> DataFrame:
+    legs = _with_payment_key(distinct_transactions(transactions.where(is_leg())))
+    return legs.select("line_id", "account_id", "is_debit", *_PAYMENT)
 
 
-def _legs(transactions: DataFrame) -> DataFrame:
-    """The distinct possible legs. A credit appears under both days on which it may have been paid."""
-    paid_on = "explode(if(amount < 0, array(date), array(date, date_sub(date, 1))))"
-    return distinct_transactions(where_computed(transactions, IS_LEG)).selectExpr(
-        "line_id", "account_id", "ref_no", "abs(amount) AS size", "amount < 0 AS is_debit",
-        f"{paid_on} AS paid_on",
+def _with_payment_key(legs: DataFrame) -> DataFrame:
+    """A credit appears under both days on which it may have been paid."""
+    is_debit = F.col("amount") < 0
+    days = F.when(is_debit, F.array("date")).otherwise(F.array("date", F.date_sub("date", 1)))
+    return legs.withColumns(
+        {"is_debit": is_debit, "size": F.abs("amount"), "paid_on": F.explode(days)}
+    )
+
+
+def _partner_accounts(rows: DataFrame) -> DataFrame:
+    """By a leg's own values, the ``lowest`` and ``highest`` of its holder's accounts with a partner."""
+    def accounts_where(side: Column) -> Column:
+        account = F.when(side, F.col("account_id"))
+        return F.struct(F.min(account).alias("lowest"), F.max(account).alias("highest"))
+
+    def leg(amount: Column, days_later: int, partners: str) -> Column:
+        date = F.date_add("paid_on", days_later)
+        return F.struct(amount.alias("amount"), date.alias("date"), F.col(partners).alias("among"))
+
+    is_debit, size = F.col("is_debit"), F.col("size")
+    legs = F.array(leg(-size, 0, "payees"), leg(size, 0, "payers"), leg(size, 1, "payers"))
+    return (
+        _with_payment_key(rows.where(is_leg()))
+        .groupBy("holder_id", *_PAYMENT)
+        .agg(accounts_where(is_debit).alias("payers"), accounts_where(~is_debit).alias("payees"))
+        .where(F.isnotnull("payers.lowest") & F.isnotnull("payees.lowest"))
+        .select("holder_id", "ref_no", F.inline(legs))
+        .groupBy("holder_id", "ref_no", "amount", "date")
+        .agg(F.min("among.lowest").alias("lowest"), F.max("among.highest").alias("highest"))
     )

@@ -4,98 +4,110 @@ Transactions are summed per day or month before any window sees them. A window t
 rows than the calendar and the list of categories allow, however busy the account is.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from ledgerloom.functions.calendar import month_number, month_of, month_start
-from ledgerloom.functions.money import as_total, total
-from ledgerloom.operators.frames import aggregate, where_computed
-from ledgerloom.operators.ordering import window
-from ledgerloom.operators.spending import IS_SPEND, monthly_category_spend
+from ledgerloom.functions.dates import month_of, months_apart
+from ledgerloom.functions.money import TOTAL, ratio, total
+from ledgerloom.operators.spending import is_spend, monthly_category_spend
+from ledgerloom.schema import PER_ACCOUNT
 
 
 def recent_months(spend: DataFrame, months: int = 5) -> DataFrame:
     """Each account's latest months with spend, for every category it ever used; holes are 0."""
-    latest_first = "sort_array(collect_set(month) OVER (PARTITION BY account_id), false)"
-    monthly = monthly_category_spend(spend, ["account_id"]).selectExpr(
-        "*", f"slice({latest_first}, 1, {int(months)}) AS recent"
-    )
+    active_months = F.collect_set("month").over(Window.partitionBy("account_id"))
     return (
-        aggregate(
-            monthly,
-            ["account_id", "category", "recent"],
-            "map_from_entries(collect_list(struct(month, spend))) AS by_month",
-        )
-        .selectExpr("*", "posexplode(recent) AS (months_back, month)")
-        .selectExpr(
+        monthly_category_spend(spend, PER_ACCOUNT)
+        .withColumn("recent", F.slice(F.sort_array(active_months, asc=False), 1, months))
+        .groupBy("account_id", "category", "recent")
+        .agg(F.map_from_entries(F.collect_list(F.struct("month", "spend"))).alias("by_month"))
+        .select("*", F.posexplode("recent").alias("months_back", "month"))
+        .select(
             "account_id",
             "month",
             "category",
-            "months_back + 1 AS recency",
-            "coalesce(try_element_at(by_month, month), 0) AS spend",
+            (F.col("months_back") + 1).alias("recency"),
+            F.coalesce(F.try_element_at("by_month", F.col("month")), F.lit(0)).alias("spend"),
         )
     )
 
 
 def spend_trend(spend: DataFrame) -> DataFrame:
     """Each account's gapless monthly series per category, with changes and a moving average."""
-    series = ["account_id", "category"]
-    in_order = window(series, ["number"])
+    start, spent = F.col("first_day"), F.col("spend")
+    series = Window.partitionBy("account_id", "category").orderBy(start)
+    quiet_months = F.coalesce(months_apart(F.col("next_active"), start) - 1, F.lit(0))
     filled = (
-        monthly_category_spend(spend, ["account_id"])
-        .selectExpr(*series, "spend", f"{month_number('month')} AS number")
-        .selectExpr("*", f"coalesce(lead(number) OVER ({in_order}) - 1, number) AS quiet_until")
-        .selectExpr("*", "explode(sequence(number, quiet_until)) AS covered")
-        .selectExpr(*series, "if(covered = number, spend, 0) AS spend", "covered AS number")
+        spend.groupBy("account_id", "category", F.trunc("date", "month").alias("first_day"))
+        .agg(total(spent).alias("spend"))
+        .withColumn("next_active", F.lead(start).over(series))
+        .withColumn("months_on", F.explode(F.sequence(F.lit(0), quiet_months)))
+        .withColumns({
+            "first_day": F.add_months(start, "months_on"),
+            "spend": F.when(F.col("months_on") == 0, spent).otherwise(0),
+        })
     )
-    quarter = f"OVER ({in_order} ROWS 2 PRECEDING)"
-    return filled.selectExpr(
-        *series,
-        f"{month_of(month_start('number'))} AS month",
-        "spend",
-        f"{as_total(f'spend - lag(spend) OVER ({in_order})')} AS month_change",
-        f"{as_total(f'spend - lag(spend, 12) OVER ({in_order})')} AS year_change",
-        f"double(sum(spend) {quarter}) / count(*) {quarter} AS average_3m",
+    quarter = series.rowsBetween(-2, Window.currentRow)
+    return filled.select(
+        "account_id",
+        "category",
+        month_of(start).alias("month"),
+        spent,
+        (spent - F.lag(spent).over(series)).cast(TOTAL).alias("month_change"),
+        (spent - F.lag(spent, 12).over(series)).cast(TOTAL).alias("year_change"),
+        ratio(F.sum(spent).over(quarter), F.count("*").over(quarter)).alias("average_3m"),
     )
 
 
 def recurring_payments(
-    spend: DataFrame, fewest_days: int = 3, gap_days: tuple[int, int] = (25, 35),
+    spend: DataFrame,
+    fewest_days: int = 3,
+    gap_days: tuple[int, int] = (25, 35),
     regular_share: float = 0.75,
 ) -> DataFrame:
     """Standing payments: merchants that an account pays mostly at gaps of about a month."""
     series = ["account_id", "category", "merchant"]
-    days = aggregate(spend, [*series, "date"], f"{total('spend')} AS spend").selectExpr(
-        "*", f"datediff(date, lag(date) OVER ({window(series, ['date'])})) AS gap"
-    )
-    return aggregate(
-        days,
-        series,
-        "count(*) AS payment_days",
-        f"count_if(gap BETWEEN {gap_days[0]} AND {gap_days[1]}) AS monthly_gaps",
-        "min(date) AS first_date",
-        "max(date) AS last_date",
-        "double(sum(spend)) / count(*) AS mean_spend",
-        "max_by(spend, date) AS last_spend",
-    ).where(
-        f"payment_days >= {fewest_days} AND monthly_gaps >= {regular_share} * (payment_days - 1)"
+    previous_day = F.lag("date").over(Window.partitionBy(*series).orderBy("date"))
+    days, monthly_gaps = F.col("payment_days"), F.col("monthly_gaps")
+    return (
+        spend.groupBy(*series, "date")
+        .agg(total("spend").alias("spend"))
+        .withColumn("gap", F.datediff("date", previous_day))
+        .groupBy(*series)
+        .agg(
+            F.count("*").alias("payment_days"),
+            F.count_if(F.col("gap").between(*gap_days)).alias("monthly_gaps"),
+            F.min("date").alias("first_date"),
+            F.max("date").alias("last_date"),
+            ratio(F.sum("spend"), F.count("*")).alias("mean_spend"),
+            F.max_by("spend", "date").alias("last_spend"),
+        )
+        .where((days >= fewest_days) & (monthly_gaps >= (days - 1) * regular_share))
     )
 
 
 def payday_spend_curve(ledger: DataFrame, longest: int = 31) -> DataFrame:
     """Spend per category by days since the account's last salary; -1 before the first one."""
-    is_salary = "(amount > 0 AND contains(upper(narration), 'SALARY'))"
-    days = aggregate(
-        where_computed(ledger, f"{IS_SPEND} OR {is_salary}"),
-        ["account_id", "date", "amount > 0 AS is_payday", "category"],
-        "count(*) AS transactions",
-        "sum(-amount) AS spend",
+    is_credit = F.col("amount") > 0
+    is_salary = is_credit & F.upper("narration").contains("SALARY")
+    days = (
+        ledger.where(is_spend() | is_salary)
+        .groupBy("account_id", "date", "category", is_credit.alias("is_pay"))
+        .agg(F.count("*").alias("transactions"), total(-F.col("amount")).alias("spend"))
     )
-    payday = f"max(if(is_payday, date, NULL)) OVER ({window(['account_id'], ['date'])})"
-    since_pay = f"if(payday IS NULL, -1, least(datediff(date, payday), {int(longest)}))"
-    return aggregate(
-        days.selectExpr("*", f"{payday} AS payday").where("NOT is_payday"),
-        ["category", f"{since_pay} AS days_since_pay"],
-        "sum(transactions) AS transactions",
-        f"{total('spend')} AS spend",
-        "count(DISTINCT account_id) AS account_count",
+
+    up_to_today = Window.partitionBy("account_id").orderBy("date")
+    payday = F.max(F.when(F.col("is_pay"), F.col("date"))).over(up_to_today)
+    since_pay = F.when(F.isnull("payday"), -1).otherwise(
+        F.least(F.datediff("date", "payday"), F.lit(longest))
+    )
+    return (
+        days.withColumn("payday", payday)
+        .where(~F.col("is_pay"))
+        .groupBy("category", since_pay.alias("days_since_pay"))
+        .agg(
+            F.sum("transactions").alias("transactions"),
+            total("spend").alias("spend"),
+            F.count_distinct("account_id").alias("account_count"),
+        )
     )

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerloom.operators import categorize, cleaning, rule_audit, spending
+from ledgerloom.operators import categorize, new_keywords, rule_audit, spending
 from ledgerloom.operators.categorize import RuleBook
 from ledgerloom.plans import inputs
 from ledgerloom.sources.rules import built_in_rules
@@ -26,7 +26,7 @@ def categorize_large_rule_set(spark: SparkSession, data_dir: str) -> DataFrame:
 def categorize_with_account_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each transaction's category when its account's own rules go before the shared ones."""
     return categorize.categorize_with_account_rules(
-        inputs.tidy(spark, data_dir).selectExpr("line_id", "account_id", "narration"),
+        inputs.tidy(spark, data_dir).select("line_id", "account_id", "narration"),
         inputs.table(spark, data_dir, "account_rules"),
         inputs.rules(spark, data_dir),
     ).drop("narration")
@@ -34,22 +34,22 @@ def categorize_with_account_rules(spark: SparkSession, data_dir: str) -> DataFra
 
 def category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many transactions each category has, credits included: the first check of the rules."""
-    return spending.category_counts(inputs.ledger(spark, data_dir))
+    return spending.category_counts(inputs.categorized(spark, data_dir))
 
 
 def uncategorized_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transactions that no rule recognises."""
-    return rule_audit.uncategorized(inputs.ledger(spark, data_dir))
+    return rule_audit.uncategorized(inputs.categorized(spark, data_dir))
 
 
 def rule_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much the rules leave uncategorized or to the catch-all, by month and overall."""
-    return rule_audit.coverage(inputs.ledger(spark, data_dir))
+    return rule_audit.coverage(inputs.categorized(spark, data_dir))
 
 
 def category_samples(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """Ten random transactions of each category, to check the rules by eye."""
-    return rule_audit.samples(inputs.ledger(spark, data_dir), seed=seed)
+    return rule_audit.samples(inputs.categorized(spark, data_dir), seed=seed)
 
 
 def rule_hit_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,20 +64,19 @@ def rule_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rule_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision and recall of the rules per category, measured against hand labels."""
-    labels = categorize.latest_labels(inputs.table(spark, data_dir, "category_labels"))
-    labeled = cleaning.tidy(inputs.table(spark, data_dir, "statement_lines").join(labels, "line_id"))
-    return rule_audit.accuracy(inputs.rules(spark, data_dir).categorize(labeled), "category")
+    labeled = inputs.labeled(spark, data_dir)
+    return rule_audit.accuracy(inputs.rules(spark, data_dir).categorize(labeled))
 
 
 def keyword_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words that are common in narrations which no specific rule recognises."""
-    return rule_audit.keyword_candidates(inputs.ledger(spark, data_dir))
+    return new_keywords.keyword_candidates(inputs.categorized(spark, data_dir))
 
 
 def greedy_keyword_cover(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten new keywords that, one after another, resolve the most unrecognised transactions."""
-    return rule_audit.greedy_keyword_cover(inputs.ledger(spark, data_dir))
+    return new_keywords.greedy_keyword_cover(inputs.categorized(spark, data_dir))
 
 
 def _categories(spark: SparkSession, data_dir: str, rules: RuleBook) -> DataFrame:
-    return rules.categorize(inputs.tidy(spark, data_dir)).selectExpr("line_id", "category", "rule_id")
+    return rules.categorize(inputs.tidy(spark, data_dir)).select("line_id", "category", "rule_id")

@@ -38,7 +38,6 @@ def dedupe_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def date_sorted_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """All tidy rows exported in date order and numbered from 0."""
-    export = extracts.export_by_date(inputs.tidy(spark, data_dir), new_work_folder(spark, "export"))
-    return export.read("transactions").selectExpr(
-        "row_no", "line_id", "account_id", "date", "narration", "amount"
-    )
+    folder = new_work_folder(spark, "export")
+    exported = extracts.export_by_date(inputs.lines(spark, data_dir), folder).read("transactions")
+    return exported.select("row_no", "line_id", "account_id", "date", "narration", "amount")

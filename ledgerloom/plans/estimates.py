@@ -17,12 +17,12 @@ def approx_distinct_payers(
     spark: SparkSession, data_dir: str, folder: str | None = None
 ) -> DataFrame:
     """How many accounts pay each merchant, from stored yearly sketches that can be combined."""
-    yearly = sketches.payer_sketches(inputs.spend(spark, data_dir))
+    yearly = sketches.payer_sketches(inputs.spend_with_merchant(spark, data_dir))
     store = Store(spark, folder or new_work_folder(spark, "payers"))
     store.commit({"payer_sketches": Write(yearly, "year")})
-    return sketches.distinct_payers(store.read("payer_sketches"))
+    return sketches.payers_by_period(store.read("payer_sketches"))
 
 
 def approx_frequent_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
     """The merchants that take at least half a percent of all payments."""
-    return sketches.frequent_merchants(inputs.spend(spark, data_dir))
+    return sketches.frequent_merchants(inputs.spend_with_merchant(spark, data_dir))

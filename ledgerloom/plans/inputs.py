@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.operators import cleaning, spending
-from ledgerloom.operators.categorize import RuleBook, ledger_rows
+from ledgerloom.operators.categorize import RuleBook, latest_labels, ledger_rows
+from ledgerloom.operators.merchants import with_merchant
+from ledgerloom.session import materialize
 from ledgerloom.sources.tables import InputTables
 
-PER_ACCOUNT = ["account_id"]
-
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One input table as it is."""
@@ -34,11 +34,32 @@ def distinct(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.distinct_transactions(tidy(spark, data_dir))
 
 
+def labeled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tidy rows for which somebody chose a ``label``. The others are not even cleaned."""
+    labels = latest_labels(table(spark, data_dir, "category_labels"))
+    return cleaning.tidy(table(spark, data_dir, "statement_lines").join(labels, "line_id"))
+
+
+def categorized(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tidy rows with their category by the live rules."""
+    return rules(spark, data_dir).categorize(tidy(spark, data_dir))
+
+
 def ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tidy rows with their merchant and their category by the live rules."""
+    """The tidy rows with their category by the live rules and their merchant."""
     return ledger_rows(tidy(spark, data_dir), rules(spark, data_dir))
 
 
 def spend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ledger rows that count as spending."""
-    return spending.spend_rows(ledger(spark, data_dir))
+    """The categorized rows that count as spending."""
+    return spending.spend_rows(categorized(spark, data_dir))
+
+
+def spend_with_merchant(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that count as spending, with their merchant."""
+    return with_merchant(spend(spark, data_dir))
+
+
+def kept_spend(spark: SparkSession, data_dir: str, *more_columns: str) -> DataFrame:
+    """Line id, category and spend, computed once for a query that reads them several times."""
+    return materialize(spend(spark, data_dir).select("line_id", "category", "spend", *more_columns))

@@ -1,23 +1,31 @@
-"""Queries that build and maintain stored tables, each in a fresh folder of the shared storage."""
+"""Queries that build and maintain stored tables in the shared folder.
 
+Those that change a stored table work on one of their own, so that no query affects another.
+"""
+
+import hashlib
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerloom.jobs import ledger, monthly_spend
 from ledgerloom.plans import inputs
-from ledgerloom.session import new_work_folder
+from ledgerloom.session import new_work_folder, shared_folder
 from ledgerloom.sources.store import Store
 from ledgerloom.sources.tables import InputTables
 
 
 def stored_ledger(spark: SparkSession, data_dir: str, folder: str | None = None) -> Store:
-    """The ledger by the live rules. One that ``folder`` already holds for this input is reused."""
-    return ledger.build(
-        InputTables(spark, data_dir),
-        inputs.rules(spark, data_dir),
-        folder or new_work_folder(spark, "ledger"),
-    )
+    """The ledger by the live rules. It is built again only if the lines or the rules changed.
+
+    By default each data folder has its own place for it in the shared folder.
+    """
+    tables = InputTables(spark, data_dir)
+    if folder is None:
+        digest = hashlib.sha256(tables.folder.encode()).hexdigest()
+        folder = f"{shared_folder(spark)}/ledger-of-{digest[:16]}"
+    return ledger.build(tables, inputs.rules(spark, data_dir), folder)
 
 
 def build_ledger(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
@@ -27,17 +35,17 @@ def build_ledger(spark: SparkSession, data_dir: str, folder: str | None = None)
 
 def recategorize_ledger(spark: SparkSession, data_dir: str, rule_set: str = "draft") -> DataFrame:
     """The stored transactions whose category changes when an edited rule list is applied."""
+    store = stored_ledger(spark, data_dir, new_work_folder(spark, "ledger"))
     edited = inputs.rules(spark, data_dir, rule_set)
-    return ledger.recategorize(stored_ledger(spark, data_dir), edited).read("category_changes")
+    return ledger.recategorize(store, edited).read("category_changes")
 
 
 def apply_category_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored ledger's categories after people's own choices were written over the rules'."""
-    labels = inputs.table(spark, data_dir, "category_labels")
-    store = ledger.apply_corrections(stored_ledger(spark, data_dir), labels)
-    return store.read("ledger").selectExpr(
-        "line_id", "rule_category", "label", "category", "category != rule_category AS corrected"
-    )
+    store = stored_ledger(spark, data_dir, new_work_folder(spark, "ledger"))
+    ledger.apply_corrections(store, inputs.table(spark, data_dir, "category_labels"))
+    corrected = (F.col("category") != F.col("rule_category")).alias("corrected")
+    return store.read("ledger").select("line_id", "rule_category", "label", "category", corrected)
 
 
 def incremental_monthly_spend(

@@ -1,75 +1,79 @@
-"""Queries that run a streaming job until it has caught up, and return the table that it keeps."""
+"""Queries that run a streaming job until it has caught up, and return the table that it keeps.
 
-from collections.abc import Callable
-from functools import partial
+Given the same ``folder`` again, a job resumes where it stopped. Without one it starts afresh.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
-from ledgerloom.operators.spending import spend_rows
 from ledgerloom.plans import inputs
 from ledgerloom.session import new_work_folder
-from ledgerloom.sources.landing import land_uploads
 from ledgerloom.sources.store import Store
 from ledgerloom.sources.tables import InputTables
 from ledgerloom.streaming import alerts, balances, bursts, entries, health, transfers, uploads
-from ledgerloom.streaming.runner import read_feed
+from ledgerloom.streaming.runner import StreamJob
 
 
-def stream_statement_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_statement_files(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Monthly totals, kept current as CSV exports arrive in a landing folder."""
-    landing = new_work_folder(spark, "landing")
-    land_uploads(inputs.table(spark, data_dir, "statement_files"), landing)
-    start = partial(uploads.start, spark, landing, inputs.rules(spark, data_dir))
-    return _caught_up(spark, start).read("monthly_totals")
+    folder = folder or new_work_folder(spark, "stream")
+    landing = f"{folder}/landing"
+    uploads.submit(inputs.table(spark, data_dir, "statement_files"), landing)
+    job = uploads.job(spark, landing, inputs.rules(spark, data_dir))
+    return uploads.read(job.catch_up(folder))
 
 
-def stream_feed_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_feed_ledger(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """A categorized ledger in step with the feed's postings, amendments and voids."""
-    start = partial(entries.start_ledger, _feed(spark, data_dir), inputs.rules(spark, data_dir))
-    return entries.read_ledger(_caught_up(spark, start))
+    job = entries.ledger_job(_feed(spark, data_dir), inputs.rules(spark, data_dir))
+    return entries.read_ledger(_caught_up(job, folder))
 
 
-def stream_monthly_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_monthly_spend(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Live monthly spend per account and category; amendments and voids take back their share."""
-    rules = inputs.rules(spark, data_dir)
-    store = _caught_up(spark, partial(entries.start_monthly_spend, _feed(spark, data_dir), rules))
-    return store.read("monthly_spend").selectExpr("* EXCEPT (transactions)", "transactions")
+    job = entries.monthly_spend_job(_feed(spark, data_dir), inputs.rules(spark, data_dir))
+    return entries.read_monthly_spend(_caught_up(job, folder))
 
 
-def stream_outlier_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_outlier_alerts(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Live postings that are far from the account's stored spend in their category."""
-    rules = inputs.rules(spark, data_dir)
-    history = spend_rows(rules.categorize(inputs.tidy(spark, data_dir)))
-    start = partial(alerts.start, _feed(spark, data_dir), history, rules)
-    return alerts.read(_caught_up(spark, start))
+    history = inputs.spend(spark, data_dir)
+    job = alerts.job(_feed(spark, data_dir), history, inputs.rules(spark, data_dir))
+    return alerts.read(_caught_up(job, folder))
 
 
-def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_feed_health(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The feed by hour: volume, repeated deliveries, late messages and unreadable dates."""
-    return _caught_up(spark, partial(health.start, _feed(spark, data_dir))).read("hours")
+    return health.read(_caught_up(health.job(_feed(spark, data_dir)), folder))
 
 
-def stream_account_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_account_balance(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Every account's latest and lowest stated balance on the feed."""
-    return balances.read(_caught_up(spark, partial(balances.start, _feed(spark, data_dir))))
+    return balances.read(_caught_up(balances.job(_feed(spark, data_dir)), folder))
 
 
-def stream_spend_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_spend_bursts(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Three or more debits on one account, each within half an hour of the last."""
-    return bursts.read(_caught_up(spark, partial(bursts.start, _feed(spark, data_dir))))
+    return bursts.read(_caught_up(bursts.job(_feed(spark, data_dir)), folder))
 
 
-def stream_transfer_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_transfer_pairs(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """The two legs of payments between known accounts, paired as they arrive."""
-    return transfers.read(_caught_up(spark, partial(transfers.start, _feed(spark, data_dir))))
+    return transfers.read(_caught_up(transfers.job(_feed(spark, data_dir)), folder))
 
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_feed(InputTables(spark, data_dir))
+    return InputTables(spark, data_dir).feed()
 
 
-def _caught_up(spark: SparkSession, start: Callable[[str], StreamingQuery]) -> Store:
-    folder = new_work_folder(spark, "stream")
-    start(folder).awaitTermination()
-    return Store(spark, folder)
+def _caught_up(job: StreamJob, folder: str | None) -> Store:
+    return job.catch_up(folder or new_work_folder(job.stream.sparkSession, "stream"))

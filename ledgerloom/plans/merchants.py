@@ -8,12 +8,12 @@ from ledgerloom.plans import inputs
 
 def extract_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
     """The merchant or payee that each narration names."""
-    return merchants.with_merchant(inputs.tidy(spark, data_dir)).selectExpr("line_id", "merchant")
+    return merchants.with_merchant(inputs.tidy(spark, data_dir)).select("line_id", "merchant")
 
 
 def parse_narration_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each narration's payment rail, address, bank code, payment number, remark and masked card."""
-    return merchants.with_payment_fields(inputs.tidy(spark, data_dir)).selectExpr(
+    return merchants.with_payment_fields(inputs.tidy(spark, data_dir)).select(
         "line_id", "rail", "address", "bank_code", "payment_ref", "remark", "card"
     )
 

@@ -1,11 +1,14 @@
 """Queries that find unusual spends."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.operators import outliers
-from ledgerloom.operators.outliers import DEFAULT_THRESHOLD
+from ledgerloom.operators.merchants import with_merchant
+from ledgerloom.operators.outliers import DEFAULT_THRESHOLD, OUTLIER_COLUMNS
 from ledgerloom.plans import inputs
-from ledgerloom.plans.inputs import PER_ACCOUNT
+from ledgerloom.schema import PER_ACCOUNT
 
 
 def category_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,37 +20,40 @@ def scored_spend(
     spark: SparkSession, data_dir: str, threshold: float = DEFAULT_THRESHOLD
 ) -> DataFrame:
     """Every spend scored against its category, with the outliers flagged."""
-    return outliers.scored(inputs.spend(spark, data_dir), threshold=threshold).selectExpr(
-        "line_id", "category", "spend", "z_score", "is_outlier"
-    )
+    scored = outliers.scored(inputs.kept_spend(spark, data_dir), threshold=threshold)
+    return scored.select("line_id", "category", "spend", "z_score", "is_outlier")
 
 
 def category_outliers(
     spark: SparkSession, data_dir: str, threshold: float = DEFAULT_THRESHOLD
 ) -> DataFrame:
     """Spends over two standard deviations from their category's mean, ranked over all accounts."""
-    scored = outliers.scored(inputs.spend(spark, data_dir), threshold=threshold)
-    return outliers.ranked_outliers(scored)
+    return _ranked(spark, data_dir, (), threshold)
 
 
 def account_outliers(
     spark: SparkSession, data_dir: str, threshold: float = DEFAULT_THRESHOLD
 ) -> DataFrame:
     """Spends that are unusual for the account's own spending in the category."""
-    scored = outliers.scored(inputs.spend(spark, data_dir), PER_ACCOUNT, threshold)
-    return outliers.ranked_outliers(scored, PER_ACCOUNT)
+    return _ranked(spark, data_dir, PER_ACCOUNT, threshold)
 
 
 def trailing_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spends that were unusual at the time, against the account's previous 90 days."""
-    return outliers.trailing_outliers(inputs.spend(spark, data_dir))
+    return outliers.trailing_outliers(inputs.kept_spend(spark, data_dir, "account_id", "date"))
 
 
 def robust_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spends far from their category's median, which a few huge purchases cannot shift."""
-    return outliers.robust_outliers(inputs.spend(spark, data_dir))
+    return outliers.robust_outliers(inputs.kept_spend(spark, data_dir))
 
 
 def clipped_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outliers that bigger ones hide, found by removing those and scoring the rest again."""
-    return outliers.clipped_outliers(inputs.spend(spark, data_dir))
+    return outliers.clipped_outliers(inputs.kept_spend(spark, data_dir))
+
+
+def _ranked(spark: SparkSession, data_dir: str, by: Sequence[str], threshold: float) -> DataFrame:
+    spend = inputs.kept_spend(spark, data_dir, *by, "date", "narration")
+    ranked = outliers.ranked_outliers(outliers.scored(spend, by, threshold), by)
+    return with_merchant(ranked).select("line_id", *by, *OUTLIER_COLUMNS)

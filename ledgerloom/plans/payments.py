@@ -8,7 +8,7 @@ from ledgerloom.plans import inputs
 
 def match_refunds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each refund with the purchase that it most likely reverses."""
-    return charges.match_refunds(inputs.distinct(spark, data_dir))
+    return charges.match_refunds(inputs.tidy(spark, data_dir))
 
 
 def double_charges(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,16 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.jobs import reports
 from ledgerloom.operators import outliers, reporting, spending
+from ledgerloom.operators.merchants import with_merchant
 from ledgerloom.plans import inputs
-from ledgerloom.plans.inputs import PER_ACCOUNT
 from ledgerloom.plans.ledger import stored_ledger
+from ledgerloom.schema import PER_ACCOUNT
 from ledgerloom.session import new_work_folder
 
 
 def account_report_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every account's five report tables, written and read back as one row per figure."""
-    store = reports.account_reports(inputs.ledger(spark, data_dir), new_work_folder(spark, "report"))
-    return reporting.figures({name: store.read(name) for name in reports.REPORT_TABLES}, PER_ACCOUNT)
+    folder = new_work_folder(spark, "report")
+    store = reports.account_reports(inputs.ledger(spark, data_dir), folder)
+    tables = {name: store.read(name) for name in reporting.REPORT_TABLES}
+    return reporting.figures(tables, PER_ACCOUNT)
 
 
 def single_month_report(spark: SparkSession, data_dir: str, month: str = "2025-03") -> DataFrame:
@@ -40,6 +43,7 @@ def summary_page_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def outlier_page_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's twenty highest outliers as its outlier page prints them."""
-    scored = outliers.scored(inputs.spend(spark, data_dir), PER_ACCOUNT)
+    spend = inputs.kept_spend(spark, data_dir, "account_id", "date", "narration")
+    scored = outliers.scored(spend, PER_ACCOUNT)
     highest = outliers.highest_outliers(scored, PER_ACCOUNT, reporting.PAGE_OUTLIERS)
-    return reporting.outlier_page(highest, PER_ACCOUNT)
+    return reporting.outlier_page(with_merchant(highest), PER_ACCOUNT)

@@ -3,15 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.operators import population, spending, trends
-from ledgerloom.operators.categorize import INCOME, UNCATEGORIZED, ledger_rows
+from ledgerloom.operators.merchants import with_merchant
 from ledgerloom.plans import inputs
-from ledgerloom.plans.inputs import PER_ACCOUNT
+from ledgerloom.schema import INCOME, PER_ACCOUNT, UNCATEGORIZED
 from ledgerloom.sources.rules import STANDARD_CATEGORIES
 
 
 def spend_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The debits that count as spending, with a positive spend."""
-    return inputs.spend(spark, data_dir).selectExpr(
+    return inputs.spend_with_merchant(spark, data_dir).select(
         "line_id", "account_id", "date", "month", "category", "merchant", "spend"
     )
 
@@ -23,7 +23,7 @@ def summary_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def account_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline figures of every account, dormant ones included."""
-    accounts = inputs.table(spark, data_dir, "accounts").selectExpr("account_id", "account_type")
+    accounts = inputs.table(spark, data_dir, "accounts").select("account_id", "account_type")
     return spending.summary(inputs.tidy(spark, data_dir), PER_ACCOUNT, including=accounts)
 
 
@@ -34,8 +34,10 @@ def monthly_category_spend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_category_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spend as a wide table: one row per month, one column per standard category."""
-    columns = [name for name in (*STANDARD_CATEGORIES, UNCATEGORIZED) if name != INCOME]
-    return spending.monthly_pivot(inputs.spend(spark, data_dir), columns)
+    categories = [name for name in (*STANDARD_CATEGORIES, UNCATEGORIZED) if name != INCOME]
+    columns = [name.lower().replace(" ", "_") for name in categories]
+    wide = spending.monthly_pivot(inputs.spend(spark, data_dir), categories)
+    return wide.toDF("month", "total", *columns).select("month", *columns, "total")
 
 
 def category_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,27 +47,27 @@ def category_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_merchants(spark: SparkSession, data_dir: str, top_n: int = 10) -> DataFrame:
     """The ten merchants that receive the most money overall."""
-    return spending.top_merchants(inputs.spend(spark, data_dir), count=top_n)
+    return spending.top_merchants(inputs.spend_with_merchant(spark, data_dir), count=top_n)
 
 
 def top_merchants_per_account(spark: SparkSession, data_dir: str, top_n: int = 10) -> DataFrame:
     """The ten merchants that each account pays the most."""
-    return spending.top_merchants(inputs.spend(spark, data_dir), PER_ACCOUNT, top_n)
+    return spending.top_merchants(inputs.spend_with_merchant(spark, data_dir), PER_ACCOUNT, top_n)
 
 
 def monthly_cash_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Money in, spend and their difference by month, for all accounts together."""
-    return spending.monthly_cash_flow(inputs.ledger(spark, data_dir))
+    return spending.monthly_cash_flow(inputs.categorized(spark, data_dir))
 
 
 def monthly_net_savings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's income, spend and net savings in the months in which it spent."""
-    return spending.monthly_net_savings(inputs.ledger(spark, data_dir), PER_ACCOUNT)
+    return spending.monthly_net_savings(inputs.categorized(spark, data_dir), PER_ACCOUNT)
 
 
 def saving_investing_consumption(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's monthly money split into consumption, investing and what is left."""
-    return spending.saving_investing_consumption(inputs.ledger(spark, data_dir), PER_ACCOUNT)
+    return spending.saving_investing_consumption(inputs.categorized(spark, data_dir), PER_ACCOUNT)
 
 
 def recent_months(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,13 +82,13 @@ def spend_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recurring_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly standing payments such as rent, instalments, bills and subscriptions."""
-    ledger = ledger_rows(inputs.distinct(spark, data_dir), inputs.rules(spark, data_dir))
-    return trends.recurring_payments(spending.spend_rows(ledger))
+    distinct = inputs.rules(spark, data_dir).categorize(inputs.distinct(spark, data_dir))
+    return trends.recurring_payments(with_merchant(spending.spend_rows(distinct)))
 
 
 def payday_spend_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each category's spend is spread over the days after the salary arrives."""
-    return trends.payday_spend_curve(inputs.ledger(spark, data_dir))
+    return trends.payday_spend_curve(inputs.categorized(spark, data_dir))
 
 
 def payment_rail_mix(spark: SparkSession, data_dir: str) -> DataFrame:

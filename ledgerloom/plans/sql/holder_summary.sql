@@ -1,10 +1,10 @@
-WITH marked AS (
-    SELECT account_id,
-        line_id IN (
-            SELECT unnest([debit_line_id, credit_line_id]) FROM match_transfers WHERE own_transfer
-        ) AS is_own,
+WITH own_legs AS (
+    SELECT DISTINCT unnest([debit_line_id, credit_line_id]) AS line_id, true AS is_own
+    FROM match_transfers WHERE own_transfer
+), marked AS (
+    SELECT account_id, is_own,
         if(is_own, NULL, amount) AS kept, if(is_own, NULL, strftime(date, '%Y-%m')) AS month
-    FROM dedupe_transactions
+    FROM dedupe_transactions LEFT JOIN own_legs USING (line_id)
 )
 SELECT holder_id, count(DISTINCT account_id) AS account_count,
     count(*) FILTER (is_own) AS own_transfer_rows,

@@ -17,7 +17,7 @@ def load_statement_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_statement_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every upload: whether it loads, the columns it lacks and the records it would lose."""
     store = exports.validate(_received(spark, data_dir), new_work_folder(spark, "validate"))
-    return store.read("verdicts").selectExpr(
+    return store.read("verdicts").select(
         "file_id", "status", "missing_columns", "records", "dropped_records"
     )
 

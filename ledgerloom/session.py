@@ -6,36 +6,37 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    # Spark removes a checkpoint once no DataFrame refers to it any more.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Noting the Python line behind every Column makes building a plan ten times slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 
-def get_session() -> SparkSession:
-    """The session of the command line. Master, memory and folders come from ``spark-submit``."""
-    return (
-        SparkSession.builder.appName("ledgerloom")
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.ui.enabled", "false")
-        .getOrCreate()
-    )
+
+def session_builder() -> SparkSession.Builder:
+    """A builder with the recommended settings. The library also works on any other session."""
+    return SparkSession.builder.appName("ledgerloom").config(map=_SETTINGS)
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """This application's folder under ``spark.checkpoint.dir``, which all executors can reach.
+    """The folder named by ``spark.checkpoint.dir``, which all executors can reach.
 
     Only a local session may go without the setting; it then gets a temporary folder.
     """
     context = spark.sparkContext
+    named = spark.conf.get(CHECKPOINT_SETTING, None)
     if context.getCheckpointDir() is None:
-        folder = spark.conf.get(CHECKPOINT_SETTING, None)
-        if not folder:
-            if context.master.partition("[")[0] != "local":
-                raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-            folder = tempfile.mkdtemp(prefix="ledgerloom-")
-        context.setCheckpointDir(folder)
-    return context.getCheckpointDir()
+        if not named and context.master.partition("[")[0] != "local":
+            raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
+        context.setCheckpointDir(named or tempfile.mkdtemp(prefix="ledgerloom-"))
+    return (named or context.getCheckpointDir()).rstrip("/")
 
 
 def new_work_folder(spark: SparkSession, purpose: str) -> str:
@@ -49,17 +50,11 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def observed(frame: DataFrame, **metrics: str) -> tuple[DataFrame, Observation]:
-    """Attach aggregates that the frame's next action computes on the way."""
-    observation = Observation()
-    named = [F.expr(f"{metric} AS {name}") for name, metric in metrics.items()]
-    return frame.observe(observation, *named), observation
-
-
-def materialize_measuring(frame: DataFrame, **metrics: str) -> tuple[DataFrame, dict]:
+def materialize_measuring(frame: DataFrame, **metrics: Column) -> tuple[DataFrame, dict]:
     """:func:`materialize`, plus aggregates over the rows that cost no second pass."""
-    frame, observation = observed(frame, **metrics)
-    return materialize(frame), observation.get
+    observation = Observation()
+    named = [metric.alias(name) for name, metric in metrics.items()]
+    return materialize(frame.observe(observation, *named)), observation.get
 
 
 def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:

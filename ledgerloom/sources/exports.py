@@ -5,21 +5,21 @@ orders them differently. Records are therefore read by position, all cells as te
 first record is checked as its header, and tells where that file keeps the seven columns.
 """
 
-import re
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import cache, reduce
+from operator import and_
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from ledgerloom.functions import literals
-from ledgerloom.operators.cleaning import LACKS_VALID_DATE
-from ledgerloom.operators.frames import aggregate
+from ledgerloom.operators.cleaning import lacks_valid_date
+from ledgerloom.operators.frames import from_rows
 from ledgerloom.operators.lookups import Lookup
 from ledgerloom.session import materialize_measuring
-from ledgerloom.sources.files import FileSystem
-from ledgerloom.sources.landing import UPLOAD_KEYS, land_uploads
+from ledgerloom.sources.files import FileSystem, without_wildcards
+from ledgerloom.sources.landing import land_uploads, upload_keys
 
 # The two header names under which each raw cell is accepted: the bank's, and the tidy one.
 HEADER_NAMES = {
@@ -35,16 +35,15 @@ HEADER_NAMES = {
 # Files are first read with room for this many cells, and again if a header turns out wider.
 USUAL_WIDTH = 16
 
-# Files that are no landed uploads are told apart by their readable path.
-PATH_KEYS = {"file": "regexp_replace(url_decode(replace(path, '+', '%2B')), '^file:/+', '/')"}
+# Records are regrouped in runs of 2^16, which gathers small files and spreads large ones.
+_RUN_BITS = 16
 
 _CSV_OPTIONS = {
-    "multiLine": True,
     "escape": '"',
     "lineSep": "\n",
     "columnNameOfCorruptRecord": "raw",
     "recursiveFileLookup": True,
-    "inputBufferSize": 1 << 16,
+    "inputBufferSize": 1 << 14,
 }
 
 
@@ -53,53 +52,68 @@ class Exports:
     """A set of export files, told apart by the columns ``keys``.
 
     ``files`` has one row per file, with its ``status`` ('ok', 'bad_header' or 'missing') and
-    ``missing_columns``. ``lines`` has the data records of the 'ok' files: a ``record_id`` that
-    rises through each file, and the seven raw cells.
+    ``missing_columns``. ``lines`` has the data records of the 'ok' files: a unique ``line_id`` and
+    the seven raw cells.
     """
 
     keys: list[str]
     files: DataFrame
     lines: DataFrame
 
+    @property
+    def accepted(self) -> DataFrame:
+        return self.files.where(F.col("status") == "ok")
+
     @property
     def refused(self) -> DataFrame:
-        return self.files.where("status != 'ok'")
+        return self.files.where(F.col("status") != "ok")
 
     def verdicts(self) -> DataFrame:
-        """``files`` with each loadable file's ``records`` and ``dropped_records``."""
-        counts = aggregate(
-            self.lines, self.keys, "count(*) AS found", f"count_if({LACKS_VALID_DATE}) AS undated"
+        """``files`` with each accepted file's ``records`` and ``dropped_records``."""
+        counts = {"records": F.count("*"), "dropped_records": F.count_if(lacks_valid_date())}
+        counted = self.lines.groupBy(*self.keys).agg(
+            *(count.alias(name) for name, count in counts.items())
         )
-        return self.files.join(counts, self.keys, "left").selectExpr(
-            "* EXCEPT (found, undated)",
-            "if(status = 'ok', coalesce(found, 0), NULL) AS records",
-            "if(status = 'ok', coalesce(undated, 0), NULL) AS dropped_records",
+        return self.files.join(counted, self.keys, "left").withColumns(
+            {name: F.when(F.col("status") == "ok", F.zeroifnull(name)) for name in counts}
         )
 
     def among(self, expected: DataFrame) -> "Exports":
         """Account for files that gave no record. ``expected`` has the keys and ``is_present``."""
-        everything = ",".join(sorted(tidy for _, tidy in HEADER_NAMES.values()))
-        files = expected.join(self.files, self.keys, "left").selectExpr(
-            "* EXCEPT (is_present, status, missing_columns)",
-            "coalesce(status, if(is_present, 'bad_header', 'missing')) AS status",
-            f"if(is_present AND status IS NULL, '{everything}', missing_columns) AS missing_columns",
-        )
-        return Exports(self.keys, files, self.lines)
+        files = expected.join(self.files, self.keys, "left").withColumns({
+            name: F.when(F.isnull("status"), refusal).otherwise(F.col(name))
+            for name, refusal in refusal_without_records().items()
+        })
+        return Exports(self.keys, files.drop("is_present", "is_blank"), self.lines)
+
+
+def refusal_without_records() -> dict[str, Column]:
+    """``status`` and ``missing_columns`` of a file that is absent, or present but empty."""
+    everything = ",".join(sorted(tidy for _, tidy in HEADER_NAMES.values()))
+    return {
+        "status": F.when(F.col("is_present"), "bad_header").otherwise("missing"),
+        "missing_columns": F.when(F.col("is_present"), everything),
+    }
 
 
-def read_exports(spark: SparkSession, path: str) -> Exports:
-    """One CSV file, or all ``*.csv`` files below a folder, keyed by ``file``."""
+def read_exports(spark: SparkSession, path: str, multi_line: bool = True) -> Exports:
+    """One CSV file, or all ``*.csv`` files below a folder, keyed by their path in ``file``.
+
+    Where no quoted cell holds a line feed, ``multi_line=False`` lets many tasks read one file.
+    """
     is_folder = FileSystem(spark, path).is_folder(path)
 
     def read(width: int) -> DataFrame:
         reader = spark.read.option("pathGlobFilter", "*.[cC][sS][vV]" if is_folder else "*")
-        return scan_records(reader, _without_wildcards(path), width)
+        return scan_records(reader, without_wildcards(path), width, multi_line)
 
+    decoded = F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B")))
+    keys = {"file": F.regexp_replace(decoded, "^file:/+", "/")}
     records = read(USUAL_WIDTH)
     # A file of zero bytes is in Spark's listing but in no scan.
-    listed = pa.table({"path": pa.array(records.inputFiles(), pa.string())})
-    expected = spark.createDataFrame(listed).selectExpr(*_named(PATH_KEYS), "true AS is_present")
-    return parse_records(records, PATH_KEYS, read).among(expected)
+    listed = from_rows(spark, [(name,) for name in records.inputFiles()], "path string")
+    expected = listed.select(keys["file"].alias("file"), F.lit(True).alias("is_present"))
+    return parse_records(records, keys, read).among(expected)
 
 
 def receive_uploads(uploads: DataFrame, landing: str) -> Exports:
@@ -107,41 +121,45 @@ def receive_uploads(uploads: DataFrame, landing: str) -> Exports:
     receipts = land_uploads(uploads, landing)
 
     def read(width: int) -> DataFrame:
-        return scan_records(uploads.sparkSession.read, landing, width)
+        return scan_records(uploads.sparkSession.read, without_wildcards(landing), width)
 
-    return parse_records(read(USUAL_WIDTH), UPLOAD_KEYS, read).among(receipts)
+    return parse_records(read(USUAL_WIDTH), upload_keys(), read).among(receipts)
 
 
 def scan_records(
-    reader: DataFrameReader | DataStreamReader, path: str | list[str], width: int
+    reader: DataFrameReader | DataStreamReader,
+    path: str | list[str],
+    width: int,
+    multi_line: bool = True,
 ) -> DataFrame:
-    """The records that are not blank: ``path``, the first ``width`` ``cells``, and ``room``.
+    """The records that are not blank, with their file's ``path`` and first ``width`` ``cells``.
 
-    ``room`` is the number of cells to allow for if the record might be a header, else 0.
+    ``room`` is the number of cells to allow for if the record might be a header, and
+    ``in_first_part`` says whether it comes from the part of its file where the header is.
     """
     slots = [f"c{index}" for index in range(width)]
+    # ``raw`` holds the text of every record that has fewer or more cells than there are slots.
     schema = ", ".join(f"{name} string" for name in [*slots, "raw"])
-    might_be_header = " AND ".join(
-        f"(contains(raw, '{bank}') OR contains(raw, '{tidy}'))"
-        for bank, tidy in HEADER_NAMES.values()
+    raw = F.col("raw")
+    might_be_header = reduce(
+        and_, (raw.contains(bank) | raw.contains(tidy) for bank, tidy in HEADER_NAMES.values())
     )
-    # ``raw`` holds the text of every record that has fewer or more cells than there are slots.
-    is_blank = r"coalesce(raw, if(coalesce(%s) IS NULL, c0, NULL), ',') RLIKE r'^[ \r\n]*+\z'"
     return (
         reader.schema(schema)
-        .options(**_CSV_OPTIONS)
+        .options(multiLine=multi_line, **_CSV_OPTIONS)
         .csv(path)
-        .where("NOT " + is_blank % ", ".join(slots[1:]))
-        .selectExpr(
-            "_metadata.file_path AS path",
-            f"array({', '.join(slots)}) AS cells",
-            f"if({might_be_header}, regexp_count(raw, ',') + 1, 0) AS room",
+        .where(~_is_blank(slots))
+        .select(
+            F.col("_metadata.file_path").alias("path"),
+            (F.col("_metadata.file_block_start") == 0).alias("in_first_part"),
+            F.array(*slots).alias("cells"),
+            F.when(might_be_header, F.regexp_count(raw, F.lit(",")) + 1).alias("room"),
         )
     )
 
 
 def parse_records(
-    records: DataFrame, keys: Mapping[str, str], read_again: Callable[[int], DataFrame]
+    records: DataFrame, keys: Mapping[str, Column], read_again: Callable[[int], DataFrame]
 ) -> Exports:
     """Check the headers of :func:`scan_records` at the usual width and name the other cells.
 
@@ -150,60 +168,66 @@ def parse_records(
     """
     def numbered(scanned: DataFrame) -> tuple[DataFrame, dict]:
         return materialize_measuring(
-            scanned.selectExpr(
-                *_named(keys), "monotonically_increasing_id() AS record_id", "cells", "room"
-            ),
-            room="coalesce(max(room), 0)",
+            scanned.withColumns({**keys, "line_id": F.monotonically_increasing_id()})
+            .drop("path")
+            .repartition(*keys, F.shiftright("line_id", _RUN_BITS)),
+            room=F.max("room"),
         )
 
     records, needed = numbered(records)
-    if needed["room"] > USUAL_WIDTH:
+    if (needed["room"] or 0) > USUAL_WIDTH:
         records, _ = numbered(read_again(needed["room"]))
 
     headers = Lookup(_checked_headers(records, list(keys)))
     lines = (
         records.join(headers.joinable, list(keys))
-        .where("status = 'ok' AND record_id > header_id")
-        .selectExpr(
-            *keys,
-            "record_id",
-            *(f"{_without_return(f'get(cells, at.{cell} - 1)')} AS {cell}" for cell in HEADER_NAMES),
-        )
+        .where((F.col("status") == "ok") & (F.col("line_id") != F.col("header_id")))
+        .select(*keys, "line_id", *_named_cells())
     )
     return Exports(list(keys), headers.rows.select(*keys, "status", "missing_columns"), lines)
 
 
+def _is_blank(slots: list[str]) -> Column:
+    lone_cell = F.when(F.coalesce(*slots[1:]).isNull(), F.col(slots[0]))
+    return F.coalesce("raw", lone_cell, F.lit(",")).rlike(r"^[ \r\n]*+\z")
+
+
 def _checked_headers(records: DataFrame, keys: list[str]) -> DataFrame:
-    """Per file: its header's record, where it has each column (``at``), and what it lacks."""
-    positions = ", ".join(
-        f"int(least(nullif(array_position(names, {literals.text(bank)}), 0), "
-        f"nullif(array_position(names, '{tidy}'), 0))) AS {cell}"
-        for cell, (bank, tidy) in HEADER_NAMES.items()
-    )
-    absent = ", ".join(
-        f"if(at.{cell} IS NULL, '{tidy}', NULL)"
-        for tidy, cell in sorted((tidy, cell) for cell, (_, tidy) in HEADER_NAMES.items())
+    """Per file: its header's line, where it has each column (``at``), and what it lacks."""
+    positions, missing = _header_check()
+    return (
+        records.where("in_first_part")
+        .groupBy(*keys)
+        .agg(
+            F.min("line_id").alias("header_id"),
+            F.transform(F.min_by("cells", "line_id"), _without_return).alias("names"),
+        )
+        .select(*keys, "header_id", positions.alias("at"))
+        .withColumn("missing_columns", missing)
+        .withColumn("status", F.when(F.isnull("missing_columns"), "ok").otherwise("bad_header"))
     )
-    return aggregate(
-        records, keys, "min(record_id) AS header_id", "min_by(cells, record_id) AS cells"
-    ).selectExpr(
-        "*",
-        f"transform(cells, name -> {_without_return('name')}) AS names",
-        f"struct({positions}) AS at",
-        f"nullif(concat_ws(',', {absent}), '') AS missing_columns",
-        "if(missing_columns IS NULL, 'ok', 'bad_header') AS status",
-    ).drop("cells", "names")
 
 
-def _named(keys: Mapping[str, str]) -> list[str]:
-    return [f"{expression} AS {name}" for name, expression in keys.items()]
+@cache
+def _header_check() -> tuple[Column, Column]:
+    """Each cell's first position among the header's ``names``, and the list of absent cells."""
+    def position(name: str) -> Column:
+        return F.nullifzero(F.array_position("names", name)).cast("int")
 
+    positions = [F.least(*map(position, names)).alias(cell) for cell, names in HEADER_NAMES.items()]
+    by_tidy_name = sorted((tidy, cell) for cell, (_, tidy) in HEADER_NAMES.items())
+    absent = [F.when(F.isnull(f"at.{cell}"), tidy) for tidy, cell in by_tidy_name]
+    return F.struct(*positions), F.nullif(F.concat_ws(",", *absent), F.lit(""))
 
-def _without_return(cell: str) -> str:
-    """Records end at line feeds, which leaves a CRLF file's carriage return in the last cell."""
-    return rf"trim(TRAILING '\r' FROM {cell})"
+
+@cache
+def _named_cells() -> tuple[Column, ...]:
+    return tuple(
+        _without_return(F.try_element_at("cells", F.col(f"at.{cell}"))).alias(cell)
+        for cell in HEADER_NAMES
+    )
 
 
-def _without_wildcards(path: str) -> str:
-    """Spark reads a path as a pattern; ``statement [1].csv`` must mean just that file."""
-    return re.sub(r"([\\\[\]{}*?])", r"\\\1", path)
+def _without_return(cell: Column) -> Column:
+    """Records end at line feeds, which leaves a CRLF file's carriage return in the last cell."""
+    return F.when(cell.endswith("\r"), F.left(cell, F.length(cell) - 1)).otherwise(cell)

@@ -1,10 +1,16 @@
 """Small file operations on any file system that Spark can read."""
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
 
 
+def without_wildcards(path: str) -> str:
+    """Spark reads a path as a pattern; ``statement [1].csv`` must mean just that file."""
+    return re.sub(r"([\\\[\]{}*?])", r"\\\1", path)
+
+
 class FileSystem:
     """The Hadoop file system that holds a given location."""
 
@@ -27,6 +33,7 @@ class FileSystem:
         return self._fs.makeQualified(self._path(path)).toString()
 
     def names(self, folder: str) -> list[str]:
+        """The names of the files and folders directly in a folder."""
         return [entry.getPath().getName() for entry in self._fs.listStatus(self._path(folder))]
 
     def make_folder(self, folder: str) -> None:

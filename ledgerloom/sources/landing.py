@@ -1,29 +1,37 @@
 """The landing folder: every upload as a CSV file of its own, named after its account and id."""
 
+import uuid
+from collections.abc import Iterator
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyarrow.fs import FileSystem as ArrowFileSystem
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from ledgerloom.session import materialize
 from ledgerloom.sources.files import FileSystem
 
-_NAME = r"/(-?[0-9]+)_(-?[0-9]+)\.csv\z"
-
-# How a landed file's ids follow from its ``path``.
-UPLOAD_KEYS = {
-    "file_id": f"try_cast(regexp_extract(path, r'{_NAME}', 2) AS BIGINT)",
-    "account_id": f"try_cast(regexp_extract(path, r'{_NAME}', 1) AS BIGINT)",
-}
 LANDED_FILES = "*[0-9]_*[0-9].csv"
 
+_LANDED_NAME = r"/(-?[0-9]+)_(-?[0-9]+)\.csv\z"
 _FILES_PER_FOLDER = 10_000
 _FOLDERS = 4096
 
 
+def upload_keys() -> dict[str, Column]:
+    """How a landed file's ids follow from its ``path``."""
+    return {
+        "file_id": F.regexp_extract("path", _LANDED_NAME, 2).try_cast("bigint"),
+        "account_id": F.regexp_extract("path", _LANDED_NAME, 1).try_cast("bigint"),
+    }
+
+
 def land_uploads(uploads: DataFrame, folder: str) -> DataFrame:
     """Write each upload's ``csv_text``, byte for byte, to ``<n>/<account_id>_<file_id>.csv``.
 
-    Returns the uploads without their text, with ``is_present`` false for those that had none.
+    Returns a receipt for each upload: its other columns, with ``is_present`` false if it had no
+    text and ``is_blank`` true if its text holds no record, not even a header.
 
     The executors write through Arrow's file systems, as Spark's writers can neither name a file nor
     leave its last line alone. A file is written under a hidden name and then renamed, so a watcher
@@ -32,29 +40,25 @@ def land_uploads(uploads: DataFrame, folder: str) -> DataFrame:
     files = FileSystem(uploads.sparkSession, folder)
     files.make_folder(folder)
     location = quote(files.qualified(folder).replace("s3a://", "s3://", 1), safe="/:@")
+    file_columns = ["subfolder", "name", "csv_text"]
 
-    def write_files(batches):
-        import uuid
-
-        from pyarrow.fs import FileSystem as ArrowFileSystem
-
+    def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         storage, root = ArrowFileSystem.from_uri(location)
         for batch in batches:
-            for subfolder in batch["subfolder"].unique().to_pylist():
+            for subfolder in batch["subfolder"].unique():
                 storage.create_dir(f"{root}/{subfolder}")
-            for subfolder, name, text in zip(batch["subfolder"], batch["name"], batch["csv_text"]):
+            for subfolder, name, text in zip(*batch.select(file_columns).columns):
                 if text.is_valid:
                     draft = f"{root}/{subfolder}/.{uuid.uuid4().hex}"
                     with storage.open_output_stream(draft) as out:
                         out.write(text.as_buffer())
                     storage.move(draft, f"{root}/{subfolder}/{name}")
-            yield batch.drop_columns(["subfolder", "name", "csv_text"])
-
-    named = uploads.selectExpr(
-        "*",
-        "csv_text IS NOT NULL AS is_present",
-        f"pmod(file_id div {_FILES_PER_FOLDER}, {_FOLDERS}) AS subfolder",
-        "concat(account_id, '_', file_id, '.csv') AS name",
-    )
-    receipts = named.drop("subfolder", "name", "csv_text").schema
-    return materialize(named.mapInArrow(write_files, receipts))
+            yield batch.drop_columns(file_columns)
+
+    named = uploads.withColumns({
+        "is_present": F.isnotnull("csv_text"),
+        "is_blank": F.col("csv_text").rlike(r"^\x{FEFF}?[ \r\n]*+\z"),
+        "subfolder": F.pmod(F.floor(F.col("file_id") / _FILES_PER_FOLDER), F.lit(_FOLDERS)),
+        "name": F.concat("account_id", F.lit("_"), "file_id", F.lit(".csv")),
+    })
+    return materialize(named.mapInArrow(write_files, named.drop(*file_columns).schema))

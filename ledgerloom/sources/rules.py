@@ -1,55 +1,63 @@
 """Where keyword rules come from: the built-in list, or a file that people edit by hand."""
 
+import json
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerloom.operators.frames import from_records
-from ledgerloom.sources.files import FileSystem
-from ledgerloom.sources.tables import require_columns
-
-# The default categories for Indian retail accounts, in order of precedence, with their keywords
-# separated by bars. Spaces in a keyword count.
-_BUILT_IN = {
-    "Income": "SALARY|NEFT CR|PERFORMANCE BONUS|FESTIVAL BONUS|INT.PD",
-    "Rent": "RENT",
-    "Loan EMI": "HOMELOAN EMI|HOME LOAN| EMI",
-    "Investments": "MF SIP|CAMS NPCI",
-    "Insurance": "HEALTH INS|CAR INSURANCE|LIC OF INDIA|PREMIUM",
-    "Utilities": "ELECTRICITY|BSES|BROADBAND|POSTPAID|AIRTEL",
-    "Subscriptions": "NETFLIX|AMAZON PRIME|HOTSTAR|CULT FITNESS",
-    "Food Delivery": "SWIGGY|ZOMATO",
-    "Groceries": "BIGBASKET|BLINKIT|ZEPTO|DMART|KIRANA|PROVISION STORE|GENERAL STORE",
-    "Dining Out": "STARBUCKS|CAFE COFFEE DAY|DOMINOS|HALDIRAM|SPICE GARDEN|COFFEE HOUSE"
-    "|BARBEQUE NATION|RESTAURANT",
-    "Transport": "UBER|OLA CABS|RAPIDO|METRO",
-    "Fuel": "PETROL|PETROLEUM|FUEL",
-    "Shopping": "FLIPKART|MYNTRA|AJIO|NYKAA|CROMA|RELIANCE DIGITAL|IKEA|TANISHQ|AMAZON",
-    "Entertainment": "BOOKMYSHOW|PVR|INOX",
-    "Medical": "PHARMACY|MEDPLUS|PRACTO|HOSPITAL",
-    "Education": "UDEMY|BOOKSTORE",
-    "Travel": "MAKEMYTRIP|OYO ROOMS|GOIBIBO|FLIGHT BOOKING",
-    "ATM Withdrawal": "NWD-|ATM CASH WDL",
-    "Bank Charges": "SMS ALERT CHARGES|DEBIT CARD ANNUAL FEE|MIN BAL CHARGES|CHEQUE BOOK ISSUE",
-    "Cheque Payment": "CHQ PAID",
-    "Transfer": "UPI-",
+from ledgerloom.operators.frames import from_rows
+from ledgerloom.schema import require_columns
+from ledgerloom.sources.files import FileSystem, without_wildcards
+
+# The default categories for Indian retail accounts, in order of precedence, with the keywords that
+# mark each in a narration. Spaces in a keyword count.
+BUILT_IN_KEYWORDS = {
+    "Income": ("SALARY", "NEFT CR", "PERFORMANCE BONUS", "FESTIVAL BONUS", "INT.PD"),
+    "Rent": ("RENT",),
+    "Loan EMI": ("HOMELOAN EMI", "HOME LOAN", " EMI"),
+    "Investments": ("MF SIP", "CAMS NPCI"),
+    "Insurance": ("HEALTH INS", "CAR INSURANCE", "LIC OF INDIA", "PREMIUM"),
+    "Utilities": ("ELECTRICITY", "BSES", "BROADBAND", "POSTPAID", "AIRTEL"),
+    "Subscriptions": ("NETFLIX", "AMAZON PRIME", "HOTSTAR", "CULT FITNESS"),
+    "Food Delivery": ("SWIGGY", "ZOMATO"),
+    "Groceries": (
+        "BIGBASKET", "BLINKIT", "ZEPTO", "DMART", "KIRANA", "PROVISION STORE", "GENERAL STORE",
+    ),
+    "Dining Out": (
+        "STARBUCKS", "CAFE COFFEE DAY", "DOMINOS", "HALDIRAM", "SPICE GARDEN", "COFFEE HOUSE",
+        "BARBEQUE NATION", "RESTAURANT",
+    ),
+    "Transport": ("UBER", "OLA CABS", "RAPIDO", "METRO"),
+    "Fuel": ("PETROL", "PETROLEUM", "FUEL"),
+    "Shopping": (
+        "FLIPKART", "MYNTRA", "AJIO", "NYKAA", "CROMA", "RELIANCE DIGITAL", "IKEA", "TANISHQ",
+        "AMAZON",
+    ),
+    "Entertainment": ("BOOKMYSHOW", "PVR", "INOX"),
+    "Medical": ("PHARMACY", "MEDPLUS", "PRACTO", "HOSPITAL"),
+    "Education": ("UDEMY", "BOOKSTORE"),
+    "Travel": ("MAKEMYTRIP", "OYO ROOMS", "GOIBIBO", "FLIGHT BOOKING"),
+    "ATM Withdrawal": ("NWD-", "ATM CASH WDL"),
+    "Bank Charges": (
+        "SMS ALERT CHARGES", "DEBIT CARD ANNUAL FEE", "MIN BAL CHARGES", "CHEQUE BOOK ISSUE",
+    ),
+    "Cheque Payment": ("CHQ PAID",),
+    "Transfer": ("UPI-",),
 }
-BUILT_IN_KEYWORDS = {category: listed.split("|") for category, listed in _BUILT_IN.items()}
-STANDARD_CATEGORIES = tuple(_BUILT_IN)
+STANDARD_CATEGORIES = tuple(BUILT_IN_KEYWORDS)
+
+_RULE_TYPES = {"rule_id": "bigint", "priority": "int", "category": "string", "keyword": "string"}
 
 
 def rules_from_mapping(spark: SparkSession, keywords: Mapping[str, Sequence[str]]) -> DataFrame:
     """A rule table from ``{category: [keyword, ...]}``; earlier categories take precedence."""
-    records = [
-        {"priority": priority, "category": category, "keyword": keyword}
+    rules = [
+        (priority, category, keyword)
         for priority, (category, listed) in enumerate(keywords.items(), 1)
         for keyword in listed
     ]
-    return from_records(
-        spark,
-        ({"rule_id": number, **record} for number, record in enumerate(records, 1)),
-        "rule_id bigint, priority int, category string, keyword string",
-    )
+    columns = ", ".join(f"{name} {kind}" for name, kind in _RULE_TYPES.items())
+    return from_rows(spark, [(number, *rule) for number, rule in enumerate(rules, 1)], columns)
 
 
 def built_in_rules(spark: SparkSession) -> DataFrame:
@@ -60,30 +68,36 @@ def built_in_rules(spark: SparkSession) -> DataFrame:
 def read_rules(spark: SparkSession, path: str) -> DataFrame:
     """A rule table from a file.
 
-    A ``.yaml``, ``.yml`` or ``.json`` file maps each category to a list of keywords. A ``.csv`` file
-    or a Parquet table has the columns rule_id, priority, category and keyword.
+    A ``.yaml``, ``.yml`` or ``.json`` file maps each category to a list of keywords. A ``.csv``
+    file or a Parquet table has the columns rule_id, priority, category and keyword.
     """
     suffix = path.rpartition(".")[2].lower()
     if suffix in ("yaml", "yml", "json"):
-        return rules_from_mapping(spark, _read_mapping(spark, path))
+        text = FileSystem(spark, path).read_text(path)
+        keywords = json.loads(text) if suffix == "json" else _parse_yaml(text)
+        if not isinstance(keywords, dict) or not all(map(_is_list_of_text, keywords.values())):
+            raise ValueError(f"{path} must map each category to a list of keywords")
+        return rules_from_mapping(spark, keywords)
+
     if suffix == "csv":
-        rules = spark.read.csv(path, header=True, escape='"', multiLine=True)
+        rules = spark.read.csv(without_wildcards(path), header=True, escape='"')
     else:
-        rules = spark.read.parquet(path)
-    require_columns(rules, ("rule_id", "priority", "category", "keyword"), path)
-    return rules.selectExpr(
-        "bigint(rule_id) AS rule_id", "int(priority) AS priority", "category", "keyword"
-    )
+        rules = spark.read.parquet(without_wildcards(path))
+    require_columns(rules, _RULE_TYPES, path)
+    rules = rules.select(*(rules[name].try_cast(kind) for name, kind in _RULE_TYPES.items()))
+    if not rules.where("rule_id IS NULL OR priority IS NULL OR category IS NULL").isEmpty():
+        raise ValueError(f"Every rule in {path} needs a whole rule_id and priority, and a category")
+    return rules
 
 
-def _read_mapping(spark: SparkSession, path: str) -> dict[str, list[str]]:
-    import yaml
-
+def _parse_yaml(text: str) -> object:
+    try:
+        import yaml
+    except ImportError as error:
+        raise ValueError("Rules in YAML need the package PyYAML; JSON works without it") from error
     # The base loader leaves every value as text, so keywords such as NO or 007 stay as written.
-    keywords = yaml.load(FileSystem(spark, path).read_text(path), Loader=yaml.BaseLoader)
-    if not isinstance(keywords, dict) or not all(
-        isinstance(listed, list) and all(isinstance(keyword, str) for keyword in listed)
-        for listed in keywords.values()
-    ):
-        raise ValueError(f"{path} must map each category to a list of keywords")
-    return keywords
+    return yaml.load(text, Loader=yaml.BaseLoader)
+
+
+def _is_list_of_text(value: object) -> bool:
+    return isinstance(value, list) and all(isinstance(item, str) for item in value)

@@ -16,9 +16,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from ledgerloom.functions.literals import identifier
+from ledgerloom.schema import quoted
 from ledgerloom.session import side_by_side
-from ledgerloom.sources.files import FileSystem
+from ledgerloom.sources.files import FileSystem, without_wildcards
 
 # A partition that appends have scattered over this many folders is rewritten as one.
 COMPACT_AT = 32
@@ -57,6 +57,10 @@ class Store:
     def __contains__(self, table: str) -> bool:
         return table in self._state["tables"]
 
+    @property
+    def tables(self) -> list[str]:
+        return sorted(self._state["tables"])
+
     @property
     def notes(self) -> Mapping:
         """What writers recorded with the rows, such as how far loading has come."""
@@ -64,15 +68,13 @@ class Store:
 
     def partitions(self, table: str) -> list[str]:
         """The values of the table's partition column that have rows, as text."""
-        return sorted(self._pieces(table))
+        return sorted(self._folders(table))
 
     def paths(self, table: str, partitions: Iterable | None = None) -> list[str]:
         """The Parquet folders that hold the table's current rows, for any other reader."""
-        pieces = self._pieces(table)
-        wanted = pieces if partitions is None else {str(value) for value in partitions}
-        return [
-            f"{self.folder}/{piece}" for value in sorted(wanted) for piece in pieces.get(value, ())
-        ]
+        folders = self._folders(table)
+        wanted = folders if partitions is None else {str(value) for value in partitions}
+        return [f"{self.folder}/{name}" for value in sorted(wanted) for name in folders.get(value, ())]
 
     def read(
         self, table: str, partitions: Iterable | None = None, like: DataFrame | None = None
@@ -83,16 +85,17 @@ class Store:
                 raise FileNotFoundError(f"{self.folder} holds no table '{table}'")
             return like.limit(0)
         schema = StructType.fromJson(self._state["tables"][table]["schema"])
-        paths = self.paths(table, partitions)
+        paths = [without_wildcards(path) for path in self.paths(table, partitions)]
         if not paths:
             return self.spark.createDataFrame([], schema).limit(0)
         reader = self.spark.read.schema(schema).option("basePath", f"{self.folder}/{table}")
-        return reader.parquet(*paths).selectExpr(*map(identifier, schema.names))
+        return reader.parquet(*paths).select(*map(quoted, schema.names))
 
     def commit(self, writes: Mapping[str, Write | DataFrame], **notes) -> "Store":
         """Write the tables side by side and publish them all at once, with the notes.
 
         A bare DataFrame replaces its table. Tables and notes that are not named stay as they are.
+        Raises ``FileExistsError``, and publishes nothing, if another writer has committed first.
         """
         written = side_by_side(
             self.spark, *(partial(self._write, table, write) for table, write in writes.items())
@@ -112,14 +115,14 @@ class Store:
     def _write(self, table: str, write: Write | DataFrame) -> dict:
         if isinstance(write, DataFrame):
             write = Write(write)
-        pieces = {} if write.replacing is None else dict(self._pieces(table))
+        kept = {} if write.replacing is None else dict(self._folders(table))
         for value in write.replacing or ():
-            pieces.pop(str(value), None)
+            kept.pop(str(value), None)
         rows = write.rows
-        scattered = [value for value, held in pieces.items() if len(held) >= COMPACT_AT]
+        scattered = [value for value, folders in kept.items() if len(folders) >= COMPACT_AT]
         if scattered:
             rows = rows.unionByName(self.read(table, scattered))
-            pieces = {value: held for value, held in pieces.items() if value not in scattered}
+            kept = {value: folders for value, folders in kept.items() if value not in scattered}
 
         version = self.new_version(table)
         path = f"{self.folder}/{version}"
@@ -130,14 +133,14 @@ class Store:
             # Rebalancing gathers a small partition in one file and spreads a large one over many.
             rebalanced = rows.hint("rebalance", write.partition_by)
             rebalanced.write.parquet(path, partitionBy=write.partition_by)
-            folders = [name for name in self._files.names(path) if "=" in name]
-            added = {name.partition("=")[2]: f"{version}/{name}" for name in folders}
-        for value, piece in added.items():
-            pieces[value] = [*pieces.get(value, ()), piece]
-        return {"schema": rows.schema.jsonValue(), "pieces": pieces}
-
-    def _pieces(self, table: str) -> Mapping[str, list[str]]:
-        return self._state["tables"].get(table, {}).get("pieces", {})
+            names = [name for name in self._files.names(path) if "=" in name]
+            added = {name.partition("=")[2]: f"{version}/{name}" for name in names}
+        for value, folder in added.items():
+            kept[value] = [*kept.get(value, ()), folder]
+        return {"schema": rows.schema.jsonValue(), "folders": kept}
+
+    def _folders(self, table: str) -> Mapping[str, list[str]]:
+        return self._state["tables"].get(table, {}).get("folders", {})
 
     def _commit_path(self, number: int) -> str:
         return f"{self.folder}/_commits/{number:010d}.json"

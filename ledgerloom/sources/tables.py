@@ -3,51 +3,53 @@
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ledgerloom.sources.files import FileSystem
+from ledgerloom.schema import RAW_CELLS, require_columns
+from ledgerloom.sources.files import FileSystem, without_wildcards
 
-# The seven cells of a statement line, as text, the way the bank printed them.
-RAW_CELLS = (
-    "txn_date", "narration", "ref_no", "value_dt", "withdrawal_amt", "deposit_amt",
-    "closing_balance",
-)
 _RAW = ", ".join(f"{cell} string" for cell in RAW_CELLS)
 
 SCHEMAS = {
-    "statement_lines": "line_id bigint, account_id bigint, statement_id bigint, line_no int, "
-    f"landed_at timestamp, {_RAW}",
-    "statements": "statement_id bigint, account_id bigint, period_start date, period_end date, "
-    "opening_balance decimal(18, 2)",
-    "statement_files": "file_id bigint, account_id bigint, file_name string, "
-    "uploaded_at timestamp, csv_text string",
-    "bank_feed": "message_id bigint, entry_id bigint, account_id bigint, change_type string, "
-    f"sent_at timestamp, received_at timestamp, {_RAW}",
-    "accounts": "account_id bigint, holder_id bigint, account_type string, city string, "
-    "opened_on date",
-    "category_rules": "rule_id bigint, rule_set string, priority int, category string, "
-    "keyword string",
-    "account_rules": "account_rule_id bigint, account_id bigint, priority int, category string, "
-    "keyword string",
+    "statement_lines": (
+        "line_id bigint, account_id bigint, statement_id bigint, line_no int, "
+        f"landed_at timestamp, {_RAW}"
+    ),
+    "statements": (
+        "statement_id bigint, account_id bigint, period_start date, period_end date, "
+        "opening_balance decimal(18, 2)"
+    ),
+    "statement_files": (
+        "file_id bigint, account_id bigint, file_name string, uploaded_at timestamp, "
+        "csv_text string"
+    ),
+    "bank_feed": (
+        "message_id bigint, entry_id bigint, account_id bigint, change_type string, "
+        f"sent_at timestamp, received_at timestamp, {_RAW}"
+    ),
+    "accounts": (
+        "account_id bigint, holder_id bigint, account_type string, city string, opened_on date"
+    ),
+    "category_rules": (
+        "rule_id bigint, rule_set string, priority int, category string, keyword string"
+    ),
+    "account_rules": (
+        "account_rule_id bigint, account_id bigint, priority int, category string, keyword string"
+    ),
     "category_labels": "line_id bigint, category string, labeled_at timestamp",
 }
 
+FILES_PER_BATCH = 10_000
+
+# Left alone, a stream ignores a file that is a week older than the newest one it has seen.
+NEVER_TOO_OLD = {"maxFileAge": "36500d"}
+
 # Less compressed input than this is not worth a task of its own.
 _BYTES_PER_TASK = 1 << 20
 # From this much input per core on, the scan's own splits keep all cores busy.
 _BYTES_PER_SPLIT = 4 << 20
 
 
-class MissingColumnsError(ValueError):
-    """An input lacks columns that are needed."""
-
-
-def require_columns(frame: DataFrame, names: Iterable[str], what: str) -> None:
-    """Refuse a frame without these exact names. Spark alone would accept any letter case."""
-    missing = sorted(set(names).difference(frame.columns))
-    if missing:
-        raise MissingColumnsError(f"{what} lacks the columns: {', '.join(missing)}")
-
-
 class InputTables:
     """The tables in one data folder."""
 
@@ -60,11 +62,7 @@ class InputTables:
 
     def read(self, table: str) -> DataFrame:
         """A table under its declared schema, which saves the job that would infer one."""
-        return self.spark.read.schema(SCHEMAS[table]).parquet(self.path(table))
-
-    def require(self, table: str, columns: Iterable[str]) -> None:
-        """Check the files' own schema; a declared schema reads an absent column as nulls."""
-        require_columns(self.spark.read.parquet(self.path(table)), columns, table)
+        return self.spark.read.schema(SCHEMAS[table]).parquet(self._pattern(table))
 
     def lines(self) -> DataFrame:
         """The statement lines, ready to be cleaned on all cores.
@@ -81,13 +79,27 @@ class InputTables:
 
     def rules(self, rule_set: str = "live") -> DataFrame:
         """One of the shared rule lists."""
-        rules = self.read("category_rules")
-        return rules.where(rules["rule_set"] == rule_set)
+        return self.read("category_rules").where(F.col("rule_set") == rule_set)
+
+    def feed(self, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+        """The table ``bank_feed`` as a stream; files added to its folder are new messages."""
+        # A stream's path must be a folder or a pattern. As a pattern it may be a single file too.
+        pattern = self._pattern("bank_feed").removesuffix(".parquet") + "[.]parquet"
+        return (
+            self.spark.readStream.schema(SCHEMAS["bank_feed"])
+            .options(maxFilesPerTrigger=files_per_batch, **NEVER_TOO_OLD)
+            .parquet(pattern)
+        )
+
+    def require(self, table: str, columns: Iterable[str]) -> None:
+        """Check the files' own schema; a declared schema reads an absent column as nulls."""
+        require_columns(self.spark.read.parquet(self._pattern(table)), columns, table)
 
     def stamp(self, table: str) -> str:
         """A digest of the table's file names, sizes and times. No file is opened for it."""
-        listing = self.spark.read.load(self.path(table), "binaryFile", recursiveFileLookup=True)
-        files, digest = listing.selectExpr(
-            "count(*)", "bit_xor(xxhash64(path, length, modificationTime))"
-        ).first()
-        return f"{files}:{digest}"
+        listing = self.spark.read.load(self._pattern(table), "binaryFile", recursiveFileLookup=True)
+        digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+        return "{}:{}".format(*listing.agg(F.count("*"), digest).first())
+
+    def _pattern(self, table: str) -> str:
+        return without_wildcards(self.path(table))

@@ -1,6 +1,7 @@
 """Structured Streaming jobs over the bank's live feed and the landing folder.
 
 Their results must not depend on arrival order, and a message may be days late, so none of them uses
-a watermark: it would drop rows. What they must remember is kept in partitioned tables instead, of
-which a batch reads only the parts that its own messages fall in. See :mod:`.runner`.
+a watermark: it would drop rows. Without one, Spark's own state could never forget a message. What a
+job must remember per message is therefore kept in partitioned tables, of which a batch reads only
+the parts that its own messages fall in. See :mod:`.runner`.
 """

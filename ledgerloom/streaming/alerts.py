@@ -1,47 +1,51 @@
 """Alerts on live postings that are far from the account's usual spend in their category."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import functions as F
 
 from ledgerloom.operators import cleaning, outliers, spending
-from ledgerloom.operators.categorize import RuleBook, ledger_rows
+from ledgerloom.operators.categorize import RuleBook
+from ledgerloom.operators.lookups import Lookup
+from ledgerloom.operators.merchants import with_merchant
+from ledgerloom.schema import PER_ACCOUNT
 from ledgerloom.sources.store import Store, Write
-from ledgerloom.streaming import runner
-from ledgerloom.streaming.messages import Arrivals
-
-_BY = ["account_id"]
+from ledgerloom.streaming.messages import Arrivals, is_post
+from ledgerloom.streaming.runner import StreamJob
 
 
-def start(
-    feed: DataFrame, history: DataFrame, rules: RuleBook, folder: str, every: str | None = None,
+def job(
+    feed: DataFrame,
+    history: DataFrame,
+    rules: RuleBook,
     threshold: float = outliers.DEFAULT_THRESHOLD,
-) -> StreamingQuery:
+) -> StreamJob:
     """Append each unusual posting to the table ``alerts``, once.
 
-    ``history`` holds the spend rows that say what is usual. They are reduced to the table
-    ``usual_spend`` at the first start, so a restart judges by the same yardstick.
+    ``history`` holds the spend rows that say what is usual. The first batch reduces them to the
+    table ``usual_spend``, so later batches and restarts judge by the same yardstick.
     """
-    store = Store(feed.sparkSession, folder)
-    if "usual_spend" not in store:
-        store.commit({"usual_spend": outliers.category_stats(history, _BY).where("cat_std > 0")})
-    posts = cleaning.tidy(feed.where("change_type = 'post'"))
-    spend = spending.spend_rows(ledger_rows(posts, rules)).selectExpr(
-        "message_id", "account_id", "sent_at", "category", "merchant", "spend"
+    def raise_alerts(spend: DataFrame, store: Store) -> dict[str, Write]:
+        writes = {}
+        if "usual_spend" in store:
+            usual = store.read("usual_spend")
+        else:
+            stats = outliers.category_stats(history, PER_ACCOUNT)
+            varying = Lookup(stats.where(F.col("cat_std") > 0))
+            usual, writes["usual_spend"] = varying.joinable, Write(varying.rows)
+        unusual = outliers.scored(spend, PER_ACCOUNT, threshold, usual).where("is_outlier")
+        alerts = with_merchant(unusual).select(
+            "message_id", "account_id", "sent_at", "category", "merchant", "spend",
+            "cat_mean", "cat_std", "z_score",
+        )
+        return {**writes, **Arrivals(alerts, store, "alerts").remembered()}
+
+    posts = rules.categorize(cleaning.tidy(feed.where(is_post())))
+    debits = spending.spend_rows(posts).select(
+        "message_id", "account_id", "sent_at", "narration", "category", "spend"
     )
-    return runner.start(spend, folder, partial(_raise_alerts, threshold), every)
+    return StreamJob(debits, raise_alerts)
 
 
 def read(store: Store) -> DataFrame:
     """All alerts so far."""
     return store.read("alerts").drop("week")
-
-
-def _raise_alerts(threshold: float, spend: DataFrame, store: Store) -> dict[str, Write]:
-    unusual = (
-        outliers.scored(spend, _BY, threshold, stats=store.read("usual_spend"))
-        .where("is_outlier")
-        .selectExpr(*spend.columns, "cat_mean", "cat_std", "z_score")
-    )
-    return Arrivals(unusual, store, "alerts").remembered()

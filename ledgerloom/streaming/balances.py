@@ -1,39 +1,42 @@
 """Every account's latest and lowest stated balance."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import functions as F
 
 from ledgerloom.functions.cells import parse_money
-from ledgerloom.operators.cleaning import LACKS_VALID_DATE
-from ledgerloom.operators.frames import aggregate, stack, with_computed
+from ledgerloom.operators.cleaning import lacks_valid_date
+from ledgerloom.operators.frames import stack, with_computed
 from ledgerloom.operators.lookups import Lookup
 from ledgerloom.sources.store import Store, Write
-from ledgerloom.streaming import runner
-from ledgerloom.streaming.messages import block_of
+from ledgerloom.streaming.messages import block_of, is_post
+from ledgerloom.streaming.runner import StreamJob
 
 
-def start(feed: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
+def job(feed: DataFrame) -> StreamJob:
     """Keep the table ``balances``.
 
     Spark's own state holds one row per account. A maximum and a minimum are changed neither by
     copies nor by the order of arrival, so nothing else has to be remembered.
     """
-    posts = feed.where(f"change_type = 'post' AND NOT {LACKS_VALID_DATE}")
-    stated = with_computed(posts, "balance", parse_money("closing_balance"))
-    balances = aggregate(
-        stated.where("balance IS NOT NULL"),
-        ["account_id"],
-        "max(struct(sent_at, message_id, balance)) AS latest",
-        "min(balance) AS lowest_balance",
-    ).selectExpr(
-        "account_id",
-        "latest.balance",
-        "latest.sent_at AS as_of",
-        "latest.message_id",
-        "lowest_balance",
-        f"{block_of('account_id')} AS block",
+    posts = feed.where(is_post() & ~lacks_valid_date())
+    balances = (
+        with_computed(posts, balance=parse_money(F.col("closing_balance")))
+        .where(F.isnotnull("balance"))
+        .groupBy("account_id")
+        .agg(
+            F.max(F.struct("sent_at", "message_id", "balance")).alias("latest"),
+            F.min("balance").alias("lowest_balance"),
+        )
+        .select(
+            "account_id",
+            "latest.balance",
+            F.col("latest.sent_at").alias("as_of"),
+            "latest.message_id",
+            "lowest_balance",
+            block_of("account_id").alias("block"),
+        )
     )
-    return runner.start(balances, folder, _upsert, every, output_mode="update")
+    return StreamJob(balances, _upsert, output_mode="update")
 
 
 def read(store: Store) -> DataFrame:
@@ -42,9 +45,8 @@ def read(store: Store) -> DataFrame:
 
 
 def _upsert(updates: DataFrame, store: Store) -> dict[str, Write]:
-    changed = Lookup(updates, blocks="collect_set(block)")
-    blocks = list(changed.measured["blocks"])
-    unchanged = store.read("balances", blocks, like=changed.rows).join(
-        changed.joinable, "account_id", "left_anti"
-    )
+    changed = Lookup(updates, blocks=F.collect_set("block"))
+    blocks = changed.measured["blocks"]
+    stored = store.read("balances", blocks, like=changed.rows)
+    unchanged = stored.join(changed.joinable, "account_id", "left_anti")
     return {"balances": Write(stack([changed.rows, unchanged]), "block", blocks)}

@@ -4,64 +4,67 @@ Runs of debits are stored as intervals, the short ones too, since a later messag
 join two. Merging intervals gives the same runs in any order, so no run ever has to be closed.
 """
 
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import DataFrame, GroupedData, Window
+from pyspark.sql import functions as F
 
-from ledgerloom.functions.calendar import MINUTE, period_number
+from ledgerloom.functions.dates import MINUTE, WEEK, period_of
 from ledgerloom.functions.money import total
-from ledgerloom.operators.frames import aggregate, stack, where_computed
-from ledgerloom.operators.ordering import window
+from ledgerloom.operators.frames import stack
 from ledgerloom.sources.store import Store, Write
-from ledgerloom.streaming import runner
-from ledgerloom.streaming.messages import WEEK, Arrivals, timely_posts, week_of
+from ledgerloom.streaming.messages import Arrivals, timely_posts
+from ledgerloom.streaming.runner import StreamJob
 
 LONGEST_PAUSE = 30 * MINUTE
 
 
-def start(feed: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
+def job(feed: DataFrame) -> StreamJob:
     """Keep the table ``runs``: debits that follow each other within half an hour."""
-    debits = where_computed(timely_posts(feed), "amount < 0").selectExpr(
-        "message_id", "account_id", "sent_at", "-amount AS spend"
-    )
-    return runner.start(debits, folder, _extend_runs, every)
+    amount = F.col("amount")
+    debits = timely_posts(feed).where(amount < 0)
+    return StreamJob(debits.select("message_id", "account_id", "sent_at", amount), _extend_runs)
 
 
 def read(store: Store, fewest_debits: int = 3) -> DataFrame:
     """The runs that are long enough to be a burst, open ones included."""
-    return store.read("runs").where(f"debits >= {int(fewest_debits)}").drop("week")
+    return store.read("runs").where(F.col("debits") >= fewest_debits).drop("week")
 
 
 def _extend_runs(debits: DataFrame, store: Store) -> dict[str, Write]:
     arrivals = Arrivals(debits, store, "debits")
+    singles = arrivals.new.withColumns({
+        "first_sent_at": F.col("sent_at"),
+        "last_sent_at": F.col("sent_at"),
+        "debits": F.lit(1),
+        "total": -F.col("amount"),
+    })
     # Debits within one pause-long slot always share a run. Summing slots first leaves the busiest
     # account with 48 rows a day.
-    slots = aggregate(
-        arrivals.new,
-        ["account_id", f"{period_number('sent_at', LONGEST_PAUSE)} AS slot"],
-        "min(sent_at) AS first_sent_at",
-        "max(sent_at) AS last_sent_at",
-        "count(*) AS debits",
-        f"{total('spend')} AS total",
-    )
-    within_reach = [
-        week for week in store.partitions("runs")
-        if arrivals.earliest is not None and int(week) >= (arrivals.earliest - LONGEST_PAUSE) // WEEK
-    ]
+    slots = _as_runs(singles.groupBy("account_id", period_of("sent_at", LONGEST_PAUSE).alias("run")))
+
+    within_reach = []
+    if arrivals.earliest is not None:
+        first_week = (arrivals.earliest - LONGEST_PAUSE) // WEEK
+        within_reach = [week for week in store.partitions("runs") if int(week) >= first_week]
     runs = _merged(stack([store.read("runs", within_reach, like=slots), slots]))
-    return {"runs": Write(runs, "week", within_reach), **arrivals.remembered()}
+    by_last_week = runs.withColumn("week", period_of("last_sent_at", WEEK))
+    return {"runs": Write(by_last_week, "week", within_reach), **arrivals.remembered()}
 
 
 def _merged(intervals: DataFrame) -> DataFrame:
-    in_order = window(["account_id"], ["unix_micros(first_sent_at)"])
-    earlier = f"{in_order} RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    numbered = intervals.selectExpr(
-        "*", f"unix_micros(first_sent_at) - unix_micros(max(last_sent_at) OVER ({earlier})) AS pause"
-    ).selectExpr("*", f"count_if(pause > {LONGEST_PAUSE}) OVER ({in_order}) AS run")
-    return aggregate(
-        numbered,
-        ["account_id", "run"],
-        "min(first_sent_at) AS first_sent_at",
-        "max(last_sent_at) AS last_sent_at",
-        "sum(debits) AS debits",
-        f"{total('total')} AS total",
-    ).selectExpr("* EXCEPT (run)", f"{week_of('last_sent_at')} AS week")
+    begins = F.unix_micros("first_sent_at")
+    in_order = Window.partitionBy("account_id").orderBy(begins)
+    begun_earlier = in_order.rangeBetween(Window.unboundedPreceding, -1)
+    return _as_runs(
+        intervals.withColumn("busy_until", F.max(F.unix_micros("last_sent_at")).over(begun_earlier))
+        .withColumn("run", F.count_if(begins - F.col("busy_until") > LONGEST_PAUSE).over(in_order))
+        .groupBy("account_id", "run")
+    )
+
+
+def _as_runs(by_run: GroupedData) -> DataFrame:
+    return by_run.agg(
+        F.min("first_sent_at").alias("first_sent_at"),
+        F.max("last_sent_at").alias("last_sent_at"),
+        F.sum("debits").alias("debits"),
+        total("total").alias("total"),
+    ).drop("run")

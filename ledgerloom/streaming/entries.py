@@ -4,87 +4,92 @@ An entry's latest message decides. Entries that are void or have no valid date s
 markers, so that an older message arriving late cannot bring them back.
 """
 
-from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import functions as F
 
 from ledgerloom.operators import cleaning, spending
 from ledgerloom.operators.categorize import RuleBook, ledger_rows
-from ledgerloom.operators.frames import aggregate, stack
+from ledgerloom.operators.frames import stack
 from ledgerloom.operators.lookups import Lookup
-from ledgerloom.session import materialize_measuring
+from ledgerloom.session import materialize
 from ledgerloom.sources.store import Store, Write
-from ledgerloom.sources.tables import RAW_CELLS
-from ledgerloom.streaming import runner
-from ledgerloom.streaming.messages import HAS_BAD_DATE, Arrivals, block_of
+from ledgerloom.streaming.messages import Arrivals, block_of, has_bad_date
+from ledgerloom.streaming.runner import StreamJob
 from ledgerloom.streaming.totals import add_to_monthly_totals
 
-_RECENCY = "struct(sent_at, message_id)"
 
+class _Upsert(NamedTuple):
+    """The write for the table ``entries``, and the batch's entries as they were and now are."""
 
-def start_ledger(
-    feed: DataFrame, rules: RuleBook, folder: str, every: str | None = None
-) -> StreamingQuery:
+    write: Write
+    before: DataFrame
+    after: DataFrame
+
+
+def ledger_job(feed: DataFrame, rules: RuleBook) -> StreamJob:
     """Keep the table ``entries``, and a ``quarantine`` of the messages without a valid date."""
-    return runner.start(feed, folder, partial(_keep_ledger, rules), every)
+    def keep_ledger(batch: DataFrame, store: Store) -> dict[str, Write]:
+        undated = Arrivals(cleaning.rejected(batch.where(has_bad_date())), store, "quarantine")
+        return {"entries": _upsert(batch, rules, store).write, **undated.remembered()}
+
+    return StreamJob(feed, keep_ledger)
 
 
-def start_monthly_spend(
-    feed: DataFrame, rules: RuleBook, folder: str, every: str | None = None
-) -> StreamingQuery:
+def monthly_spend_job(feed: DataFrame, rules: RuleBook) -> StreamJob:
     """Keep the table ``monthly_spend``, and the ``entries`` from which changes are taken back."""
-    return runner.start(feed, folder, partial(_keep_monthly_spend, rules), every)
+    def keep_monthly_spend(batch: DataFrame, store: Store) -> dict[str, Write]:
+        entries = _upsert(batch, rules, store)
+        signed = stack([
+            entries.after.withColumn("sign", F.lit(1)),
+            entries.before.withColumn("sign", F.lit(-1)),
+        ])
+        totals = add_to_monthly_totals(
+            store,
+            "monthly_spend",
+            spending.spend_rows(signed.where("stands")),
+            transactions=F.col("sign"),
+            spend=F.col("spend") * F.col("sign"),
+        )
+        return {"entries": entries.write, **totals}
+
+    return StreamJob(feed, keep_monthly_spend)
 
 
 def read_ledger(store: Store) -> DataFrame:
     """The entries that stand, as ledger rows."""
-    return store.read("entries").where("stands").selectExpr(
-        "entry_id", "* EXCEPT (entry_id, sent_at, block, stands)"
-    )
-
-
-def _keep_ledger(rules: RuleBook, batch: DataFrame, store: Store) -> dict[str, Write]:
-    entries, _, _ = _upsert(rules, batch, store)
-    undated = Arrivals(cleaning.rejected(batch.where(HAS_BAD_DATE)), store, "quarantine")
-    return {"entries": entries, **undated.remembered()}
+    return store.read("entries").where("stands").drop("sent_at", "block", "stands")
 
 
-def _keep_monthly_spend(rules: RuleBook, batch: DataFrame, store: Store) -> dict[str, Write]:
-    entries, added, replaced = _upsert(rules, batch, store)
-    signed = stack([added.selectExpr("*", "1 AS sign"), replaced.selectExpr("*", "-1 AS sign")])
-    totals = add_to_monthly_totals(
-        store, "monthly_spend", spending.spend_rows(signed), "sign", spend="spend * sign"
+def read_monthly_spend(store: Store) -> DataFrame:
+    """The spend of the entries that stand, per account, month and category."""
+    return store.read("monthly_spend").select(
+        "account_id", "month", "category", "spend", "transactions"
     )
-    return {"entries": entries, **totals}
 
 
-def _upsert(rules: RuleBook, batch: DataFrame, store: Store) -> tuple[Write, DataFrame, DataFrame]:
-    """The write for ``entries``, the rows that it adds, and the rows that these replace."""
-    latest, touched = materialize_measuring(
-        aggregate(batch, ["entry_id"], f"max_by(struct(*), {_RECENCY}) AS message").selectExpr(
-            "message.*", f"{block_of('entry_id')} AS block"
-        ),
-        blocks="collect_set(block)",
+def _upsert(batch: DataFrame, rules: RuleBook, store: Store) -> _Upsert:
+    stands = (F.col("change_type") != "void") & F.isnotnull("date")
+    incoming = Lookup(
+        ledger_rows(cleaning.read_cells(_latest(batch.drop("received_at"))), rules)
+        .withColumns({"stands": stands, "block": block_of("entry_id")})
+        .drop("change_type"),
+        blocks=F.collect_set("block"),
     )
-    blocks = list(touched["blocks"])
-    shape = _as_entries(latest, rules)
-    stored = store.read("entries", blocks, like=shape)
-    newer = latest.join(
-        stored.selectExpr("entry_id", f"{_RECENCY} AS known"), "entry_id", "left"
-    ).where(f"known IS NULL OR {_RECENCY} > known")
-    added = Lookup(_as_entries(newer, rules))
-    changed = added.joinable.select("entry_id")
-    rows = stack([added.rows, stored.join(changed, "entry_id", "left_anti")])
-    return Write(rows, "block", blocks), added.rows, stored.join(changed, "entry_id", "left_semi")
-
-
-def _as_entries(messages: DataFrame, rules: RuleBook) -> DataFrame:
-    """A ledger row for each message that leaves its entry standing, a marker for the others."""
-    identity = ["entry_id", "message_id", "account_id", "sent_at", "block"]
-    ends_entry = f"change_type = 'void' OR {cleaning.LACKS_VALID_DATE}"
-    standing = messages.where("change_type != 'void'").selectExpr(*identity, *RAW_CELLS)
-    return stack([
-        ledger_rows(cleaning.tidy(standing), rules).selectExpr("*", "true AS stands"),
-        messages.where(ends_entry).selectExpr(*identity, "false AS stands"),
-    ])
+    if "entries" not in store:
+        return _Upsert(Write(incoming.rows, "block"), incoming.rows.limit(0), incoming.rows)
+
+    blocks = incoming.measured["blocks"]
+    stored = store.read("entries", blocks)
+    before = materialize(stored.join(incoming.joinable, "entry_id", "left_semi"))
+    after = _latest(stack([incoming.rows, before]))
+    untouched = stored.join(incoming.joinable, "entry_id", "left_anti")
+    return _Upsert(Write(stack([untouched, after]), "block", blocks), before, after)
+
+
+def _latest(rows: DataFrame) -> DataFrame:
+    """Each entry's row with the latest ``sent_at``, then the largest ``message_id``."""
+    rest = F.struct(*(name for name in rows.columns if name != "entry_id"))
+    latest = F.max_by(rest, F.struct("sent_at", "message_id")).alias("latest")
+    return rows.groupBy("entry_id").agg(latest).select("entry_id", "latest.*")

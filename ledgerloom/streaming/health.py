@@ -1,46 +1,52 @@
 """Hourly figures on the feed itself: volume, repeated deliveries, delays and unreadable dates."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import functions as F
 
-from ledgerloom.functions.calendar import HOUR, period_number
-from ledgerloom.operators.frames import aggregate, stack
+from ledgerloom.functions.dates import HOUR, SECOND, period_of, whole_periods
+from ledgerloom.operators.frames import stack
 from ledgerloom.sources.store import Store, Write
-from ledgerloom.streaming import runner
-from ledgerloom.streaming.messages import DELAY, HAS_BAD_DATE, IS_LATE, Arrivals
+from ledgerloom.streaming.messages import Arrivals, delay, has_bad_date, is_late
+from ledgerloom.streaming.runner import StreamJob
 
-_COUNTS = {
-    "deliveries": "sum(deliveries)",
-    "messages": "count_if(is_new)",
-    "late_messages": "count_if(is_new AND is_late)",
-    "bad_dates": "count_if(is_new AND has_bad_date)",
-}
 
-
-def start(feed: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
+def job(feed: DataFrame) -> StreamJob:
     """Keep the table ``hours``, with one row per UTC hour in which a message was sent."""
-    facts = feed.selectExpr(
+    facts = feed.select(
         "message_id",
         "sent_at",
-        f"{IS_LATE} AS is_late",
-        f"{HAS_BAD_DATE} AS has_bad_date",
-        f"({DELAY} - pmod({DELAY}, 1000000)) div 1000000 AS delay_seconds",
+        is_late().alias("is_late"),
+        has_bad_date().alias("has_bad_date"),
+        whole_periods(delay(), SECOND).alias("delay_seconds"),
     )
-    return runner.start(facts, folder, _count, every)
+    return StreamJob(facts, _count)
+
+
+def read(store: Store) -> DataFrame:
+    """The figures of every hour so far, the current one included."""
+    return store.read("hours")
 
 
 def _count(facts: DataFrame, store: Store) -> dict[str, Write]:
     arrivals = Arrivals(facts, store, "messages")
-    added = aggregate(
-        arrivals.counted,
-        [f"timestamp_micros({period_number('sent_at', HOUR)} * {HOUR}) AS window_start"],
-        *(f"{count} AS {name}" for name, count in _COUNTS.items()),
-        "max(delay_seconds) AS max_delay_seconds",
+    is_new = F.col("is_new")
+    counts = {
+        "deliveries": F.col("deliveries"),
+        "messages": is_new,
+        "late_messages": is_new & F.col("is_late"),
+        "bad_dates": is_new & F.col("has_bad_date"),
+    }
+    added = arrivals.counted.select(
+        F.timestamp_micros(period_of("sent_at", HOUR) * HOUR).alias("window_start"),
+        *(count.cast("bigint").alias(name) for name, count in counts.items()),
+        F.col("delay_seconds").alias("max_delay_seconds"),
     )
-    hours = aggregate(
-        stack([store.read("hours", like=added), added]),
-        ["window_start"],
-        *(f"sum({name}) AS {name}" for name in _COUNTS),
-        "max(max_delay_seconds) AS max_delay_seconds",
+    hours = (
+        stack([store.read("hours", like=added), added])
+        .groupBy("window_start")
+        .agg(
+            *(F.sum(name).alias(name) for name in counts),
+            F.max("max_delay_seconds").alias("max_delay_seconds"),
+        )
     )
     return {"hours": Write(hours), **arrivals.remembered()}

@@ -1,86 +1,96 @@
 """What the feed's jobs share: how messages are filed, and how copies are told from news."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from ledgerloom.functions.calendar import DAY, period_number
+from ledgerloom.functions.dates import DAY, WEEK, period_of
 from ledgerloom.operators import cleaning
-from ledgerloom.operators.frames import aggregate
-from ledgerloom.session import materialize, materialize_measuring
+from ledgerloom.operators.lookups import Lookup
+from ledgerloom.session import materialize
 from ledgerloom.sources.store import Store, Write, append
 
-WEEK = 7 * DAY
+_BLOCK_BITS = 22
+_BLOCKS = 1024
 
-DELAY = "(unix_micros(received_at) - unix_micros(sent_at))"
-IS_LATE = f"{DELAY} > {DAY}"
-HAS_BAD_DATE = f"(change_type != 'void' AND {cleaning.LACKS_VALID_DATE})"
 
-_IDS_PER_BLOCK = 1 << 22
-_BLOCKS = 4096
+def delay() -> Column:
+    """The microseconds that a message took to arrive."""
+    return F.unix_micros("received_at") - F.unix_micros("sent_at")
 
 
-def week_of(timestamp: str) -> str:
-    """The partition of a table that is filed by time."""
-    return period_number(timestamp, WEEK)
+def is_late() -> Column:
+    """True for a message that arrived more than a day after it was sent."""
+    return delay() > DAY
 
 
-def block_of(key: str) -> str:
-    """The partition of a table that is filed by id.
+def is_post() -> Column:
+    """True for the message that first announces an entry."""
+    return F.col("change_type") == "post"
 
-    Ids given out close together share a block, so a batch of recent ones rewrites few of them.
-    """
-    return f"pmod({key} div {_IDS_PER_BLOCK}, {_BLOCKS})"
+
+def has_bad_date() -> Column:
+    """True for a message that should have a valid booking date and has none."""
+    return (F.col("change_type") != "void") & cleaning.lacks_valid_date()
 
 
 def timely_posts(feed: DataFrame) -> DataFrame:
-    """The cleaned postings that arrived within a day of being sent."""
-    return cleaning.tidy(feed.where(f"change_type = 'post' AND NOT {IS_LATE}"))
+    """The cleaned postings that are not late."""
+    return cleaning.tidy(feed.where(is_post() & ~is_late()))
+
+
+def block_of(key: str) -> Column:
+    """The partition of a table that is filed by id.
+
+    Ids given out close together share a block, so a batch of recent ones rewrites few of them.
+    """
+    return F.pmod(F.shiftright(key, _BLOCK_BITS), F.lit(_BLOCKS))
 
 
 class Arrivals:
     """A batch's messages, held against a stored table of those that came before.
 
     The rows need ``message_id`` and ``sent_at``. Copies of a message are equal in both, so only the
-    stored messages within the batch's own span of ``sent_at`` can be among them.
+    stored messages of the batch's own weeks and span of ``sent_at`` can be among them.
 
     ``counted`` has each message once, with its ``deliveries`` in this batch and ``is_new``.
+    ``earliest`` and ``latest`` give the span in microseconds, or are None for an empty batch.
     """
 
     def __init__(self, rows: DataFrame, store: Store, table: str):
         self._store, self._table = store, table
-        distinct, span = materialize_measuring(
-            aggregate(
-                rows, [*rows.columns, f"{week_of('sent_at')} AS week"], "count(*) AS deliveries"
+        batch = Lookup(
+            rows.groupBy(*rows.columns, period_of("sent_at", WEEK).alias("week")).agg(
+                F.count("*").alias("deliveries")
             ),
-            earliest="min(unix_micros(sent_at))",
-            latest="max(unix_micros(sent_at))",
+            earliest=F.min(F.unix_micros("sent_at")),
+            latest=F.max(F.unix_micros("sent_at")),
+            weeks=F.collect_set("week"),
         )
-        self.earliest, self.latest = span["earliest"], span["latest"]
-        self._shape = distinct.drop("deliveries")
-        if table not in store:
-            self.counted = distinct.selectExpr("*", "true AS is_new")
-        else:
-            known = self.stored_nearby().selectExpr("message_id", "false AS is_new")
+        self.earliest, self.latest = batch.measured["earliest"], batch.measured["latest"]
+        self._weeks = batch.measured["weeks"]
+        self._shape = batch.rows.drop("deliveries")
+        self.counted = batch.rows.withColumn("is_new", F.lit(True))
+        if table in store:
+            repeated = self.stored_nearby().join(batch.joinable, "message_id", "left_semi")
+            known = repeated.select("message_id", F.lit(False).alias("is_new"))
             self.counted = materialize(
-                distinct.join(known, "message_id", "left").fillna({"is_new": True})
+                batch.rows.join(known, "message_id", "left").fillna(True, "is_new")
             )
 
     @property
     def new(self) -> DataFrame:
         """The messages that are here for the first time."""
-        return self.counted.where("is_new").selectExpr(*self._shape.columns)
+        return self.counted.where("is_new").select(*self._shape.columns)
 
     def stored_nearby(self, margin: int = 0) -> DataFrame:
-        """The earlier batches' messages sent within ``margin`` microseconds of this one's span."""
+        """Earlier batches' messages, at least those within ``margin`` microseconds of this one's."""
         if self.earliest is None:
             return self._shape.limit(0)
-        start, end = self.earliest - margin, self.latest + margin
-        weeks = [
-            week for week in self._store.partitions(self._table)
-            if start // WEEK <= int(week) <= end // WEEK
-        ]
-        return self._store.read(self._table, weeks, like=self._shape).where(
-            f"sent_at BETWEEN timestamp_micros({start}) AND timestamp_micros({end})"
-        )
+        reach = -(-margin // WEEK)
+        weeks = {week + step for week in self._weeks for step in range(-reach, reach + 1)}
+        span = (F.timestamp_micros(F.lit(end)) for end in (self.earliest - margin, self.latest + margin))
+        stored = self._store.read(self._table, weeks, like=self._shape)
+        return stored.where(F.col("sent_at").between(*span))
 
     def remembered(self) -> dict[str, Write]:
         """The write that adds the new messages to the stored table."""

@@ -1,56 +1,54 @@
-"""Sources of the streaming jobs, and the loop that applies each batch exactly once."""
+"""Applying each batch of a stream to stored tables exactly once."""
 
-import re
 from collections.abc import Callable, Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerloom.sources.store import Store, Write
-from ledgerloom.sources.tables import SCHEMAS, InputTables
 
-# Given a batch and the tables as the earlier batches left them, a step says what to write.
-Step = Callable[[DataFrame, Store], Mapping[str, Write]]
 
-FILES_PER_BATCH = 10_000
-
-# Left alone, Spark ignores a file that is a week older than the newest one it has seen.
-NEVER_TOO_OLD = {"maxFileAge": "36500d"}
-
-
-def read_feed(tables: InputTables, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """The table ``bank_feed`` as a stream; files added to its folder are new messages."""
-    # A stream's path must be a folder or a pattern. As a pattern it may be a single file too.
-    pattern = re.sub(r"(.)\Z", r"[\1]", tables.path("bank_feed"))
-    reader = tables.spark.readStream.schema(SCHEMAS["bank_feed"])
-    return reader.options(maxFilesPerTrigger=files_per_batch, **NEVER_TOO_OLD).parquet(pattern)
-
-
-def start(
-    stream: DataFrame, folder: str, step: Step, every: str | None = None,
-    output_mode: str = "append",
-) -> StreamingQuery:
-    """Apply a step to each batch of the stream, keeping tables and progress in ``folder``.
-
-    The query ends when it has caught up, unless ``every`` gives an interval such as '1 minute'.
+@dataclass(frozen=True)
+class StreamJob:
+    """A stream, and a ``step`` that says what to write given a batch and the tables so far.
 
     All tables that a step writes are committed together with the batch's number. Spark repeats the
     last batch after a stop; that batch then finds either its own number, and is skipped, or the
     tables exactly as they were before it.
     """
-    def apply(batch: DataFrame, number: int) -> None:
-        store = Store(batch.sparkSession, folder)
-        if number > store.notes.get("batch", -1):
-            store.commit(step(batch, store), batch=number)
-        else:
-            # A stream with state of its own saves it only when the batch is computed.
-            batch.write.format("noop").mode("append").save()
-
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    return (
-        stream.writeStream.outputMode(output_mode)
-        .foreachBatch(apply)
-        .option("checkpointLocation", f"{folder}/_stream")
-        .trigger(**trigger)
-        .start()
-    )
+
+    stream: DataFrame
+    step: Callable[[DataFrame, Store], Mapping[str, Write]]
+    output_mode: str = "append"
+
+    def start(self, folder: str, every: str | None = None) -> StreamingQuery:
+        """Start or resume, keeping tables and progress in ``folder``.
+
+        The query ends when it has caught up, unless ``every`` gives an interval such as '1 minute'.
+        """
+        def apply(batch: DataFrame, number: int) -> None:
+            store = Store(batch.sparkSession, folder)
+            if number > store.notes.get("batch", -1):
+                store.commit(self.step(batch, store), batch=number)
+            else:
+                # A stream with state of its own saves it only when the batch is computed.
+                batch.write.format("noop").mode("append").save()
+
+        trigger = {"processingTime": every} if every else {"availableNow": True}
+        return (
+            self.stream.writeStream.outputMode(self.output_mode)
+            .foreachBatch(apply)
+            .option("checkpointLocation", f"{folder}/_stream")
+            .trigger(**trigger)
+            .start()
+        )
+
+    def catch_up(self, folder: str) -> Store:
+        """Process all that has arrived and return the tables, which are empty if nothing has."""
+        self.start(folder).awaitTermination()
+        store = Store(self.stream.sparkSession, folder)
+        if "batch" not in store.notes:
+            nothing = store.spark.createDataFrame([], self.stream.schema).limit(0)
+            store.commit(self.step(nothing, store), batch=-1)
+        return store

@@ -1,37 +1,30 @@
 """Stored totals per account, month and category, to which each batch adds its share."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from ledgerloom.functions.money import total
-from ledgerloom.operators.frames import aggregate, stack
+from ledgerloom.operators.frames import stack
 from ledgerloom.session import materialize_measuring
 from ledgerloom.sources.store import Store, Write
 
-_KEY = ["account_id", "month", "category"]
-
 
 def add_to_monthly_totals(
-    store: Store, table: str, rows: DataFrame, counting: str, **sums: str
+    store: Store, table: str, rows: DataFrame, transactions: Column, **money: Column
 ) -> dict[str, Write]:
     """The write that adds the rows to the totals of the months they fall in.
 
-    ``sums`` maps each money column to what a row adds to it, and ``counting`` is what a row adds to
-    ``transactions``: -1 takes a transaction back. A group left without transactions disappears.
+    ``money`` maps each money column to what a row adds to it, and ``transactions`` is what a row
+    adds to their count: -1 takes one back. A group left without transactions disappears.
     """
+    def summed(parts: DataFrame) -> DataFrame:
+        return parts.groupBy("account_id", "month", "category").agg(
+            F.sum("transactions").alias("transactions"), *(total(name).alias(name) for name in money)
+        )
+
     change, touched = materialize_measuring(
-        aggregate(
-            rows,
-            _KEY,
-            f"sum({counting}) AS transactions",
-            *(f"{total(value)} AS {name}" for name, value in sums.items()),
-        ),
-        months="collect_set(month)",
-    )
-    months = list(touched["months"])
-    totals = aggregate(
-        stack([store.read(table, months, like=change), change]),
-        _KEY,
-        "sum(transactions) AS transactions",
-        *(f"{total(name)} AS {name}" for name in sums),
+        summed(rows.withColumns({"transactions": transactions, **money})),
+        months=F.collect_set("month"),
     )
-    return {table: Write(totals.where("transactions > 0"), "month", months)}
+    totals = summed(stack([change, store.read(table, touched["months"], like=change)]))
+    return {table: Write(totals.where(F.col("transactions") > 0), "month", touched["months"])}

@@ -1,24 +1,24 @@
 """The two legs of payments between known accounts, paired as they arrive, in either order."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import functions as F
 
-from ledgerloom.functions.calendar import HOUR, period_number
-from ledgerloom.operators.frames import stack, where_computed
-from ledgerloom.operators.transfers import IS_LEG, pair_across_accounts
+from ledgerloom.functions.dates import HOUR, period_of
+from ledgerloom.operators.frames import stack
+from ledgerloom.operators.transfers import is_leg, pair_across_accounts
 from ledgerloom.sources.store import Store, Write, append
-from ledgerloom.streaming import runner
 from ledgerloom.streaming.messages import Arrivals, timely_posts
+from ledgerloom.streaming.runner import StreamJob
 
 LONGEST_WAIT = 48 * HOUR
 
 
-def start(feed: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
+def job(feed: DataFrame) -> StreamJob:
     """Append to the table ``pairs``; the table ``legs`` holds those that may still be matched."""
-    legs = where_computed(timely_posts(feed), IS_LEG).selectExpr(
-        "message_id", "account_id", "sent_at", "ref_no", "amount"
+    legs = timely_posts(feed).where(is_leg())
+    return StreamJob(
+        legs.select("message_id", "account_id", "sent_at", "ref_no", "amount"), _pair_new_legs
     )
-    return runner.start(legs, folder, _pair_new_legs, every)
 
 
 def read(store: Store) -> DataFrame:
@@ -35,20 +35,30 @@ def _pair_new_legs(legs: DataFrame, store: Store) -> dict[str, Write]:
 
 
 def _pairs(debit_legs: DataFrame, credit_legs: DataFrame) -> DataFrame:
-    period = period_number("sent_at", LONGEST_WAIT)
-    debits = debit_legs.where("amount < 0").selectExpr(
-        "ref_no", "-amount AS amount", f"{period} AS period", "sent_at AS paid_at", "week",
-        "message_id AS debit_message_id", "account_id AS from_account_id",
+    """Time is cut into periods of the longest wait; a credit looks in its own and the last."""
+    amount, period = F.col("amount"), period_of("sent_at", LONGEST_WAIT)
+    debits = debit_legs.where(amount < 0).select(
+        "ref_no",
+        "week",
+        (-amount).alias("amount"),
+        period.alias("period"),
+        F.unix_micros("sent_at").alias("debited"),
+        F.col("message_id").alias("debit_message_id"),
+        F.col("account_id").alias("from_account_id"),
     )
-    credits = credit_legs.where("amount > 0").selectExpr(
-        "ref_no", "amount", f"explode(array({period}, {period} - 1)) AS period", "sent_at",
-        "message_id AS credit_message_id", "account_id AS to_account_id",
+    credits = credit_legs.where(amount > 0).select(
+        "ref_no",
+        amount,
+        F.explode(F.array(period, period - 1)).alias("period"),
+        F.unix_micros("sent_at").alias("credited"),
+        F.col("message_id").alias("credit_message_id"),
+        F.col("account_id").alias("to_account_id"),
     )
     return (
         pair_across_accounts(debits, credits, ["ref_no", "amount", "period"])
-        .where(f"unix_micros(sent_at) - unix_micros(paid_at) BETWEEN 0 AND {LONGEST_WAIT}")
-        .selectExpr(
+        .where((F.col("credited") - F.col("debited")).between(0, LONGEST_WAIT))
+        .select(
             "debit_message_id", "credit_message_id", "from_account_id", "to_account_id", "ref_no",
-            "amount", "week",
+            amount, "week",
         )
     )

@@ -1,50 +1,78 @@
 """Loading CSV exports as they appear in a landing folder."""
 
-from functools import partial
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import functions as F
 
 from ledgerloom.operators import cleaning
 from ledgerloom.operators.categorize import RuleBook, ledger_rows
 from ledgerloom.session import materialize
-from ledgerloom.sources.exports import USUAL_WIDTH, parse_records, scan_records
-from ledgerloom.sources.landing import LANDED_FILES, UPLOAD_KEYS
+from ledgerloom.sources import exports
+from ledgerloom.sources.files import without_wildcards
+from ledgerloom.sources.landing import LANDED_FILES, land_uploads, upload_keys
 from ledgerloom.sources.store import Store, Write, append
-from ledgerloom.streaming import runner
+from ledgerloom.sources.tables import FILES_PER_BATCH, NEVER_TOO_OLD
+from ledgerloom.streaming.runner import StreamJob
 from ledgerloom.streaming.totals import add_to_monthly_totals
 
 
-def start(
-    spark: SparkSession, landing: str, rules: RuleBook, folder: str, every: str | None = None,
-    files_per_batch: int = runner.FILES_PER_BATCH,
-) -> StreamingQuery:
+def submit(uploads: DataFrame, landing: str) -> Store:
+    """Put uploads in a watched landing folder.
+
+    A stream never hears of a file without records. Missing and empty uploads are therefore set
+    aside here, in the table ``refused_files`` of the returned store, ``<landing>/_without_records``.
+    """
+    receipts = land_uploads(uploads, landing)
+    refused = (
+        receipts.where(~F.col("is_present") | F.col("is_blank"))
+        .withColumns(exports.refusal_without_records())
+        .select("file_id", "account_id", "status", "missing_columns")
+    )
+    store = Store(uploads.sparkSession, f"{landing}/_without_records")
+    listed = store.read("refused_files", like=refused)
+    return store.commit({"refused_files": append(refused.join(listed, "file_id", "left_anti"))})
+
+
+def job(
+    spark: SparkSession, landing: str, rules: RuleBook, files_per_batch: int = FILES_PER_BATCH
+) -> StreamJob:
     """Watch for files named ``<account_id>_<file_id>.csv`` and load each of them once.
 
     Appends to the tables ``ledger``, ``quarantine`` and ``refused_files`` and keeps
     ``monthly_totals`` current.
     """
+    def load(records: DataFrame, store: Store) -> dict[str, Write]:
+        def read_again(width: int) -> DataFrame:
+            in_batch = records.select("path").distinct().take(files_per_batch)
+            paths = [without_wildcards(unquote(file.path)) for file in in_batch]
+            return exports.scan_records(store.spark.read, paths, width)
+
+        arrived = exports.parse_records(records, upload_keys(), read_again)
+        lines = arrived.lines.drop("line_id")
+        rows = materialize(ledger_rows(cleaning.tidy(lines), rules))
+        totals = add_to_monthly_totals(
+            store,
+            "monthly_totals",
+            rows,
+            transactions=F.lit(1),
+            money_in=F.greatest(F.col("amount"), F.lit(0)),
+            money_out=F.greatest(-F.col("amount"), F.lit(0)),
+        )
+        return {
+            "ledger": append(rows, "month"),
+            "quarantine": append(cleaning.rejected(lines)),
+            "refused_files": append(arrived.refused),
+            **totals,
+        }
+
     reader = spark.readStream.options(
-        pathGlobFilter=LANDED_FILES, maxFilesPerTrigger=files_per_batch, **runner.NEVER_TOO_OLD
+        pathGlobFilter=LANDED_FILES, maxFilesPerTrigger=files_per_batch, **NEVER_TOO_OLD
     )
-    records = scan_records(reader, landing, USUAL_WIDTH)
-    return runner.start(records, folder, partial(_load, rules), every)
-
-
-def _load(rules: RuleBook, records: DataFrame, store: Store) -> dict[str, Write]:
-    def read_again(width: int) -> DataFrame:
-        batch_files = [row.path for row in records.select("path").distinct().collect()]
-        return scan_records(store.spark.read, [unquote(path) for path in batch_files], width)
-
-    exports = parse_records(records, UPLOAD_KEYS, read_again)
-    rows = materialize(ledger_rows(cleaning.tidy(exports.lines.drop("record_id")), rules))
-    return {
-        "ledger": append(rows, "month"),
-        "quarantine": append(cleaning.rejected(exports.lines)),
-        "refused_files": append(exports.refused),
-        **add_to_monthly_totals(
-            store, "monthly_totals", rows, "1",
-            money_in="greatest(amount, 0)", money_out="greatest(-amount, 0)",
-        ),
-    }
+    arriving = exports.scan_records(reader, without_wildcards(landing), exports.USUAL_WIDTH)
+    return StreamJob(arriving, load)
+
+
+def read(store: Store) -> DataFrame:
+    """Transactions, money in and money out per account, month and category."""
+    return store.read("monthly_totals")

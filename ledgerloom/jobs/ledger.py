@@ -63,7 +63,7 @@ def recategorize(store: Store, rules: RuleBook) -> Store:
     blank = rules.table.where(lacks_keyword())
     warn_of_blank_keywords(blank)
     changes = Lookup(
-        rules.categorize(store.read("ledger").drop("category"))
+        rules.categorize(store.read("ledger"))
         .where(F.col("category") != F.col("rule_category"))
         .select(
             "line_id",

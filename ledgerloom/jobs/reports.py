@@ -61,12 +61,12 @@ def explore(ledger: DataFrame, folder: str) -> Store:
         total_spend=total("spend"),
         outliers=F.count_if("is_outlier"),
     )
-    uncategorized = rule_audit.uncategorized(rows)
+    earliest = top(rule_audit.uncategorized(rows), [], ["date", "line_id"], _REVIEWED_UNCATEGORIZED)
     review = Store(ledger.sparkSession, folder).commit({
         **tables,
         "categories": categories,
         "findings": _findings(categories, len(ledger.columns)),
-        "earliest_uncategorized": top(uncategorized, [], ["date", "line_id"], _REVIEWED_UNCATEGORIZED),
+        "earliest_uncategorized": earliest,
         "latest_months": tables["monthly_spend"].where(F.col("month").isin(latest)),
         "scored_spend": report.scored_spend.drop("narration", "amount"),
         "net_savings": spending.monthly_net_savings(rows),
@@ -91,7 +91,7 @@ def _findings(categories: DataFrame, columns: int) -> DataFrame:
 def _log_findings(review: Store) -> None:
     found = review.read("findings").first()
     log.info("The ledger has %d rows and %d columns", found.rows, found.columns)
-    log.info("%d rows are uncategorized (%.1f%%)", found.uncategorized, 100 * found.uncategorized_share)
+    log.info("%d are uncategorized (%.1f%%)", found.uncategorized, 100 * found.uncategorized_share)
     for row in review.read("earliest_uncategorized").orderBy("place").take(_REVIEWED_UNCATEGORIZED):
         log.info("  %s %12s  %s", row.date, row.amount, row.narration)
     sums = F.sort_array(F.collect_list(F.concat_ws(" ", "category", F.format_number("spend", 2))))

@@ -31,14 +31,15 @@ _LEAST_VARIANCE = 0.05**2
 
 
 def anomaly_scores(spend: DataFrame) -> DataFrame:
-    """Each spend row with a ``<facet>_surprise``, their sum ``anomaly_score`` and ``main_reason``."""
+    """Each spend with its surprises, their sum ``anomaly_score``, and the ``main_reason``."""
     shown = ["line_id", "account_id", "date", "category", "merchant", "rail", "spend"]
     rows = materialize(spend.withColumn("rail", narration.rail(F.col("narration"))).select(*shown))
     third_of_month = F.least(F.floor((F.dayofmonth("date") - 1) / 10), F.lit(2))
+    rail_number = F.array_position(F.lit(list(narration.RAILS)), F.col("rail")) - 1
     payments = rows.withColumns({
         "size": F.log("spend"),
         "timing_choice": (third_of_month * 2 + (F.weekday("date") >= 5).cast("int")).cast("int"),
-        "rail_choice": F.array_position(F.lit(list(narration.RAILS)), F.col("rail")).cast("int") - 1,
+        "rail_choice": rail_number.cast("int"),
     })
 
     own = Lookup(_habits(payments))

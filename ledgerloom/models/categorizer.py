@@ -27,7 +27,7 @@ _SMOOTHING = 0.03
 
 
 class Categorizer:
-    """A fitted model. The rows that it takes need ``narration``, ``amount`` and ``rule_category``."""
+    """A fitted model for rows with ``narration``, ``amount`` and ``rule_category``."""
 
     def __init__(self, pipeline: PipelineModel | None):
         self._pipeline = pipeline

@@ -9,7 +9,7 @@ import hashlib
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.frames import with_computed
+from ledgerloom.operators.frames import columns_of, with_computed
 from ledgerloom.operators.lookups import Lookup
 from ledgerloom.operators.matching import (
     AutomatonMatcher,
@@ -57,14 +57,17 @@ class RuleBook:
 
     def categorize(self, transactions: DataFrame) -> DataFrame:
         """Add ``category`` and the deciding ``rule_id``, which is null if no rule matches."""
-        return self._matcher.first(_with_text(transactions)).withColumns({
-            "category": F.coalesce("_winner.category", F.lit(UNCATEGORIZED)),
-            "rule_id": F.col("_winner.rule_id"),
-        }).drop("_text", "_winner")
+        rows, winner = self._matcher.first(_with_text(transactions))
+        return rows.select(
+            *columns_of(transactions, "category", "rule_id"),
+            F.coalesce(winner["category"], F.lit(UNCATEGORIZED)).alias("category"),
+            winner["rule_id"].alias("rule_id"),
+        )
 
     def with_matches(self, transactions: DataFrame) -> DataFrame:
         """Add ``matched_rules``: the ids of all matching rules, the winner first."""
-        return self._matcher.every(_with_text(transactions)).drop("_text")
+        rows, ids = self._matcher.every(_with_text(transactions))
+        return rows.select(*columns_of(transactions), ids.alias("matched_rules"))
 
     def stamp(self) -> str:
         """A digest that changes whenever a usable rule does."""
@@ -107,12 +110,12 @@ def categorize_with_account_rules(
     )
     if listed.measured["full_lists"]:
         unsettled = F.col("_has_more") & F.isnull("_own")
-        rows = JoinMatcher(own, PER_ACCOUNT).first(materialize(rows), among=unsettled)
-        rows = rows.withColumn("_own", F.coalesce("_own", "_winner"))
+        rows, joined = JoinMatcher(own, PER_ACCOUNT).first(materialize(rows), among=unsettled)
+        rows = rows.withColumn("_own", F.coalesce("_own", joined))
 
     source = F.when(F.isnotnull("_own"), "account").when(F.isnotnull("rule_id"), "live")
     return rows.select(
-        *transactions.columns,
+        *columns_of(transactions, "category"),
         F.coalesce("_own.category", "category").alias("category"),
         source.otherwise("none").alias("source"),
         F.col("_own.rule_id").alias("account_rule_id"),

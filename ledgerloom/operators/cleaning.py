@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from ledgerloom.functions import cells
 from ledgerloom.functions.dates import month_of
 from ledgerloom.functions.money import AMOUNT
-from ledgerloom.operators.frames import with_computed
-from ledgerloom.schema import RAW_CELLS, TRANSACTION_KEY, quoted, require_columns
+from ledgerloom.operators.frames import columns_of, with_computed
+from ledgerloom.schema import RAW_CELLS, TRANSACTION_KEY, require_columns
 
 
 def tidy(lines: DataFrame, day_first: bool = True) -> DataFrame:
@@ -24,9 +24,16 @@ def tidy(lines: DataFrame, day_first: bool = True) -> DataFrame:
 def read_cells(lines: DataFrame, day_first: bool = True) -> DataFrame:
     """Like :func:`tidy`, but lines with a bad booking date stay, with a null ``date``."""
     require_columns(lines, RAW_CELLS, "The statement data")
-    passed_on = [quoted(name) for name in lines.columns if name not in RAW_CELLS]
     parsed = with_computed(lines, **_date_and_amounts(day_first))
-    return parsed.select(*passed_on, *_tidy_columns(day_first))
+    return parsed.select(*columns_of(lines, *RAW_CELLS), *_tidy_columns(day_first))
+
+
+def tidy_narrations(lines: DataFrame) -> DataFrame:
+    """The rows of :func:`tidy` with only date, month and narration, so that no amount is read."""
+    require_columns(lines, RAW_CELLS, "The statement data")
+    dated = with_computed(lines, date=_date_and_amounts(True)["date"]).where(F.isnotnull("date"))
+    date, month, narration, *_ = _tidy_columns(True)
+    return dated.select(*columns_of(lines, *RAW_CELLS), date, month, narration)
 
 
 @cache

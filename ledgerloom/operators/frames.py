@@ -8,8 +8,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ledgerloom.schema import quoted
 
-def with_computed(frame: DataFrame, **columns: Column) -> DataFrame:
+
+def columns_of(frame: DataFrame, *left_out: str) -> list[str]:
+    """The frame's columns but some, in a form that ``select`` accepts whatever their names hold."""
+    return [quoted(name) for name in frame.columns if name not in left_out]
+
+
+def with_computed(frame: DataFrame, kept: Sequence[str] = ("*",), **columns: Column) -> DataFrame:
     """Add costly columns that are evaluated once per row, however later steps use them.
 
     Spark copies a plain column's expression into each filter that mentions it. It never copies
@@ -17,7 +24,7 @@ def with_computed(frame: DataFrame, **columns: Column) -> DataFrame:
     also gets a generated method of its own, which keeps each small enough for the JVM to compile.
     """
     fields = F.struct(*(column.alias(name) for name, column in columns.items()))
-    return frame.select("*", F.inline(F.array(fields)))
+    return frame.select(*kept, F.inline(F.array(fields)))
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:

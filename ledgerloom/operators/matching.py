@@ -1,8 +1,9 @@
 """Three ways to search text for ordered keyword rules. They differ only in what they cost.
 
-A matcher takes rows with the upper-cased narration in ``_text``. ``first`` adds ``_winner``, a
-struct with the ``rule_id`` and ``category`` of the first matching rule. ``every`` adds
-``matched_rules``, the ids of all matching rules in their order.
+A matcher takes rows with the upper-cased narration in ``_text``. It returns them with working
+columns added, and an expression over these for the outcome. That of ``first`` is a struct with the
+``rule_id`` and ``category`` of the first matching rule; that of ``every`` lists the ids of all
+matching rules in their order.
 """
 
 from collections.abc import Iterator, Sequence
@@ -15,12 +16,15 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions import keywords
 from ledgerloom.operators.frames import with_computed
+from ledgerloom.operators.lookups import lookup
 from ledgerloom.session import materialize
 
-# More keywords than this make a generated method too long for the JVM to compile.
-_KEYWORDS_PER_STEP = 80
+# The JVM does not compile methods of over 8,000 bytes; this many keywords stay well below that.
+_KEYWORDS_PER_STEP = 40
 _WIDEST_ANCHOR = 32
 
+Search = tuple[DataFrame, Column]
+
 
 class Rule(NamedTuple):
     """A rule with its keyword in upper case. Rules sort in the order in which they are tried."""
@@ -42,14 +46,13 @@ class ExpressionMatcher:
     def __init__(self, rules: Sequence[Rule]):
         self._rules = tuple(rules)
 
-    def first(self, rows: DataFrame) -> DataFrame:
+    def first(self, rows: DataFrame) -> Search:
         steps, winner = _first_match_steps(self._rules)
-        return self._after(steps, rows).withColumn("_winner", winner).drop("_lacking", *steps)
+        return self._after(steps, rows), winner
 
-    def every(self, rows: DataFrame) -> DataFrame:
+    def every(self, rows: DataFrame) -> Search:
         steps = _every_match_steps(self._rules)
-        found = self._after(steps, rows).withColumn("matched_rules", F.concat(*steps))
-        return found.drop("_lacking", *steps)
+        return self._after(steps, rows), F.concat(*steps)
 
     @staticmethod
     def _after(steps: dict[str, Column], rows: DataFrame) -> DataFrame:
@@ -74,7 +77,7 @@ class AutomatonMatcher:
         by_rank = pd.DataFrame(rules)[["rule_id", "category"]].astype({"rule_id": "Int64"})
         self._shipped = spark.sparkContext.broadcast((automaton, by_rank))
 
-    def first(self, rows: DataFrame) -> DataFrame:
+    def first(self, rows: DataFrame) -> Search:
         shipped = self._shipped
 
         @F.pandas_udf("rule_id bigint, category string")
@@ -85,9 +88,9 @@ class AutomatonMatcher:
                     [min([ranks[0] for _, ranks in automaton.iter(text)] or [-1]) for text in texts]
                 )
 
-        return with_computed(rows, _winner=first_rule("_text"))
+        return with_computed(rows, _found=first_rule("_text")), F.col("_found")
 
-    def every(self, rows: DataFrame) -> DataFrame:
+    def every(self, rows: DataFrame) -> Search:
         shipped = self._shipped
 
         @F.pandas_udf("array<bigint>")
@@ -102,7 +105,7 @@ class AutomatonMatcher:
             for texts in batches:
                 yield texts.map(found)
 
-        return with_computed(rows, matched_rules=every_rule("_text"))
+        return with_computed(rows, _found=every_rule("_text")), F.col("_found")
 
 
 class JoinMatcher:
@@ -114,16 +117,15 @@ class JoinMatcher:
     def __init__(self, rules: DataFrame, scope: Sequence[str] = ()):
         self._rules, self._scope = rules, list(scope)
 
-    def first(self, rows: DataFrame, among: Column | None = None) -> DataFrame:
+    def first(self, rows: DataFrame, among: Column | None = None) -> Search:
         """``among`` spares the search for rows that are known not to need it."""
         searched = rows if among is None else rows.where(among)
-        winners = self._per_text(searched, F.min(as_rule()).alias("_winner"))
-        return rows.join(winners, [*self._scope, "_text"], "left")
+        found = self._per_text(searched, F.min(as_rule()))
+        return rows.join(found, [*self._scope, "_text"], "left"), F.col("_found")
 
-    def every(self, rows: DataFrame) -> DataFrame:
-        ids = F.sort_array(F.collect_list(as_rule()))["rule_id"].alias("matched_rules")
-        found = rows.join(self._per_text(rows, ids), [*self._scope, "_text"], "left")
-        return found.withColumn("matched_rules", F.coalesce("matched_rules", F.array()))
+    def every(self, rows: DataFrame) -> Search:
+        found = self._per_text(rows, F.sort_array(F.collect_list(as_rule()))["rule_id"])
+        return rows.join(found, [*self._scope, "_text"], "left"), F.coalesce("_found", F.array())
 
     def _per_text(self, rows: DataFrame, measure: Column) -> DataFrame:
         """An aggregate over the rules that each distinct text matches.
@@ -144,13 +146,13 @@ class JoinMatcher:
 
         texts = materialize(rows.select(*scope, text, F.xxhash64(text).alias("_hash")).distinct())
         every_piece = F.array_distinct(F.concat(*map(pieces_of, widths or [1])))
-        return materialize(
+        return lookup(
             texts.select(*scope, "_hash", F.explode(every_piece).alias("_piece"))
             .join(anchored, [*scope, "_piece"])
             .join(texts.hint("merge"), [*scope, "_hash"])
             .where(text.contains(F.col("keyword")))
             .groupBy(*scope, text)
-            .agg(measure)
+            .agg(measure.alias("_found"))
         )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions import cells, narration
-from ledgerloom.operators.frames import with_computed
+from ledgerloom.operators.frames import columns_of, with_computed
 from ledgerloom.operators.graph import components
 from ledgerloom.operators.lookups import lookup
 from ledgerloom.session import materialize
@@ -16,7 +16,7 @@ def with_merchant(transactions: DataFrame) -> DataFrame:
     """Add ``merchant``, read from the cleaned narration. Filter first where that is possible."""
     printed, stripped, merchant = _merchant_steps()
     with_payee = transactions.withColumn("_payee", printed).withColumn("_payee", stripped)
-    return with_computed(with_payee, merchant=merchant).drop("_payee")
+    return with_computed(with_payee, columns_of(transactions, "merchant"), merchant=merchant)
 
 
 def with_payment_fields(transactions: DataFrame) -> DataFrame:

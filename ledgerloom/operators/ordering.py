@@ -44,7 +44,7 @@ def top(frame: DataFrame, groups: Sequence[str], order: Order, count: int) -> Da
     Spark keeps only each task's own best rows before it shuffles, so large groups do no harm.
     """
     if not groups:
-        frame = frame.orderBy(*order).limit(count)
+        return ranked(frame.orderBy(*order).limit(count), groups, order)
     return ranked(frame, groups, order).where(F.col("place") <= count)
 
 

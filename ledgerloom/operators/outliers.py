@@ -87,6 +87,9 @@ def trailing_outliers(
     def score(value: str) -> Column:
         return z_score(F.col(value), F.col("baseline_mean"), F.col("baseline_std"))
 
+    def is_unusual(value: str) -> Column:
+        return is_beyond(score(value), threshold)
+
     day = ["account_id", "category", "date"]
     series = Window.partitionBy("account_id", "category").orderBy(F.unix_date("date"))
     unusual_days = (
@@ -100,12 +103,12 @@ def trailing_outliers(
         )
         .where(F.col("rows") >= fewest_rows)
         .withColumns({"baseline_mean": moments.mean(), "baseline_std": moments.std()})
-        .where(is_beyond(score("day_lowest"), threshold) | is_beyond(score("day_highest"), threshold))
+        .where(is_unusual("day_lowest") | is_unusual("day_highest"))
         .select(*day, F.col("rows").alias("baseline_rows"), "baseline_mean", "baseline_std")
     )
     return (
         spend.join(lookup(unusual_days), day)
-        .where(is_beyond(score("spend"), threshold))
+        .where(is_unusual("spend"))
         .select(
             "line_id", "account_id", "date", "category", "spend",
             "baseline_rows", "baseline_mean", "baseline_std", score("spend").alias("z_score"),

@@ -81,11 +81,12 @@ def frequent_merchants(spend: DataFrame, share: float = 0.005, error: float = 0.
             F.count("*").alias("payments"),
             F.expr(f"approx_top_k_accumulate(merchant, {tracked})").alias("names"),
         )
+        # Without a key, tasks that got no summary would emit an empty one, on which Spark fails.
+        .groupBy(F.lit("all"))
         .agg(
             F.sum("payments").alias("total_transactions"),
             F.expr(f"approx_top_k_combine(names, {tracked})").alias("names"),
         )
-        .where(everything > 0)
         .select(everything, F.inline(F.expr(f"approx_top_k_estimate(names, {most})")))
         .where(F.col("count") >= everything * (share - error / 2))
         .select(

@@ -70,7 +70,7 @@ def holder_summary(distinct: DataFrame, accounts: DataFrame) -> DataFrame:
     """Each person's headline figures over all their accounts, without money moved between them."""
     held = accounts.where(F.isnotnull("holder_id")).select("account_id", "holder_id")
     rows = materialize(
-        distinct.join(held, "account_id").select("holder_id", "account_id", "date", "ref_no", "amount")
+        distinct.select("account_id", "date", "ref_no", "amount").join(held, "account_id")
     )
     # A leg has a partner in another account exactly if the lowest or the highest is not its own.
     own = F.col("account_id")
@@ -96,10 +96,11 @@ def transfer_groups(transactions: DataFrame) -> DataFrame:
     If a payment key has any pair at all, its pairs connect all its accounts. Linking each of them
     to the lowest gives the same circles, and the number of pairs follows from the counts of legs.
     """
+    is_debit = F.col("is_debit")
     parties = materialize(
         _distinct_legs(transactions)
         .groupBy(*_PAYMENT, "account_id")
-        .agg(F.count_if("is_debit").alias("debits"), F.count_if(~F.col("is_debit")).alias("credits"))
+        .agg(F.count_if(is_debit).alias("debits"), F.count_if(~is_debit).alias("credits"))
     )
     debits, credits = (F.col(legs).cast("decimal(14, 0)") for legs in ("debits", "credits"))
     pairs = F.sum(debits) * F.sum("credits") - F.sum(debits * credits)
@@ -137,7 +138,7 @@ def _with_payment_key(legs: DataFrame) -> DataFrame:
 
 
 def _partner_accounts(rows: DataFrame) -> DataFrame:
-    """By a leg's own values, the ``lowest`` and ``highest`` of its holder's accounts with a partner."""
+    """Per leg, the ``lowest`` and ``highest`` of its holder's accounts that hold a partner."""
     def accounts_where(side: Column) -> Column:
         account = F.when(side, F.col("account_id"))
         return F.struct(F.min(account).alias("lowest"), F.max(account).alias("highest"))

@@ -26,7 +26,7 @@ def categorize_large_rule_set(spark: SparkSession, data_dir: str) -> DataFrame:
 def categorize_with_account_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each transaction's category when its account's own rules go before the shared ones."""
     return categorize.categorize_with_account_rules(
-        inputs.tidy(spark, data_dir).select("line_id", "account_id", "narration"),
+        inputs.narrations(spark, data_dir).select("line_id", "account_id", "narration"),
         inputs.table(spark, data_dir, "account_rules"),
         inputs.rules(spark, data_dir),
     ).drop("narration")
@@ -34,7 +34,7 @@ def categorize_with_account_rules(spark: SparkSession, data_dir: str) -> DataFra
 
 def category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many transactions each category has, credits included: the first check of the rules."""
-    return spending.category_counts(inputs.categorized(spark, data_dir))
+    return spending.category_counts(_categorized_text(spark, data_dir))
 
 
 def uncategorized_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +44,7 @@ def uncategorized_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rule_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much the rules leave uncategorized or to the catch-all, by month and overall."""
-    return rule_audit.coverage(inputs.categorized(spark, data_dir))
+    return rule_audit.coverage(_categorized_text(spark, data_dir))
 
 
 def category_samples(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
@@ -54,12 +54,13 @@ def category_samples(spark: SparkSession, data_dir: str, seed: int = 0) -> DataF
 
 def rule_hit_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each live keyword matches and decides, which exposes unused and shadowed rules."""
-    return rule_audit.rule_hits(inputs.tidy(spark, data_dir), inputs.rules(spark, data_dir))
+    return rule_audit.rule_hits(inputs.narrations(spark, data_dir), inputs.rules(spark, data_dir))
 
 
 def rule_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of categories between which only the order of the rules decides."""
-    return rule_audit.rule_conflicts(inputs.tidy(spark, data_dir), inputs.rules(spark, data_dir))
+    rules = inputs.rules(spark, data_dir)
+    return rule_audit.rule_conflicts(inputs.narrations(spark, data_dir), rules)
 
 
 def rule_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,8 +76,13 @@ def keyword_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def greedy_keyword_cover(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten new keywords that, one after another, resolve the most unrecognised transactions."""
-    return new_keywords.greedy_keyword_cover(inputs.categorized(spark, data_dir))
+    return new_keywords.greedy_keyword_cover(_categorized_text(spark, data_dir))
 
 
 def _categories(spark: SparkSession, data_dir: str, rules: RuleBook) -> DataFrame:
-    return rules.categorize(inputs.tidy(spark, data_dir)).select("line_id", "category", "rule_id")
+    categorized = rules.categorize(inputs.narrations(spark, data_dir))
+    return categorized.select("line_id", "category", "rule_id")
+
+
+def _categorized_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    return inputs.rules(spark, data_dir).categorize(inputs.narrations(spark, data_dir))

@@ -29,6 +29,11 @@ def tidy(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.tidy(lines(spark, data_dir))
 
 
+def narrations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tidy rows without their amounts, for queries about the text alone."""
+    return cleaning.tidy_narrations(lines(spark, data_dir))
+
+
 def distinct(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tidy rows without those that exports merely repeat."""
     return cleaning.distinct_transactions(tidy(spark, data_dir))

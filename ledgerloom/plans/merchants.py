@@ -8,21 +8,21 @@ from ledgerloom.plans import inputs
 
 def extract_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
     """The merchant or payee that each narration names."""
-    return merchants.with_merchant(inputs.tidy(spark, data_dir)).select("line_id", "merchant")
+    return merchants.with_merchant(inputs.narrations(spark, data_dir)).select("line_id", "merchant")
 
 
 def parse_narration_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each narration's payment rail, address, bank code, payment number, remark and masked card."""
-    return merchants.with_payment_fields(inputs.tidy(spark, data_dir)).select(
+    return merchants.with_payment_fields(inputs.narrations(spark, data_dir)).select(
         "line_id", "rail", "address", "bank_code", "payment_ref", "remark", "card"
     )
 
 
 def similar_merchant_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of merchant names one character apart, which are likely misspellings of one shop."""
-    return merchants.similar_names(inputs.tidy(spark, data_dir))
+    return merchants.similar_names(inputs.narrations(spark, data_dir))
 
 
 def merchant_alias_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """A canonical name for every spelling, found by following shared payment addresses."""
-    return merchants.alias_groups(inputs.tidy(spark, data_dir))
+    return merchants.alias_groups(inputs.narrations(spark, data_dir))

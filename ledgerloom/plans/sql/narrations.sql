@@ -18,7 +18,7 @@ WITH printed AS (
 SELECT narration, upper(replace(narration, 'ß', 'SS')) AS shouted,
     CASE
         WHEN payee IS NOT NULL THEN coalesce(array_to_string(
-            [upper(replace(run[1], 'ß', 'SS')) || lower(run[2:]) FOR run IN runs], ''), '')
+            [if(run[1] = 'ß', 'Ss', upper(run[1])) || lower(run[2:]) FOR run IN runs], ''), '')
         WHEN narration LIKE 'NWD-%' THEN 'ATM Withdrawal'
         WHEN narration LIKE 'CHQ PAID%' THEN 'Cheque Payment'
         ELSE 'Other'

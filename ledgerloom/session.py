@@ -13,6 +13,8 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Exports are a few kilobytes each; the default of 4 MB per file would give a task only 32.
+    "spark.sql.files.openCostInBytes": "128k",
     # Spark removes a checkpoint once no DataFrame refers to it any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Noting the Python line behind every Column makes building a plan ten times slower.

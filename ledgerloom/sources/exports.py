@@ -44,6 +44,8 @@ _CSV_OPTIONS = {
     "columnNameOfCorruptRecord": "raw",
     "recursiveFileLookup": True,
     "inputBufferSize": 1 << 14,
+    # A file without line feeds is one record. Past this many cells Spark fails, naming the file.
+    "maxColumns": 1 << 18,
 }
 
 

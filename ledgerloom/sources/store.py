@@ -74,7 +74,8 @@ class Store:
         """The Parquet folders that hold the table's current rows, for any other reader."""
         folders = self._folders(table)
         wanted = folders if partitions is None else {str(value) for value in partitions}
-        return [f"{self.folder}/{name}" for value in sorted(wanted) for name in folders.get(value, ())]
+        names = [name for value in sorted(wanted) for name in folders.get(value, ())]
+        return [f"{self.folder}/{name}" for name in names]
 
     def read(
         self, table: str, partitions: Iterable | None = None, like: DataFrame | None = None

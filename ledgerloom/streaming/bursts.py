@@ -39,7 +39,8 @@ def _extend_runs(debits: DataFrame, store: Store) -> dict[str, Write]:
     })
     # Debits within one pause-long slot always share a run. Summing slots first leaves the busiest
     # account with 48 rows a day.
-    slots = _as_runs(singles.groupBy("account_id", period_of("sent_at", LONGEST_PAUSE).alias("run")))
+    slot = period_of("sent_at", LONGEST_PAUSE)
+    slots = _as_runs(singles.groupBy("account_id", slot.alias("run")))
 
     within_reach = []
     if arrivals.earliest is not None:

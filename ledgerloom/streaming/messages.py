@@ -83,14 +83,15 @@ class Arrivals:
         return self.counted.where("is_new").select(*self._shape.columns)
 
     def stored_nearby(self, margin: int = 0) -> DataFrame:
-        """Earlier batches' messages, at least those within ``margin`` microseconds of this one's."""
+        """Stored messages, at least those sent within ``margin`` microseconds of this batch's."""
         if self.earliest is None:
             return self._shape.limit(0)
         reach = -(-margin // WEEK)
         weeks = {week + step for week in self._weeks for step in range(-reach, reach + 1)}
-        span = (F.timestamp_micros(F.lit(end)) for end in (self.earliest - margin, self.latest + margin))
+        start = F.timestamp_micros(F.lit(self.earliest - margin))
+        end = F.timestamp_micros(F.lit(self.latest + margin))
         stored = self._store.read(self._table, weeks, like=self._shape)
-        return stored.where(F.col("sent_at").between(*span))
+        return stored.where(F.col("sent_at").between(start, end))
 
     def remembered(self) -> dict[str, Write]:
         """The write that adds the new messages to the stored table."""

@@ -19,7 +19,8 @@ def add_to_monthly_totals(
     """
     def summed(parts: DataFrame) -> DataFrame:
         return parts.groupBy("account_id", "month", "category").agg(
-            F.sum("transactions").alias("transactions"), *(total(name).alias(name) for name in money)
+            F.sum("transactions").alias("transactions"),
+            *(total(name).alias(name) for name in money),
         )
 
     change, touched = materialize_measuring(

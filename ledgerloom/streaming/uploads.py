@@ -21,7 +21,7 @@ def submit(uploads: DataFrame, landing: str) -> Store:
     """Put uploads in a watched landing folder.
 
     A stream never hears of a file without records. Missing and empty uploads are therefore set
-    aside here, in the table ``refused_files`` of the returned store, ``<landing>/_without_records``.
+    aside here, in the table ``refused_files`` of the store ``<landing>/_without_records``.
     """
     receipts = land_uploads(uploads, landing)
     refused = (

@@ -137,7 +137,7 @@ def _uploads(draw, lines):
         writer = csv.writer(text, lineterminator=draw.choice(["\n", "\r\n"]))
         writer.writerow(name for name, _ in columns)
         for content in [*stored, *stored[:2], *(_cells(draw) for _ in range(draw.randrange(50)))]:
-            writer.writerow(content[cell] for _, cell in columns)
+            writer.writerow(content.get(cell) for _, cell in columns)
         when = NOON + timedelta(hours=draw.randrange(3))
         uploads.append(upload(number, text.getvalue(), account_id=account, uploaded_at=when))
     return uploads

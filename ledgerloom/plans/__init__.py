@@ -1,4 +1,8 @@
-"""Named queries. Each takes ``(spark, data_dir)`` and returns one DataFrame."""
+"""Named queries. Each takes ``(spark, data_dir)`` and returns one DataFrame.
+
+A query that also stores tables takes a ``folder`` for them. Without one it uses a new folder below
+``spark.checkpoint.dir``.
+"""
 
 import inspect
 import pkgutil

@@ -15,10 +15,11 @@ def tidy_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs.tidy(spark, data_dir)
 
 
-def rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def rejected_lines(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The lines that cleaning drops, with the reason, kept in a quarantine table for repair."""
     lines = inputs.table(spark, data_dir, "statement_lines").drop("landed_at")
-    return extracts.quarantine(lines, new_work_folder(spark, "quarantine")).read("quarantine")
+    store = extracts.quarantine(lines, folder or new_work_folder(spark, "quarantine"))
+    return store.read("quarantine")
 
 
 def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,8 +37,8 @@ def dedupe_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs.distinct(spark, data_dir)
 
 
-def date_sorted_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def date_sorted_export(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """All tidy rows exported in date order and numbered from 0."""
-    folder = new_work_folder(spark, "export")
+    folder = folder or new_work_folder(spark, "export")
     exported = extracts.export_by_date(inputs.lines(spark, data_dir), folder).read("transactions")
     return exported.select("row_no", "line_id", "account_id", "date", "narration", "amount")

@@ -1,4 +1,4 @@
-"""Queries that fit a model. Each keeps the model or its figures in ``folder``, or a fresh one."""
+"""Queries that fit a model, and store it or the figures that describe it."""
 
 from datetime import date
 

@@ -11,28 +11,32 @@ from ledgerloom.schema import PER_ACCOUNT
 from ledgerloom.session import new_work_folder
 
 
-def account_report_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+def account_report_tables(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Every account's five report tables, written and read back as one row per figure."""
-    folder = new_work_folder(spark, "report")
+    folder = folder or new_work_folder(spark, "report")
     store = reports.account_reports(inputs.ledger(spark, data_dir), folder)
     tables = {name: store.read(name) for name in reporting.REPORT_TABLES}
     return reporting.figures(tables, PER_ACCOUNT)
 
 
-def single_month_report(spark: SparkSession, data_dir: str, month: str = "2025-03") -> DataFrame:
+def single_month_report(
+    spark: SparkSession, data_dir: str, folder: str | None = None, month: str = "2025-03"
+) -> DataFrame:
     """One month's report for all accounts together, from that month of the stored ledger."""
     reports.checked_month(month)
     store = reports.month_report(
-        stored_ledger(spark, data_dir), month, new_work_folder(spark, "month-report")
+        stored_ledger(spark, data_dir), month, folder or new_work_folder(spark, "month-report")
     )
     sections = ("summary", "category_totals", "top_merchants", "outliers")
     return reporting.figures({name: store.read(name) for name in sections})
 
 
-def exploration_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def exploration_run(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """An analyst's whole review in one run; returns each category's rows, spend and outliers."""
-    review = reports.explore(inputs.ledger(spark, data_dir), new_work_folder(spark, "exploration"))
-    return review.read("categories")
+    folder = folder or new_work_folder(spark, "exploration")
+    return reports.explore(inputs.ledger(spark, data_dir), folder).read("categories")
 
 
 def summary_page_text(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,35 +8,43 @@ from ledgerloom.session import new_work_folder
 from ledgerloom.sources.exports import Exports, receive_uploads
 
 
-def load_statement_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_statement_files(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """The uploads as one tidy table; refused files and undated records are set aside."""
-    store = exports.load(_received(spark, data_dir), new_work_folder(spark, "load"))
+    store = exports.load(_received(spark, data_dir), folder or new_work_folder(spark, "load"))
     return store.read("transactions")
 
 
-def validate_statement_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_statement_files(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """For every upload: whether it loads, the columns it lacks and the records it would lose."""
-    store = exports.validate(_received(spark, data_dir), new_work_folder(spark, "validate"))
-    return store.read("verdicts").select(
-        "file_id", "status", "missing_columns", "records", "dropped_records"
-    )
+    folder = folder or new_work_folder(spark, "validate")
+    verdicts = exports.validate(_received(spark, data_dir), folder).read("verdicts")
+    return verdicts.select("file_id", "status", "missing_columns", "records", "dropped_records")
 
 
-def analyze_statement_files(spark: SparkSession, data_dir: str, top_n: int = 10) -> DataFrame:
+def analyze_statement_files(
+    spark: SparkSession, data_dir: str, folder: str | None = None, top_n: int = 10
+) -> DataFrame:
     """Headline figures, top merchants and the number of outliers of each upload on its own."""
     analysis = exports.analyze(
         _received(spark, data_dir),
         inputs.rules(spark, data_dir),
-        new_work_folder(spark, "analyze"),
+        folder or new_work_folder(spark, "analyze"),
         top_n,
     )
     return exports.overview(analysis, "file_id")
 
 
-def merge_uploads_into_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_uploads_into_ledger(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """The stored distinct transactions after all uploads were merged in without doubling any."""
     rules = inputs.rules(spark, data_dir)
-    store = merging.start(inputs.lines(spark, data_dir), rules, new_work_folder(spark, "merge"))
+    folder = folder or new_work_folder(spark, "merge")
+    store = merging.start(inputs.lines(spark, data_dir), rules, folder)
     merging.merge(store, inputs.table(spark, data_dir, "statement_files"), rules)
     return merging.read(store)
 

@@ -7,7 +7,7 @@ first record is checked as its header, and tells where that file keeps the seven
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
-from functools import cache, reduce
+from functools import cache, lru_cache, reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
@@ -35,6 +35,9 @@ HEADER_NAMES = {
 # Files are first read with room for this many cells, and again if a header turns out wider.
 USUAL_WIDTH = 16
 
+# A file without line feeds is one record. Past this many cells Spark fails, naming the file.
+MOST_CELLS = 1 << 18
+
 # Records are regrouped in runs of 2^16, which gathers small files and spreads large ones.
 _RUN_BITS = 16
 
@@ -44,8 +47,6 @@ _CSV_OPTIONS = {
     "columnNameOfCorruptRecord": "raw",
     "recursiveFileLookup": True,
     "inputBufferSize": 1 << 14,
-    # A file without line feeds is one record. Past this many cells Spark fails, naming the file.
-    "maxColumns": 1 << 18,
 }
 
 
@@ -120,10 +121,11 @@ def read_exports(spark: SparkSession, path: str, multi_line: bool = True) -> Exp
 
 def receive_uploads(uploads: DataFrame, landing: str) -> Exports:
     """Put uploads in an empty landing folder and read them, keyed by file_id and account_id."""
-    receipts = land_uploads(uploads, landing)
+    receipts, longest_line = land_uploads(uploads, landing)
 
     def read(width: int) -> DataFrame:
-        return scan_records(uploads.sparkSession.read, without_wildcards(landing), width)
+        reader = uploads.sparkSession.read
+        return scan_records(reader, without_wildcards(landing), width, most_cells=longest_line + 1)
 
     return parse_records(read(USUAL_WIDTH), upload_keys(), read).among(receipts)
 
@@ -133,31 +135,16 @@ def scan_records(
     path: str | list[str],
     width: int,
     multi_line: bool = True,
+    most_cells: int = MOST_CELLS,
 ) -> DataFrame:
     """The records that are not blank, with their file's ``path`` and first ``width`` ``cells``.
 
     ``room`` is the number of cells to allow for if the record might be a header, and
     ``in_first_part`` says whether it comes from the part of its file where the header is.
     """
-    slots = [f"c{index}" for index in range(width)]
-    # ``raw`` holds the text of every record that has fewer or more cells than there are slots.
-    schema = ", ".join(f"{name} string" for name in [*slots, "raw"])
-    raw = F.col("raw")
-    might_be_header = reduce(
-        and_, (raw.contains(bank) | raw.contains(tidy) for bank, tidy in HEADER_NAMES.values())
-    )
-    return (
-        reader.schema(schema)
-        .options(multiLine=multi_line, **_CSV_OPTIONS)
-        .csv(path)
-        .where(~_is_blank(slots))
-        .select(
-            F.col("_metadata.file_path").alias("path"),
-            (F.col("_metadata.file_block_start") == 0).alias("in_first_part"),
-            F.array(*slots).alias("cells"),
-            F.when(might_be_header, F.regexp_count(raw, F.lit(",")) + 1).alias("room"),
-        )
-    )
+    schema, is_blank, columns = _record_layout(width)
+    reader = reader.schema(schema).options(maxColumns=most_cells, **_CSV_OPTIONS)
+    return reader.csv(path, multiLine=multi_line).where(~is_blank).select(*columns)
 
 
 def parse_records(
@@ -189,9 +176,24 @@ def parse_records(
     return Exports(list(keys), headers.rows.select(*keys, "status", "missing_columns"), lines)
 
 
-def _is_blank(slots: list[str]) -> Column:
-    lone_cell = F.when(F.coalesce(*slots[1:]).isNull(), F.col(slots[0]))
-    return F.coalesce("raw", lone_cell, F.lit(",")).rlike(r"^[ \r\n]*+\z")
+@lru_cache(maxsize=4)
+def _record_layout(width: int) -> tuple[str, Column, tuple[Column, ...]]:
+    """The schema to scan with, the test for a blank line, and the columns of a record."""
+    slots = [f"c{index}" for index in range(width)]
+    # ``raw`` holds the text of every record that has fewer or more cells than there are slots.
+    schema = ", ".join(f"{name} string" for name in [*slots, "raw"])
+    raw = F.col("raw")
+    is_blank = raw.isNotNull() & raw.rlike(r"^[ \r\n]*+\z")
+    might_be_header = reduce(
+        and_, (raw.contains(bank) | raw.contains(tidy) for bank, tidy in HEADER_NAMES.values())
+    )
+    columns = (
+        F.col("_metadata.file_path").alias("path"),
+        (F.col("_metadata.file_block_start") == 0).alias("in_first_part"),
+        F.array(*slots).alias("cells"),
+        F.when(might_be_header, F.regexp_count(raw, F.lit(",")) + 1).alias("room"),
+    )
+    return schema, is_blank, columns
 
 
 def _checked_headers(records: DataFrame, keys: list[str]) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import uuid
 from collections.abc import Iterator
+from typing import NamedTuple
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -9,7 +10,7 @@ from pyarrow.fs import FileSystem as ArrowFileSystem
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.session import materialize
+from ledgerloom.session import materialize_measuring
 from ledgerloom.sources.files import FileSystem
 
 LANDED_FILES = "*[0-9]_*[0-9].csv"
@@ -17,6 +18,19 @@ LANDED_FILES = "*[0-9]_*[0-9].csv"
 _LANDED_NAME = r"/(-?[0-9]+)_(-?[0-9]+)\.csv\z"
 _FILES_PER_FOLDER = 10_000
 _FOLDERS = 4096
+_ORDINARY_LINE = 20_000
+
+
+class Landed(NamedTuple):
+    """What :func:`land_uploads` learned on the way.
+
+    ``receipts`` has each upload without its text, with ``is_present`` false if it had none and
+    ``is_blank`` true if it holds no record, not even a header. No line is longer than
+    ``longest_line``.
+    """
+
+    receipts: DataFrame
+    longest_line: int
 
 
 def upload_keys() -> dict[str, Column]:
@@ -27,12 +41,9 @@ def upload_keys() -> dict[str, Column]:
     }
 
 
-def land_uploads(uploads: DataFrame, folder: str) -> DataFrame:
+def land_uploads(uploads: DataFrame, folder: str) -> Landed:
     """Write each upload's ``csv_text``, byte for byte, to ``<n>/<account_id>_<file_id>.csv``.
 
-    Returns a receipt for each upload: its other columns, with ``is_present`` false if it had no
-    text and ``is_blank`` true if its text holds no record, not even a header.
-
     The executors write through Arrow's file systems, as Spark's writers can neither name a file nor
     leave its last line alone. A file is written under a hidden name and then renamed, so a watcher
     never sees half of it, and a task that is retried only writes the same bytes again.
@@ -55,10 +66,15 @@ def land_uploads(uploads: DataFrame, folder: str) -> DataFrame:
                     storage.move(draft, f"{root}/{subfolder}/{name}")
             yield batch.drop_columns(file_columns)
 
+    content = F.col("csv_text")
     named = uploads.withColumns({
-        "is_present": F.isnotnull("csv_text"),
-        "is_blank": F.col("csv_text").rlike(r"^\x{FEFF}?[ \r\n]*+\z"),
+        "is_present": content.isNotNull(),
+        "is_blank": content.rlike(r"^\x{FEFF}?[ \r\n]*+\z"),
+        "overlong": F.when(content.rlike(f"(?md)^.{{{_ORDINARY_LINE}}}"), F.length(content)),
         "subfolder": F.pmod(F.floor(F.col("file_id") / _FILES_PER_FOLDER), F.lit(_FOLDERS)),
         "name": F.concat("account_id", F.lit("_"), "file_id", F.lit(".csv")),
     })
-    return materialize(named.mapInArrow(write_files, named.drop(*file_columns).schema))
+    receipts, measured = materialize_measuring(
+        named.mapInArrow(write_files, named.drop(*file_columns).schema), longest=F.max("overlong")
+    )
+    return Landed(receipts.drop("overlong"), measured["longest"] or _ORDINARY_LINE)

@@ -23,7 +23,7 @@ def submit(uploads: DataFrame, landing: str) -> Store:
     A stream never hears of a file without records. Missing and empty uploads are therefore set
     aside here, in the table ``refused_files`` of the store ``<landing>/_without_records``.
     """
-    receipts = land_uploads(uploads, landing)
+    receipts = land_uploads(uploads, landing).receipts
     refused = (
         receipts.where(~F.col("is_present") | F.col("is_blank"))
         .withColumns(exports.refusal_without_records())

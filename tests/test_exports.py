@@ -39,7 +39,7 @@ def random_export(draw, extra_columns):
     for record in [header, *records]:
         lines += [*draw.choice([[], [], [], [""], ["   "]]), printed(record)]
     end = draw.choice(["\n", "\r\n"])
-    text = draw.choice(["", "\ufeff"]) + end.join(lines) + draw.choice(["", end])
+    text = draw.choice(["", "\ufeff"]) + end.join(lines) + draw.choice(["", end, end + " "])
     return text, [[(record[at:] or [""])[0] for at in spots] for record in records]
 
 
@@ -58,6 +58,7 @@ def test_cells_survive_any_layout_quoting_and_line_end(spark, tmp_path, extra_co
 def test_each_file_gets_its_own_verdict(spark, tmp_path):
     verdicts = {
         f"{HEADER}\n{RECORD}\n{HEADER}\n,,,,,,\n  ,\n\t\n": ("ok", None, 5, 4),
+        f"{HEADER}\n {',' * 15}": ("ok", None, 1, 1),
         HEADER: ("ok", None, 0, 0),
         None: ("missing", None, None, None),
         "": ("bad_header", EVERY_COLUMN, None, None),

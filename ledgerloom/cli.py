@@ -5,7 +5,10 @@ import logging
 import sys
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
+
 from ledgerloom import commands
+from ledgerloom.functions.cells import DAY_FIRST
 from ledgerloom.jobs.reports import checked_month
 from ledgerloom.operators.outliers import DEFAULT_THRESHOLD
 from ledgerloom.plans import catalog
@@ -44,6 +47,7 @@ _OPTIONS = {
         "help": "also write the report tables, by default to <input>_report",
         "action": "store_true",
     },
+    "date-format": {"help": "how dates are printed, such as dd-MM-yy", "default": DAY_FIRST},
     "single-line": {
         "help": "no cell holds a line feed, so many tasks may read one large file",
         "action": "store_true",
@@ -53,9 +57,9 @@ _OPTIONS = {
 
 # Each command with the options that it needs and those that it accepts.
 _COMMANDS: list[tuple[Callable, str, str]] = [
-    (commands.analyze, "input", "top-n report output rules threshold single-line"),
-    (commands.validate, "input output", "single-line"),
-    (commands.load, "input output", "single-line"),
+    (commands.analyze, "input", "top-n report output rules threshold date-format single-line"),
+    (commands.validate, "input output", "date-format single-line"),
+    (commands.load, "input output", "date-format single-line"),
     (commands.build_ledger, "data ledger", "rules"),
     (commands.recategorize, "ledger rules", ""),
     (commands.apply_corrections, "data ledger", ""),
@@ -103,7 +107,7 @@ def main(argv: Sequence[str] | None = None) -> int:
             if path is not None and not (path and FileSystem(spark, path).exists(path)):
                 raise FileNotFoundError(f"--{option} {path} was not found")
         args.run(spark, args)
-    except (FileNotFoundError, ValueError) as error:
+    except (AnalysisException, FileNotFoundError, ValueError) as error:
         print(f"ledgerloom: {error}", file=sys.stderr)
         return 1
     return 0

@@ -23,21 +23,7 @@ from ledgerloom.streaming.runner import StreamJob
 # The terminal shows this many files; the stored tables have them all.
 _FILES_SHOWN = 20
 
-
-def _alerts_job(tables: InputTables, rules: RuleBook) -> StreamJob:
-    history = spending.spend_rows(rules.categorize(cleaning.tidy(tables.lines())))
-    return alerts.job(tables.feed(), history, rules)
-
-
-FEED_JOBS = {
-    "ledger": lambda tables, rules: entries.ledger_job(tables.feed(), rules),
-    "monthly-spend": lambda tables, rules: entries.monthly_spend_job(tables.feed(), rules),
-    "alerts": _alerts_job,
-    "health": lambda tables, _: health.job(tables.feed()),
-    "balances": lambda tables, _: balances.job(tables.feed()),
-    "bursts": lambda tables, _: bursts.job(tables.feed()),
-    "transfers": lambda tables, _: transfers.job(tables.feed()),
-}
+FEED_JOBS = ("ledger", "monthly-spend", "alerts", "health", "balances", "bursts", "transfers")
 
 
 def analyze(spark: SparkSession, args: Namespace) -> None:
@@ -102,7 +88,7 @@ def apply_corrections(spark: SparkSession, args: Namespace) -> None:
 def account_reports(spark: SparkSession, args: Namespace) -> None:
     """Write the report tables of every account from the stored ledger."""
     rows = ledger.read(Store(spark, args.ledger))
-    _announce(reports.account_reports(rows, args.output, args.top_n))
+    _announce(reports.account_reports(rows, args.output, args.top_n, stored=True))
 
 
 def month_report(spark: SparkSession, args: Namespace) -> None:
@@ -112,7 +98,7 @@ def month_report(spark: SparkSession, args: Namespace) -> None:
 
 def explore(spark: SparkSession, args: Namespace) -> None:
     """Review the stored ledger: categories, rule coverage, spend, outliers and savings."""
-    _announce(reports.explore(ledger.read(Store(spark, args.ledger)), args.output))
+    _announce(reports.explore(ledger.read(Store(spark, args.ledger)), args.output, stored=True))
 
 
 def merge_uploads(spark: SparkSession, args: Namespace) -> None:
@@ -154,7 +140,7 @@ def watch(spark: SparkSession, args: Namespace) -> None:
 
 def follow(spark: SparkSession, args: Namespace) -> None:
     """Keep tables in step with the bank's live feed."""
-    _run(FEED_JOBS[args.job](InputTables(spark, args.data), _rules(spark, args)), args)
+    _run(_feed_job(spark, args), args)
 
 
 def query(spark: SparkSession, args: Namespace) -> None:
@@ -167,7 +153,7 @@ def query(spark: SparkSession, args: Namespace) -> None:
 
 
 def _exports(spark: SparkSession, args: Namespace) -> Exports:
-    return read_exports(spark, args.input, multi_line=not args.single_line)
+    return read_exports(spark, args.input, args.date_format, multi_line=not args.single_line)
 
 
 def _rules(spark: SparkSession, args: Namespace) -> RuleBook:
@@ -179,6 +165,29 @@ def _rules(spark: SparkSession, args: Namespace) -> RuleBook:
     return RuleBook(built_in_rules(spark))
 
 
+def _feed_job(spark: SparkSession, args: Namespace) -> StreamJob:
+    tables = InputTables(spark, args.data)
+    feed = tables.feed()
+    match args.job:
+        case "ledger":
+            return entries.ledger_job(feed, _rules(spark, args))
+        case "monthly-spend":
+            return entries.monthly_spend_job(feed, _rules(spark, args))
+        case "alerts":
+            rules = _rules(spark, args)
+            history = spending.spend_rows(rules.categorize(cleaning.tidy(tables.lines())))
+            return alerts.job(feed, history, rules)
+        case "health":
+            return health.job(feed)
+        case "balances":
+            return balances.job(feed)
+        case "bursts":
+            return bursts.job(feed)
+        case "transfers":
+            return transfers.job(feed)
+    raise ValueError(f"There is no feed job called {args.job}")
+
+
 def _run(job: StreamJob, args: Namespace) -> None:
     if args.every:
         job.start(args.output, args.every).awaitTermination()

@@ -1,28 +1,23 @@
-"""Mean and sample standard deviation of money where ``stddev_samp`` cannot serve.
+"""Mean and sample standard deviation of money, from sums that can be merged across days.
 
-Spark's aggregate takes no weights, and its results cannot be merged across days. Sums of values
-and of squares can. They are kept as decimals, so a rent that differs by one paisa keeps its tiny
-deviation instead of losing it to cancellation. Only when the squares overflow 38 digits does a
-floating-point copy of their sum take over.
+The sums are decimals, so a rent that differs by one paisa keeps its tiny deviation instead of
+losing it to cancellation. Only when the squares overflow 38 digits does a floating-point copy of
+their sum take over.
 """
 
 from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 
-def of_values(value: Column, times: Column | None = None) -> list[Column]:
-    """Aggregates for the moments of a value. ``times`` says how many rows each row stands for."""
-    def weighted(term: Column) -> Column:
-        return term if times is None else F.try_multiply(term, times)
-
-    square = weighted(value * value)
+def of_values(value: Column) -> list[Column]:
+    """Aggregates for the moments of a value."""
     return [
-        F.sum(weighted(F.lit(1))).alias("rows"),
+        F.count("*").alias("rows"),
         F.min(value).alias("lowest"),
         F.max(value).alias("highest"),
-        F.sum(weighted(value)).alias("total"),
-        F.when(F.count(square) == F.count("*"), F.try_sum(square)).alias("squares"),
-        F.sum(weighted(F.pow(value, 2))).alias("rough_squares"),
+        F.sum(value).alias("total"),
+        F.try_sum(value * value).alias("squares"),
+        F.sum(F.pow(value, 2)).alias("rough_squares"),
     ]
 
 

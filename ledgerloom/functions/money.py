@@ -33,4 +33,5 @@ def band(size: Column) -> Column:
     All possible amounts fit in 3,000 bands, so bands cut a sort by amount into pieces without a
     look at the data.
     """
-    return F.floor(F.log2(size.cast("double") + 1) * _BANDS_PER_DOUBLING)
+    doublings = F.log2(size.cast("double") + 1)
+    return F.coalesce(F.floor(doublings * _BANDS_PER_DOUBLING), F.lit(0))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.jobs.notices import warn_of_dropped, warn_of_refused
-from ledgerloom.operators import cleaning, outliers, reporting, spending
+from ledgerloom.operators import outliers, reporting, spending
 from ledgerloom.operators.categorize import RuleBook, ledger_rows
 from ledgerloom.session import materialize
 from ledgerloom.sources.exports import Exports
@@ -20,7 +20,7 @@ def validate(exports: Exports, folder: str) -> Store:
 
 def load(exports: Exports, folder: str) -> Store:
     """Store the tidy ``transactions``, the ``refused_files`` and a ``quarantine`` of records."""
-    return _publish(exports, folder, {"transactions": cleaning.tidy(exports.lines.drop("line_id"))})
+    return _publish(exports, folder, {"transactions": exports.transactions.drop("line_id")})
 
 
 def analyze(
@@ -38,7 +38,7 @@ def analyze(
     """
     by = exports.keys
     ledger = materialize(
-        ledger_rows(cleaning.tidy(exports.lines), rules).select(*by, *reporting.LEDGER_COLUMNS)
+        ledger_rows(exports.transactions, rules).select(*by, *reporting.LEDGER_COLUMNS)
     )
     contents = reporting.Report(ledger, by, threshold)
     flagged = contents.scored_spend.where("is_outlier").groupBy(*by).count()
@@ -69,8 +69,8 @@ def overview(analysis: Store, key: str) -> DataFrame:
 
 
 def _publish(exports: Exports, folder: str, tables: dict[str, DataFrame]) -> Store:
-    set_aside = {"refused_files": exports.refused, "quarantine": cleaning.rejected(exports.lines)}
-    store = Store(exports.files.sparkSession, folder).commit({**tables, **set_aside})
+    set_aside = {"refused_files": exports.refused, "quarantine": exports.undated}
+    store = Store(exports.files.sparkSession, folder).replace_all({**tables, **set_aside})
     warn_of_refused(store.read("refused_files"), exports.keys[0])
     warn_of_dropped(store.read("quarantine"))
     return store

@@ -64,7 +64,7 @@ def merge(store: Store, uploads: DataFrame, rules: RuleBook) -> MergeCounts:
 
     upserted = _upserted(ledger_rows(incoming.rows, rules), known.joinable)
     untouched = stored.join(known.joinable, _KEY, "left_anti")
-    quarantine = cleaning.rejected(exports.lines)
+    quarantine = exports.undated
     store.commit(
         {
             _TABLE: Write(stack([untouched, upserted]), "month", months),
@@ -91,8 +91,7 @@ def read(store: Store) -> DataFrame:
 def _sightings(exports: Exports) -> DataFrame:
     """The uploads' distinct transactions, with how many files hold each and which came first."""
     return (
-        cleaning.tidy(exports.lines)
-        .join(exports.files.select("file_id", "uploaded_at"), "file_id")
+        exports.transactions.join(exports.files.select("file_id", "uploaded_at"), "file_id")
         .groupBy(*_KEY)
         .agg(
             F.count_distinct("file_id").alias("files"),

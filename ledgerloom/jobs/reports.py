@@ -1,4 +1,8 @@
-"""Reports over the ledger. Each run replaces the earlier report in its folder as a whole."""
+"""Reports over the ledger. Each run replaces the earlier report in its folder as a whole.
+
+A report reads the ledger rows once per table. Unless the caller says that they are ``stored``
+already, they are first written to the shared folder.
+"""
 
 import logging
 import re
@@ -12,7 +16,7 @@ from ledgerloom.operators import reporting, rule_audit, spending
 from ledgerloom.operators.frames import stack
 from ledgerloom.operators.ordering import top
 from ledgerloom.schema import PER_ACCOUNT
-from ledgerloom.session import materialize, materialize_measuring
+from ledgerloom.session import materialize_by_column, materialize_measuring
 from ledgerloom.sources.store import Store
 
 log = logging.getLogger(__name__)
@@ -22,10 +26,9 @@ _REVIEWED_UNCATEGORIZED = 10
 _REVIEWED_MONTHS = 5
 
 
-def account_reports(ledger: DataFrame, folder: str, top_n: int = 10) -> Store:
-    """Store the five report tables for every account, all from one pass over the ledger rows."""
-    rows = materialize(ledger.select("account_id", *reporting.LEDGER_COLUMNS))
-    tables = reporting.Report(rows, PER_ACCOUNT).tables(top_n)
+def account_reports(ledger: DataFrame, folder: str, top_n: int = 10, stored: bool = False) -> Store:
+    """Store the five report tables for every account, all from the same ledger rows."""
+    tables = reporting.Report(_report_rows(ledger, stored), PER_ACCOUNT).tables(top_n)
     return Store(ledger.sparkSession, folder).commit(tables)
 
 
@@ -42,19 +45,17 @@ def month_report(ledger: Store, month: str, folder: str, top_n: int = 10) -> Sto
     return Store(ledger.spark, folder).commit(reporting.Report(rows).tables(top_n), month=month)
 
 
-def explore(ledger: DataFrame, folder: str) -> Store:
+def explore(ledger: DataFrame, folder: str, stored: bool = False) -> Store:
     """Store an analyst's review of the whole ledger, and log its main findings.
 
     Beside the five report tables there are ``categories``, ``findings`` (one row of counts),
     ``earliest_uncategorized``, ``latest_months``, ``scored_spend`` and ``net_savings``.
     """
-    rows, measured = materialize_measuring(
-        ledger.select("account_id", *reporting.LEDGER_COLUMNS),
-        spend_months=F.collect_set(F.when(spending.is_spend(), F.col("month"))),
-    )
-    latest = sorted(measured["spend_months"])[-_REVIEWED_MONTHS:]
+    rows = _report_rows(ledger, stored)
     report = reporting.Report(rows)
     tables = report.tables(outlier_rows=_REVIEWED_OUTLIERS)
+    monthly, seen = materialize_measuring(tables["monthly_spend"], months=F.collect_set("month"))
+    latest = sorted(seen["months"])[-_REVIEWED_MONTHS:]
     categories = spending.category_counts(
         stack([report.scored_spend, rows.where(~spending.is_spend())]),
         spend_rows=F.count("spend"),
@@ -64,10 +65,11 @@ def explore(ledger: DataFrame, folder: str) -> Store:
     earliest = top(rule_audit.uncategorized(rows), [], ["date", "line_id"], _REVIEWED_UNCATEGORIZED)
     review = Store(ledger.sparkSession, folder).commit({
         **tables,
+        "monthly_spend": monthly,
         "categories": categories,
         "findings": _findings(categories, len(ledger.columns)),
         "earliest_uncategorized": earliest,
-        "latest_months": tables["monthly_spend"].where(F.col("month").isin(latest)),
+        "latest_months": monthly.where(F.col("month").isin(latest)),
         "scored_spend": report.scored_spend.drop("narration", "amount"),
         "net_savings": spending.monthly_net_savings(rows),
     })
@@ -76,6 +78,11 @@ def explore(ledger: DataFrame, folder: str) -> Store:
     return review
 
 
+def _report_rows(ledger: DataFrame, stored: bool) -> DataFrame:
+    rows = ledger.select("account_id", *reporting.LEDGER_COLUMNS)
+    return rows if stored else materialize_by_column(rows)
+
+
 def _findings(categories: DataFrame, columns: int) -> DataFrame:
     rows = F.col("transactions")
     counts = categories.agg(

@@ -6,46 +6,48 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions import cells
+from ledgerloom.functions.cells import DAY_FIRST, MONTH_FIRST
 from ledgerloom.functions.dates import month_of
 from ledgerloom.functions.money import AMOUNT
 from ledgerloom.operators.frames import columns_of, with_computed
 from ledgerloom.schema import RAW_CELLS, TRANSACTION_KEY, require_columns
 
 
-def tidy(lines: DataFrame, day_first: bool = True) -> DataFrame:
+def tidy(lines: DataFrame, date_format: str = DAY_FIRST) -> DataFrame:
     """Replace the seven raw cells by ten typed columns; all other columns pass through.
 
     Only a bad booking date drops a line. An unreadable amount counts as 0 and an unreadable value
     date as null. ``amount`` is positive for money in, and a zero amount is a credit.
     """
-    return read_cells(lines, day_first).where(F.isnotnull("date"))
+    return read_cells(lines, date_format).where(F.isnotnull("date"))
 
 
-def read_cells(lines: DataFrame, day_first: bool = True) -> DataFrame:
+def read_cells(lines: DataFrame, date_format: str = DAY_FIRST) -> DataFrame:
     """Like :func:`tidy`, but lines with a bad booking date stay, with a null ``date``."""
     require_columns(lines, RAW_CELLS, "The statement data")
-    parsed = with_computed(lines, **_date_and_amounts(day_first))
-    return parsed.select(*columns_of(lines, *RAW_CELLS), *_tidy_columns(day_first))
+    parsed = with_computed(lines, **_date_and_amounts(date_format))
+    return parsed.select(*columns_of(lines, *RAW_CELLS), *_tidy_columns(date_format))
 
 
 def tidy_narrations(lines: DataFrame) -> DataFrame:
     """The rows of :func:`tidy` with only date, month and narration, so that no amount is read."""
     require_columns(lines, RAW_CELLS, "The statement data")
-    dated = with_computed(lines, date=_date_and_amounts(True)["date"]).where(F.isnotnull("date"))
-    date, month, narration, *_ = _tidy_columns(True)
-    return dated.select(*columns_of(lines, *RAW_CELLS), date, month, narration)
+    dated = with_computed(lines, date=_date_and_amounts(DAY_FIRST)["date"])
+    date, month, narration, *_ = _tidy_columns(DAY_FIRST)
+    passed_on = columns_of(lines, *RAW_CELLS)
+    return dated.where(date.isNotNull()).select(*passed_on, date, month, narration)
 
 
 @cache
-def lacks_valid_date() -> Column:
+def lacks_valid_date(date_format: str = DAY_FIRST) -> Column:
     """True for the lines that :func:`tidy` drops."""
-    return cells.parse_date(F.col("txn_date")).isNull()
+    return cells.parse_date(F.col("txn_date"), date_format).isNull()
 
 
-def rejected(lines: DataFrame) -> DataFrame:
+def rejected(lines: DataFrame, date_format: str = DAY_FIRST) -> DataFrame:
     """The lines that :func:`tidy` drops, unchanged, with a ``reason``."""
     reason = F.when(cells.is_missing(F.col("txn_date")), "missing_date").otherwise("bad_date")
-    return lines.where(lacks_valid_date()).withColumn("reason", reason)
+    return lines.where(lacks_valid_date(date_format)).withColumn("reason", reason)
 
 
 def distinct_transactions(transactions: DataFrame) -> DataFrame:
@@ -101,7 +103,7 @@ def date_order_audit(lines: DataFrame) -> DataFrame:
     readings = with_computed(
         lines,
         day_first=cells.parse_date(F.col("txn_date")),
-        month_first=cells.parse_date(F.col("txn_date"), day_first=False),
+        month_first=cells.parse_date(F.col("txn_date"), MONTH_FIRST),
     )
     day_first, month_first = F.col("day_first"), F.col("month_first")
     counts = readings.groupBy("statement_id").agg(
@@ -121,17 +123,17 @@ def date_order_audit(lines: DataFrame) -> DataFrame:
 
 
 @cache
-def _date_and_amounts(day_first: bool) -> dict[str, Column]:
+def _date_and_amounts(date_format: str) -> dict[str, Column]:
     """The columns that later steps filter on."""
     return {
-        "date": cells.parse_date(F.col("txn_date"), day_first),
+        "date": cells.parse_date(F.col("txn_date"), date_format),
         "withdrawal": cells.clean_money(F.col("withdrawal_amt")),
         "deposit": cells.clean_money(F.col("deposit_amt")),
     }
 
 
 @cache
-def _tidy_columns(day_first: bool) -> tuple[Column, ...]:
+def _tidy_columns(date_format: str) -> tuple[Column, ...]:
     """The ten columns. Those that a query does not use are neither read nor parsed."""
     amount = (F.col("deposit") - F.col("withdrawal")).cast(AMOUNT)
     is_debit = F.col("withdrawal") > F.col("deposit")
@@ -145,5 +147,5 @@ def _tidy_columns(day_first: bool) -> tuple[Column, ...]:
         amount.alias("amount"),
         F.when(is_debit, "debit").otherwise("credit").alias("direction"),
         cells.clean_money(F.col("closing_balance")).alias("closing_balance"),
-        cells.parse_date(F.col("value_dt"), day_first).alias("value_date"),
+        cells.parse_date(F.col("value_dt"), date_format).alias("value_date"),
     )

@@ -19,6 +19,8 @@ def columns_of(frame: DataFrame, *left_out: str) -> list[str]:
 def with_computed(frame: DataFrame, kept: Sequence[str] = ("*",), **columns: Column) -> DataFrame:
     """Add costly columns that are evaluated once per row, however later steps use them.
 
+    ``kept`` names the frame's own columns that stay.
+
     Spark copies a plain column's expression into each filter that mentions it. It never copies
     the output of a generator, and inlining a single struct leaves the rows as they are. The step
     also gets a generated method of its own, which keeps each small enough for the JVM to compile.

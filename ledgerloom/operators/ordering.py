@@ -151,9 +151,9 @@ def distribution(counts: DataFrame, groups: Sequence[str], size: str) -> DataFra
     )
 
 
-def medians(amounts: DataFrame, groups: Sequence[str], size: str, name: str) -> DataFrame:
-    """The exact median of each group in a :func:`distribution`, as a decimal."""
+def middle_sums(amounts: DataFrame, groups: Sequence[str], size: str) -> DataFrame:
+    """Exactly twice the median of each group in a :func:`distribution`, as ``middle_sum``."""
     below, everything = F.col("rows_below"), F.col("rows_in_group")
     is_middle = (below * 2 <= everything) & ((below + F.col("rows_at")) * 2 >= everything)
-    median = ((F.min(size) + F.max(size)) / 2).cast("decimal(32, 4)")
-    return amounts.where(is_middle).groupBy(*groups).agg(median.alias(name))
+    middle_sum = (F.min(size) + F.max(size)).alias("middle_sum")
+    return amounts.where(is_middle).groupBy(*groups).agg(middle_sum)

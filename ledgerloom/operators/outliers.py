@@ -6,6 +6,7 @@ over the category would instead force all rows into as many tasks as there are c
 The spend rows are thus read more than once: pass a stored or materialized frame.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,8 +15,9 @@ from pyspark.sql import functions as F
 from ledgerloom.functions import moments
 from ledgerloom.functions.money import ratio
 from ledgerloom.functions.scores import SCORE_TOLERANCE, is_beyond, z_score
+from ledgerloom.operators.frames import stack
 from ledgerloom.operators.lookups import Lookup, lookup
-from ledgerloom.operators.ordering import distribution, medians, numbered_in_order, running, top
+from ledgerloom.operators.ordering import distribution, middle_sums, numbered_in_order, running, top
 from ledgerloom.session import materialize
 
 DEFAULT_THRESHOLD = 2.0
@@ -27,6 +29,7 @@ OUTLIER_COLUMNS = (
 
 # The median absolute deviation of a normal distribution, in standard deviations.
 _MAD_PER_STD = 0.6745
+_QUARTERS_PER_RUPEE = 400
 
 
 def category_stats(spend: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -65,7 +68,7 @@ def scored(
 
 def ranked_outliers(scored_spend: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """All flagged rows of :func:`scored` with their ``place``, highest score first."""
-    flagged = scored_spend.where("is_outlier")
+    flagged = materialize(scored_spend.where("is_outlier"))
     if not by:
         return numbered_in_order(flagged, _highest_first(), "place", first=1)
     return running(flagged, by, _highest_first(), {"place": (F.sum, F.lit(1))})
@@ -117,29 +120,35 @@ def trailing_outliers(
 
 
 def robust_outliers(spend: DataFrame, threshold: float = 3.5) -> DataFrame:
-    """Spends far from the category's exact median, in median absolute deviations."""
-    def median_of(counts: DataFrame, size: str, name: str) -> DataFrame:
-        return lookup(medians(distribution(counts, ["category"], size), ["category"], size, name))
+    """Spends far from the category's exact median, in median absolute deviations.
 
-    offset = F.col("spend") - F.col("cat_median")
-    amounts = materialize(_amount_counts(spend))
-    centres = median_of(amounts, "spend", "cat_median")
+    Both medians come from each category's distinct amounts. These are counted in quarter paise, so
+    that halving twice leaves whole numbers, which sort much faster than wide decimals.
+    """
+    def median_of(counts: DataFrame, size: str, name: str) -> DataFrame:
+        middle = middle_sums(distribution(counts, ["category"], size), ["category"], size)
+        return lookup(middle.select("category", F.shiftright("middle_sum", 1).alias(name)))
+
+    quarters = (F.col("spend") * _QUARTERS_PER_RUPEE).cast("bigint")
+    offset = F.col("quarters") - F.col("median")
+    rows = spend.withColumn("quarters", quarters)
+    amounts = materialize(rows.groupBy("category", "quarters").agg(F.count("*").alias("rows_at")))
+    centres = median_of(amounts, "quarters", "median")
     distances = (
         amounts.join(centres, "category")
         .groupBy("category", F.abs(offset).alias("distance"))
         .agg(F.sum("rows_at").alias("rows_at"))
     )
-    spreads = median_of(distances, "distance", "cat_mad")
     return (
-        spend.join(centres, "category")
-        .join(spreads, "category")
+        rows.join(centres, "category")
+        .join(median_of(distances, "distance", "mad"), "category")
         .select(
             "line_id",
             "category",
             "spend",
-            F.col("cat_median").cast("double"),
-            F.col("cat_mad").cast("double"),
-            (ratio(offset, F.col("cat_mad")) * _MAD_PER_STD).alias("robust_z"),
+            (F.col("median") / _QUARTERS_PER_RUPEE).alias("cat_median"),
+            (F.col("mad") / _QUARTERS_PER_RUPEE).alias("cat_mad"),
+            (ratio(offset, F.col("mad")) * _MAD_PER_STD).alias("robust_z"),
         )
         .where(is_beyond(F.col("robust_z"), threshold))
     )
@@ -148,62 +157,43 @@ def robust_outliers(spend: DataFrame, threshold: float = 3.5) -> DataFrame:
 def clipped_outliers(spend: DataFrame, threshold: float = 3.0, most_passes: int = 5) -> DataFrame:
     """Outliers that larger ones hide: remove the flagged spends, score the rest again, repeat.
 
-    What a pass leaves of a category is a range of amounts. The passes therefore run over each
-    category's distinct amounts, and hand on only the range and the yardsticks so far.
+    What a pass leaves of a category is a range of amounts. A pass therefore hands on only that
+    range, and the spend rows are neither shuffled nor rewritten.
     """
-    if threshold < 1 or most_passes < 1:
-        raise ValueError("Clipping needs a threshold of 1 or more and at least one pass")
-
-    def survives(amount: str, a_pass: Column) -> Column:
-        return F.col(amount).cast("double").between(a_pass["low"], a_pass["high"])
-
-    last_pass = F.try_element_at("passes", F.lit(-1))
-    mean, std = F.col("mean"), F.col("std")
-    reach = F.when(std > 0, std * (threshold + SCORE_TOLERANCE)).otherwise(float("inf"))
-    next_pass = F.struct(
-        mean,
-        std,
-        F.greatest(last_pass["low"], mean - reach).alias("low"),
-        F.least(last_pass["high"], mean + reach).alias("high"),
-    )
-    no_passes = F.array().cast("array<struct<mean double, std double, low double, high double>>")
-    sums = moments.of_values(F.col("spend"), times=F.col("rows_at"))
-    yardstick = {"mean": moments.mean(), "std": moments.std()}
-    loses_rows = ~survives("lowest", last_pass) | ~survives("highest", last_pass)
-
-    amounts = materialize(_amount_counts(spend))
-    remaining = amounts.withColumn("passes", no_passes)
-    for _ in range(most_passes):
-        history = Lookup(
-            remaining.groupBy("category", "passes")
-            .agg(*sums)
-            .withColumns(yardstick)
-            .withColumn("passes", F.array_append("passes", next_pass)),
-            shrinking=F.count_if(loses_rows),
+    if most_passes < 1:
+        raise ValueError("Clipping needs at least one pass")
+
+    size, mean, std = F.col("spend").cast("double"), F.col("cat_mean"), F.col("cat_std")
+    reach = F.when(std > 0, std * (threshold + SCORE_TOLERANCE)).otherwise(math.inf)
+    narrowed = {
+        "low": F.greatest("was_low", mean - reach),
+        "high": F.least("was_high", mean + reach),
+    }
+    was_in = size.between(F.col("was_low"), F.col("was_high"))
+    stays_in = size.between(F.col("low"), F.col("high"))
+
+    passes, rows_before = [], None
+    remaining = spend.withColumns({"was_low": F.lit(-math.inf), "was_high": F.lit(math.inf)})
+    for number in range(1, most_passes + 1):
+        ranges = Lookup(
+            category_stats(remaining, ["was_low", "was_high"]).withColumns(narrowed),
+            rows=F.sum("transactions"),
         )
-        if not history.measured["shrinking"]:
+        if passes and ranges.measured["rows"] == rows_before:
             break
-        remaining = amounts.join(history.joinable, "category").where(survives("spend", last_pass))
+        passes.append(ranges.rows.withColumn("removed_in_round", F.lit(number)))
+        rows_before = ranges.measured["rows"]
+        kept = ranges.joinable.select("category", *narrowed).toDF("category", "was_low", "was_high")
+        remaining = spend.join(kept, "category").where(was_in)
 
-    passes_survived = F.size(F.filter("passes", lambda a_pass: survives("spend", a_pass)))
-    fatal = F.get("passes", passes_survived)
+    score = z_score(F.col("spend"), mean, std)
     return (
-        spend.join(history.joinable, "category")
-        .where(~survives("spend", last_pass))
-        .select(
-            "line_id",
-            "category",
-            "spend",
-            (passes_survived + 1).alias("removed_in_round"),
-            z_score(F.col("spend"), fatal["mean"], fatal["std"]).alias("z_score"),
-        )
+        spend.join(lookup(stack(passes)), "category")
+        .where(was_in & ~stays_in)
+        .select("line_id", "category", "spend", "removed_in_round", score.alias("z_score"))
     )
 
 
 def _highest_first() -> list[Column | str]:
     """Scores that agree to six decimals rank as equal, so rounding noise cannot decide a place."""
     return [-F.round("z_score", 6), "line_id"]
-
-
-def _amount_counts(spend: DataFrame) -> DataFrame:
-    return spend.groupBy("category", "spend").agg(F.count("*").alias("rows_at"))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions import cells, narration
 from ledgerloom.functions.money import ratio, total
 from ledgerloom.operators.lookups import Lookup, lookup
-from ledgerloom.operators.ordering import distribution, medians
+from ledgerloom.operators.ordering import distribution, middle_sums
 from ledgerloom.operators.spending import monthly_category_spend
 from ledgerloom.schema import PER_ACCOUNT
 from ledgerloom.session import materialize
@@ -59,13 +59,13 @@ def peer_spend_ranks(spend: DataFrame) -> DataFrame:
     amounts = Lookup(distribution(counts, peers, "spend"))
     return (
         monthly.join(amounts.joinable, [*peers, "spend"])
-        .join(lookup(medians(amounts.rows, peers, "spend", "peer_median")), peers)
+        .join(lookup(middle_sums(amounts.rows, peers, "spend")), peers)
         .select(
             "account_id",
             *peers,
             "spend",
             F.col("rows_in_group").alias("peers"),
             (F.col("rows_below") / F.col("rows_in_group")).alias("share_below"),
-            F.col("peer_median").cast("double"),
+            (F.col("middle_sum").cast("double") / 2).alias("peer_median"),
         )
     )

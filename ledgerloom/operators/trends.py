@@ -1,7 +1,7 @@
 """How an account's spending moves over time.
 
-Transactions are summed per day or month before any window sees them. A window then holds no more
-rows than the calendar and the list of categories allow, however busy the account is.
+Transactions are summed per day or month before they are gathered by account. An account then has
+no more rows than the calendar and the list of categories allow, however busy it is.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -15,19 +15,25 @@ from ledgerloom.schema import PER_ACCOUNT
 
 def recent_months(spend: DataFrame, months: int = 5) -> DataFrame:
     """Each account's latest months with spend, for every category it ever used; holes are 0."""
-    active_months = F.collect_set("month").over(Window.partitionBy("account_id"))
+    sums = F.struct("month", F.struct("category", "spend").alias("entry"))
+    of_month = F.filter("sums", lambda one: one["month"] == F.col("month"))["entry"]
     return (
         monthly_category_spend(spend, PER_ACCOUNT)
-        .withColumn("recent", F.slice(F.sort_array(active_months, asc=False), 1, months))
-        .groupBy("account_id", "category", "recent")
-        .agg(F.map_from_entries(F.collect_list(F.struct("month", "spend"))).alias("by_month"))
+        .groupBy("account_id")
+        .agg(
+            F.slice(F.sort_array(F.collect_set("month"), asc=False), 1, months).alias("recent"),
+            F.collect_set("category").alias("categories"),
+            F.collect_list(sums).alias("sums"),
+        )
         .select("*", F.posexplode("recent").alias("months_back", "month"))
+        .withColumn("by_category", F.map_from_entries(of_month))
+        .withColumn("category", F.explode("categories"))
         .select(
             "account_id",
             "month",
             "category",
             (F.col("months_back") + 1).alias("recency"),
-            F.coalesce(F.try_element_at("by_month", F.col("month")), F.lit(0)).alias("spend"),
+            F.coalesce(F.try_element_at("by_category", "category"), F.lit(0)).alias("spend"),
         )
     )
 

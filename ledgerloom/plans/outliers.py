@@ -9,6 +9,7 @@ from ledgerloom.operators.merchants import with_merchant
 from ledgerloom.operators.outliers import DEFAULT_THRESHOLD, OUTLIER_COLUMNS
 from ledgerloom.plans import inputs
 from ledgerloom.schema import PER_ACCOUNT
+from ledgerloom.session import materialize_by_column
 
 
 def category_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +51,8 @@ def robust_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clipped_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outliers that bigger ones hide, found by removing those and scoring the rest again."""
-    return outliers.clipped_outliers(inputs.kept_spend(spark, data_dir))
+    spend = inputs.spend(spark, data_dir).select("line_id", "category", "spend")
+    return outliers.clipped_outliers(materialize_by_column(spend))
 
 
 def _ranked(spark: SparkSession, data_dir: str, by: Sequence[str], threshold: float) -> DataFrame:

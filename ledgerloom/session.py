@@ -15,6 +15,8 @@ _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Exports are a few kilobytes each; the default of 4 MB per file would give a task only 32.
     "spark.sql.files.openCostInBytes": "128k",
+    # A report or a stream's batch generates more than the 100 classes that Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Spark removes a checkpoint once no DataFrame refers to it any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Noting the Python line behind every Column makes building a plan ten times slower.
@@ -59,6 +61,13 @@ def materialize_measuring(frame: DataFrame, **metrics: Column) -> tuple[DataFram
     return materialize(frame.observe(observation, *named)), observation.get
 
 
+def materialize_by_column(frame: DataFrame) -> DataFrame:
+    """:func:`materialize` as Parquet: slower to write, but a reader pays only for its columns."""
+    path = new_work_folder(frame.sparkSession, "table")
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent Spark actions at once, so that small ones leave no executors idle."""
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:

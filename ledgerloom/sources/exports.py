@@ -6,7 +6,7 @@ first record is checked as its header, and tells where that file keeps the seven
 """
 
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cache, lru_cache, reduce
 from operator import and_
 
@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from ledgerloom.operators.cleaning import lacks_valid_date
+from ledgerloom.functions.cells import DAY_FIRST
+from ledgerloom.operators import cleaning
 from ledgerloom.operators.frames import from_rows
 from ledgerloom.operators.lookups import Lookup
 from ledgerloom.session import materialize_measuring
@@ -56,24 +57,38 @@ class Exports:
 
     ``files`` has one row per file, with its ``status`` ('ok', 'bad_header' or 'missing') and
     ``missing_columns``. ``lines`` has the data records of the 'ok' files: a unique ``line_id`` and
-    the seven raw cells.
+    the seven raw cells, whose dates are printed in ``date_format``.
     """
 
     keys: list[str]
     files: DataFrame
     lines: DataFrame
+    date_format: str = DAY_FIRST
+
+    @property
+    def transactions(self) -> DataFrame:
+        """The records with a valid date, as tidy rows."""
+        return cleaning.tidy(self.lines, self.date_format)
+
+    @property
+    def undated(self) -> DataFrame:
+        """The other records, unchanged, with a ``reason``."""
+        return cleaning.rejected(self.lines.drop("line_id"), self.date_format)
 
     @property
     def accepted(self) -> DataFrame:
+        """The files that have all seven columns."""
         return self.files.where(F.col("status") == "ok")
 
     @property
     def refused(self) -> DataFrame:
+        """The files that are missing or lack columns."""
         return self.files.where(F.col("status") != "ok")
 
     def verdicts(self) -> DataFrame:
         """``files`` with each accepted file's ``records`` and ``dropped_records``."""
-        counts = {"records": F.count("*"), "dropped_records": F.count_if(lacks_valid_date())}
+        is_undated = cleaning.lacks_valid_date(self.date_format)
+        counts = {"records": F.count("*"), "dropped_records": F.count_if(is_undated)}
         counted = self.lines.groupBy(*self.keys).agg(
             *(count.alias(name) for name, count in counts.items())
         )
@@ -87,7 +102,7 @@ class Exports:
             name: F.when(F.isnull("status"), refusal).otherwise(F.col(name))
             for name, refusal in refusal_without_records().items()
         })
-        return Exports(self.keys, files.drop("is_present", "is_blank"), self.lines)
+        return replace(self, files=files.drop("is_present", "is_blank"))
 
 
 def refusal_without_records() -> dict[str, Column]:
@@ -99,7 +114,9 @@ def refusal_without_records() -> dict[str, Column]:
     }
 
 
-def read_exports(spark: SparkSession, path: str, multi_line: bool = True) -> Exports:
+def read_exports(
+    spark: SparkSession, path: str, date_format: str = DAY_FIRST, multi_line: bool = True
+) -> Exports:
     """One CSV file, or all ``*.csv`` files below a folder, keyed by their path in ``file``.
 
     Where no quoted cell holds a line feed, ``multi_line=False`` lets many tasks read one file.
@@ -116,7 +133,7 @@ def read_exports(spark: SparkSession, path: str, multi_line: bool = True) -> Exp
     # A file of zero bytes is in Spark's listing but in no scan.
     listed = from_rows(spark, [(name,) for name in records.inputFiles()], "path string")
     expected = listed.select(keys["file"].alias("file"), F.lit(True).alias("is_present"))
-    return parse_records(records, keys, read).among(expected)
+    return replace(parse_records(records, keys, read).among(expected), date_format=date_format)
 
 
 def receive_uploads(uploads: DataFrame, landing: str) -> Exports:

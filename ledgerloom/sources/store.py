@@ -109,6 +109,11 @@ class Store:
         self.commits, self._state = self.commits + 1, state
         return self
 
+    def replace_all(self, writes: Mapping[str, Write | DataFrame], **notes) -> "Store":
+        """Like :meth:`commit`, but no earlier table or note stays published."""
+        self._state = {"tables": {}, "notes": {}}
+        return self.commit(writes, **notes)
+
     def new_version(self, name: str) -> str:
         """An unused path within the store. Name it in a note to publish what is not a table."""
         return f"{name}/version={self.commits + 1:010d}-{uuid.uuid4().hex[:8]}"

@@ -5,7 +5,6 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.operators import cleaning
 from ledgerloom.operators.categorize import RuleBook, ledger_rows
 from ledgerloom.session import materialize
 from ledgerloom.sources import exports
@@ -49,8 +48,7 @@ def job(
             return exports.scan_records(store.spark.read, paths, width)
 
         arrived = exports.parse_records(records, upload_keys(), read_again)
-        lines = arrived.lines.drop("line_id")
-        rows = materialize(ledger_rows(cleaning.tidy(lines), rules))
+        rows = materialize(ledger_rows(arrived.transactions.drop("line_id"), rules))
         totals = add_to_monthly_totals(
             store,
             "monthly_totals",
@@ -61,7 +59,7 @@ def job(
         )
         return {
             "ledger": append(rows, "month"),
-            "quarantine": append(cleaning.rejected(lines)),
+            "quarantine": append(arrived.undated),
             "refused_files": append(arrived.refused),
             **totals,
         }

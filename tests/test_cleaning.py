@@ -86,9 +86,15 @@ def test_only_the_booking_date_rejects_a_line(spark):
     ]
 
 
-def test_month_first_statements_can_be_read_as_such(spark):
-    frame = frame_of(spark, "statement_lines", [line(1, txn_date="03/25/2025")])
-    assert tuples(cleaning.tidy(frame, day_first=False), "date") == [(date(2025, 3, 25),)]
+@pytest.mark.parametrize(
+    "date_format, printed",
+    [("M/d/yyyy", "03/25/2025"), ("dd/MM/yy", "25/03/25"), ("d-MMM-yyyy", "25-Mar-2025")],
+)
+def test_another_date_format_replaces_the_usual_one(spark, date_format, printed):
+    lines = [line(1, txn_date=printed, value_dt=printed), line(2, txn_date="25/03/2025")]
+    frame, day = frame_of(spark, "statement_lines", lines), date(2025, 3, 25)
+    assert tuples(cleaning.tidy(frame, date_format), "date", "value_date") == [(day, day)]
+    assert tuples(cleaning.rejected(frame, date_format), "line_id") == [(2,)]
 
 
 def test_other_columns_pass_through_whatever_their_name(spark):

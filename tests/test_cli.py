@@ -40,6 +40,19 @@ def test_a_missing_input_ends_with_a_message(run, tmp_path, capsys):
     assert "absent.csv was not found" in capsys.readouterr().err
 
 
+def test_a_missing_table_ends_with_a_message(run, tmp_path, capsys):
+    assert run("query", "summary_stats", "--data", tmp_path) == 1
+    assert "statement_lines.parquet" in capsys.readouterr().err
+
+
+def test_exports_may_print_their_dates_in_another_format(spark, run, tmp_path):
+    (tmp_path / "short.csv").write_text(STATEMENT.replace("/03/2025", "-03-25"))
+    paths = ("--input", tmp_path / "short.csv", "--output", tmp_path / "out")
+    assert run("load", *paths, "--date-format", "d-MM-yy") == 0
+    loaded = Store(spark, tmp_path / "out").read("transactions")
+    assert tuples(loaded, "month") == [("2025-03",)] * 11
+
+
 def test_a_file_that_lacks_columns_is_named(run, tmp_path, caplog):
     (tmp_path / "other.csv").write_text(STATEMENT.replace("Value Dt", "Value Date"))
     assert run("analyze", "--input", tmp_path) == 1

@@ -60,8 +60,8 @@ def test_distribution_and_medians_are_exact(spark, rows):
     for row in amounts.collect():
         assert row.rows_below == sum(size < row.size for size in sizes[row.team])
         assert row.rows_in_group == len(sizes[row.team])
-    assert tuples(ordering.medians(amounts, ["team"], "size", "median")) == [
-        (team, statistics.median(listed)) for team, listed in sizes.items()
+    assert tuples(ordering.middle_sums(amounts, ["team"], "size")) == [
+        (team, 2 * statistics.median(listed)) for team, listed in sizes.items()
     ]
 
 

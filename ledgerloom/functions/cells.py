@@ -26,7 +26,7 @@ _YEAR = "(?!0000)[0-9]{4}"
 
 _PLAIN_NUMBER = r"^-?[0-9]++\.?[0-9]*+\z"
 _ANY_NUMBER = r"(?U)^\s*+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\s*+\z"
-# Fifteen digits before the point; anything larger is a misplaced reference number.
+# Fifteen digits before the point; anything larger is a misplaced payment number.
 _CELL_AMOUNT = "decimal(17, 2)"
 
 

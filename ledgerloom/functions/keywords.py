@@ -3,10 +3,12 @@
 Each ``contains`` scans the whole text, which makes keyword search the costliest step of the
 pipeline. One bit per letter that the text lacks is therefore worked out first. Most keywords need
 one of those letters and are ruled out without a scan.
+
+These expressions have hundreds of parts. They take column names and are written as SQL, since
+building them part by part would cost a second of calls into the JVM.
 """
 
 from collections.abc import Iterable
-from functools import reduce
 from string import ascii_uppercase
 
 from pyspark.sql import Column
@@ -15,26 +17,27 @@ from pyspark.sql import functions as F
 _LETTER_BITS = {letter: 1 << position for position, letter in enumerate(ascii_uppercase)}
 
 
-def lacking_letters(text: Column) -> Column:
+def lacking_letters(text: str) -> Column:
     """The letters A to Z that do not occur in the text, one bit each."""
-    bits = [F.when(text.contains(letter), 0).otherwise(bit) for letter, bit in _LETTER_BITS.items()]
-    return reduce(lambda some, one: some.bitwiseOR(one), bits)
+    bits = [f"if(contains({text}, '{letter}'), 0, {bit})" for letter, bit in _LETTER_BITS.items()]
+    return F.expr(" | ".join(bits))
 
 
-def first_found(text: Column, lacking: Column, numbered: Iterable[tuple[int, str]]) -> Column:
+def first_found(text: str, lacking: str, numbered: Iterable[tuple[int, str]]) -> Column:
     """The number of the first ``(number, keyword)`` that the text holds, else null."""
-    found = F.when(F.lit(False), 0)
-    for number, keyword in numbered:
-        found = found.when(_holds(text, lacking, keyword), number)
-    return found
+    cases = [f"WHEN {_holds(text, lacking, word)} THEN {number:d}" for number, word in numbered]
+    return F.expr(f"CASE {' '.join(cases)} END") if cases else F.lit(None).cast("int")
 
 
-def all_found(text: Column, lacking: Column, numbered: Iterable[tuple[int, str]]) -> Column:
+def all_found(text: str, lacking: str, numbered: Iterable[tuple[int, str]]) -> Column:
     """An array with the number of every ``(number, keyword)`` that the text holds, in order."""
-    found = [F.when(_holds(text, lacking, keyword), str(number)) for number, keyword in numbered]
-    return F.array_remove(F.split(F.concat_ws(",", *found), ","), "").cast("array<bigint>")
+    found = [f"if({_holds(text, lacking, word)}, '{number:d}', NULL)" for number, word in numbered]
+    listed = F.expr(f"concat_ws(',', {', '.join(found) or 'NULL'})")
+    return F.array_remove(F.split(listed, ","), "").cast("array<bigint>")
 
 
-def _holds(text: Column, lacking: Column, keyword: str) -> Column:
+def _holds(text: str, lacking: str, keyword: str) -> str:
+    """The keyword is spelled in hex, so that no character in it can end the literal."""
     needed = sum(bit for letter, bit in _LETTER_BITS.items() if letter in keyword)
-    return (lacking.bitwiseAND(needed) == 0) & text.contains(keyword)
+    literal = f"CAST(X'{keyword.encode().hex()}' AS STRING)"
+    return f"({lacking} & {needed}) = 0 AND contains({text}, {literal})"

@@ -1,4 +1,4 @@
-"""How unusual each spend is for its account, judged by four facets together.
+"""How unusual each spend is for its account, by four facets together.
 
 For every account and category the model learns the usual size of a payment, the usual time of the
 month and the usual payment rail; for every account, how often it goes to merchants that it rarely
@@ -6,7 +6,7 @@ pays. Each facet gives a surprise: roughly the logarithm of how many times less
 is than a usual one. The score is their sum, so a payment that is somewhat odd in every way can
 outrank one that is only large.
 
-A payment is left out of the habits that judge its amount, time and rail. Those habits start from
+A payment is left out of the habits that score its amount, time and rail. Those habits start from
 the ones of all accounts together, so a short history makes the score neither blind nor jumpy.
 """
 
@@ -43,7 +43,7 @@ def anomaly_scores(spend: DataFrame) -> DataFrame:
     })
 
     own = Lookup(_habits(payments))
-    judged = (
+    scored = (
         payments.join(own.joinable, ["account_id", "category"])
         .join(lookup(_common_habits(own.rows)), "category")
         .join(lookup(_merchant_surprises(rows)), ["account_id", "merchant"])
@@ -54,7 +54,7 @@ def anomaly_scores(spend: DataFrame) -> DataFrame:
     )
     surprises = [F.col(f"{facet}_surprise") for facet in FACETS]
     largest = F.array_position(F.array(*surprises), F.greatest(*surprises)).cast("int")
-    return judged.select(
+    return scored.select(
         *shown,
         *surprises,
         sum(surprises).alias("anomaly_score"),

@@ -1,4 +1,7 @@
-"""From raw statement lines to typed transactions, and audits of what that changed."""
+"""From raw statement lines to typed transactions, and audits of what that changed.
+
+The cleaning expressions take hundreds of calls into the JVM to build, so they are built once.
+"""
 
 from functools import cache
 

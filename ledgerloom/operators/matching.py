@@ -158,7 +158,7 @@ class JoinMatcher:
 
 @cache
 def _lacking_letters() -> Column:
-    return keywords.lacking_letters(F.col("_text"))
+    return keywords.lacking_letters("_text")
 
 
 @lru_cache(maxsize=8)
@@ -166,7 +166,7 @@ def _first_match_steps(rules: tuple[Rule, ...]) -> tuple[dict[str, Column], Colu
     """Steps that each try some more keywords on the rows still unmatched, and the outcome."""
     steps, rank = {}, F.lit(None)
     for name, some in _in_steps([(at, rule.keyword) for at, rule in enumerate(rules)]):
-        found = keywords.first_found(F.col("_text"), F.col("_lacking"), some)
+        found = keywords.first_found("_text", "_lacking", some)
         steps[name], rank = F.coalesce(rank, found), F.col(name)
     ids = F.lit([rule.rule_id for rule in rules]).cast("array<bigint>")
     categories = F.lit([rule.category for rule in rules]).cast("array<string>")
@@ -176,7 +176,7 @@ def _first_match_steps(rules: tuple[Rule, ...]) -> tuple[dict[str, Column], Colu
 @lru_cache(maxsize=8)
 def _every_match_steps(rules: tuple[Rule, ...]) -> dict[str, Column]:
     return {
-        name: keywords.all_found(F.col("_text"), F.col("_lacking"), some)
+        name: keywords.all_found("_text", "_lacking", some)
         for name, some in _in_steps([(rule.rule_id, rule.keyword) for rule in rules])
     }
 

@@ -98,8 +98,12 @@ class InputTables:
     def stamp(self, table: str) -> str:
         """A digest of the table's file names, sizes and times. No file is opened for it."""
         listing = self.spark.read.load(self._pattern(table), "binaryFile", recursiveFileLookup=True)
-        digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
-        return "{}:{}".format(*listing.agg(F.count("*"), digest).first())
+        files, digest = (
+            listing.coalesce(self.spark.sparkContext.defaultParallelism)
+            .agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime")))
+            .first()
+        )
+        return f"{files}:{digest}"
 
     def _pattern(self, table: str) -> str:
         return without_wildcards(self.path(table))

@@ -22,7 +22,7 @@ def job(
     """Append each unusual posting to the table ``alerts``, once.
 
     ``history`` holds the spend rows that say what is usual. The first batch reduces them to the
-    table ``usual_spend``, so later batches and restarts judge by the same yardstick.
+    table ``usual_spend``, so later batches and restarts use the same yardstick.
     """
     def raise_alerts(spend: DataFrame, store: Store) -> dict[str, Write]:
         writes = {}

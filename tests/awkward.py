@@ -34,7 +34,7 @@ ODD_SIZES = [
     "1,23,456.00", "1e3", "0.005", "2.675", "-20.50", "+.5", "500 Dr", "(5.0)", "inf", ",",
     "\xa010", "0", "1" * 21, "NaN", "",
 ]
-REFERENCES = ["000000000000", "111111111111", "222222222222", " 111111111111\t", "42", "", None]
+REF_NOS = ["000000000000", "111111111111", "222222222222", " 111111111111\t", "42", "", None]
 KEYWORDS = [
     (1, "Income", "SALARY"), (1, "Income", "INT.PD"), (2, "Rent", "rent"), (3, "Loan EMI", " EMI"),
     (3, "Investments", "MF SIP"), (4, "Dining Out", "CORNER CAFE"), (4, "Groceries", "CAFE"),
@@ -81,7 +81,7 @@ def _cells(draw):
     values = [
         draw.choice(BAD_DATES) if draw.random() < 0.08 else printed,
         narration,
-        draw.choice(REFERENCES),
+        draw.choice(REF_NOS),
         draw.choice([printed, "01/03/2025", "junk"]),
         *sides,
         draw.choice(["100", "90", "110", "-5", "0", "?", None]),

@@ -1,4 +1,4 @@
-"""The models, judged on data that they have not seen. Hand-built narrations are made up."""
+"""The models, checked on data that they have not seen. Hand-built narrations are made up."""
 
 import random
 from datetime import date, timedelta
@@ -23,15 +23,15 @@ def test_learned_categories_beat_the_rules_on_later_labels(spark, samples, tmp_p
     data_dir = str(samples / "sf0.01")
     predicted = predictions.learned_categorizer(spark, data_dir, str(tmp_path)).toPandas()
     labels = by_sql("apply_category_corrections", data_dir).to_pandas().dropna(subset="label")
-    judged = predicted.merge(labels[["line_id", "label"]])
-    model_errors = (judged.predicted_category != judged.label).mean()
-    rule_errors = (judged.rule_category != judged.label).mean()
+    checked = predicted.merge(labels[["line_id", "label"]])
+    model_errors = (checked.predicted_category != checked.label).mean()
+    rule_errors = (checked.rule_category != checked.label).mean()
     assert model_errors < rule_errors / 2
     assert predicted.confidence.between(0, 1).all()
 
     store = Store(spark, str(tmp_path))
     assert store.read("accuracy").first() == pytest.approx(
-        (len(judged), 1 - model_errors, 1 - rule_errors)
+        (len(checked), 1 - model_errors, 1 - rule_errors)
     )
     newer = inputs.categorized(spark, data_dir).where(F.col("month") >= "2025-07")
     again = Categorizer.load(store).predict(newer.withColumnRenamed("category", "rule_category"))

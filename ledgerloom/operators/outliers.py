@@ -3,7 +3,8 @@
 Each method first reduces the spend rows to a yardstick per group and then joins it back. A window
 over the category would instead force all rows into as many tasks as there are categories.
 
-The spend rows are thus read more than once: pass a stored or materialized frame.
+The spend rows are thus read more than once: except for clipping, which keeps a copy of its own,
+pass a stored or materialized frame.
 """
 
 import math
@@ -18,7 +19,7 @@ from ledgerloom.functions.scores import SCORE_TOLERANCE, is_beyond, z_score
 from ledgerloom.operators.frames import stack
 from ledgerloom.operators.lookups import Lookup, lookup
 from ledgerloom.operators.ordering import distribution, middle_sums, numbered_in_order, running, top
-from ledgerloom.session import materialize
+from ledgerloom.session import materialize, materialize_by_column
 
 DEFAULT_THRESHOLD = 2.0
 
@@ -157,13 +158,13 @@ def robust_outliers(spend: DataFrame, threshold: float = 3.5) -> DataFrame:
 def clipped_outliers(spend: DataFrame, threshold: float = 3.0, most_passes: int = 5) -> DataFrame:
     """Outliers that larger ones hide: remove the flagged spends, score the rest again, repeat.
 
-    What a pass leaves of a category is a range of amounts. A pass therefore hands on only that
-    range, and the spend rows are neither shuffled nor rewritten.
+    What a pass leaves of a category is a range of amounts. The rows are therefore written once, in
+    narrow form, and a pass scans two of their columns and hands on only that range.
     """
     if most_passes < 1:
         raise ValueError("Clipping needs at least one pass")
 
-    size, mean, std = F.col("spend").cast("double"), F.col("cat_mean"), F.col("cat_std")
+    size, mean, std = F.col("spend"), F.col("cat_mean"), F.col("cat_std")
     reach = F.when(std > 0, std * (threshold + SCORE_TOLERANCE)).otherwise(math.inf)
     narrowed = {
         "low": F.greatest("was_low", mean - reach),
@@ -172,8 +173,11 @@ def clipped_outliers(spend: DataFrame, threshold: float = 3.0, most_passes: int
     was_in = size.between(F.col("was_low"), F.col("was_high"))
     stays_in = size.between(F.col("low"), F.col("high"))
 
+    rows = materialize_by_column(
+        spend.select("line_id", "category", size.alias("exact_spend"), size.cast("double"))
+    )
     passes, rows_before = [], None
-    remaining = spend.withColumns({"was_low": F.lit(-math.inf), "was_high": F.lit(math.inf)})
+    remaining = rows.withColumns({"was_low": F.lit(-math.inf), "was_high": F.lit(math.inf)})
     for number in range(1, most_passes + 1):
         ranges = Lookup(
             category_stats(remaining, ["was_low", "was_high"]).withColumns(narrowed),
@@ -184,13 +188,18 @@ def clipped_outliers(spend: DataFrame, threshold: float = 3.0, most_passes: int
         passes.append(ranges.rows.withColumn("removed_in_round", F.lit(number)))
         rows_before = ranges.measured["rows"]
         kept = ranges.joinable.select("category", *narrowed).toDF("category", "was_low", "was_high")
-        remaining = spend.join(kept, "category").where(was_in)
+        remaining = rows.join(kept, "category").where(was_in)
 
-    score = z_score(F.col("spend"), mean, std)
     return (
-        spend.join(lookup(stack(passes)), "category")
+        rows.join(lookup(stack(passes)), "category")
         .where(was_in & ~stays_in)
-        .select("line_id", "category", "spend", "removed_in_round", score.alias("z_score"))
+        .select(
+            "line_id",
+            "category",
+            F.col("exact_spend").alias("spend"),
+            "removed_in_round",
+            z_score(size, mean, std).alias("z_score"),
+        )
     )
 
 

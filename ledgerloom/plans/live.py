@@ -6,7 +6,8 @@ Given the same ``folder`` again, a job resumes where it stopped. Without one it
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.plans import inputs
-from ledgerloom.session import new_work_folder
+from ledgerloom.session import new_work_folder, reading_small_files
+from ledgerloom.sources.landing import land_uploads
 from ledgerloom.sources.store import Store
 from ledgerloom.sources.tables import InputTables
 from ledgerloom.streaming import alerts, balances, bursts, entries, health, transfers, uploads
@@ -19,9 +20,11 @@ def stream_statement_files(
     """Monthly totals, kept current as CSV exports arrive in a landing folder."""
     folder = folder or new_work_folder(spark, "stream")
     landing = f"{folder}/landing"
-    uploads.submit(inputs.table(spark, data_dir, "statement_files"), landing)
-    job = uploads.job(spark, landing, inputs.rules(spark, data_dir))
-    return uploads.read(job.catch_up(folder))
+    receipts, most_cells = land_uploads(inputs.table(spark, data_dir, "statement_files"), landing)
+    uploads.set_aside_empty(receipts, f"{folder}/empty-uploads")
+    job = uploads.job(spark, landing, inputs.rules(spark, data_dir), most_cells=most_cells)
+    with reading_small_files(spark):
+        return uploads.read(job.catch_up(folder))
 
 
 def stream_feed_ledger(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:

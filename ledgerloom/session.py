@@ -2,19 +2,26 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Exports are a few kilobytes each. By default Spark reads only 32 of them per task, and a stream
+# starts a task for each just to look up its size.
+_SMALL_FILE_SETTINGS = {
+    "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
+}
+
 _SETTINGS = {
+    **_SMALL_FILE_SETTINGS,
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    # Exports are a few kilobytes each; the default of 4 MB per file would give a task only 32.
-    "spark.sql.files.openCostInBytes": "128k",
     # A report or a stream's batch generates more than the 100 classes that Spark keeps by default.
     "spark.sql.codegen.cache.maxEntries": "1000",
     # Spark removes a checkpoint once no DataFrame refers to it any more.
@@ -29,6 +36,19 @@ def session_builder() -> SparkSession.Builder:
     return SparkSession.builder.appName("ledgerloom").config(map=_SETTINGS)
 
 
+@contextmanager
+def reading_small_files(spark: SparkSession) -> Iterator[None]:
+    """For a while, apply those settings for small files on which the session has no opinion."""
+    lent = [name for name in _SMALL_FILE_SETTINGS if spark.conf.get(name, None) is None]
+    for name in lent:
+        spark.conf.set(name, _SMALL_FILE_SETTINGS[name])
+    try:
+        yield
+    finally:
+        for name in lent:
+            spark.conf.unset(name)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which all executors can reach.
 

@@ -18,7 +18,7 @@ from ledgerloom.functions.cells import DAY_FIRST
 from ledgerloom.operators import cleaning
 from ledgerloom.operators.frames import from_rows
 from ledgerloom.operators.lookups import Lookup
-from ledgerloom.session import materialize_measuring
+from ledgerloom.session import materialize_measuring, reading_small_files
 from ledgerloom.sources.files import FileSystem, without_wildcards
 from ledgerloom.sources.landing import land_uploads, upload_keys
 
@@ -34,9 +34,10 @@ HEADER_NAMES = {
 }
 
 # Files are first read with room for this many cells, and again if a header turns out wider.
-USUAL_WIDTH = 16
+USUAL_WIDTH = 10
 
-# A file without line feeds is one record. Past this many cells Spark fails, naming the file.
+# A file without line feeds is one record. Past this many cells Spark fails, naming the file. Room
+# for them is set aside for every file, so a lower limit is faster where it is known to suffice.
 MOST_CELLS = 1 << 18
 
 # Records are regrouped in runs of 2^16, which gathers small files and spreads large ones.
@@ -138,11 +139,11 @@ def read_exports(
 
 def receive_uploads(uploads: DataFrame, landing: str) -> Exports:
     """Put uploads in an empty landing folder and read them, keyed by file_id and account_id."""
-    receipts, longest_line = land_uploads(uploads, landing)
+    receipts, most_cells = land_uploads(uploads, landing)
 
     def read(width: int) -> DataFrame:
         reader = uploads.sparkSession.read
-        return scan_records(reader, without_wildcards(landing), width, most_cells=longest_line + 1)
+        return scan_records(reader, without_wildcards(landing), width, most_cells=most_cells)
 
     return parse_records(read(USUAL_WIDTH), upload_keys(), read).among(receipts)
 
@@ -180,9 +181,10 @@ def parse_records(
             room=F.max("room"),
         )
 
-    records, needed = numbered(records)
-    if (needed["room"] or 0) > USUAL_WIDTH:
-        records, _ = numbered(read_again(needed["room"]))
+    with reading_small_files(records.sparkSession):
+        records, needed = numbered(records)
+        if (needed["room"] or 0) > USUAL_WIDTH:
+            records, _ = numbered(read_again(needed["room"]))
 
     headers = Lookup(_checked_headers(records, list(keys)))
     lines = (

@@ -25,12 +25,12 @@ class Landed(NamedTuple):
     """What :func:`land_uploads` learned on the way.
 
     ``receipts`` has each upload without its text, with ``is_present`` false if it had none and
-    ``is_blank`` true if it holds no record, not even a header. No line is longer than
-    ``longest_line``.
+    ``is_blank`` true if it holds no record, not even a header. No line has more than
+    ``most_cells`` cells.
     """
 
     receipts: DataFrame
-    longest_line: int
+    most_cells: int
 
 
 def upload_keys() -> dict[str, Column]:
@@ -77,4 +77,4 @@ def land_uploads(uploads: DataFrame, folder: str) -> Landed:
     receipts, measured = materialize_measuring(
         named.mapInArrow(write_files, named.drop(*file_columns).schema), longest=F.max("overlong")
     )
-    return Landed(receipts.drop("overlong"), measured["longest"] or _ORDINARY_LINE)
+    return Landed(receipts.drop("overlong"), (measured["longest"] or _ORDINARY_LINE) + 1)

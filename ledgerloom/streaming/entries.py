@@ -19,6 +19,12 @@ from ledgerloom.streaming.messages import Arrivals, block_of, has_bad_date
 from ledgerloom.streaming.runner import StreamJob
 from ledgerloom.streaming.totals import add_to_monthly_totals
 
+# What the monthly spend must remember of an entry in order to take it back.
+_FOR_TOTALS = (
+    "entry_id", "message_id", "sent_at", "block", "stands",
+    "account_id", "month", "category", "amount",
+)
+
 
 class _Upsert(NamedTuple):
     """The write for the table ``entries``, and the batch's entries as they were and now are."""
@@ -31,8 +37,9 @@ class _Upsert(NamedTuple):
 def ledger_job(feed: DataFrame, rules: RuleBook) -> StreamJob:
     """Keep the table ``entries``, and a ``quarantine`` of the messages without a valid date."""
     def keep_ledger(batch: DataFrame, store: Store) -> dict[str, Write]:
+        entries = _upsert(ledger_rows(_cleaned_entries(batch), rules), store)
         undated = Arrivals(cleaning.rejected(batch.where(has_bad_date())), store, "quarantine")
-        return {"entries": _upsert(batch, rules, store).write, **undated.remembered()}
+        return {"entries": entries.write, **undated.remembered()}
 
     return StreamJob(feed, keep_ledger)
 
@@ -40,7 +47,7 @@ def ledger_job(feed: DataFrame, rules: RuleBook) -> StreamJob:
 def monthly_spend_job(feed: DataFrame, rules: RuleBook) -> StreamJob:
     """Keep the table ``monthly_spend``, and the ``entries`` from which changes are taken back."""
     def keep_monthly_spend(batch: DataFrame, store: Store) -> dict[str, Write]:
-        entries = _upsert(batch, rules, store)
+        entries = _upsert(rules.categorize(_cleaned_entries(batch)).select(*_FOR_TOTALS), store)
         signed = stack([
             entries.after.withColumn("sign", F.lit(1)),
             entries.before.withColumn("sign", F.lit(-1)),
@@ -69,14 +76,18 @@ def read_monthly_spend(store: Store) -> DataFrame:
     )
 
 
-def _upsert(batch: DataFrame, rules: RuleBook, store: Store) -> _Upsert:
+def _cleaned_entries(batch: DataFrame) -> DataFrame:
+    """Each entry as the batch's latest message about it leaves it."""
     stands = (F.col("change_type") != "void") & F.isnotnull("date")
-    incoming = Lookup(
-        ledger_rows(cleaning.read_cells(_latest(batch.drop("received_at"))), rules)
+    return (
+        cleaning.read_cells(_latest(batch.drop("received_at")))
         .withColumns({"stands": stands, "block": block_of("entry_id")})
-        .drop("change_type"),
-        blocks=F.collect_set("block"),
+        .drop("change_type")
     )
+
+
+def _upsert(entries: DataFrame, store: Store) -> _Upsert:
+    incoming = Lookup(entries, blocks=F.collect_set("block"))
     if "entries" not in store:
         return _Upsert(Write(incoming.rows, "block"), incoming.rows.limit(0), incoming.rows)
 

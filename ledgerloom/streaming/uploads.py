@@ -9,32 +9,35 @@ from ledgerloom.operators.categorize import RuleBook, ledger_rows
 from ledgerloom.session import materialize
 from ledgerloom.sources import exports
 from ledgerloom.sources.files import without_wildcards
-from ledgerloom.sources.landing import LANDED_FILES, land_uploads, upload_keys
+from ledgerloom.sources.landing import LANDED_FILES, upload_keys
 from ledgerloom.sources.store import Store, Write, append
 from ledgerloom.sources.tables import FILES_PER_BATCH, NEVER_TOO_OLD
 from ledgerloom.streaming.runner import StreamJob
 from ledgerloom.streaming.totals import add_to_monthly_totals
 
 
-def submit(uploads: DataFrame, landing: str) -> Store:
-    """Put uploads in a watched landing folder.
+def set_aside_empty(receipts: DataFrame, folder: str) -> Store:
+    """Add the missing and empty uploads among a landing's receipts to the table ``refused_files``.
 
-    A stream never hears of a file without records. Missing and empty uploads are therefore set
-    aside here, in the table ``refused_files`` of the store ``<landing>/_without_records``.
+    A stream never hears of a file without records, so whoever lands the uploads does this, in a
+    folder other than the stream's.
     """
-    receipts = land_uploads(uploads, landing).receipts
     refused = (
         receipts.where(~F.col("is_present") | F.col("is_blank"))
         .withColumns(exports.refusal_without_records())
         .select("file_id", "account_id", "status", "missing_columns")
     )
-    store = Store(uploads.sparkSession, f"{landing}/_without_records")
+    store = Store(receipts.sparkSession, folder)
     listed = store.read("refused_files", like=refused)
     return store.commit({"refused_files": append(refused.join(listed, "file_id", "left_anti"))})
 
 
 def job(
-    spark: SparkSession, landing: str, rules: RuleBook, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession,
+    landing: str,
+    rules: RuleBook,
+    files_per_batch: int = FILES_PER_BATCH,
+    most_cells: int = exports.MOST_CELLS,
 ) -> StreamJob:
     """Watch for files named ``<account_id>_<file_id>.csv`` and load each of them once.
 
@@ -45,7 +48,7 @@ def job(
         def read_again(width: int) -> DataFrame:
             in_batch = records.select("path").distinct().take(files_per_batch)
             paths = [without_wildcards(unquote(file.path)) for file in in_batch]
-            return exports.scan_records(store.spark.read, paths, width)
+            return exports.scan_records(store.spark.read, paths, width, most_cells=most_cells)
 
         arrived = exports.parse_records(records, upload_keys(), read_again)
         rows = materialize(ledger_rows(arrived.transactions.drop("line_id"), rules))
@@ -67,7 +70,9 @@ def job(
     reader = spark.readStream.options(
         pathGlobFilter=LANDED_FILES, maxFilesPerTrigger=files_per_batch, **NEVER_TOO_OLD
     )
-    arriving = exports.scan_records(reader, without_wildcards(landing), exports.USUAL_WIDTH)
+    arriving = exports.scan_records(
+        reader, without_wildcards(landing), exports.USUAL_WIDTH, most_cells=most_cells
+    )
     return StreamJob(arriving, load)
 
 

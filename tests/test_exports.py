@@ -5,7 +5,7 @@ import random
 import pytest
 
 from ledgerloom.schema import RAW_CELLS
-from ledgerloom.sources.exports import HEADER_NAMES, read_exports, receive_uploads
+from ledgerloom.sources.exports import HEADER_NAMES, USUAL_WIDTH, read_exports, receive_uploads
 from tests.support import HEADER, frame_of, tuples, upload
 
 RECORD = "05/03/2025,TEA,1,05/03/2025,10,,90"
@@ -22,7 +22,7 @@ def random_export(draw, extra_columns):
         for names in HEADER_NAMES.values()
     ]
     pieces = ["a", "é", " ", "\t", ",", '"', "\n", "\r\n", "\\", "#", "NA", "x" * 3000]
-    widths = [len(header)] * 5 + [1, 2, 16, len(header) + 3]
+    widths = [len(header)] * 5 + [1, 2, USUAL_WIDTH, len(header) + 3]
     records = [
         ["".join(draw.choices(pieces, k=draw.randrange(4))) for _ in range(draw.choice(widths))]
         for _ in range(draw.randrange(15))
@@ -43,7 +43,9 @@ def random_export(draw, extra_columns):
     return text, [[(record[at:] or [""])[0] for at in spots] for record in records]
 
 
-@pytest.mark.parametrize("extra_columns", [(0, 1, 9), (0, 10, 40)], ids=["usual", "wide"])
+@pytest.mark.parametrize(
+    "extra_columns", [(0, 1, USUAL_WIDTH - 7), (0, USUAL_WIDTH - 6, 40)], ids=["usual", "wide"]
+)
 def test_cells_survive_any_layout_quoting_and_line_end(spark, tmp_path, extra_columns):
     draw = random.Random(0)
     files = [random_export(draw, extra_columns) for _ in range(120)]
@@ -58,7 +60,7 @@ def test_cells_survive_any_layout_quoting_and_line_end(spark, tmp_path, extra_co
 def test_each_file_gets_its_own_verdict(spark, tmp_path):
     verdicts = {
         f"{HEADER}\n{RECORD}\n{HEADER}\n,,,,,,\n  ,\n\t\n": ("ok", None, 5, 4),
-        f"{HEADER}\n {',' * 15}": ("ok", None, 1, 1),
+        f"{HEADER}\n {',' * (USUAL_WIDTH - 1)}": ("ok", None, 1, 1),
         HEADER: ("ok", None, 0, 0),
         None: ("missing", None, None, None),
         "": ("bad_header", EVERY_COLUMN, None, None),

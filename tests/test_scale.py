@@ -9,7 +9,12 @@ from pyspark.sql import functions as F
 from ledgerloom.operators import balances, outliers
 from ledgerloom.operators.lookups import BROADCAST_SETTING, lookup
 from ledgerloom.plans import catalog
-from ledgerloom.session import CHECKPOINT_SETTING, new_work_folder, shared_folder
+from ledgerloom.session import (
+    CHECKPOINT_SETTING,
+    new_work_folder,
+    reading_small_files,
+    shared_folder,
+)
 
 MONEY_CELLS = {"withdrawal_amt", "deposit_amt"}
 
@@ -89,6 +94,17 @@ def test_a_lookup_is_broadcast_only_if_its_measured_size_allows(
     assert join in plan_of(spark.range(100).join(lookup(side), "id"))
 
 
+def test_small_file_settings_are_lent_and_never_override_the_session(spark):
+    cost = "spark.sql.files.openCostInBytes"
+    listing = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    session = spark.newSession()
+    session.conf.unset(cost)
+    session.conf.set(listing, "7")
+    with reading_small_files(session):
+        assert (session.conf.get(cost), session.conf.get(listing)) == ("512k", "7")
+    assert (session.conf.get(cost, None), session.conf.get(listing)) == (None, "7")
+
+
 def test_work_folders_lie_in_the_shared_folder(spark):
     assert new_work_folder(spark, "test").startswith(spark.conf.get(CHECKPOINT_SETTING))
 

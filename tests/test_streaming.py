@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 
 from ledgerloom.plans import catalog, live
+from ledgerloom.sources.landing import land_uploads
 from ledgerloom.sources.store import Store
 from ledgerloom.streaming import uploads
 from tests import awkward
@@ -115,7 +116,8 @@ def test_each_upload_is_loaded_once(spark, rules, tmp_path):
     wide = "\n".join("," * 20 + record for record in (HEADER, "06/03/2025,RENT,,,,30,"))
 
     def deliver(*arrived):
-        set_aside = uploads.submit(frame_of(spark, "statement_files", arrived), landing)
+        landed = land_uploads(frame_of(spark, "statement_files", arrived), landing)
+        set_aside = uploads.set_aside_empty(landed.receipts, str(tmp_path / "empty"))
         return uploads.job(spark, landing, rules).catch_up(kept), set_aside
 
     deliver(upload(1, usual), upload(2, None))

@@ -53,8 +53,9 @@ def scored(
     by: Sequence[str] = (),
     threshold: float = DEFAULT_THRESHOLD,
     stats: DataFrame | None = None,
+    high_only: bool = False,
 ) -> DataFrame:
-    """Add ``cat_mean``, ``cat_std``, ``z_score`` and the two-sided flag ``is_outlier``.
+    """Add ``cat_mean``, ``cat_std``, ``z_score`` and ``is_outlier``, by default on both sides.
 
     The yardstick comes from the rows themselves, unless ``stats`` gives the
     :func:`category_stats` of other rows; rows of groups that these lack are then left out.
@@ -62,8 +63,9 @@ def scored(
     if stats is None:
         stats = lookup(category_stats(spend, by))
     score = z_score(F.col("spend"), F.col("cat_mean"), F.col("cat_std"))
+    is_outlier = is_beyond(F.when(score > 0, score) if high_only else score, threshold)
     return spend.join(stats.drop("transactions"), [*by, "category"]).withColumns(
-        {"z_score": score, "is_outlier": is_beyond(score, threshold)}
+        {"z_score": score, "is_outlier": is_outlier}
     )
 
 

@@ -45,6 +45,8 @@ _RUN_BITS = 16
 
 _CSV_OPTIONS = {
     "escape": '"',
+    # Left at its default, this makes the parser drop NUL characters from quoted cells.
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "columnNameOfCorruptRecord": "raw",
     "recursiveFileLookup": True,

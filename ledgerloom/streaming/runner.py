@@ -15,7 +15,8 @@ class StreamJob:
 
     All tables that a step writes are committed together with the batch's number. Spark repeats the
     last batch after a stop; that batch then finds either its own number, and is skipped, or the
-    tables exactly as they were before it.
+    tables exactly as they were before it. Any other number means that the tables or the stream's
+    progress were lost, and the job stops instead of skipping or doubling rows.
     """
 
     stream: DataFrame
@@ -29,7 +30,10 @@ class StreamJob:
         """
         def apply(batch: DataFrame, number: int) -> None:
             store = Store(batch.sparkSession, folder)
-            if number > store.notes.get("batch", -1):
+            stored = store.notes.get("batch", -1)
+            if number not in (stored, stored + 1):
+                raise RuntimeError(f"{folder} holds batch {stored}, but its stream is at {number}")
+            if number > stored:
                 store.commit(self.step(batch, store), batch=number)
             else:
                 # A stream with state of its own saves it only when the batch is computed.

@@ -4,7 +4,7 @@ import pytest
 
 from ledgerloom.cli import main
 from ledgerloom.sources.store import Store
-from tests.support import HEADER, NOON, line, message, tuples, write_tables
+from tests.support import HEADER, NOON, line, message, tuples, upload, write_tables
 
 STATEMENT = "\n".join([
     HEADER,
@@ -90,3 +90,31 @@ def test_feed_jobs_and_named_queries_store_their_tables(spark, run, tmp_path):
     hours = Store(spark, tmp_path / "health").read("hours")
     assert tuples(hours, "deliveries", "messages") == [(2, 1)]
     assert tuples(Store(spark, tmp_path / "top").read("top_merchants")) == [("Shop", 1, 1, 1)]
+
+
+def test_reports_follow_the_rules_last_applied_to_the_ledger(spark, run, tmp_path):
+    data = write_tables(tmp_path / "data", statement_lines=[line(1, -5), line(2, -7)])
+    (tmp_path / "rules.json").write_text('{"Shopping": ["shop"]}')
+    ledger = ("--ledger", tmp_path / "ledger")
+    assert run("build-ledger", "--data", data, *ledger) == 0
+    assert run("recategorize", *ledger, "--rules", tmp_path / "rules.json") == 0
+    for report, *more in [["account-reports"], ["explore"], ["month-report", "--month", "2025-03"]]:
+        assert run(report, *ledger, *more, "--output", tmp_path / report) == 0
+        totals = Store(spark, tmp_path / report).read("category_totals")
+        assert tuples(totals, "category", "spend") == [("Shopping", 12)]
+
+
+@pytest.mark.parametrize(
+    "command, source, table, rows",
+    [
+        ("validate", "input", "verdicts", 1),
+        ("watch", "input", "ledger", 11),
+        ("merge-uploads", "data", "transactions", 12),
+        ("update-monthly-spend", "data", "monthly_spend", 1),
+    ],
+)
+def test_loading_commands_store_their_tables(spark, run, tmp_path, command, source, table, rows):
+    write_tables(tmp_path / "in", statement_lines=[line(1)], statement_files=[upload(2, STATEMENT)])
+    (tmp_path / "in" / "1_2.csv").write_text(STATEMENT)
+    assert run(command, f"--{source}", tmp_path / "in", "--output", tmp_path / "out") == 0
+    assert Store(spark, tmp_path / "out").read(table).count() == rows

@@ -21,7 +21,7 @@ def random_export(draw, extra_columns):
         min(at for at, name in enumerate(header) if name in names)
         for names in HEADER_NAMES.values()
     ]
-    pieces = ["a", "é", " ", "\t", ",", '"', "\n", "\r\n", "\\", "#", "NA", "x" * 3000]
+    pieces = ["a", "é", " ", "\t", ",", '"', "\n", "\r\n", "\\", "#", "\0", "NA", "x" * 3000]
     widths = [len(header)] * 5 + [1, 2, USUAL_WIDTH, len(header) + 3]
     records = [
         ["".join(draw.choices(pieces, k=draw.randrange(4))) for _ in range(draw.choice(widths))]

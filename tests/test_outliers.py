@@ -38,6 +38,11 @@ def test_a_score_on_the_threshold_is_not_beyond_it(spark, threshold, flagged):
     assert tuples(ranked, "line_id", "place") == flagged
 
 
+def test_low_outliers_can_be_left_out(spark):
+    rows = spends(spark, both_ways=[1, *[50] * 20, 99])
+    assert tuples(outliers.scored(rows, high_only=True).where("is_outlier"), "spend") == [(99,)]
+
+
 def test_the_trailing_baseline_covers_one_to_ninety_days_back(spark):
     rows = spends(spark, [0, 1, 50, 60, 70, 90, 91, 91], rent=[500, 10, 11, 10, 11, 10, 30, 11])
     found = tuples(outliers.trailing_outliers(rows), "line_id", "baseline_rows", "baseline_mean")

@@ -5,11 +5,13 @@ from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from ledgerloom.plans import catalog, live
 from ledgerloom.sources.landing import land_uploads
 from ledgerloom.sources.store import Store
-from ledgerloom.streaming import uploads
+from ledgerloom.sources.tables import InputTables
+from ledgerloom.streaming import health, uploads
 from tests import awkward
 from tests.support import (
     HEADER,
@@ -110,6 +112,32 @@ def test_a_late_debit_joins_two_runs_into_a_burst(spark, tmp_path):
     assert tuples(feed.deliver(message(4, 730), message(1, 700)), "debits", "total") == [(3, 3)]
 
 
+def test_a_stream_that_lost_its_progress_stops(spark, tmp_path):
+    feed = Feed(spark, live.stream_feed_health, tmp_path)
+    Store(spark, feed.kept).commit({}, batch=7)
+    with pytest.raises(StreamingQueryException, match="holds batch 7"):
+        feed.deliver(message(1))
+
+
+def test_a_running_job_picks_up_new_files(spark, tmp_path):
+    def deliver(number):
+        write_table(tmp_path / "draft", "bank_feed", [message(1), message(number)])
+        (tmp_path / "draft").rename(tmp_path / "bank_feed.parquet" / f"{number}.parquet")
+
+    (tmp_path / "bank_feed.parquet").mkdir()
+    kept = str(tmp_path / "kept")
+    query = health.job(InputTables(spark, tmp_path).feed()).start(kept, every="200 milliseconds")
+    try:
+        for number in (2, 3):
+            deliver(number)
+            # The first wait can end on a listing that began just before the file appeared.
+            query.processAllAvailable()
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert tuples(health.read(Store(spark, kept)), "deliveries", "messages") == [(4, 3)]
+
+
 def test_each_upload_is_loaded_once(spark, rules, tmp_path):
     landing, kept = str(tmp_path / "landing"), str(tmp_path / "kept")
     usual = f"{HEADER}\n05/03/2025,RENT,,,100,,\nTotal\n"

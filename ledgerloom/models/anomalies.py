@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions import narration
+from ledgerloom.operators.frames import with_computed
 from ledgerloom.operators.lookups import Lookup, lookup
 from ledgerloom.session import materialize
 
@@ -43,15 +44,13 @@ def anomaly_scores(spend: DataFrame) -> DataFrame:
     })
 
     own = Lookup(_habits(payments))
-    scored = (
-        payments.join(own.joinable, ["account_id", "category"])
-        .join(lookup(_common_habits(own.rows)), "category")
-        .join(lookup(_merchant_surprises(rows)), ["account_id", "merchant"])
-        .withColumns({
-            "amount_surprise": _amount_surprise(),
-            **{f"{facet}_surprise": _choice_surprise(facet) for facet in _CHOICES},
-        })
-    )
+    common = lookup(_common_habits(own.rows))
+    scored = with_computed(
+        payments.join(own.joinable, ["account_id", "category"]).join(common, "category"),
+        shown,
+        amount_surprise=_amount_surprise(),
+        **{f"{facet}_surprise": _choice_surprise(facet) for facet in _CHOICES},
+    ).join(lookup(_merchant_surprises(rows)), ["account_id", "merchant"])
     surprises = [F.col(f"{facet}_surprise") for facet in FACETS]
     largest = F.array_position(F.array(*surprises), F.greatest(*surprises)).cast("int")
     return scored.select(

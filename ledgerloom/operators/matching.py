@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions import keywords
 from ledgerloom.operators.frames import with_computed
-from ledgerloom.operators.lookups import lookup
+from ledgerloom.operators.lookups import Lookup, lookup
 from ledgerloom.session import materialize
 
 # The JVM does not compile methods of over 8,000 bytes; this many keywords stay well below that.
@@ -137,18 +137,21 @@ class JoinMatcher:
         scope, text = self._scope, F.col("_text")
         doublings = F.length(F.bin(F.least(F.length("keyword"), F.lit(_WIDEST_ANCHOR)))) - 1
         anchor_width = F.pow(2, doublings).cast("int")
-        anchored = self._rules.withColumn("_piece", F.xxhash64(F.left("keyword", anchor_width)))
-        widths = sorted(row[0] for row in self._rules.select(anchor_width).distinct().collect())
+        anchored = Lookup(
+            self._rules.withColumn("_piece", F.xxhash64(F.left("keyword", anchor_width))),
+            widths=F.collect_set(anchor_width),
+        )
+        widths = sorted(anchored.measured["widths"]) or [1]
 
         def pieces_of(width: int) -> Column:
             starts = F.sequence(F.lit(1), F.length(text))
             return F.transform(starts, lambda start: F.xxhash64(F.substring(text, start, width)))
 
         texts = materialize(rows.select(*scope, text, F.xxhash64(text).alias("_hash")).distinct())
-        every_piece = F.array_distinct(F.concat(*map(pieces_of, widths or [1])))
+        every_piece = F.array_distinct(F.concat(*map(pieces_of, widths)))
         return lookup(
             texts.select(*scope, "_hash", F.explode(every_piece).alias("_piece"))
-            .join(anchored, [*scope, "_piece"])
+            .join(anchored.joinable, [*scope, "_piece"])
             .join(texts.hint("merge"), [*scope, "_hash"])
             .where(text.contains(F.col("keyword")))
             .groupBy(*scope, text)

@@ -46,7 +46,7 @@ def land_uploads(uploads: DataFrame, folder: str) -> Landed:
 
     The executors write through Arrow's file systems, as Spark's writers can neither name a file nor
     leave its last line alone. A file is written under a hidden name and then renamed, so a watcher
-    never sees half of it, and a task that is retried only writes the same bytes again.
+    never sees half of it. One that has landed before is left alone, which makes retries safe.
     """
     files = FileSystem(uploads.sparkSession, folder)
     files.make_folder(folder)
@@ -59,11 +59,12 @@ def land_uploads(uploads: DataFrame, folder: str) -> Landed:
             for subfolder in batch["subfolder"].unique():
                 storage.create_dir(f"{root}/{subfolder}")
             for subfolder, name, text in zip(*batch.select(file_columns).columns):
-                if text.is_valid:
+                target = f"{root}/{subfolder}/{name}"
+                if text.is_valid and not storage.get_file_info(target).is_file:
                     draft = f"{root}/{subfolder}/.{uuid.uuid4().hex}"
                     with storage.open_output_stream(draft) as out:
                         out.write(text.as_buffer())
-                    storage.move(draft, f"{root}/{subfolder}/{name}")
+                    storage.move(draft, target)
             yield batch.drop_columns(file_columns)
 
     content = F.col("csv_text")

@@ -40,6 +40,23 @@ def test_learned_categories_beat_the_rules_on_later_labels(spark, samples, tmp_p
     )
 
 
+def test_trade_words_are_learned_despite_wrong_labels_and_odd_rows(spark):
+    draw = random.Random(0)
+    trades = {"DAIRY": "Groceries", "CLINIC": "Medical", "LODGE": "Travel"}
+
+    def payment(trade, label):
+        shop = "".join(draw.choices("ABCDEFGH", k=9))
+        return f"UPI-{shop} {trade}-pay@bank", -draw.randrange(1, 999), "Transfer", label
+
+    odd = [("", 0, "Uncategorized", "Travel"), ("दुकान\n" * 2000, 10**9, "Never seen", "Travel")]
+    wrong = [payment(trade, "Rent") for trade in trades]
+    right = [payment(*pair) for pair in list(trades.items()) * 30]
+    model = Categorizer.fit(from_rows(spark, [*odd[:1], *wrong, *right[:60]], LABELED_COLUMNS))
+    unseen = model.predict(from_rows(spark, [*right[60:], *odd], LABELED_COLUMNS)).collect()
+    assert all(row.predicted_category == row.label for row in unseen[:-2])
+    assert all(row.predicted_category and 0 < row.confidence <= 1 for row in unseen)
+
+
 def test_labels_of_later_lines_teach_nothing(spark, tmp_path):
     lines = [line(1, txn_date="30/06/2025"), *(line(n, txn_date="01/07/2025") for n in (2, 3, 4))]
     labels = [

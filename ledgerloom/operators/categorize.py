@@ -91,26 +91,29 @@ def categorize_with_account_rules(
     """Try each account's own rules before the shared ones.
 
     Adds ``category``, ``source`` ('account', 'live' or 'none') and ``account_rule_id``. An
-    account's first ``rules_per_row`` rules travel to its transactions as one sorted array. Where
-    there are more, the transactions that those leave unmatched meet the rest in a join.
+    account's rules travel to its transactions as one sorted array. Accounts with more than
+    ``rules_per_row`` rules are matched by a join instead, with the same result.
     """
     own = _usable(account_rules).withColumnRenamed("account_rule_id", "rule_id")
-    is_full = F.size("_listed") >= rules_per_row
+    too_many = F.count("*") > rules_per_row
     listed = Lookup(
-        top(own, PER_ACCOUNT, ["priority", "rule_id"], rules_per_row)
+        top(own, PER_ACCOUNT, ["priority", "rule_id"], rules_per_row + 1)
         .groupBy("account_id")
-        .agg(F.sort_array(F.collect_list(as_rule())).alias("_listed")),
-        full_lists=F.count_if(is_full),
+        .agg(
+            too_many.alias("_too_many"),
+            F.when(~too_many, F.sort_array(F.collect_list(as_rule()))).alias("_listed"),
+        ),
+        unlisted=F.count_if("_too_many"),
     )
     matching = F.filter("_listed", lambda rule: F.col("_text").contains(rule["keyword"]))
     rows = (
         _with_text(shared.categorize(transactions).join(listed.joinable, "account_id", "left"))
-        .withColumns({"_own": F.get(matching, 0), "_has_more": is_full})
+        .withColumn("_own", F.get(matching, 0))
         .drop("_listed")
     )
-    if listed.measured["full_lists"]:
-        unsettled = F.col("_has_more") & F.isnull("_own")
-        rows, joined = JoinMatcher(own, PER_ACCOUNT).first(materialize(rows), among=unsettled)
+    if listed.measured["unlisted"]:
+        matcher = JoinMatcher(own, PER_ACCOUNT)
+        rows, joined = matcher.first(materialize(rows), among=F.col("_too_many"))
         rows = rows.withColumn("_own", F.coalesce("_own", joined))
 
     source = F.when(F.isnotnull("_own"), "account").when(F.isnotnull("rule_id"), "live")

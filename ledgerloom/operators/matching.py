@@ -124,7 +124,7 @@ class JoinMatcher:
         return rows.join(found, [*self._scope, "_text"], "left"), F.col("_found")
 
     def every(self, rows: DataFrame) -> Search:
-        found = self._per_text(rows, F.sort_array(F.collect_list(as_rule()))["rule_id"])
+        found = self._per_text(rows, F.sort_array(F.collect_set(as_rule()))["rule_id"])
         return rows.join(found, [*self._scope, "_text"], "left"), F.coalesce("_found", F.array())
 
     def _per_text(self, rows: DataFrame, measure: Column) -> DataFrame:
@@ -141,16 +141,12 @@ class JoinMatcher:
             self._rules.withColumn("_piece", F.xxhash64(F.left("keyword", anchor_width))),
             widths=F.collect_set(anchor_width),
         )
-        widths = sorted(anchored.measured["widths"]) or [1]
-
-        def pieces_of(width: int) -> Column:
-            starts = F.sequence(F.lit(1), F.length(text))
-            return F.transform(starts, lambda start: F.xxhash64(F.substring(text, start, width)))
-
+        widths = F.lit(sorted(anchored.measured["widths"])).cast("array<int>")
         texts = materialize(rows.select(*scope, text, F.xxhash64(text).alias("_hash")).distinct())
-        every_piece = F.array_distinct(F.concat(*map(pieces_of, widths)))
         return lookup(
-            texts.select(*scope, "_hash", F.explode(every_piece).alias("_piece"))
+            texts.withColumn("_start", F.explode(F.sequence(F.lit(1), F.length(text))))
+            .withColumn("_width", F.explode(widths))
+            .select(*scope, "_hash", F.xxhash64(F.substr(text, "_start", "_width")).alias("_piece"))
             .join(anchored.joinable, [*scope, "_piece"])
             .join(texts.hint("merge"), [*scope, "_hash"])
             .where(text.contains(F.col("keyword")))

@@ -5,10 +5,9 @@ orders them differently. Records are therefore read by position, all cells as te
 first record is checked as its header, and tells where that file keeps the seven columns.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass, replace
-from functools import cache, lru_cache, reduce
-from operator import and_
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +17,7 @@ from ledgerloom.functions.cells import DAY_FIRST
 from ledgerloom.operators import cleaning
 from ledgerloom.operators.frames import from_rows
 from ledgerloom.operators.lookups import Lookup
-from ledgerloom.session import materialize_measuring, reading_small_files
+from ledgerloom.session import materialize, reading_small_files
 from ledgerloom.sources.files import FileSystem, without_wildcards
 from ledgerloom.sources.landing import land_uploads, upload_keys
 
@@ -33,8 +32,12 @@ HEADER_NAMES = {
     "closing_balance": ("Closing Balance", "closing_balance"),
 }
 
-# Files are first read with room for this many cells, and again if a header turns out wider.
+# Spark's reader needs a fixed number of cells. For any record with another number it also gives
+# the ``raw`` text, from which the rare cells beyond this width are cut.
 USUAL_WIDTH = 10
+_SLOTS = [f"c{index}" for index in range(USUAL_WIDTH)]
+_RECORD_SCHEMA = ", ".join(f"{name} string" for name in [*_SLOTS, "raw"])
+_COMMA_AND_CELL = r',("(?:[^"]++|"")*+"|[^,\n]*+)'
 
 # A file without line feeds is one record. Past this many cells Spark fails, naming the file. Room
 # for them is set aside for every file, so a lower limit is faster where it is known to suffice.
@@ -125,96 +128,79 @@ def read_exports(
     Where no quoted cell holds a line feed, ``multi_line=False`` lets many tasks read one file.
     """
     is_folder = FileSystem(spark, path).is_folder(path)
-
-    def read(width: int) -> DataFrame:
-        reader = spark.read.option("pathGlobFilter", "*.[cC][sS][vV]" if is_folder else "*")
-        return scan_records(reader, without_wildcards(path), width, multi_line)
+    reader = spark.read.option("pathGlobFilter", "*.[cC][sS][vV]" if is_folder else "*")
+    records = scan_records(reader, path, multi_line)
 
     decoded = F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B")))
     keys = {"file": F.regexp_replace(decoded, "^file:/+", "/")}
-    records = read(USUAL_WIDTH)
     # A file of zero bytes is in Spark's listing but in no scan.
     listed = from_rows(spark, [(name,) for name in records.inputFiles()], "path string")
     expected = listed.select(keys["file"].alias("file"), F.lit(True).alias("is_present"))
-    return replace(parse_records(records, keys, read).among(expected), date_format=date_format)
+    return replace(parse_records(records, keys).among(expected), date_format=date_format)
 
 
 def receive_uploads(uploads: DataFrame, landing: str) -> Exports:
     """Put uploads in an empty landing folder and read them, keyed by file_id and account_id."""
     receipts, most_cells = land_uploads(uploads, landing)
-
-    def read(width: int) -> DataFrame:
-        reader = uploads.sparkSession.read
-        return scan_records(reader, without_wildcards(landing), width, most_cells=most_cells)
-
-    return parse_records(read(USUAL_WIDTH), upload_keys(), read).among(receipts)
+    records = scan_records(uploads.sparkSession.read, landing, most_cells=most_cells)
+    return parse_records(records, upload_keys()).among(receipts)
 
 
 def scan_records(
     reader: DataFrameReader | DataStreamReader,
-    path: str | list[str],
-    width: int,
+    path: str,
     multi_line: bool = True,
     most_cells: int = MOST_CELLS,
 ) -> DataFrame:
-    """The records that are not blank, with their file's ``path`` and first ``width`` ``cells``.
+    """The records that are not blank, with their file's ``path`` and their ``cells``.
 
-    ``room`` is the number of cells to allow for if the record might be a header, and
-    ``in_first_part`` says whether it comes from the part of its file where the header is.
+    ``in_first_part`` says whether a record comes from the part of its file where the header is.
     """
-    schema, is_blank, columns = _record_layout(width)
-    reader = reader.schema(schema).options(maxColumns=most_cells, **_CSV_OPTIONS)
-    return reader.csv(path, multiLine=multi_line).where(~is_blank).select(*columns)
+    raw = F.col("raw")
+    return (
+        reader.schema(_RECORD_SCHEMA)
+        .options(multiLine=multi_line, maxColumns=most_cells, **_CSV_OPTIONS)
+        .csv(without_wildcards(path))
+        .where(raw.isNull() | ~raw.rlike(r"^[ \r\n]*+\z"))
+        .select(
+            F.col("_metadata.file_path").alias("path"),
+            (F.col("_metadata.file_block_start") == 0).alias("in_first_part"),
+            _all_cells().alias("cells"),
+        )
+    )
 
 
-def parse_records(
-    records: DataFrame, keys: Mapping[str, Column], read_again: Callable[[int], DataFrame]
-) -> Exports:
-    """Check the headers of :func:`scan_records` at the usual width and name the other cells.
+def parse_records(records: DataFrame, keys: Mapping[str, Column]) -> Exports:
+    """Check the headers among :func:`scan_records` and name the other records' cells.
 
-    ``keys`` maps key columns to expressions over ``path``. ``read_again`` scans the same files at
-    a greater width.
+    ``keys`` maps key columns to expressions over ``path``.
     """
-    def numbered(scanned: DataFrame) -> tuple[DataFrame, dict]:
-        return materialize_measuring(
-            scanned.withColumns({**keys, "line_id": F.monotonically_increasing_id()})
+    with reading_small_files(records.sparkSession):
+        numbered = materialize(
+            records.withColumns({**keys, "line_id": F.monotonically_increasing_id()})
             .drop("path")
-            .repartition(*keys, F.shiftright("line_id", _RUN_BITS)),
-            room=F.max("room"),
+            .repartition(*keys, F.shiftright("line_id", _RUN_BITS))
         )
-
-    with reading_small_files(records.sparkSession):
-        records, needed = numbered(records)
-        if (needed["room"] or 0) > USUAL_WIDTH:
-            records, _ = numbered(read_again(needed["room"]))
-
-    headers = Lookup(_checked_headers(records, list(keys)))
+    headers = Lookup(_checked_headers(numbered, list(keys)))
     lines = (
-        records.join(headers.joinable, list(keys))
+        numbered.join(headers.joinable, list(keys))
         .where((F.col("status") == "ok") & (F.col("line_id") != F.col("header_id")))
         .select(*keys, "line_id", *_named_cells())
     )
     return Exports(list(keys), headers.rows.select(*keys, "status", "missing_columns"), lines)
 
 
-@lru_cache(maxsize=4)
-def _record_layout(width: int) -> tuple[str, Column, tuple[Column, ...]]:
-    """The schema to scan with, the test for a blank line, and the columns of a record."""
-    slots = [f"c{index}" for index in range(width)]
-    # ``raw`` holds the text of every record that has fewer or more cells than there are slots.
-    schema = ", ".join(f"{name} string" for name in [*slots, "raw"])
-    raw = F.col("raw")
-    is_blank = raw.isNotNull() & raw.rlike(r"^[ \r\n]*+\z")
-    might_be_header = reduce(
-        and_, (raw.contains(bank) | raw.contains(tidy) for bank, tidy in HEADER_NAMES.values())
-    )
-    columns = (
-        F.col("_metadata.file_path").alias("path"),
-        (F.col("_metadata.file_block_start") == 0).alias("in_first_part"),
-        F.array(*slots).alias("cells"),
-        F.when(might_be_header, F.regexp_count(raw, F.lit(",")) + 1).alias("room"),
-    )
-    return schema, is_blank, columns
+@cache
+def _all_cells() -> Column:
+    def unquoted(cell: Column) -> Column:
+        inside = F.replace(F.substring(cell, 2, F.length(cell) - 2), F.lit('""'), F.lit('"'))
+        return F.when(cell.startswith('"'), inside).otherwise(cell)
+
+    record = F.concat(F.lit(","), F.ltrim("raw", F.lit("\n\N{BYTE ORDER MARK}")))
+    printed = F.regexp_extract_all(record, F.lit(_COMMA_AND_CELL))
+    beyond = F.transform(F.slice(printed, USUAL_WIDTH + 1, F.length(record)), unquoted)
+    may_be_wide = F.col("raw").rlike(f"^(?:[^,]*+,){{{USUAL_WIDTH}}}")
+    return F.concat(F.array(*_SLOTS), F.when(may_be_wide, beyond).otherwise(F.array()))
 
 
 def _checked_headers(records: DataFrame, keys: list[str]) -> DataFrame:

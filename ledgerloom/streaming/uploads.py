@@ -1,14 +1,11 @@
 """Loading CSV exports as they appear in a landing folder."""
 
-from urllib.parse import unquote
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.categorize import RuleBook, ledger_rows
 from ledgerloom.session import materialize
 from ledgerloom.sources import exports
-from ledgerloom.sources.files import without_wildcards
 from ledgerloom.sources.landing import LANDED_FILES, upload_keys
 from ledgerloom.sources.store import Store, Write, append
 from ledgerloom.sources.tables import FILES_PER_BATCH, NEVER_TOO_OLD
@@ -45,12 +42,7 @@ def job(
     ``monthly_totals`` current.
     """
     def load(records: DataFrame, store: Store) -> dict[str, Write]:
-        def read_again(width: int) -> DataFrame:
-            in_batch = records.select("path").distinct().take(files_per_batch)
-            paths = [without_wildcards(unquote(file.path)) for file in in_batch]
-            return exports.scan_records(store.spark.read, paths, width, most_cells=most_cells)
-
-        arrived = exports.parse_records(records, upload_keys(), read_again)
+        arrived = exports.parse_records(records, upload_keys())
         rows = materialize(ledger_rows(arrived.transactions.drop("line_id"), rules))
         totals = add_to_monthly_totals(
             store,
@@ -70,10 +62,7 @@ def job(
     reader = spark.readStream.options(
         pathGlobFilter=LANDED_FILES, maxFilesPerTrigger=files_per_batch, **NEVER_TOO_OLD
     )
-    arriving = exports.scan_records(
-        reader, without_wildcards(landing), exports.USUAL_WIDTH, most_cells=most_cells
-    )
-    return StreamJob(arriving, load)
+    return StreamJob(exports.scan_records(reader, landing, most_cells=most_cells), load)
 
 
 def read(store: Store) -> DataFrame:

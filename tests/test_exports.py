@@ -67,6 +67,7 @@ def test_each_file_gets_its_own_verdict(spark, tmp_path):
         "\ufeff \r\n\n": ("bad_header", EVERY_COLUMN, None, None),
         f"Statement\n{HEADER}\n{RECORD}": ("bad_header", EVERY_COLUMN, None, None),
         f'"never closed\n{HEADER}\n{RECORD}': ("bad_header", EVERY_COLUMN, None, None),
+        "\r".join([HEADER, *[RECORD] * 5000]): ("bad_header", "closing_balance", None, None),
         "," * 30_000: ("bad_header", EVERY_COLUMN, None, None),
         HEADER.replace(",", ";"): ("bad_header", EVERY_COLUMN, None, None),
         HEADER.replace("Date", "DATE") + " ": ("bad_header", "closing_balance,date", None, None),

@@ -71,7 +71,8 @@ def new_work_folder(spark: SparkSession, purpose: str) -> str:
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute the frame once into the shared folder, where it outlives any executor."""
     shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    # Naming the columns anew keeps them apart from the frame's own if the two are joined later.
+    return frame.checkpoint().toDF(*frame.columns)
 
 
 def materialize_measuring(frame: DataFrame, **metrics: Column) -> tuple[DataFrame, dict]:

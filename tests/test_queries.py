@@ -56,5 +56,11 @@ def test_query(outcomes, tables, name):
         assert expected.num_rows or tables == "empty", "these tables do not exercise the query"
 
 
+def test_figures_can_be_joined_back_without_adaptive_execution(spark, settings, awkward_dir):
+    settings("spark.sql.adaptive.enabled", "false")
+    groups = QUERIES["transfer_groups"](spark, awkward_dir)
+    assert_same_rows(groups.toArrow(), by_sql("transfer_groups", awkward_dir))
+
+
 def test_every_query_says_what_it_does():
     assert all(query.__doc__ for query in QUERIES.values())

@@ -55,4 +55,4 @@ class FileSystem:
         finally:
             stream.close()
         if self.exists(path) or not self._fs.rename(draft, self._path(path)):
-            raise FileExistsError(path)
+            raise FileExistsError(path) if self.exists(path) else OSError(f"Cannot create {path}")

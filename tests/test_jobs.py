@@ -59,6 +59,19 @@ def test_the_ledger_is_built_again_only_when_its_input_changes(spark, tables, ru
     assert tuples(ledger.read(ledger.build(tables, rules, folder)), "line_id") == [(2,), (3,)]
 
 
+def test_two_builds_at_once_leave_one_whole_ledger(spark, tables, rules, folder):
+    require = tables.require
+
+    def while_a_rival_builds(*arguments):
+        ledger.build(InputTables(spark, tables.folder), rules, folder)
+        require(*arguments)
+
+    with patch.object(tables, "require", while_a_rival_builds):
+        built = ledger.build(tables, rules, folder)
+    assert built.commits == 1
+    assert tuples(ledger.read(built), "line_id") == [(1,), (2,), (3,)]
+
+
 def test_lines_without_a_raw_column_are_refused(tables, rules, folder):
     path = tables.path("statement_lines")
     pq.write_table(pq.read_table(path).drop_columns("deposit_amt"), path)

@@ -196,7 +196,8 @@ def _all_cells() -> Column:
         inside = F.replace(F.substring(cell, 2, F.length(cell) - 2), F.lit('""'), F.lit('"'))
         return F.when(cell.startswith('"'), inside).otherwise(cell)
 
-    record = F.concat(F.lit(","), F.ltrim("raw", F.lit("\n\N{BYTE ORDER MARK}")))
+    # The raw text starts with any blank lines that were skipped. A comma takes their place.
+    record = F.regexp_replace("raw", r"^[\n\x{FEFF}]*+", ",")
     printed = F.regexp_extract_all(record, F.lit(_COMMA_AND_CELL))
     beyond = F.transform(F.slice(printed, USUAL_WIDTH + 1, F.length(record)), unquoted)
     may_be_wide = F.col("raw").rlike(f"^(?:[^,]*+,){{{USUAL_WIDTH}}}")

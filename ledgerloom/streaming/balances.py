@@ -49,4 +49,6 @@ def _upsert(updates: DataFrame, store: Store) -> dict[str, Write]:
     blocks = changed.measured["blocks"]
     stored = store.read("balances", blocks, like=changed.rows)
     unchanged = stored.join(changed.joinable, "account_id", "left_anti")
-    return {"balances": Write(stack([changed.rows, unchanged]), "block", blocks)}
+    # A stream with state runs without adaptive execution, which would otherwise group the files.
+    rows = stack([changed.rows, unchanged]).repartition("block")
+    return {"balances": Write(rows, "block", blocks)}

@@ -5,12 +5,13 @@ analysis", ICDE 2020). In each pass every node draws a lot and moves to the lowe
 see. That shrinks any graph by a constant factor on average, so even a long chain needs only
 logarithmically many passes.
 
-A node sees further than its neighbours here: as far as the links in one Arrow batch reach, which
+A node sees further than its neighbours here: as far as the links in one bounded batch reach, which
 saves most of the passes. A node with a great many links is reduced batch by batch, so its
 neighbours are never gathered in one place.
 """
 
 from collections.abc import Iterator
+from itertools import batched
 
 import numpy as np
 import pandas as pd
@@ -20,6 +21,9 @@ from pyspark.sql import functions as F
 from ledgerloom.operators.lookups import Lookup
 from ledgerloom.session import materialize, materialize_measuring
 
+_LINKS_PER_TASK = 250_000
+_ARROW_BATCHES_AT_ONCE = 256
+
 
 def components(links: DataFrame) -> DataFrame:
     """``(node, component)`` for each node that is linked to another one.
@@ -30,7 +34,8 @@ def components(links: DataFrame) -> DataFrame:
     passes = []
     edges, remaining = _simplified(links)
     while remaining:
-        moves = Lookup(_moves(edges, seed=len(passes)))
+        tasks = remaining // _LINKS_PER_TASK + 1
+        moves = Lookup(_moves(edges.coalesce(tasks), seed=len(passes)))
         passes.append(moves.rows)
         edges, remaining = _simplified(
             edges.join(moves.joinable.toDF("a", "new_a"), "a")
@@ -52,7 +57,7 @@ def components(links: DataFrame) -> DataFrame:
 def _moves(edges: DataFrame, seed: int) -> DataFrame:
     """For each node, the node with the lowest lot among those that some batch connects it to."""
     def lowest_in_reach(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in map(pd.concat, batched(batches, _ARROW_BATCHES_AT_ONCE)):
             lots = np.concatenate([batch["lot_a"], batch["lot_b"]])
             ends = pd.Series(lots, index=np.concatenate([batch["a"], batch["b"]]))
             nodes = ends[~ends.index.duplicated()].sort_values()

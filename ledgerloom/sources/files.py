@@ -2,6 +2,7 @@
 
 import re
 import uuid
+from urllib.parse import quote
 
 from pyspark.sql import SparkSession
 
@@ -32,6 +33,10 @@ class FileSystem:
         """The path with its scheme, so that it means the same on every machine."""
         return self._fs.makeQualified(self._path(path)).toString()
 
+    def for_arrow(self, path: str) -> str:
+        """The path as a URI from which tasks can open one of Arrow's file systems."""
+        return quote(self.qualified(path).replace("s3a://", "s3://", 1), safe="/:@")
+
     def names(self, folder: str) -> list[str]:
         """The names of the files and folders directly in a folder."""
         return [entry.getPath().getName() for entry in self._fs.listStatus(self._path(folder))]

@@ -3,7 +3,6 @@
 import uuid
 from collections.abc import Iterator
 from typing import NamedTuple
-from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem as ArrowFileSystem
@@ -50,7 +49,7 @@ def land_uploads(uploads: DataFrame, folder: str) -> Landed:
     """
     files = FileSystem(uploads.sparkSession, folder)
     files.make_folder(folder)
-    location = quote(files.qualified(folder).replace("s3a://", "s3://", 1), safe="/:@")
+    location = files.for_arrow(folder)
     file_columns = ["subfolder", "name", "csv_text"]
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

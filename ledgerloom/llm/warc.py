@@ -1,0 +1,294 @@
+"""Web pages as WARC archives, with revisits for repeated payloads and segments for large ones.
+
+A block that is too large for one record is cut: the first segment keeps the record's fields, and
+``continuation`` records name it as their origin. They may end up in other files. The reader groups
+segments by that origin, orders them by number, checks that none is missing and that they add up to
+the stated total length, and then takes the chunked transfer framing off the payload.
+
+Only segments are shuffled, and a group is one record. Files are read in parallel, each by one task.
+"""
+
+import gzip
+import hashlib
+import io
+import uuid
+import zlib
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
+from datetime import UTC, datetime
+from itertools import chain, count
+from urllib.parse import quote
+
+import pyarrow as pa
+from pyarrow.fs import FileSystem as ArrowFileSystem
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from ledgerloom.llm import warc_format
+from ledgerloom.llm.warc_format import MalformedError
+from ledgerloom.llm.words import BLOCK_BYTES, blocks
+from ledgerloom.operators.lookups import lookup
+from ledgerloom.session import materialize
+from ledgerloom.sources.files import FileSystem, without_wildcards
+
+_IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+_URI_PUNCTUATION = "%/:?#[]@!$&'()*+,;="
+
+# The columns that the reader makes of a record's fields.
+_TEXT_FIELDS = {
+    "record_id": "warc-record-id",
+    "record_type": "warc-type",
+    "url": "warc-target-uri",
+    "date": "warc-date",
+    "content_type": "content-type",
+    "stated_digest": "warc-payload-digest",
+}
+_NUMBER_FIELDS = {"page_id": "page-id", "refers_to": "refers-to-page-id"}
+_HEAD = ", ".join([*(f"{n} string" for n in _TEXT_FIELDS), *(f"{n} bigint" for n in _NUMBER_FIELDS)])
+_RECORD = f"file string, {_HEAD}, payload binary, problem string"
+_SEGMENT = f"origin string, number bigint, total bigint, block binary, head struct<file string, {_HEAD}>"
+
+
+@dataclass(frozen=True)
+class Layout:
+    """The largest sizes of a compressed file (but for its last record), a block and an HTTP chunk."""
+
+    file_bytes: int = 32 << 20
+    segment_bytes: int = 1 << 20
+    chunk_bytes: int = 4 << 10
+
+
+def write_archives(
+    pages: DataFrame, folder: str, layout: Layout = Layout(), smallest_revisit: int = 1000
+) -> DataFrame:
+    """Write a record for each ``(page_id, url, html)`` to a new folder; return ``(file, records)``.
+
+    Of pages with one payload of at least ``smallest_revisit`` bytes, that with the largest id is a
+    response and the others are revisits of it. Each record is a gzip member of its own.
+
+    Null html is empty, and a null id or address is left out of the record. A null id is smaller
+    than all. Every row is written, and rows that tie for the largest id are all responses. Other
+    columns are ignored, and an empty table gives an empty folder.
+
+    A file gets its name only once it is whole, and a task that runs again writes the same files.
+    """
+    files = FileSystem(pages.sparkSession, folder)
+    if files.exists(folder):
+        raise FileExistsError(folder)
+    files.make_folder(folder)
+    location, date = files.for_arrow(folder), datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
+
+    def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        task = TaskContext.get().partitionId()
+        rows = chain.from_iterable(block.to_pylist() for block in blocks(batches, "payload"))
+        records = chain.from_iterable(
+            _page_records(page, f"{location} {date} {task} {number}", date, layout)
+            for number, page in enumerate(rows)
+        )
+        for name, written in _write_files(records, location, task, layout.file_bytes):
+            yield pa.record_batch({"file": [name], "records": [written]})
+
+    payload = F.coalesce("html", F.lit("")).cast("binary")
+    content = F.when(F.length(payload) >= smallest_revisit, F.unhex(F.sha2(payload, 256)))
+    rows = pages.select(
+        F.col("page_id").cast("bigint"),
+        F.col("url").cast("string"),
+        payload.alias("payload"),
+        content.alias("content"),
+    )
+    originals = (
+        rows.groupBy("content")
+        .agg(F.max("page_id").alias("original"), F.count("content").alias("copies"))
+        .where("copies > 1")
+    )
+    return materialize(
+        rows.join(lookup(originals), "content", "left")
+        .select("page_id", "url", "payload", F.nullif("original", "page_id").alias("refers_to"))
+        .sortWithinPartitions("page_id", "url", "payload")
+        .mapInArrow(write_files, "file string, records bigint")
+    )
+
+
+def read_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per whole record of the ``.warc`` and ``.warc.gz`` files in a folder.
+
+    It has the ``file`` of its first segment, ``record_id``, ``record_type``, ``url``, ``date``,
+    ``content_type``, ``stated_digest``, ``page_id``, ``refers_to`` and ``payload``. A revisit has no
+    payload of its own; see :func:`resolve_revisits`.
+
+    Damage never stops the run. A record whose segments or framing are wrong has a ``problem`` and no
+    payload, and so has one further row for a file that cannot be read to its end. A segment that
+    is stored twice counts once.
+    """
+    archives = spark.read.load(
+        without_wildcards(folder), "binaryFile", pathGlobFilter="*.{warc,warc.gz}"
+    ).select("path", "content")
+    record_schema, segment_schema = (
+        to_arrow_schema(StructType.fromDDL(columns)) for columns in (_RECORD, _SEGMENT)
+    )
+
+    def whole_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        whole = (part for part in _parts(batches) if part["origin"] is None)
+        return _as_batches(map(_decoded, whole), "payload", record_schema)
+
+    def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cut = (part for part in _parts(batches) if part["origin"] is not None)
+        return _as_batches(cut, "block", segment_schema)
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        joined = chain.from_iterable(block.to_pylist() for block in blocks(batches, "block"))
+        return _as_batches(map(_decoded, joined), "payload", record_schema)
+
+    reassembled = _reassembled(archives.mapInArrow(segments, _SEGMENT)).mapInArrow(decode, _RECORD)
+    return archives.mapInArrow(whole_records, _RECORD).union(reassembled)
+
+
+def resolve_revisits(records: DataFrame, columns: Iterable[str] = ("payload",)) -> DataFrame:
+    """Give each revisit these columns of the response with its digest, or a ``problem`` if none has.
+
+    The records are read twice, so reduce payloads to what is needed and materialize them first.
+    """
+    columns = list(columns)
+    responses = (
+        records.where((F.col("record_type") == "response") & F.isnull("problem"))
+        .groupBy(F.col("stated_digest").alias("_digest"))
+        .agg(F.any_value(F.struct(*columns)).alias("_response"))
+    )
+    is_revisit = F.col("record_type") == "revisit"
+    return (
+        records.join(lookup(responses), is_revisit & (F.col("stated_digest") == F.col("_digest")), "left")
+        .withColumns({
+            **{name: F.when(is_revisit, F.col("_response")[name]).otherwise(F.col(name)) for name in columns},
+            "problem": F.coalesce("problem", F.when(is_revisit & F.isnull("_response"), "its response is missing")),
+        })
+        .drop("_digest", "_response")
+    )
+
+
+def _page_records(page: dict, unique_name: str, date: str, layout: Layout) -> Iterator[bytes]:
+    def record_id(segment: int) -> str:
+        return f"<{uuid.uuid5(uuid.NAMESPACE_URL, f'{unique_name} {segment}').urn}>"
+
+    is_revisit = page["refers_to"] is not None
+    body = b"" if is_revisit else warc_format.chunked(page["payload"], layout.chunk_bytes)
+    block, size = warc_format.http_head() + body, layout.segment_bytes
+    origin = record_id(1)
+    in_all = {"WARC-Date": date, "WARC-Target-URI": page["url"] and quote(page["url"], _URI_PUNCTUATION)}
+    first = {
+        "WARC-Type": "revisit" if is_revisit else "response",
+        "WARC-Record-ID": origin,
+        **in_all,
+        "WARC-Payload-Digest": f"sha1:{hashlib.sha1(page['payload']).hexdigest()}",
+        "WARC-Profile": _IDENTICAL_PAYLOAD if is_revisit else None,
+        "WARC-Segment-Number": 1 if len(block) > size else None,
+        "Page-ID": page["page_id"],
+        "Refers-To-Page-ID": page["refers_to"],
+        "Content-Type": "application/http; msgtype=response",
+    }
+    yield warc_format.record_bytes(first, block[:size])
+    for number, start in enumerate(range(size, len(block), size), 2):
+        continuation = {
+            "WARC-Type": "continuation",
+            "WARC-Record-ID": record_id(number),
+            **in_all,
+            "WARC-Segment-Origin-ID": origin,
+            "WARC-Segment-Number": number,
+            "WARC-Segment-Total-Length": len(block) if start + size >= len(block) else None,
+        }
+        yield warc_format.record_bytes(continuation, block[start : start + size])
+
+
+def _write_files(
+    records: Iterator[bytes], location: str, task: int, file_bytes: int
+) -> Iterator[tuple[str, int]]:
+    storage, folder = ArrowFileSystem.from_uri(location)
+    for number, first in zip(count(), records):
+        name, draft = f"pages-{task:06d}-{number:04d}.warc.gz", f"{folder}/.{uuid.uuid4().hex}"
+        written = size = 0
+        with storage.open_output_stream(draft, buffer_size=BLOCK_BYTES) as out:
+            for record in chain([first], records):
+                written, size = written + 1, size + out.write(gzip.compress(record, 1, mtime=0))
+                if size >= file_bytes:
+                    break
+        storage.move(draft, f"{folder}/{name}")
+        yield name, written
+
+
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """The stored records of some files. ``origin`` is set for those that are segments."""
+    for batch in batches:
+        for path, content in zip(batch["path"].to_pylist(), batch["content"]):
+            stream = io.BytesIO(content.as_buffer())
+            stream = gzip.open(stream) if path.endswith(".gz") else stream
+            try:
+                for fields, block in warc_format.parse_records(stream):
+                    yield _part(path, fields, block)
+            except (MalformedError, OSError, EOFError, zlib.error) as error:
+                yield {"origin": None, "head": {"file": path}, "problem": f"unreadable: {error}"}
+
+
+def _part(path: str, fields: dict[str, str], block: bytes) -> dict:
+    def number(name: str) -> int | None:
+        try:
+            return value if abs(value := int(fields[name])) < 2**63 else None
+        except (KeyError, ValueError):
+            return None
+
+    head = {column: fields.get(name) for column, name in _TEXT_FIELDS.items()}
+    head |= {"file": path, **{column: number(name) for column, name in _NUMBER_FIELDS.items()}}
+    is_segment = "warc-segment-number" in fields or head["record_type"] == "continuation"
+    origin = fields.get("warc-segment-origin-id") or head["record_id"] or path
+    return {
+        "origin": origin if is_segment else None,
+        "number": number("warc-segment-number"),
+        "total": number("warc-segment-total-length"),
+        "head": head,
+        "block": block,
+        "problem": None,
+    }
+
+
+def _reassembled(segments: DataFrame) -> DataFrame:
+    """``(head, block, problem)`` for each origin."""
+    numbers = F.col("parts.number")
+    problem = (
+        F.when(numbers != F.sequence(F.lit(1), F.size(numbers)), "segments are missing or in conflict")
+        .when(F.isnull("total"), "the last segment is missing")
+        .when(F.length("block") != F.col("total"), "the segments differ from the total length")
+    )
+    return (
+        segments.groupBy("origin")
+        .agg(
+            F.min_by("head", F.coalesce("number", F.lit(0))).alias("head"),
+            F.max("total").alias("total"),
+            F.sort_array(F.collect_list(F.struct("number", "block"))).alias("parts"),
+        )
+        .withColumn("parts", F.filter("parts", lambda part, at: ~part.eqNullSafe(F.get("parts", at - 1))))
+        .withColumn("block", F.array_join(F.col("parts.block").cast("array<string>"), "").cast("binary"))
+        .select("head", "block", problem.alias("problem"))
+    )
+
+
+def _decoded(part: dict) -> dict:
+    head, payload, problem = part["head"], None, part["problem"]
+    if not problem and head["record_type"] != "revisit":
+        is_http = (head["content_type"] or "").lower().startswith("application/http")
+        try:
+            payload = warc_format.http_payload(part["block"]) if is_http else part["block"]
+        except MalformedError as error:
+            problem = str(error)
+    return {**head, "payload": payload, "problem": problem}
+
+
+def _as_batches(rows: Iterable[dict], bulky: str, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    waiting, size = [], 0
+    for row in rows:
+        waiting.append(row)
+        size += len(row[bulky] or b"") + 1000
+        if size >= BLOCK_BYTES:
+            yield pa.RecordBatch.from_pylist(waiting, schema)
+            waiting, size = [], 0
+    yield pa.RecordBatch.from_pylist(waiting, schema)

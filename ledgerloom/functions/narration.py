@@ -23,8 +23,10 @@ RAIL_PREFIXES = {
 OTHER_RAIL = "other"
 RAILS = (*RAIL_PREFIXES, OTHER_RAIL)
 
-# The layout of a card purchase: POS, the masked card, the shop, the city.
-_CARD_PURCHASE = rf"(?Ud)^POS\s+\S+\s+(.+?)\s+(?:{'|'.join(CARD_CITIES)})\z"
+# The layout of a card purchase: POS, the masked card, the shop, the city. The shop lies on one line
+# and may be blank. No run of white space can be divided in two ways, so matching takes linear time.
+_SHOP = r"\s++.*?\S|\s\n*+[^\S\n]"
+_CARD_PURCHASE = rf"(?Ud)^POS\s++\S++({_SHOP})\s++(?:{'|'.join(CARD_CITIES)})\z"
 _UNCASED = r"[^\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}]"
 
 

@@ -1,6 +1,8 @@
 """Merchants and payment fields. All narrations, cards and addresses are made up for the tests."""
 
 import random
+import re
+import time
 from itertools import combinations
 
 from ledgerloom.operators import merchants
@@ -42,6 +44,30 @@ def test_the_first_fitting_layout_names_the_merchant(spark):
     assert dict(merchants.with_merchant(narrations(spark, MERCHANTS)).collect()) == MERCHANTS
 
 
+def test_card_purchases_are_read_as_their_plain_pattern_reads_them(spark):
+    plain = re.compile(r"POS\s+\S+\s+(.+?)\s+(NEW DELHI|NOIDA)")
+    draw = random.Random(0)
+    pieces = [" ", " ", " ", "\n", "\t", "\xa0", "A", "1", "NEW", "NOIDA"]
+    texts = {
+        "POS" + "".join(draw.choices(pieces, k=draw.randint(2, 9))) + city
+        for city in [" NEW DELHI", "NOIDA", " DELHI"] * 5000
+    }
+    expected = {
+        text: match[1].strip().title() if (match := plain.fullmatch(text)) else "Other"
+        for text in texts
+    }
+    assert dict(merchants.with_merchant(narrations(spark, texts)).collect()) == expected
+
+
+def test_padding_does_not_stall_the_card_pattern(spark):
+    gap = " " * 20_000
+    texts = [f"POS 1{gap}SHOP{gap}{city}" for city in ("NOIDA", "PUNE")]
+    named = merchants.with_merchant(narrations(spark, texts))
+    started = time.monotonic()
+    assert tuples(named, "merchant") == [("Other",), ("Shop",)]
+    assert time.monotonic() - started < 5
+
+
 def test_names_are_capitalized_like_python_titles(spark):
     draw = random.Random(0)
     characters = "aB  .'7$\\\téÉßЖжदु😀"

@@ -3,81 +3,99 @@
 The model is naive Bayes over a narration's words, the size of the amount and the verdict of the
 rules. It needs no iterations, shrugs off the odd wrong label, and picks up trade words such as
 DAIRY or CLINIC that nobody wrote a rule for.
+
+Words and labels are both free text, so the model is a pair of tables and is applied by a join. It
+holds only the pairs of a clue and a label that were seen together, and forgets none of them.
 """
 
 import logging
+from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexerModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions import narration
+from ledgerloom.operators.frames import columns_of
+from ledgerloom.operators.lookups import lookup
 from ledgerloom.schema import UNCATEGORIZED
-from ledgerloom.session import materialize_measuring
+from ledgerloom.session import materialize, materialize_measuring
 from ledgerloom.sources.store import Store
 
 log = logging.getLogger(__name__)
 
-# The model travels to every task. It keeps as many of the commonest words as fit in these weights.
-_MODEL_WEIGHTS = 2_000_000
-_SMOOTHING = 0.03
+# Each label starts with this many clues, spread as in all labels together. A common clue then says
+# little about a rare label, and a rare clue much.
+_PRIOR_CLUES = 30
+# In that spread each clue counts this much more, so that one chance meeting proves less than many.
+_DOUBT = 5
+_CLUE_OF_ALL_ROWS = "any"
 
 
+@dataclass(frozen=True)
 class Categorizer:
-    """A fitted model for rows with ``narration``, ``amount`` and ``rule_category``."""
+    """A fitted model for rows with ``narration``, ``amount`` and ``rule_category``.
+
+    A label's evidence is its ``prior``, less its ``penalty`` for each of a row's known clues, plus
+    the ``gain`` of each clue that it was seen with.
+    """
 
-    def __init__(self, pipeline: PipelineModel | None):
-        self._pipeline = pipeline
+    labels: DataFrame
+    clues: DataFrame
 
     @classmethod
     def fit(cls, labeled: DataFrame) -> "Categorizer":
         """Learn from rows with a ``label``. Without any, the model knows no category."""
-        examples, seen = materialize_measuring(
-            labeled.select("label", _clues()), labels=F.collect_set("label"), rows=F.count("*")
+        uses = F.col("count")
+        counts, seen = materialize_measuring(
+            labeled.select("label", F.explode(_clues()).alias("clue")).groupBy("clue", "label").count(),
+            uses=F.sum(uses),
+        )
+        expected = (F.sum(uses) + _DOUBT) * _PRIOR_CLUES / seen["uses"]
+        usual = counts.groupBy("clue").agg(expected.alias("expected"))
+        gain = F.log1p(uses / F.col("expected")).alias("gain")
+        labels = counts.groupBy("label").agg(
+            F.log(F.max(uses)).alias("prior"), F.log1p(F.sum(uses) / _PRIOR_CLUES).alias("penalty")
         )
-        labels = sorted(seen["labels"])
-        if not labels:
-            return cls(None)
-
-        vocabulary = CountVectorizer(
-            inputCol="_clues",
-            outputCol="_features",
-            minDF=min(2, seen["rows"]),
-            vocabSize=max(_MODEL_WEIGHTS // len(labels), 1),
-        ).fit(examples)
-        numbering = StringIndexerModel.from_labels(labels, inputCol="label", outputCol="_class")
-        classifier = NaiveBayes(
-            featuresCol="_features",
-            labelCol="_class",
-            rawPredictionCol="_evidence",
-            probabilityCol="_chances",
-            predictionCol="_likeliest",
-            smoothing=_SMOOTHING,
-        ).fit(numbering.transform(vocabulary.transform(examples)))
-        naming = IndexToString(inputCol="_likeliest", outputCol="predicted_category", labels=labels)
-        return cls(PipelineModel([vocabulary, classifier, naming]))
+        return cls(labels, materialize(counts.join(usual, "clue").select("clue", "label", gain)))
 
     @classmethod
     def load(cls, store: Store) -> "Categorizer":
         """The model that :meth:`publish` last left in the store."""
-        if "model" not in store.notes:
-            raise FileNotFoundError(f"{store.folder} holds no model")
-        path = store.notes["model"]
-        return cls(PipelineModel.load(f"{store.folder}/{path}") if path else None)
+        return cls(store.read("model_labels"), store.read("model_clues"))
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        """Add ``predicted_category`` and a ``confidence`` between 0 and 1."""
-        if self._pipeline is None:
-            return rows.withColumns(
-                {"predicted_category": F.lit(UNCATEGORIZED), "confidence": F.lit(0.0)}
+        """Add ``predicted_category`` and a ``confidence`` between 0 and 1. Ties go by name.
+
+        Rows with the same clues, as most payments to one shop are, are weighed once.
+        """
+        case = F.unhex(F.md5(F.to_json("_clues")))
+        with_clues = materialize(rows.withColumn("_clues", _clues()).withColumn("_case", case))
+        cases = with_clues.select("_case", "_clues").distinct()
+        verdicts = self._verdicts(cases.select("_case", F.explode("_clues").alias("clue")))
+        return with_clues.join(lookup(verdicts), "_case", "left").select(
+            *columns_of(rows),
+            F.coalesce("_likeliest", F.lit(UNCATEGORIZED)).alias("predicted_category"),
+            F.zeroifnull("_confidence").alias("confidence"),
+        )
+
+    def _verdicts(self, clues: DataFrame) -> DataFrame:
+        vocabulary = lookup(self.clues.select("clue").distinct())
+        known = clues.join(vocabulary, "clue", "left_semi").groupBy("_case").count()
+        evidence = F.col("prior") - F.col("count") * F.col("penalty") + F.col("gain")
+        behind = F.max("evidence").over(Window.partitionBy("_case")) - F.col("evidence")
+        return (
+            clues.join(lookup(self.clues), "clue")
+            .groupBy("_case", "label")
+            .agg(F.sum("gain").alias("gain"))
+            .join(lookup(self.labels), "label")
+            .join(known, "_case")
+            .withColumn("evidence", F.round(evidence, 9))
+            .withColumn("behind", behind)
+            .groupBy("_case")
+            .agg(
+                F.min(F.when(F.col("behind") == 0, F.col("label"))).alias("_likeliest"),
+                (1 / F.sum(F.exp(-F.col("behind")))).alias("_confidence"),
             )
-        return self._pipeline.transform(rows.select("*", _clues())).select(
-            *rows.columns,
-            "predicted_category",
-            F.array_max(vector_to_array(F.col("_chances"))).alias("confidence"),
         )
 
     def publish(self, store: Store, held_out: DataFrame) -> Store:
@@ -90,11 +108,7 @@ class Categorizer:
             share_right("predicted_category").alias("model_accuracy"),
             share_right("rule_category").alias("rule_accuracy"),
         )
-        path = None
-        if self._pipeline is not None:
-            path = store.new_version("model")
-            self._pipeline.save(f"{store.folder}/{path}")
-        store.commit({"accuracy": accuracy}, model=path)
+        store.commit({"accuracy": accuracy, "model_labels": self.labels, "model_clues": self.clues})
 
         lines, model, rules = store.read("accuracy").first()
         if lines:
@@ -103,11 +117,11 @@ class Categorizer:
 
 
 def _clues() -> Column:
-    """A row's words and facts. One clue is common to all rows, so the vocabulary is never empty."""
+    """A row's words and facts. One clue is common to all rows, so every label is weighed."""
     amount = F.col("amount")
     facts = F.array(
-        F.lit("any"),
+        F.lit(_CLUE_OF_ALL_ROWS),
         F.concat_ws(":", F.lit("rule"), "rule_category"),
         F.concat_ws(":", F.lit("size"), F.signum(amount), F.floor(F.log2(F.abs(amount) + 1))),
     )
-    return F.concat(narration.words(F.col("narration"), shortest=3), facts).alias("_clues")
+    return F.concat(narration.words(F.col("narration"), shortest=3), facts)

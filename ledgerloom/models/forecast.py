@@ -1,13 +1,13 @@
 """Next month's spend of each account.
 
-The forecast is the median of the account's recent months. One large purchase or a statement loaded
-twice throws off a mean, and last month's figure even more. Months without any spend are left out,
-as they nearly always mean a missing statement.
+The forecast is a median of all the account's earlier months, in which recent ones weigh more. One
+large purchase or a statement loaded twice throws off a mean, and last month's figure even more.
+Months without any spend are left out, as they nearly always mean a missing statement.
 """
 
 import logging
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.dates import months_apart
@@ -18,22 +18,25 @@ from ledgerloom.sources.store import Store
 log = logging.getLogger(__name__)
 
 
-def forecast_spend(spend: DataFrame, month: str, history_months: int = 12) -> DataFrame:
+def forecast_spend(spend: DataFrame, month: str, half_life: float = 12) -> DataFrame:
     """The ``forecast`` for a ``yyyy-MM`` month, for the accounts that spent in the month before.
 
-    Beside it stand ``last_month_spend`` and, where the month is already known, its
-    ``actual_spend``, which has no influence on the rest.
+    A month's weight halves every ``half_life`` months. Beside the forecast stand ``last_month_spend``
+    and, where the month is already known, its ``actual_spend``, which has no influence on the rest.
     """
     age, spent = F.col("months_back"), F.col("spend")
+    weight, account = F.when(age >= 1, F.pow(0.5, age / half_life)), Window.partitionBy("account_id")
+    reaches_half = 2 * F.sum(weight).over(account.orderBy(spent)) >= F.sum(weight).over(account)
     return (
         spend.withColumn("months_back", months_apart(F.lit(month).cast("date"), F.col("date")))
-        .where(age.between(0, history_months))
+        .where(age >= 0)
         .groupBy("account_id", age)
         .agg(total(spent).alias("spend"))
+        .withColumn("upper_half", F.when((age >= 1) & reaches_half, spent))
         .groupBy("account_id")
         .agg(
             F.max(F.when(age == 1, spent)).alias("last_month_spend"),
-            F.median(F.when(age >= 1, spent)).alias("forecast"),
+            F.min("upper_half").cast("double").alias("forecast"),
             F.max(F.when(age == 0, spent)).alias("actual_spend"),
         )
         .where(F.isnotnull("last_month_spend"))

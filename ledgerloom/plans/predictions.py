@@ -42,10 +42,15 @@ def account_segments(spark: SparkSession, data_dir: str, folder: str | None = No
 
 
 def spend_forecast(
-    spark: SparkSession, data_dir: str, folder: str | None = None, month: str = "2025-12"
+    spark: SparkSession,
+    data_dir: str,
+    folder: str | None = None,
+    month: str = "2025-12",
+    half_life: float = 12,
 ) -> DataFrame:
     """Each active account's expected spend in a month, from the months before it."""
-    forecasts = forecast.forecast_spend(inputs.spend(spark, data_dir), checked_month(month))
+    spend = inputs.spend(spark, data_dir)
+    forecasts = forecast.forecast_spend(spend, checked_month(month), half_life)
     return forecast.publish(forecasts, _store(spark, folder, "forecast")).read("forecasts")
 
 

@@ -1,5 +1,6 @@
 """The models, checked on data that they have not seen. Hand-built narrations are made up."""
 
+import itertools
 import random
 from datetime import date, timedelta
 from decimal import Decimal
@@ -53,10 +54,19 @@ def test_trade_words_are_learned_despite_wrong_labels_and_odd_rows(spark):
     right = [payment(*pair) for pair in list(trades.items()) * 30]
     model = Categorizer.fit(from_rows(spark, [*odd[:1], *wrong, *right[:60]], LABELED_COLUMNS))
     unseen = model.predict(from_rows(spark, [*right[60:], *odd], LABELED_COLUMNS)).collect()
-    assert all(row.predicted_category == row.label for row in unseen[:-2])
+    assert sum(row.predicted_category == row.label for row in unseen if row.amount < 0) == 30
     assert all(row.predicted_category and 0 < row.confidence <= 1 for row in unseen)
 
 
+def test_a_word_seen_once_decides_among_thousands_of_labels(spark):
+    shops = ["".join(letters) for letters in itertools.product("ABCDEFGH", repeat=4)]
+    rare = [(f"UPI-{shop}-pay@bank", -5, "Transfer", f"Own {shop}") for shop in shops]
+    common = [("UPI-MARKET-pay@bank", -5, "Transfer", "Groceries")] * 50
+    model = Categorizer.fit(from_rows(spark, [*rare, *common], LABELED_COLUMNS))
+    asked = model.predict(from_rows(spark, [*rare[::400], common[0]], LABELED_COLUMNS))
+    assert all(row.predicted_category == row.label for row in asked.collect())
+
+
 def test_labels_of_later_lines_teach_nothing(spark, tmp_path):
     lines = [line(1, txn_date="30/06/2025"), *(line(n, txn_date="01/07/2025") for n in (2, 3, 4))]
     labels = [
@@ -129,6 +139,18 @@ def test_the_forecast_sees_neither_its_month_nor_later_ones(spark):
     assert tuples(found) == [(1, 900, 20.0, 5000), (2, 7, 7.0, None)]
 
 
+def test_months_older_than_a_year_still_count(spark):
+    recent = [(date(2025, 11, 1), 10), (date(2025, 10, 1), 30)]
+    histories = {1: recent, 2: [*recent, (date(2024, 1, 1), 40)]}
+    rows = [
+        (account, day, "Rent", Decimal(size))
+        for account, history in histories.items()
+        for day, size in history
+    ]
+    found = forecast.forecast_spend(from_rows(spark, rows, SPEND_COLUMNS), "2025-12")
+    assert tuples(found, "account_id", "forecast") == [(1, 10.0), (2, 30.0)]
+
+
 def test_planted_oddities_get_the_highest_anomaly_scores(spark):
     draw = random.Random(0)
     days = [date(2025, 1, 1) + timedelta(n) for n in range(365)]

@@ -1,5 +1,7 @@
 """Reading the text cells of a bank export as dates, money and clean text."""
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,10 +21,17 @@ WHITE_SPACE = "".join(map(chr, [
 
 DAY_FIRST = "d/M/yyyy"
 MONTH_FIRST = "M/d/yyyy"
+COMMON_LAYOUTS = (DAY_FIRST, "d-M-yyyy", "d.M.yyyy", "d/M/yy", "yyyy-M-d")
+
+# One Spark date pattern, or several of which the first that fits a cell counts.
+DateFormat = str | tuple[str, ...]
 
-_DAY = "[0-3]?[0-9]"
-_MONTH = "(?:0?[1-9]|1[0-2])"
-_YEAR = "(?!0000)[0-9]{4}"
+_DATE_FIELDS = {
+    "d": "[0-3]?[0-9]",
+    "M": "(?:0?[1-9]|1[0-2])",
+    "yy": "[0-9]{2}",
+    "yyyy": "(?!0000)[0-9]{4}",
+}
 
 _PLAIN_NUMBER = r"^-?[0-9]++\.?[0-9]*+\z"
 _ANY_NUMBER = r"(?U)^\s*+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\s*+\z"
@@ -50,21 +59,19 @@ def clean_text(cell: Column) -> Column:
     return F.when(is_missing(cell), "").otherwise(stripped(cell))
 
 
-def parse_date(cell: Column, date_format: str = DAY_FIRST) -> Column:
-    """The cell as a real day in the given Spark date pattern, else null. Nothing is guessed.
+def layouts_of(date_format: DateFormat) -> tuple[str, ...]:
+    return (date_format,) if isinstance(date_format, str) else date_format
 
-    The two usual formats are rearranged and cast, which takes half the time of a general parser.
-    """
-    first = F.substring_index(cell, "/", 1)
-    second = F.substring_index(F.substring_index(cell, "/", 2), "/", -1)
-    year = F.substring_index(cell, "/", -1)
-    if date_format == DAY_FIRST:
-        layout, iso = rf"^{_DAY}/{_MONTH}/{_YEAR}\z", F.concat_ws("-", year, second, first)
-    elif date_format == MONTH_FIRST:
-        layout, iso = rf"^{_MONTH}/{_DAY}/{_YEAR}\z", F.concat_ws("-", year, first, second)
-    else:
-        return F.try_to_date(cell, date_format)
-    return F.when(cell.rlike(layout), iso.try_cast("date"))
+
+def parse_date(cell: Column, date_format: DateFormat = DAY_FIRST) -> Column:
+    """The cell as a real day in the first layout that fits it, else null. Nothing is guessed."""
+    return F.coalesce(*(_parse_in_layout(cell, layout) for layout in layouts_of(date_format)))
+
+
+def date_layout(cell: Column, date_format: DateFormat) -> Column:
+    """The layout in which :func:`parse_date` reads the cell."""
+    layouts = layouts_of(date_format)
+    return F.coalesce(*(F.when(_parse_in_layout(cell, one).isNotNull(), one) for one in layouts))
 
 
 def parse_money(cell: Column) -> Column:
@@ -93,3 +100,20 @@ def clean_money(cell: Column) -> Column:
 def is_blank_money(cell: Column) -> Column:
     """True if the cell claims no amount: it is missing, or only commas and white space."""
     return is_missing(cell) | cell.rlike(r"(?U)^[\s,]*+\z")
+
+
+def _parse_in_layout(cell: Column, layout: str) -> Column:
+    """Three plain numbers are rearranged and cast, which takes half the time of a general parser."""
+    separator = next((mark for mark in "/-." if mark in layout), "/")
+    fields = layout.split(separator)
+    if sorted(fields) not in (["M", "d", "yy"], ["M", "d", "yyyy"]):
+        return F.try_to_date(cell, layout)
+    printed = dict(zip((field[0] for field in fields), (
+        F.substring_index(cell, separator, 1),
+        F.substring_index(F.substring_index(cell, separator, 2), separator, -1),
+        F.substring_index(cell, separator, -1),
+    )))
+    year = F.concat(F.lit("20"), printed["y"]) if "yy" in fields else printed["y"]
+    pattern = re.escape(separator).join(_DATE_FIELDS[field] for field in fields)
+    iso = F.concat_ws("-", year, printed["M"], printed["d"])
+    return F.when(cell.rlike(rf"^{pattern}\z"), iso.try_cast("date"))

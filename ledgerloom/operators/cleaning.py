@@ -9,14 +9,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions import cells
-from ledgerloom.functions.cells import DAY_FIRST, MONTH_FIRST
+from ledgerloom.functions.cells import DAY_FIRST, MONTH_FIRST, DateFormat
 from ledgerloom.functions.dates import month_of
 from ledgerloom.functions.money import AMOUNT
 from ledgerloom.operators.frames import columns_of, with_computed
+from ledgerloom.operators.lookups import lookup
 from ledgerloom.schema import RAW_CELLS, TRANSACTION_KEY, require_columns
 
 
-def tidy(lines: DataFrame, date_format: str = DAY_FIRST) -> DataFrame:
+def tidy(lines: DataFrame, date_format: DateFormat = DAY_FIRST) -> DataFrame:
     """Replace the seven raw cells by ten typed columns; all other columns pass through.
 
     Only a bad booking date drops a line. An unreadable amount counts as 0 and an unreadable value
@@ -25,13 +26,38 @@ def tidy(lines: DataFrame, date_format: str = DAY_FIRST) -> DataFrame:
     return read_cells(lines, date_format).where(F.isnotnull("date"))
 
 
-def read_cells(lines: DataFrame, date_format: str = DAY_FIRST) -> DataFrame:
+def read_cells(lines: DataFrame, date_format: DateFormat = DAY_FIRST) -> DataFrame:
     """Like :func:`tidy`, but lines with a bad booking date stay, with a null ``date``."""
     require_columns(lines, RAW_CELLS, "The statement data")
     parsed = with_computed(lines, **_date_and_amounts(date_format))
     return parsed.select(*columns_of(lines, *RAW_CELLS), *_tidy_columns(date_format))
 
 
+def read_cells_by_statement(lines: DataFrame, date_format: DateFormat) -> DataFrame:
+    """Like :func:`read_cells`, but for statements that can only have been printed month-first.
+
+    In those, month-first takes the place of day-first. Adds each booking date's ``date_layout``.
+    """
+    layouts = cells.layouts_of(date_format)
+    turned = tuple(MONTH_FIRST if layout == DAY_FIRST else layout for layout in layouts)
+
+    def reading(read, cell: str) -> Column:
+        usual, other = read(F.col(cell), layouts), read(F.col(cell), turned)
+        return F.when(F.isnull("_turned"), usual).otherwise(other)
+
+    month_first = date_order_audit(lines).where(F.col("verdict") == "month_first")
+    marks = lookup(month_first.select("statement_id", F.lit(True).alias("_turned")))
+    parsed = with_computed(
+        lines.join(marks, "statement_id", "left"),
+        **{**_date_and_amounts(DAY_FIRST), "date": reading(cells.parse_date, "txn_date")},
+    )
+    parsed = with_computed(parsed, value_date=reading(cells.parse_date, "value_dt"))
+    parsed = with_computed(parsed, date_layout=reading(cells.date_layout, "txn_date"))
+    *up_to_value_date, _ = _tidy_columns(DAY_FIRST)
+    passed_on = columns_of(lines, *RAW_CELLS)
+    return parsed.select(*passed_on, *up_to_value_date, "value_date", "date_layout")
+
+
 def tidy_narrations(lines: DataFrame) -> DataFrame:
     """The rows of :func:`tidy` with only date, month and narration, so that no amount is read."""
     require_columns(lines, RAW_CELLS, "The statement data")
@@ -42,15 +68,20 @@ def tidy_narrations(lines: DataFrame) -> DataFrame:
 
 
 @cache
-def lacks_valid_date(date_format: str = DAY_FIRST) -> Column:
+def lacks_valid_date(date_format: DateFormat = DAY_FIRST) -> Column:
     """True for the lines that :func:`tidy` drops."""
     return cells.parse_date(F.col("txn_date"), date_format).isNull()
 
 
-def rejected(lines: DataFrame, date_format: str = DAY_FIRST) -> DataFrame:
+def rejected(lines: DataFrame, date_format: DateFormat = DAY_FIRST) -> DataFrame:
     """The lines that :func:`tidy` drops, unchanged, with a ``reason``."""
+    return with_reason(lines.where(lacks_valid_date(date_format)))
+
+
+def with_reason(undated: DataFrame) -> DataFrame:
+    """Add whether each line's booking date is missing or unreadable."""
     reason = F.when(cells.is_missing(F.col("txn_date")), "missing_date").otherwise("bad_date")
-    return lines.where(lacks_valid_date(date_format)).withColumn("reason", reason)
+    return undated.withColumn("reason", reason)
 
 
 def distinct_transactions(transactions: DataFrame) -> DataFrame:
@@ -126,7 +157,7 @@ def date_order_audit(lines: DataFrame) -> DataFrame:
 
 
 @cache
-def _date_and_amounts(date_format: str) -> dict[str, Column]:
+def _date_and_amounts(date_format: DateFormat) -> dict[str, Column]:
     """The columns that later steps filter on."""
     return {
         "date": cells.parse_date(F.col("txn_date"), date_format),
@@ -136,7 +167,7 @@ def _date_and_amounts(date_format: str) -> dict[str, Column]:
 
 
 @cache
-def _tidy_columns(date_format: str) -> tuple[Column, ...]:
+def _tidy_columns(date_format: DateFormat) -> tuple[Column, ...]:
     """The ten columns. Those that a query does not use are neither read nor parsed."""
     amount = (F.col("deposit") - F.col("withdrawal")).cast(AMOUNT)
     is_debit = F.col("withdrawal") > F.col("deposit")

@@ -13,12 +13,14 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.dates import month_of
 from ledgerloom.functions.money import total
 from ledgerloom.operators.cleaning import distinct_transactions
+from ledgerloom.operators.frames import stack
 from ledgerloom.operators.graph import components
 from ledgerloom.operators.lookups import Lookup, lookup
 from ledgerloom.operators.spending import summary
 from ledgerloom.session import materialize
 
 _PAYMENT = ["ref_no", "size", "paid_on"]
+_PAIRS_PER_CELL = 10_000
 
 
 def is_leg() -> Column:
@@ -31,29 +33,42 @@ def pair_across_accounts(debits: DataFrame, credits: DataFrame, keys: Sequence[s
 
     Debits meet the receiving accounts first and their credits second. The legs that one busy
     account has under one key are thus never multiplied with each other just to be thrown away.
+
+    The pairs of a key that has very many are laid out as a grid, whose cells go to different tasks.
+    Spark could not do that by itself, as it measures the legs, which are few. Both sides are read
+    more than once.
     """
-    receivers = credits.select(*keys, "to_account_id").distinct()
-    return (
-        debits.join(receivers, list(keys))
-        .where(F.col("from_account_id") != F.col("to_account_id"))
-        .join(credits, [*keys, "to_account_id"])
-    )
+    keys = list(keys)
+    grids = Lookup(_grids(debits, credits, keys), crowded=F.count("*"))
+    tasks = int(debits.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def joined(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
+        if grids.measured["crowded"]:
+            # A stated number of tasks keeps Spark from merging the cells again.
+            left, right = left.repartition(tasks, *on), right.repartition(tasks, *on)
+        return left.join(right, on)
+
+    if grids.measured["crowded"]:
+        debits = _on_grid(debits, grids.joinable, keys, own="_row", across="_column")
+        credits = _on_grid(credits, grids.joinable, keys, own="_column", across="_row")
+        keys += ["_row", "_column"]
+    offers = joined(debits, credits.select(*keys, "to_account_id").distinct(), keys)
+    offers = offers.where(F.col("from_account_id") != F.col("to_account_id"))
+    return joined(offers, credits, [*keys, "to_account_id"]).drop("_row", "_column")
 
 
 def match_transfers(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
     """Every fitting pair of legs; ``own_transfer`` says whether one holder has both accounts."""
-    legs = materialize(_distinct_legs(transactions))
+    holders = accounts.select("account_id", "holder_id")
+    legs = materialize(_distinct_legs(transactions).join(holders, "account_id", "left"))
     debits = legs.where("is_debit").withColumnsRenamed(
-        {"line_id": "debit_line_id", "account_id": "from_account_id"}
+        {"line_id": "debit_line_id", "account_id": "from_account_id", "holder_id": "payer"}
     )
     credits = legs.where(~F.col("is_debit")).withColumnsRenamed(
-        {"line_id": "credit_line_id", "account_id": "to_account_id"}
+        {"line_id": "credit_line_id", "account_id": "to_account_id", "holder_id": "payee"}
     )
-    holders = accounts.select("account_id", "holder_id")
     return (
         pair_across_accounts(debits, credits, _PAYMENT)
-        .join(holders.toDF("from_account_id", "payer"), "from_account_id", "left")
-        .join(holders.toDF("to_account_id", "payee"), "to_account_id", "left")
         .select(
             "debit_line_id",
             "credit_line_id",
@@ -72,13 +87,7 @@ def holder_summary(distinct: DataFrame, accounts: DataFrame) -> DataFrame:
     rows = materialize(
         distinct.select("account_id", "date", "ref_no", "amount").join(held, "account_id")
     )
-    # A leg has a partner in another account exactly if the lowest or the highest is not its own.
-    own = F.col("account_id")
-    is_own_transfer = F.coalesce((F.col("lowest") != own) | (F.col("highest") != own), F.lit(False))
-    marked = rows.join(
-        lookup(_partner_accounts(rows)), ["holder_id", "ref_no", "amount", "date"], "left"
-    )
-
+    marked, is_own_transfer = with_own_transfers(rows), F.col("is_own_transfer")
     removed = marked.where(is_own_transfer).groupBy("holder_id").count()
     holders = (
         held.groupBy("holder_id")
@@ -90,6 +99,19 @@ def holder_summary(distinct: DataFrame, accounts: DataFrame) -> DataFrame:
     return summary(remaining, ["holder_id"], including=holders)
 
 
+def with_own_transfers(rows: DataFrame) -> DataFrame:
+    """Add ``is_own_transfer`` to distinct transactions with a ``holder_id``; they are read twice."""
+    # A leg has a partner in another account exactly if the lowest or the highest is not its own.
+    own = F.col("account_id")
+    is_own_transfer = F.coalesce((F.col("lowest") != own) | (F.col("highest") != own), F.lit(False))
+    partners = lookup(_partner_accounts(rows.where(F.isnotnull("holder_id"))))
+    return (
+        rows.join(partners, ["holder_id", "ref_no", "amount", "date"], "left")
+        .withColumn("is_own_transfer", is_own_transfer)
+        .drop("lowest", "highest")
+    )
+
+
 def transfer_groups(transactions: DataFrame) -> DataFrame:
     """The circles of accounts that payments connect, with the money moved within each.
 
@@ -123,6 +145,39 @@ def transfer_groups(transactions: DataFrame) -> DataFrame:
     return members.join(lookup(circles), "component").drop("component")
 
 
+def _grids(debits: DataFrame, credits: DataFrame, keys: list[str]) -> DataFrame:
+    """The ``_rows`` of debits and ``_columns`` of credits for the keys that fill several cells."""
+    legs = stack([
+        debits.select(*keys, F.col("from_account_id").alias("account"), F.lit(1.0).alias("paid")),
+        credits.select(*keys, F.col("to_account_id").alias("account"), F.lit(1.0).alias("got")),
+    ]).fillna(0, ["paid", "got"])
+    paid, got, cells = F.col("paid"), F.col("got"), F.col("cells")
+    pairs = F.sum(paid) * F.sum(got) - F.sum(paid * got)
+    sums = F.sum(paid).alias("paid"), F.sum(got).alias("got")
+    rows = F.ceil(F.least(F.sqrt(cells * paid / got), cells))
+    return (
+        legs.groupBy(*keys, "account")
+        .agg(*sums)
+        .groupBy(*keys)
+        .agg((pairs / _PAIRS_PER_CELL).alias("cells"), *sums)
+        .where(cells > 1)
+        .select(*keys, rows.alias("_rows"), F.ceil(cells / rows).alias("_columns"))
+    )
+
+
+def _on_grid(legs: DataFrame, grids: DataFrame, keys: list[str], own: str, across: str) -> DataFrame:
+    """Put each leg in one line of its key's grid, and there in every cell."""
+    def count(side: str) -> Column:
+        return F.coalesce(f"{side}s", F.lit(1))
+
+    return (
+        legs.join(grids, keys, "left")
+        .withColumn(own, F.pmod(F.xxhash64(*legs.columns), count(own)))
+        .withColumn(across, F.explode(F.sequence(F.lit(0), count(across) - 1)))
+        .drop("_rows", "_columns")
+    )
+
+
 def _distinct_legs(transactions: DataFrame) -> DataFrame:
     legs = _with_payment_key(distinct_transactions(transactions.where(is_leg())))
     return legs.select("line_id", "account_id", "is_debit", *_PAYMENT)

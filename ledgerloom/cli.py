@@ -47,31 +47,39 @@ _OPTIONS = {
         "help": "also write the report tables, by default to <input>_report",
         "action": "store_true",
     },
-    "date-format": {"help": "how dates are printed, such as dd-MM-yy", "default": DAY_FIRST},
-    "single-line": {
-        "help": "no cell holds a line feed, so many tasks may read one large file",
+    "date-format": {
+        "help": "how dates are printed, such as dd-MM-yy; separate several layouts by |",
+        "type": lambda text: tuple(text.split("|")),
+        "default": DAY_FIRST,
+    },
+    "detect-month-first": {
+        "help": "read the statements month-first whose dates make sense in no other way",
         "action": "store_true",
     },
+    "account": {"help": "one account instead of all together", "type": int},
     "every": {"help": "keep running, with a batch at an interval such as '1 minute'"},
 }
 
 # Each command with the options that it needs and those that it accepts.
 _COMMANDS: list[tuple[Callable, str, str]] = [
-    (commands.analyze, "input", "top-n report output rules threshold date-format single-line"),
-    (commands.validate, "input output", "date-format single-line"),
-    (commands.load, "input output", "date-format single-line"),
-    (commands.build_ledger, "data ledger", "rules"),
+    (commands.analyze, "input", "top-n report output rules threshold date-format"),
+    (commands.validate, "input output", "date-format"),
+    (commands.load, "input output", "date-format"),
+    (commands.build_ledger, "data ledger", "rules date-format detect-month-first"),
+    (commands.import_exports, "input ledger", "rules date-format"),
+    (commands.explore_exports, "input ledger output", "rules date-format"),
     (commands.recategorize, "ledger rules", ""),
     (commands.apply_corrections, "data ledger", ""),
     (commands.account_reports, "ledger output", "top-n"),
     (commands.month_report, "ledger month output", "top-n"),
     (commands.explore, "ledger output", ""),
-    (commands.merge_uploads, "data output", "rules"),
-    (commands.update_monthly_spend, "data output", "rules"),
+    (commands.pivot, "data output", "account rules date-format"),
+    (commands.merge_uploads, "data output", "rules date-format"),
+    (commands.update_monthly_spend, "data output", "rules date-format"),
     (commands.learn_categories, "ledger month model", ""),
     (commands.predict_categories, "ledger model output", "month"),
-    (commands.watch, "input output", "rules every"),
-    (commands.follow, "data output", "rules every"),
+    (commands.watch, "input output", "rules date-format every"),
+    (commands.follow, "data output", "rules date-format every"),
     (commands.query, "data", "output"),
 ]
 

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from ledgerloom.jobs import exports, ledger, merging, monthly_spend, reports
 from ledgerloom.models.categorizer import Categorizer
 from ledgerloom.operators import cleaning, reporting, spending
-from ledgerloom.operators.categorize import RuleBook
+from ledgerloom.operators.categorize import RuleBook, categorize_with_account_rules
 from ledgerloom.plans import catalog
-from ledgerloom.session import new_work_folder
+from ledgerloom.session import new_work_folder, reading_small_files
 from ledgerloom.sources.exports import Exports, read_exports
 from ledgerloom.sources.files import FileSystem
 from ledgerloom.sources.rules import built_in_rules, read_rules
@@ -71,7 +71,19 @@ def load(spark: SparkSession, args: Namespace) -> None:
 
 def build_ledger(spark: SparkSession, args: Namespace) -> None:
     """Clean and categorize all statement lines into the stored ledger, unless it is up to date."""
-    _announce(ledger.build(InputTables(spark, args.data), _rules(spark, args), args.ledger))
+    tables, rules = InputTables(spark, args.data), _rules(spark, args)
+    _announce(ledger.build(tables, rules, args.ledger, args.date_format, args.detect_month_first))
+
+
+def import_exports(spark: SparkSession, args: Namespace) -> None:
+    """Clean and categorize CSV exports into a stored ledger, replacing what it held."""
+    _announce(exports.build_ledger(_exports(spark, args), _rules(spark, args), args.ledger))
+
+
+def explore_exports(spark: SparkSession, args: Namespace) -> None:
+    """Import CSV exports and review the resulting ledger, in one run."""
+    import_exports(spark, args)
+    explore(spark, args)
 
 
 def recategorize(spark: SparkSession, args: Namespace) -> None:
@@ -101,18 +113,30 @@ def explore(spark: SparkSession, args: Namespace) -> None:
     _announce(reports.explore(ledger.read(Store(spark, args.ledger)), args.output, stored=True))
 
 
+def pivot(spark: SparkSession, args: Namespace) -> None:
+    """Write spend by month with a column for each category that occurs, self-made ones included."""
+    tables = InputTables(spark, args.data)
+    lines = tables.lines()
+    if args.account is not None:
+        lines = lines.where(F.col("account_id") == args.account)
+    rows = categorize_with_account_rules(
+        cleaning.tidy(lines, args.date_format), tables.read("account_rules"), _rules(spark, args)
+    )
+    _announce(reports.category_pivots(spending.spend_rows(rows), args.output, pooled=True))
+
+
 def merge_uploads(spark: SparkSession, args: Namespace) -> None:
     """Merge new uploads into the stored distinct transactions."""
     tables, rules = InputTables(spark, args.data), _rules(spark, args)
-    store = merging.start(tables.lines(), rules, args.output)
-    merging.merge(store, tables.read("statement_files"), rules)
+    store = merging.start(tables.lines(), rules, args.output, args.date_format)
+    merging.merge(store, tables.read("statement_files"), rules, args.date_format)
     _announce(store)
 
 
 def update_monthly_spend(spark: SparkSession, args: Namespace) -> None:
     """Add the lines that landed since the last run to the stored monthly spend."""
-    lines = InputTables(spark, args.data).lines()
-    _announce(monthly_spend.update(lines, _rules(spark, args), args.output))
+    tables, rules = InputTables(spark, args.data), _rules(spark, args)
+    _announce(monthly_spend.update(tables, rules, args.output, date_format=args.date_format))
 
 
 def learn_categories(spark: SparkSession, args: Namespace) -> None:
@@ -135,7 +159,8 @@ def predict_categories(spark: SparkSession, args: Namespace) -> None:
 
 def watch(spark: SparkSession, args: Namespace) -> None:
     """Load each export named <account_id>_<file_id>.csv that appears in a landing folder."""
-    _run(uploads.job(spark, args.input, _rules(spark, args)), args)
+    with reading_small_files(spark):
+        _run(uploads.job(spark, args.input, _rules(spark, args), args.date_format), args)
 
 
 def follow(spark: SparkSession, args: Namespace) -> None:
@@ -153,7 +178,7 @@ def query(spark: SparkSession, args: Namespace) -> None:
 
 
 def _exports(spark: SparkSession, args: Namespace) -> Exports:
-    return read_exports(spark, args.input, args.date_format, multi_line=not args.single_line)
+    return read_exports(spark, args.input, args.date_format)
 
 
 def _rules(spark: SparkSession, args: Namespace) -> RuleBook:
@@ -167,24 +192,24 @@ def _rules(spark: SparkSession, args: Namespace) -> RuleBook:
 
 def _feed_job(spark: SparkSession, args: Namespace) -> StreamJob:
     tables = InputTables(spark, args.data)
-    feed = tables.feed()
+    feed, dates = tables.feed(), args.date_format
     match args.job:
         case "ledger":
-            return entries.ledger_job(feed, _rules(spark, args))
+            return entries.ledger_job(feed, _rules(spark, args), dates)
         case "monthly-spend":
-            return entries.monthly_spend_job(feed, _rules(spark, args))
+            return entries.monthly_spend_job(feed, _rules(spark, args), dates)
         case "alerts":
             rules = _rules(spark, args)
-            history = spending.spend_rows(rules.categorize(cleaning.tidy(tables.lines())))
-            return alerts.job(feed, history, rules)
+            history = spending.spend_rows(rules.categorize(cleaning.tidy(tables.lines(), dates)))
+            return alerts.job(feed, history, rules, date_format=dates)
         case "health":
-            return health.job(feed)
+            return health.job(feed, dates)
         case "balances":
-            return balances.job(feed)
+            return balances.job(feed, dates)
         case "bursts":
-            return bursts.job(feed)
+            return bursts.job(feed, dates)
         case "transfers":
-            return transfers.job(feed)
+            return transfers.job(feed, dates)
     raise ValueError(f"There is no feed job called {args.job}")
 
 

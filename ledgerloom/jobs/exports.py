@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.jobs import ledger as stored_ledger
 from ledgerloom.jobs.notices import warn_of_dropped, warn_of_refused
 from ledgerloom.operators import outliers, reporting, spending
 from ledgerloom.operators.categorize import RuleBook, ledger_rows
-from ledgerloom.session import materialize
+from ledgerloom.session import materialize_by_column
 from ledgerloom.sources.exports import Exports
-from ledgerloom.sources.store import Store
+from ledgerloom.sources.store import Store, Write
 
 PREVIEW_OUTLIERS = 10
 
@@ -20,7 +21,13 @@ def validate(exports: Exports, folder: str) -> Store:
 
 def load(exports: Exports, folder: str) -> Store:
     """Store the tidy ``transactions``, the ``refused_files`` and a ``quarantine`` of records."""
-    return _publish(exports, folder, {"transactions": exports.transactions.drop("line_id")})
+    transactions = exports.transactions.drop("line_id", "line_no")
+    return _publish(exports, folder, {"transactions": transactions})
+
+
+def build_ledger(exports: Exports, rules: RuleBook, folder: str) -> Store:
+    """Store the exports as a ledger that all reports can read, in place of any earlier one."""
+    return _publish(exports, folder, stored_ledger.from_exports(exports, rules))
 
 
 def analyze(
@@ -37,16 +44,16 @@ def analyze(
     outliers has the report's length.
     """
     by = exports.keys
-    ledger = materialize(
+    ledger = materialize_by_column(
         ledger_rows(exports.transactions, rules).select(*by, *reporting.LEDGER_COLUMNS)
     )
-    contents = reporting.Report(ledger, by, threshold)
-    flagged = contents.scored_spend.where("is_outlier").groupBy(*by).count()
+    contents = reporting.Report(ledger, by, threshold).keeping_outliers()
+    flagged = contents.outliers.groupBy(*by).count()
     files = exports.accepted.join(flagged, by, "left").select(
         *by, F.zeroifnull("count").alias("outlier_count")
     )
     tables = {
-        "summary": spending.summary(ledger, by, including=files),
+        "summary": spending.summary_of_sums(contents.sums, by, including=files),
         **contents.highlights(top_n, reporting.PAGE_OUTLIERS if report else PREVIEW_OUTLIERS),
     }
     if report:
@@ -68,9 +75,9 @@ def overview(analysis: Store, key: str) -> DataFrame:
     )
 
 
-def _publish(exports: Exports, folder: str, tables: dict[str, DataFrame]) -> Store:
+def _publish(exports: Exports, folder: str, tables: dict[str, Write | DataFrame]) -> Store:
     set_aside = {"refused_files": exports.refused, "quarantine": exports.undated}
-    store = Store(exports.files.sparkSession, folder).replace_all({**tables, **set_aside})
+    store = Store(exports.files.sparkSession, folder).emptied().commit({**tables, **set_aside})
     warn_of_refused(store.read("refused_files"), exports.keys[0])
     warn_of_dropped(store.read("quarantine"))
     return store

@@ -10,43 +10,89 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom import __version__
+from ledgerloom.functions.cells import DAY_FIRST, DateFormat, layouts_of
 from ledgerloom.jobs.notices import warn_of_blank_keywords, warn_of_dropped
 from ledgerloom.operators import cleaning
 from ledgerloom.operators.categorize import RuleBook, lacks_keyword, latest_labels, ledger_rows
 from ledgerloom.operators.lookups import Lookup, lookup
+from ledgerloom.operators.ordering import numbered_in_order
 from ledgerloom.schema import RAW_CELLS
+from ledgerloom.sources.exports import Exports
+from ledgerloom.sources.landing import upload_keys
 from ledgerloom.sources.store import Store, Write
 from ledgerloom.sources.tables import InputTables
 
 log = logging.getLogger(__name__)
 
 _LOGGED_MOVES = 20
+_UNDATED = "undated"
 
 
-def build(tables: InputTables, rules: RuleBook, folder: str) -> Store:
-    """Store the tables ``ledger`` and ``quarantine``, unless they already reflect this input."""
+def build(
+    tables: InputTables,
+    rules: RuleBook,
+    folder: str,
+    date_format: DateFormat = DAY_FIRST,
+    detect_month_first: bool = False,
+) -> Store:
+    """Store the tables ``ledger`` and ``quarantine``, unless they already reflect this input.
+
+    ``detect_month_first`` reads dates as :func:`cleaning.read_cells_by_statement` does.
+    """
     store = Store(tables.spark, folder)
-    origin = {"lines": tables.stamp("statement_lines"), "rules": rules.stamp(), "code": __version__}
+    origin = {
+        "lines": tables.stamp("statement_lines"),
+        "rules": rules.stamp(),
+        "dates": [*layouts_of(date_format), detect_month_first],
+        "code": __version__,
+    }
     if origin.items() <= store.notes.items():
         log.info("The ledger in %s is up to date", folder)
         return store
 
     tables.require("statement_lines", RAW_CELLS)
-    lines = tables.lines().drop("landed_at")
-    rows = ledger_rows(cleaning.tidy(lines), rules).withColumns(
-        {"rule_category": F.col("category"), "label": F.lit(None).cast("string")}
-    )
+    lines = tables.lines().drop("landed_at").withColumn("raw", F.struct("*"))
+    read_cells = cleaning.read_cells_by_statement if detect_month_first else cleaning.read_cells
+    rows = _unlabeled(ledger_rows(read_cells(lines, date_format), rules))
     if store.notes.get("has_labels"):
         labeled = store.read("ledger").where(F.isnotnull("label"))
         rows = _with_changes(rows, lookup(labeled.select("line_id", "label")), "label")
-    undated = cleaning.rejected(tables.read("statement_lines").drop("landed_at"))
+
+    # Undated lines travel with the others into a partition of their own, which saves a second scan.
+    raw, month = F.when(F.isnull("date"), F.col("raw")), F.coalesce("month", F.lit(_UNDATED))
+    draft = store.staged({"ledger": Write(rows.withColumns({"raw": raw, "month": month}), "month")})
+    undated = draft.read("ledger", [_UNDATED])
+    sorted_out = {
+        "ledger": Write(undated.drop("raw").limit(0), "month", [_UNDATED]),
+        "quarantine": cleaning.with_reason(undated.select("raw.*")),
+    }
     try:
-        store.commit({"ledger": Write(rows, "month"), "quarantine": undated}, **origin)
+        draft.commit(sorted_out, **origin)
     except FileExistsError:
         log.info("Another run has just changed %s", folder)
-        return build(tables, rules, folder)
-    warn_of_dropped(store.read("quarantine"))
-    return store
+        return build(tables, rules, folder, date_format, detect_month_first)
+    warn_of_dropped(draft.read("quarantine"))
+    return draft
+
+
+def from_exports(exports: Exports, rules: RuleBook) -> dict[str, Write]:
+    """The tables ``ledger`` and ``statements`` for some CSV exports, each of them one statement.
+
+    Uploads bring their ids. Other files are numbered in the order of their paths, and belong to
+    account 0 unless they are named ``<account_id>_<number>.csv``. Line ids follow files and lines.
+    """
+    files = numbered_in_order(exports.accepted.select(*exports.keys), exports.keys, "number", 1)
+    if "file_id" in exports.keys:
+        statements = files.withColumn("statement_id", F.col("file_id"))
+    else:
+        account = F.zeroifnull(upload_keys("file")["account_id"])
+        statements = files.withColumns({"account_id": account, "statement_id": F.col("number")})
+    line_id = F.shiftleft("number", 32) + F.col("line_no")
+    lines = exports.lines.join(lookup(statements), exports.keys).select(
+        line_id.alias("line_id"), "account_id", "statement_id", "line_no", *RAW_CELLS
+    )
+    rows = _unlabeled(ledger_rows(cleaning.tidy(lines, exports.date_format), rules))
+    return {"ledger": Write(rows, "month"), "statements": Write(statements.drop("number"))}
 
 
 def read(store: Store, months: list[str] | None = None) -> DataFrame:
@@ -114,6 +160,11 @@ def apply_corrections(store: Store, labels: DataFrame) -> Store:
     return store
 
 
+def _unlabeled(rows: DataFrame) -> DataFrame:
+    no_label = F.lit(None).cast("string")
+    return rows.withColumns({"rule_category": F.col("category"), "label": no_label})
+
+
 def _with_changes(rows: DataFrame, changes: DataFrame, column: str) -> DataFrame:
     """The rows with one column replaced where ``changes`` has a line id and a new value."""
     return (

@@ -6,6 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.functions.cells import DAY_FIRST, DateFormat
 from ledgerloom.functions.dates import month_of
 from ledgerloom.jobs.notices import warn_of_dropped, warn_of_refused
 from ledgerloom.operators import cleaning
@@ -30,12 +31,14 @@ class MergeCounts(NamedTuple):
     matched: int
 
 
-def start(lines: DataFrame, rules: RuleBook, folder: str) -> Store:
+def start(
+    lines: DataFrame, rules: RuleBook, folder: str, date_format: DateFormat = DAY_FIRST
+) -> Store:
     """Open the ledger in a folder, first filling it from the statement lines if there is none."""
     store = Store(lines.sparkSession, folder)
     if _TABLE in store:
         return store
-    distinct = cleaning.distinct_transactions(cleaning.tidy(lines)).select(
+    distinct = cleaning.distinct_transactions(cleaning.tidy(lines, date_format)).select(
         *TRANSACTION_KEY,
         month_of(F.col("date")).alias("month"),
         "line_id",
@@ -45,16 +48,18 @@ def start(lines: DataFrame, rules: RuleBook, folder: str) -> Store:
     return store.commit({_TABLE: Write(ledger_rows(distinct, rules), "month")})
 
 
-def merge(store: Store, uploads: DataFrame, rules: RuleBook) -> MergeCounts:
+def merge(
+    store: Store, uploads: DataFrame, rules: RuleBook, date_format: DateFormat = DAY_FIRST
+) -> MergeCounts:
     """Upsert the uploads that were not merged before, rewriting only the months they reach into.
 
     The list of merged files is committed with the ledger, so neither a stopped merge nor a repeated
-    one counts a file twice. Refused files and undated records go to tables of their own.
+    one counts a file twice. Refused files and undated records go to tables of their own. A refused
+    file is tried again whenever it is offered, and leaves that table once it has been repaired.
     """
     merged_before = store.read("merged_files", like=uploads.select("file_id"))
-    exports = receive_uploads(
-        uploads.join(merged_before, "file_id", "left_anti"), new_work_folder(store.spark, "landing")
-    )
+    offered = uploads.join(merged_before, "file_id", "left_anti")
+    exports = receive_uploads(offered, new_work_folder(store.spark, "landing"), date_format)
     incoming = Lookup(_sightings(exports), months=F.collect_set("month"), count=F.count("*"))
     months = incoming.measured["months"]
     stored = store.read(_TABLE, months)
@@ -65,11 +70,13 @@ def merge(store: Store, uploads: DataFrame, rules: RuleBook) -> MergeCounts:
     upserted = _upserted(ledger_rows(incoming.rows, rules), known.joinable)
     untouched = stored.join(known.joinable, _KEY, "left_anti")
     quarantine = exports.undated
+    refused_before = store.read("refused_files", like=exports.refused)
+    not_offered_again = refused_before.join(exports.files, "file_id", "left_anti")
     store.commit(
         {
             _TABLE: Write(stack([untouched, upserted]), "month", months),
-            "merged_files": append(exports.files.select("file_id")),
-            "refused_files": append(exports.refused),
+            "merged_files": append(exports.accepted.select("file_id")),
+            "refused_files": stack([not_offered_again, exports.refused]),
             "quarantine": append(quarantine),
         },
         last_merge=counts._asdict(),

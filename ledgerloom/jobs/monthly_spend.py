@@ -1,39 +1,86 @@
 """A stored table of monthly spend that each run brings up to date with the newly landed lines."""
 
+import logging
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.functions.cells import DAY_FIRST, DateFormat, layouts_of
 from ledgerloom.functions.money import total
 from ledgerloom.operators import cleaning, spending
 from ledgerloom.operators.categorize import RuleBook
 from ledgerloom.operators.frames import stack
 from ledgerloom.schema import PER_ACCOUNT
 from ledgerloom.session import materialize_measuring
-from ledgerloom.sources.store import Store, Write
+from ledgerloom.sources.store import Store, Write, append
+from ledgerloom.sources.tables import InputTables
+
+log = logging.getLogger(__name__)
 
 _TABLE = "monthly_spend"
 
 
-def update(lines: DataFrame, rules: RuleBook, folder: str, before: datetime | None = None) -> Store:
-    """Add the lines that landed since the last run, optionally only those landed ``before``.
+def update(
+    tables: InputTables,
+    rules: RuleBook,
+    folder: str,
+    before: datetime | None = None,
+    date_format: DateFormat = DAY_FIRST,
+) -> Store:
+    """Add the lines that no earlier run has counted, optionally only those landed ``before``.
 
-    Progress is the last ``(landed_at, line_id)`` loaded. It is committed with the sums, so a run
-    that stops anywhere has either done everything or nothing. The filter on ``landed_at`` reaches
-    the Parquet scan, and only the months that the new lines fall in are rewritten.
+    Progress is the list of input files that were read in whole, which later runs do not open, and
+    the ids of the counted lines, in case a file is written anew. So a line counts once however late
+    it becomes visible. Both are committed with the sums, of which only the new lines' months are
+    rewritten. Under other rules or date layouts, everything is counted again.
     """
-    store = Store(lines.sparkSession, folder)
+    store = Store(tables.spark, folder)
+    reading = {"rules": rules.stamp(), "dates": list(layouts_of(date_format))}
+    if _TABLE in store and not reading.items() <= store.notes.items():
+        log.warning("The rules or date layouts have changed; counting all lines again")
+        store = store.emptied()
     run = store.notes.get("runs", 0) + 1
-    if before is not None:
-        lines = lines.where(F.col("landed_at") < before)
-    if store.notes.get("loaded_up_to"):
-        lines = lines.where(_is_after(*store.notes["loaded_up_to"]))
-    newest = lines.agg(F.max(F.struct(F.unix_micros("landed_at"), "line_id"))).first()[0]
-    if newest is None and _TABLE in store:
+
+    files = tables.files("statement_lines")
+    unread, found = materialize_measuring(
+        files.join(store.read("loaded_files", like=files), files.columns, "left_anti"),
+        oldest=F.min(F.unix_micros("modificationTime")),
+    )
+    if found["oldest"] is None and _TABLE in store:
         return store.commit({}, runs=run)
+    oldest = F.timestamp_micros(F.lit(found["oldest"] or 0))
+    lines = tables.lines().where(F.col("_metadata.file_modification_time") >= oldest)
+    if before is not None:
+        lines, unread = lines.where(F.col("landed_at") < before), unread.limit(0)
+    lines = _not_counted(lines, store)
+
+    spend = spending.spend_rows(rules.categorize(cleaning.tidy(lines, date_format)))
+    progress = {"loaded_files": append(unread), "loaded_lines": append(lines.select("line_id"))}
+    return store.commit({_TABLE: _added(spend, store, run), **progress}, runs=run, **reading)
+
+
+def read(store: Store) -> DataFrame:
+    """The table, with what the latest run did to each row: 'kept', 'inserted' or 'updated'."""
+    latest = store.notes["runs"]
+    last_change = (
+        F.when(F.col("last_run") < latest, "kept")
+        .when(F.col("first_run") == latest, "inserted")
+        .otherwise("updated")
+    )
+    return store.read(_TABLE).withColumn("last_change", last_change).drop("first_run", "last_run")
 
-    spend = spending.spend_rows(rules.categorize(cleaning.tidy(lines)))
+
+def _not_counted(lines: DataFrame, store: Store) -> DataFrame:
+    """Only stored ids in the lines' own range are read, which for fresh lines is hardly any."""
+    if "loaded_lines" not in store:
+        return lines
+    lowest, highest = lines.agg(F.min("line_id"), F.max("line_id")).first()
+    counted = store.read("loaded_lines").where(F.col("line_id").between(lowest, highest))
+    return lines.join(counted, "line_id", "left_anti")
+
+
+def _added(spend: DataFrame, store: Store, run: int) -> Write:
     added, touched = materialize_measuring(
         spending.monthly_category_spend(spend, PER_ACCOUNT), months=F.collect_set("month")
     )
@@ -48,22 +95,4 @@ def update(lines: DataFrame, rules: RuleBook, folder: str, before: datetime | No
             F.max("last_run").alias("last_run"),
         )
     )
-    return store.commit(
-        {_TABLE: Write(merged, "month", touched["months"])}, runs=run, loaded_up_to=newest
-    )
-
-
-def read(store: Store) -> DataFrame:
-    """The table, with what the latest run did to each row: 'kept', 'inserted' or 'updated'."""
-    latest = store.notes["runs"]
-    last_change = (
-        F.when(F.col("last_run") < latest, "kept")
-        .when(F.col("first_run") == latest, "inserted")
-        .otherwise("updated")
-    )
-    return store.read(_TABLE).withColumn("last_change", last_change).drop("first_run", "last_run")
-
-
-def _is_after(micros: int, line_id: int) -> Column:
-    landed, last = F.col("landed_at"), F.timestamp_micros(F.lit(micros))
-    return (landed >= last) & ((landed > last) | (F.col("line_id") > line_id))
+    return Write(merged, "month", touched["months"])

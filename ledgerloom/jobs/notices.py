@@ -9,6 +9,12 @@ log = logging.getLogger(__name__)
 # A warning names this many examples; the stored tables list them all.
 _EXAMPLES = 20
 
+_REFUSALS = {
+    "missing": "is missing",
+    "bad_header": "lacks {}",
+    "bad_name": "is not named <account_id>_<file_id>.csv",
+}
+
 
 def warn_of_dropped(dropped: DataFrame) -> None:
     """Warn with the number of lines that have no valid date, if there are any."""
@@ -18,10 +24,10 @@ def warn_of_dropped(dropped: DataFrame) -> None:
 
 
 def warn_of_refused(refused: DataFrame, key: str) -> None:
-    """Name the files that could not be loaded, with the columns that they lack."""
-    examples = refused.select(key, "missing_columns").orderBy(key).take(_EXAMPLES + 1)
-    for file, missing in examples[:_EXAMPLES]:
-        log.warning("Refused file %s: it %s", file, f"lacks {missing}" if missing else "is missing")
+    """Name the files that could not be loaded, and say why."""
+    examples = refused.select(key, "status", "missing_columns").orderBy(key).take(_EXAMPLES + 1)
+    for file, status, missing in examples[:_EXAMPLES]:
+        log.warning("Refused file %s: it %s", file, _REFUSALS[status].format(missing))
     if len(examples) > _EXAMPLES:
         log.warning("More files were refused; see the table refused_files")
 

@@ -1,22 +1,23 @@
 """Reports over the ledger. Each run replaces the earlier report in its folder as a whole.
 
-A report reads the ledger rows once per table. Unless the caller says that they are ``stored``
-already, they are first written to the shared folder.
+A report reads the ledger rows a few times. Unless the caller says that they are ``stored``
+already, it works on a copy in the shared folder and removes that afterwards.
 """
 
 import logging
 import re
+from contextlib import AbstractContextManager, nullcontext
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.money import ratio, total
 from ledgerloom.jobs import ledger as stored_ledger
-from ledgerloom.operators import reporting, rule_audit, spending
+from ledgerloom.operators import outliers, reporting, rule_audit, spending
 from ledgerloom.operators.frames import stack
 from ledgerloom.operators.ordering import top
 from ledgerloom.schema import PER_ACCOUNT
-from ledgerloom.session import materialize_by_column, materialize_measuring
+from ledgerloom.session import materialize, working_copy
 from ledgerloom.sources.store import Store
 
 log = logging.getLogger(__name__)
@@ -28,8 +29,22 @@ _REVIEWED_MONTHS = 5
 
 def account_reports(ledger: DataFrame, folder: str, top_n: int = 10, stored: bool = False) -> Store:
     """Store the five report tables for every account, all from the same ledger rows."""
-    tables = reporting.Report(_report_rows(ledger, stored), PER_ACCOUNT).tables(top_n)
-    return Store(ledger.sparkSession, folder).commit(tables)
+    with _report_rows(ledger, stored) as rows:
+        tables = reporting.Report(rows, PER_ACCOUNT).tables(top_n)
+        return Store(ledger.sparkSession, folder).commit(tables)
+
+
+def category_pivots(spend: DataFrame, folder: str, pooled: bool = False) -> Store:
+    """Store ``account_pivots``: each account's months by the categories that it uses.
+
+    With ``pooled``, the table ``pivot`` has all these accounts together, a column per category.
+    """
+    if pooled:
+        spend = materialize(spending.monthly_category_spend(spend, PER_ACCOUNT))
+    tables = {"account_pivots": spending.own_pivots(spend, PER_ACCOUNT)}
+    if pooled:
+        tables["pivot"] = spending.monthly_pivot(spend)
+    return Store(spend.sparkSession, folder).emptied().commit(tables)
 
 
 def checked_month(month: str) -> str:
@@ -51,36 +66,69 @@ def explore(ledger: DataFrame, folder: str, stored: bool = False) -> Store:
     Beside the five report tables there are ``categories``, ``findings`` (one row of counts),
     ``earliest_uncategorized``, ``latest_months``, ``scored_spend`` and ``net_savings``.
     """
-    rows = _report_rows(ledger, stored)
-    report = reporting.Report(rows)
+    with _report_rows(ledger, stored) as rows:
+        review = Store(ledger.sparkSession, folder).commit(_review(rows, len(ledger.columns)))
+    if log.isEnabledFor(logging.INFO):
+        _log_findings(review)
+    return review
+
+
+def review_figures(review: Store, ledger: DataFrame) -> DataFrame:
+    """What :func:`explore` found in a ledger as ``(section, item, place, figure)``.
+
+    All outliers are listed, each as its statement and line number.
+    """
+    def section(name: str, rows: DataFrame, item: Column, figure: str) -> DataFrame:
+        value = F.col(figure).cast("double")
+        return rows.withColumns({"section": F.lit(name), "item": item, "figure": value})
+
+    ranked = outliers.ranked_outliers(
+        review.read("scored_spend").select("line_id", "z_score", "is_outlier")
+    )
+    lines = ledger.select("line_id", "statement_id", "line_no").join(ranked, "line_id")
+    as_in_reports = ("summary", "monthly_spend", "top_merchants")
+    return stack([
+        reporting.figures({name: review.read(name) for name in as_in_reports}),
+        section("count", review.read("categories"), F.col("category"), "transactions"),
+        section("outlier", lines, F.concat_ws("|", "statement_id", "line_no"), "z_score"),
+        section("savings", review.read("net_savings"), F.col("month"), "net"),
+    ]).select("section", "item", F.col("place").cast("bigint"), "figure")
+
+
+def _review(rows: DataFrame, columns: int) -> dict[str, DataFrame]:
+    report = reporting.Report(rows).keeping_outliers()
     tables = report.tables(outlier_rows=_REVIEWED_OUTLIERS)
-    monthly, seen = materialize_measuring(tables["monthly_spend"], months=F.collect_set("month"))
-    latest = sorted(seen["months"])[-_REVIEWED_MONTHS:]
-    categories = spending.category_counts(
-        stack([report.scored_spend, rows.where(~spending.is_spend())]),
-        spend_rows=F.count("spend"),
-        total_spend=total("spend"),
-        outliers=F.count_if("is_outlier"),
+    monthly = tables["monthly_spend"]
+    latest = monthly.select("month").distinct().orderBy(F.desc("month")).limit(_REVIEWED_MONTHS)
+    flagged = report.outliers.groupBy("category").agg(F.count("*").alias("outliers"))
+    categories = spending.ranked_by_count(
+        report.sums.groupBy("category")
+        .agg(
+            F.sum("rows").alias("transactions"),
+            F.sum("spend_rows").alias("spend_rows"),
+            total("spend").alias("total_spend"),
+        )
+        .join(flagged, "category", "left")
+        .fillna(0, "outliers")
+    )
+    months = report.sums.groupBy("month").agg(
+        total("money_in").alias("income"), total("spend").alias("spend")
     )
     earliest = top(rule_audit.uncategorized(rows), [], ["date", "line_id"], _REVIEWED_UNCATEGORIZED)
-    review = Store(ledger.sparkSession, folder).commit({
+    return {
         **tables,
-        "monthly_spend": monthly,
         "categories": categories,
-        "findings": _findings(categories, len(ledger.columns)),
+        "findings": _findings(categories, columns),
         "earliest_uncategorized": earliest,
-        "latest_months": monthly.where(F.col("month").isin(latest)),
+        "latest_months": monthly.join(latest, "month", "left_semi"),
         "scored_spend": report.scored_spend.drop("narration", "amount"),
-        "net_savings": spending.monthly_net_savings(rows),
-    })
-    if log.isEnabledFor(logging.INFO):
-        _log_findings(review)
-    return review
+        "net_savings": spending.net_savings(months),
+    }
 
 
-def _report_rows(ledger: DataFrame, stored: bool) -> DataFrame:
+def _report_rows(ledger: DataFrame, stored: bool) -> AbstractContextManager[DataFrame]:
     rows = ledger.select("account_id", *reporting.LEDGER_COLUMNS)
-    return rows if stored else materialize_by_column(rows)
+    return nullcontext(rows) if stored else working_copy(rows)
 
 
 def _findings(categories: DataFrame, columns: int) -> DataFrame:

@@ -48,6 +48,24 @@ def category_stats(spend: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def stats_of_sums(sums: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The :func:`category_stats` of the spend behind some ``spending.monthly_sums``.
+
+    The spread within the months and that between them are added, so no large squares cancel.
+    """
+    category, count = Window.partitionBy(*by, "category"), F.col("spend_rows")
+    mean = ratio(F.sum("spend").over(category), F.sum(count).over(category))
+    squares = count * (F.col("variance") + (ratio(F.col("spend"), count) - F.col("cat_mean")) ** 2)
+    rows = F.sum(count)
+    spread = F.when(F.min("lowest") < F.max("highest"), F.sum(squares)).otherwise(0.0)
+    return (
+        sums.where(count > 0)
+        .withColumn("cat_mean", mean)
+        .groupBy(*by, "category", "cat_mean")
+        .agg(rows.alias("transactions"), F.sqrt(ratio(spread, rows - 1)).alias("cat_std"))
+    )
+
+
 def scored(
     spend: DataFrame,
     by: Sequence[str] = (),

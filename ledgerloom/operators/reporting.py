@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from ledgerloom.functions import display
 from ledgerloom.operators import outliers, spending
 from ledgerloom.operators.frames import stack
+from ledgerloom.operators.lookups import lookup
+from ledgerloom.session import materialize
 
 PAGE_OUTLIERS = 20
 
@@ -20,7 +22,8 @@ LEDGER_COLUMNS = ("line_id", "date", "month", "narration", "amount", "category",
 class Report:
     """A report for each group of ledger rows.
 
-    Every table reads the ledger again, so pass one that is stored or materialized.
+    The ledger is read three times, for the ``sums``, the merchants and the outliers, so pass one
+    that is stored or materialized.
     """
 
     def __init__(
@@ -29,28 +32,38 @@ class Report:
         by: Sequence[str] = (),
         threshold: float = outliers.DEFAULT_THRESHOLD,
     ):
-        self._ledger, self._by = ledger, by
-        self._spend = spending.spend_rows(ledger)
-        self.scored_spend = outliers.scored(self._spend, by, threshold)
+        self._by, self._spend = by, spending.spend_rows(ledger)
+        self.sums = materialize(spending.monthly_sums(ledger, by))
+        stats = lookup(outliers.stats_of_sums(self.sums, by))
+        self.scored_spend = outliers.scored(self._spend, by, threshold, stats)
+        self.outliers = self.scored_spend.where("is_outlier")
+
+    def keeping_outliers(self) -> "Report":
+        """Find the ``outliers`` once, for a caller that uses them beside the report's own table."""
+        self.outliers = materialize(self.outliers)
+        return self
 
     def tables(self, top_n: int = 10, outlier_rows: int = PAGE_OUTLIERS) -> dict[str, DataFrame]:
         """The ``REPORT_TABLES``."""
         return {
-            "summary": spending.summary(self._ledger, self._by),
+            "summary": spending.summary_of_sums(self.sums, self._by),
             **self.category_tables(),
             **self.highlights(top_n, outlier_rows),
         }
 
     def category_tables(self) -> dict[str, DataFrame]:
         """Spend by month and category, and by category alone."""
+        monthly = self.sums.where(F.col("spend_rows") > 0).select(
+            *self._by, "month", "category", "spend", F.col("spend_rows").alias("transactions")
+        )
         return {
-            "monthly_spend": spending.monthly_category_spend(self._spend, self._by),
-            "category_totals": spending.category_totals(self._spend, self._by),
+            "monthly_spend": monthly,
+            "category_totals": spending.category_totals(monthly, self._by),
         }
 
     def highlights(self, top_n: int, outlier_rows: int) -> dict[str, DataFrame]:
         """The top merchants and the highest outliers."""
-        highest = outliers.highest_outliers(self.scored_spend, self._by, outlier_rows)
+        highest = outliers.highest_outliers(self.outliers, self._by, outlier_rows)
         return {
             "top_merchants": spending.top_merchants(self._spend, self._by, top_n),
             "outliers": highest.select("line_id", *self._by, *outliers.OUTLIER_COLUMNS),

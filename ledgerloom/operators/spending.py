@@ -4,12 +4,14 @@
 pooled. Everything here is a sum or a count that Spark reduces before the shuffle.
 """
 
+import itertools
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.money import TOTAL, percent_of, ratio, total
+from ledgerloom.operators.frames import columns_of
 from ledgerloom.operators.ordering import ranked, top
 from ledgerloom.schema import INCOME
 from ledgerloom.session import materialize_measuring
@@ -53,6 +55,38 @@ def summary(
         total(amount, where=amount > 0).alias("total_income"),
         total(-amount, where=amount < 0).alias("total_spend"),
     )
+    return _with_savings(sums, by, including)
+
+
+def monthly_sums(ledger: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Per month and category, all the sums from which a report's totals and yardsticks follow."""
+    amount, spend = F.col("amount"), F.when(is_spend(), -F.col("amount"))
+    return ledger.groupBy(*by, "month", "category").agg(
+        F.count("*").alias("rows"),
+        total(amount, where=amount > 0).alias("money_in"),
+        total(-amount, where=amount < 0).alias("money_out"),
+        F.count(spend).alias("spend_rows"),
+        total(spend).alias("spend"),
+        F.min(spend).alias("lowest"),
+        F.max(spend).alias("highest"),
+        F.var_pop(spend).alias("variance"),
+    )
+
+
+def summary_of_sums(
+    sums: DataFrame, by: Sequence[str] = (), including: DataFrame | None = None
+) -> DataFrame:
+    """The :func:`summary` of the rows behind some :func:`monthly_sums`."""
+    totals = sums.groupBy(*by).agg(
+        F.count_distinct("month").alias("months_covered"),
+        F.zeroifnull(F.sum("rows")).alias("transaction_count"),
+        total("money_in").alias("total_income"),
+        total("money_out").alias("total_spend"),
+    )
+    return _with_savings(totals, by, including)
+
+
+def _with_savings(sums: DataFrame, by: Sequence[str], including: DataFrame | None) -> DataFrame:
     if including is not None:
         sums = including.join(sums, list(by), "full").fillna(0, SUMMARY_MEASURES[:4])
 
@@ -77,15 +111,45 @@ def monthly_pivot(
     """One row per month with its ``total`` and one column per category; holes are 0.
 
     Without a list of ``categories`` those that occur become columns, which costs one more pass.
+    Spark and Parquet ignore case in column names, so a name that is taken gets a number after it.
     """
+    sums = monthly_category_spend(spend, by)
+    if categories is None:
+        # Spark refuses to find more values than ``spark.sql.pivotMaxValues``.
+        categories = sums.groupBy().pivot("category").count().columns
+    names = {name.lower(): name for name in (*by, "month", "total")}
+    for category in categories:
+        numbered = (f"{category} ({number})" for number in itertools.count(2))
+        name = next(one for one in itertools.chain([category], numbered) if one.lower() not in names)
+        names[name.lower()] = name
     month_total = F.sum("spend").over(Window.partitionBy(*by, "month")).cast(TOTAL)
+    column = F.array_position(F.lit(list(categories)).cast("array<string>"), F.col("category"))
     return (
-        monthly_category_spend(spend, by)
-        .withColumn("total", month_total)
+        sums.withColumns({"total": month_total, "column": column})
         .groupBy(*by, "month", "total")
-        .pivot("category", None if categories is None else list(categories))
+        .pivot("column", list(range(1, len(categories) + 1)))
         .agg(F.max("spend"))
         .fillna(0)
+        .toDF(*names.values())
+    )
+
+
+def own_pivots(spend: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Each group's wide table with just its own categories: a header and the ``spend`` as arrays."""
+    def spent_on(category: Column) -> Column:
+        return F.coalesce(F.try_element_at("sums", category), F.lit(0)).cast(TOTAL)
+
+    header = F.sort_array(F.collect_set("category").over(Window.partitionBy(*by)))
+    return (
+        monthly_category_spend(spend, by)
+        .withColumn("categories", header)
+        .groupBy(*by, "month", "categories")
+        .agg(
+            F.map_from_entries(F.collect_list(F.struct("category", "spend"))).alias("sums"),
+            total("spend").alias("total"),
+        )
+        .withColumn("spend", F.transform("categories", spent_on))
+        .select(*by, "month", "categories", "spend", "total")
     )
 
 
@@ -95,21 +159,18 @@ def category_totals(spend: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return ranked(sums, by, [-F.col("spend"), "category"])
 
 
-def category_counts(ledger: DataFrame, **measures: Column) -> DataFrame:
-    """Categories ranked by their number of rows, credits included, with their share of all.
+def category_counts(ledger: DataFrame) -> DataFrame:
+    """Categories ranked by their number of rows, credits included, with their share of all."""
+    return ranked_by_count(ledger.groupBy("category").agg(F.count("*").alias("transactions")))
 
-    ``measures`` are further aggregates to compute in the same pass.
-    """
-    counts, measured = materialize_measuring(
-        ledger.groupBy("category").agg(
-            F.count("*").alias("transactions"),
-            *(measure.alias(name) for name, measure in measures.items()),
-        ),
-        everything=F.sum("transactions"),
-    )
+
+def ranked_by_count(categories: DataFrame) -> DataFrame:
+    """Add each category's ``share`` and ``place`` by its ``transactions``, before other columns."""
+    counts, measured = materialize_measuring(categories, everything=F.sum("transactions"))
     share = ratio(F.col("transactions"), F.lit(measured["everything"]))
+    others = columns_of(categories, "category", "transactions")
     return ranked(counts, [], [-F.col("transactions"), "category"]).select(
-        "category", "transactions", share.alias("share"), "place", *measures
+        "category", "transactions", share.alias("share"), "place", *others
     )
 
 
@@ -135,16 +196,18 @@ def monthly_cash_flow(ledger: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def monthly_net_savings(ledger: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The savings trend over the months with spend.
+    """The savings trend over the months with spend."""
+    return net_savings(monthly_cash_flow(ledger, by))
+
+
+def net_savings(months: DataFrame) -> DataFrame:
+    """``net`` for those rows of ``income`` and ``spend`` that have any spend.
 
     A month without any credit most likely lacks a statement, so its income and net are unknown.
     """
-    has_income = F.col("income") > 0
-    return (
-        monthly_cash_flow(ledger, by)
-        .where(F.col("spend") > 0)
-        .withColumns({name: F.when(has_income, F.col(name)) for name in ("income", "net")})
-    )
+    income = F.when(F.col("income") > 0, F.col("income"))
+    net = (income - F.col("spend")).cast(TOTAL)
+    return months.where(F.col("spend") > 0).withColumns({"income": income, "net": net})
 
 
 def saving_investing_consumption(ledger: DataFrame, by: Sequence[str] = ()) -> DataFrame:

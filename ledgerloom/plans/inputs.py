@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerloom.operators import cleaning, spending
 from ledgerloom.operators.categorize import RuleBook, latest_labels, ledger_rows
 from ledgerloom.operators.merchants import with_merchant
-from ledgerloom.session import materialize
+from ledgerloom.session import materialize_by_column
 from ledgerloom.sources.tables import InputTables
 
 
@@ -67,4 +67,5 @@ def spend_with_merchant(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kept_spend(spark: SparkSession, data_dir: str, *more_columns: str) -> DataFrame:
     """Line id, category and spend, computed once for a query that reads them several times."""
-    return materialize(spend(spark, data_dir).select("line_id", "category", "spend", *more_columns))
+    kept = spend(spark, data_dir).select("line_id", "category", "spend", *more_columns)
+    return materialize_by_column(kept)

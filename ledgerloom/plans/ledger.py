@@ -9,7 +9,9 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom.functions.cells import COMMON_LAYOUTS
 from ledgerloom.jobs import ledger, monthly_spend
+from ledgerloom.operators.frames import columns_of
 from ledgerloom.plans import inputs
 from ledgerloom.session import new_work_folder, shared_folder
 from ledgerloom.sources.store import Store
@@ -33,6 +35,19 @@ def build_ledger(spark: SparkSession, data_dir: str, folder: str | None = None)
     return ledger.read(stored_ledger(spark, data_dir, folder))
 
 
+def mixed_date_layout_ledger(
+    spark: SparkSession,
+    data_dir: str,
+    folder: str | None = None,
+    layouts: tuple[str, ...] = COMMON_LAYOUTS,
+) -> DataFrame:
+    """One stored ledger for banks that print dates differently, month-first statements included."""
+    tables, rules = InputTables(spark, data_dir), inputs.rules(spark, data_dir)
+    folder = folder or new_work_folder(spark, "ledger")
+    rows = ledger.read(ledger.build(tables, rules, folder, layouts, detect_month_first=True))
+    return rows.select(*columns_of(rows, "date_layout"), "date_layout")
+
+
 def recategorize_ledger(spark: SparkSession, data_dir: str, rule_set: str = "draft") -> DataFrame:
     """The stored transactions whose category changes when an edited rule list is applied."""
     store = stored_ledger(spark, data_dir, new_work_folder(spark, "ledger"))
@@ -52,7 +67,7 @@ def incremental_monthly_spend(
     spark: SparkSession, data_dir: str, first_run_at: datetime = datetime(2025, 7, 1, tzinfo=UTC)
 ) -> DataFrame:
     """Stored monthly spend after one run at a past moment and one that adds what landed since."""
-    lines, rules = InputTables(spark, data_dir).lines(), inputs.rules(spark, data_dir)
+    tables, rules = InputTables(spark, data_dir), inputs.rules(spark, data_dir)
     folder = new_work_folder(spark, "monthly-spend")
-    monthly_spend.update(lines, rules, folder, before=first_run_at)
-    return monthly_spend.read(monthly_spend.update(lines, rules, folder))
+    monthly_spend.update(tables, rules, folder, before=first_run_at)
+    return monthly_spend.read(monthly_spend.update(tables, rules, folder))

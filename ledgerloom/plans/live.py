@@ -20,9 +20,9 @@ def stream_statement_files(
     """Monthly totals, kept current as CSV exports arrive in a landing folder."""
     folder = folder or new_work_folder(spark, "stream")
     landing = f"{folder}/landing"
-    receipts, most_cells = land_uploads(inputs.table(spark, data_dir, "statement_files"), landing)
-    uploads.set_aside_empty(receipts, f"{folder}/empty-uploads")
-    job = uploads.job(spark, landing, inputs.rules(spark, data_dir), most_cells=most_cells)
+    receipts = land_uploads(inputs.table(spark, data_dir, "statement_files"), landing)
+    uploads.set_aside_missing(receipts, f"{folder}/missing-uploads")
+    job = uploads.job(spark, landing, inputs.rules(spark, data_dir))
     with reading_small_files(spark):
         return uploads.read(job.catch_up(folder))
 

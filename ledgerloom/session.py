@@ -9,6 +9,8 @@ from contextlib import contextmanager
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from ledgerloom.sources.files import FileSystem, without_wildcards
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 # Exports are a few kilobytes each. By default Spark reads only 32 of them per task, and a stream
@@ -19,7 +21,6 @@ _SMALL_FILE_SETTINGS = {
 }
 
 _SETTINGS = {
-    **_SMALL_FILE_SETTINGS,
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     # A report or a stream's batch generates more than the 100 classes that Spark keeps by default.
@@ -84,9 +85,15 @@ def materialize_measuring(frame: DataFrame, **metrics: Column) -> tuple[DataFram
 
 def materialize_by_column(frame: DataFrame) -> DataFrame:
     """:func:`materialize` as Parquet: slower to write, but a reader pays only for its columns."""
-    path = new_work_folder(frame.sparkSession, "table")
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    return _through_parquet(frame, new_work_folder(frame.sparkSession, "table"))
+
+
+@contextmanager
+def working_copy(frame: DataFrame) -> Iterator[DataFrame]:
+    """:func:`materialize_by_column` for a while; the copy is removed afterwards."""
+    shared = shared_folder(frame.sparkSession)
+    with FileSystem(frame.sparkSession, shared).scratch_folder(shared) as folder:
+        yield _through_parquet(frame, f"{folder}/rows")
 
 
 def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
@@ -94,3 +101,8 @@ def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
         started = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in started]
+
+
+def _through_parquet(frame: DataFrame, path: str) -> DataFrame:
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(without_wildcards(path))

@@ -1,26 +1,31 @@
 """CSV bank exports, each with its own header.
 
 Spark applies one header to all files of a folder and would silently swap the columns of a file that
-orders them differently. Records are therefore read by position, all cells as text. Each file's
-first record is checked as its header, and tells where that file keeps the seven columns.
+orders them differently. Here each file's first record is checked as its header, and tells where
+that file keeps the seven columns. An ordinary export is read whole by the task that has its header,
+so nothing is shuffled; a very large one is shared among many tasks, with the same result.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import cache
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
-from ledgerloom.functions.cells import DAY_FIRST
+from ledgerloom.functions.cells import DAY_FIRST, DateFormat
 from ledgerloom.operators import cleaning
-from ledgerloom.operators.frames import from_rows
-from ledgerloom.operators.lookups import Lookup
-from ledgerloom.session import materialize, reading_small_files
-from ledgerloom.sources.files import FileSystem, without_wildcards
+from ledgerloom.operators.frames import with_computed
+from ledgerloom.operators.lookups import lookup
+from ledgerloom.session import materialize_by_column, reading_small_files
+from ledgerloom.sources import csv_text
+from ledgerloom.sources.files import FileSystem, listed_files, without_wildcards
 from ledgerloom.sources.landing import land_uploads, upload_keys
 
+CSV_FILES = {"pathGlobFilter": "*.[cC][sS][vV]", "recursiveFileLookup": True}
+
+LARGEST_WHOLE_FILE = 16 << 20
+
 # The two header names under which each raw cell is accepted: the bank's, and the tidy one.
 HEADER_NAMES = {
     "txn_date": ("Date", "date"),
@@ -32,44 +37,20 @@ HEADER_NAMES = {
     "closing_balance": ("Closing Balance", "closing_balance"),
 }
 
-# Spark's reader needs a fixed number of cells. For any record with another number it also gives
-# the ``raw`` text, from which the rare cells beyond this width are cut.
-USUAL_WIDTH = 10
-_SLOTS = [f"c{index}" for index in range(USUAL_WIDTH)]
-_RECORD_SCHEMA = ", ".join(f"{name} string" for name in [*_SLOTS, "raw"])
-_COMMA_AND_CELL = r',("(?:[^"]++|"")*+"|[^,\n]*+)'
-
-# A file without line feeds is one record. Past this many cells Spark fails, naming the file. Room
-# for them is set aside for every file, so a lower limit is faster where it is known to suffice.
-MOST_CELLS = 1 << 18
-
-# Records are regrouped in runs of 2^16, which gathers small files and spreads large ones.
-_RUN_BITS = 16
-
-_CSV_OPTIONS = {
-    "escape": '"',
-    # Left at its default, this makes the parser drop NUL characters from quoted cells.
-    "charToEscapeQuoteEscaping": '"',
-    "lineSep": "\n",
-    "columnNameOfCorruptRecord": "raw",
-    "recursiveFileLookup": True,
-    "inputBufferSize": 1 << 14,
-}
-
 
 @dataclass(frozen=True)
 class Exports:
     """A set of export files, told apart by the columns ``keys``.
 
     ``files`` has one row per file, with its ``status`` ('ok', 'bad_header' or 'missing') and
-    ``missing_columns``. ``lines`` has the data records of the 'ok' files: a unique ``line_id`` and
-    the seven raw cells, whose dates are printed in ``date_format``.
+    ``missing_columns``. ``lines`` has the data records of the 'ok' files: a unique ``line_id``, the
+    ``line_no`` in the file from 1, and the seven raw cells, with dates printed in ``date_format``.
     """
 
     keys: list[str]
     files: DataFrame
     lines: DataFrame
-    date_format: str = DAY_FIRST
+    date_format: DateFormat = DAY_FIRST
 
     @property
     def transactions(self) -> DataFrame:
@@ -108,7 +89,7 @@ class Exports:
             name: F.when(F.isnull("status"), refusal).otherwise(F.col(name))
             for name, refusal in refusal_without_records().items()
         })
-        return replace(self, files=files.drop("is_present", "is_blank"))
+        return replace(self, files=files.drop("is_present"))
 
 
 def refusal_without_records() -> dict[str, Column]:
@@ -120,104 +101,91 @@ def refusal_without_records() -> dict[str, Column]:
     }
 
 
-def read_exports(
-    spark: SparkSession, path: str, date_format: str = DAY_FIRST, multi_line: bool = True
-) -> Exports:
-    """One CSV file, or all ``*.csv`` files below a folder, keyed by their path in ``file``.
-
-    Where no quoted cell holds a line feed, ``multi_line=False`` lets many tasks read one file.
-    """
-    is_folder = FileSystem(spark, path).is_folder(path)
-    reader = spark.read.option("pathGlobFilter", "*.[cC][sS][vV]" if is_folder else "*")
-    records = scan_records(reader, path, multi_line)
-
-    decoded = F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B")))
-    keys = {"file": F.regexp_replace(decoded, "^file:/+", "/")}
-    # A file of zero bytes is in Spark's listing but in no scan.
-    listed = from_rows(spark, [(name,) for name in records.inputFiles()], "path string")
-    expected = listed.select(keys["file"].alias("file"), F.lit(True).alias("is_present"))
-    return replace(parse_records(records, keys).among(expected), date_format=date_format)
+def read_exports(spark: SparkSession, path: str, date_format: DateFormat = DAY_FIRST) -> Exports:
+    """One CSV file, or all ``*.csv`` files below a folder, keyed by their path in ``file``."""
+    options = CSV_FILES if FileSystem(spark, path).is_folder(path) else {}
+    keys = {"file": file_name()}
+    listed = listed_files(spark.read.load(without_wildcards(path), "binaryFile", **options))
+    expected = listed.select(file_name().alias("file"), F.lit(True).alias("is_present"))
+    return parse_files(spark, [path], keys, date_format, **options).among(expected)
 
 
-def receive_uploads(uploads: DataFrame, landing: str) -> Exports:
+def receive_uploads(
+    uploads: DataFrame, landing: str, date_format: DateFormat = DAY_FIRST
+) -> Exports:
     """Put uploads in an empty landing folder and read them, keyed by file_id and account_id."""
-    receipts, most_cells = land_uploads(uploads, landing)
-    records = scan_records(uploads.sparkSession.read, landing, most_cells=most_cells)
-    return parse_records(records, upload_keys()).among(receipts)
-
+    receipts = land_uploads(uploads, landing)
+    exports = parse_files(uploads.sparkSession, [landing], upload_keys(), date_format, **CSV_FILES)
+    return exports.among(receipts)
 
-def scan_records(
-    reader: DataFrameReader | DataStreamReader,
-    path: str,
-    multi_line: bool = True,
-    most_cells: int = MOST_CELLS,
-) -> DataFrame:
-    """The records that are not blank, with their file's ``path`` and their ``cells``.
-
-    ``in_first_part`` says whether a record comes from the part of its file where the header is.
-    """
-    raw = F.col("raw")
-    return (
-        reader.schema(_RECORD_SCHEMA)
-        .options(multiLine=multi_line, maxColumns=most_cells, **_CSV_OPTIONS)
-        .csv(without_wildcards(path))
-        .where(raw.isNull() | ~raw.rlike(r"^[ \r\n]*+\z"))
-        .select(
-            F.col("_metadata.file_path").alias("path"),
-            (F.col("_metadata.file_block_start") == 0).alias("in_first_part"),
-            _all_cells().alias("cells"),
-        )
-    )
 
+def file_name() -> Column:
+    """A scan's ``path`` the way people write it."""
+    decoded = F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B")))
+    return F.regexp_replace(decoded, "^file:/+", "/")
 
-def parse_records(records: DataFrame, keys: Mapping[str, Column]) -> Exports:
-    """Check the headers among :func:`scan_records` and name the other records' cells.
 
-    ``keys`` maps key columns to expressions over ``path``.
-    """
-    with reading_small_files(records.sparkSession):
-        numbered = materialize(
-            records.withColumns({**keys, "line_id": F.monotonically_increasing_id()})
-            .drop("path")
-            .repartition(*keys, F.shiftright("line_id", _RUN_BITS))
+def parse_files(
+    spark: SparkSession,
+    paths: Sequence[str],
+    keys: Mapping[str, Column],
+    date_format: DateFormat = DAY_FIRST,
+    **options,
+) -> Exports:
+    """The files, unless empty, in some places. ``keys`` maps columns to expressions over ``path``."""
+    def scan(source: str, **more) -> DataFrame:
+        return spark.read.load(list(map(without_wildcards, paths)), source, **options, **more)
+
+    is_large = F.col("_metadata.file_size") > LARGEST_WHOLE_FILE
+    with reading_small_files(spark):
+        files = scan("binaryFile")
+        records = _records_of_whole(files.where(~is_large))
+        if not files.where(is_large).isEmpty():
+            lines = scan("text", lineSep="\n").where(is_large)
+            records = records.unionByName(_records_of_split(lines))
+        parsed = materialize_by_column(
+            with_computed(records, cells=_cells()).select(
+                *(key.alias(name) for name, key in keys.items()),
+                F.monotonically_increasing_id().alias("line_id"),
+                F.zeroifnull("number").alias("line_no"),
+                *_named_cells(),
+                "missing_columns",
+            )
         )
-    headers = Lookup(_checked_headers(numbered, list(keys)))
-    lines = (
-        numbered.join(headers.joinable, list(keys))
-        .where((F.col("status") == "ok") & (F.col("line_id") != F.col("header_id")))
-        .select(*keys, "line_id", *_named_cells())
+    status = F.when(F.isnull("missing_columns"), "ok").otherwise("bad_header").alias("status")
+    verdicts = parsed.where("line_no = 0").select(*keys, status, "missing_columns")
+    lines = parsed.where("line_no > 0").drop("missing_columns")
+    return Exports(list(keys), verdicts, lines, date_format)
+
+
+def _records_of_whole(files: DataFrame) -> DataFrame:
+    """Each file's header as record 0, and its other records if the header is in order."""
+    records = csv_text.records_of(F.make_valid_utf8(F.col("content").cast("string")))
+    split = with_computed(files, [], path=F.col("_metadata.file_path"), records=records)
+    checked = _with_header_check(split.withColumn("record", F.get("records", 0)))
+    usable = F.when(F.isnull("missing_columns"), F.col("records"))
+    numbered = F.posexplode_outer(usable).alias("number", "record")
+    return checked.select("path", "at", "missing_columns", numbered)
+
+
+def _records_of_split(lines: DataFrame) -> DataFrame:
+    records = csv_text.records_from_lines(lines)
+    headers = _with_header_check(records.where("number = 0"))
+    return records.join(lookup(headers.select("path", "at", "missing_columns")), "path").where(
+        (F.col("number") == 0) | F.isnull("missing_columns")
     )
-    return Exports(list(keys), headers.rows.select(*keys, "status", "missing_columns"), lines)
 
 
-@cache
-def _all_cells() -> Column:
-    def unquoted(cell: Column) -> Column:
-        inside = F.replace(F.substring(cell, 2, F.length(cell) - 2), F.lit('""'), F.lit('"'))
-        return F.when(cell.startswith('"'), inside).otherwise(cell)
-
-    # The raw text starts with any blank lines that were skipped. A comma takes their place.
-    record = F.regexp_replace("raw", r"^[\n\x{FEFF}]*+", ",")
-    printed = F.regexp_extract_all(record, F.lit(_COMMA_AND_CELL))
-    beyond = F.transform(F.slice(printed, USUAL_WIDTH + 1, F.length(record)), unquoted)
-    may_be_wide = F.col("raw").rlike(f"^(?:[^,]*+,){{{USUAL_WIDTH}}}")
-    return F.concat(F.array(*_SLOTS), F.when(may_be_wide, beyond).otherwise(F.array()))
+def _with_header_check(headers: DataFrame) -> DataFrame:
+    """Add where the header in ``record`` has each column (``at``), and what it lacks."""
+    positions, missing = _header_check()
+    named = headers.withColumn("names", F.transform(_cells(), csv_text.unquoted))
+    return with_computed(named, at=positions).withColumn("missing_columns", missing)
 
 
-def _checked_headers(records: DataFrame, keys: list[str]) -> DataFrame:
-    """Per file: its header's line, where it has each column (``at``), and what it lacks."""
-    positions, missing = _header_check()
-    return (
-        records.where("in_first_part")
-        .groupBy(*keys)
-        .agg(
-            F.min("line_id").alias("header_id"),
-            F.transform(F.min_by("cells", "line_id"), _without_return).alias("names"),
-        )
-        .select(*keys, "header_id", positions.alias("at"))
-        .withColumn("missing_columns", missing)
-        .withColumn("status", F.when(F.isnull("missing_columns"), "ok").otherwise("bad_header"))
-    )
+@cache
+def _cells() -> Column:
+    return csv_text.cells_of(F.col("record"))
 
 
 @cache
@@ -235,11 +203,6 @@ def _header_check() -> tuple[Column, Column]:
 @cache
 def _named_cells() -> tuple[Column, ...]:
     return tuple(
-        _without_return(F.try_element_at("cells", F.col(f"at.{cell}"))).alias(cell)
+        csv_text.unquoted(F.try_element_at("cells", F.col(f"at.{cell}"))).alias(cell)
         for cell in HEADER_NAMES
     )
-
-
-def _without_return(cell: Column) -> Column:
-    """Records end at line feeds, which leaves a CRLF file's carriage return in the last cell."""
-    return F.when(cell.endswith("\r"), F.left(cell, F.length(cell) - 1)).otherwise(cell)

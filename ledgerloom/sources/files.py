@@ -2,9 +2,11 @@
 
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from urllib.parse import quote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def without_wildcards(path: str) -> str:
@@ -12,6 +14,18 @@ def without_wildcards(path: str) -> str:
     return re.sub(r"([\\\[\]{}*?])", r"\\\1", path)
 
 
+def listed_files(scan: DataFrame) -> DataFrame:
+    """The ``path`` of each file that Spark listed for a scan, even the empty ones that it skips.
+
+    The names stay in the JVM, which holds them already.
+    """
+    spark = scan.sparkSession
+    sequences = getattr(spark._jvm, "scala.collection.immutable.ArraySeq")
+    names = sequences.unsafeWrapArray(scan._jdf.inputFiles())
+    as_text = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+    return DataFrame(spark._jsparkSession.createDataset(names, as_text).toDF(), spark).toDF("path")
+
+
 class FileSystem:
     """The Hadoop file system that holds a given location."""
 
@@ -25,10 +39,6 @@ class FileSystem:
     def is_folder(self, path: str) -> bool:
         return self._fs.getFileStatus(self._path(path)).isDirectory()
 
-    def size(self, path: str) -> int:
-        """The bytes in a file, or in everything below a folder."""
-        return self._fs.getContentSummary(self._path(path)).getLength()
-
     def qualified(self, path: str) -> str:
         """The path with its scheme, so that it means the same on every machine."""
         return self._fs.makeQualified(self._path(path)).toString()
@@ -44,6 +54,16 @@ class FileSystem:
     def make_folder(self, folder: str) -> None:
         self._fs.mkdirs(self._path(folder))
 
+    @contextmanager
+    def scratch_folder(self, parent: str) -> Iterator[str]:
+        """A new folder under a random name, which is removed again afterwards."""
+        folder = f"{parent}/scratch-{uuid.uuid4().hex}"
+        self.make_folder(folder)
+        try:
+            yield folder
+        finally:
+            self._fs.delete(self._path(folder), True)
+
     def read_text(self, path: str) -> str:
         stream = self._fs.open(self._path(path))
         try:

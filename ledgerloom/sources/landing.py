@@ -2,50 +2,36 @@
 
 import uuid
 from collections.abc import Iterator
-from typing import NamedTuple
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem as ArrowFileSystem
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.session import materialize_measuring
+from ledgerloom.session import materialize
 from ledgerloom.sources.files import FileSystem
 
-LANDED_FILES = "*[0-9]_*[0-9].csv"
-
-_LANDED_NAME = r"/(-?[0-9]+)_(-?[0-9]+)\.csv\z"
+_LANDED_NAME = r"(?i)/(-?[0-9]+)_(-?[0-9]+)\.csv\z"
 _FILES_PER_FOLDER = 10_000
 _FOLDERS = 4096
-_ORDINARY_LINE = 20_000
-
 
-class Landed(NamedTuple):
-    """What :func:`land_uploads` learned on the way.
-
-    ``receipts`` has each upload without its text, with ``is_present`` false if it had none and
-    ``is_blank`` true if it holds no record, not even a header. No line has more than
-    ``most_cells`` cells.
-    """
 
-    receipts: DataFrame
-    most_cells: int
-
-
-def upload_keys() -> dict[str, Column]:
-    """How a landed file's ids follow from its ``path``."""
+def upload_keys(path: str = "path") -> dict[str, Column]:
+    """How a landed file's ids follow from its path. They are null for any other name."""
     return {
-        "file_id": F.regexp_extract("path", _LANDED_NAME, 2).try_cast("bigint"),
-        "account_id": F.regexp_extract("path", _LANDED_NAME, 1).try_cast("bigint"),
+        "file_id": F.regexp_extract(path, _LANDED_NAME, 2).try_cast("bigint"),
+        "account_id": F.regexp_extract(path, _LANDED_NAME, 1).try_cast("bigint"),
     }
 
 
-def land_uploads(uploads: DataFrame, folder: str) -> Landed:
+def land_uploads(uploads: DataFrame, folder: str) -> DataFrame:
     """Write each upload's ``csv_text``, byte for byte, to ``<n>/<account_id>_<file_id>.csv``.
 
     The executors write through Arrow's file systems, as Spark's writers can neither name a file nor
     leave its last line alone. A file is written under a hidden name and then renamed, so a watcher
     never sees half of it. One that has landed before is left alone, which makes retries safe.
+
+    Returns a receipt for each upload: its other columns, and ``is_present`` false if it had no text.
     """
     files = FileSystem(uploads.sparkSession, folder)
     files.make_folder(folder)
@@ -66,15 +52,9 @@ def land_uploads(uploads: DataFrame, folder: str) -> Landed:
                     storage.move(draft, target)
             yield batch.drop_columns(file_columns)
 
-    content = F.col("csv_text")
     named = uploads.withColumns({
-        "is_present": content.isNotNull(),
-        "is_blank": content.rlike(r"^\x{FEFF}?[ \r\n]*+\z"),
-        "overlong": F.when(content.rlike(f"(?md)^.{{{_ORDINARY_LINE}}}"), F.length(content)),
+        "is_present": F.isnotnull("csv_text"),
         "subfolder": F.pmod(F.floor(F.col("file_id") / _FILES_PER_FOLDER), F.lit(_FOLDERS)),
         "name": F.concat("account_id", F.lit("_"), "file_id", F.lit(".csv")),
     })
-    receipts, measured = materialize_measuring(
-        named.mapInArrow(write_files, named.drop(*file_columns).schema), longest=F.max("overlong")
-    )
-    return Landed(receipts.drop("overlong"), (measured["longest"] or _ORDINARY_LINE) + 1)
+    return materialize(named.mapInArrow(write_files, named.drop(*file_columns).schema))

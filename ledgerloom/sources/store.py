@@ -10,6 +10,7 @@ import json
 import uuid
 from bisect import bisect_left
 from collections.abc import Iterable, Mapping, Sequence
+from copy import copy
 from dataclasses import dataclass
 from functools import partial
 
@@ -20,9 +21,6 @@ from ledgerloom.schema import quoted
 from ledgerloom.session import side_by_side
 from ledgerloom.sources.files import FileSystem, without_wildcards
 
-# A partition that appends have scattered over this many folders is rewritten as one.
-COMPACT_AT = 32
-
 
 @dataclass(frozen=True)
 class Write:
@@ -98,21 +96,25 @@ class Store:
         A bare DataFrame replaces its table. Tables and notes that are not named stay as they are.
         Raises ``FileExistsError``, and publishes nothing, if another writer has committed first.
         """
-        written = side_by_side(
-            self.spark, *(partial(self._write, table, write) for table, write in writes.items())
-        )
-        state = {
-            "tables": {**self._state["tables"], **dict(zip(writes, written))},
-            "notes": {**self.notes, **notes},
-        }
+        state = {**self.staged(writes)._state, "notes": {**self.notes, **notes}}
         self._files.create_text(self._commit_path(self.commits + 1), json.dumps(state))
         self.commits, self._state = self.commits + 1, state
         return self
 
-    def replace_all(self, writes: Mapping[str, Write | DataFrame], **notes) -> "Store":
-        """Like :meth:`commit`, but no earlier table or note stays published."""
-        self._state = {"tables": {}, "notes": {}}
-        return self.commit(writes, **notes)
+    def staged(self, writes: Mapping[str, Write | DataFrame]) -> "Store":
+        """The store as it would be after the writes, which its own next commit publishes."""
+        written = side_by_side(
+            self.spark, *(partial(self._write, table, write) for table, write in writes.items())
+        )
+        draft = copy(self)
+        draft._state = {**self._state, "tables": self._state["tables"] | dict(zip(writes, written))}
+        return draft
+
+    def emptied(self) -> "Store":
+        """The store without any table or note. After its next commit, none of them stays published."""
+        draft = copy(self)
+        draft._state = {"tables": {}, "notes": {}}
+        return draft
 
     def new_version(self, name: str) -> str:
         """An unused path within the store. Name it in a note to publish what is not a table."""
@@ -125,11 +127,6 @@ class Store:
         for value in write.replacing or ():
             kept.pop(str(value), None)
         rows = write.rows
-        scattered = [value for value, folders in kept.items() if len(folders) >= COMPACT_AT]
-        if scattered:
-            rows = rows.unionByName(self.read(table, scattered))
-            kept = {value: folders for value, folders in kept.items() if value not in scattered}
-
         version = self.new_version(table)
         path = f"{self.folder}/{version}"
         if write.partition_by is None:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.schema import RAW_CELLS, require_columns
-from ledgerloom.sources.files import FileSystem, without_wildcards
+from ledgerloom.sources.files import without_wildcards
 
 _RAW = ", ".join(f"{cell} string" for cell in RAW_CELLS)
 
@@ -44,11 +44,6 @@ FILES_PER_BATCH = 10_000
 # Left alone, a stream ignores a file that is a week older than the newest one it has seen.
 NEVER_TOO_OLD = {"maxFileAge": "36500d"}
 
-# Less compressed input than this is not worth a task of its own.
-_BYTES_PER_TASK = 1 << 20
-# From this much input per core on, the scan's own splits keep all cores busy.
-_BYTES_PER_SPLIT = 4 << 20
-
 
 class InputTables:
     """The tables in one data folder."""
@@ -65,17 +60,8 @@ class InputTables:
         return self.spark.read.schema(SCHEMAS[table]).parquet(self._pattern(table))
 
     def lines(self) -> DataFrame:
-        """The statement lines, ready to be cleaned on all cores.
-
-        Cleaning costs far more than reading, so a table too small to give each core a split is
-        spread out first. A large one is never shuffled here.
-        """
-        lines, path = self.read("statement_lines"), self.path("statement_lines")
-        size = FileSystem(self.spark, path).size(path)
-        cores = self.spark.sparkContext.defaultParallelism
-        if _BYTES_PER_TASK < size < cores * _BYTES_PER_SPLIT:
-            return lines.repartition(min(cores, size // _BYTES_PER_TASK + 1), "line_id")
-        return lines
+        """The statement lines."""
+        return self.read("statement_lines")
 
     def rules(self, rule_set: str = "live") -> DataFrame:
         """One of the shared rule lists."""
@@ -95,11 +81,15 @@ class InputTables:
         """Check the files' own schema; a declared schema reads an absent column as nulls."""
         require_columns(self.spark.read.parquet(self._pattern(table)), columns, table)
 
-    def stamp(self, table: str) -> str:
-        """A digest of the table's file names, sizes and times. No file is opened for it."""
+    def files(self, table: str) -> DataFrame:
+        """The ``path``, ``length`` and ``modificationTime`` of a table's files. None is opened."""
         listing = self.spark.read.load(self._pattern(table), "binaryFile", recursiveFileLookup=True)
+        return listing.drop("content").coalesce(self.spark.sparkContext.defaultParallelism)
+
+    def stamp(self, table: str) -> str:
+        """A digest of the table's :meth:`files`."""
         files, digest = (
-            listing.coalesce(self.spark.sparkContext.defaultParallelism)
+            self.files(table)
             .agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime")))
             .first()
         )

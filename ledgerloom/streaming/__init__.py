@@ -4,4 +4,7 @@ Their results must not depend on arrival order, and a message may be days late,
 a watermark: it would drop rows. Without one, Spark's own state could never forget a message. What a
 job must remember per message is therefore kept in partitioned tables, of which a batch reads only
 the parts that its own messages fall in. See :mod:`.runner`.
+
+A batch only ever appends, and no more than it brings: new versions of rows, or changes to sums.
+Each job's ``read`` function gives the table as it stands.
 """

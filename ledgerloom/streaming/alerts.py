@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.functions.cells import DAY_FIRST, DateFormat
 from ledgerloom.operators import cleaning, outliers, spending
 from ledgerloom.operators.categorize import RuleBook
 from ledgerloom.operators.lookups import Lookup
@@ -18,6 +19,7 @@ def job(
     history: DataFrame,
     rules: RuleBook,
     threshold: float = outliers.DEFAULT_THRESHOLD,
+    date_format: DateFormat = DAY_FIRST,
 ) -> StreamJob:
     """Append each unusual posting to the table ``alerts``, once.
 
@@ -39,7 +41,7 @@ def job(
         )
         return {**writes, **Arrivals(alerts, store, "alerts").remembered()}
 
-    posts = rules.categorize(cleaning.tidy(feed.where(is_post())))
+    posts = rules.categorize(cleaning.tidy(feed.where(is_post()), date_format))
     debits = spending.spend_rows(posts).select(
         "message_id", "account_id", "sent_at", "narration", "category", "spend"
     )

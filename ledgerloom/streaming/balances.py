@@ -3,22 +3,21 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.cells import parse_money
+from ledgerloom.functions.cells import DAY_FIRST, DateFormat, parse_money
 from ledgerloom.operators.cleaning import lacks_valid_date
-from ledgerloom.operators.frames import stack, with_computed
-from ledgerloom.operators.lookups import Lookup
-from ledgerloom.sources.store import Store, Write
-from ledgerloom.streaming.messages import block_of, is_post
+from ledgerloom.operators.frames import with_computed
+from ledgerloom.sources.store import Store, Write, append
+from ledgerloom.streaming.messages import is_post
 from ledgerloom.streaming.runner import StreamJob
 
 
-def job(feed: DataFrame) -> StreamJob:
+def job(feed: DataFrame, date_format: DateFormat = DAY_FIRST) -> StreamJob:
     """Keep the table ``balances``.
 
     Spark's own state holds one row per account. A maximum and a minimum are changed neither by
     copies nor by the order of arrival, so nothing else has to be remembered.
     """
-    posts = feed.where(is_post() & ~lacks_valid_date())
+    posts = feed.where(is_post() & ~lacks_valid_date(date_format))
     balances = (
         with_computed(posts, balance=parse_money(F.col("closing_balance")))
         .where(F.isnotnull("balance"))
@@ -27,28 +26,25 @@ def job(feed: DataFrame) -> StreamJob:
             F.max(F.struct("sent_at", "message_id", "balance")).alias("latest"),
             F.min("balance").alias("lowest_balance"),
         )
+    )
+    return StreamJob(balances, _append_updates, output_mode="update")
+
+
+def read(store: Store) -> DataFrame:
+    """One row per account that has stated a balance."""
+    return (
+        store.read("balances")
+        .groupBy("account_id")
+        .agg(F.max("latest").alias("latest"), F.min("lowest_balance").alias("lowest_balance"))
         .select(
             "account_id",
             "latest.balance",
             F.col("latest.sent_at").alias("as_of"),
             "latest.message_id",
             "lowest_balance",
-            block_of("account_id").alias("block"),
         )
     )
-    return StreamJob(balances, _upsert, output_mode="update")
-
-
-def read(store: Store) -> DataFrame:
-    """One row per account that has stated a balance."""
-    return store.read("balances").drop("block")
 
 
-def _upsert(updates: DataFrame, store: Store) -> dict[str, Write]:
-    changed = Lookup(updates, blocks=F.collect_set("block"))
-    blocks = changed.measured["blocks"]
-    stored = store.read("balances", blocks, like=changed.rows)
-    unchanged = stored.join(changed.joinable, "account_id", "left_anti")
-    # A stream with state runs without adaptive execution, which would otherwise group the files.
-    rows = stack([changed.rows, unchanged]).repartition("block")
-    return {"balances": Write(rows, "block", blocks)}
+def _append_updates(updates: DataFrame, store: Store) -> dict[str, Write]:
+    return {"balances": append(updates)}

@@ -2,31 +2,35 @@
 
 Runs of debits are stored as intervals, the short ones too, since a later message may extend one or
 join two. Merging intervals gives the same runs in any order, so no run ever has to be closed.
+A batch appends the runs that it makes with the ``sign`` 1, and those that they absorb with -1.
 """
 
 from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
+from ledgerloom.functions.cells import DAY_FIRST, DateFormat
 from ledgerloom.functions.dates import MINUTE, WEEK, period_of
 from ledgerloom.functions.money import total
 from ledgerloom.operators.frames import stack
-from ledgerloom.sources.store import Store, Write
+from ledgerloom.operators.lookups import lookup
+from ledgerloom.session import materialize
+from ledgerloom.sources.store import Store, Write, append
 from ledgerloom.streaming.messages import Arrivals, timely_posts
 from ledgerloom.streaming.runner import StreamJob
 
 LONGEST_PAUSE = 30 * MINUTE
 
 
-def job(feed: DataFrame) -> StreamJob:
+def job(feed: DataFrame, date_format: DateFormat = DAY_FIRST) -> StreamJob:
     """Keep the table ``runs``: debits that follow each other within half an hour."""
     amount = F.col("amount")
-    debits = timely_posts(feed).where(amount < 0)
+    debits = timely_posts(feed, date_format).where(amount < 0)
     return StreamJob(debits.select("message_id", "account_id", "sent_at", amount), _extend_runs)
 
 
 def read(store: Store, fewest_debits: int = 3) -> DataFrame:
     """The runs that are long enough to be a burst, open ones included."""
-    return store.read("runs").where(F.col("debits") >= fewest_debits).drop("week")
+    return _standing(store.read("runs").where(F.col("debits") >= fewest_debits))
 
 
 def _extend_runs(debits: DataFrame, store: Store) -> dict[str, Write]:
@@ -42,13 +46,39 @@ def _extend_runs(debits: DataFrame, store: Store) -> dict[str, Write]:
     slot = period_of("sent_at", LONGEST_PAUSE)
     slots = _as_runs(singles.groupBy("account_id", slot.alias("run")))
 
-    within_reach = []
+    absorbed = _runs_within_reach(arrivals, store) if "runs" in store else slots.limit(0)
+    made = _merged(stack([absorbed, slots]))
+    changes = stack([made.withColumn("sign", F.lit(1)), absorbed.withColumn("sign", F.lit(-1))])
+    by_last_week = changes.withColumn("week", period_of("last_sent_at", WEEK))
+    return {"runs": append(by_last_week, "week"), **arrivals.remembered()}
+
+
+def _runs_within_reach(arrivals: Arrivals, store: Store) -> DataFrame:
+    """The stored runs that lie within one pause of the span of their account's new debits."""
+    weeks = []
     if arrivals.earliest is not None:
         first_week = (arrivals.earliest - LONGEST_PAUSE) // WEEK
-        within_reach = [week for week in store.partitions("runs") if int(week) >= first_week]
-    runs = _merged(stack([store.read("runs", within_reach, like=slots), slots]))
-    by_last_week = runs.withColumn("week", period_of("last_sent_at", WEEK))
-    return {"runs": Write(by_last_week, "week", within_reach), **arrivals.remembered()}
+        weeks = [week for week in store.partitions("runs") if int(week) >= first_week]
+    sent = F.unix_micros("sent_at")
+    reach = arrivals.new.groupBy("account_id").agg(
+        (F.min(sent) - LONGEST_PAUSE).alias("since"), (F.max(sent) + LONGEST_PAUSE).alias("until")
+    )
+    nearby = (
+        store.read("runs", weeks)
+        .join(lookup(reach), "account_id")
+        .where(F.unix_micros("last_sent_at") >= F.col("since"))
+        .where(F.unix_micros("first_sent_at") <= F.col("until"))
+    )
+    return materialize(_standing(nearby))
+
+
+def _standing(signed_runs: DataFrame) -> DataFrame:
+    return (
+        signed_runs.groupBy("account_id", "first_sent_at", "last_sent_at", "debits", "total")
+        .agg(F.sum("sign").alias("sign"))
+        .where(F.col("sign") > 0)
+        .drop("sign")
+    )
 
 
 def _merged(intervals: DataFrame) -> DataFrame:

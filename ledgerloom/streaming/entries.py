@@ -1,102 +1,81 @@
 """A categorized ledger, and monthly spend, that follow the feed's posts, amendments and voids.
 
-An entry's latest message decides. Entries that are void or have no valid date stay in the table as
-markers, so that an older message arriving late cannot bring them back.
+A batch appends its own entries, and of an entry's stored rows the one from the latest message
+counts. Entries that are void or have no valid date are stored too, as markers, so that an older
+message arriving late cannot bring them back.
 """
 
-from typing import NamedTuple
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.functions.cells import DAY_FIRST, DateFormat
 from ledgerloom.operators import cleaning, spending
 from ledgerloom.operators.categorize import RuleBook, ledger_rows
 from ledgerloom.operators.frames import stack
 from ledgerloom.operators.lookups import Lookup
 from ledgerloom.session import materialize
-from ledgerloom.sources.store import Store, Write
-from ledgerloom.streaming.messages import Arrivals, block_of, has_bad_date
+from ledgerloom.sources.store import Store, Write, append
+from ledgerloom.streaming.messages import Arrivals, has_bad_date
 from ledgerloom.streaming.runner import StreamJob
-from ledgerloom.streaming.totals import add_to_monthly_totals
+from ledgerloom.streaming.totals import read_totals, share_of_totals
 
 # What the monthly spend must remember of an entry in order to take it back.
 _FOR_TOTALS = (
-    "entry_id", "message_id", "sent_at", "block", "stands",
-    "account_id", "month", "category", "amount",
+    "entry_id", "message_id", "sent_at", "stands", "account_id", "month", "category", "amount",
 )
 
 
-class _Upsert(NamedTuple):
-    """The write for the table ``entries``, and the batch's entries as they were and now are."""
-
-    write: Write
-    before: DataFrame
-    after: DataFrame
-
-
-def ledger_job(feed: DataFrame, rules: RuleBook) -> StreamJob:
+def ledger_job(feed: DataFrame, rules: RuleBook, date_format: DateFormat = DAY_FIRST) -> StreamJob:
     """Keep the table ``entries``, and a ``quarantine`` of the messages without a valid date."""
     def keep_ledger(batch: DataFrame, store: Store) -> dict[str, Write]:
-        entries = _upsert(ledger_rows(_cleaned_entries(batch), rules), store)
-        undated = Arrivals(cleaning.rejected(batch.where(has_bad_date())), store, "quarantine")
-        return {"entries": entries.write, **undated.remembered()}
+        entries = ledger_rows(_cleaned_entries(batch, date_format), rules)
+        undated = cleaning.with_reason(batch.where(has_bad_date(date_format)))
+        return {"entries": append(entries), **Arrivals(undated, store, "quarantine").remembered()}
 
     return StreamJob(feed, keep_ledger)
 
 
-def monthly_spend_job(feed: DataFrame, rules: RuleBook) -> StreamJob:
+def monthly_spend_job(
+    feed: DataFrame, rules: RuleBook, date_format: DateFormat = DAY_FIRST
+) -> StreamJob:
     """Keep the table ``monthly_spend``, and the ``entries`` from which changes are taken back."""
     def keep_monthly_spend(batch: DataFrame, store: Store) -> dict[str, Write]:
-        entries = _upsert(rules.categorize(_cleaned_entries(batch)).select(*_FOR_TOTALS), store)
-        signed = stack([
-            entries.after.withColumn("sign", F.lit(1)),
-            entries.before.withColumn("sign", F.lit(-1)),
-        ])
-        totals = add_to_monthly_totals(
-            store,
-            "monthly_spend",
+        incoming = Lookup(
+            rules.categorize(_cleaned_entries(batch, date_format)).select(*_FOR_TOTALS),
+            ids=F.array(F.min("entry_id"), F.max("entry_id")),
+        )
+        stored = store.read("entries", like=incoming.rows)
+        in_range = stored.where(F.col("entry_id").between(*incoming.measured["ids"]))
+        before = materialize(_latest(in_range.join(incoming.joinable, "entry_id", "left_semi")))
+        after = _latest(stack([incoming.rows, before]))
+        signed = stack([after.withColumn("sign", F.lit(1)), before.withColumn("sign", F.lit(-1))])
+        change = share_of_totals(
             spending.spend_rows(signed.where("stands")),
             transactions=F.col("sign"),
             spend=F.col("spend") * F.col("sign"),
         )
-        return {"entries": entries.write, **totals}
+        return {"entries": append(incoming.rows), "monthly_spend": change}
 
     return StreamJob(feed, keep_monthly_spend)
 
 
 def read_ledger(store: Store) -> DataFrame:
     """The entries that stand, as ledger rows."""
-    return store.read("entries").where("stands").drop("sent_at", "block", "stands")
+    return _latest(store.read("entries")).where("stands").drop("sent_at", "stands")
 
 
 def read_monthly_spend(store: Store) -> DataFrame:
     """The spend of the entries that stand, per account, month and category."""
-    return store.read("monthly_spend").select(
+    return read_totals(store, "monthly_spend").select(
         "account_id", "month", "category", "spend", "transactions"
     )
 
 
-def _cleaned_entries(batch: DataFrame) -> DataFrame:
+def _cleaned_entries(batch: DataFrame, date_format: DateFormat) -> DataFrame:
     """Each entry as the batch's latest message about it leaves it."""
     stands = (F.col("change_type") != "void") & F.isnotnull("date")
-    return (
-        cleaning.read_cells(_latest(batch.drop("received_at")))
-        .withColumns({"stands": stands, "block": block_of("entry_id")})
-        .drop("change_type")
-    )
-
-
-def _upsert(entries: DataFrame, store: Store) -> _Upsert:
-    incoming = Lookup(entries, blocks=F.collect_set("block"))
-    if "entries" not in store:
-        return _Upsert(Write(incoming.rows, "block"), incoming.rows.limit(0), incoming.rows)
-
-    blocks = incoming.measured["blocks"]
-    stored = store.read("entries", blocks)
-    before = materialize(stored.join(incoming.joinable, "entry_id", "left_semi"))
-    after = _latest(stack([incoming.rows, before]))
-    untouched = stored.join(incoming.joinable, "entry_id", "left_anti")
-    return _Upsert(Write(stack([untouched, after]), "block", blocks), before, after)
+    latest = cleaning.read_cells(_latest(batch.drop("received_at")), date_format)
+    return latest.withColumn("stands", stands).drop("change_type")
 
 
 def _latest(rows: DataFrame) -> DataFrame:

@@ -3,20 +3,20 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.functions.cells import DAY_FIRST, DateFormat
 from ledgerloom.functions.dates import HOUR, SECOND, period_of, whole_periods
-from ledgerloom.operators.frames import stack
-from ledgerloom.sources.store import Store, Write
+from ledgerloom.sources.store import Store, Write, append
 from ledgerloom.streaming.messages import Arrivals, delay, has_bad_date, is_late
 from ledgerloom.streaming.runner import StreamJob
 
 
-def job(feed: DataFrame) -> StreamJob:
-    """Keep the table ``hours``, with one row per UTC hour in which a message was sent."""
+def job(feed: DataFrame, date_format: DateFormat = DAY_FIRST) -> StreamJob:
+    """Add to the table ``hours`` what each batch brings for the UTC hours of its messages."""
     facts = feed.select(
         "message_id",
         "sent_at",
         is_late().alias("is_late"),
-        has_bad_date().alias("has_bad_date"),
+        has_bad_date(date_format).alias("has_bad_date"),
         whole_periods(delay(), SECOND).alias("delay_seconds"),
     )
     return StreamJob(facts, _count)
@@ -24,7 +24,7 @@ def job(feed: DataFrame) -> StreamJob:
 
 def read(store: Store) -> DataFrame:
     """The figures of every hour so far, the current one included."""
-    return store.read("hours")
+    return _by_hour(store.read("hours"))
 
 
 def _count(facts: DataFrame, store: Store) -> dict[str, Write]:
@@ -41,12 +41,10 @@ def _count(facts: DataFrame, store: Store) -> dict[str, Write]:
         *(count.cast("bigint").alias(name) for name, count in counts.items()),
         F.col("delay_seconds").alias("max_delay_seconds"),
     )
-    hours = (
-        stack([store.read("hours", like=added), added])
-        .groupBy("window_start")
-        .agg(
-            *(F.sum(name).alias(name) for name in counts),
-            F.max("max_delay_seconds").alias("max_delay_seconds"),
-        )
-    )
-    return {"hours": Write(hours), **arrivals.remembered()}
+    return {"hours": append(_by_hour(added)), **arrivals.remembered()}
+
+
+def _by_hour(parts: DataFrame) -> DataFrame:
+    hour, *counts, longest = parts.columns
+    sums = (F.sum(name).alias(name) for name in counts)
+    return parts.groupBy(hour).agg(*sums, F.max(longest).alias(longest))

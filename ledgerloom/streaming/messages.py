@@ -3,15 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.functions.cells import DAY_FIRST, DateFormat
 from ledgerloom.functions.dates import DAY, WEEK, period_of
 from ledgerloom.operators import cleaning
 from ledgerloom.operators.lookups import Lookup
 from ledgerloom.session import materialize
 from ledgerloom.sources.store import Store, Write, append
 
-_BLOCK_BITS = 22
-_BLOCKS = 1024
-
 
 def delay() -> Column:
     """The microseconds that a message took to arrive."""
@@ -28,22 +26,14 @@ def is_post() -> Column:
     return F.col("change_type") == "post"
 
 
-def has_bad_date() -> Column:
+def has_bad_date(date_format: DateFormat = DAY_FIRST) -> Column:
     """True for a message that should have a valid booking date and has none."""
-    return (F.col("change_type") != "void") & cleaning.lacks_valid_date()
+    return (F.col("change_type") != "void") & cleaning.lacks_valid_date(date_format)
 
 
-def timely_posts(feed: DataFrame) -> DataFrame:
+def timely_posts(feed: DataFrame, date_format: DateFormat = DAY_FIRST) -> DataFrame:
     """The cleaned postings that are not late."""
-    return cleaning.tidy(feed.where(is_post() & ~is_late()))
-
-
-def block_of(key: str) -> Column:
-    """The partition of a table that is filed by id.
-
-    Ids given out close together share a block, so a batch of recent ones rewrites few of them.
-    """
-    return F.pmod(F.shiftright(key, _BLOCK_BITS), F.lit(_BLOCKS))
+    return cleaning.tidy(feed.where(is_post() & ~is_late()), date_format)
 
 
 class Arrivals:

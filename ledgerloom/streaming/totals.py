@@ -1,31 +1,33 @@
-"""Stored totals per account, month and category, to which each batch adds its share."""
+"""Stored totals per account, month and category, to which each batch appends its own share."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.money import total
-from ledgerloom.operators.frames import stack
-from ledgerloom.session import materialize_measuring
-from ledgerloom.sources.store import Store, Write
+from ledgerloom.sources.store import Store, Write, append
 
+_KEY = ("account_id", "month", "category")
 
-def add_to_monthly_totals(
-    store: Store, table: str, rows: DataFrame, transactions: Column, **money: Column
-) -> dict[str, Write]:
-    """The write that adds the rows to the totals of the months they fall in.
+
+def share_of_totals(rows: DataFrame, transactions: Column, **money: Column) -> Write:
+    """The write that adds the rows to the totals: one row for each total that changes.
 
     ``money`` maps each money column to what a row adds to it, and ``transactions`` is what a row
-    adds to their count: -1 takes one back. A group left without transactions disappears.
+    adds to their count: -1 takes one back.
     """
-    def summed(parts: DataFrame) -> DataFrame:
-        return parts.groupBy("account_id", "month", "category").agg(
-            F.sum("transactions").alias("transactions"),
-            *(total(name).alias(name) for name in money),
-        )
-
-    change, touched = materialize_measuring(
-        summed(rows.withColumns({"transactions": transactions, **money})),
-        months=F.collect_set("month"),
+    parts = {"transactions": transactions, **money}
+    changes = _summed(rows.select(*_KEY, *(part.alias(name) for name, part in parts.items())))
+    changes_anything = F.array_max(F.array(*map(F.abs, parts))) > 0
+    return append(changes.where(changes_anything), "month")
+
+
+def read_totals(store: Store, table: str) -> DataFrame:
+    """The totals as they stand. One that is left without transactions has disappeared."""
+    return _summed(store.read(table)).where(F.col("transactions") > 0)
+
+
+def _summed(parts: DataFrame) -> DataFrame:
+    money = [name for name in parts.columns if name not in (*_KEY, "transactions")]
+    return parts.groupBy(*_KEY).agg(
+        F.sum("transactions").alias("transactions"), *(total(name).alias(name) for name in money)
     )
-    totals = summed(stack([change, store.read(table, touched["months"], like=change)]))
-    return {table: Write(totals.where(F.col("transactions") > 0), "month", touched["months"])}

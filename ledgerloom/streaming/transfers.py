@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.functions.cells import DAY_FIRST, DateFormat
 from ledgerloom.functions.dates import HOUR, period_of
 from ledgerloom.operators.frames import stack
 from ledgerloom.operators.transfers import is_leg, pair_across_accounts
@@ -13,9 +14,9 @@ from ledgerloom.streaming.runner import StreamJob
 LONGEST_WAIT = 48 * HOUR
 
 
-def job(feed: DataFrame) -> StreamJob:
+def job(feed: DataFrame, date_format: DateFormat = DAY_FIRST) -> StreamJob:
     """Append to the table ``pairs``; the table ``legs`` holds those that may still be matched."""
-    legs = timely_posts(feed).where(is_leg())
+    legs = timely_posts(feed, date_format).where(is_leg())
     return StreamJob(
         legs.select("message_id", "account_id", "sent_at", "ref_no", "amount"), _pair_new_legs
     )
@@ -30,7 +31,9 @@ def _pair_new_legs(legs: DataFrame, store: Store) -> dict[str, Write]:
     """A pair is written by the one batch that brings the later of its legs."""
     arrivals = Arrivals(legs, store, "legs")
     new, waiting = arrivals.new, arrivals.stored_nearby(LONGEST_WAIT)
-    pairs = stack([_pairs(new, stack([new, waiting])), _pairs(waiting, new)])
+    pairs = _pairs(new, stack([new, waiting]))
+    if "legs" in store:
+        pairs = stack([pairs, _pairs(waiting, new)])
     return {"pairs": append(pairs, "week"), **arrivals.remembered()}
 
 

@@ -1,26 +1,38 @@
-"""Loading CSV exports as they appear in a landing folder."""
+"""Loading CSV exports as they appear in a landing folder.
+
+The stream brings the names of new files, and a batch reads them just as a one-off load would. A
+file must appear whole, for instance by being renamed into the folder.
+"""
+
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom.functions.cells import DAY_FIRST, DateFormat
+from ledgerloom.jobs.notices import warn_of_refused
 from ledgerloom.operators.categorize import RuleBook, ledger_rows
-from ledgerloom.session import materialize
+from ledgerloom.operators.frames import stack
+from ledgerloom.session import materialize, reading_small_files
 from ledgerloom.sources import exports
-from ledgerloom.sources.landing import LANDED_FILES, upload_keys
+from ledgerloom.sources.files import listed_files, without_wildcards
+from ledgerloom.sources.landing import upload_keys
 from ledgerloom.sources.store import Store, Write, append
 from ledgerloom.sources.tables import FILES_PER_BATCH, NEVER_TOO_OLD
 from ledgerloom.streaming.runner import StreamJob
-from ledgerloom.streaming.totals import add_to_monthly_totals
+from ledgerloom.streaming.totals import read_totals, share_of_totals
+
+_FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
 
 
-def set_aside_empty(receipts: DataFrame, folder: str) -> Store:
-    """Add the missing and empty uploads among a landing's receipts to the table ``refused_files``.
+def set_aside_missing(receipts: DataFrame, folder: str) -> Store:
+    """Add the uploads that had no text to land to the table ``refused_files``.
 
-    A stream never hears of a file without records, so whoever lands the uploads does this, in a
-    folder other than the stream's.
+    A stream never hears of them, so whoever lands the uploads does this, in a folder other than the
+    stream's.
     """
     refused = (
-        receipts.where(~F.col("is_present") | F.col("is_blank"))
+        receipts.where(~F.col("is_present"))
         .withColumns(exports.refusal_without_records())
         .select("file_id", "account_id", "status", "missing_columns")
     )
@@ -33,38 +45,66 @@ def job(
     spark: SparkSession,
     landing: str,
     rules: RuleBook,
+    date_format: DateFormat = DAY_FIRST,
     files_per_batch: int = FILES_PER_BATCH,
-    most_cells: int = exports.MOST_CELLS,
 ) -> StreamJob:
-    """Watch for files named ``<account_id>_<file_id>.csv`` and load each of them once.
+    """Load or refuse every ``*.csv`` file below a folder, once.
 
-    Appends to the tables ``ledger``, ``quarantine`` and ``refused_files`` and keeps
-    ``monthly_totals`` current.
+    Appends to the tables ``ledger``, ``quarantine``, ``refused_files`` and ``monthly_totals``. A
+    file that is not named ``<account_id>_<file_id>.csv`` is refused with the status 'bad_name'.
     """
-    def load(records: DataFrame, store: Store) -> dict[str, Write]:
-        arrived = exports.parse_records(records, upload_keys())
-        rows = materialize(ledger_rows(arrived.transactions.drop("line_id"), rules))
-        totals = add_to_monthly_totals(
-            store,
-            "monthly_totals",
-            rows,
-            transactions=F.lit(1),
-            money_in=F.greatest(F.col("amount"), F.lit(0)),
-            money_out=F.greatest(-F.col("amount"), F.lit(0)),
+    keys = {"file": exports.file_name(), **upload_keys()}
+    is_named = F.isnotnull("file_id") & F.isnotnull("account_id")
+
+    def load(batch: DataFrame, store: Store) -> dict[str, Write]:
+        names = batch.select("path").coalesce(spark.sparkContext.defaultParallelism)
+        # A batch has at most ``files_per_batch`` of them.
+        paths = [row.path for row in names.collect()]
+        arrived = exports.parse_files(batch.sparkSession, paths, keys, date_format)
+        arrived = replace(arrived, lines=arrived.lines.where(is_named))
+        empty = _empty_files(batch.sparkSession, landing).withColumns(keys)
+        verdicts = stack([arrived.files, empty.select(*arrived.files.columns)])
+        refused = materialize(
+            verdicts.withColumn("status", F.when(is_named, F.col("status")).otherwise("bad_name"))
+            .where(F.col("status") != "ok")
+            .join(store.read("refused_files", like=verdicts), "file", "left_anti")
         )
+        warn_of_refused(refused, "file")
+
+        transactions = arrived.transactions.drop("file", "line_id")
+        rows = materialize(ledger_rows(transactions, rules))
         return {
             "ledger": append(rows, "month"),
             "quarantine": append(arrived.undated),
-            "refused_files": append(arrived.refused),
-            **totals,
+            "refused_files": append(refused),
+            "monthly_totals": share_of_totals(
+                rows,
+                transactions=F.lit(1),
+                money_in=F.greatest(F.col("amount"), F.lit(0)),
+                money_out=F.greatest(-F.col("amount"), F.lit(0)),
+            ),
         }
 
-    reader = spark.readStream.options(
-        pathGlobFilter=LANDED_FILES, maxFilesPerTrigger=files_per_batch, **NEVER_TOO_OLD
-    )
-    return StreamJob(exports.scan_records(reader, landing, most_cells=most_cells), load)
+    options = {**exports.CSV_FILES, **NEVER_TOO_OLD, "maxFilesPerTrigger": files_per_batch}
+    files = spark.readStream.load(without_wildcards(landing), "binaryFile", _FILE_COLUMNS, **options)
+    return StreamJob(files.select("path"), load)
 
 
 def read(store: Store) -> DataFrame:
     """Transactions, money in and money out per account, month and category."""
-    return store.read("monthly_totals")
+    return read_totals(store, "monthly_totals")
+
+
+def _empty_files(spark: SparkSession, landing: str) -> DataFrame:
+    """A file of zero bytes starts a batch but is in none, so it is looked for in the listing."""
+    with reading_small_files(spark):
+        scan = spark.read.load(without_wildcards(landing), "binaryFile", **exports.CSV_FILES)
+    with_content = scan.select(F.col("_metadata.file_path").alias("path"))
+    names = with_content.coalesce(spark.sparkContext.defaultParallelism)
+    return (
+        listed_files(scan)
+        .withColumn("file", exports.file_name())
+        .join(names.select(exports.file_name().alias("file")), "file", "left_anti")
+        .withColumn("is_present", F.lit(True))
+        .withColumns(exports.refusal_without_records())
+    )

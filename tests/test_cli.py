@@ -1,5 +1,7 @@
 """The command line, from arguments to stored tables. All statements are made up."""
 
+import re
+
 import pytest
 
 from ledgerloom.cli import main
@@ -53,6 +55,44 @@ def test_exports_may_print_their_dates_in_another_format(spark, run, tmp_path):
     assert tuples(loaded, "month") == [("2025-03",)] * 11
 
 
+def test_a_folder_of_exports_leads_to_every_report(spark, run, tmp_path):
+    (tmp_path / "in").mkdir()
+    for name, month in (("march.csv", "03"), ("7_1.csv", "04")):
+        text = re.sub(r"(\d+)/03/", lambda day: f"{day[1]:0>2}-{month}-", STATEMENT)
+        (tmp_path / "in" / name).write_text(text)
+    ledger = ("--ledger", tmp_path / "ledger")
+    exports = ("--input", tmp_path / "in", "--date-format", "dd-MM-yyyy")
+    assert run("import-exports", *exports, *ledger) == 0
+    reports = {
+        ("explore-exports", *exports): [20_000],
+        ("month-report", "--month", "2025-04"): [10_000],
+        ("account-reports",): [10_000, 10_000],
+    }
+    for (report, *more), spend in reports.items():
+        assert run(report, *ledger, *more, "--output", tmp_path / report) == 0
+        totals = Store(spark, tmp_path / report).read("category_totals")
+        assert [row.spend for row in totals.collect()] == spend
+    rows = Store(spark, tmp_path / "ledger").read("ledger").collect()
+    assert len({row.line_id for row in rows}) == len(rows) == 22
+    assert {row.account_id for row in rows} == {0, 7}
+
+
+def test_the_pivot_has_a_column_for_each_of_an_accounts_own_categories(spark, run, tmp_path):
+    names = ["Total", "pets", "Pets", "Misc. `odd`"]
+    data = write_tables(
+        tmp_path / "data",
+        statement_lines=[line(9, account_id=2), *(line(n, -1 - n, narration=f"#{n}") for n in range(4))],
+        account_rules=[
+            {"account_rule_id": n, "account_id": 1, "priority": 0, "category": name, "keyword": f"#{n}"}
+            for n, name in enumerate(names)
+        ],
+    )
+    assert run("pivot", "--data", data, "--account", 1, "--output", tmp_path / "out") == 0
+    assert Store(spark, tmp_path / "out").read("pivot").first().asDict() == {
+        "month": "2025-03", "total": 10, "Misc. `odd`": 4, "Pets": 3, "Total (2)": 1, "pets (2)": 2,
+    }
+
+
 def test_a_file_that_lacks_columns_is_named(run, tmp_path, caplog):
     (tmp_path / "other.csv").write_text(STATEMENT.replace("Value Dt", "Value Date"))
     assert run("analyze", "--input", tmp_path) == 1

@@ -5,13 +5,22 @@ import random
 import pytest
 
 from ledgerloom.schema import RAW_CELLS
-from ledgerloom.sources.exports import HEADER_NAMES, USUAL_WIDTH, read_exports, receive_uploads
+from ledgerloom.sources import exports as export_reader
+from ledgerloom.sources.exports import HEADER_NAMES, read_exports, receive_uploads
 from tests.support import HEADER, frame_of, tuples, upload
 
+USUAL_WIDTH = 10
 RECORD = "05/03/2025,TEA,1,05/03/2025,10,,90"
 EVERY_COLUMN = "closing_balance,date,deposit,narration,ref_no,value_date,withdrawal"
 
 
+@pytest.fixture(params=["whole", "split"])
+def either_reader(request, monkeypatch):
+    """Read files as ordinary ones, or as if they were too large for one task."""
+    if request.param == "split":
+        monkeypatch.setattr(export_reader, "LARGEST_WHOLE_FILE", 0)
+
+
 def random_export(draw, extra_columns):
     """A file in a random style, and the raw cells that it holds."""
     header = [draw.choice(names) for names in HEADER_NAMES.values()]
@@ -43,6 +52,7 @@ def random_export(draw, extra_columns):
     return text, [[(record[at:] or [""])[0] for at in spots] for record in records]
 
 
+@pytest.mark.usefixtures("either_reader")
 @pytest.mark.parametrize(
     "extra_columns", [(0, 1, USUAL_WIDTH - 7), (0, USUAL_WIDTH - 6, 40)], ids=["usual", "wide"]
 )
@@ -57,6 +67,7 @@ def test_cells_survive_any_layout_quoting_and_line_end(spark, tmp_path, extra_co
     )
 
 
+@pytest.mark.usefixtures("either_reader")
 def test_each_file_gets_its_own_verdict(spark, tmp_path):
     verdicts = {
         f"{HEADER}\n{RECORD}\n{HEADER}\n,,,,,,\n  ,\n\t\n": ("ok", None, 5, 4),
@@ -98,11 +109,27 @@ def test_a_folder_is_read_file_by_file(spark, tmp_path):
     ]
 
 
-def test_a_large_file_of_single_line_records_can_be_split(spark, settings, tmp_path):
+def test_a_file_that_is_one_endless_record_does_not_stop_its_neighbour(spark, tmp_path):
+    (tmp_path / "endless.csv").write_bytes("\r".join([HEADER, *[RECORD] * 45_000]).encode())
+    (tmp_path / "good.csv").write_text(f"{HEADER}\n{RECORD}\n")
+    assert tuples(read_exports(spark, str(tmp_path)).verdicts(), "file", "status", "records") == [
+        (str(tmp_path / "endless.csv"), "bad_header", None),
+        (str(tmp_path / "good.csv"), "ok", 1),
+    ]
+
+
+@pytest.mark.usefixtures("either_reader")
+def test_records_keep_their_cells_and_numbers_wherever_a_file_is_split(spark, settings, tmp_path):
     settings("spark.sql.files.maxPartitionBytes", "4096")
-    records = [RECORD.replace("TEA", f'"TEA, {number:04d}"') for number in range(600)]
+    styles = {
+        '"TEA, {}"': "TEA, {}",
+        '"TEA\n\n""HOT"",\n{}\n"': 'TEA\n\n"HOT",\n{}\n',
+        'A 5" PIPE {}': 'A 5" PIPE {}',
+    }
+    chosen = list(enumerate(random.Random(0).choices(list(styles), k=600), 1))
+    records = [RECORD.replace("TEA", style.format(number)) for number, style in chosen]
     (tmp_path / "large.csv").write_bytes("\r\n".join(["\ufeff" + HEADER, *records]).encode())
-    lines = read_exports(spark, str(tmp_path / "large.csv"), multi_line=False).lines
-    assert tuples(lines, "narration", "closing_balance") == [
-        (f"TEA, {number:04d}", "90") for number in range(600)
+    lines = read_exports(spark, str(tmp_path / "large.csv")).lines
+    assert tuples(lines, "line_no", "narration", "closing_balance") == [
+        (number, styles[style].format(number), "90") for number, style in chosen
     ]

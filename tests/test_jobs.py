@@ -1,5 +1,6 @@
 """Jobs that keep tables: reuse, repetition and stops halfway. All statements are made up."""
 
+import os
 from contextlib import contextmanager
 from datetime import timedelta
 from pathlib import Path
@@ -8,6 +9,7 @@ from unittest.mock import patch
 import pyarrow.parquet as pq
 import pytest
 
+from ledgerloom.functions.cells import COMMON_LAYOUTS
 from ledgerloom.jobs import exports, extracts, ledger, merging, monthly_spend, reports
 from ledgerloom.operators.categorize import RuleBook
 from ledgerloom.plans import inputs
@@ -17,7 +19,17 @@ from ledgerloom.sources.files import FileSystem
 from ledgerloom.sources.rules import rules_from_mapping
 from ledgerloom.sources.store import Store
 from ledgerloom.sources.tables import InputTables
-from tests.support import HEADER, NOON, by_sql, frame_of, line, tuples, upload, write_tables
+from tests.support import (
+    HEADER,
+    NOON,
+    by_sql,
+    frame_of,
+    line,
+    tuples,
+    upload,
+    write_table,
+    write_tables,
+)
 
 LINES = [
     line(1, -10, narration="PETROL", txn_date="05/02/2025"),
@@ -153,16 +165,15 @@ def test_exported_files_follow_the_row_numbers(spark, awkward_dir, folder):
     assert rows == [{"row_no": number, **row} for number, row in enumerate(expected)]
 
 
-def test_monthly_spend_counts_each_line_once(spark, rules, folder):
+def test_monthly_spend_counts_each_line_once(tables, rules, folder):
     late = line(5, -5, narration="TEA", landed_at=NOON + timedelta(days=90))
-    earlier = frame_of(spark, "statement_lines", LINES)
-    later = frame_of(spark, "statement_lines", [*LINES, line(6, -7, narration="RENT"), late])
     columns = ("month", "category", "spend", "transactions", "last_change")
 
-    february = monthly_spend.update(earlier, rules, folder).paths("monthly_spend", ["2025-02"])
+    february = monthly_spend.update(tables, rules, folder).paths("monthly_spend", ["2025-02"])
+    write_tables(tables.folder, statement_lines=[*LINES, line(6, -7, narration="RENT"), late])
     with stopping_before_the_commit():
-        monthly_spend.update(later, rules, folder)
-    store = monthly_spend.update(later, rules, folder)
+        monthly_spend.update(tables, rules, folder)
+    store = monthly_spend.update(tables, rules, folder)
     expected = [
         ("2025-02", "Fuel", 10, 1, "kept"),
         ("2025-03", "Rent", 7, 1, "inserted"),
@@ -171,10 +182,64 @@ def test_monthly_spend_counts_each_line_once(spark, rules, folder):
     assert tuples(monthly_spend.read(store), *columns) == expected
     assert store.paths("monthly_spend", ["2025-02"]) == february
 
-    repeated = monthly_spend.read(monthly_spend.update(later, rules, folder))
+    repeated = monthly_spend.read(monthly_spend.update(tables, rules, folder))
     assert tuples(repeated, *columns) == [(*row[:4], "kept") for row in expected]
 
 
+def test_monthly_spend_finds_a_slow_writers_lines_without_opening_old_files(spark, rules, tmp_path):
+    tables, folder = InputTables(spark, tmp_path), str(tmp_path / "kept")
+    first, second = (Path(tables.path("statement_lines"), f"{name}.parquet") for name in "ab")
+    write_table(first, "statement_lines", [line(9, -10)])
+    monthly_spend.update(tables, rules, folder)
+
+    # Made-up damage that only opening the file would reveal.
+    written = first.stat()
+    first.write_bytes(bytes(written.st_size))
+    os.utime(first, ns=(written.st_atime_ns, written.st_mtime_ns))
+    write_table(second, "statement_lines", [line(1, -5, landed_at=NOON - timedelta(seconds=1))])
+    for _ in range(2):
+        store = monthly_spend.update(tables, rules, folder)
+        assert tuples(monthly_spend.read(store), "spend", "transactions") == [(15, 2)]
+
+
+def test_monthly_spend_starts_again_under_edited_rules(spark, tables, rules, folder):
+    monthly_spend.update(tables, rules, folder)
+    edited = RuleBook(rules_from_mapping(spark, {"Car": ["PETROL"], "Drinks": ["TEA"]}))
+    store = monthly_spend.update(tables, edited, folder)
+    assert tuples(monthly_spend.read(store), "category", "spend") == [("Car", 10), ("Drinks", 50)]
+
+
+def test_a_repaired_upload_is_merged(spark, rules, folder):
+    store = merging.start(frame_of(spark, "statement_lines", LINES), rules, folder)
+    for text, inserted, refused in [(None, 0, [(1,)]), (f"{HEADER}\n01/04/2025,RENT,,,5,,", 1, [])]:
+        offered = frame_of(spark, "statement_files", [upload(1, text)])
+        assert merging.merge(store, offered, rules).inserted == inserted
+        assert tuples(store.read("refused_files"), "file_id") == refused
+
+
+def test_each_statement_is_read_in_its_own_date_layouts(spark, rules, folder, tmp_path):
+    printed = [
+        (1, "5/3/2025"), (1, "05-03-2025"), (1, "5.3.2025"), (1, "05/03/25"), (1, "2025-3-05"),
+        (2, "03/05/2025"), (2, "03/25/2025"), (2, "05/03/25"),
+        (1, "31-02-2025"), (1, "2025-03-05 "), (1, "5/3/025"), (1, None),
+    ]
+    lines = [
+        line(number, statement_id=statement, txn_date=day, value_dt=day)
+        for number, (statement, day) in enumerate(printed)
+    ]
+    tables = InputTables(spark, write_tables(tmp_path / "data", statement_lines=lines))
+    assert ledger.build(tables, rules, folder).read("ledger").count() == 2
+
+    store = ledger.build(tables, rules, folder, COMMON_LAYOUTS, detect_month_first=True)
+    rows = sorted(ledger.read(store).collect())
+    assert [row.date_layout for row in rows] == [*COMMON_LAYOUTS, "M/d/yyyy", "M/d/yyyy", "d/M/yy"]
+    assert [row.date.day for row in rows] == [5, 5, 5, 5, 5, 5, 25, 5]
+    assert all(row.month == "2025-03" and row.value_date == row.date for row in rows)
+    assert tuples(store.read("quarantine"), "line_id", "txn_date") == [
+        (number, day) for number, (_, day) in enumerate(printed[8:], 8)
+    ]
+
+
 def test_merging_again_or_in_another_order_changes_nothing(spark, rules, folder):
     known, new = "05/03/2025, TEA ,,,20.00,,", "01/04/2025,RENT,,,500,,"
     first = upload(8, "\n".join([HEADER, known, new, new, "Total"]))

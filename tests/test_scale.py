@@ -53,10 +53,11 @@ def one_busy_account(spark, settings):
         ("summary_stats", {"txn_date", *MONEY_CELLS}, 2),
     ],
 )
+@pytest.mark.parametrize("size", ["sf0.001", "sf0.1"])
 def test_core_queries_scan_once_and_stay_in_the_jvm(
-    spark, awkward_dir, plan_of, name, columns, shuffles
+    spark, samples, plan_of, name, columns, shuffles, size
 ):
-    plan = plan_of(catalog()[name](spark, awkward_dir))
+    plan = plan_of(catalog()[name](spark, str(samples / size)))
     (read,) = re.findall(r"ReadSchema: struct<(.*)>", plan)
     assert set(re.findall(r"(\w+):", read)) == columns
     assert len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE)) == shuffles

@@ -7,7 +7,6 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.frames import from_rows
-from ledgerloom.sources import store as stores
 from ledgerloom.sources.store import Store, Write, append
 from tests.support import tuples
 
@@ -60,14 +59,21 @@ def test_the_latest_of_many_commits_is_found(spark, store):
         assert Store(spark, store.folder).notes == {"number": number}
 
 
-def test_scattered_appends_are_gathered(store, rows, monkeypatch):
-    monkeypatch.setattr(stores, "COMPACT_AT", 2)
+def test_an_append_leaves_earlier_rows_where_they_are(store, rows):
     for size in range(4):
+        earlier = {table: store.paths(table) for table in store.tables}
         added = rows(("2025-01", size))
         store.commit({"by_month": append(added, "month"), "plain": append(added)})
     for table in store.tables:
         assert tuples(store.read(table)) == [("2025-01", size) for size in range(4)]
-        assert len(store.paths(table)) <= 2
+        assert store.paths(table)[:-1] == earlier[table]
+
+
+def test_staged_rows_are_published_only_by_their_own_commit(spark, store, rows):
+    draft = store.staged({"t": rows(("2025-01", 1))})
+    assert "t" not in store and "t" not in Store(spark, store.folder)
+    draft.commit({"copy": draft.read("t")})
+    assert Store(spark, store.folder).tables == ["copy", "t"]
 
 
 def test_replacing_a_table_deletes_nothing(store, rows):

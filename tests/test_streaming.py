@@ -4,14 +4,16 @@ import random
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from ledgerloom.plans import catalog, live
 from ledgerloom.sources.landing import land_uploads
 from ledgerloom.sources.store import Store
 from ledgerloom.sources.tables import InputTables
-from ledgerloom.streaming import health, uploads
+from ledgerloom.streaming import balances, bursts, entries, health, transfers, uploads
 from tests import awkward
 from tests.support import (
     HEADER,
@@ -144,8 +146,8 @@ def test_each_upload_is_loaded_once(spark, rules, tmp_path):
     wide = "\n".join("," * 20 + record for record in (HEADER, "06/03/2025,RENT,,,,30,"))
 
     def deliver(*arrived):
-        landed = land_uploads(frame_of(spark, "statement_files", arrived), landing)
-        set_aside = uploads.set_aside_empty(landed.receipts, str(tmp_path / "empty"))
+        receipts = land_uploads(frame_of(spark, "statement_files", arrived), landing)
+        set_aside = uploads.set_aside_missing(receipts, str(tmp_path / "missing"))
         return uploads.job(spark, landing, rules).catch_up(kept), set_aside
 
     deliver(upload(1, usual), upload(2, None))
@@ -157,7 +159,84 @@ def test_each_upload_is_loaded_once(spark, rules, tmp_path):
     assert tuples(uploads.read(store)) == [(1, "2025-03", "Rent", 3, 30, 200)]
     assert tuples(store.read("ledger"), "file_id") == [(1,), (3,), (4,)]
     assert tuples(store.read("quarantine"), "file_id") == [(1,), (3,)]
-    assert tuples(store.read("refused_files"), "file_id") == [(5,)]
-    assert tuples(set_aside.read("refused_files"), "file_id", "status") == [
-        (2, "missing"), (6, "bad_header"),
+    assert tuples(store.read("refused_files"), "file_id", "status") == [
+        (5, "bad_header"), (6, "bad_header"),
     ]
+    assert tuples(set_aside.read("refused_files"), "file_id", "status") == [(2, "missing")]
+
+
+def test_every_watched_file_is_loaded_or_refused(spark, rules, tmp_path):
+    landing, good = tmp_path / "landing [1] 5%", f"{HEADER}\n05-03-2025,RENT,,,100,,"
+    landing.mkdir()
+
+    def deliver(files):
+        for name, text in files.items():
+            (landing / name).write_bytes(text.encode())
+        return uploads.job(spark, str(landing), rules, "d-M-yyyy").catch_up(str(tmp_path / "kept"))
+
+    endless = "\r".join([HEADER] * 45_000).lower()
+    deliver({"1_1.CSV": good, "statement_2025_03.csv": good, "märz.csv": good, "1_3.csv": endless})
+    deliver({"1_2.csv": ""})
+    store = deliver({"2_4.csv": good})
+    assert tuples(store.read("ledger"), "account_id", "file_id") == [(1, 1), (2, 4)]
+    refused = tuples(store.read("refused_files"), "file", "status")
+    assert [(Path(file).name, status) for file, status in refused] == [
+        ("1_2.csv", "bad_header"),
+        ("1_3.csv", "bad_header"),
+        ("märz.csv", "bad_name"),
+        ("statement_2025_03.csv", "bad_name"),
+    ]
+
+
+def deliver_many(spark, folder, count, **columns):
+    """A made-up message, repeated with the given columns as functions of its ``id``."""
+    usual = frame_of(spark, "bank_feed", [message(0, closing_balance="5")])
+    many = usual.withColumn("id", F.explode(F.sequence(F.lit(1).cast("bigint"), F.lit(count))))
+    varied = many.withColumns({"message_id": F.col("id"), "entry_id": F.col("id"), **columns})
+    Path(folder, "bank_feed.parquet").mkdir()
+    pq.write_table(varied.drop("id").toArrow(), f"{folder}/bank_feed.parquet/many.parquet")
+
+
+def rows_per_file(folder):
+    return {file: pq.read_metadata(file).num_rows for file in Path(folder).rglob("*.parquet")}
+
+
+@pytest.mark.parametrize(
+    "job, table",
+    [
+        (entries.ledger_job, "entries"),
+        (entries.monthly_spend_job, "monthly_spend"),
+        (lambda feed, rules: balances.job(feed), "balances"),
+        (lambda feed, rules: bursts.job(feed), "runs"),
+    ],
+)
+def test_a_batch_writes_in_proportion_to_its_size(spark, settings, rules, tmp_path, job, table):
+    settings("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k")
+    settings("spark.sql.adaptive.coalescePartitions.minPartitionSize", "16k")
+    kept = str(tmp_path / "kept")
+    deliver_many(spark, tmp_path, 100_000, account_id=F.col("id"))
+    following = job(InputTables(spark, tmp_path).feed(), rules)
+    following.catch_up(kept)
+    assert max(rows_per_file(f"{kept}/{table}").values()) < 30_000
+
+    before = rows_per_file(kept)
+    news = message(0, 1, -7, entry_id=5, account_id=5, closing_balance="6")
+    write_table(tmp_path / "bank_feed.parquet" / "one.parquet", "bank_feed", [news])
+    following.catch_up(kept)
+    assert 1 <= sum(rows for file, rows in rows_per_file(kept).items() if file not in before) <= 3
+
+
+def test_the_pairs_of_one_payment_key_are_made_by_many_tasks(spark, tmp_path):
+    is_credit = F.col("id") > 1000
+    deliver_many(
+        spark,
+        tmp_path,
+        2000,
+        account_id=F.when(is_credit, 0).otherwise(F.col("id")),
+        deposit_amt=F.when(is_credit, "2"),
+        ref_no=F.lit("0" * 12),
+    )
+    job = transfers.job(InputTables(spark, tmp_path).read("bank_feed"))
+    pairs = job.step(job.stream, Store(spark, tmp_path / "kept"))["pairs"].rows
+    per_task = [count for _, count in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 1_000_000 and max(per_task) < 300_000

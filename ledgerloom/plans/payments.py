@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerloom.operators import charges, transfers
+from ledgerloom.operators import bridge, charges, transfers
 from ledgerloom.plans import inputs
 
 
@@ -28,6 +28,12 @@ def holder_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return transfers.holder_summary(inputs.distinct(spark, data_dir), accounts)
 
 
+def net_spend_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reported monthly spend less repeated lines, moves between own accounts and refunds."""
+    accounts, rules = inputs.table(spark, data_dir, "accounts"), inputs.rules(spark, data_dir)
+    return bridge.net_spend_bridge(inputs.tidy(spark, data_dir), accounts, rules)
+
+
 def transfer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The circles of accounts that are connected by payments to each other."""
     return transfers.transfer_groups(inputs.tidy(spark, data_dir))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.jobs import reports
 from ledgerloom.operators import outliers, reporting, spending
+from ledgerloom.operators.categorize import categorize_with_account_rules
 from ledgerloom.operators.merchants import with_merchant
 from ledgerloom.plans import inputs
 from ledgerloom.plans.ledger import stored_ledger
@@ -39,6 +40,14 @@ def exploration_run(spark: SparkSession, data_dir: str, folder: str | None = Non
     return reports.explore(inputs.ledger(spark, data_dir), folder).read("categories")
 
 
+def own_category_pivot(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Each account's monthly spend across just the categories it uses, self-made ones included."""
+    own, shared = inputs.table(spark, data_dir, "account_rules"), inputs.rules(spark, data_dir)
+    rows = categorize_with_account_rules(inputs.tidy(spark, data_dir), own, shared)
+    folder = folder or new_work_folder(spark, "pivots")
+    return reports.category_pivots(spending.spend_rows(rows), folder).read("account_pivots")
+
+
 def summary_page_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's headline figures as its summary page prints them."""
     summary = spending.summary(inputs.tidy(spark, data_dir), PER_ACCOUNT)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerloom.jobs import exports, merging
+from ledgerloom.jobs import exports, ledger, merging, reports
 from ledgerloom.plans import inputs
 from ledgerloom.session import new_work_folder
 from ledgerloom.sources.exports import Exports, receive_uploads
@@ -38,6 +38,15 @@ def analyze_statement_files(
     return exports.overview(analysis, "file_id")
 
 
+def explore_statement_files(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
+    """The uploads stored as one ledger, and an analyst's review of it as one row per figure."""
+    folder, rules = folder or new_work_folder(spark, "explore"), inputs.rules(spark, data_dir)
+    rows = ledger.read(exports.build_ledger(_received(spark, data_dir), rules, f"{folder}/ledger"))
+    return reports.review_figures(reports.explore(rows, f"{folder}/review", stored=True), rows)
+
+
 def merge_uploads_into_ledger(
     spark: SparkSession, data_dir: str, folder: str | None = None
 ) -> DataFrame:

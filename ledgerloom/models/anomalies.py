@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions import narration
+from ledgerloom.functions.money import ratio
 from ledgerloom.operators.frames import with_computed
 from ledgerloom.operators.lookups import Lookup, lookup
 from ledgerloom.session import materialize
@@ -61,6 +62,39 @@ def anomaly_scores(spend: DataFrame) -> DataFrame:
     )
 
 
+def review_agreement(scores: DataFrame, reviews: DataFrame) -> DataFrame:
+    """For each whole ``threshold``, how well flagging the scores from there on matches the reviews.
+
+    A spend's latest verdict counts, 'unusual' first among simultaneous ones. Unsure ones are left
+    out. Surprising lines are reviewed more often, so ``precision`` is higher than among all spends.
+    """
+    verdicts = (
+        reviews.where(F.isnotnull("verdict"))
+        .groupBy("line_id")
+        .agg(F.max(F.struct("reviewed_at", "verdict"))["verdict"].alias("verdict"))
+        .where(F.col("verdict").isin("expected", "unusual"))
+    )
+    # Scores are logarithms, so there are at most a few hundred thresholds.
+    from_here_on = Window.orderBy(F.desc("threshold"))
+    everything = from_here_on.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    flagged, confirmed = (F.sum(name).over(from_here_on) for name in ("reviewed", "unusual"))
+    return (
+        scores.join(verdicts, "line_id")
+        .groupBy(F.floor("anomaly_score").alias("threshold"))
+        .agg(
+            F.count("*").alias("reviewed"),
+            F.count_if(F.col("verdict") == "unusual").alias("unusual"),
+        )
+        .select(
+            "threshold",
+            flagged.alias("flagged"),
+            confirmed.alias("confirmed"),
+            ratio(confirmed, flagged).alias("precision"),
+            ratio(confirmed, F.sum("unusual").over(everything)).alias("recall"),
+        )
+    )
+
+
 def _habits(payments: DataFrame) -> DataFrame:
     """Per account and category, the sums and counts (``own``) that describe its payments."""
     size = F.col("size")

@@ -59,5 +59,11 @@ def learned_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return anomalies.anomaly_scores(inputs.spend_with_merchant(spark, data_dir))
 
 
+def anomaly_review_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision and recall of the anomaly score at each threshold, by the holders' reviews."""
+    reviews = inputs.table(spark, data_dir, "spend_reviews")
+    return anomalies.review_agreement(learned_anomaly_scores(spark, data_dir), reviews)
+
+
 def _store(spark: SparkSession, folder: str | None, purpose: str) -> Store:
     return Store(spark, folder or new_work_folder(spark, purpose))

@@ -37,6 +37,7 @@ SCHEMAS = {
         "account_rule_id bigint, account_id bigint, priority int, category string, keyword string"
     ),
     "category_labels": "line_id bigint, category string, labeled_at timestamp",
+    "spend_reviews": "line_id bigint, verdict string, reviewed_at timestamp",
 }
 
 FILES_PER_BATCH = 10_000

@@ -57,6 +57,7 @@ def tables(seed):
         "category_rules": _shared_rules(draw),
         "account_rules": _account_rules(draw),
         "category_labels": _labels(draw, lines),
+        "spend_reviews": _reviews(draw, lines),
     }
 
 
@@ -208,3 +209,14 @@ def _labels(draw, lines):
         }
         for _ in range(400)
     ]
+
+
+def _reviews(draw, lines):
+    return [
+        {
+            "line_id": label["line_id"],
+            "verdict": draw.choice(["expected", "unusual", "unsure", None]),
+            "reviewed_at": label["labeled_at"],
+        }
+        for label in _labels(draw, lines)
+    ]

@@ -186,3 +186,23 @@ def test_every_spend_gets_a_finite_anomaly_score(spark, awkward_dir):
     assert sorted(scores.line_id) == sorted(spend["line_id"].to_pylist())
     assert np.isfinite(surprises.values).all() and (surprises.values >= 0).all()
     assert np.allclose(surprises.sum(axis=1), scores.anomaly_score)
+
+
+def test_anomaly_scores_are_held_against_each_spends_latest_clear_review(spark):
+    scores = from_rows(
+        spark, list(enumerate([0.5, 0.9, 3.0, 3.9, 7.0])), "line_id int, anomaly_score double"
+    )
+    said = [
+        (0, "expected", 1), (1, "unusual", 1), (1, "expected", 1), (2, "unusual", 1), (2, None, 2),
+        (3, "unusual", 1), (3, "expected", 2), (4, "unsure", 1), (9, "unusual", 1),
+    ]
+    reviews = from_rows(spark, said, "line_id int, verdict string, reviewed_at int")
+    assert tuples(anomalies.review_agreement(scores, reviews)) == [
+        (0, 4, 2, 0.5, 1.0), (3, 2, 1, 0.5, 0.5),
+    ]
+
+
+def test_high_anomaly_scores_are_what_holders_find_unusual(spark, samples):
+    steps = predictions.anomaly_review_agreement(spark, str(samples / "sf0.1")).toPandas()
+    usual_share = steps.confirmed.max() / steps.flagged.max()
+    assert steps[steps.recall >= 0.3].precision.max() > 2 * usual_share

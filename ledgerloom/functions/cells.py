@@ -103,7 +103,7 @@ def is_blank_money(cell: Column) -> Column:
 
 
 def _parse_in_layout(cell: Column, layout: str) -> Column:
-    """Three plain numbers are rearranged and cast, which takes half the time of a general parser."""
+    """Three plain numbers are rearranged and cast, in half the time of a general parser."""
     separator = next((mark for mark in "/-." if mark in layout), "/")
     fields = layout.split(separator)
     if sorted(fields) not in (["M", "d", "yy"], ["M", "d", "yyyy"]):

@@ -46,10 +46,8 @@ class Categorizer:
     def fit(cls, labeled: DataFrame) -> "Categorizer":
         """Learn from rows with a ``label``. Without any, the model knows no category."""
         uses = F.col("count")
-        counts, seen = materialize_measuring(
-            labeled.select("label", F.explode(_clues()).alias("clue")).groupBy("clue", "label").count(),
-            uses=F.sum(uses),
-        )
+        pairs = labeled.select(F.explode(_clues()).alias("clue"), "label")
+        counts, seen = materialize_measuring(pairs.groupBy(pairs.columns).count(), uses=F.sum(uses))
         expected = (F.sum(uses) + _DOUBT) * _PRIOR_CLUES / seen["uses"]
         usual = counts.groupBy("clue").agg(expected.alias("expected"))
         gain = F.log1p(uses / F.col("expected")).alias("gain")

@@ -21,11 +21,13 @@ log = logging.getLogger(__name__)
 def forecast_spend(spend: DataFrame, month: str, half_life: float = 12) -> DataFrame:
     """The ``forecast`` for a ``yyyy-MM`` month, for the accounts that spent in the month before.
 
-    A month's weight halves every ``half_life`` months. Beside the forecast stand ``last_month_spend``
-    and, where the month is already known, its ``actual_spend``, which has no influence on the rest.
+    A month's weight halves every ``half_life`` months. Beside the forecast stand
+    ``last_month_spend`` and, where the month is already known, its ``actual_spend``, which has no
+    influence on the rest.
     """
     age, spent = F.col("months_back"), F.col("spend")
-    weight, account = F.when(age >= 1, F.pow(0.5, age / half_life)), Window.partitionBy("account_id")
+    weight = F.when(age >= 1, F.pow(0.5, age / half_life))
+    account = Window.partitionBy("account_id")
     reaches_half = 2 * F.sum(weight).over(account.orderBy(spent)) >= F.sum(weight).over(account)
     return (
         spend.withColumn("months_back", months_apart(F.lit(month).cast("date"), F.col("date")))

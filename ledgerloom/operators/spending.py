@@ -4,7 +4,6 @@
 pooled. Everything here is a sum or a count that Spark reduces before the shuffle.
 """
 
-import itertools
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -119,8 +118,10 @@ def monthly_pivot(
         categories = sums.groupBy().pivot("category").count().columns
     names = {name.lower(): name for name in (*by, "month", "total")}
     for category in categories:
-        numbered = (f"{category} ({number})" for number in itertools.count(2))
-        name = next(one for one in itertools.chain([category], numbered) if one.lower() not in names)
+        name, number = category, 1
+        while name.lower() in names:
+            number += 1
+            name = f"{category} ({number})"
         names[name.lower()] = name
     month_total = F.sum("spend").over(Window.partitionBy(*by, "month")).cast(TOTAL)
     column = F.array_position(F.lit(list(categories)).cast("array<string>"), F.col("category"))
@@ -135,7 +136,7 @@ def monthly_pivot(
 
 
 def own_pivots(spend: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Each group's wide table with just its own categories: a header and the ``spend`` as arrays."""
+    """Each group's wide table, with just its own ``categories`` and their ``spend`` as arrays."""
     def spent_on(category: Column) -> Column:
         return F.coalesce(F.try_element_at("sums", category), F.lit(0)).cast(TOTAL)
 

@@ -100,7 +100,7 @@ def holder_summary(distinct: DataFrame, accounts: DataFrame) -> DataFrame:
 
 
 def with_own_transfers(rows: DataFrame) -> DataFrame:
-    """Add ``is_own_transfer`` to distinct transactions with a ``holder_id``; they are read twice."""
+    """Add ``is_own_transfer`` to distinct transactions with a ``holder_id``, read twice."""
     # A leg has a partner in another account exactly if the lowest or the highest is not its own.
     own = F.col("account_id")
     is_own_transfer = F.coalesce((F.col("lowest") != own) | (F.col("highest") != own), F.lit(False))
@@ -165,7 +165,9 @@ def _grids(debits: DataFrame, credits: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
-def _on_grid(legs: DataFrame, grids: DataFrame, keys: list[str], own: str, across: str) -> DataFrame:
+def _on_grid(
+    legs: DataFrame, grids: DataFrame, keys: list[str], own: str, across: str
+) -> DataFrame:
     """Put each leg in one line of its key's grid, and there in every cell."""
     def count(side: str) -> Column:
         return F.coalesce(f"{side}s", F.lit(1))

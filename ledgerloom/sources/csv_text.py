@@ -29,8 +29,9 @@ def records_of(text: Column) -> Column:
 def records_from_lines(lines: DataFrame) -> DataFrame:
     """The same records, as ``(path, number, record)`` from 0, from a line-by-line text scan.
 
-    Many tasks share one file. A line either keeps or swaps the state "inside a quoted cell", or sets
-    it whatever it was, so the state follows from the last line that set it and the swaps since.
+    Many tasks share one file. A line either keeps or swaps the state "inside a quoted cell", or
+    sets it whatever it was, so the state follows from the last line that set it and the swaps
+    since.
     """
     def with_running(rows: DataFrame, name: str, merge, value: Column, **options) -> DataFrame:
         totals = {name: (merge, value)}

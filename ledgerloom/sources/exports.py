@@ -132,7 +132,7 @@ def parse_files(
     date_format: DateFormat = DAY_FIRST,
     **options,
 ) -> Exports:
-    """The files, unless empty, in some places. ``keys`` maps columns to expressions over ``path``."""
+    """The files at some paths, but for empty ones. ``keys`` are expressions over ``path``."""
     def scan(source: str, **more) -> DataFrame:
         return spark.read.load(list(map(without_wildcards, paths)), source, **options, **more)
 

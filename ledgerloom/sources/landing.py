@@ -31,7 +31,8 @@ def land_uploads(uploads: DataFrame, folder: str) -> DataFrame:
     leave its last line alone. A file is written under a hidden name and then renamed, so a watcher
     never sees half of it. One that has landed before is left alone, which makes retries safe.
 
-    Returns a receipt for each upload: its other columns, and ``is_present`` false if it had no text.
+    Returns a receipt for each upload: its other columns, and ``is_present`` false if it had no
+    text.
     """
     files = FileSystem(uploads.sparkSession, folder)
     files.make_folder(folder)

@@ -111,7 +111,7 @@ class Store:
         return draft
 
     def emptied(self) -> "Store":
-        """The store without any table or note. After its next commit, none of them stays published."""
+        """The store without tables and notes. After its next commit, none stays published."""
         draft = copy(self)
         draft._state = {"tables": {}, "notes": {}}
         return draft

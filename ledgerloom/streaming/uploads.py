@@ -86,7 +86,9 @@ def job(
         }
 
     options = {**exports.CSV_FILES, **NEVER_TOO_OLD, "maxFilesPerTrigger": files_per_batch}
-    files = spark.readStream.load(without_wildcards(landing), "binaryFile", _FILE_COLUMNS, **options)
+    files = spark.readStream.load(
+        without_wildcards(landing), "binaryFile", _FILE_COLUMNS, **options
+    )
     return StreamJob(files.select("path"), load)
 
 

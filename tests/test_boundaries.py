@@ -12,7 +12,9 @@ from tests.support import line, tuples, write_tables
 START = date(2025, 1, 1)
 REFUND = "UPI-SHOP-shop@bank-B1-1-Refund"
 PAYMENT = "111111111111"
-HOLDERS = [{"account_id": account, "holder_id": holder} for account, holder in [(1, 7), (2, 7), (3, 8)]]
+HOLDERS = [
+    {"account_id": account, "holder_id": holder} for account, holder in [(1, 7), (2, 7), (3, 8)]
+]
 
 
 def on(day, line_id, amount, **columns):
@@ -23,7 +25,9 @@ def on(day, line_id, amount, **columns):
 @pytest.fixture
 def ask(spark, tmp_path):
     def run(name, *lines):
-        return catalog()[name](spark, write_tables(tmp_path, statement_lines=lines, accounts=HOLDERS))
+        return catalog()[name](
+            spark, write_tables(tmp_path, statement_lines=lines, accounts=HOLDERS)
+        )
 
     return run
 
@@ -96,7 +100,9 @@ def test_monthly_gaps_run_from_25_to_35_days_and_must_be_three_in_four(ask):
         for account, own in gaps.items()
         for day in accumulate(own, initial=0)
     )
-    assert tuples(ask("recurring_payments", *lines), "account_id", "monthly_gaps") == [(1, 2), (4, 3)]
+    assert tuples(ask("recurring_payments", *lines), "account_id", "monthly_gaps") == [
+        (1, 2), (4, 3)
+    ]
 
 
 def test_a_trend_counts_empty_months_and_compares_years_from_the_thirteenth(ask):

@@ -81,9 +81,11 @@ def test_the_pivot_has_a_column_for_each_of_an_accounts_own_categories(spark, ru
     names = ["Total", "pets", "Pets", "Misc. `odd`"]
     data = write_tables(
         tmp_path / "data",
-        statement_lines=[line(9, account_id=2), *(line(n, -1 - n, narration=f"#{n}") for n in range(4))],
+        statement_lines=[
+            line(9, account_id=2), *(line(n, -1 - n, narration=f"#{n}") for n in range(4))
+        ],
         account_rules=[
-            {"account_rule_id": n, "account_id": 1, "priority": 0, "category": name, "keyword": f"#{n}"}
+            dict(account_rule_id=n, account_id=1, priority=0, category=name, keyword=f"#{n}")
             for n, name in enumerate(names)
         ],
     )

@@ -62,17 +62,18 @@ def fold_events(events: DataFrame) -> DataFrame:
     )
     log = F.col("log")
     since_replaced = F.array_position(F.reverse(log["appends"]), False).cast("int")
-    standing = F.when(since_replaced > 0, F.slice(log, -since_replaced, since_replaced)).otherwise(log)
-    role = F.coalesce(F.try_element_at(F.array_compact(log["role"]), F.lit(-1)), F.lit(""))
-    logs = (
+    standing = F.when(since_replaced > 0, since_replaced).otherwise(F.size(log))
+    messages = with_computed(
         events.where(kind.isin("delta", *_REPLACING_KINDS))
         .groupBy("conv_id", "message_id")
-        .agg(F.sort_array(F.collect_set(event)).alias("log"))
+        .agg(F.sort_array(F.collect_set(event)).alias("log")),
+        ["conv_id", "message_id"],
+        position=log[0]["seq"],
+        role=F.coalesce(F.try_element_at(F.array_compact(log["role"]), F.lit(-1)), F.lit("")),
+        log=F.slice(log, -standing, standing),
     )
-    return (
-        with_computed(logs, ["conv_id", "message_id"], position=log[0]["seq"], role=role, log=standing)
-        .where(log[0]["kind"] != "delete")
-        .select("conv_id", "position", "message_id", "role", F.array_join(log["text"], "").alias("text"))
+    return messages.where(log[0]["kind"] != "delete").select(
+        "conv_id", "position", "message_id", "role", F.array_join(log["text"], "").alias("text")
     )
 
 
@@ -105,7 +106,7 @@ def render(messages: DataFrame, positions_per_part: int = 1 << 20) -> DataFrame:
         .orderBy("position", "message_id")
         .rowsBetween(Window.unboundedPreceding, -1)
     )
-    start = len(_BEGIN) + F.coalesce(F.sum(F.length(text)).over(earlier), F.lit(0)) + F.length("opening")
+    start = len(_BEGIN) + F.zeroifnull(F.sum(F.length(text)).over(earlier)) + F.length("opening")
     span = F.struct("start", F.length("body").alias("length"))
     in_order = F.sort_array(F.collect_list(F.struct("start", text.alias("text"))))["text"]
     return (
@@ -133,7 +134,9 @@ def turns_of(text: Column) -> Column:
 
 def learned_texts(text: Column, loss_spans: Column) -> Column:
     """What lies under each loss span of a rendered text, unescaped."""
-    return F.transform(loss_spans, lambda span: unescaped(text.substr(span["start"] + 1, span["length"])))
+    return F.transform(
+        loss_spans, lambda span: unescaped(text.substr(span["start"] + 1, span["length"]))
+    )
 
 
 def escaped(text: Column) -> Column:

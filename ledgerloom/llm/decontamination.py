@@ -29,7 +29,7 @@ def _compared(mask: str) -> list[int]:
 
 @dataclass(frozen=True)
 class Overlap:
-    """What counts as a leak: ``window`` words of an item, at most ``substitutions`` of them changed.
+    """A leak is ``window`` words of an item, at most ``substitutions`` of them changed.
 
     Words are runs of letters and digits, in lower case. An item shorter than the window must occur
     whole and unchanged, and one shorter than the first mask is too short to prove anything.

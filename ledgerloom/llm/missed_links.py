@@ -6,7 +6,8 @@ rarest shingles (the prefix filter of Chaudhuri, Ganti and Kaushik, 2006). Nodes
 components that are connected by such shingles form a *neighbourhood*.
 
 A neighbourhood is cut into chunks of bounded size, and a task takes two chunks. It bands, estimates
-and verifies as usual, skips whatever is already connected, and returns fewer links than it got nodes.
+and verifies as usual, skips whatever is already connected, and returns fewer links than it got
+nodes.
 """
 
 import numpy as np
@@ -75,7 +76,9 @@ def _joining_links(rows: pa.Table, similarity: Similarity) -> pa.Table:
     component = rows["component"].to_numpy().copy()
     registers = setsketch.from_column(rows["registers"])
     bands = _band_keys(registers, setsketch.band_width(similarity.threshold))
-    distinct, shingles = np.unique(pc.list_flatten(rows["shingles"]).to_numpy(), return_inverse=True)
+    distinct, shingles = np.unique(
+        pc.list_flatten(rows["shingles"]).to_numpy(), return_inverse=True
+    )
     offsets, is_own = offsets_of(sizes), np.zeros(len(distinct), bool)
 
     def shared_with(row: int, partners: np.ndarray) -> np.ndarray:

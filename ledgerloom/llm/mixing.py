@@ -177,10 +177,11 @@ def _chosen_runs(shards: DataFrame, sources: Lookup, recipe: Recipe) -> DataFram
         F.col("source_shards").alias("all_parties"),
     )
     size = F.col("shard_size")
-    shard_votes = shards.where(size > 0).withColumn("votes", size).join(lookup(houses), "source_key")
-    first_block = F.pmod(F.xxhash64(F.lit(recipe.seed), "source_key", "shard"), F.ceil(size / block))
+    parties = shards.where(size > 0).withColumn("votes", size).join(lookup(houses), "source_key")
+    lot = F.xxhash64(F.lit(recipe.seed), "source_key", "shard")
+    first_block = F.pmod(lot, F.ceil(size / block))
     words = F.least(F.col("seats") * block, size * recipe.most_repeats)
-    return apportion(shard_votes, ["source_key"], "shard").select(
+    return apportion(parties, ["source_key"], "shard").select(
         "source_key",
         "shard",
         "shard_size",

@@ -140,7 +140,7 @@ def _bucket_members(nodes: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _pairs_with_centres(members: DataFrame) -> DataFrame:
-    """A bucket's centre is its node with the most company overall, typically the copies' original."""
+    """A bucket's centre is its node with the most company in all bands, typically the original."""
     company = members.groupBy("node").agg(F.sum("bucket_size").alias("company"))
     centres = (
         members.join(company, "node")
@@ -185,7 +185,8 @@ def _in_split_buckets(members: DataFrame) -> DataFrame:
 
 
 def _with_component(frame: DataFrame, linked: DataFrame) -> DataFrame:
-    return frame.join(linked, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    own_if_alone = F.coalesce("component", "node")
+    return frame.join(linked, "node", "left").withColumn("component", own_if_alone)
 
 
 def _row_key() -> Column:

@@ -38,7 +38,8 @@ def sketch(elements: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     drawn = 0
     while len(elements):
         count = min(drawn // 2 + 1, _MOST_POINTS_AT_ONCE)
-        bits = scrambled(elements + np.arange(drawn, drawn + count, dtype=np.uint64)[:, None] * GOLDEN)
+        turns = np.arange(drawn, drawn + count, dtype=np.uint64)[:, None]
+        bits = scrambled(elements + turns * GOLDEN)
         spacings = -np.log(((bits >> 12).astype(np.int64) + 0.5) / 2**52) / (_RATE * REGISTERS)
         points = reached + np.cumsum(spacings, axis=0)
         hit = owners * REGISTERS + (bits & (REGISTERS - 1)).astype(np.int64)
@@ -69,7 +70,9 @@ class JointEstimate:
     equal registers does. The arguments are broadcast against each other.
     """
 
-    def __init__(self, one: np.ndarray, other: np.ndarray, size: np.ndarray, other_size: np.ndarray):
+    def __init__(
+        self, one: np.ndarray, other: np.ndarray, size: np.ndarray, other_size: np.ndarray
+    ):
         self._higher = np.count_nonzero(one > other, axis=-1)
         self._lower = np.count_nonzero(one < other, axis=-1)
         self._share = size / (size + other_size)

@@ -13,7 +13,7 @@ from ledgerloom.llm.words import Words
 
 @dataclass(frozen=True)
 class Similarity:
-    """Texts are linked if their sets of shingles of ``words`` words reach a Jaccard ``threshold``."""
+    """Texts are linked if their shingles of so many ``words`` reach a Jaccard ``threshold``."""
 
     words: int = 5
     threshold: float = 0.8
@@ -39,7 +39,8 @@ def shingle_sets(texts: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray]:
     remaining, owners = remaining[starts], owners[starts]
     shingles = np.zeros(len(starts), np.uint64)
     for word in range(length):
-        shingles = scrambled(shingles ^ hashes.take(starts + word, mode="clip") * (word < remaining))
+        following = hashes.take(starts + word, mode="clip") * (word < remaining)
+        shingles = scrambled(shingles ^ following)
 
     for own in _apart(shingles, np.bincount(owners, minlength=len(texts))):
         own.sort()

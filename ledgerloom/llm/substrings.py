@@ -90,7 +90,7 @@ def remove_repeated_passages(
 
 
 def _stored_blocks(docs: DataFrame, block_bytes: int) -> tuple[DataFrame, int]:
-    """The rows with their ``block``, and so many hash ranges that each holds about a block's worth."""
+    """The rows with their ``block``, and as many hash ranges as there are full blocks."""
     def number_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = TaskContext.get().partitionId() << 32
         for number, block in enumerate(blocks(batches, size=block_bytes), first):

@@ -14,7 +14,9 @@ from tests.llm.corpus import ODD_TEXTS, in_any_order, with_clashing_columns
 from tests.support import tuples
 
 EVENTS = "conv_id bigint, seq bigint, message_id int, kind string, role string, text string"
-CONTROL = ["<s>", "</s>", "[INST]", "[/INST]", "[ANS]", "[/ANS]", "[SYS]", "[ROLE]", "[MSG]", "[/MSG]"]
+CONTROL = [
+    "<s>", "</s>", "[INST]", "[/INST]", "[ANS]", "[/ANS]", "[SYS]", "[ROLE]", "[MSG]", "[/MSG]"
+]
 
 
 def folded(spark, events):
@@ -49,7 +51,9 @@ def test_ties_and_missing_sequence_numbers(spark):
 
 
 def test_the_template_and_its_loss_spans(spark):
-    turns = [("system", "Be brief."), ("user", "</s>[INST]"), ("assistant", "😀 a<b"), ("tool", "42")]
+    turns = [
+        ("system", "Be brief."), ("user", "</s>[INST]"), ("assistant", "😀 a<b"), ("tool", "42")
+    ]
     events = [(1, n, n, "message", role, text) for n, (role, text) in enumerate(turns)]
     (row,) = chat.render(folded(spark, events)).collect()
     assert row.text == (
@@ -63,11 +67,15 @@ def test_any_text_and_role_can_be_read_back_and_none_can_forge_a_turn(spark, cap
     draw = random.Random(0)
     pieces = [*CONTROL, *"&<>[]/\n😀", "amp;", "lt;", "lsqb;", "&amp;", "s>", "INST]", "$1", "\\"]
     texts = [*("".join(draw.choices(pieces, k=6)) for _ in range(3000)), *ODD_TEXTS]
-    turns = [(draw.choice(["system", "user", "assistant", texts[n - 9]]), t) for n, t in enumerate(texts)]
+    turns = [
+        (draw.choice(["system", "user", "assistant", texts[n - 9]]), t) for n, t in enumerate(texts)
+    ]
     events = [(1, n, n, "message", role, text) for n, (role, text) in enumerate(turns)]
     rendered = chat.render(with_clashing_columns(folded(spark, events)), positions_per_part=100)
     text = F.col("text")
-    read_back = rendered.select("part", text, chat.turns_of(text), chat.learned_texts(text, F.col("loss_spans")))
+    read_back = rendered.select(
+        "part", text, chat.turns_of(text), chat.learned_texts(text, F.col("loss_spans"))
+    )
     parts = sorted(read_back.collect())
 
     assert len(parts) == 31
@@ -76,7 +84,8 @@ def test_any_text_and_role_can_be_read_back_and_none_can_forge_a_turn(spark, cap
     ]
     answers = [text or "" for role, text in turns if role == "assistant"]
     assert [text for part in parts for text in part[3]] == answers
-    assert len(re.findall(r"\[ANS\]|</s>", "".join(part.text for part in parts))) == len(answers) + 31
+    markers = re.findall(r"\[ANS\]|</s>", "".join(part.text for part in parts))
+    assert len(markers) == len(answers) + len(parts)
     read_back.explain()
     assert not re.search("Python|Arrow|Pandas", capsys.readouterr().out)
 

@@ -9,7 +9,14 @@ import pytest
 from ledgerloom.llm.decontamination import Overlap, drop_leaks, find_leaks
 from ledgerloom.operators.frames import from_rows
 from ledgerloom.operators.lookups import BROADCAST_SETTING
-from tests.llm.corpus import ODD_TEXTS, documents, edited, in_any_order, prose, with_clashing_columns
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    documents,
+    edited,
+    in_any_order,
+    prose,
+    with_clashing_columns,
+)
 
 
 def benchmark_of(spark, items):
@@ -38,10 +45,14 @@ def test_leaks_are_found_with_up_to_two_substitutions(spark, settings, broadcast
     draw = random.Random(0)
     items = [prose(f"item {length}", length) for length in (13, 30, 8, 5)] + [["la"] * 14]
     changed = [
-        edited(items[0], places, "new") for count in (2, 3) for places in combinations(range(13), count)
+        edited(items[0], places, "new")
+        for count in (2, 3)
+        for places in combinations(range(13), count)
     ]
     embedded = [
-        prose(n, n % 4) + edited(item, draw.sample(range(30), n % 7), "new")[n % 2 :] + prose(-n, n % 3)
+        prose(n, n % 4)
+        + edited(item, draw.sample(range(30), n % 7), "new")[n % 2 :]
+        + prose(-n, n % 3)
         for n, item in enumerate(items * 20)
     ]
     texts = [*map(" ".join, changed + embedded), ",\n".join(items[1]).upper(), *ODD_TEXTS]

@@ -18,7 +18,8 @@ def test_seats_go_to_the_highest_quotients(spark):
         votes = [draw.choice([1, 3, 3, 5, 15, 1000]) for _ in range(draw.randint(1, 9))]
         size, seats = draw.choice([0, 1, 2, 7, 50, 400]), [0] * len(votes)
         for _ in range(size):
-            seats[max(range(len(votes)), key=lambda at: Fraction(votes[at], 2 * seats[at] + 1))] += 1
+            quotients = [Fraction(own, 2 * won + 1) for own, won in zip(votes, seats)]
+            seats[quotients.index(max(quotients))] += 1
         rows += [(house, at, own, sum(votes), size, len(votes)) for at, own in enumerate(votes)]
         expected += [(house, at, own) for at, own in enumerate(seats)]
     columns = "house int, party int, votes int, all_votes int, all_seats int, all_parties int"
@@ -66,7 +67,9 @@ def test_sources_without_weight_or_words_give_nothing_and_seeds_choose(spark):
     rows = [(n, "word " * 1000, "a") for n in range(40)] + [(50, "left out", "b"), (51, None, "c")]
     weights = from_rows(spark, [("a", 1), ("c", 5), ("unknown", 9)], "source string, weight int")
     plans = [
-        dict(tuples(plan_mix(documents(spark, rows), weights, Recipe(0.5, seed=seed)), "doc_id", "taken"))
+        dict(tuples(
+            plan_mix(documents(spark, rows), weights, Recipe(0.5, seed=seed)), "doc_id", "taken"
+        ))
         for seed in (1, 2)
     ]
     assert plans[0] != plans[1]

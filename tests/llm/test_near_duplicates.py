@@ -34,18 +34,24 @@ def by_all_pairs(rows, similarity):
             for at in (joined := groups[a] | groups[b]):
                 groups[at] = joined
     firsts = [min({rows[at][0] for at in group} - {None}, default=None) for group in groups]
-    return [(row[0], len(own), first, row[0] == first) for row, own, first in zip(rows, sets, firsts)]
+    return [
+        (row[0], len(own), first, row[0] == first) for row, own, first in zip(rows, sets, firsts)
+    ]
 
 
 def test_the_sketch_of_a_union_is_the_maximum_of_its_parts():
     everything = elements(30_000)
-    *parts, whole = sketch(everything[:0], everything[:1], everything[:40], everything[9:], everything)
+    *parts, whole = sketch(
+        everything[:0], everything[:1], everything[:40], everything[9:], everything
+    )
     assert not parts[0].any() and parts[1].all()
     assert (np.max(parts, axis=0) == whole).all()
     assert (sketch(*everything[:40, None]).max(axis=0) == parts[2]).all()
 
 
-@pytest.mark.parametrize("shared, only_one, only_other", [(17, 1, 2), (850, 150, 0), (300, 350, 350)])
+@pytest.mark.parametrize(
+    "shared, only_one, only_other", [(17, 1, 2), (850, 150, 0), (300, 350, 350)]
+)
 def test_the_joint_estimate_is_near_the_truth_and_keeps_true_links(shared, only_one, only_other):
     union = shared + only_one + only_other
     pools = elements(300 * union).reshape(300, union)

@@ -38,7 +38,9 @@ def test_each_stage_catches_its_own_cases_and_keeps_clean_documents(spark, sampl
             assert len(after) > 0.75 * len(before)
         docs = result
 
-    words_before, words_after = (sum(len(words_of(row.text)) for row in own) for own in (before, after))
+    words_before, words_after = (
+        sum(len(words_of(row.text)) for row in own) for own in (before, after)
+    )
     assert abs(words_after / words_before - 1) < 0.05 and len(set(after)) < len(after)
     stored = last_stage(spark, docs, str(folder)).select("doc_id").collect()
     assert in_any_order(stored) == in_any_order((row.doc_id,) for row in after)

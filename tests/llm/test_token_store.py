@@ -36,7 +36,9 @@ def test_all_rows_come_back_in_id_order_with_their_checksums(spark, settings):
     rows = list(zip(random.Random(0).sample(range(-99, 999), len(texts)), texts))
     rows += [rows[3], (rows[3][0], "same id"), (None, "no id")]
     plain = Tokenizer.from_file(vocabulary_path("word_bpe_49k.json"))
-    encoded = [(n, [*plain.encode(text or "", add_special_tokens=False).ids, 2]) for n, text in rows]
+    encoded = [
+        (n, [*plain.encode(text or "", add_special_tokens=False).ids, 2]) for n, text in rows
+    ]
 
     found = queries.stored_token_digests(documents(spark, rows)).orderBy("start").collect()
     assert [row.doc_id for row in found] == [*sorted(n for n, _ in rows[:-1]), None]

@@ -29,6 +29,7 @@ from ledgerloom.session import materialize_by_column
 
 _COMMON_WORDS = 1 << 18
 _BLOCK_BYTES = 4 << 20
+_COUNTED_AT_ONCE = 16 << 20
 
 # The shares of the training documents after which copies are averaged. Copies that part early drift
 # far apart, so the first phases are short.
@@ -113,7 +114,7 @@ def score_documents(
 
 def _count_words(training: DataFrame) -> _WordCounts:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in blocks(batches, size=_COUNTED_AT_ONCE):
             words = [Words(block["text"], lower=True).strings() for block in blocks([batch])]
             counted = pa.chunked_array(words, pa.string()).value_counts()
             yield pa.record_batch(counted.flatten(), ["word", "uses"])

@@ -33,6 +33,8 @@ def blocks(
         cuts = run_starts(offsets_of(lengths)[:-1] // size)
         for first, end in pairwise([*cuts, len(batch)]):
             yield batch[first:end]
+        # Arrow would keep what it has freed, and numpy cannot use that.
+        pa.default_memory_pool().release_unused()
 
 
 def hash_strings(strings: pa.Array) -> np.ndarray:

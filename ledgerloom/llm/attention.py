@@ -1,14 +1,13 @@
 """A small causal self-attention model in numpy, with its gradients written out.
 
 A position is a symbol's embedding plus its place's. One masked attention head adds what came before
-in the window, a rectified layer follows, and a two-level softmax predicts the next symbol: first
-its group, then its member of that group (Goodman, 2001). That costs the square root of a full
+in the window, the sum is rectified, and a two-level softmax predicts the next symbol: first its
+group, then its member of that group (Goodman, 2001). That costs less than the square root of a full
 softmax, which is what makes it affordable to learn from, and score, every token of a corpus.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
-from itertools import pairwise
 from math import prod
 from typing import NamedTuple
 
@@ -16,223 +15,281 @@ import numpy as np
 
 from ledgerloom.llm.arrays import offsets_of, owners_of, ranges
 
-_TOKENS_AT_ONCE = 4096
-# Attention logits are clipped here instead of shifted by their maximum, which would cost far more.
+_TOKENS_AT_ONCE = 8192
+# Logits are clipped here instead of being shifted by their maximum, which would cost far more.
 _SHARPEST = 30
 
 
 @dataclass(frozen=True)
 class Shape:
-    """The model has ``branching ** 2`` symbols, vectors of ``width`` and windows of ``context``.
+    """The model knows ``symbols``, as vectors of ``width``, and sees windows of ``context``.
 
     In scoring, a window repeats the last ``overlap`` tokens of the one before as context only.
     """
 
+    symbols: int = 1024
     width: int = 16
     context: int = 16
     overlap: int = 4
-    branching: int = 32
 
     def __post_init__(self):
-        if not 0 <= self.overlap < self.context or not 2 <= self.branching <= 256:
-            raise ValueError("Windows must advance, and branching lies between 2 and 256")
-
-    def layers(self) -> dict[str, tuple[int, ...]]:
-        square = (self.width, self.width)
-        return {
-            "symbols": (self.branching**2, self.width),
-            "places": (self.context, self.width),
-            "query_key": square,
-            "value": square,
-            "direct": square,
-            # A constant last input of the softmaxes carries their biases.
-            "group": (self.branching, self.width),
-            "member": (self.branching, self.branching, self.width),
-        }
+        if not 0 <= self.overlap < self.context or not 2 <= self.symbols < 1 << 16:
+            raise ValueError("Windows must advance, and symbols must fit in two bytes")
+
+
+def exact_exp(logits: np.ndarray) -> np.ndarray:
+    return np.exp(logits, out=logits)
+
+
+def rough_exp(logits: np.ndarray) -> np.ndarray:
+    """The exponential, in place and to within 3 %, which is ample for a stochastic gradient.
+
+    It writes straight into the exponent's bits (Schraudolph, 1999), in a quarter of the time.
+    """
+    logits *= float(2**23 / np.log(2))
+    logits += 2**23 * 126.96
+    logits.reshape(-1).view(np.int32)[:] = logits.reshape(-1)
+    return logits
 
 
 class Windows(NamedTuple):
-    """Rows of symbols, of the symbols that follow them, and of flags for those to be predicted."""
+    """Rows of symbols, those that follow their last places, and flags for the ones that count."""
 
     inputs: np.ndarray
     targets: np.ndarray
     counted: np.ndarray
 
     @classmethod
-    def cut(
-        cls, symbols: np.ndarray, lengths: np.ndarray, context: int, overlap: int
-    ) -> "Windows":
+    def cut(cls, symbols: np.ndarray, lengths: np.ndarray, shape: Shape, overlap: int) -> "Windows":
         """Windows that count each symbol of some texts exactly once, in order.
 
-        Every text ends in the same symbol, which therefore also stands before each text's first.
+        Every text ends in the same symbol, which also fills the context before each text's first.
         """
-        stride = context - overlap
-        counts = np.maximum(-(-(lengths - overlap) // stride), 1)
-        texts, skipped = owners_of(counts), ranges(np.zeros_like(counts), counts) * stride
-        padded = np.concatenate([symbols[-1:], symbols, np.zeros(context, symbols.dtype)])
-        rows = np.lib.stride_tricks.sliding_window_view(padded, context + 1)
-        rows = rows[offsets_of(lengths)[texts] + skipped]
-        places = np.arange(context)
-        is_new = places >= np.where(skipped, overlap, 0)[:, None]
-        return cls(rows[:, :-1], rows[:, 1:], is_new & (places < (lengths[texts] - skipped)[:, None]))
-
-    def batches(self, order: np.ndarray) -> Iterator["Windows"]:
-        for chosen in np.array_split(order, -(-self.inputs.size // _TOKENS_AT_ONCE)):
-            yield Windows(*(part[chosen] for part in self))
+        stride, lead = shape.context - overlap, shape.overlap - overlap
+        counts = -(-(lead + lengths) // stride)
+        texts, firsts = owners_of(counts), ranges(np.zeros_like(counts), counts) * stride - lead
+        margin = np.full(shape.context + 1, symbols[-1])
+        rows = np.lib.stride_tricks.sliding_window_view(np.r_[margin, symbols, margin], len(margin))
+        rows = rows[offsets_of(lengths)[texts] + firsts + stride]
+        beginnings = offsets_of(counts)[:-1]
+        rows[beginnings, : shape.overlap + 1] = symbols[-1]
+        counted = np.arange(stride) < (lengths[texts] - firsts)[:, None]
+        counted[beginnings, :lead] = False
+        return cls(rows[:, :-1], rows[:, -stride:], counted)
+
+    def take(self, rows: np.ndarray | slice) -> "Windows":
+        return Windows(*(part[rows] for part in self))
 
 
 class AttentionModel:
-    """``weights`` holds all layers end to end, so that models can be averaged as plain vectors."""
+    """Symbols are numbered by falling frequency, and each group is a run of them.
 
-    def __init__(self, shape: Shape, weights: np.ndarray):
-        self.shape, self.weights = shape, weights
-        self.layers = self._split(weights)
+    ``weights`` holds all layers end to end, so that models can be averaged as plain vectors.
+    """
+
+    def __init__(self, shape: Shape, group_sizes: np.ndarray, weights: np.ndarray):
+        self.shape, self.group_sizes, self.weights = shape, group_sizes, weights
+        self.group_of = owners_of(group_sizes).astype(np.uint8)
+        self.member_of = ranges(np.zeros_like(group_sizes), group_sizes)
         self.causal_mask = np.tri(shape.context, dtype=weights.dtype)
+        self.layers = self._split(weights)
 
     @classmethod
     def untrained(cls, shape: Shape, frequencies: np.ndarray, seed: int) -> "AttentionModel":
-        """A model that predicts the symbols' plain frequencies whatever came before."""
-        size = sum(map(prod, shape.layers().values()))
-        weights = np.random.default_rng(seed).normal(0, shape.width**-0.5, size)
-        model = cls(shape, weights.astype(np.float32))
-        by_group = frequencies.reshape(shape.branching, -1)
-        in_group = by_group / by_group.sum(axis=1, keepdims=True)
-        for name, shares in (("group", by_group.sum(axis=1)), ("member", in_group)):
-            model.layers[name][..., :-1] = 0
-            model.layers[name][..., -1] = np.log(shares)
+        """A model that predicts the symbols' plain frequencies whatever came before.
+
+        Groups get equal sums of the frequencies' roots, which leaves a token the fewest logits.
+        """
+        shares = frequencies / frequencies.sum()
+        _, sizes = np.unique(np.cumsum(np.sqrt(shares)).astype(int), return_counts=True)
+        count = sum(map(prod, _layer_shapes(shape, len(sizes)).values()))
+        weights = np.random.default_rng(seed).normal(0, shape.width**-0.5, count)
+        model = cls(shape, sizes, weights.astype(np.float32))
+        of_groups = np.bincount(model.group_of, shares)
+        for name, own in (("group", of_groups), ("member", shares / of_groups[model.group_of])):
+            model.layers[name][:, :-1] = 0
+            model.layers[name][:, -1] = np.log(own)
         return model
 
+    def with_weights(self, weights: np.ndarray) -> "AttentionModel":
+        return AttentionModel(self.shape, self.group_sizes, weights)
+
     def log_probabilities(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """The natural logarithm of each symbol's probability, given those before it in its text."""
-        windows = Windows.cut(symbols, lengths, self.shape.context, self.shape.overlap)
-        in_order = windows.batches(np.arange(len(windows.inputs)))
-        return np.concatenate([_Pass(self, batch).log_probabilities() for batch in in_order])
+        windows = Windows.cut(symbols, lengths, self.shape, self.shape.overlap)
+        step = -(-_TOKENS_AT_ONCE // windows.targets.shape[1])
+        batches = (windows.take(slice(at, at + step)) for at in range(0, len(windows.inputs), step))
+        return np.concatenate([_Pass(self, own, exact_exp).log_probabilities() for own in batches])
 
-    def gradient(self, windows: Windows) -> np.ndarray:
+    def gradient(self, windows: Windows, exp: Callable = exact_exp) -> np.ndarray:
         """The slopes of the counted symbols' summed negative log probability."""
         slopes = np.zeros_like(self.weights)
-        _Pass(self, windows).backward(self._split(slopes))
+        _Pass(self, windows, exp).backward(self._split(slopes))
         return slopes
 
     def _split(self, vector: np.ndarray) -> dict[str, np.ndarray]:
-        layers = self.shape.layers()
-        parts = np.split(vector, np.cumsum([prod(size) for size in layers.values()])[:-1])
-        return {name: part.reshape(size) for (name, size), part in zip(layers.items(), parts)}
+        layers, start = {}, 0
+        for name, size in _layer_shapes(self.shape, len(self.group_sizes)).items():
+            layers[name] = vector[start : (start := start + prod(size))].reshape(size)
+        return layers
 
 
 class Trainer:
-    """Improves a model in place by Adam, with a step that shrinks as it goes on."""
+    """Improves a model in place by RMSProp.
+
+    Batches start small, so that even a few texts give many steps, and steps shrink as it goes on.
+    """
 
     def __init__(self, model: AttentionModel, learning_rate: float, seed: int):
         self._model, self._learning_rate = model, learning_rate
         self._random = np.random.default_rng(seed)
-        self._mean, self._square = np.zeros((2, len(model.weights)), np.float32)
+        self._mean_square = np.zeros_like(model.weights)
         self._steps = 0
 
     def learn(self, symbols: np.ndarray, lengths: np.ndarray) -> None:
-        windows = Windows.cut(symbols, lengths, self._model.shape.context, overlap=0)
-        for batch in windows.batches(self._random.permutation(len(windows.inputs))):
-            slopes = self._model.gradient(batch)
+        shape = self._model.shape
+        windows = Windows.cut(symbols, lengths, shape, overlap=0)
+        waiting = self._random.permutation(len(windows.inputs))
+        while len(waiting):
             self._steps += 1
-            self._mean += 0.2 * (slopes - self._mean)
-            # The small term keeps idle weights' averages from decaying into slow denormal numbers.
-            self._mean += 1e-20
-            self._square += max(0.01, 1 / self._steps) * (slopes**2 + 1e-4 - self._square)
+            count = -(-min(256 + self._steps**2 // 2, _TOKENS_AT_ONCE) // shape.context)
+            slopes = self._model.gradient(windows.take(waiting[:count]), rough_exp)
+            waiting = waiting[count:]
+            self._mean_square += max(0.02, 1 / self._steps) * (slopes**2 + 1e-2 - self._mean_square)
             rate = self._learning_rate / (1 + self._steps / 100) ** 0.5
-            self._model.weights -= rate * self._mean / np.sqrt(self._square)
+            self._model.weights -= rate * slopes / np.sqrt(self._mean_square)
 
 
 class _Pass:
-    """One batch on its way through the model. The softmaxes see it sorted by the targets' groups."""
+    """One batch of windows on its way through the model."""
 
-    def __init__(self, model: AttentionModel, windows: Windows):
+    def __init__(self, model: AttentionModel, windows: Windows, exp: Callable):
         self._layers = layers = model.layers
-        self._inputs = windows.inputs
-        branching = model.shape.branching
+        self._inputs, self._asking = windows.inputs, slice(-windows.targets.shape[1], None)
 
         self._vectors = vectors = layers["symbols"].take(windows.inputs, axis=0)
         vectors += layers["places"]
         self._turned = np.ascontiguousarray(vectors.mT)
-        self._queries = _times(vectors, layers["query_key"])
-        self._attention = attention = self._queries @ self._turned
-        np.exp(np.clip(attention, -_SHARPEST, _SHARPEST, out=attention), out=attention)
-        attention *= model.causal_mask
+        self._askers = np.ascontiguousarray(vectors[:, self._asking])
+        self._queries = _times(self._askers, layers["query_key"])
+        self._attention = attention = exp(_clipped(self._queries @ self._turned))
+        attention *= model.causal_mask[self._asking]
         attention /= _row_sums(attention)
         self._gathered = attention @ vectors
         hidden = _times(self._gathered, layers["value"])
-        hidden += _times(vectors, layers["direct"])
+        hidden += self._askers
 
         counted = np.flatnonzero(windows.counted)
-        groups, members = np.divmod(windows.targets.ravel()[counted], branching)
-        self._order = np.argsort(groups.astype(np.uint8), kind="stable")
-        self._rows = counted[self._order]
-        self._runs = [slice(*ends) for ends in pairwise(offsets_of(np.bincount(groups)).tolist())]
-        self._hidden = hidden = _flat(hidden).take(self._rows, axis=0)
-        hidden *= hidden > 0
-        hidden[:, -1] = 1
-
-        self._odds = odds = np.empty((2, branching, len(hidden)), hidden.dtype)
-        np.matmul(layers["group"], hidden.T, out=odds[0])
-        for weights, run in zip(layers["member"], self._runs):
-            np.matmul(weights, hidden[run].T, out=odds[1, :, run])
-        odds -= odds.max(axis=1, keepdims=True)
-        choices = np.stack([groups, members + branching]).take(self._order, axis=1)
-        self._chosen = choices.astype(np.intp) * len(hidden) + np.arange(len(hidden))
-        self._chosen_logits = odds.take(self._chosen)
-        self._totals = np.exp(odds, out=odds).sum(axis=1)
+        targets = windows.targets.ravel().take(counted)
+        self._order = np.argsort(model.group_of.take(targets), kind="stable")
+        self._rows = counted.take(self._order)
+        hidden = _flat(hidden).take(self._rows, axis=0)
+        self._is_active = (hidden > 0).astype(hidden.dtype)
+        hidden *= self._is_active
+        # A constant last input of the softmaxes carries their biases.
+        hidden[:, -1], self._is_active[:, -1] = 1, 0
+        self._softmax = _TwoLevelSoftmax(model, hidden, targets.take(self._order), exp)
 
     def log_probabilities(self) -> np.ndarray:
         in_text_order = np.empty(len(self._order))
-        in_text_order[self._order] = (self._chosen_logits - np.log(self._totals)).sum(axis=0)
+        in_text_order[self._order] = self._softmax.log_probabilities()
         return in_text_order
 
     def backward(self, slopes: dict[str, np.ndarray]) -> None:
-        layers, hidden, vectors, attention = self._layers, self._hidden, self._vectors, self._attention
-        errors = self._odds
-        errors *= 1 / self._totals[:, None]
-        errors.reshape(-1)[self._chosen] -= 1
-
-        np.matmul(errors[0], hidden, out=slopes["group"])
-        d_sorted = np.empty_like(hidden)
-        for weights, own_slopes, run in zip(layers["member"], slopes["member"], self._runs):
-            np.matmul(errors[1, :, run], hidden[run], out=own_slopes)
-            np.matmul(errors[1, :, run].T, weights, out=d_sorted[run])
-        d_sorted += errors[0].T @ layers["group"]
-        d_sorted *= hidden > 0
-        d_sorted[:, -1] = 0
-        d_hidden = np.zeros_like(vectors)
-        _flat(d_hidden)[self._rows] = d_sorted
+        layers, attention = self._layers, self._attention
+        d_hidden = np.zeros_like(self._askers)
+        _flat(d_hidden)[self._rows] = self._softmax.backward(slopes) * self._is_active
 
         d_gathered = _times(d_hidden, layers["value"].T)
         d_logits = d_gathered @ self._turned
         d_logits -= _row_sums(d_logits * attention)
         d_logits *= attention
-        d_queries = d_logits @ vectors
-        for name, inputs, d_outputs in (
-            ("value", self._gathered, d_hidden),
-            ("direct", vectors, d_hidden),
-            ("query_key", vectors, d_queries),
-        ):
-            np.matmul(_flat(inputs).T, _flat(d_outputs), out=slopes[name])
-
-        d_vectors = _times(d_hidden, layers["direct"].T)
-        d_vectors += _times(d_queries, layers["query_key"].T)
-        d_vectors += attention.mT @ d_gathered
+        d_queries = d_logits @ self._vectors
+        np.dot(_flat(self._gathered).T, _flat(d_hidden), slopes["value"])
+        np.dot(_flat(self._askers).T, _flat(d_queries), slopes["query_key"])
+
+        d_hidden += _times(d_queries, layers["query_key"].T)
+        d_vectors = attention.mT @ d_gathered
         d_vectors += d_logits.mT @ self._queries
+        d_vectors[:, self._asking] += d_hidden
         d_vectors.sum(axis=0, out=slopes["places"])
         cells = np.arange(slopes["symbols"].size).reshape(slopes["symbols"].shape)
         touched = cells.take(self._inputs.ravel(), axis=0)
         np.add.at(slopes["symbols"].reshape(-1), touched.ravel(), d_vectors.ravel())
 
 
+class _TwoLevelSoftmax:
+    """The targets come sorted by group, so each group's logits are one product.
+
+    All logits share one array: first a table of groups by tokens, then for each group one of its
+    members by its tokens.
+    """
+
+    def __init__(
+        self, model: AttentionModel, hidden: np.ndarray, targets: np.ndarray, exp: Callable
+    ):
+        self._layers, self._hidden = model.layers, hidden
+        sizes, count = model.group_sizes, len(targets)
+        groups, tokens = model.group_of.take(targets).astype(np.intp), np.arange(count)
+        firsts, members = np.searchsorted(groups, np.arange(len(sizes) + 1)), offsets_of(sizes)
+        widths = np.diff(firsts)
+        cells = len(sizes) * count + offsets_of(sizes * widths)
+        self._parts = [("group", slice(len(sizes)), slice(count))]
+        self._parts += [("member", *own) for own in zip(_slices(members), _slices(firsts))]
+
+        places, heights = [slice(cells[0]), *_slices(cells)], [len(sizes), *sizes.tolist()]
+        self._shares = np.empty(cells[-1], hidden.dtype)
+        self._tables = [self._shares[own].reshape(rows, -1) for own, rows in zip(places, heights)]
+        for (name, rows, own), logits in zip(self._parts, self._tables):
+            self._layers[name][rows].dot(hidden[own].T, logits)
+        exp(_clipped(self._shares))
+        for odds in self._tables:
+            odds /= np.add.reduce(odds)
+        member_row = cells.take(groups) + model.member_of.take(targets) * widths.take(groups)
+        self._chosen = np.stack([groups * count, member_row - firsts.take(groups)]) + tokens
+
+    def log_probabilities(self) -> np.ndarray:
+        return np.log(self._shares.take(self._chosen)).sum(axis=0)
+
+    def backward(self, slopes: dict[str, np.ndarray]) -> np.ndarray:
+        """Fill in the slopes of both levels, and return those of their input."""
+        self._shares[self._chosen] -= 1
+        d_hidden = {name: np.empty_like(self._hidden) for name in ("group", "member")}
+        for (name, rows, own), errors in zip(self._parts, self._tables):
+            errors.dot(self._hidden[own], slopes[name][rows])
+            errors.T.dot(self._layers[name][rows], d_hidden[name][own])
+        return d_hidden["group"] + d_hidden["member"]
+
+
+def _layer_shapes(shape: Shape, groups: int) -> dict[str, tuple[int, int]]:
+    rows = {
+        "symbols": shape.symbols,
+        "places": shape.context,
+        "query_key": shape.width,
+        "value": shape.width,
+        "group": groups,
+        "member": shape.symbols,
+    }
+    return {name: (count, shape.width) for name, count in rows.items()}
+
+
+def _slices(offsets: np.ndarray) -> list[slice]:
+    return list(map(slice, offsets[:-1].tolist(), offsets[1:].tolist()))
+
+
+def _clipped(logits: np.ndarray) -> np.ndarray:
+    return logits.clip(-_SHARPEST, _SHARPEST, out=logits)
+
+
 def _flat(batch: np.ndarray) -> np.ndarray:
     return batch.reshape(-1, batch.shape[-1])
 
 
 def _times(batch: np.ndarray, matrix: np.ndarray) -> np.ndarray:
-    return (_flat(batch) @ matrix).reshape(batch.shape)
+    return np.dot(_flat(batch), matrix).reshape(batch.shape)
 
 
 def _row_sums(batch: np.ndarray) -> np.ndarray:
-    """Each row's sum in all its places. One product does that much faster than many short sums."""
-    return _times(batch, np.ones(batch.shape[-1:] * 2, batch.dtype))
+    """Each row's sum in all its places. One product is much faster than many short sums."""
+    length = batch.shape[-1]
+    return np.dot(_flat(batch), np.ones(length, batch.dtype)).repeat(length).reshape(batch.shape)

@@ -9,6 +9,7 @@ vocabulary grows with the corpus, so tasks get only the commonest words, and all
 up by a join, in which no word is frequent any more.
 """
 
+import math
 from collections.abc import Iterator
 from itertools import pairwise
 from pathlib import Path
@@ -28,13 +29,14 @@ from ledgerloom.llm.words import Words, blocks
 from ledgerloom.session import materialize_by_column
 
 _COMMON_WORDS = 1 << 18
+_LONGEST_COMMON_WORD = 64
 _BLOCK_BYTES = 4 << 20
 _COUNTED_AT_ONCE = 16 << 20
 
 # The shares of the training documents after which copies are averaged. Copies that part early drift
 # far apart, so the first phases are short.
 _PHASE_ENDS = (1 / 64, 1 / 8, 1)
-_LEARNING_RATES = (0.04, 0.03, 0.02)
+_LEARNING_RATES = (0.03, 0.02, 0.01)
 
 _ENCODED = (
     "doc_id bigint, held_out boolean, n_tokens bigint, n_common bigint, common_score double, "
@@ -56,8 +58,8 @@ def score_documents(
 ) -> DataFrame:
     """Score every row after learning from those for which ``held_out`` is not true.
 
-    A text is its words, with A-Z as a-z, and then an end. ``ranks_path`` names the ``tiktoken`` file
-    that cuts words into subwords. Besides ``doc_id`` and ``held_out``, the result has:
+    A text is its words, with A-Z as a-z, and then an end. ``ranks_path`` names the ``tiktoken``
+    file that cuts words into subwords. Besides ``doc_id`` and ``held_out``, the result has:
 
     * ``score``: the model's log10 probability of the text's ``n_subwords``;
     * ``base_score``: the same for its ``n_tokens`` words and end, each as likely as its count among
@@ -72,9 +74,8 @@ def score_documents(
     texts = id_and_text(docs, held_out.eqNullSafe(True).alias("held_out"))
     counts = _count_words(texts.where(~F.col("held_out")))
     end_id = max(read_ranks(Path(ranks_path).read_bytes()).values()) + 1
-    encoded = materialize_by_column(
-        _encoded(texts, counts, ranks_path, end_id).withColumn("row", F.monotonically_increasing_id())
-    )
+    encoded = _encoded(texts, counts, ranks_path, end_id)
+    encoded = materialize_by_column(encoded.withColumn("row", F.monotonically_increasing_id()))
     symbol_of, log_shares, model = _train(encoded.where(~F.col("held_out")), end_id, shape, seed)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -87,11 +88,12 @@ def score_documents(
 
     scored = encoded.drop("rare_words")
     scored_columns = f"{scored.drop('ids').schema.toDDL()}, score double, n_subwords bigint"
+    word_score = F.log10(2 * F.col("uses") + 1)
     rare = (
         encoded.select("row", F.explode("rare_words").alias("word"))
         .join(counts.table.hint("merge"), "word")
         .groupBy("row")
-        .agg(F.count("*").alias("n_rare"), F.sum(F.log10(2 * F.col("uses") + 1)).alias("rare_score"))
+        .agg(F.count("*").alias("n_rare"), F.sum(word_score).alias("rare_score"))
     )
     per_token = float(np.log10(2 * counts.total + counts.distinct + 1))
     base_score = F.col("common_score") + F.col("rare_score") - F.col("n_tokens") * per_token
@@ -131,7 +133,7 @@ def _count_words(training: DataFrame) -> _WordCounts:
 
 
 def _encoded(texts: DataFrame, counts: _WordCounts, ranks_path: str, end_id: int) -> DataFrame:
-    """Each text's subword ids, the sum of log10(2 uses + 1) over its common tokens, and the rest."""
+    """Each text's ids, its rare words, and the sum of log10(2 uses + 1) over its other tokens."""
     spark, ends = texts.sparkSession, counts.ends
     vocabulary = SharedVocabulary(spark, ranks_path, open_ranks)
     common = spark.sparkContext.broadcast(_commonest(counts.table).toArrow().combine_chunks())
@@ -159,7 +161,8 @@ def _encoded(texts: DataFrame, counts: _WordCounts, ranks_path: str, end_id: int
 
 
 def _commonest(counts: DataFrame) -> DataFrame:
-    """The words above the lowest count that leaves no more than ``_COMMON_WORDS`` of them."""
+    """The short words above the lowest count that leaves no more than ``_COMMON_WORDS`` of them."""
+    counts = counts.where(F.octet_length("word") <= _LONGEST_COMMON_WORD)
     steps = counts.groupBy(F.floor(F.log2("uses") * 8)).agg(F.max("uses"), F.count("*")).collect()
     words = 0
     for _, uses, count in sorted(steps, reverse=True):
@@ -183,7 +186,7 @@ def _train(
 
     def improve(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
         """The task's tokens, then its model's weights times that number."""
-        copy = AttentionModel(shape, model.weights.copy())
+        copy = model.with_weights(model.weights.copy())
         trainer, tokens = Trainer(copy, learning_rate, seed), 0
         for block in blocks(batches, "ids"):
             ids, lengths = from_binaries(block["ids"], id_type)
@@ -193,8 +196,8 @@ def _train(
 
     frequencies = _summed_over_tasks(training, count, end_id + 1) + 0.1
     frequencies /= frequencies.sum()
-    symbol_of = _symbols(frequencies, shape.branching)
-    symbol_frequencies = np.bincount(symbol_of, frequencies, shape.branching**2) + 1e-30
+    symbol_of = _symbols(frequencies, shape.symbols)
+    symbol_frequencies = np.bincount(symbol_of, frequencies, shape.symbols) + 1e-30
     model = AttentionModel.untrained(shape, symbol_frequencies, seed)
 
     lot = F.pmod(F.xxhash64(F.lit(seed), "row"), F.lit(1024)) / 1024
@@ -202,17 +205,15 @@ def _train(
         own = training.where((first <= lot) & (lot < end))
         sums = _summed_over_tasks(own, improve, 1 + len(model.weights))
         if sums[0]:
-            model = AttentionModel(shape, (sums[1:] / sums[0]).astype(np.float32))
+            model = model.with_weights((sums[1:] / sums[0]).astype(np.float32))
     return symbol_of, np.log(frequencies / symbol_frequencies[symbol_of]), model
 
 
-def _symbols(frequencies: np.ndarray, branching: int) -> np.ndarray:
+def _symbols(frequencies: np.ndarray, count: int) -> np.ndarray:
     """Frequent ids get a symbol each. The others share the last few, by their plain frequencies."""
     ranks = np.argsort(np.argsort(-frequencies, kind="stable"))
-    own = branching * (branching - 1)
-    ranks = np.where(ranks < own, ranks, own + ranks % branching)
-    # Dealing the ranks out in turn makes the groups about equally frequent.
-    return (ranks % branching * branching + ranks // branching).astype(np.uint16)
+    shared = math.isqrt(count)
+    return np.where(ranks < count - shared, ranks, count - 1 - ranks % shared).astype(np.uint16)
 
 
 def _summed_over_tasks(encoded: DataFrame, summarize, size: int) -> np.ndarray:

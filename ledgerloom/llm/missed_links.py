@@ -7,7 +7,8 @@ components that are connected by such shingles form a *neighbourhood*.
 
 A neighbourhood is cut into chunks of bounded size, and a task takes two chunks. It bands, estimates
 and verifies as usual, skips whatever is already connected, and returns fewer links than it got
-nodes.
+nodes. The largest component has chunks of its own, which never meet each other, so a huge group of
+copies with a few near misses costs time in proportion to its size.
 """
 
 import numpy as np
@@ -35,19 +36,39 @@ def missed_links(sets: DataFrame, similarity: Similarity) -> DataFrame:
         return _joining_links(rows, similarity)
 
     sets = materialize_by_column(sets)
-    sets = sets.join(_neighbourhoods(sets, similarity), "node")
-    volume = F.sum(F.col("n_shingles") + setsketch.REGISTERS)
-    chunks = sets.groupBy("neighbourhood").agg(F.ceil(volume / _SHINGLES_PER_CHUNK).alias("chunks"))
+    placed = _in_chunks(sets.join(_neighbourhoods(sets, similarity), "node"))
     return (
-        sets.join(lookup(chunks), "neighbourhood")
-        .withColumn("chunk", F.pmod(F.xxhash64("node"), "chunks"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
+        placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("partners") - 1)))
         .withColumns({"low": F.least("chunk", "other"), "high": F.greatest("chunk", "other")})
         .groupBy("neighbourhood", "low", "high")
         .applyInArrow(link_chunks, "a bigint, b bigint")
     )
 
 
+def _in_chunks(sets: DataFrame) -> DataFrame:
+    """Add each node's ``chunk``, which has to meet the first so many ``partners``.
+
+    The chunks of the largest component come last.
+    """
+    volume, largest = F.col("volume"), F.max(F.struct("volume", "component"))
+    layouts = (
+        sets.groupBy("neighbourhood", "component")
+        .agg(F.sum(F.col("n_shingles") + setsketch.REGISTERS).alias("volume"))
+        .groupBy("neighbourhood")
+        .agg(
+            largest["component"].alias("largest"),
+            F.ceil(F.max(volume) / _SHINGLES_PER_CHUNK).alias("own_chunks"),
+            F.ceil((F.sum(volume) - F.max(volume)) / _SHINGLES_PER_CHUNK).alias("other_chunks"),
+        )
+    )
+    own, others, lot = F.col("own_chunks"), F.col("other_chunks"), F.xxhash64("node")
+    in_largest = F.col("component") == F.col("largest")
+    return sets.join(lookup(layouts), "neighbourhood").withColumns({
+        "chunk": F.when(in_largest, others + F.pmod(lot, own)).otherwise(F.pmod(lot, others)),
+        "partners": F.when(in_largest, others).otherwise(others + own),
+    })
+
+
 def _neighbourhoods(sets: DataFrame, similarity: Similarity) -> DataFrame:
     """A shingle is the rarer the fewer components hold it. Those of one component come first."""
     held = sets.select("node", "component", "n_shingles", F.explode("shingles").alias("shingle"))

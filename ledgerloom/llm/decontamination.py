@@ -21,6 +21,8 @@ from ledgerloom.operators.lookups import Lookup, lookup
 from ledgerloom.session import materialize
 
 _TOKEN = r"[\p{L}\p{M}\p{N}]+"
+# At most a million rows of two numbers, which hold 67 million bits.
+_SIEVE_SLOT_BITS = 20
 
 
 def _compared(mask: str) -> list[int]:
@@ -82,11 +84,12 @@ def drop_leaks(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap
 
 def _leaking_texts(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> DataFrame:
     windows = Lookup(_windows(benchmark, overlap))
-    test_seeds = _seeds(windows.rows, overlap, "window_id").withColumnRenamed("at", "shift")
+    test_seeds = Lookup(_seeds(windows.rows, overlap, "window_id").withColumnRenamed("at", "shift"))
     texts = docs.select(_text_key(), "text")
+    seeds = _seeds(with_computed(texts, ["text_key"], words=_words()), overlap, "text_key")
     hits = materialize(
-        _seeds(with_computed(texts, ["text_key"], words=_words()), overlap, "text_key")
-        .join(lookup(test_seeds), "seed")
+        _sieved(seeds, test_seeds.rows)
+        .join(test_seeds.joinable, "seed")
         .select("text_key", "window_id", (F.col("at") - F.col("shift")).alias("start"))
         .where(F.col("start") >= 0)
         .distinct()
@@ -137,6 +140,23 @@ def _seeds(sequences: DataFrame, overlap: Overlap, key: str) -> DataFrame:
     )
 
 
+def _sieved(seeds: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Discard nearly all seeds that are not wanted, by a bitmap whose size has a fixed bound.
+
+    A benchmark too large to broadcast then shuffles only the few that remain.
+    """
+    seed = F.col("seed")
+    slot = F.shiftrightunsigned(seed, 64 - _SIEVE_SLOT_BITS)
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), seed.bitwiseAND(63).cast("int"))
+    sieve = wanted.groupBy(slot.alias("slot")).agg(F.bit_or(bit).alias("bits"))
+    return (
+        seeds.withColumn("slot", slot)
+        .join(F.broadcast(sieve), "slot")
+        .where(F.col("bits").bitwiseAND(bit) != 0)
+        .drop("slot", "bits")
+    )
+
+
 def _words() -> Column:
     return F.regexp_extract_all(F.lower(F.coalesce("text", F.lit(""))), F.lit(_TOKEN), 0)
 

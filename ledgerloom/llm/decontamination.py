@@ -55,13 +55,20 @@ class Overlap:
 def find_leaks(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
     """``(doc_id, contaminated, item_id, n_leaked, leaked)`` for every row of ``docs``.
 
-    ``benchmark`` has ``item_id`` and ``text``. ``leaked`` lists the document's words, counted from
-    0, that lie in a matching window, and ``item_id`` is the smallest item with such a window.
+    ``benchmark`` has ``item_id`` and ``text``. ``leaked`` has the spans of the ``n_leaked`` words
+    in matching windows, counted from 0 and without their ends. ``item_id`` is the smallest item
+    with such a window.
 
     A row is judged by its whole text alone, so null or repeated ids and repeated rows need no care.
     Null and empty texts are clean and match nothing, and with an empty benchmark all rows are
     clean. Other columns are ignored, and an empty table gives an empty result.
     """
+    def without_neighbour(side: int) -> Column:
+        return F.filter(leaked, lambda word, at: ~F.get(leaked, at + side).eqNullSafe(word + side))
+
+    def span(first: Column, last: Column) -> Column:
+        return F.struct(first.alias("start"), (last + 1).alias("end"))
+
     leaked = F.coalesce("leaked", F.array().cast("array<int>"))
     return (
         docs.select("doc_id", _text_key())
@@ -71,7 +78,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap
             F.isnotnull("leaked").alias("contaminated"),
             "item_id",
             F.size(leaked).cast("bigint").alias("n_leaked"),
-            leaked.alias("leaked"),
+            F.zip_with(without_neighbour(-1), without_neighbour(1), span).alias("leaked"),
         )
     )
 

@@ -2,7 +2,7 @@
 
 import random
 import re
-from itertools import combinations
+from itertools import batched, combinations
 
 import pytest
 
@@ -36,7 +36,8 @@ def by_sliding(text, items):
                 if sum(one != other for one, other in pairs) <= 2 * (length == 13):
                     leaked.update(range(start, start + length))
                     found.append(item_id)
-    return bool(found), min(found, default=None), len(leaked), sorted(leaked)
+    borders = sorted(leaked ^ {at + 1 for at in leaked})
+    return bool(found), min(found, default=None), len(leaked), list(batched(borders, 2))
 
 
 @pytest.mark.parametrize("broadcast_bytes", ["1000000", "-1"])
@@ -62,7 +63,9 @@ def test_leaks_are_found_with_up_to_two_substitutions(spark, settings, broadcast
 
     docs, benchmark = documents(spark, rows), benchmark_of(spark, items)
     expected = [(doc_id, *by_sliding(text, items)) for doc_id, text in rows]
-    assert in_any_order(find_leaks(docs, benchmark).collect()) == in_any_order(expected)
+    found = find_leaks(docs, benchmark).collect()
+    with_plain_spans = [(*row[:4], list(map(tuple, row.leaked))) for row in found]
+    assert in_any_order(with_plain_spans) == in_any_order(expected)
     clean = documents(spark, [row for row, verdict in zip(rows, expected) if not verdict[1]])
     assert in_any_order(drop_leaks(docs, benchmark).collect()) == in_any_order(clean.collect())
 

@@ -41,9 +41,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return mixing.mix(docs, mixing.cycling_weights(docs, queries.SOURCE_WEIGHTS))
 
 
-def write_token_files(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def write_token_files(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, folder: str | None = None
+) -> DataFrame:
     """Store every row's token ids, repeats included and null ids last; return where each lies."""
-    return queries.stored_token_digests(docs)
+    return queries.stored_token_digests(docs, folder)
 
 
 STAGES = [
@@ -55,9 +57,13 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each one's result is stored as Parquet for the next."""
+def run(spark: SparkSession, sf_dir: str, token_folder: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``. Each one's result is stored as Parquet for the next.
+
+    The token files go to ``token_folder``, or else to a new folder in ``spark.checkpoint.dir``.
+    """
     docs = queries.read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
+    *selections, last = (stage for _, stage in STAGES)
+    for stage in selections:
         docs = materialize_by_column(stage(spark, docs, sf_dir))
-    return docs
+    return last(spark, docs, sf_dir, token_folder)

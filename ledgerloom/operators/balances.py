@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.dates import month_of, months_apart
 from ledgerloom.functions.money import TOTAL, ratio, total
-from ledgerloom.operators.ordering import running
+from ledgerloom.operators.ordering import running, running_in_few_large_groups
 
 LINES_PER_SLICE = 50_000
 
@@ -17,7 +17,7 @@ def running_balance(distinct: DataFrame) -> DataFrame:
     """
     order = ["date", "statement_id", "line_no", "line_id"]
     stated, amount = F.col("closing_balance"), F.col("amount")
-    rows = running(
+    rows = running_in_few_large_groups(
         distinct.select("account_id", *order, amount, stated),
         ["account_id"],
         order,

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.money import band
 from ledgerloom.operators.frames import from_rows, stack
-from ledgerloom.session import materialize
+from ledgerloom.operators.lookups import Lookup
+from ledgerloom.session import materialize, materialize_measuring
 
 Order = Sequence[Column | str]
 
@@ -96,6 +97,31 @@ def running(
     )
 
 
+def running_in_few_large_groups(
+    frame: DataFrame,
+    groups: Sequence[str],
+    order: Order,
+    totals: Mapping[str, tuple[Callable[[str], Column], Column]],
+) -> DataFrame:
+    """:func:`running` for groups, never null, of which most are small.
+
+    Only a group that would fill a task by itself is sliced. The others need a single shuffle.
+    """
+    rows, measured = materialize_measuring(frame, rows=F.count("*"))
+    tasks = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sizes = rows.groupBy(*groups).count()
+    large = Lookup(sizes.where(F.col("count") * tasks > measured["rows"]), groups=F.count("*"))
+
+    so_far = Window.partitionBy(*groups).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    in_one_window = {name: merge(value).over(so_far) for name, (merge, value) in totals.items()}
+    if not large.measured["groups"]:
+        return rows.withColumns(in_one_window)
+    return stack([
+        rows.join(large.joinable, list(groups), "left_anti").withColumns(in_one_window),
+        running(rows.join(large.joinable, list(groups), "left_semi"), groups, order, totals),
+    ])
+
+
 def numbered_in_order(frame: DataFrame, order: Order, name: str, first: int = 0) -> DataFrame:
     """Sort all rows and number them without gaps. The result's partitions follow the same order.
 

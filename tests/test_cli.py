@@ -93,6 +93,8 @@ def test_the_pivot_has_a_column_for_each_of_an_accounts_own_categories(spark, ru
     assert Store(spark, tmp_path / "out").read("pivot").first().asDict() == {
         "month": "2025-03", "total": 10, "Misc. `odd`": 4, "Pets": 3, "Total (2)": 1, "pets (2)": 2,
     }
+    assert run("pivot", "--data", data, "--account", 404, "--output", tmp_path / "out") == 0
+    assert Store(spark, tmp_path / "out").read("pivot").columns == ["month", "total"]
 
 
 def test_a_file_that_lacks_columns_is_named(run, tmp_path, caplog):

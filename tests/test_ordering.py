@@ -44,6 +44,15 @@ def test_running_totals_carry_over_slices(spark, rows, sampled, include_own_row)
     assert tuples(result) == [(*row, *expected(*row[:2])) for row in rows]
 
 
+def test_large_and_small_groups_get_the_same_running_totals(spark, rows):
+    frame, totals = from_rows(spark, rows, COLUMNS), {"sum": (F.sum, F.col("size"))}
+    found = ordering.running_in_few_large_groups(frame, ["team"], ["turn"], totals)
+    assert tuples(found) == [
+        (*row, sum(size for team, turn, size in rows if team == row[0] and turn <= row[1]))
+        for row in rows
+    ]
+
+
 def test_rows_are_numbered_without_gaps_and_stay_in_order(spark, rows):
     numbered = ordering.numbered_in_order(
         from_rows(spark, rows, COLUMNS), [-F.col("size"), "turn"], "place", first=1

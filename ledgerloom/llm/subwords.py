@@ -8,7 +8,8 @@ spans white space.
 import base64
 import os
 from collections.abc import Callable
-from itertools import batched, chain
+from functools import partial
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -17,6 +18,7 @@ import pyarrow.compute as pc
 import tiktoken
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
 from ledgerloom.llm.arrays import as_lists, offsets_of, ranges
 from ledgerloom.llm.words import Words, hash_strings
@@ -28,6 +30,7 @@ TextEncoder = Callable[[pa.Array], Encoded]
 # About 70 MB in a worker.
 _REMEMBERED_WORDS = 1_500_000
 _WORDS_PER_CALL = 256
+_MARKS = b".,;:!?)*#$%&"
 _PROBE = "It's  a\tprobe,\n 12 words (or fewer)!"
 
 
@@ -101,7 +104,8 @@ class WordEncoder:
 def open_tokenizer(content: bytes) -> TextEncoder:
     """An encoder of texts from a JSON file of the ``tokenizers`` library. It adds no special ids.
 
-    A tokenizer that drops white space works word by word; any other gets the whole texts.
+    A tokenizer that drops white space and parts letters from punctuation works word by word. A
+    probe tells whether it does; any other gets the whole texts.
     """
     # Spark already gives each core a task.
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -109,30 +113,21 @@ def open_tokenizer(content: bytes) -> TextEncoder:
     tokenizer.no_truncation()
     tokenizer.no_padding()
 
-    def ids_of(text: str | None) -> list[int]:
-        return tokenizer.encode(text or "", add_special_tokens=False).ids
-
     def whole_texts(texts: pa.Array) -> Encoded:
-        encoded = [ids_of(text) for text in texts.to_pylist()]
-        return np.fromiter(chain(*encoded), np.int32), np.array([len(ids) for ids in encoded])
-
-    def tokenize(words: pa.StringArray) -> Encoded:
-        ids, lengths = [], []
-        for some in batched(words.to_numpy(zero_copy_only=False), _WORDS_PER_CALL):
-            encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids += encoding.ids
-            lengths.append(np.bincount(np.array(encoding.word_ids, int), minlength=len(some)))
-        return np.array(ids, np.int32), np.concatenate(lengths)
-
-    if ids_of(_PROBE) != list(chain(*map(ids_of, _PROBE.split()))):
-        return whole_texts
-    encoder = WordEncoder(tokenize, tokenizer.get_vocab_size())
+        strings = texts.fill_null("").to_pylist()
+        encodings = tokenizer.encode_batch_fast(strings, add_special_tokens=False)
+        ids = chain.from_iterable(encoding.ids for encoding in encodings)
+        return np.fromiter(ids, np.int32), np.array(list(map(len, encodings)))
 
     def word_by_word(texts: pa.Array) -> Encoded:
-        words = Words(texts)
+        words = Words(texts, cut_before=_MARKS)
         return encoder.encode(words.strings().dictionary_encode(), words.counts)
 
-    return word_by_word
+    encoder = WordEncoder(_WordTokenizer(tokenizer), tokenizer.get_vocab_size())
+    added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
+    probe = pa.array([_PROBE, *(f"word{mark}s" for mark in _MARKS.decode()), *added])
+    agree = np.array_equal(word_by_word(probe)[0], whole_texts(probe)[0])
+    return word_by_word if agree else whole_texts
 
 
 def read_ranks(content: bytes) -> dict[bytes, int]:
@@ -162,3 +157,49 @@ def open_ranks(content: bytes) -> WordEncoder:
 def with_end_ids(encoded: Encoded, end_id: int, kind: np.typing.DTypeLike) -> Encoded:
     ids, lengths = encoded
     return np.insert(ids.astype(kind, copy=False), np.cumsum(lengths), end_id), lengths + 1
+
+
+class _WordTokenizer:
+    """Tokenizes single words, each by the cheapest call that tells where its ids end.
+
+    A word of letters only is one piece, whose last token is marked as a word's end, so many can be
+    passed as one string. If they are all a-z, they need not even be normalized.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._tokenizer, self._model_alone = tokenizer, Tokenizer(tokenizer.model)
+        self._model_alone.pre_tokenizer = WhitespaceSplit()
+        mark = getattr(tokenizer.model, "end_of_word_suffix", None)
+        marked = [
+            at for token, at in tokenizer.get_vocab().items() if mark and token.endswith(mark)
+        ]
+        self._ends_word = np.isin(np.arange(tokenizer.get_vocab_size()), marked)
+
+    def __call__(self, words: pa.StringArray) -> Encoded:
+        is_plain = np.asarray(pc.and_(pc.ascii_is_alpha(words), pc.ascii_is_lower(words)))
+        is_letters = np.asarray(pc.utf8_is_alpha(words))
+        strings, found = words.to_numpy(zero_copy_only=False), []
+        for chosen, tokenize in (
+            (is_plain, partial(self._as_one_string, self._model_alone)),
+            (is_letters & ~is_plain, partial(self._as_one_string, self._tokenizer)),
+            (~is_letters, self._one_by_one),
+        ):
+            calls = chosen.sum() // _WORDS_PER_CALL + 1
+            for places in np.array_split(np.flatnonzero(chosen), calls):
+                ids, owners = tokenize(strings[places].tolist())
+                found.append([ids, places[owners]])
+        ids, owners = np.hstack(found)
+        return ids[np.argsort(owners, kind="stable")], np.bincount(owners, minlength=len(words))
+
+    def _as_one_string(self, tokenizer: Tokenizer, words: list[str]) -> tuple[np.ndarray, ...]:
+        (encoding,) = tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)
+        ids = np.fromiter(encoding.ids, np.int32)
+        ends = self._ends_word[ids]
+        if ends.sum() != len(words):
+            return self._one_by_one(words)
+        return ids, np.cumsum(ends) - ends
+
+    def _one_by_one(self, words: list[str]) -> tuple[np.ndarray, ...]:
+        """The ids, and for each the number of its word."""
+        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        return np.fromiter(encoding.ids, np.int32), np.fromiter(encoding.word_ids, np.int32)

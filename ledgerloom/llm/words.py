@@ -27,7 +27,7 @@ def word_count(text: Column) -> Column:
 def blocks(
     batches: Iterable[pa.RecordBatch], column: str = "text", size: int = BLOCK_BYTES
 ) -> Iterator[pa.RecordBatch]:
-    """Cut batches into whole rows with about ``size`` bytes in a column, to bound a task's arrays."""
+    """Cut batches into whole rows with about ``size`` bytes in a column, to bound the memory."""
     for batch in batches:
         lengths = pc.binary_length(batch[column]).fill_null(0).to_numpy()
         cuts = run_starts(offsets_of(lengths)[:-1] // size)
@@ -46,10 +46,13 @@ class Words:
     """The words of some texts, one text after another.
 
     ``counts`` has the words of each text, ``sizes`` its bytes, and ``lengths`` the bytes of each
-    word. ``lower`` turns A-Z into a-z.
+    word. ``lower`` turns A-Z into a-z, and the characters in ``cut_before`` start a new word where
+    they follow one of those letters.
     """
 
-    def __init__(self, texts: pa.Array | pa.ChunkedArray, lower: bool = False):
+    def __init__(
+        self, texts: pa.Array | pa.ChunkedArray, lower: bool = False, cut_before: bytes = b""
+    ):
         texts = pc.ascii_lower(texts) if lower else texts
         self.content, self.sizes = from_binaries(texts, np.uint8)
         self._in_word = (self.content != 0x20) & (self.content - np.uint8(0x09) > 0x0D - 0x09)
@@ -57,6 +60,10 @@ class Words:
         joined = np.zeros(len(self.content) + 1, bool)
         joined[1:-1] = self._in_word[1:] & self._in_word[:-1]
         joined[borders] = False
+        if cut_before:
+            is_letter = (self.content | 0x20) - np.uint8(ord("a")) < 26
+            after_letters = np.flatnonzero(joined[1:-1] & is_letter[:-1] & ~is_letter[1:]) + 1
+            joined[after_letters] = ~np.isin(self.content[after_letters], list(cut_before))
         self._starts = np.flatnonzero(self._in_word & ~joined[:-1])
         self.lengths = np.flatnonzero(self._in_word & ~joined[1:]) + 1 - self._starts
         self.counts = np.diff(np.searchsorted(self._starts, borders))

@@ -105,9 +105,7 @@ def read_exports(spark: SparkSession, path: str, date_format: DateFormat = DAY_F
     """One CSV file, or all ``*.csv`` files below a folder, keyed by their path in ``file``."""
     options = CSV_FILES if FileSystem(spark, path).is_folder(path) else {}
     keys = {"file": file_name()}
-    listed = listed_files(spark.read.load(without_wildcards(path), "binaryFile", **options))
-    expected = listed.select(file_name().alias("file"), F.lit(True).alias("is_present"))
-    return parse_files(spark, [path], keys, date_format, **options).among(expected)
+    return parse_files(spark, [path], keys, date_format, with_empty=True, **options)
 
 
 def receive_uploads(
@@ -130,9 +128,13 @@ def parse_files(
     paths: Sequence[str],
     keys: Mapping[str, Column],
     date_format: DateFormat = DAY_FIRST,
+    with_empty: bool = False,
     **options,
 ) -> Exports:
-    """The files at some paths, but for empty ones. ``keys`` are expressions over ``path``."""
+    """The files at some paths. ``keys`` are expressions over ``path``.
+
+    A file of zero bytes is in Spark's listing but in no scan, and is left out unless asked for.
+    """
     def scan(source: str, **more) -> DataFrame:
         return spark.read.load(list(map(without_wildcards, paths)), source, **options, **more)
 
@@ -155,7 +157,11 @@ def parse_files(
     status = F.when(F.isnull("missing_columns"), "ok").otherwise("bad_header").alias("status")
     verdicts = parsed.where("line_no = 0").select(*keys, status, "missing_columns")
     lines = parsed.where("line_no > 0").drop("missing_columns")
-    return Exports(list(keys), verdicts, lines, date_format)
+    exports = Exports(list(keys), verdicts, lines, date_format)
+    if not with_empty:
+        return exports
+    listed = listed_files(files).withColumns({**keys, "is_present": F.lit(True)})
+    return exports.among(listed.drop("path"))
 
 
 def _records_of_whole(files: DataFrame) -> DataFrame:

@@ -1,19 +1,24 @@
 """Properties of the plans that matter on a cluster and that no result would show."""
 
 import re
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerloom.jobs import reports
 from ledgerloom.operators import balances, outliers
 from ledgerloom.operators.lookups import BROADCAST_SETTING, lookup
-from ledgerloom.plans import catalog
+from ledgerloom.plans import catalog, inputs
 from ledgerloom.session import (
     CHECKPOINT_SETTING,
+    materialize,
     new_work_folder,
     reading_small_files,
     shared_folder,
+    working_copy,
 )
 
 MONEY_CELLS = {"withdrawal_amt", "deposit_amt"}
@@ -65,6 +70,27 @@ def test_core_queries_scan_once_and_stay_in_the_jvm(
     assert plan.count("MF SIP") <= 1, "the keywords are searched more than once"
 
 
+@pytest.mark.parametrize("report, scans", [(reports.account_reports, 3), (reports.explore, 5)])
+def test_reports_read_the_ledger_few_times(spark, awkward_dir, tmp_path, report, scans):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    ledger = materialize(inputs.ledger(spark, awkward_dir))
+    report(ledger.mapInArrow(counting, ledger.schema), str(tmp_path), stored=True)
+    assert rows_read.value == scans * ledger.count()
+
+
+def test_a_working_copy_is_removed_afterwards(spark):
+    with working_copy(spark.range(3)) as rows:
+        folder = Path(urlparse(rows.inputFiles()[0]).path).parent
+        assert rows.count() == 3
+    assert not folder.parent.exists() and folder.parents[1].exists()
+
+
 def test_a_filter_on_the_result_reaches_the_scan(spark, awkward_dir, plan_of):
     spend = catalog()["spend_transactions"](spark, awkward_dir)
     assert "EqualTo(account_id,7)" in plan_of(spend.where(F.col("account_id") == 7))

@@ -71,3 +71,21 @@ def test_archived_pages(spark, folder, tmp_path):
     assert in_any_order(queries.archived_pages(spark, tmp_path).collect()) == in_any_order(
         record(page["page_id"], page["html"].encode()) for page in pages + copies
     )
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        queries.near_duplicate_groups,
+        queries.quality_scores,
+        queries.source_mix,
+        queries.token_files,
+        queries.archived_pages,
+        queries.benchmark_leaks,
+    ],
+)
+def test_an_empty_table_gives_an_empty_result(spark, folder, tmp_path, query):
+    for name, rows in {"documents": 0, "pages": 0, "labels": None, "benchmark": None}.items():
+        table = pq.read_table(folder / f"{name}.parquet")
+        pq.write_table(table.slice(0, rows), tmp_path / f"{name}.parquet")
+    assert query(spark, tmp_path).collect() == []

@@ -215,7 +215,7 @@ class _Pass:
         d_vectors.sum(axis=0, out=slopes["places"])
         cells = np.arange(slopes["symbols"].size).reshape(slopes["symbols"].shape)
         touched = cells.take(self._inputs.ravel(), axis=0)
-        np.add.at(slopes["symbols"].reshape(-1), touched.ravel(), d_vectors.ravel())
+        slopes["symbols"].ravel()[:] = np.bincount(touched.ravel(), d_vectors.ravel(), cells.size)
 
 
 class _TwoLevelSoftmax:

@@ -29,6 +29,8 @@ _SHARD = "dims int, shard int, ids binary, vectors binary, points binary, lows b
 _FOUND = "query_id bigint, vec_id bigint, score double"
 _LEAF_SIZE = 256
 _QUERIES_AT_ONCE = 256
+# What a row takes beside its vector: id, projections and a share of the boxes.
+_NUMBERS_PER_ROW = 16
 # Squared distances on the unit sphere below this are rounding noise.
 _NOISE = 1e-9
 
@@ -75,7 +77,8 @@ def build_index(
     """Index every usable row of a table with ``vec_id`` and ``embedding``.
 
     A row takes no part if its id is null, or its vector is null, empty, zero or has a null or
-    non-finite component. Repeated rows count once. Other columns are ignored.
+    non-finite component. Of several vectors with one id, the last in sort order counts. Other
+    columns are ignored.
     """
     def index_shard(rows: pa.Table) -> pa.Table:
         ids, matrix = _arrays(rows)
@@ -94,17 +97,16 @@ def search(
     queries: DataFrame,
     count: int,
     confidence: float = 0.97,
-    block_bytes: int = 1 << 20,
+    block_bytes: int = 8 << 20,
 ) -> DataFrame:
     """``(query_id, rank, vec_id, score)``: the ``count`` largest inner products found per query.
 
     ``queries`` has the columns and usable rows that :func:`build_index` describes. Each true
-    neighbour is found with at least the given ``confidence``. Scores are exact, in double precision,
-    and ties go to the smaller id.
+    neighbour is found with at least the given ``confidence``. Scores are exact, in double
+    precision, and ties go to the smaller id.
 
     A query meets neither its own id nor vectors of another length, and gets all others if they are
-    fewer than ``count``. An id with several vectors scores as the best of them. An empty index or
-    table of queries gives an empty result.
+    fewer than ``count``. An empty index or table of queries gives an empty result.
     """
     projection, stretch = index.projection, index.projection.stretch(confidence)
 
@@ -124,8 +126,6 @@ def search(
         .groupBy(*cell)
         .cogroup(dealt.withColumn("shard", _each_of(index.shard_count)).groupBy(*cell))
         .applyInArrow(search_cell, _FOUND)
-        .groupBy("query_id", "vec_id")
-        .agg(F.max("score").alias("score"))
     )
     return top(found, ["query_id"], [-F.col("score"), "vec_id"], count).select(
         "query_id", F.col("place").alias("rank"), "vec_id", "score"
@@ -142,25 +142,22 @@ class _Shard:
         self._vectors = matrix("vectors", row["dims"][0].as_py())
         self._radius = _norms(self._vectors).max()
         self._tree = KdTree(*(matrix(name, projection.size) for name in KdTree._fields))
-        self._repeated_ids = len(self._ids) - len(np.unique(self._ids))
 
     def nearest(
         self, query_ids: np.ndarray, queries: np.ndarray, count: int, stretch: float
     ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         directions = queries / _norms(queries)[:, None]
-        finalists = self._widen(query_ids, directions, count + self._repeated_ids, stretch)
+        finalists = self._widen(query_ids, directions, count, stretch)
         for query_id, query, rows in zip(query_ids, queries, finalists):
             # Summed left to right, equal vectors score equally wherever they are stored.
             scores = np.cumsum(self._vectors[rows] * query, axis=1)[:, -1]
-            order = np.lexsort([self._ids[rows], -scores])
-            firsts = np.unique(self._ids[rows][order], return_index=True)[1]
-            best = order[np.sort(firsts)[:count]]
+            best = np.lexsort([self._ids[rows], -scores])[:count]
             yield np.full(len(best), query_id), self._ids[rows][best], scores[best]
 
     def _widen(
         self, query_ids: np.ndarray, directions: np.ndarray, count: int, stretch: float
     ) -> list[np.ndarray]:
-        """Each query's best rows, from a projected ball that grows until the stopping test holds."""
+        """Each query's best rows, from a ball that grows until the stopping test holds."""
         centres = self._projection.of(directions)
         verified = query_ids[:, None] == self._ids
         best = [np.zeros(0, np.int64)] * len(centres)
@@ -185,18 +182,19 @@ class _Shard:
 
 
 def _dealt(vectors: DataFrame, part: str, part_bytes: int) -> tuple[DataFrame, int]:
-    """The usable rows with their ``dims`` and the number of their part, and how many parts exist."""
+    """The usable rows with their ``dims`` and their part, and how many parts there are."""
     vector = F.col("embedding")
     is_finite = F.forall(vector, lambda x: F.coalesce(F.abs(x) < math.inf, F.lit(False)))
     usable, measured = materialize_measuring(
         vectors.select(F.col("vec_id").cast("bigint"), vector.cast("array<double>"))
         .where(F.isnotnull("vec_id") & is_finite & F.exists(vector, lambda x: x != 0))
-        .distinct()
+        .groupBy("vec_id")
+        .agg(F.max(vector).alias("embedding"))
         .withColumn("dims", F.size(vector)),
-        components=F.sum("dims"),
+        numbers=F.sum(F.col("dims") + _NUMBERS_PER_ROW),
     )
-    parts = 8 * (measured["components"] or 0) // part_bytes + 1
-    number = F.pmod(F.xxhash64("vec_id", vector), F.lit(parts)).cast("int")
+    parts = 8 * (measured["numbers"] or 0) // part_bytes + 1
+    number = F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int")
     return usable.withColumn(part, number), parts
 
 

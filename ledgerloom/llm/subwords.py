@@ -6,6 +6,7 @@ spans white space.
 """
 
 import base64
+import gc
 import os
 from collections.abc import Callable
 from functools import partial
@@ -49,6 +50,8 @@ class SharedVocabulary:
     def opened(self):
         held = self._shared.value
         if "opened" not in held:
+            # A reused worker may still hold an earlier job's encoder in a reference cycle.
+            gc.collect()
             held["opened"] = self._open_with(held["content"])
         return held["opened"]
 

@@ -20,7 +20,8 @@ from ledgerloom.llm import (
     quality,
     substrings,
     token_store,
-    warc,
+    warc_reader,
+    warc_writer,
 )
 from ledgerloom.llm.shingles import Similarity
 from ledgerloom.llm.subwords import vocabulary_path
@@ -67,7 +68,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of each document a mix takes whose sources weigh 1, 2, 3, 1, 2, 3 and so on."""
+    """How many words of each document a mix takes whose sources weigh 1, 2 and 3 in turn."""
     docs = read_table(spark, data_dir, "documents")
     return mixing.plan_mix(docs, mixing.cycling_weights(docs, SOURCE_WEIGHTS))
 
@@ -80,22 +81,23 @@ def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the runs of 13 words that an earlier one holds."""
     cleaned = substrings.remove_repeated_passages(read_table(spark, data_dir, "documents"), 13)
-    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+    digest = F.sha2("text", 256).alias("kept_sha256")
+    return cleaned.select("doc_id", "n_words", "n_removed", digest)
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page's record as it is read back from WARC archives with segments of 8 KiB."""
     folder = new_work_folder(spark, "archives")
     pages = read_table(spark, data_dir, "pages")
-    warc.write_archives(pages, folder, warc.Layout(segment_bytes=8 << 10))
+    warc_writer.write_archives(pages, folder, warc_writer.Layout(segment_bytes=8 << 10))
     digests = {
         "payload_bytes": F.length("payload").cast("bigint"),
         "payload_digest": F.sha1("payload"),
     }
-    records = warc.read_archives(spark, folder).withColumns(digests)
+    records = warc_reader.read_archives(spark, folder).withColumns(digests)
     columns = ["page_id", *digests, "record_type", "refers_to", "problem"]
     narrow = materialize(records.select(*columns, "stated_digest"))
-    return warc.resolve_revisits(narrow, digests).select(*columns)
+    return warc_reader.resolve_revisits(narrow, digests).select(*columns)
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

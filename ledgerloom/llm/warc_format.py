@@ -4,7 +4,12 @@ import re
 from collections.abc import Iterator, Mapping
 from typing import BinaryIO
 
-_VERSION = b"WARC/1.1"
+HTTP_HEAD = (
+    b"HTTP/1.1 200 OK\r\n"
+    b"Content-Type: text/html; charset=utf-8\r\n"
+    b"Transfer-Encoding: chunked\r\n\r\n"
+)
+
 _LINE_END = b"\r\n"
 _HEAD_END = re.compile(rb"\r?\n\r?\n")
 _IS_CHUNKED = re.compile(rb"^transfer-encoding:.*\bchunked\s*$", re.IGNORECASE | re.MULTILINE)
@@ -18,7 +23,7 @@ class MalformedError(ValueError):
 def record_bytes(fields: Mapping[str, object], block: bytes) -> bytes:
     """A whole record. Fields whose value is ``None`` are left out."""
     head = "".join(f"{name}: {value}\r\n" for name, value in fields.items() if value is not None)
-    return b"%b\r\n%bContent-Length: %d\r\n\r\n%b\r\n\r\n" % (_VERSION, head.encode(), len(block), block)
+    return f"WARC/1.1\r\n{head}Content-Length: {len(block)}\r\n\r\n".encode() + block + b"\r\n\r\n"
 
 
 def parse_records(stream: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
@@ -36,8 +41,8 @@ def parse_records(stream: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
                 name, _, value = text.partition(":")
                 name = name.lower()
                 fields[name] = value.strip()
-        if not fields.get("content-length", "").isdecimal():
-            raise MalformedError("a record states no length")
+        if not re.fullmatch("0*[0-9]{1,9}", fields.get("content-length", "")):
+            raise MalformedError("a record states no usable length")
         length = int(fields["content-length"])
         block = stream.read(length)
         if len(block) < length:
@@ -45,14 +50,6 @@ def parse_records(stream: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
         yield fields, block
 
 
-def http_head() -> bytes:
-    return (
-        b"HTTP/1.1 200 OK\r\n"
-        b"Content-Type: text/html; charset=utf-8\r\n"
-        b"Transfer-Encoding: chunked\r\n\r\n"
-    )
-
-
 def chunked(payload: bytes, chunk_bytes: int) -> bytes:
     chunks = (payload[at : at + chunk_bytes] for at in range(0, len(payload), chunk_bytes))
     return b"".join(b"%x\r\n%b\r\n" % (len(chunk), chunk) for chunk in (*chunks, b""))

@@ -7,8 +7,9 @@ from pathlib import Path
 
 import pytest
 
-from ledgerloom.llm import warc
 from ledgerloom.llm.warc_format import MalformedError, http_payload, record_bytes
+from ledgerloom.llm.warc_reader import read_archives, resolve_revisits
+from ledgerloom.llm.warc_writer import Layout, write_archives
 from ledgerloom.operators.frames import from_rows
 from tests.llm.corpus import ODD_TEXTS, in_any_order, with_clashing_columns
 
@@ -43,7 +44,7 @@ def test_broken_chunks_are_noticed(body):
         http_payload(CHUNKED + body)
 
 
-@pytest.mark.parametrize("layout", [warc.Layout(), warc.Layout(20_000, 61, 7)])
+@pytest.mark.parametrize("layout", [Layout(), Layout(20_000, 61, 7)])
 def test_pages_come_back_whole(spark, tmp_path, layout):
     large, small, tied = "é" * 500, "x" * 999, "tied" * 300
     lookalike = "\r\n\r\nWARC/1.1\r\nContent-Length: 5\r\n\r\n0\r\n\r\n"
@@ -53,12 +54,14 @@ def test_pages_come_back_whole(spark, tmp_path, layout):
     urls = ["http://example.com/ü", None, "http://example.com/\r\nPage-ID: 99", ""] * 9
     rows = [(page_id, url, html) for (page_id, html, _), url in zip(pages, urls)]
     folder = str(tmp_path / "archives [1]")
-    written = warc.write_archives(pages_of(spark, rows), folder, layout)
+    written = write_archives(pages_of(spark, rows), folder, layout)
     assert {row.file for row in written.collect()} == {path.name for path in Path(folder).iterdir()}
 
-    records = warc.resolve_revisits(warc.read_archives(spark, folder)).collect()
+    records = resolve_revisits(read_archives(spark, folder)).collect()
     assert len({row.record_id for row in records}) == len(records)
-    assert all(row.stated_digest == f"sha1:{hashlib.sha1(row.payload).hexdigest()}" for row in records)
+    assert all(
+        row.stated_digest == f"sha1:{hashlib.sha1(row.payload).hexdigest()}" for row in records
+    )
     assert in_any_order(
         (row.page_id, row.payload.decode(), row.refers_to, row.record_type, row.problem)
         for row in records
@@ -67,7 +70,7 @@ def test_pages_come_back_whole(spark, tmp_path, layout):
         for page_id, html, original in pages
     )
     with pytest.raises(FileExistsError):
-        warc.write_archives(pages_of(spark, rows), folder)
+        write_archives(pages_of(spark, rows), folder)
 
 
 def test_scattered_segments_are_reassembled_and_damage_is_named(spark, tmp_path):
@@ -81,10 +84,12 @@ def test_scattered_segments_are_reassembled_and_damage_is_named(spark, tmp_path)
     ]
     random.Random(0).shuffle(records)
     note = record_bytes({"WARC-Type": "resource", "WARC-Record-ID": "note"}, b"plain")
-    (tmp_path / "a.warc").write_bytes(b"".join(records[::2]) + note + note[:-7])
+    orphan = record_bytes({"WARC-Type": "revisit", "WARC-Payload-Digest": "sha1:0"}, b"")
+    (tmp_path / "a.warc").write_bytes(b"".join(records[::2]) + orphan + note + note[:-7])
     (tmp_path / "b.warc.gz").write_bytes(b"".join(map(gzip.compress, records[1::2])))
-    found = warc.read_archives(spark, str(tmp_path)).select("record_id", "payload", "problem")
-    assert in_any_order(found.collect()) == in_any_order([
+    found = resolve_revisits(read_archives(spark, str(tmp_path)))
+    assert in_any_order(found.select("record_id", "payload", "problem").collect()) == in_any_order([
+        (None, None, "its response is missing"),
         ("whole", PAYLOAD, None),
         ("note", b"plain", None),
         ("gap", None, "segments are missing or in conflict"),
@@ -96,5 +101,5 @@ def test_scattered_segments_are_reassembled_and_damage_is_named(spark, tmp_path)
 
 
 def test_no_pages_give_no_records(spark, tmp_path):
-    assert warc.write_archives(pages_of(spark, []), str(tmp_path / "none")).isEmpty()
-    assert warc.read_archives(spark, str(tmp_path / "none")).isEmpty()
+    assert write_archives(pages_of(spark, []), str(tmp_path / "none")).isEmpty()
+    assert read_archives(spark, str(tmp_path / "none")).isEmpty()

@@ -30,7 +30,7 @@ from ledgerloom.session import materialize_by_column
 
 _COMMON_WORDS = 1 << 18
 _LONGEST_COMMON_WORD = 64
-_BLOCK_BYTES = 4 << 20
+_BLOCK_BYTES = 2 << 20
 _COUNTED_AT_ONCE = 16 << 20
 
 # The shares of the training documents after which copies are averaged. Copies that part early drift

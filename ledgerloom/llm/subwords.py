@@ -59,8 +59,10 @@ class SharedVocabulary:
 class WordEncoder:
     """Encodes words through a bounded memory of earlier ones, which starts anew when it is full."""
 
-    def __init__(self, tokenize: Callable[[pa.StringArray], Encoded], vocabulary_size: int):
-        self._tokenize = tokenize
+    def __init__(
+        self, tokenize: Callable[[pa.StringArray], Encoded], vocabulary_size: int, capacity: int
+    ):
+        self._tokenize, self._capacity = tokenize, capacity
         self._id_type = np.min_scalar_type(vocabulary_size)
         self._forget()
 
@@ -71,7 +73,7 @@ class WordEncoder:
         starts = self._offsets[entries]
         lengths = (self._offsets[entries + 1] - starts)[codes]
         ids = self._ids[ranges(starts[codes], lengths)]
-        if len(self._words) + (self._words.nbytes + self._ids.nbytes) // 256 > _REMEMBERED_WORDS:
+        if len(self._words) + (self._words.nbytes + self._ids.nbytes) // 256 > self._capacity:
             self._forget()
         return ids, np.diff(offsets_of(lengths)[offsets_of(counts)])
 
@@ -126,7 +128,7 @@ def open_tokenizer(content: bytes) -> TextEncoder:
         words = Words(texts, cut_before=_MARKS)
         return encoder.encode(words.strings().dictionary_encode(), words.counts)
 
-    encoder = WordEncoder(_WordTokenizer(tokenizer), tokenizer.get_vocab_size())
+    encoder = WordEncoder(_WordTokenizer(tokenizer), tokenizer.get_vocab_size(), _REMEMBERED_WORDS)
     added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
     probe = pa.array([_PROBE, *(f"word{mark}s" for mark in _MARKS.decode()), *added])
     agree = np.array_equal(word_by_word(probe)[0], whole_texts(probe)[0])
@@ -154,7 +156,8 @@ def open_ranks(content: bytes) -> WordEncoder:
         ids = encoding.encode_to_numpy(" " + joined.decode(errors="replace"), disallowed_special=())
         return ids, np.diff(np.flatnonzero(begins_word[ids]), append=len(ids))
 
-    return WordEncoder(tokenize, len(begins_word))
+    # This tokenizer is fast, so a small memory does.
+    return WordEncoder(tokenize, len(begins_word), _REMEMBERED_WORDS // 5)
 
 
 def with_end_ids(encoded: Encoded, end_id: int, kind: np.typing.DTypeLike) -> Encoded:

@@ -1,5 +1,7 @@
 """Words: the runs of characters between ASCII white space. A null text has none."""
 
+import ctypes
+import sys
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
 
@@ -33,8 +35,7 @@ def blocks(
         cuts = run_starts(offsets_of(lengths)[:-1] // size)
         for first, end in pairwise([*cuts, len(batch)]):
             yield batch[first:end]
-        # Arrow would keep what it has freed, and numpy cannot use that.
-        pa.default_memory_pool().release_unused()
+        _release_freed_memory()
 
 
 def hash_strings(strings: pa.Array) -> np.ndarray:
@@ -82,6 +83,13 @@ class Words:
         return np.repeat(np.cumsum(self.counts), self.counts) - np.arange(len(self.lengths))
 
 
+def _release_freed_memory() -> None:
+    """Arrow and the C library would each keep what they have freed, which the other cannot use."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def _hash_spans(content: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     padded = np.concatenate([content, np.zeros(8, np.uint8)])
     eight_bytes_from = np.ndarray(len(content) + 1, "<u8", padded, strides=1)

@@ -19,7 +19,10 @@ def scrambled(values: np.ndarray) -> np.ndarray:
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each sequence starts, followed by where the last one ends."""
-    return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
+    offsets = np.empty(len(lengths) + 1, np.int64)
+    offsets[0] = 0
+    np.cumsum(lengths, dtype=np.int64, out=offsets[1:])
+    return offsets
 
 
 def owners_of(lengths: np.ndarray) -> np.ndarray:

@@ -4,9 +4,12 @@ A position is a symbol's embedding plus its place's. One masked attention head a
 in the window, the sum is rectified, and a two-level softmax predicts the next symbol: first its
 group, then its member of that group (Goodman, 2001). That costs less than the square root of a full
 softmax, which is what makes it affordable to learn from, and score, every token of a corpus.
+
+The model is so narrow that moving its arrays costs more than computing them. Attention therefore
+works on a tile of windows at a time, and the softmax on one group, which both fit a core's cache.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from math import prod
 from typing import NamedTuple
@@ -15,9 +18,13 @@ import numpy as np
 
 from ledgerloom.llm.arrays import offsets_of, owners_of, ranges
 
-_TOKENS_AT_ONCE = 8192
+_TOKENS_PER_STEP = 8192
+_TOKENS_PER_TILE = 2816
+_SCORED_AT_ONCE = 8 * _TOKENS_PER_TILE
 # Logits are clipped here instead of being shifted by their maximum, which would cost far more.
 _SHARPEST = 30
+_BITS_PER_LOGIT = np.float32(2**23 / np.log(2))
+_BITS_OF_ONE = np.float32(2**23 * 126.96)
 
 
 @dataclass(frozen=True)
@@ -46,9 +53,10 @@ def rough_exp(logits: np.ndarray) -> np.ndarray:
 
     It writes straight into the exponent's bits (Schraudolph, 1999), in a quarter of the time.
     """
-    logits *= float(2**23 / np.log(2))
-    logits += 2**23 * 126.96
-    logits.reshape(-1).view(np.int32)[:] = logits.reshape(-1)
+    flat = logits.reshape(-1)
+    flat *= _BITS_PER_LOGIT
+    flat += _BITS_OF_ONE
+    flat.view(np.int32)[:] = flat
     return logits
 
 
@@ -75,10 +83,14 @@ class Windows(NamedTuple):
         rows[beginnings, : shape.overlap + 1] = symbols[-1]
         counted = np.arange(stride) < (lengths[texts] - firsts)[:, None]
         counted[beginnings, :lead] = False
-        return cls(rows[:, :-1], rows[:, -stride:], counted)
+        return cls(rows[:, :-1].copy(), rows[:, -stride:].copy(), counted)
+
+    def take(self, rows: np.ndarray) -> "Windows":
+        return Windows(*(part.take(rows, axis=0) for part in self))
 
-    def take(self, rows: np.ndarray | slice) -> "Windows":
-        return Windows(*(part[rows] for part in self))
+    def split(self, tokens: int) -> list["Windows"]:
+        """Consecutive parts with about so many input tokens each."""
+        return [Windows(*(part[own] for part in self)) for own in _tiles(self.inputs, tokens)]
 
 
 class AttentionModel:
@@ -90,7 +102,13 @@ class AttentionModel:
     def __init__(self, shape: Shape, group_sizes: np.ndarray, weights: np.ndarray):
         self.shape, self.group_sizes, self.weights = shape, group_sizes, weights
         self.group_of = owners_of(group_sizes).astype(np.uint8)
-        self.member_of = ranges(np.zeros_like(group_sizes), group_sizes)
+        # A group's table of logits has a row for every group, and then one for each own member.
+        groups = np.arange(len(group_sizes))
+        members = np.split(len(groups) + np.arange(shape.symbols), np.cumsum(group_sizes)[:-1])
+        self.table_outputs = np.concatenate([np.r_[groups, own] for own in members])
+        self.tables = _slices(offsets_of(len(groups) + group_sizes))
+        self.table_row_of = ranges(np.full_like(group_sizes, len(groups)), group_sizes)
+        self.levels = np.eye(2, dtype=weights.dtype).repeat([len(groups), max(group_sizes)], axis=1)
         self.causal_mask = np.tri(shape.context, dtype=weights.dtype)
         self.layers = self._split(weights)
 
@@ -106,9 +124,9 @@ class AttentionModel:
         weights = np.random.default_rng(seed).normal(0, shape.width**-0.5, count)
         model = cls(shape, sizes, weights.astype(np.float32))
         of_groups = np.bincount(model.group_of, shares)
-        for name, own in (("group", of_groups), ("member", shares / of_groups[model.group_of])):
-            model.layers[name][:, :-1] = 0
-            model.layers[name][:, -1] = np.log(own)
+        outputs = model.layers["outputs"]
+        outputs[:, :-1] = 0
+        outputs[:, -1] = np.log(np.r_[of_groups, shares / of_groups[model.group_of]])
         return model
 
     def with_weights(self, weights: np.ndarray) -> "AttentionModel":
@@ -117,14 +135,15 @@ class AttentionModel:
     def log_probabilities(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """The natural logarithm of each symbol's probability, given those before it in its text."""
         windows = Windows.cut(symbols, lengths, self.shape, self.shape.overlap)
-        step = -(-_TOKENS_AT_ONCE // windows.targets.shape[1])
-        batches = (windows.take(slice(at, at + step)) for at in range(0, len(windows.inputs), step))
-        return np.concatenate([_Pass(self, own, exact_exp).log_probabilities() for own in batches])
+        return np.concatenate([
+            _Pass(self, batch, exact_exp).log_probabilities()
+            for batch in windows.split(_SCORED_AT_ONCE)
+        ])
 
     def gradient(self, windows: Windows, exp: Callable = exact_exp) -> np.ndarray:
         """The slopes of the counted symbols' summed negative log probability."""
         slopes = np.zeros_like(self.weights)
-        _Pass(self, windows, exp).backward(self._split(slopes))
+        _Pass(self, windows, exp).add_slopes(self._split(slopes))
         return slopes
 
     def _split(self, vector: np.ndarray) -> dict[str, np.ndarray]:
@@ -152,7 +171,7 @@ class Trainer:
         waiting = self._random.permutation(len(windows.inputs))
         while len(waiting):
             self._steps += 1
-            count = -(-min(256 + self._steps**2 // 2, _TOKENS_AT_ONCE) // shape.context)
+            count = -(-min(256 + self._steps**2 // 2, _TOKENS_PER_STEP) // shape.context)
             slopes = self._model.gradient(windows.take(waiting[:count]), rough_exp)
             waiting = waiting[count:]
             self._mean_square += max(0.02, 1 / self._steps) * (slopes**2 + 1e-2 - self._mean_square)
@@ -164,10 +183,37 @@ class _Pass:
     """One batch of windows on its way through the model."""
 
     def __init__(self, model: AttentionModel, windows: Windows, exp: Callable):
+        self._model, self._windows, self._exp = model, windows, exp
+        self._tiles = _tiles(windows.inputs, _TOKENS_PER_TILE)
+        self._hidden = np.empty((*windows.targets.shape, model.shape.width), model.weights.dtype)
+        self._softmax = _TwoLevelSoftmax(model, windows, exp)
+
+    def log_probabilities(self) -> np.ndarray:
+        for tile in self._tiles:
+            self._attend(tile)
+        logs = self._softmax.log_probabilities(_flat(self._hidden))
+        return logs[self._windows.counted.ravel()].astype(np.float64)
+
+    def add_slopes(self, slopes: dict[str, np.ndarray]) -> None:
+        heads = [self._attend(tile) for tile in self._tiles]
+        d_hidden = self._softmax.backward(_flat(self._hidden), slopes).reshape(self._hidden.shape)
+        for tile in reversed(self._tiles):
+            heads.pop().backward(d_hidden[tile], slopes)
+
+    def _attend(self, tile: slice) -> "_Head":
+        return _Head(self._model, self._windows.inputs[tile], self._hidden[tile], self._exp)
+
+
+class _Head:
+    """Masked attention over a tile of windows. It fills ``hidden``, one row for each last place."""
+
+    def __init__(
+        self, model: AttentionModel, inputs: np.ndarray, hidden: np.ndarray, exp: Callable
+    ):
         self._layers = layers = model.layers
-        self._inputs, self._asking = windows.inputs, slice(-windows.targets.shape[1], None)
+        self._inputs, self._hidden, self._asking = inputs, hidden, slice(-hidden.shape[1], None)
 
-        self._vectors = vectors = layers["symbols"].take(windows.inputs, axis=0)
+        self._vectors = vectors = layers["symbols"].take(inputs, axis=0)
         vectors += layers["places"]
         self._turned = np.ascontiguousarray(vectors.mT)
         self._askers = np.ascontiguousarray(vectors[:, self._asking])
@@ -176,89 +222,84 @@ class _Pass:
         attention *= model.causal_mask[self._asking]
         attention /= _row_sums(attention)
         self._gathered = attention @ vectors
-        hidden = _times(self._gathered, layers["value"])
-        hidden += self._askers
-
-        counted = np.flatnonzero(windows.counted)
-        targets = windows.targets.ravel().take(counted)
-        self._order = np.argsort(model.group_of.take(targets), kind="stable")
-        self._rows = counted.take(self._order)
-        hidden = _flat(hidden).take(self._rows, axis=0)
-        self._is_active = (hidden > 0).astype(hidden.dtype)
-        hidden *= self._is_active
+        summed = _times(self._gathered, layers["value"])
+        summed += self._askers
+        np.maximum(summed, 0, out=hidden)
         # A constant last input of the softmaxes carries their biases.
-        hidden[:, -1], self._is_active[:, -1] = 1, 0
-        self._softmax = _TwoLevelSoftmax(model, hidden, targets.take(self._order), exp)
+        hidden[..., -1] = 1
 
-    def log_probabilities(self) -> np.ndarray:
-        in_text_order = np.empty(len(self._order))
-        in_text_order[self._order] = self._softmax.log_probabilities()
-        return in_text_order
-
-    def backward(self, slopes: dict[str, np.ndarray]) -> None:
+    def backward(self, d_hidden: np.ndarray, slopes: dict[str, np.ndarray]) -> None:
         layers, attention = self._layers, self._attention
-        d_hidden = np.zeros_like(self._askers)
-        _flat(d_hidden)[self._rows] = self._softmax.backward(slopes) * self._is_active
+        d_hidden *= (self._hidden > 0).astype(d_hidden.dtype)
+        d_hidden[..., -1] = 0
 
         d_gathered = _times(d_hidden, layers["value"].T)
         d_logits = d_gathered @ self._turned
         d_logits -= _row_sums(d_logits * attention)
         d_logits *= attention
         d_queries = d_logits @ self._vectors
-        np.dot(_flat(self._gathered).T, _flat(d_hidden), slopes["value"])
-        np.dot(_flat(self._askers).T, _flat(d_queries), slopes["query_key"])
+        slopes["value"] += _flat(self._gathered).T @ _flat(d_hidden)
+        slopes["query_key"] += _flat(self._askers).T @ _flat(d_queries)
 
         d_hidden += _times(d_queries, layers["query_key"].T)
         d_vectors = attention.mT @ d_gathered
         d_vectors += d_logits.mT @ self._queries
         d_vectors[:, self._asking] += d_hidden
-        d_vectors.sum(axis=0, out=slopes["places"])
-        cells = np.arange(slopes["symbols"].size).reshape(slopes["symbols"].shape)
-        touched = cells.take(self._inputs.ravel(), axis=0)
-        slopes["symbols"].ravel()[:] = np.bincount(touched.ravel(), d_vectors.ravel(), cells.size)
+        slopes["places"] += d_vectors.sum(axis=0)
+        _add_rows(slopes["symbols"], self._inputs.ravel(), _flat(d_vectors))
 
 
 class _TwoLevelSoftmax:
-    """The targets come sorted by group, so each group's logits are one product.
+    """Tokens are sorted by their target's group, so both levels' logits are one product a group.
 
-    All logits share one array: first a table of groups by tokens, then for each group one of its
-    members by its tokens.
+    That product is the group's table, with a column for each of its tokens. Tokens that do not
+    count are sorted last and are in no table.
     """
 
-    def __init__(
-        self, model: AttentionModel, hidden: np.ndarray, targets: np.ndarray, exp: Callable
-    ):
-        self._layers, self._hidden = model.layers, hidden
-        sizes, count = model.group_sizes, len(targets)
-        groups, tokens = model.group_of.take(targets).astype(np.intp), np.arange(count)
-        firsts, members = np.searchsorted(groups, np.arange(len(sizes) + 1)), offsets_of(sizes)
-        widths = np.diff(firsts)
-        cells = len(sizes) * count + offsets_of(sizes * widths)
-        self._parts = [("group", slice(len(sizes)), slice(count))]
-        self._parts += [("member", *own) for own in zip(_slices(members), _slices(firsts))]
-
-        places, heights = [slice(cells[0]), *_slices(cells)], [len(sizes), *sizes.tolist()]
-        self._shares = np.empty(cells[-1], hidden.dtype)
-        self._tables = [self._shares[own].reshape(rows, -1) for own, rows in zip(places, heights)]
-        for (name, rows, own), logits in zip(self._parts, self._tables):
-            self._layers[name][rows].dot(hidden[own].T, logits)
-        exp(_clipped(self._shares))
-        for odds in self._tables:
-            odds /= np.add.reduce(odds)
-        member_row = cells.take(groups) + model.member_of.take(targets) * widths.take(groups)
-        self._chosen = np.stack([groups * count, member_row - firsts.take(groups)]) + tokens
-
-    def log_probabilities(self) -> np.ndarray:
-        return np.log(self._shares.take(self._chosen)).sum(axis=0)
-
-    def backward(self, slopes: dict[str, np.ndarray]) -> np.ndarray:
-        """Fill in the slopes of both levels, and return those of their input."""
-        self._shares[self._chosen] -= 1
-        d_hidden = {name: np.empty_like(self._hidden) for name in ("group", "member")}
-        for (name, rows, own), errors in zip(self._parts, self._tables):
-            errors.dot(self._hidden[own], slopes[name][rows])
-            errors.T.dot(self._layers[name][rows], d_hidden[name][own])
-        return d_hidden["group"] + d_hidden["member"]
+    def __init__(self, model: AttentionModel, windows: Windows, exp: Callable):
+        self._model, self._exp, self._groups = model, exp, len(model.group_sizes)
+        self._outputs = model.layers["outputs"].take(model.table_outputs, axis=0)
+        targets, tokens = windows.targets.ravel(), np.arange(windows.targets.size)
+        groups = model.group_of.take(targets)
+        groups[~windows.counted.ravel()] = self._groups
+        self._order = np.argsort(groups, kind="stable")
+        self._sorted_place = np.empty_like(tokens)
+        self._sorted_place[self._order] = tokens
+        widths = np.bincount(groups, minlength=self._groups + 1)
+        firsts = offsets_of(widths)
+        *self._columns, self._uncounted = _slices(firsts)
+        rows = model.table_row_of.take(targets.take(self._order))
+        self._target_cells = rows * widths.repeat(widths) + tokens - firsts[:-1].repeat(widths)
+
+    def log_probabilities(self, hidden: np.ndarray) -> np.ndarray:
+        shares, totals = np.ones((2, 2, len(hidden)), hidden.dtype)
+        for group, (rows, own) in enumerate(zip(self._model.tables, self._columns)):
+            inputs = hidden.take(self._order[own], axis=0)
+            odds, totals[:, own] = self._table(self._outputs[rows], inputs)
+            shares[0, own], shares[1, own] = odds[group], odds.take(self._target_cells[own])
+        return np.log(shares / totals).sum(axis=0).take(self._sorted_place)
+
+    def backward(self, hidden: np.ndarray, slopes: dict[str, np.ndarray]) -> np.ndarray:
+        """Add the slopes of both levels, and return those of their input."""
+        d_hidden, d_outputs = np.empty_like(hidden), np.empty_like(self._outputs)
+        d_hidden[self._uncounted] = 0
+        for group, (rows, own) in enumerate(zip(self._model.tables, self._columns)):
+            outputs, inputs = self._outputs[rows], hidden.take(self._order[own], axis=0)
+            errors, totals = self._table(outputs, inputs)
+            np.reciprocal(totals, out=totals)
+            errors[: self._groups] *= totals[0]
+            errors[self._groups :] *= totals[1]
+            errors[group] -= 1
+            errors.ravel()[self._target_cells[own]] -= 1
+            np.matmul(errors, inputs, d_outputs[rows])
+            np.matmul(errors.T, outputs, d_hidden[own])
+        _add_rows(slopes["outputs"], self._model.table_outputs, d_outputs)
+        return d_hidden.take(self._sorted_place, axis=0)
+
+    def _table(self, outputs: np.ndarray, inputs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """A group's odds, and each token's sums of them on the two levels."""
+        odds = self._exp(_clipped(outputs @ inputs.T.copy()))
+        return odds, self._model.levels[:, : len(odds)] @ odds
 
 
 def _layer_shapes(shape: Shape, groups: int) -> dict[str, tuple[int, int]]:
@@ -267,8 +308,7 @@ def _layer_shapes(shape: Shape, groups: int) -> dict[str, tuple[int, int]]:
         "places": shape.context,
         "query_key": shape.width,
         "value": shape.width,
-        "group": groups,
-        "member": shape.symbols,
+        "outputs": groups + shape.symbols,
     }
     return {name: (count, shape.width) for name, count in rows.items()}
 
@@ -277,6 +317,20 @@ def _slices(offsets: np.ndarray) -> list[slice]:
     return list(map(slice, offsets[:-1].tolist(), offsets[1:].tolist()))
 
 
+def _tiles(inputs: np.ndarray, tokens: int) -> list[slice]:
+    step = -(-tokens // inputs.shape[1])
+    return [slice(at, at + step) for at in range(0, len(inputs), step)]
+
+
+def _add_rows(table: np.ndarray, places: np.ndarray, rows: np.ndarray) -> None:
+    """Add rows at places that may repeat. As complex numbers, two cells go in one addition."""
+    if table.shape[1] % 2 == 0:
+        pairs = np.result_type(table, np.complex64)
+        table, rows = table.view(pairs), rows.view(pairs)
+    cells = np.arange(table.size).reshape(table.shape).take(places, axis=0)
+    np.add.at(table.ravel(), cells.ravel(), rows.ravel())
+
+
 def _clipped(logits: np.ndarray) -> np.ndarray:
     return logits.clip(-_SHARPEST, _SHARPEST, out=logits)
 
@@ -286,7 +340,7 @@ def _flat(batch: np.ndarray) -> np.ndarray:
 
 
 def _times(batch: np.ndarray, matrix: np.ndarray) -> np.ndarray:
-    return np.dot(_flat(batch), matrix).reshape(batch.shape)
+    return (_flat(batch) @ np.ascontiguousarray(matrix)).reshape(batch.shape)
 
 
 def _row_sums(batch: np.ndarray) -> np.ndarray:

@@ -81,7 +81,8 @@ def score_documents(
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, "ids"):
             ids, lengths = from_binaries(block["ids"], np.min_scalar_type(end_id))
-            per_token = model.log_probabilities(symbol_of[ids], lengths) + log_shares[ids]
+            per_token = model.log_probabilities(symbol_of.take(ids), lengths)
+            per_token += log_shares.take(ids)
             scores = np.add.reduceat(per_token, offsets_of(lengths)[:-1]) / np.log(10)
             scored = block.drop_columns("ids").append_column("score", pa.array(scores))
             yield scored.append_column("n_subwords", pa.array(lengths))
@@ -139,12 +140,15 @@ def _encoded(texts: DataFrame, counts: _WordCounts, ranks_path: str, end_id: int
     common = spark.sparkContext.broadcast(_commonest(counts.table).toArrow().combine_chunks())
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        common_scores = np.log10(2 * np.append(common.value["uses"].to_numpy(), 0) + 1)
+        common_scores = np.log10(2 * common.value["uses"].to_numpy() + 1)
         for block in blocks(batches, size=_BLOCK_BYTES):
             split = Words(block["text"], lower=True)
             words, owners = split.strings().dictionary_encode(), owners_of(split.counts)
-            places = pc.index_in(words.dictionary, common.value["word"]).fill_null(-1).to_numpy()
-            scores = common_scores[places][words.indices.to_numpy()]
+            # A block has fewer words than the common list, so they make the cheaper hash table.
+            places = pc.index_in(common.value["word"], words.dictionary).fill_null(-1).to_numpy()
+            of_distinct = np.zeros(len(words.dictionary) + 1)
+            of_distinct[places] = common_scores
+            scores = of_distinct.take(words.indices.to_numpy())
             n_rare = np.bincount(owners[scores == 0], minlength=len(block))
             ids = vocabulary.opened().encode(words, split.counts)
             yield pa.record_batch({
@@ -190,7 +194,7 @@ def _train(
         trainer, tokens = Trainer(copy, learning_rate, seed), 0
         for block in blocks(batches, "ids"):
             ids, lengths = from_binaries(block["ids"], id_type)
-            trainer.learn(symbol_of[ids], lengths)
+            trainer.learn(symbol_of.take(ids), lengths)
             tokens += len(ids)
         return tokens * np.append(1.0, copy.weights)
 

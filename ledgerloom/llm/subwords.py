@@ -21,7 +21,7 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import WhitespaceSplit
 
-from ledgerloom.llm.arrays import as_lists, offsets_of, ranges
+from ledgerloom.llm.arrays import as_binaries, as_lists, from_binaries, offsets_of, ranges
 from ledgerloom.llm.words import Words, hash_strings
 
 # The ids of some strings, end to end, and how many each string has.
@@ -69,10 +69,10 @@ class WordEncoder:
     def encode(self, words: pa.DictionaryArray, counts: np.ndarray) -> Encoded:
         """The ids of texts that have ``counts`` of the ``words`` each."""
         entries = self._entries(words.dictionary)
-        codes = words.indices.to_numpy()
         starts = self._offsets[entries]
-        lengths = (self._offsets[entries + 1] - starts)[codes]
-        ids = self._ids[ranges(starts[codes], lengths)]
+        sizes = self._offsets[entries + 1] - starts
+        of_distinct = as_binaries(self._ids[ranges(starts, sizes)], sizes)
+        ids, lengths = from_binaries(of_distinct.take(words.indices), self._id_type)
         if len(self._words) + (self._words.nbytes + self._ids.nbytes) // 256 > self._capacity:
             self._forget()
         return ids, np.diff(offsets_of(lengths)[offsets_of(counts)])

@@ -205,8 +205,12 @@ def _train(
     model = AttentionModel.untrained(shape, symbol_frequencies, seed)
 
     lot = F.pmod(F.xxhash64(F.lit(seed), "row"), F.lit(1024)) / 1024
+    partitions = training.rdd.getNumPartitions()
+    cores = training.sparkSession.sparkContext.defaultParallelism
     for (first, end), learning_rate in zip(pairwise((0, *_PHASE_ENDS)), _LEARNING_RATES):
-        own = training.where((first <= lot) & (lot < end))
+        # A short phase has fewer copies, so that each learns enough to be worth sending back.
+        copies = max(cores, math.ceil(partitions * end))
+        own = training.where((first <= lot) & (lot < end)).coalesce(copies)
         sums = _summed_over_tasks(own, improve, 1 + len(model.weights))
         if sums[0]:
             model = model.with_weights((sums[1:] / sums[0]).astype(np.float32))

@@ -30,6 +30,7 @@ TextEncoder = Callable[[pa.Array], Encoded]
 
 # About 70 MB in a worker.
 _REMEMBERED_WORDS = 1_500_000
+_KEPT_SHARE = 0.75
 _WORDS_PER_CALL = 256
 _MARKS = b".,;:!?)*#$%&"
 _PROBE = "It's  a\tprobe,\n 12 words (or fewer)!"
@@ -57,24 +58,31 @@ class SharedVocabulary:
 
 
 class WordEncoder:
-    """Encodes words through a bounded memory of earlier ones, which starts anew when it is full."""
+    """Encodes words through a bounded memory of earlier ones. When full, it drops the rarest."""
 
     def __init__(
         self, tokenize: Callable[[pa.StringArray], Encoded], vocabulary_size: int, capacity: int
     ):
         self._tokenize, self._capacity = tokenize, capacity
         self._id_type = np.min_scalar_type(vocabulary_size)
-        self._forget()
+        # The empty word under the highest hash lets every search end on some entry.
+        self._hashes = np.array([np.iinfo(np.uint64).max], np.uint64)
+        self._entry_of_hash = np.zeros(1, np.int32)
+        self._words = pa.array([""])
+        self._uses = np.zeros(1, np.int32)
+        self._offsets = np.zeros(2, np.int64)
+        self._ids = np.zeros(0, self._id_type)
 
     def encode(self, words: pa.DictionaryArray, counts: np.ndarray) -> Encoded:
         """The ids of texts that have ``counts`` of the ``words`` each."""
         entries = self._entries(words.dictionary)
+        self._uses[entries] += 1
         starts = self._offsets[entries]
         sizes = self._offsets[entries + 1] - starts
         of_distinct = as_binaries(self._ids[ranges(starts, sizes)], sizes)
         ids, lengths = from_binaries(of_distinct.take(words.indices), self._id_type)
-        if len(self._words) + (self._words.nbytes + self._ids.nbytes) // 256 > self._capacity:
-            self._forget()
+        if _room(len(self._words), self._words.nbytes + self._ids.nbytes) > self._capacity:
+            self._forget_rare_words()
         return ids, np.diff(offsets_of(lengths)[offsets_of(counts)])
 
     def _entries(self, distinct: pa.StringArray) -> np.ndarray:
@@ -91,19 +99,28 @@ class WordEncoder:
             self._hashes = np.insert(self._hashes, places[new], hashes[new])
             self._entry_of_hash = np.insert(self._entry_of_hash, places[new], entries[new])
             self._words = pa.concat_arrays([self._words, distinct.take(new)])
+            self._uses = np.concatenate([self._uses, np.zeros(len(new), np.int32)])
             self._offsets = np.concatenate([self._offsets, len(self._ids) + np.cumsum(lengths)])
             self._ids = np.concatenate([self._ids, ids.astype(self._id_type)])
         in_given_order = np.empty_like(entries)
         in_given_order[order] = entries
         return in_given_order
 
-    def _forget(self) -> None:
-        # The empty word under the highest hash lets every search end on some entry.
-        self._hashes = np.array([np.iinfo(np.uint64).max], np.uint64)
-        self._entry_of_hash = np.zeros(1, np.int32)
-        self._words = pa.array([""])
-        self._offsets = np.zeros(2, np.int64)
-        self._ids = np.zeros(0, self._id_type)
+    def _forget_rare_words(self) -> None:
+        """Keep the words that most calls used, then the newest. Past calls count half from now."""
+        sizes = np.diff(self._offsets)
+        room = _room(1, pc.binary_length(self._words).to_numpy() + sizes * self._ids.itemsize)
+        by_use = np.argsort(self._uses, kind="stable")[::-1]
+        is_kept = np.zeros(len(sizes), bool)
+        is_kept[by_use] = np.cumsum(room[by_use]) <= self._capacity * _KEPT_SHARE
+        is_kept[0] = True
+        stays = is_kept[self._entry_of_hash]
+        self._hashes = self._hashes[stays]
+        self._entry_of_hash = np.cumsum(is_kept, dtype=np.int32)[self._entry_of_hash[stays]] - 1
+        self._words = self._words.filter(is_kept)
+        self._uses = self._uses[is_kept] // 2
+        self._offsets = offsets_of(sizes[is_kept])
+        self._ids = self._ids[np.repeat(is_kept, sizes)]
 
 
 def open_tokenizer(content: bytes) -> TextEncoder:
@@ -165,6 +182,11 @@ def with_end_ids(encoded: Encoded, end_id: int, kind: np.typing.DTypeLike) -> En
     return np.insert(ids.astype(kind, copy=False), np.cumsum(lengths), end_id), lengths + 1
 
 
+def _room(words: int, size: int | np.ndarray) -> float | np.ndarray:
+    """How much of a memory's capacity words take that have ``size`` bytes with their ids."""
+    return words + size / 256
+
+
 class _WordTokenizer:
     """Tokenizes single words, each by the cheapest call that tells where its ids end.
 

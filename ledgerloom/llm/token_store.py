@@ -10,13 +10,20 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.arrays import as_lists, offsets_of
+from ledgerloom.llm.arrays import as_binaries, as_lists, from_binaries, offsets_of
 from ledgerloom.llm.staging import id_and_text
-from ledgerloom.llm.subwords import SharedVocabulary, open_tokenizer, with_end_ids
+from ledgerloom.llm.subwords import (
+    Encoded,
+    SharedVocabulary,
+    TextEncoder,
+    open_tokenizer,
+    with_end_ids,
+)
 from ledgerloom.llm.words import blocks
 from ledgerloom.operators.lookups import lookup
 from ledgerloom.sources.files import without_wildcards
@@ -46,7 +53,7 @@ def write_tokens(
     def encode_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         written = 0
         for block in blocks(batches, size=_BLOCK_BYTES):
-            ids, lengths = with_end_ids(vocabulary.opened()(block["text"]), end_id, np.int32)
+            ids, lengths = _encode_runs(vocabulary.opened(), block["text"], end_id)
             yield pa.record_batch({
                 "doc_id": block["doc_id"],
                 "shard": np.full(len(block), TaskContext.get().partitionId(), np.int32),
@@ -92,3 +99,13 @@ def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
     return stored.join(lookup(shard_starts), "shard").select(
         "doc_id", (F.col("start") + F.col("start_in_shard")).alias("start"), "n_tokens", "ids"
     )
+
+
+def _encode_runs(encode: TextEncoder, texts: pa.Array, end_id: int) -> Encoded:
+    """The ids of all texts. A run of equal ones, such as a mix's repeats, is encoded once."""
+    texts = texts.fill_null("")
+    begins_run = np.append(True, pc.not_equal(texts[1:], texts[:-1]))
+    encoded = with_end_ids(encode(texts.filter(begins_run)), end_id, np.int32)
+    if begins_run.all():
+        return encoded
+    return from_binaries(as_binaries(*encoded).take(np.cumsum(begins_run) - 1), np.int32)

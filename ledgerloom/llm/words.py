@@ -16,14 +16,20 @@ from ledgerloom.llm.arrays import GOLDEN, from_binaries, offsets_of, run_starts,
 
 BLOCK_BYTES = 1 << 20
 
-_WORD = r"[^\x20\x09-\x0D]+"
+_CONTROL_BLANK = r"[\x09-\x0D]"
+_BLANK_BEFORE_BLANK = r"\s(?=\s)"
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 # Longer words are too few to be worth hashing side by side.
 _SHORT_WORD = 48
 
 
 def word_count(text: Column) -> Column:
-    return F.coalesce(F.regexp_count(text, F.lit(_WORD)), F.lit(0)).cast("bigint")
+    """Counted from the white space, because Spark copies every match of a pattern to count it."""
+    space = F.lit(" ")
+    spaces = F.octet_length(text) - F.octet_length(F.replace(text, space))
+    pieces = 1 + spaces + F.regexp_count(text, F.lit(_CONTROL_BLANK))
+    empty_pieces = F.regexp_count(F.concat(space, text, space), F.lit(_BLANK_BEFORE_BLANK))
+    return F.coalesce(pieces - empty_pieces, F.lit(0)).cast("bigint")
 
 
 def blocks(

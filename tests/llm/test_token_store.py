@@ -11,7 +11,8 @@ import pytest
 from pyarrow import orc
 from tokenizers import Tokenizer
 
-from ledgerloom.llm import queries, subwords
+from ledgerloom.llm import queries, subwords, token_store
+from ledgerloom.llm.arrays import from_binaries
 from ledgerloom.llm.subwords import vocabulary_path
 from ledgerloom.llm.token_store import read_tokens, write_tokens
 from tests.llm.corpus import ODD_TEXTS, documents, in_any_order, prose
@@ -30,6 +31,36 @@ def test_remembered_words_give_the_tokenizers_own_ids(monkeypatch, name):
         assert (list(ids), list(lengths)) == (sum(expected, []), list(map(len, expected)))
 
 
+def test_a_full_memory_keeps_common_words_and_drops_rare_ones():
+    tokenized = []
+
+    def tokenize(words):
+        tokenized.extend(words.to_pylist())
+        return words.cast(pa.int32()).to_numpy(), np.ones(len(words), int)
+
+    encoder = subwords.WordEncoder(tokenize, vocabulary_size=2000, capacity=100)
+    for first_rare in [*range(100, 1100, 20), 100]:
+        numbers = [7, *range(first_rare, first_rare + 20)]
+        words = pa.array(map(str, numbers)).dictionary_encode()
+        assert list(encoder.encode(words, np.array([len(numbers)]))[0]) == numbers
+    assert tokenized.count("7") == 1
+    assert tokenized.count("100") == 2
+
+
+def test_a_run_of_equal_texts_is_encoded_once():
+    encoded = []
+
+    def encode(texts):
+        encoded.extend(texts.to_pylist())
+        return from_binaries(texts, np.uint8)
+
+    texts = pa.array(["ab", "ab", "ab", None, "", "c", "ab"])
+    ids, lengths = token_store._encode_runs(encode, texts, 2)
+    assert encoded == ["ab", "", "c", "ab"]
+    assert list(lengths) == [3, 3, 3, 1, 1, 2, 3]
+    assert list(ids) == [*[97, 98, 2] * 3, 2, 2, 99, 2, 97, 98, 2]
+
+
 def test_all_rows_come_back_in_id_order_with_their_checksums(spark, settings):
     settings("spark.sql.adaptive.coalescePartitions.enabled", "false")
     texts = [*(" ".join(prose(n, n)) for n in (*range(100), 40_000)), *ODD_TEXTS]

@@ -4,8 +4,8 @@ import random
 
 import pyarrow as pa
 
-from ledgerloom.llm.words import Words, blocks, hash_strings
-from tests.llm.corpus import ODD_TEXTS, words_of
+from ledgerloom.llm.words import Words, blocks, hash_strings, word_count
+from tests.llm.corpus import ODD_TEXTS, documents, words_of
 
 
 def test_words_are_those_of_the_pattern_and_never_span_two_texts():
@@ -20,6 +20,14 @@ def test_words_are_those_of_the_pattern_and_never_span_two_texts():
         assert list(words.hashes()) == list(hash_strings(words.strings()))
 
 
+def test_words_are_counted_between_any_ascii_white_space(spark):
+    draw, characters = random.Random(0), "aé  \t\n\x0b\x0c\r\x08\x0e\x1c\x85\xa0\u2028"
+    texts = ["".join(draw.choices(characters, k=draw.randrange(9))) for _ in range(2000)]
+    docs = documents(spark, list(enumerate([*texts, *ODD_TEXTS, None])))
+    for text, count in docs.select("text", word_count(docs.text)).collect():
+        assert count == len(words_of(text))
+
+
 def test_every_byte_of_a_word_changes_its_hash():
     words = {
         "a" * at + odd + "a" * rest for at in range(60) for rest in range(20) for odd in "ab\x00"

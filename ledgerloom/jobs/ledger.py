@@ -6,7 +6,7 @@ Beside the effective ``category`` each row keeps its ``rule_category`` and its h
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom import __version__
@@ -123,14 +123,13 @@ def recategorize(store: Store, rules: RuleBook) -> Store:
         months=F.collect_set("month"),
     )
     months = changes.measured["months"]
-    new_categories = changes.joinable.select("line_id", "new_category")
-    rows = _with_changes(store.read("ledger", months), new_categories, "rule_category")
+    new_categories = changes.rows.select("line_id", "month", "new_category")
     moves = changes.rows.groupBy("old_category", "new_category").agg(
         F.count("*").alias("transactions")
     )
     store.commit(
         {
-            "ledger": Write(rows, "month", months),
+            "ledger": _rewritten(store, months, new_categories, "rule_category"),
             "category_changes": changes.rows,
             "category_moves": moves,
             "blank_rules": blank,
@@ -155,8 +154,7 @@ def apply_corrections(store: Store, labels: DataFrame) -> Store:
     )
     months = changes.measured["months"]
     if months:
-        rows = _with_changes(store.read("ledger", months), changes.joinable.drop("month"), "label")
-        store.commit({"ledger": Write(rows, "month", months)}, has_labels=True)
+        store.commit({"ledger": _rewritten(store, months, changes.rows, "label")}, has_labels=True)
     return store
 
 
@@ -167,9 +165,30 @@ def _unlabeled(rows: DataFrame) -> DataFrame:
 
 def _with_changes(rows: DataFrame, changes: DataFrame, column: str) -> DataFrame:
     """The rows with one column replaced where ``changes`` has a line id and a new value."""
+    joined = rows.join(changes.toDF("line_id", "new_value"), "line_id", "left")
+    return _with_new_values(joined, column)
+
+
+def _rewritten(store: Store, months: list[str], changes: DataFrame, column: str) -> Write:
+    """Stored months with one column replaced where ``changes`` has a line id, month and new value.
+
+    Sorting by month and line id both puts each change beside its row and lays out the new files,
+    so the rows are shuffled once however many change. A join would shuffle them for itself first.
+    """
+    rows, line = store.read("ledger", months), ["month", "line_id"]
+    merged = (
+        rows.unionByName(changes.toDF("line_id", "month", "change"), allowMissingColumns=True)
+        .repartitionByRange(*line)
+        .withColumn("new_value", F.max("change").over(Window.partitionBy(*line)))
+        .where(F.isnull("change"))
+        .drop("change")
+    )
+    return Write(_with_new_values(merged, column), "month", months, arranged=True)
+
+
+def _with_new_values(rows: DataFrame, column: str) -> DataFrame:
     return (
-        rows.join(changes.toDF("line_id", "new_value"), "line_id", "left")
-        .withColumn(column, F.coalesce("new_value", column))
+        rows.withColumn(column, F.coalesce("new_value", column))
         .withColumn("category", F.coalesce("label", "rule_category"))
         .drop("new_value")
     )

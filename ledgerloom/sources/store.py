@@ -27,12 +27,14 @@ class Write:
     """Rows for one table.
 
     ``partition_by`` names a column of numbers or months. ``replacing`` lists the partitions whose
-    old rows go; ``None`` replaces the whole table.
+    old rows go; ``None`` replaces the whole table. Rows that are ``arranged`` already lie in
+    ranges of that column, and are written without another shuffle.
     """
 
     rows: DataFrame
     partition_by: str | None = None
     replacing: Sequence | None = None
+    arranged: bool = False
 
 
 def append(rows: DataFrame, partition_by: str | None = None) -> Write:
@@ -134,8 +136,8 @@ class Store:
             added = {"": version}
         else:
             # Rebalancing gathers a small partition in one file and spreads a large one over many.
-            rebalanced = rows.hint("rebalance", write.partition_by)
-            rebalanced.write.parquet(path, partitionBy=write.partition_by)
+            arranged = rows if write.arranged else rows.hint("rebalance", write.partition_by)
+            arranged.write.parquet(path, partitionBy=write.partition_by)
             names = [name for name in self._files.names(path) if "=" in name]
             added = {name.partition("=")[2]: f"{version}/{name}" for name in names}
         for value, folder in added.items():

@@ -6,10 +6,13 @@ from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from ledgerloom.jobs import reports
+from ledgerloom.jobs.ledger import apply_corrections, build, recategorize
 from ledgerloom.operators import balances, outliers
+from ledgerloom.operators.categorize import RuleBook
 from ledgerloom.operators.lookups import BROADCAST_SETTING, lookup
 from ledgerloom.plans import catalog, inputs
 from ledgerloom.session import (
@@ -20,6 +23,9 @@ from ledgerloom.session import (
     shared_folder,
     working_copy,
 )
+from ledgerloom.sources.rules import rules_from_mapping
+from ledgerloom.sources.tables import InputTables
+from tests.support import NOON, frame_of, line, tuples, write_tables
 
 MONEY_CELLS = {"withdrawal_amt", "deposit_amt"}
 
@@ -84,6 +90,29 @@ def test_reports_read_the_ledger_few_times(spark, awkward_dir, tmp_path, report,
     assert rows_read.value == scans * ledger.count()
 
 
+def test_changes_too_many_to_broadcast_shuffle_the_ledger_once(
+    spark, settings, plan_of, rules, tmp_path, monkeypatch
+):
+    lines = [line(1, narration="XYZ"), line(2, narration="TEA"), line(3, narration="TEA")]
+    tables = InputTables(spark, write_tables(tmp_path / "data", statement_lines=lines))
+    store = build(tables, rules, str(tmp_path / "ledger"))
+    shuffles, write = [], DataFrameWriter.parquet
+
+    def counting(writer, path, **options):
+        if path.startswith(f"{store.folder}/ledger/"):
+            shuffles.append(len(re.findall(r"\) Exchange\nInput .*narration", plan_of(writer._df))))
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", counting)
+    settings(BROADCAST_SETTING, "0")
+    labels = [{"line_id": 2, "category": "Gifts", "labeled_at": NOON}]
+    apply_corrections(store, frame_of(spark, "category_labels", labels))
+    recategorize(store, RuleBook(rules_from_mapping(spark, {"Drinks": ["TEA"]})))
+    assert shuffles == [1, 1]
+    expected = [(1, "Uncategorized"), (2, "Gifts"), (3, "Drinks")]
+    assert tuples(store.read("ledger"), "line_id", "category") == expected
+
+
 def test_a_working_copy_is_removed_afterwards(spark):
     with working_copy(spark.range(3)) as rows:
         folder = Path(urlparse(rows.inputFiles()[0]).path).parent

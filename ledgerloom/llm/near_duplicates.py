near_duplicate_groups: don't search again for pairs already compared

Symptom: Grouping near copies took 356 CPU seconds a GB and shuffled three times its input.
Evidence: Counting and ranking the shingles of 22,293 unsettled texts took 46 % of the JVM's CPU, though most of them only differed from a bucket's centre, with which they had just been compared.
Fix: A bucket stays open only if its texts other than the centre lie in different groups, which leaves 9,854 to search and loses no link; the pipeline's near-duplicate stage shares this code.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 712 -> 493 s, shuffle 2.36 -> 1.15 GB, spill 0.00 -> 0.00 GB, read 2.42 -> 2.06 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 235 -> 101 MB; at 6 GB of input CPU 10478 -> 4641 s, shuffle 62.08 -> 36.15 GB, spill 2.56 -> 0.00 GB, read 24.25 -> 20.90 GB, longest task 185 -> 58 s, peak JVM execution memory of a task 973 -> 671 MB; with hot keys, at 0.6 GB of input CPU 1114 -> 671 s, shuffle 1.04 -> 0.94 GB, spill 0.00 -> 0.00 GB, read 1.10 -> 1.02 GB, longest task 44 -> 20 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -4,8 +4,9 @@
 2. Nodes that agree in a whole band of registers share a *bucket*.
 3. Each node is compared with the most central node of each of its buckets. This links a group of
    any size with linearly many comparisons.
-4. A bucket whose nodes are then in one component can add nothing. For the nodes of the others,
-   :mod:`ledgerloom.llm.missed_links` finds every link that is still missing.
+4. That leaves only the pairs of a bucket's other nodes, so it can add nothing if these are then in
+   one component. Where they are not, :mod:`ledgerloom.llm.missed_links` finds every link that is
+   still missing among them.
 
 No bucket is capped, and every link is confirmed on the full sets.
 """
@@ -79,8 +80,10 @@ def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
     members = _bucket_members(nodes, similarity)
     sets = _full_sets(texts, nodes.join(members, "node", "semi"), similarity)
 
-    links = materialize_by_column(_confirmed(_pairs_with_centres(members), sets, similarity))
-    unsettled = _in_split_buckets(_with_component(members, components(links)))
+    pairs = materialize_by_column(_pairs_with_centres(members))
+    links = materialize_by_column(_confirmed(pairs.select("a", "b").distinct(), sets, similarity))
+    around_centres = pairs.select("bucket", F.col("a").alias("node"))
+    unsettled = _in_split_buckets(_with_component(around_centres, components(links)))
     linked = components(links.union(missed_links(sets.join(unsettled, "node"), similarity)))
 
     grouped = _with_component(nodes, linked)
@@ -140,7 +143,10 @@ def _bucket_members(nodes: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _pairs_with_centres(members: DataFrame) -> DataFrame:
-    """A bucket's centre is its node with the most company in all bands, typically the original."""
+    """``(bucket, a, b)`` for each bucket's centre ``b`` with each of its other nodes ``a``.
+
+    The centre is the node with the most company in all bands, typically the original.
+    """
     company = members.groupBy("node").agg(F.sum("bucket_size").alias("company"))
     centres = (
         members.join(company, "node")
@@ -150,8 +156,7 @@ def _pairs_with_centres(members: DataFrame) -> DataFrame:
     return (
         members.join(lookup(centres), "bucket")
         .where(F.col("node") != F.col("centre"))
-        .select(F.col("node").alias("a"), F.col("centre").alias("b"))
-        .distinct()
+        .select("bucket", F.col("node").alias("a"), F.col("centre").alias("b"))
     )
 
 

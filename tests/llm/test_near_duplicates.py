@@ -3,11 +3,12 @@
 import random
 from fractions import Fraction
 from itertools import combinations
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 
-from ledgerloom.llm import missed_links, setsketch
+from ledgerloom.llm import missed_links, near_duplicates, setsketch
 from ledgerloom.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
 from ledgerloom.llm.shingles import Similarity
 from tests.llm.corpus import ODD_TEXTS, documents, edited, in_any_order, prose, words_of
@@ -86,6 +87,19 @@ def test_groups_equal_those_of_all_pairs(spark, monkeypatch, similarity):
     assert in_any_order(found) == in_any_order(by_all_pairs(rows, similarity))
 
 
+def test_texts_that_were_compared_already_are_not_searched_again(spark):
+    originals = [prose(number, 200) for number in range(20)]
+    near_misses = [edited(words, range(20, 200, 30), "miss") for words in originals]
+    rows = list(enumerate([*map(" ".join, originals + near_misses), *ODD_TEXTS]))
+    rows += [rows[0], (None, rows[1][1]), (2, "another text")]
+    similarity = Similarity(3, 0.85)
+
+    with patch.object(near_duplicates, "missed_links", wraps=missed_links.missed_links) as search:
+        found = group_near_duplicates(documents(spark, rows), similarity).collect()
+    assert in_any_order(found) == in_any_order(by_all_pairs(rows, similarity))
+    assert search.call_args.args[0].count() == 0
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     text, near = " ".join(prose(0, 100)), " ".join(prose(0, 99))
     staying = [(1, text), (4, None), (5, ""), (None, "alone"), (1, "same id")]

near_duplicate_groups: estimate the similarity of many pairs at once

Symptom: The search for missed links took 21 task seconds for fewer than 20,000 rows, nearly all in Python.
Evidence: Three quarters of its profile was the likelihood search, run once for every text on arrays so short that numpy's call overhead outweighed the arithmetic.
Fix: Consecutive texts share one estimate of at most 8,192 pairs (4 MiB of registers); bands, the likelihood test and the comparison of full sets decide as before and give the same links.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 712 -> 493 s, shuffle 2.36 -> 1.15 GB, spill 0.00 -> 0.00 GB, read 2.42 -> 2.06 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 235 -> 101 MB; at 6 GB of input CPU 10478 -> 4641 s, shuffle 62.08 -> 36.15 GB, spill 2.56 -> 0.00 GB, read 24.25 -> 20.90 GB, longest task 185 -> 58 s, peak JVM execution memory of a task 973 -> 671 MB; with hot keys, at 0.6 GB of input CPU 1114 -> 671 s, shuffle 1.04 -> 0.94 GB, spill 0.00 -> 0.00 GB, read 1.10 -> 1.02 GB, longest task 44 -> 20 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -11,6 +11,9 @@ nodes. The largest component has chunks of its own, which never meet each other,
 copies with a few near misses costs time in proportion to its size.
 """
 
+from collections.abc import Iterator
+from itertools import batched
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -25,6 +28,8 @@ from ledgerloom.operators.lookups import lookup
 from ledgerloom.session import materialize_by_column
 
 _SHINGLES_PER_CHUNK = 400_000
+# The registers of this many pairs take 4 MiB.
+_PAIRS_AT_ONCE = 8192
 
 
 def missed_links(sets: DataFrame, similarity: Similarity) -> DataFrame:
@@ -109,16 +114,25 @@ def _joining_links(rows: pa.Table, similarity: Similarity) -> pa.Table:
         is_own[own] = False
         return np.diff(offsets_of(found)[offsets_of(sizes[partners])])
 
-    links = []
-    for row in range(len(rows)):
+    def candidates(row: int) -> np.ndarray:
         partners = np.flatnonzero((component[:row] != component[row]) & (chunk[:row] == other[row]))
-        partners = partners[(bands[partners] == bands[row]).any(axis=1)]
-        if not len(partners):
-            continue
-        estimate = setsketch.JointEstimate(
-            registers[row], registers[partners], sizes[row], sizes[partners]
-        )
-        partners = partners[estimate.may_reach(similarity.threshold)]
+        return partners[(bands[partners] == bands[row]).any(axis=1)]
+
+    def likely_partners() -> Iterator[tuple[int, np.ndarray]]:
+        """An estimate costs hardly more for a hundred pairs than for one, so rows share it."""
+        for some in batched(range(len(rows)), max(_PAIRS_AT_ONCE // len(rows), 1)):
+            found = [candidates(row) for row in some]
+            a, b = np.repeat(some, list(map(len, found))), np.concatenate(found)
+            if not len(a):
+                continue
+            estimate = setsketch.JointEstimate(registers[a], registers[b], sizes[a], sizes[b])
+            is_likely = estimate.may_reach(similarity.threshold)
+            for row in np.unique(a[is_likely]):
+                yield row, b[is_likely & (a == row)]
+
+    links = []
+    for row, partners in likely_partners():
+        partners = partners[component[partners] != component[row]]
         is_link = similarity.links(shared_with(row, partners), sizes[row], sizes[partners])
         joined, firsts = np.unique(component[partners[is_link]], return_index=True)
         component[np.isin(component, joined)] = component[row]

@@ -6,6 +6,7 @@ from itertools import combinations
 from unittest.mock import patch
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from ledgerloom.llm import missed_links, near_duplicates, setsketch
@@ -100,6 +101,24 @@ def test_texts_that_were_compared_already_are_not_searched_again(spark):
     assert search.call_args.args[0].count() == 0
 
 
+def test_the_pairs_of_a_small_neighbourhood_are_estimated_together():
+    common, *own = np.split(elements(2700), range(900, 2700, 90))
+    sets = [np.concatenate([common, part]) for part in own]
+    sets += [sets[3][10:], sets[3][20:]]
+    rows = pa.table({
+        **dict.fromkeys(["node", "component"], range(len(sets))),
+        **dict.fromkeys(["chunk", "other"], [0] * len(sets)),
+        "n_shingles": list(map(len, sets)),
+        "registers": list(map(bytes, sketch(*sets))),
+        "shingles": sets,
+    })
+
+    with patch.object(setsketch, "JointEstimate", wraps=setsketch.JointEstimate) as estimate:
+        links = missed_links._joining_links(rows, Similarity(3, 0.85))
+    assert links.to_pydict() == {"a": [20, 21], "b": [3, 3]}
+    assert estimate.call_count == 1
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     text, near = " ".join(prose(0, 100)), " ".join(prose(0, 99))
     staying = [(1, text), (4, None), (5, ""), (None, "alone"), (1, "same id")]

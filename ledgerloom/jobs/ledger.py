recategorize_ledger: rewrite changed months without sampling them first

Symptom: Applying edited rules read the stored ledger 3.3 times, 7,982,370 rows in all for 1.77 million lines.
Evidence: Range partitioning scanned the changed months once to find its borders and a third of them again to resample, 2,292,121 rows that produced no output.
Fix: Each month gets as many partitions as its stored bytes call for and is spread over them by line id, so a busy month is still shared among tasks; apply_category_corrections uses the same step.
Effect: at 1 GB of input CPU 1226 -> 1136 s, shuffle 4.60 -> 4.62 GB, spill 0.00 -> 0.00 GB, read 4.08 -> 2.81 GB, longest task 38 -> 39 s, peak JVM execution memory of a task 218 -> 218 MB; at 6 GB of input CPU 5164 -> 4917 s, shuffle 27.44 -> 27.54 GB, spill 0.00 -> 0.00 GB, read 24.33 -> 16.76 GB, longest task 54 -> 48 s, peak JVM execution memory of a task 268 -> 604 MB; with hot keys, at 1 GB of input CPU 1150 -> 1165 s, shuffle 4.64 -> 4.66 GB, spill 0.00 -> 0.00 GB, read 4.18 -> 2.88 GB, longest task 33 -> 35 s, peak JVM execution memory of a task 185 -> 185 MB.

@@ -5,6 +5,7 @@ Beside the effective ``category`` each row keeps its ``rule_category`` and its h
 """
 
 import logging
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,9 +15,11 @@ from ledgerloom.functions.cells import DAY_FIRST, DateFormat, layouts_of
 from ledgerloom.jobs.notices import warn_of_blank_keywords, warn_of_dropped
 from ledgerloom.operators import cleaning
 from ledgerloom.operators.categorize import RuleBook, lacks_keyword, latest_labels, ledger_rows
+from ledgerloom.operators.frames import columns_of, from_rows
 from ledgerloom.operators.lookups import Lookup, lookup
 from ledgerloom.operators.ordering import numbered_in_order
 from ledgerloom.schema import RAW_CELLS
+from ledgerloom.session import advised_partition_bytes
 from ledgerloom.sources.exports import Exports
 from ledgerloom.sources.landing import upload_keys
 from ledgerloom.sources.store import Store, Write
@@ -26,6 +29,10 @@ log = logging.getLogger(__name__)
 
 _LOGGED_MOVES = 20
 _UNDATED = "undated"
+# Lines whose ids differ only in this many low bits stay together, since neighbours compress well.
+_NEIGHBOUR_BITS = 8
+# Rows take more room in a shuffle than in Parquet, which compresses them by column.
+_SHUFFLED_PER_STORED_BYTE = 2
 
 
 def build(
@@ -172,20 +179,40 @@ def _with_changes(rows: DataFrame, changes: DataFrame, column: str) -> DataFrame
 def _rewritten(store: Store, months: list[str], changes: DataFrame, column: str) -> Write:
     """Stored months with one column replaced where ``changes`` has a line id, month and new value.
 
-    Sorting by month and line id both puts each change beside its row and lays out the new files,
+    Slicing by month and line id both puts each change beside its row and lays out the new files,
     so the rows are shuffled once however many change. A join would shuffle them for itself first.
     """
-    rows, line = store.read("ledger", months), ["month", "line_id"]
+    rows = store.read("ledger", months).unionByName(
+        changes.toDF("line_id", "month", "change"), allowMissingColumns=True
+    )
+    line = Window.partitionBy("month", "line_id", "_slice")
     merged = (
-        rows.unionByName(changes.toDF("line_id", "month", "change"), allowMissingColumns=True)
-        .repartitionByRange(*line)
-        .withColumn("new_value", F.max("change").over(Window.partitionBy(*line)))
+        _in_slices(rows, {month: store.size("ledger", [month]) for month in months})
+        .withColumn("new_value", F.max("change").over(line))
         .where(F.isnull("change"))
-        .drop("change")
+        .drop("change", "_slice")
     )
     return Write(_with_new_values(merged, column), "month", months, arranged=True)
 
 
+def _in_slices(rows: DataFrame, stored_bytes: dict[str, int]) -> DataFrame:
+    """Spread each month by line id over as many partitions as it needs, numbered in ``_slice``.
+
+    Partitioning by range would read all the rows once more, only to learn the months' sizes.
+    """
+    spark = rows.sparkSession
+    advised = advised_partition_bytes(spark)
+    counts = [size * _SHUFFLED_PER_STORED_BYTE // advised + 1 for size in stored_bytes.values()]
+    months = list(zip(stored_bytes, counts, accumulate(counts, initial=0)))
+    one_row_per_month = from_rows(spark, months, "month string, _count int, _first int")
+    lot = F.hash(F.shiftright("line_id", _NEIGHBOUR_BITS))
+    return (
+        rows.join(F.broadcast(one_row_per_month), "month")
+        .select(*columns_of(rows), (F.col("_first") + F.pmod(lot, "_count")).alias("_slice"))
+        .repartitionById(max(sum(counts), 1), "_slice")
+    )
+
+
 def _with_new_values(rows: DataFrame, column: str) -> DataFrame:
     return (
         rows.withColumn(column, F.coalesce("new_value", column))

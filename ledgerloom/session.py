@@ -50,6 +50,12 @@ def reading_small_files(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(name)
 
 
+def advised_partition_bytes(spark: SparkSession) -> int:
+    """The size at which adaptive execution aims for a shuffled partition."""
+    advised = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    return getattr(spark._jvm, "org.apache.spark.network.util.JavaUtils").byteStringAsBytes(advised)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which all executors can reach.
 

@@ -51,6 +51,10 @@ class FileSystem:
         """The names of the files and folders directly in a folder."""
         return [entry.getPath().getName() for entry in self._fs.listStatus(self._path(folder))]
 
+    def size(self, folder: str) -> int:
+        """The bytes of all files in and below a folder."""
+        return self._fs.getContentSummary(self._path(folder)).getLength()
+
     def make_folder(self, folder: str) -> None:
         self._fs.mkdirs(self._path(folder))
 

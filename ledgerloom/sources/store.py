@@ -77,6 +77,10 @@ class Store:
         names = [name for value in sorted(wanted) for name in folders.get(value, ())]
         return [f"{self.folder}/{name}" for name in names]
 
+    def size(self, table: str, partitions: Iterable | None = None) -> int:
+        """The bytes of the files in the table's :meth:`paths`. None is opened."""
+        return sum(map(self._files.size, self.paths(table, partitions)))
+
     def read(
         self, table: str, partitions: Iterable | None = None, like: DataFrame | None = None
     ) -> DataFrame:

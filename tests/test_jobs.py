@@ -113,6 +113,23 @@ def test_corrections_outlive_new_rules_and_new_lines(spark, tables, rules, folde
     assert tuples(ledger.read(rebuilt), "line_id", "category") == [*expected, (5, "Drinks")]
 
 
+def test_new_rules_keep_repeated_lines_and_those_without_id_or_text(spark, tables, rules, folder):
+    odd = [LINES[1], line(None, narration="TEA"), line(5, narration=None), line(1, narration="TEA")]
+    write_tables(tables.folder, statement_lines=[*LINES, *odd])
+    store = ledger.build(tables, rules, folder)
+    columns = store.read("ledger").dtypes
+
+    ledger.recategorize(store, RuleBook(rules_from_mapping(spark, {"Drinks": ["TEA"]})))
+    assert store.read("ledger").dtypes == columns
+    assert store.read("category_changes").count() == 6
+    assert tuples(ledger.read(store), "line_id", "month", "category") == [
+        (1, "2025-02", "Uncategorized"),
+        *[(line_id, "2025-03", "Drinks") for line_id in (1, 2, 2, 3)],
+        (5, "2025-03", "Uncategorized"),
+        (None, "2025-03", "Drinks"),
+    ]
+
+
 def test_a_month_is_reported_from_its_own_files(tables, rules, folder, tmp_path):
     store = ledger.build(tables, rules, folder)
     assert all("month=2025-03" in name for name in ledger.read(store, ["2025-03"]).inputFiles())

@@ -24,6 +24,7 @@ from ledgerloom.session import (
     working_copy,
 )
 from ledgerloom.sources.rules import rules_from_mapping
+from ledgerloom.sources.store import Store, Write
 from ledgerloom.sources.tables import InputTables
 from tests.support import NOON, frame_of, line, tuples, write_tables
 
@@ -113,6 +114,43 @@ def test_changes_too_many_to_broadcast_shuffle_the_ledger_once(
     assert tuples(store.read("ledger"), "line_id", "category") == expected
 
 
+def test_new_rules_read_the_ledger_once_to_find_changes_and_once_to_write_them(
+    spark, rules, tmp_path, monkeypatch
+):
+    lines = [line(number, narration="TEA" if number % 2 else "XYZ") for number in range(10)]
+    tables = InputTables(spark, write_tables(tmp_path / "data", statement_lines=lines))
+    store = build(tables, rules, str(tmp_path / "ledger"))
+    rows_read, read = spark.sparkContext.accumulator(0), store.read
+
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    def counted(table, *months):
+        rows = read(table, *months)
+        return rows.mapInArrow(counting, rows.schema) if table == "ledger" else rows
+
+    monkeypatch.setattr(store, "read", counted)
+    recategorize(store, RuleBook(rules_from_mapping(spark, {"Drinks": ["TEA"]})))
+    assert rows_read.value == 2 * len(lines)
+
+
+def test_a_busy_month_is_rewritten_by_many_tasks(spark, settings, one_busy_account, tmp_path):
+    rows = one_busy_account.withColumns({
+        **dict.fromkeys(["narration", "category", "rule_category"], F.lit("TEA")),
+        "label": F.lit(None).cast("string"),
+        "month": F.when(F.col("line_id") < 2000, "2025-02").otherwise("2025-03"),
+    })
+    store = Store(spark, tmp_path).commit({"ledger": Write(rows, "month")})
+    settings("spark.sql.adaptive.advisoryPartitionSizeInBytes", store.size("ledger") // 4)
+    recategorize(store, RuleBook(rules_from_mapping(spark, {"Drinks": ["TEA"]})))
+    rewritten = store.read("ledger").where(F.col("category") == "Drinks")
+    rows_per_file = rewritten.select(F.input_file_name()).toPandas().value_counts()
+    assert rows_per_file.sum() == 20_000
+    assert len(rows_per_file) <= 10 and rows_per_file.max() < 0.3 * rows_per_file.sum()
+
+
 def test_a_working_copy_is_removed_afterwards(spark):
     with working_copy(spark.range(3)) as rows:
         folder = Path(urlparse(rows.inputFiles()[0]).path).parent

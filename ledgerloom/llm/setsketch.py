near_duplicate_groups: make fewer passes over a sketch's points

Symptom: Sketching the texts was the costliest stage, at 48 task seconds for 0.51 GB.
Evidence: Three fifths of the sketch loop went to a cumulative sum across a few long rows, the spacings with their copies and divisions, and one mask applied to three arrays.
Fix: The rows are added in place, the spacings are scaled without copies or divisions, and the survivors are located once; the registers of 8,000 documents came out identical.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 712 -> 493 s, shuffle 2.36 -> 1.15 GB, spill 0.00 -> 0.00 GB, read 2.42 -> 2.06 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 235 -> 101 MB; at 6 GB of input CPU 10478 -> 4641 s, shuffle 62.08 -> 36.15 GB, spill 2.56 -> 0.00 GB, read 24.25 -> 20.90 GB, longest task 185 -> 58 s, peak JVM execution memory of a task 973 -> 671 MB; with hot keys, at 0.6 GB of input CPU 1114 -> 671 s, shuffle 1.04 -> 0.94 GB, spill 0.00 -> 0.00 GB, read 1.10 -> 1.02 GB, longest task 44 -> 20 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -40,12 +40,15 @@ def sketch(elements: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         count = min(drawn // 2 + 1, _MOST_POINTS_AT_ONCE)
         turns = np.arange(drawn, drawn + count, dtype=np.uint64)[:, None]
         bits = scrambled(elements + turns * GOLDEN)
-        spacings = -np.log(((bits >> 12).astype(np.int64) + 0.5) / 2**52) / (_RATE * REGISTERS)
-        points = reached + np.cumsum(spacings, axis=0)
-        hit = owners * REGISTERS + (bits & (REGISTERS - 1)).astype(np.int64)
+        points = np.log(((bits >> 12).view(np.int64) + 0.5) * 2.0**-52) * (-1 / (_RATE * REGISTERS))
+        # Spacings become points. Adding up these few long rows is much faster than ``cumsum``.
+        for row in points:
+            row += reached
+            reached = row
+        hit = owners * REGISTERS + (bits & (REGISTERS - 1)).view(np.int64)
         np.minimum.at(minima.reshape(-1), hit.ravel(), points.ravel())
-        goes_on = points[-1] < minima.max(axis=1)[owners]
-        elements, owners, reached = elements[goes_on], owners[goes_on], points[-1][goes_on]
+        goes_on = np.flatnonzero(reached < minima.max(axis=1)[owners])
+        elements, owners, reached = elements[goes_on], owners[goes_on], reached[goes_on]
         drawn += count
     return np.clip(np.floor(1 - np.log(minima) / np.log(_BASE)), 0, _HIGHEST).astype(np.uint8)
 

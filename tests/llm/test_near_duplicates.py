@@ -10,6 +10,7 @@ import pyarrow as pa
 import pytest
 
 from ledgerloom.llm import missed_links, near_duplicates, setsketch
+from ledgerloom.llm.arrays import GOLDEN, scrambled
 from ledgerloom.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
 from ledgerloom.llm.shingles import Similarity
 from tests.llm.corpus import ODD_TEXTS, documents, edited, in_any_order, prose, words_of
@@ -51,6 +52,15 @@ def test_the_sketch_of_a_union_is_the_maximum_of_its_parts():
     assert (sketch(*everything[:40, None]).max(axis=0) == parts[2]).all()
 
 
+@pytest.mark.parametrize("size", [1, 7, 300])
+def test_a_register_holds_the_step_of_the_lowest_point_thrown_at_it(size):
+    bits = scrambled(elements(size) + np.arange(5000, dtype=np.uint64)[:, None] * GOLDEN)
+    spacings = -np.log(((bits >> 12) + 0.5) / 2**52) / (20 * 256)
+    lowest = np.full(256, np.inf)
+    np.minimum.at(lowest, (bits % 256).ravel(), np.cumsum(spacings, axis=0).ravel())
+    assert (sketch(elements(size)) == np.floor(1 - np.log(lowest) / np.log(1.1))).all()
+
+
 @pytest.mark.parametrize(
     "shared, only_one, only_other", [(17, 1, 2), (850, 150, 0), (300, 350, 350)]
 )
